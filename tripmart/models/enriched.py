@@ -61,14 +61,14 @@ def _count_by_join(hot_segments: DataFrame) -> DataFrame:
     return hot_segments.distinct().join(F.broadcast(counts), F.expr("UniqueId <=> hot_id")).drop("hot_id")
 
 
-def counted_segments(bookings: DataFrame) -> DataFrame:
-    """:func:`count_segments` of raw bookings, which finds the hot ids without parsing any segment list."""
-    return count_segments(stage_segments(bookings), HotKeys.find(bookings, "UniqueId"))
+def enrich_segments(segments: DataFrame, airports: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """The enriched model from staged segments. Countries are added after the shuffle, which keeps it narrow."""
+    return Countries(airports).add_journey(count_segments(segments, hot)).selectExpr(*ENRICHED_COLUMNS)
 
 
 def enrich(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """The enriched model. Countries are looked up after the shuffle, which keeps the shuffled rows narrow."""
-    return Countries(airports).add_journey(counted_segments(bookings)).selectExpr(*ENRICHED_COLUMNS)
+    """The enriched model from the raw tables, where hot ids can be found without parsing any segment list."""
+    return enrich_segments(stage_segments(bookings), airports, HotKeys.find(bookings, "UniqueId"))
 
 
 def located_segments(bookings: DataFrame, airports: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tripmart.models import views
 from tripmart.models.enriched import enrich
 from tripmart.models.staging import stage_airports, stage_segments
 from tripmart.models.summary import summarize, summarize_per_booking
+from tripmart.models.versions import latest_sale
 from tripmart.sources.tables import read_raw_tables, read_table
 from tripmart.storage.warehouse import Warehouse
 
@@ -45,3 +46,8 @@ def sql_over_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose all four models as views and ask in SQL for each listed country's coverage and volume."""
     views.expose_views(views.all_models(*read_raw_tables(spark, data_dir)))
     return views.country_coverage(spark)
+
+
+def latest_booking_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the raw table to one current row per booking id, so that amended bookings count once."""
+    return latest_sale(read_table(spark, data_dir, "bookings"))

@@ -55,6 +55,11 @@ def has_segments(text: str) -> str:
     return f"coalesce({json_text.is_array_of_plain_objects(text)} OR ({by_parsing}), false)"
 
 
+def segment_count(text: str) -> str:
+    """A SQL expression for the number of segments that a Segment text gives, without decoding them."""
+    return f"if({has_segments(text)}, json_array_length({text}), 0)"
+
+
 def explode_segments(
     bookings: DataFrame, keep: Sequence[str], fields: Sequence[str] = SEGMENT_FIELDS, number_as: str | None = None
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.enriched import enrich
+from tripmart.models.enriched import enrich, enrich_segments
 from tripmart.models.staging import stage_airports, stage_segments
 from tripmart.models.summary import summarize
+from tripmart.session import materialize
 
 STAGED_AIRPORTS = "stg_locations"
 STAGED_SEGMENTS = "stg_transactions"
@@ -53,6 +54,14 @@ def all_models(bookings: DataFrame, airports: DataFrame) -> dict[str, DataFrame]
     return {**staging_models(bookings, airports), ENRICHED: enriched, SUMMARY: summarize(enriched)}
 
 
+def materialized_models(bookings: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+    """The four models for work that reads each of them several times. The segment lists are parsed only once."""
+    segments = materialize(stage_segments(bookings), "segments")
+    enriched = materialize(enrich_segments(segments, airports), "enriched")
+    summary = materialize(summarize(enriched), "summary")
+    return {STAGED_AIRPORTS: stage_airports(airports), STAGED_SEGMENTS: segments, ENRICHED: enriched, SUMMARY: summary}
+
+
 def expose_views(models: Mapping[str, DataFrame]) -> None:
     """Make each model available to the session's SQL under its name."""
     for name, model in models.items():

@@ -1,18 +1,22 @@
 """Helpers for the tests: a session, small made-up bookings, and comparison with DuckDB."""
 
+import itertools
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.schemas import BOOKING_FIELDS, FEED_SCHEMA
 from tripmart.session import build_session
+from tripmart.storage.warehouse import Warehouse
 
 BOOKINGS_SCHEMA = (
     "UniqueId string, TransactionDateUTC timestamp_ntz, Itinerary string, OriginAirportCode string, "
@@ -106,6 +110,25 @@ def write_file(path, content):
     path.write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stop_before_publishing(monkeypatch, after=0):
+    """Expect the block to be stopped when it has written its drafts, once ``after`` publications have passed."""
+    publish, passed = Warehouse.publish, itertools.count()
+
+    def stop(self, *drafts, **options):
+        if next(passed) >= after:
+            raise Stopped
+        publish(self, *drafts, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Warehouse, "publish", stop)
+        yield
+
+
 def rows_of(frame):
     """The rows of a DataFrame as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-UTC_WORD = r"(?<![\p{L}\p{N}_])UTC(?![\p{L}\p{N}_])"
+UTC_WORD = r"(?:\A|[^\p{L}\p{N}_])UTC(?![\p{L}\p{N}_])"
 # A run of white space is only entered at its start, which keeps the search linear in the length of the text.
 _SPACE_RUN = rf"(?<!{SPACE}){SPACE}++"
 UTC_OR_OUTER_SPACE = rf"\A{SPACE}++|(?:{_SPACE_RUN})?UTC{SPACE}*+|{_SPACE_RUN}\z"

@@ -98,3 +98,11 @@ def landing_to_mart(warehouse: Warehouse, landing: str) -> DataFrame:
     if build_models(warehouse, warehouse.read(RAW_BOOKINGS), warehouse.read(RAW_AIRPORTS)).published:
         return warehouse.read(views.SUMMARY_TABLE)
     return warehouse.spark.createDataFrame([], SUMMARY_SCHEMA)
+
+
+def expose_published(warehouse: Warehouse) -> None:
+    """Let SQL use the plain model names, such as ``int_transactions_enriched``, for whatever is published."""
+    published = [table for table in (views.ENRICHED_TABLE, views.SUMMARY_TABLE) if warehouse.current(table)]
+    views.expose_views({table.partition(".")[2]: warehouse.read(table) for table in published})
+    if warehouse.current(RAW_BOOKINGS) and warehouse.current(RAW_AIRPORTS):
+        views.expose_views(views.staging_models(warehouse.read(RAW_BOOKINGS), warehouse.read(RAW_AIRPORTS)))

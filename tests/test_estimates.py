@@ -75,6 +75,10 @@ def test_frequent_values_just_above_the_share_in_a_long_tail(spark):
     assert_frequent(estimates.frequent_values(values, "v").collect(), counts)
 
 
+def test_frequent_values_of_nothing(spark):
+    assert estimates.frequent_values(spark.range(9).selectExpr("if(id < 0, 'x', NULL) AS v"), "v").isEmpty()
+
+
 def test_delay_quantiles(spark, tables):
     folder, connection = tables
     delay = "epoch_ms(arrived_at) - epoch_ms(TransactionDateUTC)"

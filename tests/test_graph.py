@@ -23,8 +23,13 @@ EDGES = network()
 NODES = sorted({node for edge in EDGES for node in edge[:2]})
 
 
-@pytest.fixture
-def edges(spark):
+@pytest.fixture(params=["unshuffled", "broadcast", "shuffled"])
+def edges(request, spark, monkeypatch):
+    """The same edges, treated as a tiny, a small and a large graph."""
+    if request.param == "broadcast":
+        monkeypatch.setattr(graph, "UNSHUFFLED_MAX_EDGES", 1)
+    if request.param == "shuffled":
+        monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", 1)
     return table(spark, EDGES, "src string, dst string, weight bigint")
 
 
@@ -48,9 +53,7 @@ def test_components(edges):
     assert set(map(tuple, graph.connected_components(edges).collect())) == expected
 
 
-@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_MAX_ROWS, 1], ids=["broadcast", "shuffled"])
-def test_shortest_hops(edges, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", broadcast_rows)
+def test_shortest_hops(edges):
     found = {"n0": (0, None)}
     for hops in range(len(NODES)):
         for src, dst, _ in sorted(EDGES):

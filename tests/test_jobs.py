@@ -64,7 +64,8 @@ def test_models_are_published_together_and_only_if_all_checks_pass(spark, wareho
     assert [row[2:] for row in report[1:]] == [("failed", 2, 6), ("skipped", None, None), ("skipped", None, None)]
     with pytest.raises(MissingColumnsError):
         run(history.drop("Segment"))
-    with stop_before_publishing(monkeypatch):
+    assert warehouse.read(refresh.CHECK_RESULTS).where("status = 'fail'").count() == 1
+    with stop_before_publishing(monkeypatch, after=1):
         run(history.limit(1))
     assert published(warehouse) == before
 

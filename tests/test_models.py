@@ -8,7 +8,7 @@ import pytest
 from tests.support import AIRPORTS, AIRPORTS_SCHEMA, BOOKINGS_SCHEMA, booking, plan_of, rows_of, table
 from tripmart.analytics import questions
 from tripmart.models import views
-from tripmart.models.enriched import count_segments, enrich
+from tripmart.models.enriched import enrich, enrich_segments
 from tripmart.models.staging import stage_airports, stage_segments
 from tripmart.models.summary import summarize, summarize_per_booking
 from tripmart.operators import skew
@@ -101,11 +101,14 @@ def test_repeating_input_changes_nothing(bookings, airports, enriched):
     assert rows_of(enrich(bookings.union(bookings).repartition(3), airports.union(airports))) == rows_of(enriched)
 
 
-def test_hot_ids_and_large_airport_lists_take_other_routes_to_the_same_rows(spark, bookings, airports, enriched, monkeypatch):
-    segments = stage_segments(bookings)
-    hot = HotKeys(tuple(spark.sql("SELECT xxhash64('B3'), xxhash64(string(NULL)), xxhash64('B1')").first()))
-    assert rows_of(count_segments(segments, hot)) == rows_of(count_segments(segments, HotKeys()))
+def test_hot_ids_take_another_route_to_the_same_rows(spark, bookings, airports, enriched, monkeypatch):
+    hashes = spark.sql("SELECT xxhash64('B3'), xxhash64(string(NULL)), xxhash64('B1')").first()
+    monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys(tuple(hashes)))
+    assert rows_of(enrich(bookings, airports)) == rows_of(enriched)
+    assert rows_of(enrich_segments(stage_segments(bookings), airports)) == rows_of(enriched)
+
 
+def test_a_large_airport_list_is_joined_by_shuffle_to_the_same_rows(bookings, airports, enriched, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", 1)
     assert rows_of(enrich(bookings, airports)) == rows_of(enriched)
 

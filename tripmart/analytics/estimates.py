@@ -82,11 +82,10 @@ def frequent_values(table: DataFrame, column: str, one_in: int = 1000) -> DataFr
         .agg(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS sketch"), F.expr("count(*) AS rows"))
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})"
-    return (
-        partial.selectExpr(f"{top} AS top", "sum(rows) AS total_rows")
-        .selectExpr(f"inline(top) AS ({name}, approx_count)", "total_rows")
-        .where(f"approx_count > 0.75 * total_rows / {one_in}")
-    )
+    # Grouping by a constant keeps empty partitions out of the merge, which cannot make an empty sketch.
+    merged = partial.groupBy(F.lit(True)).agg(F.expr(f"{top} AS top"), F.expr("sum(rows) AS total_rows"))
+    found = merged.selectExpr(f"inline(top) AS ({name}, approx_count)", "total_rows")
+    return found.where(f"approx_count > 0.75 * total_rows / {one_in}")
 
 
 def arrival_delays(feed: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def country_pair_flows(enriched: DataFrame) -> DataFrame:
 
 def region_rollup(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct bookings and origin airports per country, per region and in total, each level counted afresh."""
-    places = Lookup(stage_airports(airports).distinct())
+    places = Lookup(stage_airports(airports))
     located = places.join(staged_bookings(bookings), "OriginAirportCode", ["CountryName", "Region"])
     levels = "stack(3, 'country', Region, CountryName, 'region', Region, NULL, 'total', NULL, NULL)"
     members = located.selectExpr("UniqueId", "OriginAirportCode", f"{levels} AS (grain, Region, CountryName)")

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.staging import explode_segments, stage_segments
+from tripmart.models.enriched import distinct_segments
+from tripmart.models.staging import explode_segments
 from tripmart.models.versions import HAS_ID
 from tripmart.operators import graph
 from tripmart.schemas import SEGMENT_CODE_FIELDS
@@ -20,15 +21,15 @@ _HAS_BOTH_CODES = "DepartureAirportCode != '' AND ArrivalAirportCode != ''"
 
 def routes(bookings: DataFrame, count_repeats: bool = True) -> DataFrame:
     """``src``, ``dst`` and the number of flights as ``weight``, computed once for the algorithms that follow."""
-    segments = explode_segments(bookings, (), SEGMENT_CODE_FIELDS) if count_repeats else stage_segments(bookings).distinct()
+    segments = explode_segments(bookings, (), SEGMENT_CODE_FIELDS) if count_repeats else distinct_segments(bookings)
     flights = segments.where(f"{_HAS_BOTH_CODES} AND DepartureAirportCode != ArrivalAirportCode")
     return checkpoint(flights.groupBy(*SEGMENT_CODE_FIELDS).count().toDF("src", "dst", "weight"))
 
 
-def airport_traffic(segments: DataFrame) -> DataFrame:
-    """Departures, arrivals, passengers and destinations per airport, over the distinct ``segments``."""
+def airport_traffic(bookings: DataFrame) -> DataFrame:
+    """Departures, arrivals, passengers and destinations per airport, over the distinct segments."""
     per_route = (
-        segments.distinct()
+        distinct_segments(bookings)
         .groupBy(F.expr("DepartureAirportCode AS src"), F.expr("ArrivalAirportCode AS dst"))
         .agg(F.expr("count(*) AS flights"), F.expr("sum(if(NumberOfPassengers >= 1, NumberOfPassengers, 0)) AS passengers"))
     )

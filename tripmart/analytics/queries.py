@@ -82,7 +82,7 @@ def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked departures, arrivals and passengers of each airport, stopovers included."""
-    return network.airport_traffic(stage_segments(_bookings(spark, data_dir)))
+    return network.airport_traffic(_bookings(spark, data_dir))
 
 
 def connection_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

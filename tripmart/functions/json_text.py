@@ -64,12 +64,11 @@ def opens_empty_array(text: str) -> str:
 
 
 def is_array_of_plain_objects(text: str) -> str:
-    """A quick proof of validity for the usual child list: one or more flat objects of unescaped strings.
+    """A quick proof of validity for the usual child list: flat objects whose keys and values are single words.
 
     It is several times cheaper than parsing. Text that fails it may still be valid JSON.
     """
-    string = r'"[^"\\\x00-\x1f]*+"'
-    member = f"{string}: ?{string}"
+    member = r'"\w*+": ?"\w*+"'
     element = rf"\{{{member}(?:, ?{member})*+\}}"
     return rf"({text} RLIKE r'\A\[{element}(?:, ?{element})*+\]\z')"
 
@@ -106,6 +105,11 @@ def is_nan(marked_value: str) -> str:
     return f"""({marked_value} IN ('NaN', '"NaN"'))"""
 
 
+def has_quoted_number(marked_value: str) -> str:
+    """Whether a value may be or hold NaN or Infinity, which Spark puts in quotes when it hands back JSON text."""
+    return f"""(contains({marked_value}, '"NaN"') OR contains({marked_value}, 'Infinity"'))"""
+
+
 def kind_of(marked_value: str) -> str:
     """One of null, string, object, array, boolean, nan, float, integer (within 64 bits) and big_integer."""
     return f"""CASE
@@ -123,8 +127,10 @@ def kind_of(marked_value: str) -> str:
 
 def _unmark(marked_value: str) -> str:
     """The JSON text of a marked value that is no string."""
-    numbers_restored = rf"""regexp_replace({marked_value}, r'(?<!\\)"(NaN|-?Infinity)"', '$1')"""
-    return rf"""regexp_replace({numbers_restored}, r'(?<!\\)" ', '"')"""
+    unquoted = rf"""regexp_replace({marked_value}, r'(?<!\\)"(NaN|-?Infinity)"', '$1')"""
+    restored = f"if({has_quoted_number(marked_value)}, {unquoted}, {marked_value})"
+    # An escaped quote is content, so the space after it is doubled before one is taken from after every quote.
+    return rf"""replace(replace({restored}, r'\" ', r'\"  '), '" ', '"')"""
 
 
 def as_text(marked_value: str) -> str:

@@ -6,9 +6,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 UTC_WORD = r"(?:\A|[^\p{L}\p{N}_])UTC(?![\p{L}\p{N}_])"
-# A run of white space is only entered at its start, which keeps the search linear in the length of the text.
+# A run of white space is only entered at its start, which keeps the search linear in the length of the text,
+# and the opening test passes quickly over the ASCII characters with which no match can begin.
 _SPACE_RUN = rf"(?<!{SPACE}){SPACE}++"
-UTC_OR_OUTER_SPACE = rf"\A{SPACE}++|(?:{_SPACE_RUN})?UTC{SPACE}*+|{_SPACE_RUN}\z"
+UTC_OR_OUTER_SPACE = rf"(?![!-TV-~])(?:\A{SPACE}++|(?:{_SPACE_RUN})?UTC{SPACE}*+|{_SPACE_RUN}\z)"
 
 JSON_SUFFIX = ".json"
 
@@ -30,7 +31,8 @@ def strip_utc(text: str) -> str:
 
 def to_int(text: str) -> str:
     """The text as an integer if it is only ASCII digits with an optional sign and fits 32 bits, else null."""
-    return rf"if({text} RLIKE r'\A[+-]?[0-9]+\z', try_cast({text} AS int), NULL)"
+    one_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
+    return rf"if(({one_digit}) OR {text} RLIKE r'\A[+-]?[0-9]+\z', try_cast({text} AS int), NULL)"
 
 
 def fold_label(text: str) -> str:

@@ -14,6 +14,9 @@ TIME_SHAPES = (
     r"\d{2}/\d{2}/\d{4}",
 )
 
+_USUAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,3}+(?=\d{0,6}END)|(?=END))".replace(
+    "END", r"(?: UTC|Z)?\z"
+)
 _SLASH_DATE = r"\A(?:(\d\d)/(\d\d)/(\d{4})(?= |\z)|(\d{4})/(\d\d)/(\d\d)(?= ))"
 _DATE_ALONE = r"\A\d{4}-\d\d-\d\d\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)(?=Z?\z)"
@@ -28,12 +31,19 @@ def parse_time(text: str) -> str:
     """Time text in any of the six layouts as a UTC ``timestamp_ntz`` cut to milliseconds; null for other text.
 
     Spark's cast alone is too generous (it reads ``2024`` and ``10:00:00``), so the text is first rewritten as
-    an ISO instant and must match that form in full. The appended ``Z`` serves text without an offset.
+    an ISO instant and must match that form in full. The appended ``Z`` serves text without an offset. Text
+    that is already an ISO time in UTC, as most is, takes a shorter way.
     """
     dashed = f"regexp_replace({strip_utc(text)}, r'{_SLASH_DATE}', '$3$4-$1$5-$2$6')"
     timed = f"regexp_replace({dashed}, r'{_DATE_ALONE}', '$0 00:00:00')"
-    instant = f"get(regexp_extract_all(concat({timed}, 'Z'), r'{_INSTANT}', 0), 0)"
-    return utc_clock(f"try_cast({instant} AS timestamp_ltz)")
+    instant = _match(f"concat({timed}, 'Z')", _INSTANT)
+    any_layout = utc_clock(f"try_cast({instant} AS timestamp_ltz)")
+    return f"coalesce(try_cast({_match(text, _USUAL_TIME)} AS timestamp_ntz), {any_layout})"
+
+
+def _match(text: str, pattern: str) -> str:
+    """The first match or null. Unlike ``regexp_substr``, this never evaluates ``text`` twice."""
+    return f"get(regexp_extract_all({text}, r'{pattern}', 0), 0)"
 
 
 def utc_clock(instant: str) -> str:

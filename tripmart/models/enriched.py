@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.staging import SEGMENT_COLUMNS, stage_airports, stage_segments, staged_bookings
-from tripmart.operators.skew import HotKeys, Lookup
+from tripmart.models.staging import SEGMENT_COLUMNS, declared_bookings, stage_airports, stage_segments, staged_bookings
+from tripmart.operators.skew import Lookup, by_key
 
 ENRICHED_COLUMNS = (*SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType")
 
@@ -18,7 +18,7 @@ class Countries:
     """The countries of airport codes. A code listed with several countries gives a row for each."""
 
     def __init__(self, airports: DataFrame):
-        self._lookup = Lookup(stage_airports(airports).selectExpr("AirportCode", "CountryName").distinct())
+        self._lookup = Lookup(stage_airports(airports).selectExpr("AirportCode", "CountryName"))
 
     def add(self, rows: DataFrame, code: str, country: str) -> DataFrame:
         """Add the country of the column ``code``, null if it is unlisted."""
@@ -33,47 +33,67 @@ class Countries:
         return located.selectExpr("*", f"{JOURNEY_TYPE} AS JourneyType")
 
 
-def count_segments(segments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def with_departure_count(rows: DataFrame, booking: str = "UniqueId") -> DataFrame:
+    """Add NumberOfSegments by a window over the columns ``booking``. Ranking counts without collecting."""
+    ranked = rows.selectExpr("*", f"dense_rank() OVER (PARTITION BY {booking} ORDER BY DepartureAirportCode) AS nth")
+    return ranked.selectExpr("*", f"bigint(max(nth) OVER (PARTITION BY {booking})) AS NumberOfSegments").drop("nth")
+
+
+def _count_by_window(segments: DataFrame) -> DataFrame:
+    """Needs no shuffle if the rows are partitioned by id."""
+    return with_departure_count(segments.distinct())
+
+
+def _count_by_join(hot_segments: DataFrame) -> DataFrame:
+    """Spreads the rows by all their columns. The broadcast has one row per hot id, and their number is bounded."""
+    counts = hot_segments.groupBy(F.expr("UniqueId AS hot_id")).agg(
+        F.expr("count(DISTINCT DepartureAirportCode) AS NumberOfSegments")
+    )
+    return hot_segments.distinct().join(F.broadcast(counts), F.expr("UniqueId <=> hot_id")).drop("hot_id")
+
+
+def count_segments(segments: DataFrame) -> DataFrame:
     """The distinct rows of ``segments``, each with its booking's NumberOfSegments.
 
     That is the number of distinct departure airports under the row's UniqueId, null ids forming one group, so
     a return trip through the same hub counts the hub once. One shuffle by id serves both the removal of
     repeats and the count. Ids too frequent for one task, typically null and '', go another way.
     """
-    hot = HotKeys.find(segments, "UniqueId") if hot is None else hot
-    if not hot:
-        return _count_by_window(segments)
-    is_hot = hot.test("UniqueId")
-    return _count_by_window(segments.where(f"NOT {is_hot}")).unionByName(_count_by_join(segments.where(is_hot)))
+    return by_key(segments, "UniqueId", _count_by_window, _count_by_join)
 
 
-def _count_by_window(segments: DataFrame) -> DataFrame:
-    distinct = segments.repartition("UniqueId").distinct()
-    ranked = distinct.selectExpr("*", "dense_rank() OVER (PARTITION BY UniqueId ORDER BY DepartureAirportCode) AS nth")
-    return ranked.selectExpr("*", "bigint(max(nth) OVER (PARTITION BY UniqueId)) AS NumberOfSegments").drop("nth")
+def counted_segments(bookings: DataFrame) -> DataFrame:
+    """:func:`count_segments` of raw bookings. They are unnested after the shuffle, which then moves fewer rows."""
+    return by_key(
+        declared_bookings(bookings),
+        "UniqueId",
+        together=lambda rows: _count_by_window(stage_segments(rows)),
+        apart=lambda rows: _count_by_join(stage_segments(rows)),
+    )
 
 
-def _count_by_join(hot_segments: DataFrame) -> DataFrame:
-    """Spreads the rows by all their columns. The broadcast has a row per hot id, and those are few."""
-    counts = hot_segments.groupBy(F.col("UniqueId").alias("hot_id")).agg(
-        F.count_distinct("DepartureAirportCode").alias("NumberOfSegments")
-    )
-    return hot_segments.distinct().join(F.broadcast(counts), F.expr("UniqueId <=> hot_id")).drop("hot_id")
+def distinct_segments(bookings: DataFrame) -> DataFrame:
+    """The staged segments without repeats."""
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return stage_segments(rows).distinct()
+
+    return by_key(declared_bookings(bookings), "UniqueId", together=distinct, apart=distinct)
 
 
-def enrich_segments(segments: DataFrame, airports: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """The enriched model from staged segments. Countries are added after the shuffle, which keeps it narrow."""
-    return Countries(airports).add_journey(count_segments(segments, hot)).selectExpr(*ENRICHED_COLUMNS)
+def enrich_segments(segments: DataFrame, airports: DataFrame) -> DataFrame:
+    """The enriched model from staged segments that are already stored."""
+    return Countries(airports).add_journey(count_segments(segments)).selectExpr(*ENRICHED_COLUMNS)
 
 
 def enrich(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """The enriched model from the raw tables, where hot ids can be found without parsing any segment list."""
-    return enrich_segments(stage_segments(bookings), airports, HotKeys.find(bookings, "UniqueId"))
+    """The enriched model from the raw tables. Countries are added after the shuffle, which keeps it narrow."""
+    return Countries(airports).add_journey(counted_segments(bookings)).selectExpr(*ENRICHED_COLUMNS)
 
 
 def located_segments(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """The enriched model without NumberOfSegments, for measures that need not bring a booking's rows together."""
-    return Countries(airports).add_journey(stage_segments(bookings).distinct())
+    """The enriched model without NumberOfSegments, which saves sorting the rows."""
+    return Countries(airports).add_journey(distinct_segments(bookings))
 
 
 def located_bookings(bookings: DataFrame, airports: DataFrame) -> DataFrame:

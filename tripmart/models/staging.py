@@ -27,6 +27,12 @@ def stage_airports(airports: DataFrame) -> DataFrame:
     return airports.selectExpr(*AIRPORT_FIELDS)
 
 
+def declared_bookings(bookings: DataFrame) -> DataFrame:
+    """The seven declared booking columns. Others are ignored, and a missing one is an error."""
+    require_columns(bookings, BOOKING_FIELDS, "bookings")
+    return bookings if len(bookings.columns) == len(BOOKING_FIELDS) else bookings.selectExpr(*BOOKING_FIELDS)
+
+
 def segment_list(text: str, fields: Sequence[str] = SEGMENT_FIELDS) -> str:
     """A SQL expression for the elements of a Segment text, as structs of text; null unless it is a JSON array.
 
@@ -74,8 +80,7 @@ def explode_segments(
 
 def stage_segments(bookings: DataFrame) -> DataFrame:
     """One typed row per flight of each booking. Repeats stay; a booking without a usable list gives no row."""
-    require_columns(bookings, BOOKING_FIELDS, "bookings")
-    return explode_segments(bookings, BOOKING_HEADER)
+    return explode_segments(declared_bookings(bookings), BOOKING_HEADER)
 
 
 def staged_bookings(bookings: DataFrame) -> DataFrame:
@@ -83,5 +88,4 @@ def staged_bookings(bookings: DataFrame) -> DataFrame:
 
     Measures that count distinct bookings need no more than this, and skip unnesting altogether.
     """
-    require_columns(bookings, BOOKING_FIELDS, "bookings")
-    return bookings.where(has_segments("Segment")).selectExpr(*BOOKING_HEADER)
+    return declared_bookings(bookings).where(has_segments("Segment")).selectExpr(*BOOKING_HEADER)

@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOTALS = ("bookings", "domestic", "international", "segment_count_sum", "segment_rows")
 
 
-def _per_booking(enriched: DataFrame) -> DataFrame:
-    """One row per origin country and id.
+def country_totals(enriched: DataFrame, weight: str = "1L", also_by: Sequence[str] = ()) -> DataFrame:
+    """The sums behind the summary. Totals over disjoint sets of booking ids can be added and subtracted.
 
-    Reducing to this grain first turns three distinct counts into plain counts, so Spark need not copy each
-    row once per count, and it reuses the enriched model's partitioning by id.
+    ``weight`` is the number of enriched rows that each row stands for. Reducing to one row per country and id
+    first turns three distinct counts into plain counts, so Spark need not copy each row once per count, and it
+    reuses the enriched model's partitioning by id.
     """
-    return enriched.groupBy("OriginCountry", "UniqueId").agg(
+    per_booking = enriched.groupBy(*also_by, "OriginCountry", "UniqueId").agg(
         F.expr("bool_or(JourneyType = 'Domestic') AS is_domestic"),
         F.expr("bool_or(JourneyType = 'International') AS is_international"),
         F.expr("max(NumberOfSegments) AS segment_count"),
-        F.expr("count(*) AS segment_rows"),
+        F.expr(f"sum({weight}) AS segment_rows"),
     )
-
-
-def country_totals(enriched: DataFrame) -> DataFrame:
-    """The sums behind the summary. Totals over disjoint sets of booking ids can be added and subtracted."""
-    return (
-        _per_booking(enriched)
-        .groupBy("OriginCountry")
-        .agg(
-            F.expr("count(UniqueId) AS bookings"),
-            F.expr("count_if(is_domestic AND UniqueId IS NOT NULL) AS domestic"),
-            F.expr("count_if(is_international AND UniqueId IS NOT NULL) AS international"),
-            F.expr("sum(segment_count * segment_rows) AS segment_count_sum"),
-            F.expr("sum(segment_rows) AS segment_rows"),
-            F.expr("avg(if(UniqueId IS NULL, NULL, segment_count)) AS mean_per_booking"),
-        )
+    return per_booking.groupBy(*also_by, "OriginCountry").agg(
+        F.expr("count(UniqueId) AS bookings"),
+        F.expr("count_if(is_domestic AND UniqueId IS NOT NULL) AS domestic"),
+        F.expr("count_if(is_international AND UniqueId IS NOT NULL) AS international"),
+        F.expr("sum(segment_count * segment_rows) AS segment_count_sum"),
+        F.expr("sum(segment_rows) AS segment_rows"),
+        F.expr("avg(if(UniqueId IS NULL, NULL, segment_count)) AS mean_per_booking"),
     )
 
 

@@ -1,8 +1,8 @@
 """Iterative algorithms on a table of directed edges ``(src, dst)``, without limits on size or path length.
 
-Node state stays partitioned on the executors. Lineage is cut with reliable checkpoints, and several steps are
-chained between two of them, because on a modest graph starting a job costs more than a step does. Each step is
-one join and one aggregation: an edge from every node to itself carries the node's own state forward.
+Each step is a join and an aggregation, and node state stays on the executors. Lineage is cut with reliable
+checkpoints. Several steps are chained between two of them; to keep such a chain linear, an edge from every node
+to itself carries the node's own state forward.
 """
 
 from __future__ import annotations
@@ -11,14 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import literal
-from tripmart.operators.skew import broadcast_if_small
+from tripmart.operators.skew import fits_broadcast
 from tripmart.session import checkpoint
 
-_HOPS_PER_CHECKPOINT = 5
-_RANK_STEPS_PER_CHECKPOINT = 8
+# Up to this many edges, a step takes less time than the shuffle that would spread it.
+UNSHUFFLED_MAX_EDGES = 50_000
 
+_HOPS_PER_CHECKPOINT = 7
+_RANK_STEPS_PER_CHECKPOINT = 10
 
-def nodes_of(edges: DataFrame) -> DataFrame:
+
+class _Placement:
+    """How to lay out a graph's tables, decided once from the measured size of its edges."""
+
+    def __init__(self, edges: DataFrame):
+        self._small = fits_broadcast(edges)
+        self._tiny = self._small and edges.count() <= UNSHUFFLED_MAX_EDGES
+
+    def lookup(self, table: DataFrame) -> DataFrame:
+        """The side of a join that has at most a row per edge and one per node."""
+        return F.broadcast(table) if self._small else table
+
+    def state(self, table: DataFrame) -> DataFrame:
+        """The side of a join that the following aggregations work on."""
+        return table.coalesce(1) if self._tiny else table
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS node").distinct()
 
 
@@ -29,29 +48,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph by a constant factor on average, so even a long chain takes only logarithmically many passes.
     See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
     """
-    links = checkpoint(edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct())
-    merges = [_pick_leaders(links, seed=0)]
-    while True:
-        leaders = broadcast_if_small(merges[-1])
+    place = _Placement(edges)
+    links = place.state(edges).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    merges: list[DataFrame] = []
+    while not merges or not links.isEmpty():
+        own, other = (f"named_struct('rank', xxhash64({end}, {len(merges)}), 'node', {end})" for end in ("src", "dst"))
+        leaders = links.groupBy(F.expr("src AS node")).agg(F.expr(f"min(least({own}, {other})).node AS leader"))
+        merges.append(leaders)
         for end in ("src", "dst"):
-            links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        links = checkpoint(links.where("src != dst").distinct())
-        if links.isEmpty():
-            break
-        merges.append(_pick_leaders(links, seed=len(merges)))
+            led = links.join(place.lookup(leaders.toDF(end, "leader")), end)
+            links = led.drop(end).withColumnRenamed("leader", end)
+        links = place.state(checkpoint(links.where("src != dst").distinct()))
+
     roots = merges.pop()
     for earlier in reversed(merges):
-        roots = earlier.join(roots.toDF("leader", "root"), "leader", "left").selectExpr(
-            "node", "coalesce(root, leader) AS leader"
-        )
+        followed = earlier.join(place.lookup(roots.toDF("leader", "root")), "leader", "left")
+        roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
+    roots = checkpoint(roots)
     components = roots.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
-    return roots.join(components, "leader").select("node", "component", "component_size")
-
-
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"named_struct('rank', xxhash64({end}, {seed}), 'node', {end})" for end in ("src", "dst"))
-    least = links.groupBy(F.col("src").alias("node")).agg(F.expr(f"min(least({own}, {other})).node AS leader"))
-    return checkpoint(least)
+    return roots.join(place.lookup(components), "leader").select("node", "component", "component_size")
 
 
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
@@ -59,23 +74,21 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
 
     Both are null for nodes that cannot be reached. Only the nodes found last send along their edges.
     """
-    nodes = checkpoint(nodes_of(edges))
+    place = _Placement(edges)
+    nodes = _nodes(place.state(edges))
     moves = edges.selectExpr("src", "dst", "true AS moves").union(nodes.selectExpr("node", "node", "false"))
-    moves = broadcast_if_small(checkpoint(moves))
-    reached = nodes.where(f"node = {literal(start)}").selectExpr("node", "0 AS hops", "string(NULL) AS previous")
-    depth = 0
-    while not reached.where(f"hops = {depth}").isEmpty():
+    moves = place.lookup(checkpoint(moves))
+    reached = nodes.where(f"node = {literal(start)}").selectExpr(
+        "node", "0 AS hops", "string(NULL) AS previous", "true AS is_new"
+    )
+    sends = F.expr("node = src AND (is_new OR NOT moves)")
+    best = F.expr("min(struct(hops + int(moves) AS hops, if(moves, node, previous) AS previous, moves AS is_new)) AS best")
+    while True:
         for _ in range(_HOPS_PER_CHECKPOINT):
-            offer = "if(moves, (hops + 1 AS hops, node AS previous), (hops, previous))"
-            reached = (
-                reached.join(moves, F.expr(f"node = src AND (hops = {depth} OR NOT moves)"))
-                .groupBy("dst")
-                .agg(F.expr(f"min({offer}) AS best"))
-                .selectExpr("dst AS node", "best.*")
-            )
-            depth += 1
-        reached = checkpoint(reached)
-    return nodes.join(reached, "node", "left")
+            reached = reached.join(moves, sends).groupBy("dst").agg(best).selectExpr("dst AS node", "best.*")
+        reached = place.state(checkpoint(reached))
+        if reached.where("is_new").isEmpty():
+            return nodes.join(place.lookup(reached.drop("is_new")), "node", "left")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -87,22 +100,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     sum per step. If one step changes no node's mass by more than e, then each mass is within the relative error
     e of the solution, and each normalised score within about 2e. That bound, not a fixed count, ends the loop.
     """
-    nodes = checkpoint(nodes_of(edges))
-    totals = edges.groupBy("src").agg(F.expr("sum(weight) AS total"))
-    shares = edges.join(totals, "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
-    shares = broadcast_if_small(checkpoint(shares.union(nodes.selectExpr("node", "node", "double(NULL)"))))
+    place = _Placement(edges)
+    nodes = _nodes(place.state(edges))
+    totals = place.state(edges).groupBy("src").agg(F.expr("sum(weight) AS total"))
+    shares = edges.join(place.lookup(totals), "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
+    shares = place.lookup(checkpoint(shares.union(nodes.selectExpr("node", "node", "double(NULL)"))))
+    receiver = F.expr("dst AS src")
+    masses = F.expr("1 + coalesce(sum(mass * share), 0) AS mass"), F.expr("sum(if(share IS NULL, mass, 0)) AS last_mass")
     state = nodes.selectExpr("node AS src", f"{1 / (1 - damping)}D AS mass")
     while True:
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            state = (
-                state.join(shares, "src")
-                .groupBy(F.expr("dst AS src"))
-                .agg(
-                    F.expr("1 + coalesce(sum(mass * share), 0) AS mass"),
-                    F.expr("sum(if(share IS NULL, mass, 0)) AS last_mass"),
-                )
-            )
-        state = checkpoint(state)
+            state = state.join(shares, "src").groupBy(receiver).agg(*masses)
+        state = place.state(checkpoint(state))
         change, total = state.selectExpr("max(abs(mass - last_mass))", "sum(mass)").first()
         if total is None or change <= tolerance / (2 + tolerance):
             return state.selectExpr("src AS node", f"mass / {total or 1}D AS score")

@@ -8,7 +8,7 @@ value occur at which path of keys. Only those counts leave the cluster.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -39,6 +39,8 @@ class InferredColumn:
     has_arrays: bool = False
     has_utc_marker: bool = False
     non_null: int = 0
+    # Whether the values can only be told apart by their JSON types, as the string "1" from 1 beside arrays.
+    needs_marks: bool = False
 
     @property
     def name(self) -> str:
@@ -102,29 +104,23 @@ def _profile(lines: DataFrame, depth: int) -> DataFrame:
         .agg(
             F.expr("count(*) AS occurrences"),
             F.expr(f"bool_or({has_utc_word('node.value')}) AS has_utc_word"),
+            F.expr(f"bool_or({json_text.has_quoted_number('node.value')}) AS has_quoted_number"),
             F.expr("min(place) AS place"),
         )
     )
 
 
 def _resolve(profile: list[Row], flatten: bool) -> FileSchema:
-    kinds: dict[tuple[str, ...], Counter] = defaultdict(Counter)
+    seen: dict[tuple[str, ...], dict[str, Row]] = defaultdict(dict)
     for row in sorted(profile, key=lambda row: (row.place, row.path)):
-        kinds[tuple(row.path)][row.kind] = row.occurrences
-    lines = kinds.pop(())
+        seen[tuple(row.path)][row.kind] = row
+    lines = Counter({kind: row.occurrences for kind, row in seen.pop(()).items()})
     if lines["string"]:
         return FileSchema(lines["object"], flaw=f"{lines['string']} line(s) are not exactly one UTF-8 JSON object")
-    marked = {tuple(row.path) for row in profile if row.has_utc_word}
-    opened = {path for path, seen in kinds.items() if flatten and set(seen) - {"null"} == {"object"}}
+    opened = {path for path, kinds in seen.items() if flatten and set(kinds) - {"null"} == {"object"}}
     columns = [
-        InferredColumn(
-            path,
-            data_type=_raw_type(set(seen) - {"null"}),
-            has_arrays="array" in seen,
-            has_utc_marker=path in marked,
-            non_null=seen.total() - seen["null"] - seen["nan"],
-        )
-        for path, seen in kinds.items()
+        _column(path, kinds)
+        for path, kinds in seen.items()
         if path not in opened and all(path[:length] in opened for length in range(1, len(path)))
     ]
     if repeated := sorted(name for name, uses in Counter(column.name for column in columns).items() if uses > 1):
@@ -132,6 +128,20 @@ def _resolve(profile: list[Row], flatten: bool) -> FileSchema:
     return FileSchema(lines["object"], columns)
 
 
+def _column(path: tuple[str, ...], seen: dict[str, Row]) -> InferredColumn:
+    kinds = set(seen) - {"null"}
+    data_type = _raw_type(kinds)
+    may_hold_nan = bool(kinds & {"nan", "float"}) or any(row.has_quoted_number for row in seen.values())
+    return InferredColumn(
+        path,
+        data_type,
+        has_arrays="array" in kinds,
+        has_utc_marker=any(row.has_utc_word for row in seen.values()),
+        non_null=sum(seen[kind].occurrences for kind in kinds - {"nan"}),
+        needs_marks=data_type == "string" and (may_hold_nan or {"array", "string"} <= kinds),
+    )
+
+
 def _raw_type(kinds: set[str]) -> str:
     if kinds == {"boolean"}:
         return "tinyint"
@@ -166,36 +176,37 @@ def project_records(
             branch = node.setdefault(key, {})
             node, place = branch, f"{place}.f{list(node).index(key)}"
         places.append(place)
-    by_key = literal(_struct_type(tree, by_place=False).json())
-    parsed = f"from_json({json_text.mark('line')}, {by_key}, {json_text.parse_options()})"
+    marked = any(column.needs_marks for column in columns)
+    by_key = _struct_type(tree, lambda _, key: json_text.mark_key(key) if marked else key).json()
+    parsed = f"from_json({json_text.mark('line') if marked else 'line'}, {literal(by_key)}, {json_text.parse_options()})"
     # Fields are addressed by place, because Spark cannot address two keys that differ only in case.
-    record = f"CAST({parsed} AS {_struct_type(tree, by_place=True).simpleString()})"
+    record = f"CAST({parsed} AS {_struct_type(tree, lambda place, _: f'f{place}').simpleString()})"
     records = lines.where(f"NOT {is_blank('line')}").selectExpr(*keep, f"{record} AS record")
-    return records.selectExpr(*keep, *map(_typed_value, places, columns)).toDF(*keep, *names)
+    values = (_typed_value(place, column, marked) for place, column in zip(places, columns))
+    return records.selectExpr(*keep, *values).toDF(*keep, *names)
 
 
-def _struct_type(tree: dict, by_place: bool) -> T.StructType:
+def _struct_type(tree: dict, name: Callable[[int, str], str]) -> T.StructType:
     return T.StructType(
         [
-            T.StructField(
-                f"f{place}" if by_place else json_text.mark_key(key),
-                _struct_type(branch, by_place) if branch else T.StringType(),
-            )
+            T.StructField(name(place, key), _struct_type(branch, name) if branch else T.StringType())
             for place, (key, branch) in enumerate(tree.items())
         ]
     )
 
 
-def _typed_value(marked: str, column: InferredColumn) -> str:
+def _typed_value(text: str, column: InferredColumn, marked: bool) -> str:
     if column.data_type == "tinyint":
-        return f"tinyint({marked} = 'true')"
+        return f"tinyint({text} = 'true')"
     if column.data_type == "bigint":
-        return f"bigint({marked})"
+        return f"bigint({text})"
     if column.data_type == "double":
-        value = f"""double(replace({marked}, '"', ''))"""
+        value = f"""double(replace({text}, '"', ''))"""
+    elif marked:
+        value = json_text.as_json(text) if column.has_arrays else json_text.as_text(text)
     else:
-        value = json_text.as_json(marked) if column.has_arrays else json_text.as_text(marked)
-    return f"if({json_text.is_nan(marked)}, NULL, {value})"
+        return text
+    return f"if({json_text.is_nan(text)}, NULL, {value})"
 
 
 def storable_names(names: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:

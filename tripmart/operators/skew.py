@@ -1,11 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
@@ -13,26 +13,26 @@ from tripmart.functions.quoting import identifier
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 48 * 1024 * 1024
 
+# A key is hot if it has this many rows and would also fill a quarter of an average shuffle partition.
 HOT_KEY_MIN_ROWS = 2_000
-HOT_KEYS_TRACKED = 2_000
+_SLICES_PER_PARTITION = 4
 _PROBE_FRACTION = 0.02
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor."""
-    measured = table.limit(BROADCAST_MAX_ROWS + 1)
-    rows, size = measured.selectExpr("count(*)", "sum(octet_length(CAST(struct(*) AS string)))").first()
+    rows, size = table.selectExpr("count(*)", "sum(octet_length(CAST(struct(*) AS string)))").first()
     return rows <= BROADCAST_MAX_ROWS and (size or 0) <= BROADCAST_MAX_BYTES
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """``table`` with a broadcast hint if it is measured to be small; otherwise unchanged, to be shuffled."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def _slices(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return _SLICES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the most frequent values of a key.
+    """Hashes of the values of a key that are too frequent for one task; at most four per shuffle partition.
 
     They only choose the route that a row takes. Both routes are exact, so neither a missed key nor a hash
     collision can change a result.
@@ -42,15 +42,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Estimate which values of ``key``, null included, have over ``HOT_KEY_MIN_ROWS`` rows."""
-        frequent = (
+        """Estimate the hot values of ``key``, null included, from a small random probe of that one column."""
+        slices = _slices(rows.sparkSession)
+        counts = (
             rows.selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
             .sample(_PROBE_FRACTION, seed=0)
-            .groupBy("key_hash")
+            .rollup("key_hash")
             .count()
             .where(f"count > {HOT_KEY_MIN_ROWS * _PROBE_FRACTION}")
         )
-        return cls(tuple(row.key_hash for row in frequent.orderBy(F.desc("count")).take(HOT_KEYS_TRACKED)))
+        frequent = dict(counts.orderBy(F.desc("count")).take(slices + 1))
+        probed = frequent.pop(None, 0)
+        return cls(tuple(key_hash for key_hash, count in frequent.items() if count > probed / slices))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -60,29 +63,46 @@ class HotKeys:
         return f"(xxhash64({identifier(key)}) IN ({', '.join(map(str, self.hashes))}))" if self else "false"
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None):
+def by_key(
+    rows: DataFrame, key: str, together: Callable[[DataFrame], DataFrame], apart: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Do the same work in two ways: one that needs each key's rows in one task, and one for the hot keys.
+
+    ``together`` gets the rows of ordinary keys, partitioned by ``key``. ``apart`` gets those of the hot keys, if
+    there are any, as they lie, and must aggregate them without grouping by the key alone.
+    """
+    hot = HotKeys.find(rows, key)
+    if not hot:
+        return together(rows.repartition(key))
+    ordinary = together(rows.where(f"NOT {hot.test(key)}").repartition(key))
+    return ordinary.unionByName(apart(rows.where(hot.test(key))))
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Shuffle-join ``rows`` to a ``lookup`` of any size, dealing the rows of hot keys out over all partitions.
 
     Only the lookup rows of hot keys are replicated. ``how`` is inner, left, left_semi or left_anti.
     """
-    hot = HotKeys.find(rows, key) if hot is None else hot
+    hot = HotKeys.find(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.selectExpr("*", f"if({hot.test(key)}, floor(rand(0) * {salts}), 0) AS _salt")
+    salts = _slices(rows.sparkSession)
+    # Unlike a random salt this one is the same when a lost task is repeated, and it still parts identical rows.
+    salt = f"pmod(xxhash64(spark_partition_id(), *), {salts})"
+    dealt = rows.selectExpr("*", f"if({hot.test(key)}, {salt}, 0) AS _salt")
     replicated = lookup.selectExpr("*", f"explode(sequence(0L, if({hot.test(key)}, {salts - 1}, 0))) AS _salt")
     return dealt.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
 class Lookup:
-    """A table to join to large ones: broadcast if measured to be small, else by :func:`salted_join`.
+    """The distinct rows of a table, to join to large ones: broadcast if measured to be small, else salted.
 
     It is measured once, however often it is joined. Its first column is the key.
     """
 
     def __init__(self, table: DataFrame):
-        self._table = table
         self._small = fits_broadcast(table)
+        self._table = table.distinct()
 
     def join(self, rows: DataFrame, key: str, names: Sequence[str] = (), how: str = "left") -> DataFrame:
         """Join on the column ``key`` of ``rows``, calling the lookup's other columns ``names``."""

@@ -1,6 +1,10 @@
 WITH source_texts AS ${quote_texts},
 sampled_texts AS ${stripped_texts},
-source_times AS (SELECT column_name, text_value AS time_text FROM sampled_texts)
+source_times AS (
+    SELECT column_name, text_value AS time_text FROM sampled_texts
+    UNION ALL
+    SELECT column_name, NULL FROM (DESCRIBE fare_quotes) WHERE column_type = 'VARCHAR'
+)
 SELECT
     column_name,
     coalesce(bool_or(is_datetime), false) AS detected,

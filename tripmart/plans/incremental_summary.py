@@ -1,8 +1,8 @@
 """The country summary kept exact as bookings arrive, without rebuilding it.
 
-Distinct counts do not add across increments, but they do add across booking ids. So an increment looks up the
-stored segments of the ids that it mentions, computes those ids' share of the totals without and with the new
-segments, and applies the difference. History is scanned once per increment but neither shuffled nor rewritten.
+Distinct counts do not add across increments, but they do add across booking ids. So an increment finds its
+segments that are not stored yet, computes their ids' share of the totals without and with them, and applies
+the difference. History is scanned but never rewritten, and only what concerns those ids is shuffled.
 """
 
 from __future__ import annotations
@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import ENRICHED_COLUMNS, Countries, count_segments
+from tripmart.models.enriched import (
+    ENRICHED_COLUMNS,
+    Countries,
+    count_segments,
+    distinct_segments,
+    with_departure_count,
+)
 from tripmart.models.staging import stage_segments
 from tripmart.models.summary import TOTALS, country_totals, summary_of_totals
 from tripmart.models.views import SUMMARY_TABLE
-from tripmart.operators.skew import HotKeys, Lookup
+from tripmart.operators.skew import Lookup
 from tripmart.schemas import BOOKING_FIELDS
 from tripmart.session import materialize
 from tripmart.sources.json_lines import booking_records
@@ -30,37 +36,46 @@ _STORED_COLUMNS = tuple(name for name in ENRICHED_COLUMNS if name != "NumberOfSe
 
 def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countries) -> list[TableVersion]:
     """Draft the stored models with ``bookings`` added. Bookings that were added before change nothing."""
-    arrived = countries.add_journey(stage_segments(bookings)).selectExpr(*_STORED_COLUMNS)
     if warehouse.current(ENRICHED_SEGMENTS) is None:
-        segments = warehouse.draft(ENRICHED_SEGMENTS, arrived.distinct())
-        totals = _totals(warehouse.read(segments))
+        first = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
+        addition = warehouse.draft(ENRICHED_SEGMENTS, first)
+        new = warehouse.read(addition)
+        terms = _change_in_totals(new.limit(0), new)
     else:
-        touched = _touched_segments(warehouse.read(ENRICHED_SEGMENTS), arrived, bookings)
-        segments = warehouse.draft_append(ENRICHED_SEGMENTS, touched.where("NOT is_stored").drop("is_stored"))
-        hot = HotKeys.find(touched, "UniqueId")
-        without_new = _totals(touched.where("is_stored"), hot).selectExpr("OriginCountry", *(f"-{n}" for n in TOTALS))
-        terms = warehouse.read(COUNTRY_TOTALS).union(_totals(touched, hot)).union(without_new)
-        totals = terms.groupBy("OriginCountry").agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
-    stored_totals = warehouse.draft(COUNTRY_TOTALS, totals)
-    return [segments, stored_totals, warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(stored_totals)))]
-
-
-def _totals(segments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    counted = count_segments(segments.selectExpr(*_STORED_COLUMNS), hot)
-    return country_totals(counted).selectExpr("OriginCountry", *TOTALS)
+        stored = warehouse.read(ENRICHED_SEGMENTS)
+        arrived = countries.add_journey(stage_segments(bookings)).selectExpr(*_STORED_COLUMNS)
+        maybe_resent = _sharing(stored, bookings, "UniqueId, TransactionDateUTC")
+        addition = warehouse.draft(ENRICHED_SEGMENTS, arrived.subtract(maybe_resent))
+        new = warehouse.read(addition)
+        terms = _change_in_totals(_sharing(stored, new, "UniqueId"), new).union(warehouse.read(COUNTRY_TOTALS))
+    sums = terms.groupBy("OriginCountry").agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+    totals = warehouse.draft(COUNTRY_TOTALS, sums)
+    summary = warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(totals)))
+    return [warehouse.added_to_current(addition), totals, summary]
+
+
+def _sharing(stored: DataFrame, rows: DataFrame, columns: str) -> DataFrame:
+    """The stored segments that agree in ``columns`` with one of ``rows``.
+
+    They are matched by hash, which treats null like any value. A collision only brings in further segments,
+    always all those of a key, and changes no result.
+    """
+    key = f"xxhash64({columns}) AS key_hash"
+    return Lookup(rows.selectExpr(key)).join(stored.selectExpr("*", key), "key_hash", how="left_semi").drop("key_hash")
 
 
-def _touched_segments(stored: DataFrame, arrived: DataFrame, bookings: DataFrame) -> DataFrame:
-    """All distinct segments, stored or new, of the arriving ids.
+def _change_in_totals(known: DataFrame, new: DataFrame) -> DataFrame:
+    """Terms that add up to the change in the totals when ``new`` segments join the ``known`` ones of their ids.
 
-    Ids are matched by hash, which treats null like any id. A collision only brings in a further booking whole,
-    and its share cancels out.
+    Segments are first counted per id, departure airport and country. That leaves even the most frequent id with
+    no more rows than the network has such combinations, few enough for a window.
     """
-    id_hash = "xxhash64(UniqueId) AS id_hash"
-    ids = Lookup(bookings.selectExpr(id_hash).distinct())
-    known = ids.join(stored.selectExpr("*", id_hash), "id_hash", how="left_semi")
-    both = known.selectExpr(*_STORED_COLUMNS, "true AS is_stored").union(arrived.selectExpr("*", "false"))
-    return materialize(both.groupBy(*_STORED_COLUMNS).agg(F.expr("bool_or(is_stored) AS is_stored")), "touched")
+    key = ("UniqueId", "DepartureAirportCode", "OriginCountry", "JourneyType")
+    both = known.selectExpr(*key, "true AS is_known").union(new.selectExpr(*key, "false"))
+    counts = both.groupBy(*key).agg(F.expr("count_if(is_known) AS before"), F.expr("count(*) AS after"))
+    sides = counts.selectExpr(*key, "stack(2, -1, before, 1, after) AS (sign, segments)").where("segments > 0")
+    totals = country_totals(with_departure_count(sides, "UniqueId, sign"), weight="segments", also_by=["sign"])
+    return totals.selectExpr("OriginCountry", *(f"sign * {name} AS {name}" for name in TOTALS))
 
 
 def stored_enriched(warehouse: Warehouse) -> DataFrame:

@@ -20,6 +20,7 @@ SUMMARY_SCHEMA = (
     "OriginCountry string, TransactionCount bigint, DomesticTransactions bigint, "
     "InternationalTransactions bigint, AverageSegmentsPerTransaction double"
 )
+CHECK_RESULTS = "reports.check_results"
 QUARANTINED_SEGMENTS = f"quarantine.{views.STAGED_SEGMENTS}"
 QUARANTINED_AIRPORTS = f"quarantine.{views.STAGED_AIRPORTS}"
 
@@ -38,12 +39,15 @@ class Build:
 
 
 def build_models(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame, *also: TableVersion) -> Build:
-    """Expose and check the staging models, and if all checks pass publish the other two along with ``also``."""
+    """Expose and check the staging models, and if all checks pass publish the other two along with ``also``.
+
+    The results of the checks are stored either way.
+    """
     staging = views.staging_models(bookings, airports)
     views.expose_views(staging)
-    results = checks.check_report(staging).collect()
-    for result in results:
-        logger.info("Check %s on %s.%s: %s, %d failures", result.check_name, *result[:2], result.status, result.failures)
+    results = warehouse.replace(CHECK_RESULTS, checks.check_report(staging)).collect()
+    for model, column, check, failures, status in results:
+        logger.info("Check %s on %s.%s: %s, %d failures", check, model, column, status, failures)
     if any(result.failures for result in results):
         logger.warning("A check failed, so the published models stay as they were.")
         return Build(staging, results, published=False)

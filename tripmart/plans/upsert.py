@@ -46,7 +46,7 @@ def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     )
     records = parsed.where("line IS NULL")
 
-    arrived_ids = Lookup(records.select("UniqueId").distinct())
+    arrived_ids = Lookup(records.select("UniqueId"))
     replaced = arrived_ids.join(stored.select("UniqueId", _MONTH), "UniqueId", how="left_semi")
     replaced = materialize(replaced.distinct(), "replaced")
     merge_id = uuid.uuid4().hex
@@ -59,7 +59,8 @@ def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     )
     touched = partition_values(replaced, _MONTH)
     survivors = arrived_ids.join(stored.where(in_partitions(_MONTH, touched)), "UniqueId", how="left_anti")
-    merged = warehouse.draft_append(RAW_BOOKINGS, winners.unionByName(survivors), _MONTH, drop=touched)
+    rewritten = warehouse.draft(RAW_BOOKINGS, winners.unionByName(survivors), _MONTH)
+    merged = warehouse.added_to_current(rewritten, drop=touched)
     warehouse.publish(merged, warehouse.draft(SET_ASIDE, unusable))
     return warehouse.read(merged).selectExpr(
         *BOOKING_FIELDS, f"if(merge_id = '{merge_id}', merge_action, 'kept') AS action"

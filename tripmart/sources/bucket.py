@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +87,7 @@ class Bucket:
         """The lines of ``objects`` as ``object_key`` and ``line``, in no particular order."""
         visible = [item for item in objects if not item.is_hidden]
         hidden = [item for item in objects if item.is_hidden]
-        sources = [self._text(visible).selectExpr(self._key_of_file(), "value AS line")] if visible else []
+        sources = [self._text(visible).selectExpr(self._key_of_file(visible), "value AS line")] if visible else []
         if hidden:
             sources.append(split_lines(self._read_hidden(hidden, HIDDEN_SPLIT_BYTES)).select("object_key", "line"))
         return self._union(sources, "object_key string, line string")
@@ -102,7 +102,7 @@ class Bucket:
         sources = []
         if visible:
             content = self._spark.read.format("binaryFile").load(self._paths(visible))
-            sources.append(content.selectExpr(self._key_of_file(), "content AS body"))
+            sources.append(content.selectExpr(self._key_of_file(visible), "content AS body"))
         if hidden:
             sources.append(self._read_hidden(hidden, split_bytes=None).drop("start"))
         if empty:
@@ -149,8 +149,11 @@ class Bucket:
     def _text(self, objects: Sequence[BucketObject]) -> DataFrame:
         return self._spark.read.text(self._paths(objects), lineSep="\n")
 
-    def _key_of_file(self) -> str:
-        return f"{object_key_of('_metadata.file_path', self._root.path)} AS object_key"
+    def _key_of_file(self, objects: Sequence[BucketObject]) -> str:
+        key = self._root.relative_path("_metadata.file_path")
+        if any(item.is_folder for item in objects):
+            key = rf"regexp_replace({key}, r'\{JSON_SUFFIX}/{_PART_PREFIX}[^/]*+\z', '{JSON_SUFFIX}')"
+        return f"{key} AS object_key"
 
     def _union(self, sources: list[DataFrame], schema: str) -> DataFrame:
         return reduce(DataFrame.unionByName, sources) if sources else self._spark.createDataFrame([], schema)
@@ -185,12 +188,3 @@ class Bucket:
 
         numbers = self._spark.range(len(splits), numPartitions=max(len(splits), 1))
         return numbers.mapInArrow(read, "object_key string, start bigint, body binary")
-
-
-def object_key_of(file_url: str, root: str, merge_parts: bool = True) -> str:
-    """A SQL expression for a file's path below the qualified ``root``; for a part file that of its folder."""
-    depth = urlsplit(quote(root, safe="/:@")).path.count("/")
-    key = rf"regexp_extract({file_url}, r'\A[^:]++:(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(.*)', 1)"
-    if merge_parts:
-        key = rf"regexp_replace({key}, r'(?<=\{JSON_SUFFIX})/{_PART_PREFIX}[^/]*+\z', '')"
-    return f"url_decode(replace({key}, '+', '%2B'))"

@@ -62,7 +62,7 @@ def judge_lines(lines: DataFrame, quarantined: DataFrame, fields: Sequence[str])
 
     ``quarantined`` holds the :func:`bad_lines`, which saves grouping all lines by their file.
     """
-    broken_files = Lookup(quarantined.selectExpr("object_key", "true AS broken").distinct())
+    broken_files = Lookup(quarantined.selectExpr("object_key", "true AS broken"))
     parsed = parse_lines(lines, fields).where("line_kind != 'blank'")
     return broken_files.join(parsed, "object_key", ["broken"]).selectExpr(
         "object_key",

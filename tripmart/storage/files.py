@@ -7,6 +7,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+from tripmart.functions.quoting import literal
+
 _GLOB_CHARACTERS = "\\{}[]*?"
 
 
@@ -19,10 +21,17 @@ class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self.path: str = self._fs.makeQualified(self._hadoop_path(path)).toString().rstrip("/")
+        self._qualified = self._fs.makeQualified(self._hadoop_path(path))
+        self.path: str = self._qualified.toString().rstrip("/")
+
+    def relative_path(self, file_url: str) -> str:
+        """A SQL expression for the path below this folder of a file that Spark's metadata names by its URL."""
+        uri = self._qualified.toUri()
+        prefix = f"{uri.getRawAuthority() or ''}{uri.getRawPath().rstrip('/')}/"
+        encoded = f"substring({file_url}, instr({file_url}, {literal(prefix)}) + {len(prefix)})"
+        return f"if(contains({file_url}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

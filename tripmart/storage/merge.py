@@ -47,4 +47,4 @@ def draft_merge(
         affected = affected.union(stored.join(changes, moving_key, "left_semi").select(partition_by))
     touched = partition_values(affected, partition_by)
     rewritten = combine(stored.where(in_partitions(partition_by, touched)), changes)
-    return warehouse.draft_append(name, rewritten, partition_by, drop=touched), touched
+    return warehouse.added_to_current(warehouse.draft(name, rewritten, partition_by), drop=touched), touched

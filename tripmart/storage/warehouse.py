@@ -102,25 +102,26 @@ class Warehouse:
         partitions = [child for child in Folder(self.spark, path).names() if child.startswith(f"{partition_by}=")]
         return TableVersion(name, schema, [f"{folder}/{partition}" for partition in partitions], partition_by)
 
-    def draft_append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, drop: Collection[date | None] = ()
-    ) -> TableVersion:
-        """Write ``rows`` as an addition to a table, leaving out its partitions in ``drop``.
+    def added_to_current(self, addition: TableVersion, drop: Collection[date | None] = ()) -> TableVersion:
+        """A draft of the published table without its partitions in ``drop``, and with the rows of ``addition``.
 
-        All other files stay as they are. Columns that only the new rows have read as null in them.
+        No file is rewritten. Columns that only the addition has read as null in the older rows.
         """
-        old = self.current(name)
+        old = self.current(addition.name)
         if old is None:
-            return self.draft(name, rows, partition_by)
-        if old.partition_by != partition_by:
-            raise ValueError(f"Table {name} is partitioned by {old.partition_by}, not by {partition_by}.")
-        new_types = {field["name"]: field["type"] for field in rows.schema.toNullable().jsonValue()["fields"]}
+            return addition
+        if old.partition_by != addition.partition_by:
+            raise ValueError(f"Table {old.name} is partitioned by {old.partition_by}, not {addition.partition_by}.")
+        new_types = {field["name"]: field["type"] for field in addition.schema["fields"]}
         if any(new_types.get(field["name"]) != field["type"] for field in old.schema["fields"]):
-            raise ValueError(f"Rows added to table {name} must have all its columns, with the same types.")
-        dropped = {f"{partition_by}={value or _NULL_PARTITION}" for value in drop}
+            raise ValueError(f"Rows added to table {old.name} must have all its columns, with the same types.")
+        dropped = {f"{old.partition_by}={value or _NULL_PARTITION}" for value in drop}
         kept = [folder for folder in old.folders if folder.partition("/")[2] not in dropped]
-        added = self.draft(name, rows, partition_by)
-        return replace(added, folders=kept + added.folders)
+        return replace(addition, folders=kept + addition.folders)
+
+    def draft_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:
+        """Write ``rows`` as an addition to a table."""
+        return self.added_to_current(self.draft(name, rows, partition_by))
 
     def publish(self, *drafts: TableVersion, progress: Mapping[str, Any] | None = None) -> None:
         """Make the drafts the current tables and record ``progress``, all in one step."""

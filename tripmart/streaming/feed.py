@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.text import is_json_key
 from tripmart.functions.time_text import utc_clock
 from tripmart.schemas import FEED_SCHEMA
-from tripmart.sources.bucket import object_key_of
 from tripmart.sources.json_lines import split_lines
 from tripmart.storage.files import Folder, escape_glob
 from tripmart.storage.warehouse import TableVersion, Warehouse
@@ -37,14 +36,14 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_batch_bytes: int
     A file arrives at its modification time and must not change afterwards. Names that start with an
     underscore or a dot are taken for unfinished uploads.
     """
-    root = Folder(spark, folder).path
+    root = Folder(spark, folder)
     files = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
-        .load(escape_glob(root))
+        .load(escape_glob(root.path))
         .selectExpr(
-            f"{object_key_of('_metadata.file_path', root, merge_parts=False)} AS object_key",
+            f"{root.relative_path('_metadata.file_path')} AS object_key",
             f"{utc_clock('modificationTime')} AS arrived_at",
             "content AS body",
         )

@@ -148,7 +148,7 @@ def check_files(
 ) -> StreamingQuery:
     """Keep a report with a row per arrived file, which fails on a bad line or on segments without an id."""
     day = "arrival_date"
-    listed = Lookup(airports.selectExpr("AirportCode", "true AS is_listed").distinct())
+    listed = Lookup(airports.selectExpr("AirportCode", "true AS is_listed"))
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         files = stored.drop("status").unionByName(arrived).groupBy("object_key")

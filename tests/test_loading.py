@@ -8,7 +8,7 @@ import pytest
 from tests.support import SOLD_AT, record, rows_of, write_file
 from tripmart.plans import load_json, load_sources
 from tripmart.sources import bucket as bucket_module
-from tripmart.sources import uploads
+from tripmart.sources import byte_ranges, uploads
 from tripmart.sources.bucket import Bucket
 
 FARES = [
@@ -28,7 +28,7 @@ def statuses(outcomes):
 @pytest.mark.parametrize("small_file_bytes", [bucket_module.SMALL_FILE_BYTES, 100], ids=["small", "large"])
 def test_every_layout_and_name_loads_the_same_table(warehouse, tmp_path, monkeypatch, small_file_bytes):
     monkeypatch.setattr(bucket_module, "SMALL_FILE_BYTES", small_file_bytes)
-    monkeypatch.setattr(bucket_module, "HIDDEN_SPLIT_BYTES", 50)
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 50)
     root = tmp_path / "my bucket+[1]"
     write_file(root / "Lines.json", ["", FARES[0], " \r", FARES[1]])
     write_file(root / "a/b/array.json.json", json.dumps(FARES))
@@ -78,14 +78,17 @@ def test_files_that_cannot_load_leave_their_tables_alone(warehouse, tmp_path):
     assert load_json.load_report(warehouse.spark, outcomes).where("row_count IS NOT NULL").count() == 1
 
 
-def test_a_file_split_among_tasks_is_sampled_in_file_order(spark, warehouse, tmp_path, monkeypatch):
+@pytest.mark.parametrize("as_content", [list, json.dumps], ids=["lines", "array"])
+def test_a_file_split_among_tasks_is_sampled_in_file_order(spark, warehouse, tmp_path, monkeypatch, as_content):
     monkeypatch.setattr(bucket_module, "SMALL_FILE_BYTES", 100)
+    monkeypatch.setattr(bucket_module, "HEAD_BYTES", 20_000)
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 100_000)
 
     def line(n):
         late = None if n < 9000 else "2024-01-02" if n < 9081 else "later"
         return {"at80": "2024-01-02" if n < 80 or n >= 100 else "no", "at81": "2024-01-02" if n < 81 else "no", "late": late}
 
-    write_file(tmp_path / "in/big.json", [line(n) for n in range(12_000)])
+    write_file(tmp_path / "in/big.json", as_content([line(n) for n in range(12_000)]))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "60000")
     try:
         (outcome,) = load_json.load_bucket(warehouse, str(tmp_path / "in"))
@@ -95,6 +98,38 @@ def test_a_file_split_among_tasks_is_sampled_in_file_order(spark, warehouse, tmp
     assert len(warehouse.read("raw.big").inputFiles()) > 5
 
 
+def split_array(spark, path, text):
+    write_file(path, text)
+    ranges = byte_ranges.ranges_of(path.name, path.as_uri(), path.stat().st_size)
+    elements = byte_ranges.array_elements(spark, ranges).coalesce(2)
+    return [row.line for row in sorted(elements.collect())]
+
+
+@pytest.mark.parametrize("range_bytes", [7, 23, 1000])
+def test_an_array_is_cut_into_its_elements_wherever_the_ranges_end(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", range_bytes)
+    elements = [{"a": '"},{"', "b": [{}, [1, 2]]}, {}, {"]\\": "\\" * 9, "é": '\\"[' * 3}, {"n": {"m": ","}}]
+    for indent in (None, 1):
+        text = " " + json.dumps(elements, indent=indent, ensure_ascii=False) + "\n"
+        assert [json.loads(line) for line in split_array(spark, tmp_path / f"{indent}.json", text)] == elements
+
+
+def test_a_large_array_with_a_broken_frame_fails_like_a_small_one(warehouse, tmp_path, monkeypatch):
+    one = '{"a": 1}'
+    broken = ("[#, #", "[#,, #]", "[#,]", "[, #]", "[# #]", "[#] x", "[#] [#]", "[#}", "[#]]", "[#, 2]", "[#, \xa0]")
+    for number, text in enumerate(broken):
+        write_file(tmp_path / f"in/{number}.json", text.replace("#", one))
+    write_file(tmp_path / "in/none.json", "[ \n ] ")
+    expected = {f"{number}.json": "failed" for number in range(len(broken))} | {"none.json": "skipped"}
+    assert statuses(load_json.load_bucket(warehouse, str(tmp_path / "in"))) == expected
+
+    monkeypatch.setattr(bucket_module, "SMALL_FILE_BYTES", 1)
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 9)
+    outcomes = load_json.load_bucket(warehouse, str(tmp_path / "in"))
+    assert statuses(outcomes) == expected
+    assert all("JSON object" in outcome.reason for outcome in outcomes if outcome.status == "failed")
+
+
 def test_many_small_files_are_read_from_a_folder(spark, warehouse, tmp_path):
     write_file(tmp_path / "in/a/one.json", json.dumps(record("1"), indent=1))
     write_file(tmp_path / "in/a/_two.json", [record("2"), record("3")])

@@ -55,7 +55,7 @@ def test_detection_needs_more_than_eighty_percent_of_one_shape(spark):
 @pytest.mark.parametrize("head", [None, "false", "id < 150", "true"])
 def test_the_head_never_changes_the_first_values(spark, head):
     texts = spark.range(5000).selectExpr("id", "string(id) AS dense", "if(id % 40 = 0, 'x', NULL) AS sparse").repartition(3)
-    assert set(rows_of(timestamps.first_non_null(texts, "id", head=head))) == {
+    assert set(rows_of(timestamps.first_non_null(texts, "id", head=head and texts.where(head)))) == {
         *(("dense", n + 1, n, str(n)) for n in range(100)),
         *(("sparse", n + 1, 40 * n, "x") for n in range(100)),
     }
@@ -87,6 +87,11 @@ def test_inference_takes_the_last_of_a_repeated_key_and_keeps_file_order(spark):
     assert [(c.name, c.data_type, c.non_null) for c in schema.columns] == [("z", "double", 1), ("a", "bigint", 1), ("m", "double", 1)]
 
 
+def test_inner_keys_stand_in_their_objects_place_and_may_hold_any_character(spark):
+    schema = infer_schemas(lines_of(spark, {"a": {"\xff": 1, "": {" ": 2}}, "": 3, "a\xff": 4}))["f"]
+    assert [column.path for column in schema.columns] == [("a", "\xff"), ("a", "", " "), ("",), ("a\xff",)]
+
+
 def test_inference_refuses_keys_that_are_data(spark, monkeypatch):
     monkeypatch.setattr(schema_inference, "MAX_PROFILE_ROWS", 5)
     with pytest.raises(schema_inference.TooManyColumnsError):

@@ -83,6 +83,10 @@ def mark_key(key: str) -> str:
     return " " + key
 
 
+def unmark_key(marked_key: str) -> str:
+    return marked_key[1:]
+
+
 def members(marked_text: str, strict: bool = False) -> str:
     """The ``(key, value)`` pairs of a marked object, with marked values; of a repeated key only the last.
 

@@ -69,14 +69,12 @@ def convert_datetime_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datetime_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of the fare quotes, what converting it would lose and what leaving it would overlook."""
-    quotes = _quotes(spark, data_dir)
-    return timestamps.conversion_loss(quotes, QUOTE_ORDER, head=timestamps.head_of(quotes, QUOTE_ORDER))
+    return timestamps.conversion_loss(_quotes(spark, data_dir), QUOTE_ORDER)
 
 
 def normalize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare quotes after all normalisation steps, as the raw layer would hold them."""
-    quotes = _quotes(spark, data_dir)
-    return timestamps.to_raw_table(quotes, QUOTE_ORDER, head=timestamps.head_of(quotes, QUOTE_ORDER))
+    return timestamps.to_raw_table(_quotes(spark, data_dir), QUOTE_ORDER)
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ value occur at which path of keys. Only those counts leave the cluster.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,7 +22,8 @@ from tripmart.functions.text import has_utc_word, is_blank
 # Beyond this many pairs of path and kind, keys are being used as data and no table can hold them as columns.
 MAX_PROFILE_ROWS = 1_000_000
 
-_USUAL_DEPTH = 4
+# Joins the keys of a path. No UTF-8 text holds this byte, so no key does.
+_PATH_SEPARATOR = b"\xff"
 _NUMBERS = {"integer", "big_integer", "float", "nan"}
 
 
@@ -63,71 +64,79 @@ class FileSchema:
 def infer_schemas(lines: DataFrame, flatten: bool = True) -> dict[str, FileSchema]:
     """The schema of each file of a line table, by ``object_key``.
 
-    A key whose non-null values are all objects gives way to its own keys, unless ``flatten`` is false. Records
-    are opened to a usual depth; only if objects are found at that depth is the scan repeated, twice as deep.
+    A key whose non-null values are all objects gives way to its own keys, unless ``flatten`` is false.
     """
-    depth = _USUAL_DEPTH if flatten else 1
-    while True:
-        profile = _profile(lines, depth).limit(MAX_PROFILE_ROWS + 1).collect()
-        if len(profile) > MAX_PROFILE_ROWS:
-            raise TooManyColumnsError(f"The records have over {MAX_PROFILE_ROWS} different keys.")
-        if not flatten or not any(row.kind == "object" and len(row.path) == depth for row in profile):
-            break
-        depth *= 2
+    profile = _profile(lines, flatten).limit(MAX_PROFILE_ROWS + 1).collect()
+    if len(profile) > MAX_PROFILE_ROWS:
+        raise TooManyColumnsError(f"The records have over {MAX_PROFILE_ROWS} different keys.")
     by_file = defaultdict(list)
     for row in profile:
         by_file[row.object_key].append(row)
     return {key: _resolve(rows, flatten) for key, rows in sorted(by_file.items())}
 
 
-def _nodes(members: str, path: str, levels: int) -> str:
-    """A SQL expression for the ``(path, value)`` of an object's members and, further down, of theirs."""
-    member = f"member_{levels}"
-    own_path = f"array_append({path}, {json_text.unmarked_string(f'{member}.key')})"
-    node = f"named_struct('path', {own_path}, 'value', {member}.value)"
-    if levels == 1:
-        return f"transform({members}, {member} -> {node})"
-    below = _nodes(json_text.members(f"{member}.value"), own_path, levels - 1)
-    with_children = f"if(startswith({member}.value, '{{'), concat(array({node}), {below}), array({node}))"
-    return f"flatten(transform({members}, {member} -> {with_children}))"
+def _with_descendants(members: str) -> str:
+    """A SQL expression for a line's marked ``(key, value)`` members and those of the objects in it, at any depth.
 
-
-def _profile(lines: DataFrame, depth: int) -> DataFrame:
+    The key of an inner member is its whole path. Each step of the fold opens one level of objects, and a line
+    cannot have more levels than braces.
+    """
+    is_object = "member -> startswith(member.value, '{')"
+    inner = f"(concat(parent.key, string(X'{_PATH_SEPARATOR.hex()}'), child.key) AS key, child.value AS value)"
+    children = f"transform({json_text.members('parent.value')}, child -> {inner})"
+    level = f"flatten(transform(so_far.closed, parent -> {children}))"
+    opened = f"(concat(so_far.found, level) AS found, filter(level, {is_object}) AS closed)"
+    fold = f"""aggregate(
+        sequence(1, octet_length(line) - octet_length(replace(line, '{{'))),
+        (top AS found, filter(top, {is_object}) AS closed),
+        (so_far, step) -> if(size(so_far.closed) = 0, so_far, transform(array({level}), level -> {opened})[0])
+    ).found"""
+    return f"transform(array({members}), top -> if(exists(top, {is_object}), {fold}, top))[0]"
+
+
+def _profile(lines: DataFrame, flatten: bool) -> DataFrame:
     """Count the values of each file by path and kind. The empty path counts the lines themselves."""
-    root_path = "CAST(array() AS array<string>)"
-    top_members = f"if(is_valid_utf8(line), {json_text.members(json_text.mark('line'), strict=True)}, NULL)"
-    record = f"concat(array(named_struct('path', {root_path}, 'value', '{{}}')), {_nodes(top_members, root_path, depth)})"
-    no_record = f"array(named_struct('path', {root_path}, 'value', if({is_blank('line')}, NULL, ' bad')))"
+    members = f"if(is_valid_utf8(line), {json_text.members(json_text.mark('line'), strict=True)}, NULL)"
+    record = f"concat(array(('' AS key, '{{}}' AS value)), {_with_descendants(members) if flatten else members})"
+    no_record = f"array(('' AS key, if({is_blank('line')}, NULL, ' bad') AS value))"
     return (
         lines.selectExpr("object_key", f"posexplode(coalesce({record}, {no_record})) AS (place, node)")
-        .groupBy("object_key", "node.path", F.expr(f"{json_text.kind_of('node.value')} AS kind"))
+        .groupBy("object_key", "node.key", F.expr(f"{json_text.kind_of('node.value')} AS kind"))
         .agg(
             F.expr("count(*) AS occurrences"),
-            F.expr(f"bool_or({has_utc_word('node.value')}) AS has_utc_word"),
+            F.expr(f"bool_or(NOT startswith(node.value, '[') AND {has_utc_word('node.value')}) AS has_utc_word"),
             F.expr(f"bool_or({json_text.has_quoted_number('node.value')}) AS has_quoted_number"),
             F.expr("min(place) AS place"),
         )
+        .withColumn("key", F.expr("binary(key)"))
     )
 
 
 def _resolve(profile: list[Row], flatten: bool) -> FileSchema:
     seen: dict[tuple[str, ...], dict[str, Row]] = defaultdict(dict)
-    for row in sorted(profile, key=lambda row: (row.place, row.path)):
-        seen[tuple(row.path)][row.kind] = row
+    for row in sorted(profile, key=lambda row: (row.place, row.key)):
+        path = tuple(json_text.unmark_key(key.decode()) for key in row.key.split(_PATH_SEPARATOR) if key)
+        seen[path][row.kind] = row
     lines = Counter({kind: row.occurrences for kind, row in seen.pop(()).items()})
     if lines["string"]:
         return FileSchema(lines["object"], flaw=f"{lines['string']} line(s) are not exactly one UTF-8 JSON object")
     opened = {path for path, kinds in seen.items() if flatten and set(kinds) - {"null"} == {"object"}}
+    rank = {path: number for number, path in enumerate(seen)}
+    in_file_order = sorted(seen, key=lambda path: [rank[outer] for outer in (*_ancestors(path), path)])
     columns = [
-        _column(path, kinds)
-        for path, kinds in seen.items()
-        if path not in opened and all(path[:length] in opened for length in range(1, len(path)))
+        _column(path, seen[path])
+        for path in in_file_order
+        if path not in opened and opened.issuperset(_ancestors(path))
     ]
     if repeated := sorted(name for name, uses in Counter(column.name for column in columns).items() if uses > 1):
         return FileSchema(lines["object"], flaw=f"several columns would be named {', '.join(repeated)}")
     return FileSchema(lines["object"], columns)
 
 
+def _ancestors(path: tuple[str, ...]) -> list[tuple[str, ...]]:
+    return [path[:length] for length in range(1, len(path))]
+
+
 def _column(path: tuple[str, ...], seen: dict[str, Row]) -> InferredColumn:
     kinds = set(seen) - {"null"}
     data_type = _raw_type(kinds)
@@ -209,7 +218,7 @@ def _typed_value(text: str, column: InferredColumn, marked: bool) -> str:
     return f"if({json_text.is_nan(text)}, NULL, {value})"
 
 
-def storable_names(names: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
+def storable_names(names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
     """``names``, with a number added to any that is empty or equals an earlier one when case is ignored."""
     taken = {"", *(name.lower() for name in reserved)}
     wanted = {name.lower() for name in names}

@@ -18,29 +18,32 @@ MATCH_PERCENT = 80
 _HEAD_SPAN = 4096
 
 
-def head_of(table: DataFrame, order_by: str) -> str:
-    """A SQL condition for the first few thousand rows by the integer column ``order_by``."""
+def head_of(table: DataFrame, order_by: str) -> DataFrame:
+    """The first few thousand rows by the integer column ``order_by``, as a filter that reaches the scan."""
     first = table.agg(F.min(identifier(order_by))).first()[0]
-    return "false" if first is None else f"{identifier(order_by)} <= {first + _HEAD_SPAN}"
+    return table.where("false" if first is None else f"{identifier(order_by)} <= {first + _HEAD_SPAN}")
 
 
 def first_non_null(
-    table: DataFrame, order_by: str, columns: Sequence[str] | None = None, n: int = SAMPLE_SIZE, head: str | None = None
+    table: DataFrame,
+    order_by: str,
+    columns: Sequence[str] | None = None,
+    n: int = SAMPLE_SIZE,
+    head: DataFrame | None = None,
 ) -> DataFrame:
     """The first ``n`` non-null values of each text column: column_name, ordinal, ``order_by`` and text_value.
 
-    Each task passes on at most ``n`` values per column. ``head`` is an optional condition that selects a run of
-    rows at the start of the order; only the columns with fewer than ``n`` values in it are then searched
-    through the whole table. It saves work and never changes the result.
+    Each task passes on at most ``n`` values per column. ``head`` may hold a run of rows from the start of the
+    order; only the columns with fewer than ``n`` values in it are then searched through the whole table. It
+    saves work and never changes the result.
     """
     columns = normalize.text_columns(table) if columns is None else list(columns)
     if head is None or not columns:
         return _first_values(table, order_by, columns, n)
-    early = table.where(head)
-    counts = early.selectExpr(*(f"count({identifier(name)})" for name in columns)).first()
+    counts = head.selectExpr(*(f"count({identifier(name)})" for name in columns)).first()
     dense = [name for name, count in zip(columns, counts) if count >= n]
     sparse = [name for name in columns if name not in dense]
-    return _first_values(early, order_by, dense, n).unionByName(_first_values(table, order_by, sparse, n))
+    return _first_values(head, order_by, dense, n).unionByName(_first_values(table, order_by, sparse, n))
 
 
 def _first_values(table: DataFrame, order_by: str, columns: Sequence[str], n: int) -> DataFrame:
@@ -48,18 +51,17 @@ def _first_values(table: DataFrame, order_by: str, columns: Sequence[str], n: in
         table = table.limit(0)
     pairs = ", ".join(f"{literal(name)}, {identifier(name)}" for name in columns) or "'', string(NULL)"
     order = identifier(order_by)
+    ordinal = f"row_number() OVER (PARTITION BY column_name ORDER BY {order}) AS ordinal"
     return (
         table.selectExpr(order, f"stack({max(len(columns), 1)}, {pairs}) AS (column_name, text_value)")
         .where("text_value IS NOT NULL")
-        .selectExpr(
-            "column_name", f"row_number() OVER (PARTITION BY column_name ORDER BY {order}) AS ordinal", order, "text_value"
-        )
+        .selectExpr("column_name", ordinal, order, "text_value")
         .where(f"ordinal <= {n}")
     )
 
 
 def detect_datetime_columns(
-    table: DataFrame, order_by: str, columns: Sequence[str] | None = None, head: str | None = None
+    table: DataFrame, order_by: str, columns: Sequence[str] | None = None, head: DataFrame | None = None
 ) -> DataFrame:
     """Judge each text column that has values by its first hundred: column_name, sampled, matched, is_datetime.
 
@@ -75,12 +77,22 @@ def detect_datetime_columns(
 
 
 def find_datetime_columns(
-    table: DataFrame, order_by: str, columns: Sequence[str] | None = None, head: str | None = None
+    table: DataFrame, order_by: str, columns: Sequence[str] | None = None, head: DataFrame | None = None
 ) -> list[str]:
-    """The names of the columns that :func:`detect_datetime_columns` accepts, in the table's order."""
-    verdicts = detect_datetime_columns(table, order_by, columns, head).where("is_datetime")
-    accepted = {row.column_name for row in verdicts.collect()}
-    return [name for name in table.columns if name in accepted]
+    """The names of the columns that :func:`detect_datetime_columns` accepts, in the table's order.
+
+    The whole table is read only if ``head`` holds too few values of some column.
+    """
+    unsettled = normalize.text_columns(table) if columns is None else columns
+    verdicts = {}
+    if head is not None and unsettled:
+        early = detect_datetime_columns(head, order_by, unsettled).collect()
+        verdicts = {row.column_name: row.is_datetime for row in early if row.sampled == SAMPLE_SIZE}
+        unsettled = [name for name in unsettled if name not in verdicts]
+    if unsettled:
+        late = detect_datetime_columns(table, order_by, unsettled).collect()
+        verdicts |= {row.column_name: row.is_datetime for row in late}
+    return [name for name in table.columns if verdicts.get(name)]
 
 
 def convert_datetime_columns(table: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -88,11 +100,16 @@ def convert_datetime_columns(table: DataFrame, columns: Collection[str]) -> Data
     return normalize.map_columns(table, columns, parse_time)
 
 
-def conversion_loss(table: DataFrame, order_by: str, head: str | None = None) -> DataFrame:
+def _clean_and_detect(table: DataFrame, order_by: str) -> tuple[DataFrame, list[str]]:
+    """The table without UTC markers, and the columns that then hold times."""
+    cleaned = normalize.strip_utc_marker(table, normalize.find_utc_columns(table))
+    return cleaned, find_datetime_columns(cleaned, order_by, head=head_of(cleaned, order_by))
+
+
+def conversion_loss(table: DataFrame, order_by: str) -> DataFrame:
     """Hold each text column's verdict against all its values: how many parse, and how many would be lost."""
     columns = normalize.text_columns(table)
-    cleaned = normalize.strip_utc_marker(table, normalize.find_utc_columns(table))
-    detected = find_datetime_columns(cleaned, order_by, head=head)
+    cleaned, detected = _clean_and_detect(table, order_by)
     both = cleaned.selectExpr(
         *(f"{identifier(name)} AS text_{i}" for i, name in enumerate(columns)),
         *(f"{parse_time(identifier(name))} AS time_{i}" for i, name in enumerate(columns)),
@@ -102,17 +119,17 @@ def conversion_loss(table: DataFrame, order_by: str, head: str | None = None) ->
         f"count(time_{i}) AS parsed, min(time_{i}) AS earliest, max(time_{i}) AS latest)"
         for i, name in enumerate(columns)
     )
+    lost = "if(detected, non_null - parsed, 0) AS lost"
     return both.selectExpr(f"inline(array({measures}))").selectExpr(
-        "column_name", "detected", "non_null", "parsed", "if(detected, non_null - parsed, 0) AS lost", "earliest", "latest"
+        "column_name", "detected", "non_null", "parsed", lost, "earliest", "latest"
     )
 
 
-def to_raw_table(table: DataFrame, order_by: str, head: str | None = None) -> DataFrame:
+def to_raw_table(table: DataFrame, order_by: str) -> DataFrame:
     """Bring any parsed, nested table into the raw layer's form: flat, cleaned, with times found and few types.
 
-    Arrays are serialised last, so that their JSON text is neither cleaned nor mistaken for times.
+    ``order_by`` is an integer column. Arrays are serialised last, so that their JSON text is neither cleaned
+    nor mistaken for times.
     """
-    flat = normalize.flatten_structs(table)
-    cleaned = normalize.strip_utc_marker(flat, normalize.find_utc_columns(flat))
-    converted = convert_datetime_columns(cleaned, find_datetime_columns(cleaned, order_by, head=head))
+    converted = convert_datetime_columns(*_clean_and_detect(normalize.flatten_structs(table), order_by))
     return normalize.normalize_types(normalize.serialize_arrays(converted))

@@ -24,7 +24,7 @@ from tripmart.operators.schema_inference import (
     project_records,
     storable_names,
 )
-from tripmart.sources.bucket import HEAD_LINES, Bucket, BucketObject, table_name_of, with_line_order
+from tripmart.sources.bucket import HEAD_LINES, Bucket, BucketObject, Records, table_name_of
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -62,26 +62,25 @@ class FileLoad:
 
 
 def load_records(
-    warehouse: Warehouse, object_key: str, lines: DataFrame, schema: FileSchema, keep_line_numbers: bool = False
+    warehouse: Warehouse, object_key: str, records: Records, schema: FileSchema, keep_line_numbers: bool = False
 ) -> FileLoad:
-    """Replace the table ``raw.<name of the file>`` by the file's records, flattened, cleaned and typed.
-
-    ``lines`` has the columns of :meth:`Bucket.records`, and ``schema`` was inferred from them.
-    """
+    """Replace the table ``raw.<name of the file>`` by the file's records, flattened, cleaned and typed."""
     if schema.flaw:
         return FileLoad(object_key, "failed", schema.flaw)
     if not schema.columns:
         return FileLoad(object_key, "skipped", "no records with fields")
-    helpers = ["_position", "_in_head"] + [LINE_NUMBER_COLUMN] * keep_line_numbers
-    columns = dict(zip(storable_names([column.name for column in schema.columns], helpers), schema.columns))
-    renamed = lines.withColumnsRenamed({helper[1:]: helper for helper in helpers})
-    flat = project_records(renamed, schema.columns, list(columns), keep=helpers)
-
+    helpers = {"position": "_position"} | ({"line_no": LINE_NUMBER_COLUMN} if keep_line_numbers else {})
+    columns = dict(zip(storable_names([column.name for column in schema.columns], helpers.values()), schema.columns))
     text = [name for name, column in columns.items() if column.is_plain_text and column.non_null]
-    cleaned = normalize.strip_utc_marker(flat, [name for name in text if columns[name].has_utc_marker])
-    head = "_in_head" if schema.records > HEAD_LINES else None
-    converted = timestamps.find_datetime_columns(cleaned, "_position", text, head) if text else []
-    rows = timestamps.convert_datetime_columns(cleaned, converted).drop("_position", "_in_head")
+
+    def flatten_and_clean(lines: DataFrame) -> DataFrame:
+        flat = project_records(lines.withColumnsRenamed(helpers), schema.columns, list(columns), [*helpers.values()])
+        return normalize.strip_utc_marker(flat, [name for name in text if columns[name].has_utc_marker])
+
+    cleaned = flatten_and_clean(records.lines)
+    head = flatten_and_clean(records.head) if records.head is not None and schema.records > HEAD_LINES else None
+    converted = timestamps.find_datetime_columns(cleaned, "_position", text, head)
+    rows = timestamps.convert_datetime_columns(cleaned, converted).drop("_position")
 
     table = warehouse.draft(f"raw.{table_name_of(object_key)}", rows)
     warehouse.publish(table)
@@ -93,8 +92,8 @@ def load_line_files(warehouse: Warehouse, lines: DataFrame) -> list[FileLoad]:
     schemas = infer_schemas(lines)
 
     def load(key: str) -> FileLoad:
-        own_lines = with_line_order(lines.where(f"object_key = {literal(key)}"))
-        return load_records(warehouse, key, own_lines, schemas[key], keep_line_numbers=True)
+        records = Records.numbered(lines.where(f"object_key = {literal(key)}"))
+        return load_records(warehouse, key, records, schemas[key], keep_line_numbers=True)
 
     return _load_each(warehouse.spark, load, schemas)
 
@@ -113,8 +112,8 @@ def load_bucket(warehouse: Warehouse, root: str) -> list[FileLoad]:
         if namesakes[item.table_name] > 1:
             return FileLoad(item.key, "collision", f"another file also loads into {item.table_name}")
         try:
-            lines = bucket.records(item)
-            return load_records(warehouse, item.key, lines, infer_schemas(lines).get(item.key, FileSchema()))
+            records = bucket.records(item)
+            return load_records(warehouse, item.key, records, infer_schemas(records.lines).get(item.key, FileSchema()))
         except (PySparkException, Py4JJavaError, TooManyColumnsError) as error:
             logger.exception("Could not load %s", item.key)
             return FileLoad(item.key, "failed", str(error).partition("\n")[0])

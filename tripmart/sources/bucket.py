@@ -7,24 +7,26 @@ contents are read by tasks, and JSON Lines is split among them.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.functions import json_text
 from tripmart.functions.quoting import literal
-from tripmart.functions.text import JSON_SUFFIX, is_blank
+from tripmart.functions.text import JSON_SUFFIX
 from tripmart.session import materialize
+from tripmart.sources import byte_ranges
 from tripmart.sources.json_lines import split_lines
 from tripmart.sources.uploads import record_texts
 from tripmart.storage.files import Folder, escape_glob
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
-HIDDEN_SPLIT_BYTES = 32 * 1024 * 1024
+HEAD_BYTES = 512 * 1024
 HEAD_LINES = 4096
 
 _PART_PREFIX = "part-"
@@ -60,9 +62,31 @@ def table_name_of(object_key: str) -> str:
     return object_key.rpartition("/")[2].replace(JSON_SUFFIX, "").lower()
 
 
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Give a numbered line table the ordering columns of :meth:`Bucket.records`."""
-    return lines.selectExpr("*", "line_no AS position", f"line_no <= {HEAD_LINES} AS in_head")
+@dataclass(frozen=True)
+class Records:
+    """What should be one file's records: a row for each, with its text as ``line``, in order of ``position``.
+
+    ``head`` is a short run of rows from the start that is cheap to read, if the file is large.
+    """
+
+    lines: DataFrame
+    head: DataFrame | None = None
+
+    @classmethod
+    def numbered(cls, lines: DataFrame) -> Records:
+        """From one file's rows of a line table."""
+        ordered = lines.selectExpr("*", "line_no AS position")
+        return cls(ordered, ordered.where(f"line_no <= {HEAD_LINES}"))
+
+
+def _opens_with_whole_line(start: bytes) -> bool:
+    """Whether text that begins so is no indented document: its first line is a whole value, or very long."""
+    first_line, has_ended, _ = start.partition(b"\n")
+    try:
+        json.loads(first_line)
+    except (ValueError, RecursionError):
+        return not has_ended
+    return True
 
 
 class Bucket:
@@ -89,7 +113,7 @@ class Bucket:
         hidden = [item for item in objects if item.is_hidden]
         sources = [self._text(visible).selectExpr(self._key_of_file(visible), "value AS line")] if visible else []
         if hidden:
-            sources.append(split_lines(self._read_hidden(hidden, HIDDEN_SPLIT_BYTES)).select("object_key", "line"))
+            sources.append(self._hidden_lines(hidden).select("object_key", "line"))
         return self._union(sources, "object_key string, line string")
 
     def files(self, objects: Sequence[BucketObject]) -> DataFrame:
@@ -104,44 +128,47 @@ class Bucket:
             content = self._spark.read.format("binaryFile").load(self._paths(visible))
             sources.append(content.selectExpr(self._key_of_file(visible), "content AS body"))
         if hidden:
-            sources.append(self._read_hidden(hidden, split_bytes=None).drop("start"))
+            sources.append(byte_ranges.whole_lines(self._spark, self._ranges(hidden, whole=True)).drop("start"))
         if empty:
             sources.append(self._spark.sql(f"SELECT explode(array({empty})) AS object_key, X'' AS body"))
         return self._union(sources, "object_key string, body binary")
 
-    def records(self, item: BucketObject) -> DataFrame:
-        """One object of any layout as a line table with one would-be record per ``line``.
+    def records(self, item: BucketObject) -> Records:
+        """One object of any layout, cut into records. Large JSON Lines and large arrays are split among tasks.
 
-        ``position`` orders the rows as in the file, and ``in_head`` marks a short run at its start. A large
-        file is split among tasks if its first line is a whole record. Otherwise it can only be one document,
-        which no reader can split; it is parsed once, and its records are spread out for all further work.
+        The layout of a large file is told from its first bytes, which also give the head.
         """
-        if item.is_folder:
-            return self._ordered_lines(item)
-        if item.size <= SMALL_FILE_BYTES:
-            return with_line_order(record_texts(self.files([item])))
-        lines = self._ordered_lines(item)
-        is_record = f"{json_text.parse_json('line', json_text.text_fields(()))} IS NOT NULL"
-        first = lines.where(f"NOT {is_blank('line')}").limit(1).selectExpr(is_record).first()
-        if first is None or first[0]:
-            return lines
-        pieces = item.size // SMALL_FILE_BYTES + 1
-        return with_line_order(materialize(record_texts(self.files([item])).repartition(pieces), "document"))
+        key = f"{literal(item.key)} AS object_key"
+        if item.is_folder or item.size > SMALL_FILE_BYTES:
+            start = self._root.read_start(item.files[0][0], HEAD_BYTES).lstrip(byte_ranges.JSON_SPACE)
+            if start.startswith(b"[") and not item.is_folder:
+                elements = materialize(byte_ranges.array_elements(self._spark, self._ranges([item])), "array")
+                return Records(elements.selectExpr(key, "*"), elements.where(f"position < {HEAD_LINES}"))
+            if item.is_folder or _opens_with_whole_line(start):
+                return Records(self._ordered_lines(item).selectExpr(key, "line", "position"), self._head(start))
+        return Records(record_texts(self.files([item])).withColumnRenamed("line_no", "position"))
 
     def _ordered_lines(self, item: BucketObject) -> DataFrame:
-        key = f"{literal(item.key)} AS object_key"
         if item.is_hidden:
-            return split_lines(self._read_hidden([item], HIDDEN_SPLIT_BYTES)).selectExpr(
-                key, "line", "struct(start, line_no) AS position", f"start = 0 AND line_no <= {HEAD_LINES} AS in_head"
-            )
-        first_file = literal(quote(item.files[0][0].rpartition("/")[2]))
-        place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id() AS row)"
-        in_first_split = f"position.file_name = {first_file} AND position.file_block_start = 0"
-        return (
-            self._text([item])
-            .selectExpr(key, "value AS line", f"{place} AS position")
-            .selectExpr("*", f"{in_first_split} AND position.row < {HEAD_LINES} AS in_head")
-        )
+            return self._hidden_lines([item]).selectExpr("line", "struct('', start, line_no) AS position")
+        place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
+        return self._text([item]).selectExpr("value AS line", f"{place} AS position")
+
+    def _head(self, start: bytes) -> DataFrame | None:
+        """The complete lines among a file's first bytes; none of a compressed file."""
+        if not start.startswith(b"{"):
+            return None
+        body = self._spark.createDataFrame(pa.table({"body": [start.rpartition(b"\n")[0]]}))
+        return split_lines(body).selectExpr("line", "struct('', 0L, line_no) AS position")
+
+    def _hidden_lines(self, objects: Sequence[BucketObject]) -> DataFrame:
+        return split_lines(byte_ranges.whole_lines(self._spark, self._ranges(objects)))
+
+    def _ranges(self, objects: Sequence[BucketObject], whole: bool = False) -> list[byte_ranges.ByteRange]:
+        uris = (quote(f"{self._root.path}/{item.key}", safe="/:@") for item in objects)
+        return [
+            part for item, uri in zip(objects, uris) for part in byte_ranges.ranges_of(item.key, uri, item.size, whole)
+        ]
 
     def _paths(self, objects: Sequence[BucketObject]) -> list[str]:
         return [escape_glob(f"{self._root.path}/{path}") for item in objects for path, _ in item.files]
@@ -157,34 +184,3 @@ class Bucket:
 
     def _union(self, sources: list[DataFrame], schema: str) -> DataFrame:
         return reduce(DataFrame.unionByName, sources) if sources else self._spark.createDataFrame([], schema)
-
-    def _read_hidden(self, objects: Sequence[BucketObject], split_bytes: int | None) -> DataFrame:
-        """``object_key``, ``start`` and ``body`` of each split, read by tasks through Arrow's file systems.
-
-        A split holds the lines that begin within its range of bytes.
-        """
-        splits = [
-            (item.key, quote(f"{self._root.path}/{item.key}", safe="/:@"), start, start + (split_bytes or item.size))
-            for item in objects
-            for start in range(0, item.size, split_bytes or item.size)
-        ]
-
-        def read(batches: Iterator) -> Iterator:
-            import io
-
-            import pyarrow.fs
-
-            for number in (value for batch in batches for value in batch["id"].to_pylist()):
-                key, uri, start, end = splits[number]
-                file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-                with io.BufferedReader(file_system.open_input_file(path)) as file:
-                    if start:
-                        file.seek(start - 1)
-                        file.readline()
-                    body = file.read(max(end - file.tell(), 0))
-                    if body and not body.endswith(b"\n"):
-                        body += file.readline()
-                yield pyarrow.record_batch({"object_key": [key], "start": [start], "body": [body]})
-
-        numbers = self._spark.range(len(splits), numPartitions=max(len(splits), 1))
-        return numbers.mapInArrow(read, "object_key string, start bigint, body binary")

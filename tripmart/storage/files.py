@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -54,21 +55,20 @@ class Folder:
             else:
                 yield child, status.getLen()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file, or all if it is shorter."""
+        with closing(self._fs.open(self._at(name))) as stream:
+            return bytes(stream.readNBytes(size))
+
     def read_note(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
-        try:
+        with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_note(self, name: str, text: str) -> bool:
         """Create a small file that appears complete or not at all. Returns False if the name is taken."""
         unfinished = self._at(f".unfinished-{uuid.uuid4().hex}")
-        stream = self._fs.create(unfinished, False)
-        try:
+        with closing(self._fs.create(unfinished, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         if not self.exists(name) and self._fs.rename(unfinished, self._at(name)):
             return True
         self._fs.delete(unfinished, False)

@@ -154,6 +154,7 @@ def _exports():
         "x/Odd name.json": [odd(number) for number in range(130)] + [""],
         "x/collides.json": [{"a_b": 1, "a": {"b": 2}}],
         "x/broken.json": [{"a": 1}, '{"a": 1} {"a": 2}'],
+        "x/links.json": [{"BookingId": value} for value in ("hot", "hot", "copy", "HOT", "gone", "gone", "", None)],
         "x/empty.json": ["{}", " "],
     }
     return [(key, 3 * number, as_line(item)) for key, items in files.items() for number, item in enumerate(items)]

@@ -47,6 +47,18 @@ def start_session(folder):
     return spark
 
 
+@contextmanager
+def settings(spark, values):
+    """Change settings that the session leaves at their defaults, for one block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def table(spark, rows, schema):
     """A DataFrame of ``rows`` that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -18,11 +18,15 @@ from tests.support import (
     write_file,
 )
 from tripmart import cli
+from tripmart.models.descriptions import COLUMN_DESCRIPTIONS
 from tripmart.models.enriched import enrich
 from tripmart.models.summary import summarize
 from tripmart.models.views import ENRICHED_TABLE, SUMMARY_TABLE
+from tripmart.operators import skew
 from tripmart.plans import incremental_summary, month_partitions, refresh, upsert
-from tripmart.plans.load_sources import RAW_BOOKINGS
+from tripmart.plans.load_sources import RAW_BOOKINGS, RAW_UPLOADED_BOOKINGS
+from tripmart.reporting.catalog import CATALOG_TABLE
+from tripmart.reporting.publish import DASHBOARDS_TABLE
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, MissingColumnsError
 from tripmart.sources.json_lines import booking_records
 
@@ -90,6 +94,11 @@ def test_from_files_to_the_summary_on_the_command_line(warehouse, tmp_path, caps
     assert cli.main(["refresh", *target]) == 0
     assert cli.main(["sql", "SELECT max(Itinerary) || '!' FROM int_transactions_enriched", *target]) == 0
     assert "LHR-MAN!" in capsys.readouterr().out
+    assert cli.main(["sql", f"DESCRIBE {warehouse.catalog_name(SUMMARY_TABLE)}", *target]) == 0
+    assert COLUMN_DESCRIPTIONS["TransactionCount"] in capsys.readouterr().out
+    assert cli.main(["report", *target]) == 0
+    assert warehouse.read(CATALOG_TABLE).count() == 7 + 3 + 15 + 5
+    assert set(rows_of(warehouse.read(DASHBOARDS_TABLE).select("model"))) == {(ENRICHED_TABLE,), (SUMMARY_TABLE,)}
 
     before = published(warehouse)
     write_file(landing / "bookings/3.json", [record(None)])
@@ -98,6 +107,22 @@ def test_from_files_to_the_summary_on_the_command_line(warehouse, tmp_path, caps
     assert published(warehouse) == before and warehouse.read(RAW_BOOKINGS).count() == 4
 
 
+def test_uploads_and_merges_on_the_command_line(spark, warehouse, history, tmp_path):
+    target = ["--warehouse", warehouse.root, "--database", warehouse.database]
+    write_file(tmp_path / "uploads/1.json", [record("a"), record("b")])
+    write_file(tmp_path / "uploads/2.json", "[]")
+    assert cli.main(["load-uploads", str(tmp_path / "uploads"), *target]) == 0
+    write_file(tmp_path / "uploads/3.json", "[")
+    assert cli.main(["load-uploads", str(tmp_path / "uploads"), *target]) == 1
+    assert warehouse.read(RAW_UPLOADED_BOOKINGS).count() == 2
+
+    warehouse.replace(RAW_BOOKINGS, history)
+    feed_table(spark, feed_rows("f.json", JANUARY, [record("a"), record("new")])).write.parquet(str(tmp_path / "feed"))
+    assert cli.main(["upsert", str(tmp_path / "feed"), *target]) == 0
+    assert cli.main(["compact", RAW_BOOKINGS, *target]) == 0
+    assert rows_of(warehouse.read(RAW_BOOKINGS).select("UniqueId")) == {("a",): 1, ("b",): 1, ("c",): 1, ("new",): 1}
+
+
 def test_upsert_moves_amended_bookings_and_leaves_other_months(spark, warehouse, history, monkeypatch):
     warehouse.replace(RAW_BOOKINGS, history.union(history))
     lines = [record("a", "CDG-JFK"), record("a", "MAN-JFK"), record("new"), record(""), "oops"]
@@ -154,3 +179,16 @@ def test_increments_equal_a_full_rebuild_across_a_stop(spark, warehouse, history
     stored = warehouse.current(SUMMARY_TABLE)
     incremental_summary.refresh_incrementally(warehouse, history, feed, airports)
     assert warehouse.current(SUMMARY_TABLE) == stored
+
+
+def test_increments_too_large_to_broadcast_give_the_same_tables(spark, warehouse, history, airports, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", len(AIRPORTS))
+    lines = [record("b", "LHR-JFK-LHR"), record("a", "CDG-JFK-MAN"), record(None), *map(record, "vwxyz")]
+    feed = feed_table(spark, feed_rows("1.json", datetime(2024, 4, 1), lines))
+    rebuilt = enrich(history.union(booking_records(feed).select(*BOOKING_FIELDS)), airports)
+    summary = incremental_summary.refresh_incrementally(warehouse, history, feed, airports)
+    assert rows_of(summary) == rows_of(summarize(rebuilt))
+
+    upsert.store_bookings(warehouse, history)
+    actions = upsert.upsert_bookings(warehouse, feed).select("action")
+    assert rows_of(actions) == {("updated",): 2, ("kept",): 1, ("inserted",): 5}

@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import SOLD_AT, record, rows_of, write_file
+from tests.support import SOLD_AT, record, rows_of, settings, write_file
 from tripmart.plans import load_json, load_sources
 from tripmart.sources import bucket as bucket_module
 from tripmart.sources import byte_ranges, uploads
@@ -89,11 +89,8 @@ def test_a_file_split_among_tasks_is_sampled_in_file_order(spark, warehouse, tmp
         return {"at80": "2024-01-02" if n < 80 or n >= 100 else "no", "at81": "2024-01-02" if n < 81 else "no", "late": late}
 
     write_file(tmp_path / "in/big.json", as_content([line(n) for n in range(12_000)]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "60000")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
         (outcome,) = load_json.load_bucket(warehouse, str(tmp_path / "in"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert (outcome.rows, outcome.converted) == (12_000, ["at81", "late"])
     assert len(warehouse.read("raw.big").inputFiles()) > 5
 

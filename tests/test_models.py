@@ -2,15 +2,17 @@
 
 import json
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from tests.support import AIRPORTS, AIRPORTS_SCHEMA, BOOKINGS_SCHEMA, booking, plan_of, rows_of, table
 from tripmart.analytics import questions
 from tripmart.models import views
+from tripmart.models.airport_history import add_journey_as_of, country_history
 from tripmart.models.enriched import enrich, enrich_segments
 from tripmart.models.staging import stage_airports, stage_segments
-from tripmart.models.summary import summarize, summarize_per_booking
+from tripmart.models.summary import summarize, summarize_raw
 from tripmart.operators import skew
 from tripmart.operators.skew import HotKeys
 from tripmart.quality import checks
@@ -74,8 +76,12 @@ def test_enriched_counts_distinct_departures_and_treats_unknown_countries_as_for
 
 def test_summary_at_both_grains(enriched):
     others = [("France", 1, 0, 1, 1.0), (None, 1, 0, 1, 1.0)]
-    assert set(rows_of(summarize(enriched))) == {("United Kingdom", 3, 1, 2, 17 / 7), ("United States", 0, 0, 0, 1.0), *others}
-    assert set(rows_of(summarize_per_booking(enriched))) == {
+    assert set(rows_of(summarize(enriched))) == {
+        ("United Kingdom", 3, 1, 2, 17 / 7),
+        ("United States", 0, 0, 0, 1.0),
+        *others,
+    }
+    assert set(rows_of(summarize(enriched, grain="booking"))) == {
         ("United Kingdom", 3, 1, 2, 2.0),
         ("United States", 0, 0, 0, None),
         *others,
@@ -106,6 +112,8 @@ def test_hot_ids_take_another_route_to_the_same_rows(spark, bookings, airports,
     monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys(tuple(hashes)))
     assert rows_of(enrich(bookings, airports)) == rows_of(enriched)
     assert rows_of(enrich_segments(stage_segments(bookings), airports)) == rows_of(enriched)
+    for grain in ("segment", "booking"):
+        assert rows_of(summarize_raw(bookings, airports, grain)) == rows_of(summarize(enriched, grain))
 
 
 def test_a_large_airport_list_is_joined_by_shuffle_to_the_same_rows(bookings, airports, enriched, monkeypatch):
@@ -130,12 +138,46 @@ def test_checks_count_rows_for_nulls_and_values_for_repeats(spark, bookings):
 
 
 def test_the_summary_parses_once_and_shuffles_segments_once(spark, data_dir):
-    plan = plan_of(summarize(enrich(*read_raw_tables(spark, data_dir))))
+    plan = plan_of(summarize_raw(*read_raw_tables(spark, data_dir)))
     assert plan.count("Generate") == 1 and plan.count("Exchange hashpartitioning(UniqueId") == 1
     assert plan.count("BroadcastHashJoin") == 2
     assert "Expand" not in plan and "Python" not in plan and "SortMergeJoin" not in plan
 
 
+def test_hot_ids_cause_no_second_parse_or_shuffle_of_any_booking(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys(tuple(spark.sql("SELECT xxhash64('')").first())))
+    summary = summarize_raw(*read_raw_tables(spark, data_dir))
+    summary.collect()
+    final_plan = plan_of(summary).partition("== Initial Plan ==")[0]
+    above_routes, _, routes = final_plan.partition("Union")
+    assert routes.count("Generate") == 2 and "UniqueId" not in above_routes
+
+
 def test_the_null_check_reads_only_bookings_without_an_id(spark, data_dir):
     bookings, _ = read_raw_tables(spark, data_dir)
     assert "PushedFilters: [IsNull(UniqueId)]" in plan_of(checks.not_null_violations(stage_segments(bookings), "UniqueId"))
+
+
+def test_a_booking_gets_the_countries_in_force_at_its_time(spark):
+    def day(number):
+        return datetime(2024, 3, number)
+
+    countries_of_uploads = {2: ["A"], 3: ["A", "A"], 4: ["B", "C"], 5: [], 6: ["A"], 7: ["A"]}
+    lines = [
+        (day(number), json.dumps({"AirportCode": code, "CountryName": country}))
+        for number, countries in countries_of_uploads.items()
+        for code, country in [("JFK", "A"), *(("LHR", country) for country in countries)]
+    ]
+    history = country_history(table(spark, [*lines, (day(8), "cut off")], "uploaded_at timestamp_ntz, line string"))
+    assert set(rows_of(history)) == {
+        ("JFK", "A", day(2), None),
+        *(("LHR", "A", day(2), day(4)), ("LHR", "A", day(6), None)),
+        *(("LHR", "B", day(4), day(5)), ("LHR", "C", day(4), day(5))),
+    }
+    schema = "OriginAirportCode string, DestinationAirportCode string, at timestamp_ntz"
+    trips = table(spark, [("LHR", "JFK", day(number)) for number in (1, 2, 4, 5, 9)] + [("LHR", "JFK", None)], schema)
+    assert set(rows_of(add_journey_as_of(trips, history, "at").select("at", "OriginCountry", "JourneyType"))) == {
+        *((at, None, "International") for at in (day(1), day(5), None)),
+        *((at, "A", "Domestic") for at in (day(2), day(9))),
+        *((day(4), country, "International") for country in "BC"),
+    }

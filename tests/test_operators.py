@@ -9,7 +9,7 @@ import pytest
 from tests.support import plan_of, rows_of, table
 from tripmart.operators import normalize, queries, schema_inference, skew, timestamps
 from tripmart.operators.schema_inference import infer_schemas, storable_names
-from tripmart.operators.skew import HotKeys, Lookup, salted_join
+from tripmart.operators.skew import HotKeys, Lookup, bloom_filtered, salted_join
 
 
 def test_flattening_reaches_any_depth_and_is_idempotent(spark):
@@ -124,3 +124,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, skewed, monk
     joined = Lookup(table(spark, [("hot", 1)], "key string, value int").hint("merge")).join(skewed, "key", ["value"])
     assert "Broadcast" not in plan_of(joined) and "_salt" in plan_of(joined)
     assert joined.where("value = 1").count() == 20_000
+
+
+def test_the_bloom_filter_keeps_all_matches_and_few_others(spark, monkeypatch):
+    # As many keys per word as ten million have in a filter of the full size.
+    monkeypatch.setattr(skew, "BLOOM_MAX_WORDS", 2**10)
+    rows, keys = spark.range(1_000_000), spark.range(0, 1_000_000, 205)
+    passed = bloom_filtered(rows, keys, "id")
+    matches, others = passed.selectExpr("count_if(id % 205 = 0)", "count_if(id % 205 != 0)").first()
+    assert passed.columns == rows.columns and matches == keys.count() and others < 10_000

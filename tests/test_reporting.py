@@ -6,18 +6,27 @@ import pytest
 
 from tests.support import duckdb_over, rows_of
 from tripmart.expected_sql import statement
+from tripmart.models import views
+from tripmart.models.descriptions import COLUMN_DESCRIPTIONS
 from tripmart.reporting import auto_dashboard, catalog, feeds, queries
+from tripmart.sources.tables import read_raw_tables
 
 
 def test_an_empty_relation_is_catalogued_with_zeros(spark):
-    relations = {"none": spark.range(0), "some": spark.sql("SELECT * FROM VALUES ('', 1.5D), ('', NULL) AS t(a, b)")}
-    assert set(rows_of(catalog.column_catalog(relations))) == {
-        ("none", "id", 1, "bigint", 0, 0, 0),
-        ("some", "a", 1, "string", 2, 0, 1),
-        ("some", "b", 2, "double", 2, 1, 1),
+    some = spark.sql("VALUES ('', 1.5D), ('', NULL)").toDF("Region", "b").withMetadata("b", {"comment": "Its own."})
+    assert set(rows_of(catalog.column_catalog({"none": spark.range(0), "some": some}))) == {
+        ("none", "id", 1, "bigint", None, 0, 0, 0),
+        ("some", "Region", 1, "string", COLUMN_DESCRIPTIONS["Region"], 2, 0, 1),
+        ("some", "b", 2, "double", "Its own.", 2, 1, 1),
     }
 
 
+def test_every_column_of_the_sources_and_models_is_described(spark, data_dir):
+    raw_tables = read_raw_tables(spark, data_dir)
+    relations = (*raw_tables, *views.all_models(*raw_tables).values())
+    assert {column for relation in relations for column in relation.columns} == set(COLUMN_DESCRIPTIONS)
+
+
 def test_bins_are_exact_at_the_extremes_of_each_type(spark):
     extremes = spark.sql(
         f"SELECT * FROM VALUES ({-(2**63)}L, 0D, 7), (-1L, 1D, 7), ({2**63 - 1}L, double('NaN'), NULL) AS t(whole, real, same)"

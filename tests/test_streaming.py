@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import hostile_tables
-from tests.support import Stopped, assert_matches_sql, duckdb_over, record, rows_of, write_file
+from tests.support import Stopped, assert_matches_sql, duckdb_over, record, rows_of, settings, write_file
 from tripmart import cli, expected_sql
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.sources.tables import read_table
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import jobs
-from tripmart.streaming.feed import stream_line_table
+from tripmart.streaming.feed import stream_landing_folder, stream_line_table
 
 JOBS = {
     "stream_ingest": (jobs.ingest, False, jobs.ARRIVED_BOOKINGS),
@@ -94,3 +94,18 @@ def test_json_files_are_followed_in_a_landing_folder(warehouse, tmp_path):
     run("hourly")
     assert rows_of(warehouse.read(jobs.HOURLY_BOOKINGS).drop("sale_date")) == {(datetime(2024, 3, 1, 10), "LHR", 1, 0): 1}
     assert rows_of(warehouse.read(jobs.UNCOUNTED_RECORDS).select("reason")) == {("too_late",): 1, ("no_time",): 1}
+
+
+def test_lines_of_a_file_that_is_split_among_tasks_keep_their_numbers(spark, warehouse, tmp_path):
+    sizes = {"large.json": 300, "small.json": 2, "tiny.json": 1}
+    for key, size in sizes.items():
+        write_file(tmp_path / "in" / key, [record(f"{key} {number}") for number in range(1, size + 1)])
+    write_file(tmp_path / "in/windows.json", b"\r\ncaf\xe9\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}):
+        jobs.ingest(warehouse, stream_landing_folder(spark, str(tmp_path / "in"))).awaitTermination()
+    stored = warehouse.read(jobs.ARRIVED_BOOKINGS)
+    assert len(stored.inputFiles()) > 3
+    assert rows_of(stored.select("object_key", "line_no", "UniqueId")) == {
+        (key, number, f"{key} {number}"): 1 for key, size in sizes.items() for number in range(1, size + 1)
+    }
+    assert rows_of(warehouse.read(jobs.BAD_LINES).drop("arrived_at")) == {("windows.json", 2, "caf\ufffd"): 1}

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of, table
 from tripmart import session
-from tripmart.storage.merge import draft_merge
+from tripmart.storage.merge import compact, draft_merge
 from tripmart.storage.warehouse import Warehouse
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -49,12 +49,25 @@ def test_a_merge_rewrites_only_touched_partitions(spark, warehouse):
     def replace_keys(stored, changes):
         return stored.join(changes, "key", "left_anti").unionByName(changes)
 
-    draft, touched = draft_merge(warehouse, "raw.t", table(spark, [("c", FEBRUARY)], schema), "month", replace_keys, "key")
-    warehouse.publish(draft)
+    changes = table(spark, [("c", FEBRUARY)], schema)
+    warehouse.publish(draft_merge(warehouse, "raw.t", changes, "month", replace_keys, moving_key="key"))
     expected = {("a", JANUARY): 1, ("b", FEBRUARY): 1, ("c", FEBRUARY): 1}
-    assert set(touched) == {FEBRUARY, None} and rows_of(warehouse.read("raw.t")) == expected
+    assert warehouse.current("raw.t").partitions == [JANUARY, FEBRUARY] and rows_of(warehouse.read("raw.t")) == expected
     assert rows_of(spark.table(warehouse.catalog_name("raw.t")).select("key", "month")) == expected
-    assert [Path(file).parent.name for file in before & set(warehouse.read("raw.t").inputFiles())] == ["month=2024-01-01"]
+    untouched = before & set(warehouse.read("raw.t").inputFiles())
+    assert [Path(file).parent.name for file in untouched] == ["month=2024-01-01"]
+
+
+@pytest.mark.parametrize(("partition_by", "files", "untouched"), [(None, 1, 0), ("month", 3, 1)])
+def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by, files, untouched):
+    for months in ([JANUARY, FEBRUARY, None], [FEBRUARY, None], [FEBRUARY]):
+        rows = table(spark, [("a", month) for month in months], "key string, month date")
+        warehouse.publish(warehouse.draft_append("raw.t", rows, partition_by))
+    before = warehouse.read("raw.t")
+    compact(warehouse, "raw.t")
+    after = warehouse.read("raw.t")
+    assert rows_of(after) == rows_of(before) == rows_of(spark.table(warehouse.catalog_name("raw.t")).select(after.columns))
+    assert len(after.inputFiles()) == files and len(set(after.inputFiles()) & set(before.inputFiles())) == untouched
 
 
 def test_appended_rows_must_fit_the_table(spark, warehouse):

@@ -65,7 +65,7 @@ def infer_countries(route_table: DataFrame, airports: DataFrame) -> DataFrame:
         .selectExpr(
             "node AS AirportCode",
             "held_out IS NOT NULL AS held_out",
-            f"coalesce(vote, {literal(usual.country) if usual else 'NULL'}) AS predicted_country",
+            f"coalesce(vote, {literal(usual.country if usual else None)}) AS predicted_country",
             "coalesce(confidence, 0) AS confidence",
             "country AS listed_country",
         )

@@ -42,7 +42,7 @@ def segment_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def questions_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three business questions, counting bookings instead of segment rows."""
-    return questions.all_per_booking(enrich(*read_raw_tables(spark, data_dir)))
+    return questions.all_per_booking(*read_raw_tables(spark, data_dir))
 
 
 def country_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ At grain 'booking' they count distinct ids, which is what the word "transactions
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Grain = Literal["segment", "booking"]
+from tripmart.models.enriched import enrich
+from tripmart.models.summary import Grain
 
 _COUNT_AT = {"segment": "count(*)", "booking": "count(DISTINCT UniqueId)"}
 
@@ -33,15 +32,16 @@ def segment_count_distribution(enriched: DataFrame, grain: Grain = "segment") ->
     return by_length.agg(F.expr(f"{_COUNT_AT[grain]} AS transaction_count")).orderBy("num_segments")
 
 
-def all_per_booking(enriched: DataFrame) -> DataFrame:
+def all_per_booking(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """All three questions at booking grain from one pass: ``question``, ``answer`` and ``transaction_count``."""
     answers = (
         "stack(3, 'origin_country', OriginCountry, 'journey_type', JourneyType, "
         "'num_segments', string(NumberOfSegments)) AS (question, answer)"
     )
-    bookings = enriched.selectExpr("UniqueId", "OriginCountry", "JourneyType", "NumberOfSegments").distinct()
-    return (
-        bookings.selectExpr("UniqueId", answers)
-        .groupBy("question", "answer")
-        .agg(F.expr(f"{_COUNT_AT['booking']} AS transaction_count"))
-    )
+
+    def answers_per_id(enriched: DataFrame) -> DataFrame:
+        trips = enriched.select("UniqueId", "OriginCountry", "JourneyType", "NumberOfSegments").distinct()
+        return trips.selectExpr("UniqueId", answers).distinct()
+
+    answered = enrich(bookings, airports, then=answers_per_id)
+    return answered.groupBy("question", "answer").agg(F.expr("count(UniqueId) AS transaction_count"))

@@ -12,15 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.plans import load_json, refresh
-from tripmart.plans.load_sources import RAW_AIRPORTS
+from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, REFUSED_UPLOADS, load_uploads
+from tripmart.plans.upsert import upsert_bookings
+from tripmart.reporting.publish import publish_reports
 from tripmart.session import build_session
+from tripmart.sources.bucket import Bucket
+from tripmart.storage.merge import compact
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feed import stream_landing_folder
 
 QUERY_PACKAGES = ("sources", "operators", "models", "quality", "analytics", "reporting", "plans", "streaming")
 
-STREAMS = {"ingest": jobs.ingest, "deduplicate": jobs.deduplicate, "latest": jobs.keep_latest, "hourly": jobs.count_hourly}
+STREAMS = {
+    "ingest": jobs.ingest,
+    "deduplicate": jobs.deduplicate,
+    "latest": jobs.keep_latest,
+    "hourly": jobs.count_hourly,
+}
 STREAMS_WITH_AIRPORTS = {"segments": jobs.enrich_segments, "checks": jobs.check_files, "summary": jobs.maintain_summary}
 
 
@@ -54,6 +63,26 @@ def _load_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(any(outcome.status in ("failed", "collision") for outcome in outcomes))
 
 
+def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse, bucket = _warehouse(spark, options), Bucket(spark, options.root)
+    load_uploads(warehouse, bucket.files(bucket.objects()))
+    refused = warehouse.read(REFUSED_UPLOADS)
+    refused.show(options.rows, truncate=False)
+    return int(not refused.where("status != 'empty'").isEmpty())
+
+
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
+    upsert_bookings(_warehouse(spark, options), spark.read.parquet(options.feed)).groupBy("action").count().show()
+    return 0
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    for table in publish_reports(warehouse):
+        warehouse.read(table).show(options.rows, truncate=40)
+    return 0
+
+
 def _landing_to_mart(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     before = warehouse.current(SUMMARY_TABLE)
@@ -79,11 +108,19 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.job in STREAMS:
         query = STREAMS[options.job](warehouse, lines, options.interval)
     else:
-        query = STREAMS_WITH_AIRPORTS[options.job](warehouse, lines, warehouse.read(options.airports), options.interval)
+        airports = warehouse.read(options.airports)
+        query = STREAMS_WITH_AIRPORTS[options.job](warehouse, lines, airports, options.interval)
     query.awaitTermination()
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    for table in options.tables:
+        compact(warehouse, table)
+    return 0
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     warehouse.register_all()
@@ -110,12 +147,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=find_queries(), metavar="name")
     sub.add_argument("data_dir")
     sub.add_argument("--output", help="a new folder to write the result to, instead of printing it")
-    command("load-bucket", _load_bucket, "load every JSON file under a folder into a table of its own").add_argument("root")
-    command("landing-to-mart", _landing_to_mart, "load bookings and airports, check them, publish the models").add_argument(
-        "landing", help="a folder with the sub-folders bookings and airports"
-    )
+    sub = command("load-bucket", _load_bucket, "load every JSON file under a folder into a table of its own")
+    sub.add_argument("root")
+    sub = command("load-uploads", _load_uploads, "load many small booking files of any layout into one table")
+    sub.add_argument("root")
+    sub = command("upsert", _upsert, "merge new and amended bookings into the raw table by id")
+    sub.add_argument("feed", help="a Parquet table of arrived lines")
+    sub = command("landing-to-mart", _landing_to_mart, "load bookings and airports, check them, publish the models")
+    sub.add_argument("landing", help="a folder with the sub-folders bookings and airports")
     sub = command("refresh", _refresh, "build, check and publish the models from stored raw tables")
-    sub.add_argument("--bookings", default="raw.bookings")
+    sub.add_argument("--bookings", default=RAW_BOOKINGS)
     sub.add_argument("--airports", default=RAW_AIRPORTS)
     sub.add_argument("--quarantine", action="store_true", help="set offending rows aside instead of stopping")
     sub = command("stream", _stream, "follow the booking files that arrive in a folder")
@@ -123,7 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder")
     sub.add_argument("--airports", default=RAW_AIRPORTS)
     sub.add_argument("--interval", help="keep running, for example every '1 hour'; by default catch up and end")
-    command("sql", _sql, "run SQL over the stored tables").add_argument("statement")
+    command("report", _report, "store a column catalogue of all tables and a dashboard for each published model")
+    sub = command("compact", _compact, "merge the small files that many appends have left in tables")
+    sub.add_argument("tables", nargs="+", help="for example raw.arrived_bookings")
+    sub = command("sql", _sql, "run SQL over the stored tables")
+    sub.add_argument("statement")
     return parser
 
 

@@ -8,6 +8,8 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(text: str) -> str:
+def literal(text: str | None) -> str:
     """``text`` as a string constant. The dollar sign is escaped so that Spark substitutes no variables in it."""
+    if text is None:
+        return "string(NULL)"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -19,6 +19,11 @@ def is_blank(text: str) -> str:
     return rf"({text} RLIKE r'\A{SPACE}*+\z')"
 
 
+def without_carriage_return(line: str) -> str:
+    """A line without the CR of a CRLF ending. It is cut as bytes, since it need not be valid UTF-8."""
+    return rf"if(endswith({line}, '\r'), string(substring(binary({line}), 1, octet_length({line}) - 1)), {line})"
+
+
 def has_utc_word(text: str) -> str:
     """Whether upper-case ``UTC`` occurs as a word of its own."""
     return f"(contains({text}, 'UTC') AND {text} RLIKE r'{UTC_WORD}')"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ ENRICHED_COLUMNS = (*SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "Nu
 JOURNEY_TYPE = "if(OriginCountry = DestinationCountry, 'Domestic', 'International')"
 
 
+def add_journey(rows: DataFrame, add_country: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+    """Add OriginCountry, DestinationCountry and JourneyType, using ``add_country(rows, code, country)`` for each end."""
+    from_origin = add_country(rows, "OriginAirportCode", "OriginCountry")
+    located = add_country(from_origin, "DestinationAirportCode", "DestinationCountry")
+    return located.selectExpr("*", f"{JOURNEY_TYPE} AS JourneyType")
+
+
 class Countries:
     """The countries of airport codes. A code listed with several countries gives a row for each."""
 
@@ -28,9 +37,7 @@ class Countries:
         return self.add(rows, "OriginAirportCode", "OriginCountry")
 
     def add_journey(self, rows: DataFrame) -> DataFrame:
-        """Add OriginCountry, DestinationCountry and JourneyType from the booking's two airport codes."""
-        located = self.add(self.add_origin(rows), "DestinationAirportCode", "DestinationCountry")
-        return located.selectExpr("*", f"{JOURNEY_TYPE} AS JourneyType")
+        return add_journey(rows, self.add)
 
 
 def with_departure_count(rows: DataFrame, booking: str = "UniqueId") -> DataFrame:
@@ -46,10 +53,11 @@ def _count_by_window(segments: DataFrame) -> DataFrame:
 
 def _count_by_join(hot_segments: DataFrame) -> DataFrame:
     """Spreads the rows by all their columns. The broadcast has one row per hot id, and their number is bounded."""
-    counts = hot_segments.groupBy(F.expr("UniqueId AS hot_id")).agg(
-        F.expr("count(DISTINCT DepartureAirportCode) AS NumberOfSegments")
-    )
-    return hot_segments.distinct().join(F.broadcast(counts), F.expr("UniqueId <=> hot_id")).drop("hot_id")
+    distinct = hot_segments.distinct()
+    # Counted from the distinct rows, so that both sides of the join share one scan and one shuffle.
+    departures = distinct.groupBy(F.expr("UniqueId AS hot_id"), "DepartureAirportCode").count()
+    counts = departures.groupBy("hot_id").agg(F.expr("count_if(count > 0) AS NumberOfSegments"))
+    return distinct.join(F.broadcast(counts), F.expr("UniqueId <=> hot_id")).drop("hot_id")
 
 
 def count_segments(segments: DataFrame) -> DataFrame:
@@ -62,16 +70,6 @@ def count_segments(segments: DataFrame) -> DataFrame:
     return by_key(segments, "UniqueId", _count_by_window, _count_by_join)
 
 
-def counted_segments(bookings: DataFrame) -> DataFrame:
-    """:func:`count_segments` of raw bookings. They are unnested after the shuffle, which then moves fewer rows."""
-    return by_key(
-        declared_bookings(bookings),
-        "UniqueId",
-        together=lambda rows: _count_by_window(stage_segments(rows)),
-        apart=lambda rows: _count_by_join(stage_segments(rows)),
-    )
-
-
 def distinct_segments(bookings: DataFrame) -> DataFrame:
     """The staged segments without repeats."""
 
@@ -86,9 +84,24 @@ def enrich_segments(segments: DataFrame, airports: DataFrame) -> DataFrame:
     return Countries(airports).add_journey(count_segments(segments)).selectExpr(*ENRICHED_COLUMNS)
 
 
-def enrich(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """The enriched model from the raw tables. Countries are added after the shuffle, which keeps it narrow."""
-    return Countries(airports).add_journey(counted_segments(bookings)).selectExpr(*ENRICHED_COLUMNS)
+def enrich(bookings: DataFrame, airports: DataFrame, then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The enriched model from the raw tables. Bookings are shuffled first, while they are few and narrow.
+
+    ``then`` is applied to the model in parts that hold disjoint sets of ids, and its results are stacked. Unlike
+    a step on the whole model, it can group by id without shuffling the ordinary ids again.
+    """
+    countries = Countries(airports)
+
+    def finish(counted: DataFrame) -> DataFrame:
+        enriched = countries.add_journey(counted).selectExpr(*ENRICHED_COLUMNS)
+        return then(enriched) if then else enriched
+
+    return by_key(
+        declared_bookings(bookings),
+        "UniqueId",
+        together=lambda rows: finish(_count_by_window(stage_segments(rows))),
+        apart=lambda rows: finish(_count_by_join(stage_segments(rows))),
+    )
 
 
 def located_segments(bookings: DataFrame, airports: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models import views
+from tripmart.models.airport_history import add_journey_as_of, country_history
+from tripmart.models.descriptions import described
 from tripmart.models.enriched import enrich
 from tripmart.models.staging import stage_airports, stage_segments
-from tripmart.models.summary import summarize, summarize_per_booking
+from tripmart.models.summary import summarize_raw
 from tripmart.models.versions import latest_sale
+from tripmart.sources.json_lines import booking_records
 from tripmart.sources.tables import read_raw_tables, read_table
 from tripmart.storage.warehouse import Warehouse
 
@@ -28,18 +31,18 @@ def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def int_transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct segments with their countries, segment count and journey type."""
     enriched = enrich(*read_raw_tables(spark, data_dir))
-    return Warehouse.scratch(spark, "enriched").replace(views.ENRICHED_TABLE, enriched)
+    return Warehouse.scratch(spark, "enriched").replace(views.ENRICHED_TABLE, described(enriched))
 
 
 def mart_transactions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary of bookings per origin country."""
-    summary = summarize(enrich(*read_raw_tables(spark, data_dir)))
-    return Warehouse.scratch(spark, "summary").replace(views.SUMMARY_TABLE, summary)
+    summary = summarize_raw(*read_raw_tables(spark, data_dir))
+    return Warehouse.scratch(spark, "summary").replace(views.SUMMARY_TABLE, described(summary))
 
 
 def mart_summary_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country summary with the mean segment count taken once per booking."""
-    return summarize_per_booking(enrich(*read_raw_tables(spark, data_dir)))
+    return summarize_raw(*read_raw_tables(spark, data_dir), grain="booking")
 
 
 def sql_over_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +54,12 @@ def sql_over_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_booking_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the raw table to one current row per booking id, so that amended bookings count once."""
     return latest_sale(read_table(spark, data_dir, "bookings"))
+
+
+def countries_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each arrived booking its countries and journey type by the airport list that was in force then."""
+    fields = ("UniqueId", "OriginAirportCode", "DestinationAirportCode")
+    records = booking_records(read_table(spark, data_dir, "booking_feed"), fields)
+    located = add_journey_as_of(records, country_history(read_table(spark, data_dir, "airport_feed")), "arrived_at")
+    journey = ("OriginCountry", "DestinationCountry", "JourneyType")
+    return located.selectExpr("object_key", "line_no", "arrived_at", *fields, *journey)

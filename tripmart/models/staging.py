@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions import json_text
 from tripmart.functions.text import to_int
+from tripmart.functions.time_text import month_of
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, SEGMENT_CODE_FIELDS, SEGMENT_FIELDS, require_columns
 
 BOOKING_HEADER = (
@@ -19,6 +20,7 @@ BOOKING_HEADER = (
     "OneWayOrReturn",
 )
 SEGMENT_COLUMNS = BOOKING_HEADER + SEGMENT_FIELDS
+BOOKING_MONTH = "booking_month"
 
 
 def stage_airports(airports: DataFrame) -> DataFrame:
@@ -33,6 +35,11 @@ def declared_bookings(bookings: DataFrame) -> DataFrame:
     return bookings if len(bookings.columns) == len(BOOKING_FIELDS) else bookings.selectExpr(*BOOKING_FIELDS)
 
 
+def with_booking_month(rows: DataFrame) -> DataFrame:
+    """Add the first day of the month of sale, by which the large tables are stored; null without a time."""
+    return rows.selectExpr("*", f"{month_of('TransactionDateUTC')} AS {BOOKING_MONTH}")
+
+
 def segment_list(text: str, fields: Sequence[str] = SEGMENT_FIELDS) -> str:
     """A SQL expression for the elements of a Segment text, as structs of text; null unless it is a JSON array.
 

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOTALS = ("bookings", "domestic", "international", "segment_count_sum", "segment_rows")
+from tripmart.models.enriched import enrich
+
+TOTALS = ("bookings", "domestic", "international", "segment_rows", "sum_over_rows", "sum_over_bookings")
+
+# What a count or mean takes as one transaction: a row of the enriched model, or a booking id.
+Grain = Literal["segment", "booking"]
+
+_MEAN_AT = {"segment": "sum_over_rows / segment_rows", "booking": "try_divide(sum_over_bookings, bookings)"}
 
 
 def country_totals(enriched: DataFrame, weight: str = "1L", also_by: Sequence[str] = ()) -> DataFrame:
@@ -27,32 +35,37 @@ def country_totals(enriched: DataFrame, weight: str = "1L", also_by: Sequence[st
         F.expr("count(UniqueId) AS bookings"),
         F.expr("count_if(is_domestic AND UniqueId IS NOT NULL) AS domestic"),
         F.expr("count_if(is_international AND UniqueId IS NOT NULL) AS international"),
-        F.expr("sum(segment_count * segment_rows) AS segment_count_sum"),
         F.expr("sum(segment_rows) AS segment_rows"),
-        F.expr("avg(if(UniqueId IS NULL, NULL, segment_count)) AS mean_per_booking"),
+        F.expr("sum(segment_count * segment_rows) AS sum_over_rows"),
+        F.expr("sum(if(UniqueId IS NULL, 0, segment_count)) AS sum_over_bookings"),
     )
 
 
-def _summary(totals: DataFrame, average: str) -> DataFrame:
+def add_up(totals: DataFrame) -> DataFrame:
+    """Stacked :func:`country_totals` as one row per country."""
+    return totals.groupBy("OriginCountry").agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
+
+
+def summary_of_totals(totals: DataFrame, grain: Grain = "segment") -> DataFrame:
+    """The summary's columns from one row of totals per country.
+
+    The published mean is taken over segment rows, so long trips weigh more. At grain 'booking' each id counts
+    once, and a country without ids has no mean.
+    """
     return totals.selectExpr(
         "OriginCountry",
         "bookings AS TransactionCount",
         "domestic AS DomesticTransactions",
         "international AS InternationalTransactions",
-        f"{average} AS AverageSegmentsPerTransaction",
+        f"{_MEAN_AT[grain]} AS AverageSegmentsPerTransaction",
     )
 
 
-def summary_of_totals(totals: DataFrame) -> DataFrame:
-    """The summary's published columns from :func:`country_totals`."""
-    return _summary(totals, "segment_count_sum / segment_rows")
-
-
-def summarize(enriched: DataFrame) -> DataFrame:
-    """The published summary. Its mean is taken over segment rows, so long trips weigh more."""
-    return summary_of_totals(country_totals(enriched))
+def summarize(enriched: DataFrame, grain: Grain = "segment") -> DataFrame:
+    """The summary from the enriched model."""
+    return summary_of_totals(country_totals(enriched), grain)
 
 
-def summarize_per_booking(enriched: DataFrame) -> DataFrame:
-    """The summary with each booking counted once in the mean, which is null for a country without ids."""
-    return _summary(country_totals(enriched), "mean_per_booking")
+def summarize_raw(bookings: DataFrame, airports: DataFrame, grain: Grain = "segment") -> DataFrame:
+    """The summary straight from the raw tables, with a single shuffle of the bookings."""
+    return summary_of_totals(add_up(enrich(bookings, airports, then=country_totals)), grain)

@@ -18,6 +18,10 @@ HOT_KEY_MIN_ROWS = 2_000
 _SLICES_PER_PARTITION = 4
 _PROBE_FRACTION = 0.02
 
+# A Bloom filter has at most this many 64-bit words, 16 MB. With ten million keys it passes 1 in 140 of the others.
+BLOOM_MAX_WORDS = 2**21
+_BLOOM_BITS_PER_KEY = 4
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor."""
@@ -94,10 +98,25 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left")
     return dealt.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def bloom_filtered(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``keys``, and a few others, found without shuffling ``rows``.
+
+    Each key sets a few bits of one word. Only the words are broadcast, and their number is bounded however many
+    keys there are; more keys only let more of the other rows pass.
+    """
+    key_hash = f"xxhash64({identifier(key)})"
+    word = f"pmod({key_hash}, {BLOOM_MAX_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {58 - 6 * i}) & 63))" for i in range(_BLOOM_BITS_PER_KEY))
+    words = keys.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.selectExpr("*", word).join(F.broadcast(words), "_word")
+    return tested.where(f"(({bits}) & ~_bits) = 0").drop("_word", "_bits")
+
+
 class Lookup:
     """The distinct rows of a table, to join to large ones: broadcast if measured to be small, else salted.
 
-    It is measured once, however often it is joined. Its first column is the key.
+    It is measured once, however often it is joined. Its first column is the key. A join that keeps only matches
+    is preceded by a Bloom filter if it must shuffle, so that a large increment does not shuffle a whole history.
     """
 
     def __init__(self, table: DataFrame):
@@ -107,4 +126,6 @@ class Lookup:
     def join(self, rows: DataFrame, key: str, names: Sequence[str] = (), how: str = "left") -> DataFrame:
         """Join on the column ``key`` of ``rows``, calling the lookup's other columns ``names``."""
         table = self._table.toDF(key, *names)
-        return rows.join(F.broadcast(table), key, how) if self._small else salted_join(rows, table, key, how)
+        if self._small:
+            return rows.join(F.broadcast(table), key, how)
+        return salted_join(bloom_filtered(rows, table, key) if how in ("inner", "left_semi") else rows, table, key, how)

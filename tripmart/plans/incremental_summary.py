@@ -2,7 +2,7 @@
 
 Distinct counts do not add across increments, but they do add across booking ids. So an increment finds its
 segments that are not stored yet, computes their ids' share of the totals without and with them, and applies
-the difference. History is scanned but never rewritten, and only what concerns those ids is shuffled.
+the difference. History is read once and never rewritten, and only what concerns those ids is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tripmart.models.enriched import (
     with_departure_count,
 )
 from tripmart.models.staging import stage_segments
-from tripmart.models.summary import TOTALS, country_totals, summary_of_totals
+from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_totals
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
 from tripmart.schemas import BOOKING_FIELDS
@@ -32,6 +32,9 @@ COUNTRY_TOTALS = "intermediate.country_totals"
 
 _JOB = "incremental_summary"
 _STORED_COLUMNS = tuple(name for name in ENRICHED_COLUMNS if name != "NumberOfSegments")
+# All that the totals need to know of a segment, and the rest, which only tells segments apart.
+_COUNTED = ("UniqueId", "DepartureAirportCode", "OriginCountry", "JourneyType")
+_DETAILS = f"struct({', '.join(name for name in _STORED_COLUMNS if name not in _COUNTED)})"
 
 
 def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countries) -> list[TableVersion]:
@@ -39,41 +42,45 @@ def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countr
     if warehouse.current(ENRICHED_SEGMENTS) is None:
         first = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
         addition = warehouse.draft(ENRICHED_SEGMENTS, first)
-        new = warehouse.read(addition)
-        terms = _change_in_totals(new.limit(0), new)
+        terms = _change_in_totals(warehouse.read(addition).selectExpr(*_COUNTED, "0L AS stored"))
     else:
-        stored = warehouse.read(ENRICHED_SEGMENTS)
-        arrived = countries.add_journey(stage_segments(bookings)).selectExpr(*_STORED_COLUMNS)
-        maybe_resent = _sharing(stored, bookings, "UniqueId, TransactionDateUTC")
-        addition = warehouse.draft(ENRICHED_SEGMENTS, arrived.subtract(maybe_resent))
-        new = warehouse.read(addition)
-        terms = _change_in_totals(_sharing(stored, new, "UniqueId"), new).union(warehouse.read(COUNTRY_TOTALS))
-    sums = terms.groupBy("OriginCountry").agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
-    totals = warehouse.draft(COUNTRY_TOTALS, sums)
+        arrived = countries.add_journey(stage_segments(bookings))
+        compared = materialize(_compare(warehouse.read(ENRICHED_SEGMENTS), arrived, bookings), "increment")
+        unseen = compared.where("stored = 0").selectExpr(*_COUNTED, "details.*")
+        addition = warehouse.draft(ENRICHED_SEGMENTS, unseen.selectExpr(*_STORED_COLUMNS))
+        terms = _change_in_totals(compared).union(warehouse.read(COUNTRY_TOTALS))
+    totals = warehouse.draft(COUNTRY_TOTALS, add_up(terms))
     summary = warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(totals)))
     return [warehouse.added_to_current(addition), totals, summary]
 
 
-def _sharing(stored: DataFrame, rows: DataFrame, columns: str) -> DataFrame:
-    """The stored segments that agree in ``columns`` with one of ``rows``.
+def _compare(history: DataFrame, arrived: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The distinct segments of the ids in ``bookings``, with how many of each are ``stored``; 0 if it is new.
 
-    They are matched by hash, which treats null like any value. A collision only brings in further segments,
-    always all those of a key, and changes no result.
+    A stored segment keeps its ``details`` only if an arrived booking has its id and time, so that it may be sent
+    again. The others are merely counted, which shrinks the long history of a frequent id before the shuffle.
+    Bookings are matched by hash, which treats null like any value. A collision only brings in more than is needed.
     """
-    key = f"xxhash64({columns}) AS key_hash"
-    return Lookup(rows.selectExpr(key)).join(stored.selectExpr("*", key), "key_hash", how="left_semi").drop("key_hash")
+    of_id, of_sale = "xxhash64(UniqueId)", "xxhash64(UniqueId, TransactionDateUTC)"
+    wanted = Lookup(bookings.selectExpr(f"explode(array({of_id}, {of_sale})) AS hash", "true AS is_wanted"))
+    known = history.selectExpr("*", f"{of_id} AS id_hash", f"{of_sale} AS sale_hash")
+    known = wanted.join(wanted.join(known, "id_hash", ["same_id"], "inner"), "sale_hash", ["same_sale"])
+    both = known.selectExpr(*_COUNTED, f"if(same_sale, {_DETAILS}, NULL) AS details", "1L AS stored").union(
+        arrived.selectExpr(*_COUNTED, _DETAILS, "0L")
+    )
+    return both.groupBy(*_COUNTED, "details").agg(F.expr("sum(stored) AS stored"))
 
 
-def _change_in_totals(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Terms that add up to the change in the totals when ``new`` segments join the ``known`` ones of their ids.
+def _change_in_totals(compared: DataFrame) -> DataFrame:
+    """Terms that add up to the change in the totals when the new segments join the stored ones of their ids.
 
     Segments are first counted per id, departure airport and country. That leaves even the most frequent id with
     no more rows than the network has such combinations, few enough for a window.
     """
-    key = ("UniqueId", "DepartureAirportCode", "OriginCountry", "JourneyType")
-    both = known.selectExpr(*key, "true AS is_known").union(new.selectExpr(*key, "false"))
-    counts = both.groupBy(*key).agg(F.expr("count_if(is_known) AS before"), F.expr("count(*) AS after"))
-    sides = counts.selectExpr(*key, "stack(2, -1, before, 1, after) AS (sign, segments)").where("segments > 0")
+    counts = compared.groupBy(*_COUNTED).agg(
+        F.expr("sum(stored) AS before"), F.expr("sum(greatest(stored, 1)) AS after")
+    )
+    sides = counts.selectExpr(*_COUNTED, "stack(2, -1, before, 1, after) AS (sign, segments)").where("segments > 0")
     totals = country_totals(with_departure_count(sides, "UniqueId, sign"), weight="segments", also_by=["sign"])
     return totals.selectExpr("OriginCountry", *(f"sign * {name} AS {name}" for name in TOTALS))
 

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.time_text import month_of
-from tripmart.models.staging import stage_segments
+from tripmart.models.staging import BOOKING_MONTH, stage_segments, with_booking_month
 from tripmart.models.views import STAGED_SEGMENTS
 from tripmart.operators.skew import Lookup
-from tripmart.session import materialize
 from tripmart.sources.json_lines import booking_records
 from tripmart.storage.merge import draft_merge, in_partitions
 from tripmart.storage.warehouse import Warehouse
@@ -17,18 +15,12 @@ from tripmart.storage.warehouse import Warehouse
 SEGMENTS_BY_MONTH = f"staging.{STAGED_SEGMENTS}"
 APPLIED_FILES = "staging.applied_files"
 
-_MONTH = "booking_month"
-
-
-def _segments_with_month(bookings: DataFrame) -> DataFrame:
-    return stage_segments(bookings).selectExpr("*", f"{month_of('TransactionDateUTC')} AS {_MONTH}")
-
 
 def store_segments(warehouse: Warehouse, bookings: DataFrame) -> None:
     """Stage ``bookings`` into one folder per month, as the table that :func:`add_late_bookings` extends."""
     no_files = warehouse.spark.sql("SELECT string(NULL) AS object_key, bigint(NULL) AS last_line_no LIMIT 0")
     warehouse.publish(
-        warehouse.draft(SEGMENTS_BY_MONTH, _segments_with_month(bookings), _MONTH),
+        warehouse.draft(SEGMENTS_BY_MONTH, with_booking_month(stage_segments(bookings)), BOOKING_MONTH),
         warehouse.draft(APPLIED_FILES, no_files),
     )
 
@@ -39,17 +31,19 @@ def add_late_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     How far each file has been applied is published together with the months, so lines that are offered again,
     after a stop or in a longer feed, are not added twice.
     """
-    before = warehouse.read(SEGMENTS_BY_MONTH)
-    applied = warehouse.read(APPLIED_FILES)
-    unseen = Lookup(applied).join(feed, "object_key", ["last_line_no"]).where("coalesce(line_no > last_line_no, true)")
-    late = materialize(_segments_with_month(booking_records(unseen)), "late-segments")
-    months, touched = draft_merge(warehouse, SEGMENTS_BY_MONTH, late, _MONTH, DataFrame.unionByName)
+    before, applied = warehouse.current(SEGMENTS_BY_MONTH), warehouse.read(APPLIED_FILES)
+    with_reach = Lookup(applied).join(feed, "object_key", ["last_line_no"])
+    unseen = booking_records(with_reach.where("coalesce(line_no > last_line_no, true)"))
+    late = with_booking_month(stage_segments(unseen))
+    after = draft_merge(warehouse, SEGMENTS_BY_MONTH, late, BOOKING_MONTH, DataFrame.unionByName)
     reach = applied.union(feed.select("object_key", "line_no")).groupBy("object_key")
-    warehouse.publish(months, warehouse.draft(APPLIED_FILES, reach.agg(F.max("last_line_no").alias("last_line_no"))))
+    warehouse.publish(after, warehouse.draft(APPLIED_FILES, reach.agg(F.expr("max(last_line_no) AS last_line_no"))))
 
-    both = before.selectExpr(_MONTH, "true AS is_old").union(warehouse.read(months).selectExpr(_MONTH, "false"))
+    rewritten = [month for folder, month in zip(after.folders, after.partitions) if folder not in before.folders]
+    old_rows = warehouse.read(before).selectExpr(BOOKING_MONTH, "true AS is_old")
     return (
-        both.groupBy(_MONTH)
+        old_rows.union(warehouse.read(after).selectExpr(BOOKING_MONTH, "false"))
+        .groupBy(BOOKING_MONTH)
         .agg(F.expr("count_if(is_old) AS rows_before"), F.expr("count_if(NOT is_old) AS rows_after"))
-        .withColumn("rewritten", F.coalesce(in_partitions(_MONTH, touched), F.lit(False)))
+        .withColumn("rewritten", F.coalesce(in_partitions(BOOKING_MONTH, rewritten), F.lit(False)))
     )

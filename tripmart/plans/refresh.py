@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from tripmart.models import views
+from tripmart.models.descriptions import described
 from tripmart.models.enriched import enrich
 from tripmart.models.summary import summarize
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, load_airports, load_bookings
@@ -51,8 +52,8 @@ def build_models(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame,
     if any(result.failures for result in results):
         logger.warning("A check failed, so the published models stay as they were.")
         return Build(staging, results, published=False)
-    enriched = warehouse.draft(views.ENRICHED_TABLE, enrich(bookings, airports))
-    summary = warehouse.draft(views.SUMMARY_TABLE, summarize(warehouse.read(enriched)))
+    enriched = warehouse.draft(views.ENRICHED_TABLE, described(enrich(bookings, airports)))
+    summary = warehouse.draft(views.SUMMARY_TABLE, described(summarize(warehouse.read(enriched))))
     warehouse.publish(enriched, summary, *also)
     return Build(staging, results, published=True)
 

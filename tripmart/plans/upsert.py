@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.time_text import month_of
+from tripmart.models.staging import BOOKING_MONTH, with_booking_month
 from tripmart.models.versions import HAS_ID, newest_arrival
 from tripmart.operators.skew import Lookup
 from tripmart.plans.load_sources import RAW_BOOKINGS
@@ -19,14 +19,11 @@ from tripmart.storage.warehouse import Warehouse
 
 SET_ASIDE = "quarantine.unmerged_lines"
 
-_MONTH = "booking_month"
-_MONTH_COLUMN = f"{month_of('TransactionDateUTC')} AS {_MONTH}"
-
 
 def store_bookings(warehouse: Warehouse, bookings: DataFrame) -> None:
     """Store ``bookings`` as the raw table in the form that merges need: by month, with two audit columns."""
-    rows = bookings.selectExpr(*BOOKING_FIELDS, "string(NULL) AS merge_id", "string(NULL) AS merge_action", _MONTH_COLUMN)
-    warehouse.replace(RAW_BOOKINGS, rows, partition_by=_MONTH)
+    rows = bookings.selectExpr(*BOOKING_FIELDS, "string(NULL) AS merge_id", "string(NULL) AS merge_action")
+    warehouse.replace(RAW_BOOKINGS, with_booking_month(rows), partition_by=BOOKING_MONTH)
 
 
 def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -35,7 +32,7 @@ def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Only the months that hold such an id, or receive one, are rewritten. Bad lines and records without an id
     are set aside. Returns the merged table, with each row's ``action``: inserted, updated or kept.
     """
-    if warehouse.current(RAW_BOOKINGS).partition_by != _MONTH:
+    if warehouse.current(RAW_BOOKINGS).partition_by != BOOKING_MONTH:
         store_bookings(warehouse, warehouse.read(RAW_BOOKINGS))
     stored = warehouse.read(RAW_BOOKINGS)
     usable = f"{json_lines.IS_RECORD} AND coalesce({HAS_ID}, false)"
@@ -47,19 +44,17 @@ def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     records = parsed.where("line IS NULL")
 
     arrived_ids = Lookup(records.select("UniqueId"))
-    replaced = arrived_ids.join(stored.select("UniqueId", _MONTH), "UniqueId", how="left_semi")
+    replaced = arrived_ids.join(stored.select("UniqueId", BOOKING_MONTH), "UniqueId", how="left_semi")
     replaced = materialize(replaced.distinct(), "replaced")
     merge_id = uuid.uuid4().hex
     winners = (
         newest_arrival(records)
         .join(replaced.selectExpr("UniqueId", "'updated' AS action").distinct(), "UniqueId", "left")
-        .selectExpr(
-            *BOOKING_FIELDS, f"'{merge_id}' AS merge_id", "coalesce(action, 'inserted') AS merge_action", _MONTH_COLUMN
-        )
+        .selectExpr(*BOOKING_FIELDS, f"'{merge_id}' AS merge_id", "coalesce(action, 'inserted') AS merge_action")
     )
-    touched = partition_values(replaced, _MONTH)
-    survivors = arrived_ids.join(stored.where(in_partitions(_MONTH, touched)), "UniqueId", how="left_anti")
-    rewritten = warehouse.draft(RAW_BOOKINGS, winners.unionByName(survivors), _MONTH)
+    touched = partition_values(replaced, BOOKING_MONTH)
+    survivors = arrived_ids.join(stored.where(in_partitions(BOOKING_MONTH, touched)), "UniqueId", how="left_anti")
+    rewritten = warehouse.draft(RAW_BOOKINGS, with_booking_month(winners).unionByName(survivors), BOOKING_MONTH)
     merged = warehouse.added_to_current(rewritten, drop=touched)
     warehouse.publish(merged, warehouse.draft(SET_ASIDE, unusable))
     return warehouse.read(merged).selectExpr(

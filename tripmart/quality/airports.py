@@ -8,26 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.models.enriched import Countries
 from tripmart.models.staging import staged_bookings
 from tripmart.schemas import AIRPORT_FIELDS
-from tripmart.session import checkpoint
-from tripmart.sources.json_lines import IS_BAD, IS_RECORD, parse_lines
-
-
-def loadable_uploads(airport_feed: DataFrame) -> DataFrame:
-    """The ``uploaded_at`` of each upload that a load would take: no bad line, and some record with a field."""
-    verdict = f"""NOT bool_or({IS_BAD}) AND bool_or({IS_RECORD} AND contains(line, '"')) AS loadable"""
-    uploads = parse_lines(airport_feed, ()).groupBy("uploaded_at").agg(F.expr(verdict))
-    return uploads.where("loadable").select("uploaded_at")
-
-
-def _entries(airport_feed: DataFrame) -> DataFrame:
-    return parse_lines(airport_feed, AIRPORT_FIELDS).where(IS_RECORD).selectExpr("uploaded_at", *AIRPORT_FIELDS)
-
-
-def latest_airports(airport_feed: DataFrame) -> DataFrame:
-    """The airport list of the latest loadable upload; empty if there is none."""
-    latest = loadable_uploads(airport_feed).selectExpr("string(max(uploaded_at))").first()[0]
-    upload = airport_feed.where("false" if latest is None else f"uploaded_at = TIMESTAMP_NTZ '{latest}'")
-    return _entries(upload).drop("uploaded_at")
+from tripmart.sources.airport_feed import loaded_entries
 
 
 def snapshot_changes(airport_feed: DataFrame) -> DataFrame:
@@ -35,17 +16,10 @@ def snapshot_changes(airport_feed: DataFrame) -> DataFrame:
 
     Each entry is counted for its own upload and against the next. Where the two do not cancel, it changed.
     """
-    in_order = "OVER (ORDER BY uploaded_at)"
-    # The one unpartitioned window sees a single row per upload.
-    uploads = loadable_uploads(airport_feed).selectExpr(
-        "uploaded_at",
-        f"if(row_number() {in_order} > 1, uploaded_at, NULL) AS compared_at",
-        f"lead(uploaded_at) {in_order} AS replaced_at",
-    )
+    sides = "stack(2, if(upload_no > 1, uploaded_at, NULL), 'added', replaced_at, 'removed') AS (uploaded_at, side)"
     return (
-        _entries(airport_feed)
-        .join(checkpoint(uploads), "uploaded_at")
-        .selectExpr(*AIRPORT_FIELDS, "stack(2, compared_at, 'added', replaced_at, 'removed') AS (uploaded_at, side)")
+        loaded_entries(airport_feed)
+        .selectExpr(*AIRPORT_FIELDS, sides)
         .where("uploaded_at IS NOT NULL")
         .groupBy("uploaded_at", *AIRPORT_FIELDS)
         .agg(F.expr("bool_or(side = 'added') AS in_later"), F.expr("bool_or(side = 'removed') AS in_earlier"))

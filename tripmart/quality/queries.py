@@ -8,7 +8,8 @@ from tripmart.models.staging import stage_airports
 from tripmart.models.views import STAGED_AIRPORTS, STAGED_SEGMENTS, staging_models
 from tripmart.quality import airports as airport_audits
 from tripmart.quality import bookings as booking_audits
-from tripmart.quality import checks, feed
+from tripmart.quality import checks, exports, feed
+from tripmart.sources.airport_feed import latest_airports
 from tripmart.sources.tables import read_raw_tables, read_table
 
 TRACE_COLUMNS = {
@@ -83,5 +84,10 @@ def airport_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_update_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the country summary would shift under the latest upload of the airport list."""
-    latest = airport_audits.latest_airports(read_table(spark, data_dir, "airport_feed"))
+    latest = latest_airports(read_table(spark, data_dir, "airport_feed"))
     return airport_audits.update_impact(*read_raw_tables(spark, data_dir), latest)
+
+
+def export_booking_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per exported file the records that refer to a stored booking, to an unknown one, or to none."""
+    return exports.booking_links(read_table(spark, data_dir, "export_lines"), read_table(spark, data_dir, "bookings"))

@@ -136,7 +136,7 @@ def chart_data(name: str, model: DataFrame, charts: list[Chart]) -> DataFrame:
     cells = ", ".join(f"{number}, {chart.bucket}, double({chart.value})" for number, chart in enumerate(charts, 1))
     details = ", ".join(
         f"named_struct('title', {literal(chart.title)}, 'chart_type', '{chart.chart_type}', "
-        f"'dimension', {literal(chart.dimension) if chart.dimension else 'string(NULL)'}, "
+        f"'dimension', {literal(chart.dimension)}, "
         f"'measure', {literal(chart.measure)}, 'is_mean', {chart.aggregate == 'mean'})"
         for chart in charts
     )

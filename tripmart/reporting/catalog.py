@@ -1,4 +1,4 @@
-"""The column catalogue: every column of every relation, with its position, type and exact basic counts."""
+"""The column catalogue: every column of every relation, with its position, type, meaning and exact basic counts."""
 
 from __future__ import annotations
 
@@ -9,24 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import literal
+from tripmart.models.descriptions import description_of
 from tripmart.operators.value_counts import IS_NULL, value_counts
 
 CATALOG_TABLE = "reports.column_catalog"
 
 
 def column_catalog(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of ``relations``. Names and types come from their own schemas; an empty one gives zeros."""
+    """One row per column of ``relations``, as their own schemas give them. An empty relation counts zeros."""
     spark = next(iter(relations.values())).sparkSession
-    described = ", ".join(
-        f"({literal(name)}, {literal(field.name)}, {ordinal}, {literal(field.dataType.simpleString())})"
+    listed = ", ".join(
+        f"({literal(name)}, {literal(field.name)}, {ordinal}, {literal(field.dataType.simpleString())}, "
+        f"{literal(description_of(field))})"
         for name, relation in relations.items()
         for ordinal, field in enumerate(relation.schema, start=1)
     )
-    columns = spark.sql(f"SELECT * FROM VALUES {described} AS columns(relation, column_name, ordinal, data_type)")
-    values = reduce(
-        DataFrame.union,
-        (value_counts(relation).selectExpr(f"{literal(name)} AS relation", "*") for name, relation in relations.items()),
-    )
+    columns = spark.sql(f"VALUES {listed}").toDF("relation", "column_name", "ordinal", "data_type", "description")
+    counted = (value_counts(table).withColumn("relation", F.lit(name)) for name, table in relations.items())
+    values = reduce(DataFrame.union, counted)
     counts = values.groupBy("relation", "column_name").agg(
         F.expr("sum(row_count) AS row_count"),
         F.expr(f"sum(if({IS_NULL}, row_count, 0)) AS null_count"),

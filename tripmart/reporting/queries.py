@@ -13,10 +13,11 @@ from tripmart.storage.warehouse import Warehouse
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a catalogue of all columns of the two raw tables and the four models."""
+    """Store a catalogue of all columns of the two raw tables and the four models, and show its figures."""
     bookings, airports = read_raw_tables(spark, data_dir)
     relations = {"bookings": bookings, "airports": airports, **views.materialized_models(bookings, airports)}
-    return Warehouse.scratch(spark, "catalog").replace(catalog.CATALOG_TABLE, catalog.column_catalog(relations))
+    stored = Warehouse.scratch(spark, "catalog").replace(catalog.CATALOG_TABLE, catalog.column_catalog(relations))
+    return stored.drop("description")
 
 
 def dashboard_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

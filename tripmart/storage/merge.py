@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.skew import Lookup
+from tripmart.session import cached
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 
@@ -22,6 +25,11 @@ def in_partitions(partition_by: str, values: list[date | None]) -> Column:
     return F.expr(f"{partition_by} IN ({dates})" + (f" OR {partition_by} IS NULL" if None in values else ""))
 
 
+def partitions_of(stored: DataFrame, rows: DataFrame, partition_by: str) -> DataFrame:
+    """The partitions of ``stored`` that ``rows`` fall in."""
+    return stored.where(in_partitions(partition_by, partition_values(rows, partition_by)))
+
+
 def draft_merge(
     warehouse: Warehouse,
     name: str,
@@ -29,22 +37,36 @@ def draft_merge(
     partition_by: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     moving_key: str | None = None,
-) -> tuple[TableVersion, list[date | None]]:
+) -> TableVersion:
     """Draft a table in which the touched partitions are replaced by ``combine(their rows, changes)``.
 
     A partition is touched if changes fall in it. Where a change can move a row to another partition, name the
     row's key in ``moving_key``: partitions that hold a changed key are then touched too, at the cost of
-    scanning that one column. ``changes`` is read more than once, so it should be cached or materialised.
-
-    Returns the draft and the touched partitions.
+    scanning that one column.
     """
     if warehouse.current(name) is None:
-        first = warehouse.draft(name, combine(changes.limit(0), changes), partition_by)
-        return first, partition_values(changes, partition_by)
+        return warehouse.draft(name, combine(changes.limit(0), changes), partition_by)
     stored = warehouse.read(name)
-    affected = changes.select(partition_by)
-    if moving_key:
-        affected = affected.union(stored.join(changes, moving_key, "left_semi").select(partition_by))
-    touched = partition_values(affected, partition_by)
-    rewritten = combine(stored.where(in_partitions(partition_by, touched)), changes)
-    return warehouse.added_to_current(warehouse.draft(name, rewritten, partition_by), drop=touched), touched
+    with cached(changes):
+        affected = changes.select(partition_by)
+        if moving_key:
+            moved = Lookup(changes.select(moving_key)).join(stored, moving_key, how="left_semi")
+            affected = affected.union(moved.select(partition_by))
+        touched = partition_values(affected, partition_by)
+        rewritten = combine(stored.where(in_partitions(partition_by, touched)), changes)
+        return warehouse.added_to_current(warehouse.draft(name, rewritten, partition_by), drop=touched)
+
+
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrite what several appends have written as well-sized files in one folder. The rows stay the same.
+
+    Of a partitioned table only the partitions with several folders are rewritten. Like any write, this must not
+    run beside the job that writes the table.
+    """
+    stored, version = warehouse.read(name), warehouse.current(name)
+    if version.partition_by is None:
+        if len(version.folders) > 1:
+            warehouse.replace(name, stored.hint("rebalance"))
+    elif scattered := [value for value, folders in Counter(version.partitions).items() if folders > 1]:
+        rows = stored.where(in_partitions(version.partition_by, scattered)).hint("rebalance", version.partition_by)
+        warehouse.publish(warehouse.added_to_current(warehouse.draft(name, rows, version.partition_by), scattered))

@@ -40,6 +40,12 @@ class TableVersion:
     folders: list[str]
     partition_by: str | None = None
 
+    @property
+    def partitions(self) -> list[date | None]:
+        """The day or month of each folder of a partitioned table."""
+        values = (folder.rpartition("=")[2] for folder in self.folders)
+        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+
 
 class Warehouse:
     """The tables under one root folder. Any number of jobs may share it, each table having one writer."""
@@ -115,8 +121,7 @@ class Warehouse:
         new_types = {field["name"]: field["type"] for field in addition.schema["fields"]}
         if any(new_types.get(field["name"]) != field["type"] for field in old.schema["fields"]):
             raise ValueError(f"Rows added to table {old.name} must have all its columns, with the same types.")
-        dropped = {f"{old.partition_by}={value or _NULL_PARTITION}" for value in drop}
-        kept = [folder for folder in old.folders if folder.partition("/")[2] not in dropped]
+        kept = [folder for folder, value in zip(old.folders, old.partitions) if value not in drop] if drop else old.folders
         return replace(addition, folders=kept + addition.folders)
 
     def draft_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:

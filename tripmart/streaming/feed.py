@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.text import is_json_key
+from tripmart.functions.text import JSON_SUFFIX, without_carriage_return
 from tripmart.functions.time_text import utc_clock
+from tripmart.operators.skew import Lookup
 from tripmart.schemas import FEED_SCHEMA
-from tripmart.sources.json_lines import split_lines
+from tripmart.session import checkpoint
 from tripmart.storage.files import Folder, escape_glob
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
@@ -19,36 +21,47 @@ MAX_BATCH_BYTES = 64 * 1024**3
 # Spark would otherwise ignore files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-
 
 def stream_line_table(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Follow a Parquet line table with the feed's columns; ``path`` is one file or a folder that gains files."""
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(FEED_SCHEMA).options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{escape_glob(parent or '.')}/{{{escape_glob(name)}}}")
+    return reader.schema(FEED_SCHEMA).parquet(f"{escape_glob(parent or '.')}/{{{escape_glob(name)}}}")
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Follow the JSON Lines files that appear under ``folder``, as lines with the feed's columns.
+    """Follow the JSON Lines files that appear under ``folder``. Large files are split among tasks.
 
-    A file arrives at its modification time and must not change afterwards. Names that start with an
-    underscore or a dot are taken for unfinished uploads.
+    The lines have the feed's columns, but ``split_start`` in place of ``line_no``; see :func:`with_line_numbers`.
+    A file arrives at its modification time and must not change afterwards. Names that start with an underscore
+    or a dot are taken for unfinished uploads.
     """
     root = Folder(spark, folder)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
-        .load(escape_glob(root.path))
-        .selectExpr(
-            f"{root.relative_path('_metadata.file_path')} AS object_key",
-            f"{utc_clock('modificationTime')} AS arrived_at",
-            "content AS body",
-        )
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
+    lines = reader.text(escape_glob(root.path), lineSep="\n", pathGlobFilter=f"*{JSON_SUFFIX}", recursiveFileLookup=True)
+    return lines.selectExpr(
+        f"{root.relative_path('_metadata.file_path')} AS object_key",
+        "_metadata.file_block_start AS split_start",
+        f"{utc_clock('_metadata.file_modification_time')} AS arrived_at",
+        f"{without_carriage_return('value')} AS line",
     )
-    return split_lines(files.where(is_json_key("object_key"))).select("object_key", "line_no", "arrived_at", "line")
+
+
+def with_line_numbers(batch: DataFrame) -> DataFrame:
+    """A micro-batch of all lines of its files, with each line's ``line_no`` in its file.
+
+    A task sees the lines of a split in order, so only the number of lines in the earlier splits is missing. It is
+    counted first; the lines themselves are not shuffled.
+    """
+    if "line_no" in batch.columns:
+        return batch
+    placed = batch.selectExpr("*", "struct(object_key, split_start) AS split", "monotonically_increasing_id() AS place")
+    splits = placed.groupBy("split").agg(F.expr("count(*) AS lines"), F.expr("max(place) AS last_place"))
+    last_line_no = "sum(lines) OVER (PARTITION BY split.object_key ORDER BY split.split_start)"
+    offsets = Lookup(checkpoint(splits.selectExpr("split", f"{last_line_no} - last_place AS offset")))
+    numbered = offsets.join(placed, "split", ["offset"])
+    return numbered.selectExpr("object_key", "place + offset AS line_no", "arrived_at", "line")
 
 
 def start_job(
@@ -57,29 +70,21 @@ def start_job(
     rows: DataFrame,
     draft_batch: Callable[[DataFrame], Sequence[TableVersion]],
     interval: str | None = None,
-    cache: bool = True,
 ) -> StreamingQuery:
     """Start publishing ``draft_batch(micro-batch)`` for the stream ``rows``.
 
     The job takes what has arrived and ends, or with an ``interval`` such as '1 hour' keeps running. Spark
     repeats the last batch after a stop; the batch number is published in the same step as the tables, so a
-    batch that had already been applied is recognised and skipped. With ``cache`` each batch is parsed once,
-    however often ``draft_batch`` reads it.
+    batch that had already been applied is recognised and skipped.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number <= warehouse.progress(job, -1):
-            return
-        if cache:
-            batch.persist()
-        try:
+        if number > warehouse.progress(job, -1):
             warehouse.publish(*draft_batch(batch), progress={job: number})
-        finally:
-            batch.unpersist()
 
-    checkpoint = f"streams/{job}"
-    if warehouse.progress(job) is not None and not Folder(warehouse.spark, warehouse.root).exists(checkpoint):
+    folder = f"streams/{job}"
+    if warehouse.progress(job) is not None and not Folder(warehouse.spark, warehouse.root).exists(folder):
         raise RuntimeError(f"The checkpoint of {job} is gone, so it cannot tell which input is new.")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/{checkpoint}")
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{warehouse.root}/{folder}")
     return writer.trigger(**trigger).start()

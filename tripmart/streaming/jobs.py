@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.time_text import hour_of, month_of
+from tripmart.functions.time_text import hour_of
 from tripmart.models.enriched import Countries
-from tripmart.models.staging import BOOKING_HEADER, explode_segments, segment_count
+from tripmart.models.staging import (
+    BOOKING_HEADER,
+    BOOKING_MONTH,
+    SEGMENT_COLUMNS,
+    explode_segments,
+    segment_count,
+    with_booking_month,
+)
 from tripmart.models.versions import HAS_ID, newest_arrival
 from tripmart.operators.skew import Lookup
 from tripmart.plans.incremental_summary import draft_increment
-from tripmart.schemas import BOOKING_FIELDS, SEGMENT_FIELDS
+from tripmart.schemas import BOOKING_FIELDS
+from tripmart.session import cached
 from tripmart.sources.json_lines import IS_BAD, IS_RECORD, booking_records, parse_booking_lines
-from tripmart.storage.merge import draft_merge, in_partitions, partition_values
+from tripmart.storage.merge import draft_merge, partitions_of
 from tripmart.storage.warehouse import TableVersion, Warehouse
-from tripmart.streaming.feed import start_job
+from tripmart.streaming.feed import start_job, with_line_numbers
 
 ARRIVED_BOOKINGS = "raw.arrived_bookings"
 BAD_LINES = "quarantine.arrived_bad_lines"
@@ -37,6 +45,8 @@ FILE_CHECKS = "reports.file_checks"
 MAX_LATENESS_HOURS = 24
 
 _PLACE = ("object_key", "line_no")
+_ARRIVAL_DATE = "arrival_date"
+_ARRIVAL_DATE_COLUMN = f"date(arrived_at) AS {_ARRIVAL_DATE}"
 _FILE_COUNTS = ("records", "bad_lines", "segments", "null_id_segments", "unlisted_origins")
 
 
@@ -46,15 +56,16 @@ def _sums(names: Sequence[str]) -> list:
 
 def ingest(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each arriving record to the raw table once, and each bad line to a quarantine."""
+    only_bad_text = F.expr(f"if({IS_BAD}, make_valid_utf8(line), NULL)")
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
-        return [
-            warehouse.draft_append(ARRIVED_BOOKINGS, batch.where(IS_RECORD).selectExpr(*_PLACE, *BOOKING_FIELDS)),
-            warehouse.draft_append(BAD_LINES, batch.where(IS_BAD).selectExpr(*_PLACE, "arrived_at", "line")),
-        ]
+        with cached(parse_booking_lines(with_line_numbers(batch)).withColumn("line", only_bad_text)) as parsed:
+            return [
+                warehouse.draft_append(ARRIVED_BOOKINGS, parsed.where(IS_RECORD).selectExpr(*_PLACE, *BOOKING_FIELDS)),
+                warehouse.draft_append(BAD_LINES, parsed.where(IS_BAD).selectExpr(*_PLACE, "arrived_at", "line")),
+            ]
 
-    parsed = parse_booking_lines(lines).withColumn("line", F.expr(f"if({IS_BAD}, make_valid_utf8(line), NULL)"))
-    return start_job(warehouse, "ingest", parsed, draft_batch, interval)
+    return start_job(warehouse, "ingest", lines, draft_batch, interval)
 
 
 def deduplicate(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -63,18 +74,17 @@ def deduplicate(warehouse: Warehouse, lines: DataFrame, interval: str | None = N
     Copies share their month of sale, so a batch is compared only with the SHA-256 fingerprints stored for the
     months that occur in it.
     """
-    month = "booking_month"
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
-        fresh = batch.dropDuplicates(["fingerprint"])
-        if warehouse.current(DISTINCT_BOOKINGS):
-            same_months = warehouse.read(DISTINCT_BOOKINGS).where(in_partitions(month, partition_values(batch, month)))
-            fresh = fresh.join(same_months, "fingerprint", "left_anti")
-        return [warehouse.draft_append(DISTINCT_BOOKINGS, fresh, partition_by=month)]
+        if warehouse.current(DISTINCT_BOOKINGS) is None:
+            return [warehouse.draft(DISTINCT_BOOKINGS, batch.dropDuplicates(["fingerprint"]), BOOKING_MONTH)]
+        with cached(batch):
+            same_months = partitions_of(warehouse.read(DISTINCT_BOOKINGS), batch, BOOKING_MONTH)
+            fresh = batch.dropDuplicates(["fingerprint"]).join(same_months, "fingerprint", "left_anti")
+            return [warehouse.draft_append(DISTINCT_BOOKINGS, fresh, BOOKING_MONTH)]
 
     records = booking_records(lines.selectExpr("unhex(sha2(line, 256)) AS fingerprint", "line"))
-    dated = records.selectExpr("*", f"{month_of('TransactionDateUTC')} AS {month}")
-    return start_job(warehouse, "deduplicate", dated, draft_batch, interval)
+    return start_job(warehouse, "deduplicate", with_booking_month(records), draft_batch, interval)
 
 
 def keep_latest(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -82,16 +92,16 @@ def keep_latest(warehouse: Warehouse, lines: DataFrame, interval: str | None = N
 
     Rows are stored by their day of arrival. Amendments mostly concern recent bookings, so old days stay as they are.
     """
-    day = "arrival_date"
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return newest_arrival(stored.unionByName(arrived)).selectExpr("*", f"date(arrived_at) AS {day}")
+        return newest_arrival(stored.unionByName(arrived)).selectExpr("*", _ARRIVAL_DATE_COLUMN)
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
-        return [draft_merge(warehouse, LATEST_BOOKINGS, batch, day, combine, moving_key="UniqueId")[0]]
+        records = booking_records(with_line_numbers(batch)).where(HAS_ID)
+        changes = records.selectExpr("*", "1L AS n_records", _ARRIVAL_DATE_COLUMN)
+        return [draft_merge(warehouse, LATEST_BOOKINGS, changes, _ARRIVAL_DATE, combine, moving_key="UniqueId")]
 
-    records = booking_records(lines).where(HAS_ID).selectExpr("*", "1L AS n_records", f"date(arrived_at) AS {day}")
-    return start_job(warehouse, "keep_latest", records, draft_batch, interval)
+    return start_job(warehouse, "keep_latest", lines, draft_batch, interval)
 
 
 def enrich_segments(
@@ -99,62 +109,66 @@ def enrich_segments(
 ) -> StreamingQuery:
     """Append the segments of arriving bookings, with their countries and journey type."""
     countries = Countries(airports)
-    columns = (*_PLACE, "element_no", *BOOKING_HEADER, *SEGMENT_FIELDS, "OriginCountry", "DestinationCountry", "JourneyType")
+    columns = (*_PLACE, "element_no", *SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "JourneyType")
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
-        segments = explode_segments(batch, (*_PLACE, *BOOKING_HEADER), number_as="element_no")
+        records = booking_records(with_line_numbers(batch))
+        segments = explode_segments(records, (*_PLACE, *BOOKING_HEADER), number_as="element_no")
         return [warehouse.draft_append(ARRIVED_SEGMENTS, countries.add_journey(segments).selectExpr(*columns))]
 
-    return start_job(warehouse, "enrich_segments", booking_records(lines), draft_batch, interval, cache=False)
+    return start_job(warehouse, "enrich_segments", lines, draft_batch, interval)
 
 
-def count_hourly(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Count records per hour of sale and origin airport, setting aside those without a time or over a day late."""
-    day = "sale_date"
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        groups = stored.unionByName(arrived).groupBy("hour_start", "OriginAirportCode", day)
-        return groups.agg(*_sums(("records", "return_records")))
-
-    def draft_batch(batch: DataFrame) -> list[TableVersion]:
-        counted = batch.where("reason IS NULL").selectExpr(
-            f"{hour_of('TransactionDateUTC')} AS hour_start",
-            "OriginAirportCode",
-            "1L AS records",
-            "if(OneWayOrReturn = 'Return', 1L, 0L) AS return_records",
-            f"date(TransactionDateUTC) AS {day}",
-        )
-        uncounted = batch.where("reason IS NOT NULL").selectExpr(*_PLACE, "arrived_at", "line", "reason")
-        return [
-            draft_merge(warehouse, HOURLY_BOOKINGS, counted, day, combine)[0],
-            warehouse.draft_append(UNCOUNTED_RECORDS, uncounted),
-        ]
-
+def _with_lateness(lines: DataFrame) -> DataFrame:
+    """The records among ``lines``, with a ``reason`` and their text if they cannot be counted."""
     reason = f"""CASE
         WHEN TransactionDateUTC IS NULL THEN 'no_time'
         WHEN arrived_at > TransactionDateUTC + INTERVAL {MAX_LATENESS_HOURS} HOURS THEN 'too_late'
     END"""
-    records = (
+    return (
         parse_booking_lines(lines, ("TransactionDateUTC", "OriginAirportCode", "OneWayOrReturn"))
         .where(IS_RECORD)
         .withColumn("reason", F.expr(reason))
         .withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
     )
-    return start_job(warehouse, "count_hourly", records, draft_batch, interval)
+
+
+def count_hourly(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Count records per hour of sale and origin airport, setting aside those without a time or over a day late."""
+    day = "sale_date"
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        groups = stored.unionByName(arrived).groupBy("hour_start", "OriginAirportCode", day)
+        return groups.agg(*_sums(("records", "return_records")))
+
+    def draft_batch(batch: DataFrame) -> list[TableVersion]:
+        with cached(_with_lateness(with_line_numbers(batch))) as records:
+            counted = records.where("reason IS NULL").selectExpr(
+                f"{hour_of('TransactionDateUTC')} AS hour_start",
+                "OriginAirportCode",
+                "1L AS records",
+                "if(OneWayOrReturn = 'Return', 1L, 0L) AS return_records",
+                f"date(TransactionDateUTC) AS {day}",
+            )
+            uncounted = records.where("reason IS NOT NULL").selectExpr(*_PLACE, "arrived_at", "line", "reason")
+            return [
+                draft_merge(warehouse, HOURLY_BOOKINGS, counted, day, combine),
+                warehouse.draft_append(UNCOUNTED_RECORDS, uncounted),
+            ]
+
+    return start_job(warehouse, "count_hourly", lines, draft_batch, interval)
 
 
 def check_files(
     warehouse: Warehouse, lines: DataFrame, airports: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a report with a row per arrived file, which fails on a bad line or on segments without an id."""
-    day = "arrival_date"
     listed = Lookup(airports.selectExpr("AirportCode", "true AS is_listed"))
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         files = stored.drop("status").unionByName(arrived).groupBy("object_key")
-        return files.agg(*_sums(_FILE_COUNTS), F.min(day).alias(day)).selectExpr(
-            "*", "if(bad_lines > 0 OR null_id_segments > 0, 'fail', 'pass') AS status"
-        )
+        totals = files.agg(*_sums(_FILE_COUNTS), F.min(_ARRIVAL_DATE).alias(_ARRIVAL_DATE))
+        return totals.selectExpr("*", "if(bad_lines > 0 OR null_id_segments > 0, 'fail', 'pass') AS status")
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
         counts = listed.join(batch, "OriginAirportCode", ["is_listed"]).selectExpr(
@@ -164,9 +178,9 @@ def check_files(
             "segments",
             "if(no_id, segments, 0) AS null_id_segments",
             f"bigint({IS_RECORD} AND is_listed IS NULL) AS unlisted_origins",
-            day,
+            _ARRIVAL_DATE,
         )
-        return [draft_merge(warehouse, FILE_CHECKS, counts, day, combine, moving_key="object_key")[0]]
+        return [draft_merge(warehouse, FILE_CHECKS, counts, _ARRIVAL_DATE, combine, moving_key="object_key")]
 
     parsed = parse_booking_lines(lines, ("UniqueId", "OriginAirportCode", "Segment")).selectExpr(
         "object_key",
@@ -174,7 +188,7 @@ def check_files(
         "OriginAirportCode",
         "UniqueId IS NULL AS no_id",
         f"bigint({segment_count('Segment')}) AS segments",
-        f"date(arrived_at) AS {day}",
+        _ARRIVAL_DATE_COLUMN,
     )
     return start_job(warehouse, "check_files", parsed, draft_batch, interval)
 
@@ -184,7 +198,10 @@ def maintain_summary(
 ) -> StreamingQuery:
     """Publish the exact country summary after each batch. No record is too late, and none counts twice."""
     countries = Countries(airports)
+
+    def draft_batch(batch: DataFrame) -> list[TableVersion]:
+        with cached(batch):
+            return draft_increment(warehouse, batch, countries)
+
     records = booking_records(lines).selectExpr(*BOOKING_FIELDS)
-    return start_job(
-        warehouse, "maintain_summary", records, lambda batch: draft_increment(warehouse, batch, countries), interval
-    )
+    return start_job(warehouse, "maintain_summary", records, draft_batch, interval)

@@ -37,9 +37,11 @@ ODD_SEGMENTS = [
     "[{'DepartureAirportCode': 'LHR'}]",
     '[null, 7, "text", [], {}, "{\\"DepartureAirportCode\\": \\"LHR\\"}", {"ArrivalAirportCode": "JFK"}]',
     '[{"departureairportcode": "LHR", "ArrivalAirportCode": null, "SegmentNumber": 2, "LegNumber": 1.0}]',
-    '[{"DepartureAirportCode": 7, "ArrivalAirportCode": {"a": [true]}, "SegmentNumber": "2147483647", "LegNumber": "-1"}]',
+    '[{"DepartureAirportCode": 7, "ArrivalAirportCode": {"a": [true]}, '
+    '"SegmentNumber": "2147483647", "LegNumber": "-1"}]',
     '[{"DepartureAirportCode": "L\\u0048R", "ArrivalAirportCode": "a\\"b", "NumberOfPassengers": "2147483648"}]',
-    '\n[\n {"NumberOfPassengers": "+02", "SegmentNumber": " 1", "DepartureAirportCode": "MAN", "ArrivalAirportCode": "MAN"}\n]\n',
+    '\n[\n {"NumberOfPassengers": "+02", "SegmentNumber": " 1", '
+    '"DepartureAirportCode": "MAN", "ArrivalAirportCode": "MAN"}\n]\n',
 ]
 # 02:30 on 10 March 2024 does not exist in the time zone of the test session.
 TIME_TEXTS = [
@@ -60,7 +62,15 @@ TIME_TEXTS = [
     "",
     None,
 ]
-BAD_LINES = ["42", "plain text", '{"UniqueId": "a"}{"UniqueId": "b"}', '{"UniqueId": "a"},', '{"UniqueId": "a', "[{}]", "null"]
+BAD_LINES = [
+    "42",
+    "plain text",
+    '{"UniqueId": "a"}{"UniqueId": "b"}',
+    '{"UniqueId": "a"},',
+    '{"UniqueId": "a',
+    "[{}]",
+    "null",
+]
 ARRIVAL = datetime(2024, 3, 10, 2, 30)
 
 
@@ -72,13 +82,18 @@ def _bookings(chance):
     ids = [None, "", "hot"]
     rows = []
     for number in range(9000):
-        unique_id = chance.choice(ids) if chance.random() < 0.1 else "hot" if number % 3 == 0 else f"b{chance.randrange(5000)}"
+        if chance.random() < 0.1:
+            unique_id = chance.choice(ids)
+        else:
+            unique_id = "hot" if number % 3 == 0 else f"b{chance.randrange(5000)}"
         sold_at = datetime(2023, 12, 20, 2, 30) + timedelta(days=chance.randrange(90), milliseconds=chance.randrange(3))
         trip = _trip(chance)
         changes = {
             "TransactionDateUTC": None if chance.random() < 0.02 else sold_at,
             "OneWayOrReturn": chance.choice(["Return", "RETURN", "one way ", "One Way", "?", None]),
-            "Segment": json.dumps(flights(trip, chance.choice(["1", "2", "9", "0", "n/a"]))[:: chance.choice([1, 1, -1])]),
+            "Segment": json.dumps(
+                flights(trip, chance.choice(["1", "2", "9", "0", "n/a"]))[:: chance.choice([1, 1, -1])]
+            ),
         }
         if chance.random() < 0.05:
             changes["Segment"] = chance.choice(ODD_SEGMENTS)
@@ -105,7 +120,9 @@ def _feed(chance):
     rows = []
     for number in range(6):
         items = [_record(chance) for _ in range(60)] + ["", " \t", "{}"] + [record("resent")] * 20
-        rows += feed_rows(f"feed/{number}.json", ARRIVAL + timedelta(hours=12 * number), items + BAD_LINES * (number == 2))
+        rows += feed_rows(
+            f"feed/{number}.json", ARRIVAL + timedelta(hours=12 * number), items + BAD_LINES * (number == 2)
+        )
     return rows + feed_rows("feed/blank.json", ARRIVAL - timedelta(days=1), [""])
 
 
@@ -125,7 +142,8 @@ def _uploads(chance):
     texts = [
         *(json.dumps(records[0]), json.dumps(records[0], indent=2), json.dumps(records), json.dumps(records, indent=2)),
         *(lines, lines + "\n42", lines[:-3], json.dumps(records[0], indent=2) * 2, json.dumps(records) + "\n[]"),
-        *("", " \n", "[]", "{}", "[{}, {}]", "{}\n{}", '[{}, {"x": null}]', "[null]", "[1]", '["{}"]', "[[]]", "null", '"x"'),
+        *("", " \n", "[]", "{}", "[{}, {}]", "{}\n{}", '[{}, {"x": null}]'),
+        *("[null]", "[1]", '["{}"]', "[[]]", "null", '"x"'),
     ]
     bodies = [text.encode() for text in texts] + [b'{"UniqueId": "caf\xe9"}']
     names = ["a.json", "A.json", "_a.json.json", "a.JSON", "a.jsonl"]

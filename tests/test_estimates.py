@@ -31,7 +31,8 @@ def is_close(estimate, exact):
 def test_booking_counts_from_merged_sketches(spark, tables):
     folder, connection = tables
     exact = connection.sql(f"""
-        SELECT OriginCountry, period, count(DISTINCT UniqueId), count(DISTINCT UniqueId) FILTER (JourneyType = 'Domestic'),
+        SELECT OriginCountry, period, count(DISTINCT UniqueId),
+            count(DISTINCT UniqueId) FILTER (JourneyType = 'Domestic'),
             count(DISTINCT UniqueId) FILTER (JourneyType = 'International')
         FROM (
             SELECT *, unnest([coalesce(strftime(TransactionDateUTC, '%Y-%m'), 'unknown'), 'all']) AS period
@@ -63,7 +64,9 @@ def assert_frequent(reported, counts):
 
 def test_frequent_itineraries(spark, tables):
     folder, connection = tables
-    counts = connection.sql("SELECT Itinerary, count(*) FROM bookings WHERE Itinerary IS NOT NULL GROUP BY 1").fetchall()
+    counts = connection.sql(
+        "SELECT Itinerary, count(*) FROM bookings WHERE Itinerary IS NOT NULL GROUP BY 1"
+    ).fetchall()
     assert_frequent(queries.approx_frequent_itineraries(spark, folder).collect(), Counter(dict(counts)))
 
 
@@ -103,9 +106,13 @@ def test_the_forecast_holds_its_own_against_the_recent_mean(spark, tables):
     rows = queries.forecast_daily_bookings(spark, folder).collect()
     countries = {country for country, day in counts if day < start}
     assert {row[:3] for row in rows} == {
-        (country, day, counts.get((country, day), 0)) for country in countries for day in (start + timedelta(n) for n in range(28))
+        (country, day, counts.get((country, day), 0))
+        for country in countries
+        for day in (start + timedelta(n) for n in range(28))
+    }
+    mean = {
+        country: sum(counts.get((country, start - timedelta(n)), 0) for n in range(1, 29)) / 28 for country in countries
     }
-    mean = {country: sum(counts.get((country, start - timedelta(n)), 0) for n in range(1, 29)) / 28 for country in countries}
     error = sum((row.forecast - row.actual) ** 2 for row in rows)
     baseline_error = sum((mean[row.OriginCountry] - row.actual) ** 2 for row in rows)
     assert min(row.forecast for row in rows) >= 0
@@ -115,9 +122,14 @@ def test_the_forecast_holds_its_own_against_the_recent_mean(spark, tables):
 def test_the_forecast_learns_the_week_and_never_sees_the_held_out_days(spark):
     def daily(held_out_factor):
         week = np.array([10, 10, 10, 10, 10, 2, 2])
-        days = [(date(2024, 1, 1) + timedelta(n), int(week[n % 7]) * (held_out_factor if n >= 112 else 1)) for n in range(140)]
+        days = [
+            (date(2024, 1, 1) + timedelta(n), int(week[n % 7]) * (held_out_factor if n >= 112 else 1))
+            for n in range(140)
+        ]
         rows = [(country, day, size * count) for country, size in (("A", 10), (None, 1)) for day, count in days]
-        return table(spark, [*rows, ("new", days[-1][0], 5)], "OriginCountry string, booking_date date, transaction_count bigint")
+        return table(
+            spark, [*rows, ("new", days[-1][0], 5)], "OriginCountry string, booking_date date, transaction_count bigint"
+        )
 
     plain = forecast.forecast_held_out(daily(1))
     errors = forecast.forecast_errors(plain).first()
@@ -129,7 +141,8 @@ def test_inferred_countries_match_the_busiest_neighbour_rule(spark, tables):
     folder, connection = tables
     known = dict(
         connection.sql(
-            "SELECT AirportCode, min(CountryName) FROM airports WHERE AirportCode IS NOT NULL GROUP BY 1 HAVING count(DISTINCT CountryName) = 1"
+            "SELECT AirportCode, min(CountryName) FROM airports WHERE AirportCode IS NOT NULL "
+            "GROUP BY 1 HAVING count(DISTINCT CountryName) = 1"
         ).fetchall()
     )
     training = {code: country for code, country in known.items() if not code.endswith(tuple("ABCDE"))}
@@ -143,16 +156,29 @@ def test_inferred_countries_match_the_busiest_neighbour_rule(spark, tables):
     assert all(row.predicted_country in training.values() and 0 <= row.confidence <= 1 for row in rows)
     held_out = [row for row in rows if row.held_out]
     hits = sum(row.predicted_country == known[row.AirportCode] for row in held_out)
-    busiest = {code: min(((-n, other) for other, n in shared[code].items() if other in training), default=(0, None))[1] for code in shared}
+    busiest = {
+        code: min(((-n, other) for other, n in shared[code].items() if other in training), default=(0, None))[1]
+        for code in shared
+    }
     baseline_hits = sum(training.get(busiest[row.AirportCode]) == known[row.AirportCode] for row in held_out)
     assert hits >= baseline_hits - 0.05 * len(held_out)
 
 
 def test_held_out_countries_never_influence_a_prediction(spark):
-    routes = table(spark, [("AAA", "XXX", 5), ("AAA", "YYY", 1), ("AAA", "BBB", 90), ("BBB", "NEW", 1)], "src string, dst string, weight bigint")
+    routes = table(
+        spark,
+        [("AAA", "XXX", 5), ("AAA", "YYY", 1), ("AAA", "BBB", 90), ("BBB", "NEW", 1)],
+        "src string, dst string, weight bigint",
+    )
 
     def predict(held_out_country):
-        listed = [("XXX", "X", None), ("YYY", "Y", None), ("ZZZ", "Y", None), ("AAA", "X", None), ("BBB", held_out_country, None)]
+        listed = [
+            ("XXX", "X", None),
+            ("YYY", "Y", None),
+            ("ZZZ", "Y", None),
+            ("AAA", "X", None),
+            ("BBB", held_out_country, None),
+        ]
         return airport_countries.infer_countries(routes, table(spark, listed, AIRPORTS_SCHEMA))
 
     predictions = predict("Y")

@@ -54,7 +54,9 @@ JSON_TEXTS = corrupted(JSON_SEEDS, [*'{}[]",:\\ \t\n\'0x-.', "null", '"}', "]}"]
 
 
 def test_only_exactly_one_value_is_json(spark):
-    found = evaluate(spark, JSON_TEXTS, json_text.is_json("t"), f"{json_text.parse_json('t', 'struct<a: string>')} IS NOT NULL")
+    found = evaluate(
+        spark, JSON_TEXTS, json_text.is_json("t"), f"{json_text.parse_json('t', 'struct<a: string>')} IS NOT NULL"
+    )
     parsed = list(map(loads, JSON_TEXTS))
     assert dict(zip(JSON_TEXTS, found)) == {
         value: (result is not None, result is not None and isinstance(result[0], dict))
@@ -63,13 +65,17 @@ def test_only_exactly_one_value_is_json(spark):
 
 
 def test_marked_members_and_elements_keep_their_values_and_types(spark):
-    pairs = f"transform({json_text.members(json_text.mark('t'), strict=True)}, m -> (m.key, {json_text.as_json('m.value')}))"
-    for value, (members, elements) in zip(JSON_TEXTS, evaluate(spark, JSON_TEXTS, pairs, json_text.array_elements("t"))):
+    marked_members = json_text.members(json_text.mark("t"), strict=True)
+    pairs = f"transform({marked_members}, m -> (m.key, {json_text.as_json('m.value')}))"
+    found = evaluate(spark, JSON_TEXTS, pairs, json_text.array_elements("t"))
+    for value, (members, elements) in zip(JSON_TEXTS, found):
         (expected,) = loads(value) or [None]
-        assert (members is not None, elements is not None) == (isinstance(expected, dict), isinstance(expected, list)), value
+        assert (members is not None) == isinstance(expected, dict), value
+        assert (elements is not None) == isinstance(expected, list), value
         if members is not None:
             actual = {key[1:]: json.loads(member or "null") for key, member in members}
-            assert len(actual) == len(members) and json.dumps(actual, sort_keys=True) == json.dumps(expected, sort_keys=True)
+            assert len(actual) == len(members)
+            assert json.dumps(actual, sort_keys=True) == json.dumps(expected, sort_keys=True)
         if elements is not None:
             assert json.dumps([json.loads(element) for element in elements]) == json.dumps(expected)
 
@@ -108,7 +114,8 @@ def read_time(value):
             offset = timedelta(hours=int(zone[1:3]), minutes=int(zone[4:])) if len(zone) > 1 else timedelta()
             if offset > timedelta(hours=18):
                 return None
-            return local + timedelta(milliseconds=int(fraction[1:4].ljust(3, "0"))) + (offset if "-" in zone else -offset)
+            millis = timedelta(milliseconds=int(fraction[1:4].ljust(3, "0")))
+            return local + millis + (offset if "-" in zone else -offset)
     return None
 
 
@@ -130,7 +137,9 @@ def test_time_text_agrees_with_strptime(spark):
 
 
 def test_the_utc_marker_agrees_with_python_patterns(spark):
-    values = corrupted(["a UTC b", "DUTCH", " UTC\t", "UTCUTC x ", "utc", "é"], [*" \t\n\u2003\x1fé_7-𝒜", "UTC", "U"], 3000)
+    values = corrupted(
+        ["a UTC b", "DUTCH", " UTC\t", "UTCUTC x ", "utc", "é"], [*" \t\n\u2003\x1fé_7-𝒜", "UTC", "U"], 3000
+    )
     assert evaluate(spark, values, text.has_utc_word("t"), text.strip_utc("t")) == [
         (bool(re.search(r"\bUTC\b", value)), re.sub(r"\s*UTC\s*", "", value).strip()) for value in values
     ]
@@ -141,12 +150,24 @@ def test_the_utc_marker_agrees_with_python_patterns(spark):
     [
         (
             text.to_int("t"),
-            {"+2": 2, "02": 2, "-2147483648": -(2**31), "2147483648": None, " 2": None, "2\n": None, "1.0": None, "": None}
+            {
+                "+2": 2,
+                "02": 2,
+                "-2147483648": -(2**31),
+                "2147483648": None,
+                " 2": None,
+                "2\n": None,
+                "1.0": None,
+                "": None,
+            }
             | {"٣": None, "+": None, "1e2": None, "0" * 30 + "7": 7, None: None},
         ),
         (text.fold_label("t"), {" one way ": "ONE WAY", "\té": "\té"}),
         (text.is_blank("t"), {"": True, " \t\u3000": True, " x": False}),
-        (text.table_name("t"), {key: table_name_of(key) for key in ("a/Fares.json.json", "É.json", "a.json/b", ".json")}),
+        (
+            text.table_name("t"),
+            {key: table_name_of(key) for key in ("a/Fares.json.json", "É.json", "a.json/b", ".json")},
+        ),
     ],
 )
 def test_text_functions(spark, expression, cases):
@@ -156,7 +177,13 @@ def test_text_functions(spark, expression, cases):
 def test_time_arithmetic_ignores_the_session_zone(spark):
     time = "CAST(t AS timestamp_ntz)"
     since = time_text.millis_between("TIMESTAMP_NTZ '2024-03-10 02:30:00.0005'", time)
-    found = evaluate(spark, ["2024-03-10 02:30:00", "2024-03-10 03:30:01"], time_text.hour_of(time), time_text.month_label(time), since)
+    found = evaluate(
+        spark,
+        ["2024-03-10 02:30:00", "2024-03-10 03:30:01"],
+        time_text.hour_of(time),
+        time_text.month_label(time),
+        since,
+    )
     assert found == [(datetime(2024, 3, 10, 2), "2024-03", -1), (datetime(2024, 3, 10, 3), "2024-03", 3_600_999)]
 
 

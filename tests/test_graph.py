@@ -40,7 +40,9 @@ def exact_page_rank(edges):
     for src, dst, weight in edges:
         moves[place[dst], place[src]] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores))
 
 
@@ -71,9 +73,14 @@ def test_page_rank(edges):
 
 def test_airport_importance_on_the_booked_routes(spark, data_dir):
     routes = duckdb_over(data_dir).sql(expected_sql.statement("booked_routes")).select("src, dst, distinct_flights")
-    assert dict(queries.airport_importance(spark, data_dir).collect()) == pytest.approx(exact_page_rank(routes.fetchall()), rel=0.001)
+    assert dict(queries.airport_importance(spark, data_dir).collect()) == pytest.approx(
+        exact_page_rank(routes.fetchall()), rel=0.001
+    )
 
 
 def test_an_empty_graph_gives_empty_results(edges):
     nothing = edges.limit(0)
-    assert all(rows.isEmpty() for rows in (graph.connected_components(nothing), graph.shortest_hops(nothing, "a"), graph.page_rank(nothing)))
+    assert all(
+        rows.isEmpty()
+        for rows in (graph.connected_components(nothing), graph.shortest_hops(nothing, "a"), graph.page_rank(nothing))
+    )

@@ -31,7 +31,11 @@ from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, MissingColumnsError
 from tripmart.sources.json_lines import booking_records
 
 JANUARY = datetime(2024, 1, 15)
-HISTORY = [booking("a", "LHR-MAN", TransactionDateUTC=JANUARY), booking("b", "LHR-JFK-LHR"), booking("c", TransactionDateUTC=None)]
+HISTORY = [
+    booking("a", "LHR-MAN", TransactionDateUTC=JANUARY),
+    booking("b", "LHR-JFK-LHR"),
+    booking("c", TransactionDateUTC=None),
+]
 
 
 @pytest.fixture
@@ -77,10 +81,14 @@ def test_models_are_published_together_and_only_if_all_checks_pass(spark, wareho
 def test_the_quarantine_keeps_offending_rows_with_their_check(spark, warehouse, history):
     bookings = history.union(table(spark, [booking(None)], BOOKINGS_SCHEMA))
     airports = table(spark, [*AIRPORTS, AIRPORTS[1], (None, "Nowhere", None)], AIRPORTS_SCHEMA)
-    assert rows_of(refresh.refresh_with_quarantine(warehouse, bookings, airports)) == {("United Kingdom", 3, 0, 3, 1.5): 1}
+    assert rows_of(refresh.refresh_with_quarantine(warehouse, bookings, airports)) == {
+        ("United Kingdom", 3, 0, 3, 1.5): 1,
+    }
     set_aside = warehouse.read(refresh.QUARANTINED_AIRPORTS).select("AirportCode", "failed_check")
     assert rows_of(set_aside) == {("MAN", "unique"): 2, (None, "not_null"): 1}
-    assert rows_of(warehouse.read(refresh.QUARANTINED_SEGMENTS).select("UniqueId", "failed_check")) == {(None, "not_null"): 1}
+    assert rows_of(warehouse.read(refresh.QUARANTINED_SEGMENTS).select("UniqueId", "failed_check")) == {
+        (None, "not_null"): 1,
+    }
 
 
 def test_from_files_to_the_summary_on_the_command_line(warehouse, tmp_path, capsys):
@@ -141,14 +149,19 @@ def test_upsert_moves_amended_bookings_and_leaves_other_months(spark, warehouse,
         ("c", "LHR-JFK", "kept"): 2,
     }
     assert len(set(stored.folders) - set(warehouse.current(RAW_BOOKINGS).folders)) == 1
-    assert rows_of(warehouse.read(upsert.SET_ASIDE).select("line_no", "reason")) == {(4, "no_id"): 1, (5, "bad_line"): 1}
+    assert rows_of(warehouse.read(upsert.SET_ASIDE).select("line_no", "reason")) == {
+        (4, "no_id"): 1,
+        (5, "bad_line"): 1,
+    }
     assert rows_of(upsert.upsert_bookings(warehouse, feed).drop("action")) == rows_of(merged.drop("action"))
 
 
 def test_late_bookings_rewrite_only_their_months_and_only_once(spark, warehouse, history, monkeypatch):
     month_partitions.store_segments(warehouse, history)
     folders = set(warehouse.current(month_partitions.SEGMENTS_BY_MONTH).folders)
-    lines = feed_rows("f.json", datetime(2024, 4, 1), [record("x"), record("x"), record("y", TransactionDateUTC="2024-04-02")])
+    lines = feed_rows(
+        "f.json", datetime(2024, 4, 1), [record("x"), record("x"), record("y", TransactionDateUTC="2024-04-02")]
+    )
     with stop_before_publishing(monkeypatch):
         month_partitions.add_late_bookings(warehouse, feed_table(spark, lines))
     month_partitions.add_late_bookings(warehouse, feed_table(spark, lines[:1]))
@@ -165,7 +178,9 @@ def test_late_bookings_rewrite_only_their_months_and_only_once(spark, warehouse,
 
 
 def test_increments_equal_a_full_rebuild_across_a_stop(spark, warehouse, history, airports, monkeypatch):
-    first_day = feed_rows("1.json", datetime(2024, 4, 1), [record("b", "LHR-JFK-LHR"), record("a", "CDG-JFK-MAN"), record(None)])
+    first_day = feed_rows(
+        "1.json", datetime(2024, 4, 1), [record("b", "LHR-JFK-LHR"), record("a", "CDG-JFK-MAN"), record(None)]
+    )
     second_day = feed_rows("2.json", datetime(2024, 4, 2), [record(None, "JFK-CDG"), record("a", "CDG-JFK-MAN"), "bad"])
     feed = feed_table(spark, first_day + second_day)
     incremental_summary.refresh_incrementally(warehouse, history, feed_table(spark, first_day[:2]), airports)

@@ -13,8 +13,15 @@ from tripmart.sources.bucket import Bucket
 
 FARES = [
     {"id": 1, "price": {"net": {"eur": 1.5}}, "tags": [1, None], "at": "2024-03-01T10:00:00+02:00", "open": True},
-    {"id": None, "price": {"net": {"eur": float("nan")}}, "tags": None, "at": "2024-03-01 10:00:00.123999 UTC", "open": False},
+    {
+        "id": None,
+        "price": {"net": {"eur": float("nan")}},
+        "tags": None,
+        "at": "2024-03-01 10:00:00.123999 UTC",
+        "open": False,
+    },
 ]
+FARE_TYPE = "struct<id:bigint,price_net_eur:double,tags:string,at:timestamp_ntz,open:tinyint>"
 FARE_ROWS = {
     (1, 1.5, "[1,null]", datetime(2024, 3, 1, 8), 1): 1,
     (None, None, None, datetime(2024, 3, 1, 10, 0, 0, 123000), 0): 1,
@@ -45,7 +52,7 @@ def test_every_layout_and_name_loads_the_same_table(warehouse, tmp_path, monkeyp
     assert warehouse.tables() == ["raw._hidden", "raw.array", "raw.in%20dented {é}+", "raw.lines", "raw.parts"]
     for name in warehouse.tables():
         loaded = warehouse.read(name)
-        assert loaded.schema.simpleString() == "struct<id:bigint,price_net_eur:double,tags:string,at:timestamp_ntz,open:tinyint>"
+        assert loaded.schema.simpleString() == FARE_TYPE
         assert rows_of(loaded) == FARE_ROWS
 
 
@@ -86,7 +93,11 @@ def test_a_file_split_among_tasks_is_sampled_in_file_order(spark, warehouse, tmp
 
     def line(n):
         late = None if n < 9000 else "2024-01-02" if n < 9081 else "later"
-        return {"at80": "2024-01-02" if n < 80 or n >= 100 else "no", "at81": "2024-01-02" if n < 81 else "no", "late": late}
+        return {
+            "at80": "2024-01-02" if n < 80 or n >= 100 else "no",
+            "at81": "2024-01-02" if n < 81 else "no",
+            "late": late,
+        }
 
     write_file(tmp_path / "in/big.json", as_content([line(n) for n in range(12_000)]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "60000"}):
@@ -140,7 +151,10 @@ def test_many_small_files_are_read_from_a_folder(spark, warehouse, tmp_path):
         ("a/_two.json", 1, "2", SOLD_AT),
         ("a/_two.json", 2, "3", SOLD_AT),
     }
-    assert set(rows_of(warehouse.read(load_sources.REFUSED_UPLOADS))) == {("empty.json", "empty"), ("bad.json", "invalid_json")}
+    assert set(rows_of(warehouse.read(load_sources.REFUSED_UPLOADS))) == {
+        ("empty.json", "empty"),
+        ("bad.json", "invalid_json"),
+    }
     assert uploads.list_sources(files).count() == 4
 
 
@@ -153,7 +167,10 @@ def test_a_bad_line_rejects_its_whole_booking_file(warehouse, tmp_path):
         load = load_sources.load_bookings(warehouse, str(tmp_path / "in"))
         stored = warehouse.read(load_sources.RAW_BOOKINGS)
         assert load.rows == 4 and rows_of(stored.select("UniqueId")) == {("a",): 2, ("b",): 1, ("e",): 1}
-        assert set(rows_of(load.rejected_files.select("object_key", "bad_lines"))) == {("day 2/2.json", 1), ("4.json", 1)}
+        assert set(rows_of(load.rejected_files.select("object_key", "bad_lines"))) == {
+            ("day 2/2.json", 1),
+            ("4.json", 1),
+        }
     assert json.loads(stored.first().Segment) == record("a")["Segment"]
 
     write_file(tmp_path / "later/1.json", ["42"])

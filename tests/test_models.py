@@ -91,8 +91,16 @@ def test_summary_at_both_grains(enriched):
 @pytest.mark.parametrize(
     ("question", "grain", "expected"),
     [
-        (questions.origin_country_ranking, "segment", [("United Kingdom", 7), ("France", 1), ("United States", 1), (None, 1)]),
-        (questions.origin_country_ranking, "booking", [("United Kingdom", 3), ("France", 1), (None, 1), ("United States", 0)]),
+        (
+            questions.origin_country_ranking,
+            "segment",
+            [("United Kingdom", 7), ("France", 1), ("United States", 1), (None, 1)],
+        ),
+        (
+            questions.origin_country_ranking,
+            "booking",
+            [("United Kingdom", 3), ("France", 1), (None, 1), ("United States", 0)],
+        ),
         (questions.journey_type_split, "segment", [("Domestic", 1), ("International", 9)]),
         (questions.journey_type_split, "booking", [("Domestic", 1), ("International", 4)]),
         (questions.segment_count_distribution, "segment", [(1, 4), (2, 2), (3, 4)]),
@@ -155,7 +163,8 @@ def test_hot_ids_cause_no_second_parse_or_shuffle_of_any_booking(spark, data_dir
 
 def test_the_null_check_reads_only_bookings_without_an_id(spark, data_dir):
     bookings, _ = read_raw_tables(spark, data_dir)
-    assert "PushedFilters: [IsNull(UniqueId)]" in plan_of(checks.not_null_violations(stage_segments(bookings), "UniqueId"))
+    violations = checks.not_null_violations(stage_segments(bookings), "UniqueId")
+    assert "PushedFilters: [IsNull(UniqueId)]" in plan_of(violations)
 
 
 def test_a_booking_gets_the_countries_in_force_at_its_time(spark):

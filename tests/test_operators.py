@@ -43,7 +43,11 @@ def test_detection_needs_more_than_eighty_percent_of_one_shape(spark):
         half = "2024-01-02" if n % 2 else "01/02/2024"
         return n, "2024-01-02" if n < 80 or n >= 100 else "", "2024-01-02" if n < 81 else "", half, "2024/01/02", None
 
-    texts = table(spark, [row(n) for n in reversed(range(300))], "n int, at80 string, at81 string, half string, ymd string, none string")
+    texts = table(
+        spark,
+        [row(n) for n in reversed(range(300))],
+        "n int, at80 string, at81 string, half string, ymd string, none string",
+    )
     assert set(rows_of(timestamps.detect_datetime_columns(texts, "n"))) == {
         ("at80", 100, 80, False),
         ("at81", 100, 81, True),
@@ -54,7 +58,8 @@ def test_detection_needs_more_than_eighty_percent_of_one_shape(spark):
 
 @pytest.mark.parametrize("head", [None, "false", "id < 150", "true"])
 def test_the_head_never_changes_the_first_values(spark, head):
-    texts = spark.range(5000).selectExpr("id", "string(id) AS dense", "if(id % 40 = 0, 'x', NULL) AS sparse").repartition(3)
+    numbers = spark.range(5000).repartition(3)
+    texts = numbers.selectExpr("id", "string(id) AS dense", "if(id % 40 = 0, 'x', NULL) AS sparse")
     assert set(rows_of(timestamps.first_non_null(texts, "id", head=head and texts.where(head)))) == {
         *(("dense", n + 1, n, str(n)) for n in range(100)),
         *(("sparse", n + 1, 40 * n, "x") for n in range(100)),
@@ -71,7 +76,9 @@ def test_all_steps_together_give_a_flat_typed_table(spark, data_dir):
 
 
 def lines_of(spark, *records):
-    return table(spark, [("f", r if isinstance(r, str) else json.dumps(r)) for r in records], "object_key string, line string")
+    return table(
+        spark, [("f", r if isinstance(r, str) else json.dumps(r)) for r in records], "object_key string, line string"
+    )
 
 
 def test_inference_follows_objects_to_any_depth(spark):
@@ -84,7 +91,11 @@ def test_inference_follows_objects_to_any_depth(spark):
 
 def test_inference_takes_the_last_of_a_repeated_key_and_keeps_file_order(spark):
     schema = infer_schemas(lines_of(spark, '{"z": 1e3, "a": "x", "a": 2, "m": -Infinity}'))["f"]
-    assert [(c.name, c.data_type, c.non_null) for c in schema.columns] == [("z", "double", 1), ("a", "bigint", 1), ("m", "double", 1)]
+    assert [(c.name, c.data_type, c.non_null) for c in schema.columns] == [
+        ("z", "double", 1),
+        ("a", "bigint", 1),
+        ("m", "double", 1),
+    ]
 
 
 def test_inner_keys_stand_in_their_objects_place_and_may_hold_any_character(spark):
@@ -104,7 +115,9 @@ def test_stored_names_differ_in_more_than_case():
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    return spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key", "id")
+    return spark.range(60_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id) END AS key", "id"
+    )
 
 
 def test_hot_keys_are_found_null_included(skewed):

@@ -29,7 +29,7 @@ def test_every_column_of_the_sources_and_models_is_described(spark, data_dir):
 
 def test_bins_are_exact_at_the_extremes_of_each_type(spark):
     extremes = spark.sql(
-        f"SELECT * FROM VALUES ({-(2**63)}L, 0D, 7), (-1L, 1D, 7), ({2**63 - 1}L, double('NaN'), NULL) AS t(whole, real, same)"
+        f"VALUES ({-(2**63)}L, 0D, 7), (-1L, 1D, 7), ({2**63 - 1}L, double('NaN'), NULL) AS t(whole, real, same)"
     )
     assert set(rows_of(feeds.dashboard_feeds(extremes))) == {
         *(("whole", "bin", bucket, 1) for bucket in "049"),
@@ -55,7 +55,9 @@ def test_charts_are_chosen_by_the_role_of_each_column(spark):
         "string(id % 12) AS shop",
         "id % 4 AS seats",
     )
-    charts = {title: points for (_, title), points in charts_of(auto_dashboard.compose_dashboards({"m": model})).items()}
+    charts = {
+        title: points for (_, title), points in charts_of(auto_dashboard.compose_dashboards({"m": model})).items()
+    }
     assert list(charts) == [
         *("Rows", "Rows per day of sold_at", "Rows by channel", "Rows by shop"),
         *("Distribution of seats", "Mean seats by channel"),

@@ -77,7 +77,9 @@ def test_json_files_are_followed_in_a_landing_folder(warehouse, tmp_path):
         os.utime(tmp_path / "in" / key, (arrival, arrival))
 
     def run(job):
-        return cli.main(["stream", job, str(tmp_path / "in"), "--warehouse", warehouse.root, "--database", warehouse.database])
+        return cli.main(
+            ["stream", job, str(tmp_path / "in"), "--warehouse", warehouse.root, "--database", warehouse.database]
+        )
 
     arrive("day 1/a.json", [record("a"), "", "not json", record("old", TransactionDateUTC="2024-03-01 08:59:59")])
     run("ingest")
@@ -92,7 +94,9 @@ def test_json_files_are_followed_in_a_landing_folder(warehouse, tmp_path):
     assert rows_of(warehouse.read(jobs.BAD_LINES)) == {("day 1/a.json", 3, datetime(2024, 3, 2, 9), "not json"): 1}
 
     run("hourly")
-    assert rows_of(warehouse.read(jobs.HOURLY_BOOKINGS).drop("sale_date")) == {(datetime(2024, 3, 1, 10), "LHR", 1, 0): 1}
+    assert rows_of(warehouse.read(jobs.HOURLY_BOOKINGS).drop("sale_date")) == {
+        (datetime(2024, 3, 1, 10), "LHR", 1, 0): 1,
+    }
     assert rows_of(warehouse.read(jobs.UNCOUNTED_RECORDS).select("reason")) == {("too_late",): 1, ("no_time",): 1}
 
 

@@ -66,7 +66,8 @@ def test_compacting_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by
     before = warehouse.read("raw.t")
     compact(warehouse, "raw.t")
     after = warehouse.read("raw.t")
-    assert rows_of(after) == rows_of(before) == rows_of(spark.table(warehouse.catalog_name("raw.t")).select(after.columns))
+    in_catalog = spark.table(warehouse.catalog_name("raw.t")).select(after.columns)
+    assert rows_of(after) == rows_of(before) == rows_of(in_catalog)
     assert len(after.inputFiles()) == files and len(set(after.inputFiles()) & set(before.inputFiles())) == untouched
 
 

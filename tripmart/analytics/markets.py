@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.text import fold_label
 from tripmart.models.enriched import Countries
-from tripmart.models.staging import explode_segments, stage_airports, staged_bookings
+from tripmart.models.staging import PASSENGERS, explode_segments, stage_airports, staged_bookings
 from tripmart.models.versions import HAS_ID
 from tripmart.operators.skew import Lookup
 
@@ -20,16 +20,12 @@ PARTY_PERCENTILES = (50, 90, 99)
 
 def country_pair_flows(enriched: DataFrame) -> DataFrame:
     """Bookings and passenger flights per origin and destination country, with each pair's share of its origin."""
-    return (
-        enriched.groupBy("OriginCountry", "DestinationCountry")
-        .agg(
-            F.expr("count(DISTINCT UniqueId) AS transaction_count"),
-            F.expr("sum(if(NumberOfPassengers >= 1, NumberOfPassengers, 0)) AS passenger_segments"),
-        )
-        .selectExpr(
-            "*", "try_divide(transaction_count, sum(transaction_count) OVER (PARTITION BY OriginCountry)) AS share_of_origin"
-        )
+    flows = enriched.groupBy("OriginCountry", "DestinationCountry").agg(
+        F.expr("count(DISTINCT UniqueId) AS transaction_count"),
+        F.expr(f"sum({PASSENGERS}) AS passenger_segments"),
     )
+    from_origin = "sum(transaction_count) OVER (PARTITION BY OriginCountry)"
+    return flows.selectExpr("*", f"try_divide(transaction_count, {from_origin}) AS share_of_origin")
 
 
 def region_rollup(bookings: DataFrame, airports: DataFrame) -> DataFrame:
@@ -60,7 +56,8 @@ def top_routes(bookings: DataFrame, airports: DataFrame, per_country: int = 5) -
         .agg(F.expr("count(DISTINCT UniqueId) AS transaction_count"))
     )
     rank = f"row_number() OVER (PARTITION BY OriginCountry ORDER BY transaction_count DESC, {', '.join(route)})"
-    ranked = Countries(airports).add_origin(counts).selectExpr("OriginCountry", f"{rank} AS route_rank", *counts.columns)
+    located = Countries(airports).add_origin(counts)
+    ranked = located.selectExpr("OriginCountry", f"{rank} AS route_rank", *counts.columns)
     return ranked.where(f"route_rank <= {per_country}")
 
 
@@ -72,7 +69,7 @@ def trip_type_mix(located_bookings: DataFrame) -> DataFrame:
         "unknown_type": "coalesce(label, '') NOT IN ('ONE WAY', 'RETURN')",
     }
     return (
-        located_bookings.selectExpr("OriginCountry", "JourneyType", "UniqueId", f"{fold_label('OneWayOrReturn')} AS label")
+        located_bookings.withColumn("label", F.expr(fold_label("OneWayOrReturn")))
         .groupBy("OriginCountry", "JourneyType", "UniqueId")
         .agg(*(F.expr(f"bool_or({test}) AS {kind}") for kind, test in kinds.items()))
         .groupBy("OriginCountry", "JourneyType")

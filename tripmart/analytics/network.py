@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.enriched import distinct_segments
-from tripmart.models.staging import explode_segments
+from tripmart.models.staging import PASSENGERS, explode_segments
 from tripmart.models.versions import HAS_ID
 from tripmart.operators import graph
 from tripmart.schemas import SEGMENT_CODE_FIELDS
@@ -31,7 +31,7 @@ def airport_traffic(bookings: DataFrame) -> DataFrame:
     per_route = (
         distinct_segments(bookings)
         .groupBy(F.expr("DepartureAirportCode AS src"), F.expr("ArrivalAirportCode AS dst"))
-        .agg(F.expr("count(*) AS flights"), F.expr("sum(if(NumberOfPassengers >= 1, NumberOfPassengers, 0)) AS passengers"))
+        .agg(F.expr("count(*) AS flights"), F.expr(f"sum({PASSENGERS}) AS passengers"))
     )
     return (
         per_route.selectExpr("*", "stack(2, src, true, dst, false) AS (AirportCode, departs)")

@@ -108,7 +108,8 @@ def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated bookings per origin country, by month and for all time, from stored monthly sketches."""
     located = located_bookings(*read_raw_tables(spark, data_dir))
-    return estimates.summary_from_sketches(estimates.store_monthly_sketches(Warehouse.scratch(spark, "sketches"), located))
+    sketches = estimates.store_monthly_sketches(Warehouse.scratch(spark, "sketches"), located)
+    return estimates.summary_from_sketches(sketches)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

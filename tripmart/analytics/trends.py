@@ -15,7 +15,7 @@ ALERT_FACTOR = 2
 
 
 def monthly_journey_trend(located_bookings: DataFrame) -> DataFrame:
-    """Bookings per origin country, journey type and month, with growth on the calendar month before and a running total."""
+    """Bookings per origin country, journey type and month, with growth on the month before and a running total."""
     series = "PARTITION BY OriginCountry, JourneyType ORDER BY booking_month"
     follows = f"lag(booking_month) OVER ({series}) = add_months(booking_month, -1)"
     counts = (
@@ -23,7 +23,8 @@ def monthly_journey_trend(located_bookings: DataFrame) -> DataFrame:
         .groupBy("OriginCountry", "JourneyType", F.expr(f"{month_of('TransactionDateUTC')} AS booking_month"))
         .agg(F.expr("count(DISTINCT UniqueId) AS transaction_count"))
     )
-    return counts.selectExpr("*", f"if({follows}, lag(transaction_count) OVER ({series}), 0) AS previous_count").selectExpr(
+    previous = f"if({follows}, lag(transaction_count) OVER ({series}), 0) AS previous_count"
+    return counts.selectExpr("*", previous).selectExpr(
         "*",
         "try_divide(transaction_count, previous_count) - 1 AS growth",
         f"sum(transaction_count) OVER ({series}) AS running_count",
@@ -45,12 +46,17 @@ def volume_alerts(daily: DataFrame) -> DataFrame:
     """Flag the days of :func:`daily_bookings` with over twice, or under half, the mean of the four weeks before."""
     series = "PARTITION BY OriginCountry ORDER BY unix_date(booking_date)"
     trailing = f"sum(transaction_count) OVER ({series} RANGE BETWEEN {TRAILING_DAYS} PRECEDING AND 1 PRECEDING)"
+    is_spike = f"transaction_count >= {ALERT_MIN_BOOKINGS} AND transaction_count > {ALERT_FACTOR} * trailing_mean"
+    is_drop = f"trailing_mean >= {ALERT_MIN_BOOKINGS} AND {ALERT_FACTOR} * transaction_count < trailing_mean"
     alert = f"""CASE
         WHEN datediff(booking_date, first_date) < {TRAILING_DAYS} THEN 'none'
-        WHEN transaction_count >= {ALERT_MIN_BOOKINGS} AND transaction_count > {ALERT_FACTOR} * trailing_mean THEN 'spike'
-        WHEN trailing_mean >= {ALERT_MIN_BOOKINGS} AND {ALERT_FACTOR} * transaction_count < trailing_mean THEN 'drop'
+        WHEN {is_spike} THEN 'spike'
+        WHEN {is_drop} THEN 'drop'
         ELSE 'none'
     END"""
-    return daily.selectExpr(
-        "*", f"coalesce({trailing}, 0) / {TRAILING_DAYS} AS trailing_mean", f"min(booking_date) OVER ({series}) AS first_date"
-    ).selectExpr(*daily.columns, "trailing_mean", f"{alert} AS alert")
+    with_history = daily.selectExpr(
+        "*",
+        f"coalesce({trailing}, 0) / {TRAILING_DAYS} AS trailing_mean",
+        f"min(booking_date) OVER ({series}) AS first_date",
+    )
+    return with_history.selectExpr(*daily.columns, "trailing_mean", f"{alert} AS alert")

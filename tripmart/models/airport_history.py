@@ -36,7 +36,8 @@ def add_journey_as_of(bookings: DataFrame, history: DataFrame, time: str) -> Dat
     """
     versions = F.expr("collect_list(struct(CountryName, valid_from, valid_to)) AS versions")
     lookup = Lookup(checkpoint(history.groupBy("AirportCode").agg(versions)))
-    in_force = f"filter(versions, version -> version.valid_from <= {time} AND coalesce({time} < version.valid_to, true))"
+    holds = f"version.valid_from <= {time} AND coalesce({time} < version.valid_to, true)"
+    in_force = f"filter(versions, version -> {holds})"
 
     def add_country(rows: DataFrame, code: str, country: str) -> DataFrame:
         joined = lookup.join(rows, code, ["versions"])

@@ -17,7 +17,7 @@ JOURNEY_TYPE = "if(OriginCountry = DestinationCountry, 'Domestic', 'Internationa
 
 
 def add_journey(rows: DataFrame, add_country: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
-    """Add OriginCountry, DestinationCountry and JourneyType, using ``add_country(rows, code, country)`` for each end."""
+    """Add OriginCountry and DestinationCountry with ``add_country(rows, code, country)``, and the JourneyType."""
     from_origin = add_country(rows, "OriginAirportCode", "OriginCountry")
     located = add_country(from_origin, "DestinationAirportCode", "DestinationCountry")
     return located.selectExpr("*", f"{JOURNEY_TYPE} AS JourneyType")

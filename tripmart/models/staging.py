@@ -22,6 +22,9 @@ BOOKING_HEADER = (
 SEGMENT_COLUMNS = BOOKING_HEADER + SEGMENT_FIELDS
 BOOKING_MONTH = "booking_month"
 
+# What a segment adds to a sum of passengers. Unreadable and impossible numbers add nothing.
+PASSENGERS = "if(NumberOfPassengers >= 1, NumberOfPassengers, 0)"
+
 
 def stage_airports(airports: DataFrame) -> DataFrame:
     """The three declared airport columns, uncleaned, so that the key checks see what the source holds."""

@@ -82,7 +82,8 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
         "node", "0 AS hops", "string(NULL) AS previous", "true AS is_new"
     )
     sends = F.expr("node = src AND (is_new OR NOT moves)")
-    best = F.expr("min(struct(hops + int(moves) AS hops, if(moves, node, previous) AS previous, moves AS is_new)) AS best")
+    offer = "struct(hops + int(moves) AS hops, if(moves, node, previous) AS previous, moves AS is_new)"
+    best = F.expr(f"min({offer}) AS best")
     while True:
         for _ in range(_HOPS_PER_CHECKPOINT):
             reached = reached.join(moves, sends).groupBy("dst").agg(best).selectExpr("dst AS node", "best.*")
@@ -106,11 +107,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     shares = edges.join(place.lookup(totals), "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
     shares = place.lookup(checkpoint(shares.union(nodes.selectExpr("node", "node", "double(NULL)"))))
     receiver = F.expr("dst AS src")
-    masses = F.expr("1 + coalesce(sum(mass * share), 0) AS mass"), F.expr("sum(if(share IS NULL, mass, 0)) AS last_mass")
+    new_mass = F.expr("1 + coalesce(sum(mass * share), 0) AS mass")
+    last_mass = F.expr("sum(if(share IS NULL, mass, 0)) AS last_mass")
     state = nodes.selectExpr("node AS src", f"{1 / (1 - damping)}D AS mass")
     while True:
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
-            state = state.join(shares, "src").groupBy(receiver).agg(*masses)
+            state = state.join(shares, "src").groupBy(receiver).agg(new_mass, last_mass)
         state = place.state(checkpoint(state))
         change, total = state.selectExpr("max(abs(mass - last_mass))", "sum(mass)").first()
         if total is None or change <= tolerance / (2 + tolerance):

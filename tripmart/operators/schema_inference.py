@@ -176,7 +176,7 @@ def describe_schemas(spark: SparkSession, schemas: dict[str, FileSchema]) -> Dat
 def project_records(
     lines: DataFrame, columns: Sequence[InferredColumn], names: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The non-blank ``lines``, which must be records, as the columns ``keep`` and typed ``columns`` called ``names``."""
+    """The non-blank ``lines``, all records, as the columns ``keep`` and typed ``columns`` called ``names``."""
     tree: dict = {}
     places = []
     for column in columns:
@@ -187,7 +187,8 @@ def project_records(
         places.append(place)
     marked = any(column.needs_marks for column in columns)
     by_key = _struct_type(tree, lambda _, key: json_text.mark_key(key) if marked else key).json()
-    parsed = f"from_json({json_text.mark('line') if marked else 'line'}, {literal(by_key)}, {json_text.parse_options()})"
+    text = json_text.mark("line") if marked else "line"
+    parsed = f"from_json({text}, {literal(by_key)}, {json_text.parse_options()})"
     # Fields are addressed by place, because Spark cannot address two keys that differ only in case.
     record = f"CAST({parsed} AS {_struct_type(tree, lambda place, _: f'f{place}').simpleString()})"
     records = lines.where(f"NOT {is_blank('line')}").selectExpr(*keep, f"{record} AS record")

@@ -25,6 +25,11 @@ def slot_of(data_type: T.DataType) -> str:
     return "text"
 
 
+def in_slot(value: str, own_slot: str, slots: Mapping[str, str] = SLOTS) -> str:
+    """One SQL expression per slot, joined by commas: ``value`` in its own slot and a typed null in the others."""
+    return ", ".join(f"CAST({value if slot == own_slot else 'NULL'} AS {to})" for slot, to in slots.items())
+
+
 def value_counts(table: DataFrame, expressions: Mapping[str, str] | None = None) -> DataFrame:
     """``column_name``, the value in the one of ``SLOTS`` that fits its type, and its ``row_count``.
 
@@ -35,8 +40,7 @@ def value_counts(table: DataFrame, expressions: Mapping[str, str] | None = None)
     cells = []
     for field in table.schema:
         value = (expressions or {}).get(field.name, identifier(field.name))
-        slots = (f"CAST({value if slot == slot_of(field.dataType) else 'NULL'} AS {to})" for slot, to in SLOTS.items())
-        cells.append(f"{literal(field.name)}, {', '.join(slots)}")
+        cells.append(f"{literal(field.name)}, {in_slot(value, slot_of(field.dataType))}")
     return (
         table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, {', '.join(SLOTS)})")
         .groupBy("column_name", *SLOTS)

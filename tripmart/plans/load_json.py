@@ -24,6 +24,7 @@ from tripmart.operators.schema_inference import (
     project_records,
     storable_names,
 )
+from tripmart.operators.value_counts import in_slot
 from tripmart.sources.bucket import HEAD_LINES, Bucket, BucketObject, Records, table_name_of
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
@@ -161,8 +162,7 @@ def _cells(table: DataFrame, outcome: FileLoad) -> DataFrame:
     for name, column in outcome.columns.items():
         data_type = "timestamp_ntz" if name in outcome.converted else column.data_type
         own_slot = "json_value" if column.has_arrays else _SLOT_OF_TYPE[data_type]
-        values = (f"CAST({identifier(name) if slot == own_slot else 'NULL'} AS {to})" for slot, to in _CELL_SLOTS.items())
-        cells.append(f"{literal(column.name)}, '{data_type}', {', '.join(values)}")
+        cells.append(f"{literal(column.name)}, '{data_type}', {in_slot(identifier(name), own_slot, _CELL_SLOTS)}")
     return table.selectExpr(
         f"{literal(outcome.object_key)} AS object_key",
         f"{LINE_NUMBER_COLUMN} AS line_no",

@@ -8,7 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.schema_inference import FileSchema, InferredColumn, infer_schemas, project_records, storable_names
+from tripmart.operators.schema_inference import (
+    FileSchema,
+    InferredColumn,
+    infer_schemas,
+    project_records,
+    storable_names,
+)
 from tripmart.operators.skew import Lookup
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS
 from tripmart.session import materialize
@@ -92,7 +98,8 @@ def load_airports(warehouse: Warehouse, folder: str) -> dict[str, str]:
         if schema.columns:
             rows = _airport_rows(bucket.lines([upload]), [column.name for column in schema.columns])
             warehouse.publish(warehouse.draft(RAW_AIRPORTS, rows), progress={_AIRPORT_JOB: upload.key})
-        logger.info("Airport upload %s: %s (%s)", upload.key, outcomes[upload.key], schema.flaw or f"{schema.records} rows")
+        detail = schema.flaw or f"{schema.records} rows"
+        logger.info("Airport upload %s: %s (%s)", upload.key, outcomes[upload.key], detail)
     if warehouse.current(RAW_AIRPORTS) is None:
         warehouse.replace(RAW_AIRPORTS, _airport_rows(bucket.lines([]), []))
     return outcomes

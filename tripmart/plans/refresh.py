@@ -79,9 +79,10 @@ def refresh_with_quarantine(warehouse: Warehouse, bookings: DataFrame, airports:
     Bookings from or to an airport that was set aside stay, with an unknown country.
     """
     staging = views.staging_models(bookings, airports)
+    quarantines = {views.STAGED_SEGMENTS: QUARANTINED_SEGMENTS, views.STAGED_AIRPORTS: QUARANTINED_AIRPORTS}
     set_aside = [
         warehouse.draft(table, checks.failing_rows(staging[model], checks.checks_of(model)))
-        for model, table in ((views.STAGED_SEGMENTS, QUARANTINED_SEGMENTS), (views.STAGED_AIRPORTS, QUARANTINED_AIRPORTS))
+        for model, table in quarantines.items()
     ]
     # The segments' only check is on a column of the booking, so it can be applied before they are unnested.
     sound_bookings = checks.passing_rows(bookings, checks.checks_of(views.STAGED_SEGMENTS))

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import json_text
 from tripmart.functions.text import fold_label, to_int
-from tripmart.functions.time_text import month_of
 from tripmart.models.enriched import located_segments
-from tripmart.models.staging import has_segments, segment_count, segment_field, segment_list
+from tripmart.models.staging import (
+    BOOKING_MONTH,
+    has_segments,
+    segment_count,
+    segment_field,
+    segment_list,
+    with_booking_month,
+)
 from tripmart.operators.skew import Lookup
 from tripmart.schemas import BOOKING_FIELDS, SEGMENT_CODE_FIELDS, SEGMENT_FIELDS
 
@@ -97,10 +103,11 @@ def inconsistent_itineraries(bookings: DataFrame) -> DataFrame:
         "starts_at_origin": "get(trip, 0).departure <=> OriginAirportCode",
         "itinerary_ok": "concat_ws('-', get(trip, 0).departure, trip.arrival) <=> Itinerary",
     }
+    verdicts = [f"{test} AS {flag}" for flag, test in flags.items()]
     return (
         bookings.selectExpr(*BOOKING_FIELDS, f"explode(array({trip})) AS trip")
         .where("size(trip) > 0")
-        .selectExpr(*BOOKING_FIELDS, "size(trip) AS segment_count", *(f"{test} AS {flag}" for flag, test in flags.items()))
+        .selectExpr(*BOOKING_FIELDS, "size(trip) AS segment_count", *verdicts)
         .where(f"NOT ({' AND '.join(flags)})")
         .distinct()
         .selectExpr("UniqueId", "TransactionDateUTC", "Itinerary", "segment_count", *flags)
@@ -109,15 +116,17 @@ def inconsistent_itineraries(bookings: DataFrame) -> DataFrame:
 
 def unknown_airport_codes(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """The booking airport codes that get no country, with their use and a listed code that was probably meant."""
+    ends = "stack(2, OriginAirportCode, true, DestinationAirportCode, false) AS (AirportCode, is_origin)"
     used = (
-        bookings.selectExpr("stack(2, OriginAirportCode, true, DestinationAirportCode, false) AS (AirportCode, is_origin)")
+        bookings.selectExpr(ends)
         .where("AirportCode IS NOT NULL")
         .groupBy("AirportCode")
         .agg(F.expr("count_if(is_origin) AS as_origin"), F.expr("count_if(NOT is_origin) AS as_destination"))
     )
     listed = airports.groupBy("AirportCode").agg(F.expr("count(CountryName) > 0 AS has_country"))
     folded = F.expr(f"{fold_label('AirportCode')} AS folded")
-    suggestions = airports.where("CountryName IS NOT NULL").groupBy(folded).agg(F.expr("min(AirportCode) AS suggested_code"))
+    usable = airports.where("CountryName IS NOT NULL")
+    suggestions = usable.groupBy(folded).agg(F.expr("min(AirportCode) AS suggested_code"))
     return (
         used.join(listed, "AirportCode", "left")
         .where("NOT has_country <=> true")
@@ -138,20 +147,21 @@ def reconcile_layers(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 
     The lookups' fan-out is computed from how often each code is listed, without producing the rows.
     """
-    month = f"{month_of('TransactionDateUTC')} AS booking_month"
     listings = Lookup(airports.groupBy("AirportCode").count())
-    raw = bookings.selectExpr(month, "OriginAirportCode", "DestinationAirportCode", f"{segment_count('Segment')} AS segments")
-    raw = listings.join(listings.join(raw, "OriginAirportCode", ["origins"]), "DestinationAirportCode", ["destinations"])
-    before = raw.groupBy("booking_month").agg(
+    raw = with_booking_month(bookings).withColumn("segments", F.expr(segment_count("Segment")))
+    raw = listings.join(raw, "OriginAirportCode", ["origins"])
+    raw = listings.join(raw, "DestinationAirportCode", ["destinations"])
+    before = raw.groupBy(BOOKING_MONTH).agg(
         F.expr("count(*) AS raw_rows"),
         F.expr("count_if(segments = 0) AS dropped_rows"),
         F.expr("sum(segments) AS staged_rows"),
         F.expr("sum(segments * coalesce(origins, 1) * coalesce(destinations, 1)) AS joined_rows"),
     )
     after = (
-        located_segments(bookings, airports)
-        .groupBy(F.expr(month))
+        with_booking_month(located_segments(bookings, airports))
+        .groupBy(BOOKING_MONTH)
         .agg(F.expr("count(*) AS enriched_rows"), F.expr("count(DISTINCT UniqueId) AS enriched_bookings"))
     )
     both = before.unionByName(after, allowMissingColumns=True)
-    return both.groupBy("booking_month").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in both.columns[1:]))
+    counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in both.columns[1:])
+    return both.groupBy(BOOKING_MONTH).agg(*counts)

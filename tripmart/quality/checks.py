@@ -95,8 +95,10 @@ def failing_rows(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """The rows of ``table`` that break one of ``checks``, once per check broken, with its column and name."""
     failing = []
     for check in checks:
-        is_unique = check.name == "unique"
-        rows = _with_repeated(table, check.column, "left_semi") if is_unique else not_null_violations(table, check.column)
+        if check.name == "unique":
+            rows = _with_repeated(table, check.column, "left_semi")
+        else:
+            rows = not_null_violations(table, check.column)
         failing.append(
             rows.selectExpr("*", f"{literal(check.column)} AS failed_column", f"{literal(check.name)} AS failed_check")
         )

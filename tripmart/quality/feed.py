@@ -12,6 +12,8 @@ from tripmart.sources.json_lines import IS_BAD, IS_RECORD, parse_booking_lines
 
 LATE_AFTER_HOURS = 2
 
+_DRIFTS = "array<struct<field_name: string, drift: string>>"
+
 
 def freshness(feed: DataFrame) -> DataFrame:
     """Per hour of arrival: files, records and bad lines, and the records that are late, early or without a time."""
@@ -41,10 +43,11 @@ def schema_drift(feed: DataFrame) -> DataFrame:
         WHEN {json_text.kind_of("member.value")} NOT IN ('null', {expected_kind}) THEN 'retyped'
     END"""
     present = f"filter(transform(members, member -> ({name}, {drift_of_member})), found -> found.col2 IS NOT NULL)"
-    missing = f"transform(array_except({declared}, transform(members, member -> {name})), absent -> (absent, 'missing'))"
-    as_drifts = "array<struct<field_name: string, drift: string>>"
+    absent = f"array_except({declared}, transform(members, member -> {name}))"
+    missing = f"transform({absent}, field -> (field, 'missing'))"
     # Each record also yields one entry without a field, which counts the file's records in the same pass.
-    drifts = f"concat(CAST(array((NULL, NULL)) AS {as_drifts}), CAST({present} AS {as_drifts}), CAST({missing} AS {as_drifts}))"
+    parts = ("array((NULL, NULL))", present, missing)
+    drifts = f"concat({', '.join(f'CAST({part} AS {_DRIFTS})' for part in parts)})"
     members = json_text.members(json_text.mark("line"), strict=True)
     return (
         feed.selectExpr("object_key", f"inline(transform(array({members}), members -> {drifts})[0])")

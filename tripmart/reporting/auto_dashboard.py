@@ -21,6 +21,7 @@ from tripmart.operators.value_counts import slot_of
 MAX_BREAKDOWNS = 5
 MAX_MEASURES = 4
 MAX_BARS = 10
+MAX_PIE_SLICES = 5
 MAX_CATEGORY_VALUES = 5_000
 MAX_TIME_POINTS = 100
 
@@ -78,7 +79,9 @@ def profile_columns(model: DataFrame) -> list[ColumnProfile]:
         ordered = {"text": "string(NULL)", "time": f"CAST({column} AS timestamp_ntz)"}.get(slot, f"double({column})")
         summaries.append(f"struct(count({column}), approx_count_distinct({column}), min({ordered}), max({ordered}))")
     rows, *columns = model.selectExpr("count(*)", *summaries).first()
-    return [ColumnProfile(field.name, slot_of(field.dataType), rows, *found) for field, found in zip(model.schema, columns)]
+    return [
+        ColumnProfile(field.name, slot_of(field.dataType), rows, *found) for field, found in zip(model.schema, columns)
+    ]
 
 
 def choose_charts(columns: list[ColumnProfile]) -> list[Chart]:
@@ -92,7 +95,7 @@ def choose_charts(columns: list[ColumnProfile]) -> list[Chart]:
 
     charts = [Chart("Rows", "number", None, "rows", bucket="'all'")]
     charts += [_time_chart(column) for column in useful if column.slot == "time"]
-    charts += [Chart(f"Rows by {c.name}", "pie" if c.distinct <= 5 else "bar", c.name, "rows", _label(c)) for c in categories]
+    charts += [_breakdown(column) for column in categories]
     for measure in measures:
         if keys and not categories:
             charts.append(_measure_chart(measure, keys[0], "sum" if measure.slot == "whole" else "mean"))
@@ -107,6 +110,11 @@ def _label(column: ColumnProfile) -> str:
     return f"string({identifier(column.name)})"
 
 
+def _breakdown(column: ColumnProfile) -> Chart:
+    chart_type = "pie" if column.distinct <= MAX_PIE_SLICES else "bar"
+    return Chart(f"Rows by {column.name}", chart_type, column.name, "rows", _label(column))
+
+
 def _time_chart(column: ColumnProfile) -> Chart:
     days = (column.most - column.least).total_seconds() / 86400
     grain = next((name for name, (length, _) in TIME_GRAINS.items() if days / length <= MAX_TIME_POINTS), "year")

@@ -17,7 +17,8 @@ def dashboard_feeds(table: DataFrame, top: int = 10, bins: int = 10) -> DataFram
     Text gives its ``top`` values, times give months, and numbers give ``bins`` of equal width between their
     least and greatest value. Nulls are counted as a kind of their own, and so are NaN and infinities.
     """
-    months = {field.name: month_of(identifier(field.name)) for field in table.schema if slot_of(field.dataType) == "time"}
+    times = [field.name for field in table.schema if slot_of(field.dataType) == "time"]
+    months = {name: month_of(identifier(name)) for name in times}
     counts = materialize(value_counts(table, months), "value-counts")
 
     rank = "row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, text)"

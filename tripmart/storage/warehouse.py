@@ -121,7 +121,9 @@ class Warehouse:
         new_types = {field["name"]: field["type"] for field in addition.schema["fields"]}
         if any(new_types.get(field["name"]) != field["type"] for field in old.schema["fields"]):
             raise ValueError(f"Rows added to table {old.name} must have all its columns, with the same types.")
-        kept = [folder for folder, value in zip(old.folders, old.partitions) if value not in drop] if drop else old.folders
+        kept = old.folders
+        if drop:
+            kept = [folder for folder, value in zip(old.folders, old.partitions) if value not in drop]
         return replace(addition, folders=kept + addition.folders)
 
     def draft_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:

@@ -39,8 +39,8 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_batch_bytes: int
     """
     root = Folder(spark, folder)
     reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)
-    lines = reader.text(escape_glob(root.path), lineSep="\n", pathGlobFilter=f"*{JSON_SUFFIX}", recursiveFileLookup=True)
-    return lines.selectExpr(
+    reader = reader.options(pathGlobFilter=f"*{JSON_SUFFIX}", recursiveFileLookup=True, lineSep="\n")
+    return reader.text(escape_glob(root.path)).selectExpr(
         f"{root.relative_path('_metadata.file_path')} AS object_key",
         "_metadata.file_block_start AS split_start",
         f"{utc_clock('_metadata.file_modification_time')} AS arrived_at",

@@ -150,7 +150,7 @@ class Bucket:
 
     def _ordered_lines(self, item: BucketObject) -> DataFrame:
         if item.is_hidden:
-            return self._hidden_lines([item]).selectExpr("line", "struct('', start, line_no) AS position")
+            return self._hidden_lines([item]).selectExpr("line", "struct(start, line_no) AS position")
         place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
         return self._text([item]).selectExpr("value AS line", f"{place} AS position")
 
@@ -159,7 +159,7 @@ class Bucket:
         if not start.startswith(b"{"):
             return None
         body = self._spark.createDataFrame(pa.table({"body": [start.rpartition(b"\n")[0]]}))
-        return split_lines(body).selectExpr("line", "struct('', 0L, line_no) AS position")
+        return split_lines(body).selectExpr("line", "line_no AS position")
 
     def _hidden_lines(self, objects: Sequence[BucketObject]) -> DataFrame:
         return split_lines(byte_ranges.whole_lines(self._spark, self._ranges(objects)))

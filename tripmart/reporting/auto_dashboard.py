@@ -76,7 +76,7 @@ def profile_columns(model: DataFrame) -> list[ColumnProfile]:
     summaries = []
     for field in model.schema:
         column, slot = identifier(field.name), slot_of(field.dataType)
-        ordered = {"text": "string(NULL)", "time": f"CAST({column} AS timestamp_ntz)"}.get(slot, f"double({column})")
+        ordered = {"text": "double(NULL)", "time": f"CAST({column} AS timestamp_ntz)"}.get(slot, f"double({column})")
         summaries.append(f"struct(count({column}), approx_count_distinct({column}), min({ordered}), max({ordered}))")
     rows, *columns = model.selectExpr("count(*)", *summaries).first()
     return [

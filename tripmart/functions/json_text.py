@@ -11,7 +11,8 @@ Two small devices close these gaps without leaving the JVM:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 
 from tripmart.functions.quoting import identifier, literal
 
@@ -63,16 +64,22 @@ def opens_empty_array(text: str) -> str:
     return rf"({text} RLIKE r'\A{_JSON_SPACE}\[{_JSON_SPACE}\]')"
 
 
-def is_array_of_plain_objects(text: str) -> str:
-    """A quick proof of validity for the usual child list: flat objects whose keys and values are single words.
+def is_regular_array(text: str, keys: Sequence[str]) -> str:
+    """Whether the text is one or more objects in an array, each with exactly ``keys``, in order, and quoted words.
 
-    It is several times cheaper than parsing. Text that fails it may still be valid JSON.
+    That is how a program writes a child list, and a proof of validity several times cheaper than parsing. Text
+    that fails it may still be valid JSON.
     """
-    member = r'"\w*+": ?"\w*+"'
-    element = rf"\{{{member}(?:, ?{member})*+\}}"
+    element = r"\{" + ", ?".join(rf'"{re.escape(key)}": ?"\w*+"' for key in keys) + r"\}"
     return rf"({text} RLIKE r'\A\[{element}(?:, ?{element})*+\]\z')"
 
 
+def regular_array_fields(text: str, keys: Sequence[str]) -> str:
+    """The elements of text that passed :func:`is_regular_array`, as structs of some of its ``keys``."""
+    columns = (rf"""regexp_extract_all({text}, r'"{re.escape(key)}": ?"(\w*+)')""" for key in keys)
+    return f"CAST(arrays_zip({', '.join(columns)}) AS array<{text_fields(keys)}>)"
+
+
 def mark(text: str) -> str:
     """Put a space after each quote that is not escaped. This changes neither validity nor structure."""
     return f"""replace(replace({text}, '"', '" '), r'\\" ', r'\\"')"""

@@ -46,14 +46,17 @@ def with_booking_month(rows: DataFrame) -> DataFrame:
 def segment_list(text: str, fields: Sequence[str] = SEGMENT_FIELDS) -> str:
     """A SQL expression for the elements of a Segment text, as structs of text; null unless it is a JSON array.
 
-    One parse does for nearly all bookings. It fails on a list that also holds scalars, and only such lists
-    are then read element by element; an element that is no object becomes null.
+    Nearly all lists are laid out alike, and their values are picked out without parsing. Any other is parsed.
+    That fails if it also holds scalars, and only then is it read element by element; a scalar becomes null.
     """
     element_type = json_text.text_fields(fields)
     all_objects = json_text.parse_json(text, f"array<{element_type}>", allow_nan=False)
     one_element = f"if(startswith(item, '{{'), {json_text.parse_json('item', element_type)}, NULL)"
     mixed = f"transform({json_text.array_elements(text, allow_nan=False)}, item -> {one_element})"
-    return f"if({text} IS NULL, NULL, coalesce({all_objects}, {mixed}))"
+    return f"""CASE
+        WHEN {json_text.is_regular_array(text, SEGMENT_FIELDS)} THEN {json_text.regular_array_fields(text, fields)}
+        WHEN {text} IS NOT NULL THEN coalesce({all_objects}, {mixed})
+    END"""
 
 
 def segment_field(element: str, field: str) -> str:
@@ -68,7 +71,7 @@ def has_segments(text: str) -> str:
         f"{json_text.opens_array(text)} AND NOT {json_text.opens_empty_array(text)} "
         f"AND {json_text.is_json(text, allow_nan=False)}"
     )
-    return f"coalesce({json_text.is_array_of_plain_objects(text)} OR ({by_parsing}), false)"
+    return f"coalesce({json_text.is_regular_array(text, SEGMENT_FIELDS)} OR ({by_parsing}), false)"
 
 
 def segment_count(text: str) -> str:
@@ -83,7 +86,9 @@ def explode_segments(
 
     ``number_as`` names a further column for the segment's place in its list, from 1.
     """
-    elements = bookings.selectExpr(*keep, f"posexplode({segment_list('Segment', fields)}) AS (place, element)")
+    lists = bookings.selectExpr(*keep, f"{segment_list('Segment', fields)} AS elements")
+    # Before an inner explode Spark would add a test for empty lists, which reads each list a second time.
+    elements = lists.selectExpr(*keep, "posexplode_outer(elements) AS (place, element)").where("place IS NOT NULL")
     place = [f"place + 1 AS {number_as}"] if number_as else []
     return elements.selectExpr(*keep, *place, *(f"{segment_field('element', field)} AS {field}" for field in fields))
 

@@ -40,15 +40,25 @@ class Countries:
         return add_journey(rows, self.add)
 
 
-def with_departure_count(rows: DataFrame, booking: str = "UniqueId") -> DataFrame:
-    """Add NumberOfSegments by a window over the columns ``booking``. Ranking counts without collecting."""
-    ranked = rows.selectExpr("*", f"dense_rank() OVER (PARTITION BY {booking} ORDER BY DepartureAirportCode) AS nth")
-    return ranked.selectExpr("*", f"bigint(max(nth) OVER (PARTITION BY {booking})) AS NumberOfSegments").drop("nth")
+def _first_copies(segments: DataFrame) -> DataFrame:
+    """The distinct segments, with ``is_new_departure`` on one row per id and departure airport.
+
+    Sorting each id's rows puts copies, and equal airports, side by side. It needs no shuffle if the rows are
+    partitioned by id, and unlike ``distinct`` no hash table of all of them.
+    """
+    others = ", ".join(name for name in segments.columns if name not in ("UniqueId", "DepartureAirportCode"))
+    in_order = f"OVER (PARTITION BY UniqueId ORDER BY DepartureAirportCode, {others})"
+    flagged = segments.selectExpr(
+        "*",
+        f"rank() {in_order} = row_number() {in_order} AS is_first_copy",
+        f"lag(DepartureAirportCode) {in_order} IS DISTINCT FROM DepartureAirportCode AS is_new_departure",
+    )
+    return flagged.where("is_first_copy").drop("is_first_copy")
 
 
 def _count_by_window(segments: DataFrame) -> DataFrame:
-    """Needs no shuffle if the rows are partitioned by id."""
-    return with_departure_count(segments.distinct())
+    departures = "count_if(is_new_departure) OVER (PARTITION BY UniqueId) AS NumberOfSegments"
+    return _first_copies(segments).selectExpr(*segments.columns, departures)
 
 
 def _count_by_join(hot_segments: DataFrame) -> DataFrame:
@@ -72,11 +82,12 @@ def count_segments(segments: DataFrame) -> DataFrame:
 
 def distinct_segments(bookings: DataFrame) -> DataFrame:
     """The staged segments without repeats."""
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        return stage_segments(rows).distinct()
-
-    return by_key(declared_bookings(bookings), "UniqueId", together=distinct, apart=distinct)
+    return by_key(
+        declared_bookings(bookings),
+        "UniqueId",
+        together=lambda rows: _first_copies(stage_segments(rows)).drop("is_new_departure"),
+        apart=lambda rows: stage_segments(rows).distinct(),
+    )
 
 
 def enrich_segments(segments: DataFrame, airports: DataFrame) -> DataFrame:
@@ -105,7 +116,7 @@ def enrich(bookings: DataFrame, airports: DataFrame, then: Callable[[DataFrame],
 
 
 def located_segments(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """The enriched model without NumberOfSegments, which saves sorting the rows."""
+    """The enriched model without NumberOfSegments, which saves a pass over the rows."""
     return Countries(airports).add_journey(distinct_segments(bookings))
 
 

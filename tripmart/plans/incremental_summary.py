@@ -10,13 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import (
-    ENRICHED_COLUMNS,
-    Countries,
-    count_segments,
-    distinct_segments,
-    with_departure_count,
-)
+from tripmart.models.enriched import ENRICHED_COLUMNS, Countries, count_segments, distinct_segments
 from tripmart.models.staging import stage_segments
 from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_totals
 from tripmart.models.views import SUMMARY_TABLE
@@ -81,7 +75,9 @@ def _change_in_totals(compared: DataFrame) -> DataFrame:
         F.expr("sum(stored) AS before"), F.expr("sum(greatest(stored, 1)) AS after")
     )
     sides = counts.selectExpr(*_COUNTED, "stack(2, -1, before, 1, after) AS (sign, segments)").where("segments > 0")
-    totals = country_totals(with_departure_count(sides, "UniqueId, sign"), weight="segments", also_by=["sign"])
+    ranked = sides.selectExpr("*", "dense_rank() OVER (PARTITION BY UniqueId, sign ORDER BY DepartureAirportCode) AS n")
+    counted = ranked.selectExpr("*", "bigint(max(n) OVER (PARTITION BY UniqueId, sign)) AS NumberOfSegments")
+    totals = country_totals(counted, weight="segments", also_by=["sign"])
     return totals.selectExpr("OriginCountry", *(f"sign * {name} AS {name}" for name in TOTALS))
 
 

@@ -7,6 +7,8 @@ to itself carries the node's own state forward.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,59 +16,50 @@ from tripmart.functions.quoting import literal
 from tripmart.operators.skew import fits_broadcast
 from tripmart.session import checkpoint
 
-# Up to this many edges, a step takes less time than the shuffle that would spread it.
-UNSHUFFLED_MAX_EDGES = 50_000
-
-_HOPS_PER_CHECKPOINT = 7
+_HOPS_PER_CHECKPOINT = 4
 _RANK_STEPS_PER_CHECKPOINT = 10
 
 
-class _Placement:
-    """How to lay out a graph's tables, decided once from the measured size of its edges."""
-
-    def __init__(self, edges: DataFrame):
-        self._small = fits_broadcast(edges)
-        self._tiny = self._small and edges.count() <= UNSHUFFLED_MAX_EDGES
-
-    def lookup(self, table: DataFrame) -> DataFrame:
-        """The side of a join that has at most a row per edge and one per node."""
-        return F.broadcast(table) if self._small else table
-
-    def state(self, table: DataFrame) -> DataFrame:
-        """The side of a join that the following aggregations work on."""
-        return table.coalesce(1) if self._tiny else table
+def _join_side(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How to join a table with at most a row per edge and node: broadcast if the edges measure small, else as is."""
+    return F.broadcast if fits_broadcast(edges) else lambda table: table
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS node").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its smallest node) and ``component_size``, taking edges in both directions.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """``node`` and ``leader``, one arbitrary node of its connected component, taking edges in both directions.
 
-    Each pass merges every node into the neighbour, or itself, with the least hash, and hashes anew. That shrinks
-    the graph by a constant factor on average, so even a long chain takes only logarithmically many passes.
+    Each pass merges every node into the one with the least hash within two steps, and hashes anew. Stars and
+    cliques vanish at once, and a long chain shrinks by a constant factor on average.
     See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
     """
-    place = _Placement(edges)
-    links = place.state(edges).selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    side = _join_side(edges)
+    links = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
-        own, other = (f"named_struct('rank', xxhash64({end}, {len(merges)}), 'node', {end})" for end in ("src", "dst"))
-        leaders = links.groupBy(F.expr("src AS node")).agg(F.expr(f"min(least({own}, {other})).node AS leader"))
-        merges.append(leaders)
+        own, other = (f"named_struct('rank', xxhash64({len(merges)}, {end}), 'node', {end})" for end in ("src", "dst"))
+        near = links.groupBy("src").agg(F.expr(f"min(least({own}, {other})) AS best")).toDF("dst", "best")
+        leaders = links.join(side(near), "dst").groupBy(F.expr("src AS node")).agg(F.expr("min(best).node AS leader"))
+        merges.append(checkpoint(leaders))
         for end in ("src", "dst"):
-            led = links.join(place.lookup(leaders.toDF(end, "leader")), end)
-            links = led.drop(end).withColumnRenamed("leader", end)
-        links = place.state(checkpoint(links.where("src != dst").distinct()))
+            links = links.join(side(merges[-1].toDF(end, "leader")), end).drop(end).withColumnRenamed("leader", end)
+        links = checkpoint(links.where("src != dst").distinct())
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        followed = earlier.join(place.lookup(roots.toDF("leader", "root")), "leader", "left")
+        followed = earlier.join(side(roots.toDF("leader", "root")), "leader", "left")
         roots = followed.selectExpr("node", "coalesce(root, leader) AS leader")
-    roots = checkpoint(roots)
+    return checkpoint(roots) if merges else roots
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its smallest node) and ``component_size``, taking edges in both directions."""
+    roots = component_leaders(edges)
     components = roots.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
-    return roots.join(place.lookup(components), "leader").select("node", "component", "component_size")
+    return roots.join(components, "leader").select("node", "component", "component_size")
 
 
 def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
@@ -74,10 +67,10 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
 
     Both are null for nodes that cannot be reached. Only the nodes found last send along their edges.
     """
-    place = _Placement(edges)
-    nodes = _nodes(place.state(edges))
+    side = _join_side(edges)
+    nodes = _nodes(edges)
     moves = edges.selectExpr("src", "dst", "true AS moves").union(nodes.selectExpr("node", "node", "false"))
-    moves = place.lookup(checkpoint(moves))
+    moves = side(checkpoint(moves))
     reached = nodes.where(f"node = {literal(start)}").selectExpr(
         "node", "0 AS hops", "string(NULL) AS previous", "true AS is_new"
     )
@@ -87,9 +80,9 @@ def shortest_hops(edges: DataFrame, start: str) -> DataFrame:
     while True:
         for _ in range(_HOPS_PER_CHECKPOINT):
             reached = reached.join(moves, sends).groupBy("dst").agg(best).selectExpr("dst AS node", "best.*")
-        reached = place.state(checkpoint(reached))
+        reached = checkpoint(reached)
         if reached.where("is_new").isEmpty():
-            return nodes.join(place.lookup(reached.drop("is_new")), "node", "left")
+            return nodes.join(side(reached.drop("is_new")), "node", "left")
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -101,11 +94,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     sum per step. If one step changes no node's mass by more than e, then each mass is within the relative error
     e of the solution, and each normalised score within about 2e. That bound, not a fixed count, ends the loop.
     """
-    place = _Placement(edges)
-    nodes = _nodes(place.state(edges))
-    totals = place.state(edges).groupBy("src").agg(F.expr("sum(weight) AS total"))
-    shares = edges.join(place.lookup(totals), "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
-    shares = place.lookup(checkpoint(shares.union(nodes.selectExpr("node", "node", "double(NULL)"))))
+    side = _join_side(edges)
+    nodes = _nodes(edges)
+    totals = edges.groupBy("src").agg(F.expr("sum(weight) AS total"))
+    shares = edges.join(side(totals), "src").selectExpr("src", "dst", f"{damping}D * weight / total AS share")
+    shares = side(checkpoint(shares.union(nodes.selectExpr("node", "node", "double(NULL)"))))
     receiver = F.expr("dst AS src")
     new_mass = F.expr("1 + coalesce(sum(mass * share), 0) AS mass")
     last_mass = F.expr("sum(if(share IS NULL, mass, 0)) AS last_mass")
@@ -113,7 +106,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     while True:
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             state = state.join(shares, "src").groupBy(receiver).agg(new_mass, last_mass)
-        state = place.state(checkpoint(state))
+        state = checkpoint(state)
         change, total = state.selectExpr("max(abs(mass - last_mass))", "sum(mass)").first()
         if total is None or change <= tolerance / (2 + tolerance):
             return state.selectExpr("src AS node", f"mass / {total or 1}D AS score")

@@ -115,13 +115,14 @@ def bloom_filtered(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 class Lookup:
     """The distinct rows of a table, to join to large ones: broadcast if measured to be small, else salted.
 
-    It is measured once, however often it is joined. Its first column is the key. A join that keeps only matches
-    is preceded by a Bloom filter if it must shuffle, so that a large increment does not shuffle a whole history.
+    It is measured once, however often it is joined, and without its repeats if it is too large with them. Its
+    first column is the key. A join that keeps only matches is preceded by a Bloom filter if it must shuffle, so
+    that a large increment does not shuffle a whole history.
     """
 
     def __init__(self, table: DataFrame):
-        self._small = fits_broadcast(table)
         self._table = table.distinct()
+        self._small = fits_broadcast(table) or fits_broadcast(self._table)
 
     def join(self, rows: DataFrame, key: str, names: Sequence[str] = (), how: str = "left") -> DataFrame:
         """Join on the column ``key`` of ``rows``, calling the lookup's other columns ``names``."""

@@ -64,6 +64,10 @@ class Folder:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def create_file(self, name: str, content: bytes) -> None:
+        with closing(self._fs.create(self._at(name), False)) as stream:
+            stream.write(bytearray(content))
+
     def create_note(self, name: str, text: str) -> bool:
         """Create a small file that appears complete or not at all. Returns False if the name is taken."""
         unfinished = self._at(f".unfinished-{uuid.uuid4().hex}")

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and nothing published is ever touched."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.support import rows_of, table
 from tripmart import session
+from tripmart.storage.files import Folder
 from tripmart.storage.merge import compact, draft_merge
 from tripmart.storage.warehouse import Warehouse
 
@@ -99,3 +101,45 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(session.CHECKPOINT_SETTING)
     assert all(shared in file for file in session.materialize(spark.range(3), "test").inputFiles())
     assert shared in Warehouse.scratch(spark, "test").root
+
+
+def test_jobs_that_publish_at_once_lose_nothing(warehouse):
+    def job(name):
+        own = reopened(warehouse)
+        for number in range(60):
+            own.publish(progress={f"{name} {number}": number, name: number})
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(job, "ab"))
+    later = reopened(warehouse)
+    assert [later.progress(f"{name} {number}") for name in "ab" for number in range(60)] == [*range(60)] * 2
+    assert later.progress("a") == later.progress("b") == 59
+
+
+def test_a_release_that_stops_halfway_changes_nothing(spark, warehouse, monkeypatch):
+    def stop(*_):
+        raise OSError("Stopped before the marker.")
+
+    warehouse.replace("raw.a", spark.range(1))
+    drafts = [warehouse.draft(name, spark.range(2)) for name in ("raw.a", "raw.b")]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "create_file", stop)
+        warehouse.publish(*drafts, progress={"job": 1})
+    later = reopened(warehouse)
+    assert (later.tables(), later.read("raw.a").count(), later.progress("job")) == (["raw.a"], 1, None)
+    later.publish(*drafts)
+    assert warehouse.read("raw.a").count() == warehouse.read("raw.b").count() == 2
+
+
+def test_a_published_table_is_in_the_catalog_at_every_step_of_its_replacement(spark, warehouse, monkeypatch):
+    warehouse.replace("raw.t", spark.range(1))
+    run, seen = spark.sql, []
+
+    def run_and_look(statement):
+        result = run(statement)
+        seen.append(spark.newSession().table(warehouse.catalog_name("raw.t")).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    warehouse.replace("raw.t", spark.range(2).selectExpr("string(id) AS other"))
+    assert seen == sorted(seen) and set(seen) == {1, 2}

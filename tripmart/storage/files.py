@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,14 @@ def escape_glob(path: str) -> str:
     return "".join("\\" + character if character in _GLOB_CHARACTERS else character for character in path)
 
 
+class StoredFile(NamedTuple):
+    """A file's path below a folder, its size, and when it was last written, in milliseconds since 1970."""
+
+    path: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
 
@@ -46,14 +55,27 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
-    def walk(self, name: str = "") -> Iterator[tuple[str, int]]:
-        """The relative path and size of each file at any depth, hidden ones included."""
+    def walk(self, name: str = "") -> Iterator[StoredFile]:
+        """Each file at any depth, hidden ones included."""
         for status in self._fs.listStatus(self._at(name)):
-            child = f"{name}/{status.getPath().getName()}".lstrip("/")
-            if status.isDirectory():
-                yield from self.walk(child)
-            else:
-                yield child, status.getLen()
+            yield from self._files_at(f"{name}/{status.getPath().getName()}".lstrip("/"), status)
+
+    def hidden_files(self) -> Iterator[StoredFile]:
+        """The files that Spark's readers pass over: those with a name, or in a folder, that starts with _ or a dot.
+
+        Hadoop does the searching, so the time that this takes in Python does not grow with the other files.
+        """
+        visible = escape_glob(self.path)
+        while len(self._fs.globStatus(self._hadoop_path(f"{visible}/*")) or ()):
+            for status in self._fs.globStatus(self._hadoop_path(f"{visible}/[_.]*")):
+                yield from self._files_at(status.getPath().toString().removeprefix(f"{self.path}/"), status)
+            visible += "/[^_.]*"
+
+    def _files_at(self, name: str, status) -> Iterator[StoredFile]:
+        if status.isDirectory():
+            yield from self.walk(name)
+        else:
+            yield StoredFile(name, status.getLen(), status.getModificationTime())
 
     def read_start(self, name: str, size: int) -> bytes:
         """The first ``size`` bytes of a file, or all if it is shorter."""
@@ -73,6 +95,7 @@ class Folder:
         unfinished = self._at(f".unfinished-{uuid.uuid4().hex}")
         with closing(self._fs.create(unfinished, False)) as stream:
             stream.write(bytearray(text.encode()))
+        self._fs.mkdirs(self._at(name).getParent())
         if not self.exists(name) and self._fs.rename(unfinished, self._at(name)):
             return True
         self._fs.delete(unfinished, False)

@@ -30,6 +30,14 @@ def partitions_of(stored: DataFrame, rows: DataFrame, partition_by: str) -> Data
     return stored.where(in_partitions(partition_by, partition_values(rows, partition_by)))
 
 
+def unseen_lines(warehouse: Warehouse, name: str, lines: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``object_key`` and ``line_no`` the table ``name`` lacks. Only their files are compared."""
+    if warehouse.current(name) is None:
+        return lines
+    stored = Lookup(lines.select("object_key")).join(warehouse.read(name), "object_key", how="left_semi")
+    return lines.join(stored, ["object_key", "line_no"], "left_anti").select(lines.columns)
+
+
 def draft_merge(
     warehouse: Warehouse,
     name: str,
@@ -68,5 +76,5 @@ def compact(warehouse: Warehouse, name: str) -> None:
         if len(version.folders) > 1:
             warehouse.replace(name, stored.hint("rebalance"))
     elif scattered := [value for value, folders in Counter(version.partitions).items() if folders > 1]:
-        rows = stored.where(in_partitions(version.partition_by, scattered)).hint("rebalance", version.partition_by)
+        rows = stored.where(in_partitions(version.partition_by, scattered))
         warehouse.publish(warehouse.added_to_current(warehouse.draft(name, rows, version.partition_by), scattered))

@@ -1,11 +1,12 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a folder loses the old table when the job stops halfway. Here every write goes to a new folder and
-is at first only a *draft*. Publishing drafts creates one small *release* note that names the current folders
-of every table, so several tables and a job's progress move on together. Published files are never changed or
-deleted: running readers keep their snapshot, and old folders are left to the storage's retention rules.
+is at first only a *draft*. Publishing releases small notes that name the tables' current folders, so several
+tables and a job's progress move on together. Published files are never changed or deleted: running readers keep
+their snapshot, and old folders are left to the storage's retention rules.
 
-Tables are named ``layer.table`` and appear in Spark's catalog in one schema per layer.
+Tables are named ``layer.table`` and appear in Spark's catalog in one schema per layer. Each is a view of its
+current version, which is repointed in one step and so is never missing.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from pyspark.sql.types import StructType
 from tripmart.functions.quoting import identifier, literal
 from tripmart.session import scratch_folder
 from tripmart.storage.files import Folder, escape_glob
+from tripmart.storage.releases import Releases
 
+_TABLE, _PROGRESS = "table.", "progress."
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -54,10 +57,9 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self._root = Folder(spark, root)
-        self._releases = Folder(spark, f"{self._root.path}/releases")
-        self._lock = threading.RLock()
-        self._number = max((int(name[:-5]) for name in self._releases.names() if name[0].isdigit()), default=0)
-        self._release = self._read_release() if self._number else {"tables": {}, "progress": {}}
+        self._releases = Releases(Folder(spark, f"{self._root.path}/releases"))
+        self._catalog_lock = threading.Lock()
+        self._schemas: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -70,16 +72,17 @@ class Warehouse:
         return self._root.path
 
     def tables(self) -> list[str]:
-        return sorted(self._latest()["tables"])
+        return [name.removeprefix(_TABLE) for name in self._releases.names() if name.startswith(_TABLE)]
 
     def current(self, name: str) -> TableVersion | None:
         """The published version of a table, if there is one."""
-        entry = self._latest()["tables"].get(name)
+        entry = self._releases.latest(_TABLE + name)
         return TableVersion(**entry) if entry else None
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What ``job`` last recorded with :meth:`publish`."""
-        return self._latest()["progress"].get(job, default)
+        recorded = self._releases.latest(_PROGRESS + job)
+        return default if recorded is None else recorded
 
     def read(self, table: str | TableVersion) -> DataFrame:
         """A snapshot of a published table, given by name, or of a draft."""
@@ -104,7 +107,7 @@ class Warehouse:
         if partition_by is None:
             rows.write.parquet(path)
             return TableVersion(name, schema, [folder])
-        rows.write.partitionBy(partition_by).parquet(path)
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
         partitions = [child for child in Folder(self.spark, path).names() if child.startswith(f"{partition_by}=")]
         return TableVersion(name, schema, [f"{folder}/{partition}" for partition in partitions], partition_by)
 
@@ -132,16 +135,27 @@ class Warehouse:
 
     def publish(self, *drafts: TableVersion, progress: Mapping[str, Any] | None = None) -> None:
         """Make the drafts the current tables and record ``progress``, all in one step."""
-        changed = {draft.name: asdict(draft) for draft in drafts}
-        with self._lock:
-            published = False
-            while not published:
-                latest = self._latest()
-                release = {"tables": latest["tables"] | changed, "progress": latest["progress"] | dict(progress or {})}
-                published = self._releases.create_note(self._note_name(self._number + 1), json.dumps(release))
-            self._number, self._release = self._number + 1, release
-            for draft in drafts:
-                self._register(draft)
+        replaced = [self.current(draft.name) for draft in drafts]
+        self._releases.release(
+            {_TABLE + draft.name: asdict(draft) for draft in drafts}
+            | {_PROGRESS + job: state for job, state in (progress or {}).items()}
+        )
+        for draft, old in zip(drafts, replaced):
+            self._register(draft)
+            if old and old != draft:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(old)}")
+
+    def publish_view(self, name: str, query: str) -> None:
+        """Enter a query in the catalog as ``layer.name``, for every session that shares the catalog."""
+        view = self.catalog_name(name)
+        with self._catalog_lock:
+            self._create_schema(view)
+            if not self.spark.catalog.tableExists(view):
+                self.spark.sql(f"CREATE VIEW {view} AS {query}")
+            elif self.spark.catalog.getTable(view).tableType == "VIEW":
+                self.spark.sql(f"ALTER VIEW {view} AS {query}")
+            else:
+                raise ValueError(f"The catalog's {view} belongs to someone else; choose another database name.")
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table's schema and rows, and return it as stored."""
@@ -154,51 +168,45 @@ class Warehouse:
         layer, _, table = name.partition(".")
         return f"{identifier(f'{self.database}_{layer}')}.{identifier(_plain_name(table))}"
 
-    def register_all(self) -> None:
-        """Enter every table in the catalog, as a session without a lasting metastore needs at its start."""
-        for name in self.tables():
+    def register(self, *names: str) -> None:
+        """Enter these tables, or else all, in the catalog, as a session without a lasting metastore needs."""
+        for name in names or self.tables():
             self._register(self.current(name))
 
     def _register(self, version: TableVersion) -> None:
-        table, base = self.catalog_name(version.name), self._table_path(version.name)
-        layer_path = base.rpartition("/")[0]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {table.rpartition('.')[0]} LOCATION {literal(layer_path)}")
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog's {table} belongs to someone else; choose another database name.")
-            self.spark.sql(f"DROP TABLE {table}")
+        table, base = self._version_name(version), self._table_path(version.name)
         schema = StructType.fromJson(version.schema)
+        with self._catalog_lock:
+            self._create_schema(table)
+        create = f"CREATE TABLE IF NOT EXISTS {table}"
         if version.partition_by is None and len(version.folders) == 1:
-            self.spark.catalog.createTable(table, f"{base}/{version.folders[0]}", "parquet", schema)
-            return
-        keys = ", ".join(identifier(key) for key in (_WRITE_ID, version.partition_by) if key)
-        self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toDDL()}, {_WRITE_ID} string) USING parquet "
-            f"PARTITIONED BY ({keys}) LOCATION {literal(base)}"
-        )
-        if version.folders:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(map(_partition_clause, version.folders))}")
+            location = literal(f"{base}/{version.folders[0]}")
+            self.spark.sql(f"{create} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        else:
+            keys = ", ".join(identifier(key) for key in (_WRITE_ID, version.partition_by) if key)
+            self.spark.sql(
+                f"{create} ({schema.toDDL()}, {_WRITE_ID} string) USING parquet "
+                f"PARTITIONED BY ({keys}) LOCATION {literal(base)}"
+            )
+            if version.folders:
+                partitions = " ".join(map(_partition_clause, version.folders))
+                self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        self.publish_view(version.name, f"SELECT {', '.join(map(identifier, schema.names))} FROM {table}")
+
+    def _create_schema(self, table: str) -> None:
+        schema = table.rpartition(".")[0]
+        if schema not in self._schemas:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/catalog')}")
+            self._schemas.add(schema)
+
+    def _version_name(self, version: TableVersion) -> str:
+        digest = hashlib.sha256(json.dumps([self.root, asdict(version)], sort_keys=True).encode()).hexdigest()
+        return f"{identifier(f'{self.database}_versions')}.v{digest[:24]}"
 
     def _table_path(self, name: str) -> str:
         layer, _, table = name.partition(".")
         return f"{self.root}/{layer}/{_plain_name(table)}"
 
-    def _latest(self) -> dict[str, dict[str, Any]]:
-        with self._lock:
-            known = self._number
-            while self._releases.exists(self._note_name(self._number + 1)):
-                self._number += 1
-            if self._number != known:
-                self._release = self._read_release()
-            return self._release
-
-    def _read_release(self) -> dict[str, dict[str, Any]]:
-        return json.loads(self._releases.read_note(self._note_name(self._number)))
-
-    @staticmethod
-    def _note_name(number: int) -> str:
-        return f"{number:012d}.json"
-
 
 def _plain_name(table: str) -> str:
     """A name that is valid for folders and catalogs. Names that had to change get a suffix to stay apart."""

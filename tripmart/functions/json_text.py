@@ -2,11 +2,12 @@
 
 On its own ``from_json`` is too forgiving for a loader. It stops after the first value, so it accepts two
 records glued together, and when it returns values as text, the string ``"12"`` looks like the number ``12``.
-Two small devices close these gaps without leaving the JVM:
+Three small devices close these gaps without leaving the JVM:
 
 * The text is parsed inside a *frame*. The frame's last key is only reached if the text is exactly one value.
 * Where the JSON type of a value matters, the text is *marked* first: a space is put after each quote. Strings
   and keys then come back with a leading space, which no other value has.
+* Where the spelling of a number matters, it is *protected* as a tagged string, so ``1.50`` does not become ``1.5``.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ from tripmart.functions.quoting import identifier, literal
 _FRAME = "frame_7c1e40"
 _FRAME_END = "end_7c1e40"
 _DAMAGE = "damage_7c1e40"
+_NUMBER_TAG = "number_7c1e40:"
 _JSON_SPACE = r"[ \t\r\n]*+"
+_EXPONENT = "[eE][+-]?[0-9]++"
+_INEXACT_NUMBER = rf"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?={_JSON_SPACE}[,\]}}])"
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -54,6 +58,21 @@ def is_json(text: str, allow_nan: bool = True) -> str:
     return f"({_in_frame(text, 'string', allow_nan, 'true')} IS NOT NULL)"
 
 
+def protect_numbers(text: str) -> str:
+    """Turn the numbers that a parser would respell into tagged strings. This does not change what is valid JSON."""
+    other_text = rf"""(?:"(?:[^"\\]++|\\.)*+"|[^":,\[]++|[:,\[](?!{_JSON_SPACE}{_INEXACT_NUMBER}))*+"""
+    next_number = rf"\G({other_text}[:,\[]{_JSON_SPACE})({_INEXACT_NUMBER})"
+    tagged = f"""regexp_replace({text}, r'{next_number}', '$1"{_NUMBER_TAG}$2"')"""
+    may_hold_one = rf"""{text} RLIKE r'[:,\[]{_JSON_SPACE}{_INEXACT_NUMBER}'"""
+    return f"if({may_hold_one}, {tagged}, {text})"
+
+
+def restore_numbers(value: str) -> str:
+    """A value that was read as text from protected JSON, with its numbers as the source spelled them."""
+    untagged = rf"""regexp_replace({value}, r'"?{_NUMBER_TAG}([-+.0-9eE]++)"?', '$1')"""
+    return f"if(contains({value}, '{_NUMBER_TAG}'), {untagged}, {value})"
+
+
 def opens_array(text: str) -> str:
     """Whether the first token is ``[``."""
     return rf"({text} RLIKE r'\A{_JSON_SPACE}\[')"
@@ -94,13 +113,14 @@ def unmark_key(marked_key: str) -> str:
     return marked_key[1:]
 
 
-def members(marked_text: str, strict: bool = False) -> str:
+def members(marked_text: str, strict: bool = False, allow_nan: bool = True) -> str:
     """The ``(key, value)`` pairs of a marked object, with marked values; of a repeated key only the last.
 
     With ``strict`` the text is untrusted, and anything but exactly one object gives null.
     """
     as_map = "map<string, string>"
-    parsed = parse_json(marked_text, as_map) if strict else f"from_json({marked_text}, '{as_map}', {parse_options()})"
+    trusted = f"from_json({marked_text}, '{as_map}', {parse_options(allow_nan)})"
+    parsed = parse_json(marked_text, as_map, allow_nan) if strict else trusted
     last_only = "filter(pairs, (pair, place) -> NOT array_contains(slice(pairs.key, place + 2, size(pairs)), pair.key))"
     distinct = f"if(size(array_distinct(pairs.key)) = size(pairs), pairs, {last_only})"
     return f"transform(array(map_entries({parsed})), pairs -> {distinct})[0]"

@@ -50,12 +50,14 @@ def segment_list(text: str, fields: Sequence[str] = SEGMENT_FIELDS) -> str:
     That fails if it also holds scalars, and only then is it read element by element; a scalar becomes null.
     """
     element_type = json_text.text_fields(fields)
-    all_objects = json_text.parse_json(text, f"array<{element_type}>", allow_nan=False)
+    all_objects = json_text.parse_json("source", f"array<{element_type}>", allow_nan=False)
     one_element = f"if(startswith(item, '{{'), {json_text.parse_json('item', element_type)}, NULL)"
-    mixed = f"transform({json_text.array_elements(text, allow_nan=False)}, item -> {one_element})"
+    mixed = f"transform({json_text.array_elements('source', allow_nan=False)}, item -> {one_element})"
+    restored = ", ".join(f"'{field}', {json_text.restore_numbers(f'found.{field}')}" for field in fields)
+    parsed = f"transform(coalesce({all_objects}, {mixed}), found -> if(found IS NULL, NULL, named_struct({restored})))"
     return f"""CASE
         WHEN {json_text.is_regular_array(text, SEGMENT_FIELDS)} THEN {json_text.regular_array_fields(text, fields)}
-        WHEN {text} IS NOT NULL THEN coalesce({all_objects}, {mixed})
+        WHEN {text} IS NOT NULL THEN transform(array({json_text.protect_numbers(text)}), source -> {parsed})[0]
     END"""
 
 
@@ -98,6 +100,18 @@ def stage_segments(bookings: DataFrame) -> DataFrame:
     return explode_segments(declared_bookings(bookings), BOOKING_HEADER)
 
 
+def segments_query(bookings_table: str) -> str:
+    """:func:`stage_segments` as SQL over a table of the catalog, for a view that outlasts the session."""
+    header, fields = ", ".join(BOOKING_HEADER), (f"{segment_field('element', f)} AS {f}" for f in SEGMENT_FIELDS)
+    elements = f"SELECT {header}, posexplode_outer({segment_list('Segment')}) AS (place, element) FROM {bookings_table}"
+    return f"SELECT {header}, {', '.join(fields)} FROM ({elements}) WHERE place IS NOT NULL"
+
+
+def airports_query(airports_table: str) -> str:
+    """:func:`stage_airports` as SQL over a table of the catalog."""
+    return f"SELECT {', '.join(AIRPORT_FIELDS)} FROM {airports_table}"
+
+
 def staged_bookings(bookings: DataFrame) -> DataFrame:
     """The header of each booking that has segments.
 

@@ -16,7 +16,7 @@ def booking_links(lines: DataFrame, bookings: DataFrame, field: str = "BookingId
     Both sides are reduced to their ids before the join, so a frequent id weighs no more than any other.
     """
     references = (
-        parse_lines(lines, [field])
+        parse_lines(lines, [field], allow_nan=True)
         .where(IS_RECORD)
         .groupBy("object_key", F.expr(f"nullif({identifier(field)}, '') AS UniqueId"))
         .agg(F.expr("count(*) AS records"))

@@ -48,7 +48,7 @@ def schema_drift(feed: DataFrame) -> DataFrame:
     # Each record also yields one entry without a field, which counts the file's records in the same pass.
     parts = ("array((NULL, NULL))", present, missing)
     drifts = f"concat({', '.join(f'CAST({part} AS {_DRIFTS})' for part in parts)})"
-    members = json_text.members(json_text.mark("line"), strict=True)
+    members = json_text.members(json_text.mark("line"), strict=True, allow_nan=False)
     return (
         feed.selectExpr("object_key", f"inline(transform(array({members}), members -> {drifts})[0])")
         .groupBy("object_key", "field_name", "drift")

@@ -1,7 +1,8 @@
 """JSON Lines with a declared schema, read from *line tables*: one row per line, in a column ``line``.
 
 A *record* is a line that is exactly one JSON object, a *blank* line is only white space, and any other is *bad*.
-Fields are taken by case-sensitive name as text; a missing field or JSON null gives null.
+Fields are taken by case-sensitive name as text; a missing field or JSON null gives null, and numbers keep their
+spelling. NaN is no JSON.
 """
 
 from __future__ import annotations
@@ -22,18 +23,22 @@ IS_RECORD = "line_kind = 'record'"
 IS_BAD = "line_kind = 'bad'"
 
 
-def parse_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_lines(lines: DataFrame, fields: Sequence[str], allow_nan: bool = False) -> DataFrame:
     """Add ``line_kind`` (record, blank or bad) and ``fields``, which are null unless the line is a record.
 
     Ask only for the fields that are needed: the others are checked but not decoded.
     """
-    record = json_text.parse_json("line", json_text.text_fields(fields))
+    text = json_text.protect_numbers("line") if fields else "line"
+    record = json_text.parse_json(text, json_text.text_fields(fields), allow_nan)
     # Behind a generator the line is parsed once; Spark would otherwise copy the parse into each later filter.
     parsed = lines.selectExpr("*", f"explode(array(if(is_valid_utf8(line), {record}, NULL))) AS record")
     kind = f"CASE WHEN record IS NOT NULL THEN 'record' WHEN {is_blank('line')} THEN 'blank' ELSE 'bad' END"
-    return parsed.selectExpr("*", f"{kind} AS line_kind", *(f"record.{identifier(name)}" for name in fields)).drop(
-        "record"
-    )
+    return parsed.selectExpr("*", f"{kind} AS line_kind", *field_values("record", fields)).drop("record")
+
+
+def field_values(record: str, fields: Sequence[str]) -> list[str]:
+    """SQL expressions for the ``fields`` of a record that was parsed with its numbers protected."""
+    return [f"{json_text.restore_numbers(f'{record}.{name}')} AS {name}" for name in map(identifier, fields)]
 
 
 def with_sale_time(records: DataFrame) -> DataFrame:

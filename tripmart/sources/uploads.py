@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmart.functions import json_text
-from tripmart.functions.quoting import identifier
 from tripmart.functions.text import is_blank, is_json_key, table_name
 from tripmart.operators.skew import salted_join
+from tripmart.sources.json_lines import field_values
 
 _NON_BLANK_LINES = rf"filter(split(text, r'\n'), line -> NOT {is_blank('line')})"
 
@@ -34,12 +34,12 @@ def parse_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     ``records`` is an array of structs of ``fields``, as text. One flaw anywhere refuses the whole file.
     """
     record_type = json_text.text_fields(fields)
-    one_per_line = f"transform({_NON_BLANK_LINES}, line -> {json_text.parse_json('line', record_type)})"
-    one_object = json_text.parse_json("text", record_type)
+    one_per_line = f"transform({_NON_BLANK_LINES}, line -> {json_text.parse_json('line', record_type, False)})"
+    one_object = json_text.parse_json("text", record_type, allow_nan=False)
+    one_array = json_text.parse_json("text", f"array<{record_type}>", allow_nan=False)
     reading = f"""CASE
         WHEN NOT is_valid_utf8(text) THEN NULL
-        WHEN {json_text.opens_array("text")}
-            THEN named_struct('layout', 'array', 'records', {json_text.parse_json("text", f"array<{record_type}>")})
+        WHEN {json_text.opens_array("text")} THEN named_struct('layout', 'array', 'records', {one_array})
         ELSE transform(array({one_object}), only -> if(
             only IS NULL,
             named_struct('layout', 'lines', 'records', {one_per_line}),
@@ -56,6 +56,7 @@ def parse_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     return (
         files.where(is_json_key("object_key"))
         .selectExpr("object_key", "string(body) AS text")
+        .selectExpr("object_key", f"if(is_valid_utf8(text), {json_text.protect_numbers('text')}, text) AS text")
         .selectExpr("*", f"explode(array({reading})) AS reading")
         .selectExpr("object_key", "reading", f"{status} AS status")
         .selectExpr(
@@ -76,7 +77,7 @@ def file_records(parsed_files: DataFrame) -> DataFrame:
     """One row per record of :func:`parse_files`, with its place in the file as ``record_no``, from 1."""
     fields = parsed_files.schema["records"].dataType.elementType.names
     records = parsed_files.selectExpr("object_key", "posexplode(records) AS (place, record)")
-    return records.selectExpr("object_key", "place + 1 AS record_no", *(f"record.{identifier(f)}" for f in fields))
+    return records.selectExpr("object_key", "place + 1 AS record_no", *field_values("record", fields))
 
 
 def record_texts(files: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import plan_of, rows_of, table
 from tripmart.operators import normalize, queries, schema_inference, skew, timestamps
-from tripmart.operators.schema_inference import infer_schemas, storable_names
+from tripmart.operators.schema_inference import infer_schema, storable_names
 from tripmart.operators.skew import HotKeys, Lookup, bloom_filtered, salted_join
 
 
@@ -85,12 +85,12 @@ def test_inference_follows_objects_to_any_depth(spark):
     deep = 1
     for _ in range(11):
         deep = {"k": deep}
-    (column,) = infer_schemas(lines_of(spark, deep))["f"].columns
+    (column,) = infer_schema(lines_of(spark, deep)).columns
     assert (column.name, column.data_type) == ("_".join("k" * 11), "bigint")
 
 
 def test_inference_takes_the_last_of_a_repeated_key_and_keeps_file_order(spark):
-    schema = infer_schemas(lines_of(spark, '{"z": 1e3, "a": "x", "a": 2, "m": -Infinity}'))["f"]
+    schema = infer_schema(lines_of(spark, '{"z": 1e3, "a": "x", "a": 2, "m": -Infinity}'))
     assert [(c.name, c.data_type, c.non_null) for c in schema.columns] == [
         ("z", "double", 1),
         ("a", "bigint", 1),
@@ -99,14 +99,17 @@ def test_inference_takes_the_last_of_a_repeated_key_and_keeps_file_order(spark):
 
 
 def test_inner_keys_stand_in_their_objects_place_and_may_hold_any_character(spark):
-    schema = infer_schemas(lines_of(spark, {"a": {"\xff": 1, "": {" ": 2}}, "": 3, "a\xff": 4}))["f"]
+    schema = infer_schema(lines_of(spark, {"a": {"\xff": 1, "": {" ": 2}}, "": 3, "a\xff": 4}))
     assert [column.path for column in schema.columns] == [("a", "\xff"), ("a", "", " "), ("",), ("a\xff",)]
 
 
-def test_inference_refuses_keys_that_are_data(spark, monkeypatch):
-    monkeypatch.setattr(schema_inference, "MAX_PROFILE_ROWS", 5)
-    with pytest.raises(schema_inference.TooManyColumnsError):
-        infer_schemas(lines_of(spark, *({str(n): 1} for n in range(9))))
+def test_a_very_wide_file_is_described_like_any_other_and_fails_none(spark):
+    wide = spark.range(30_000).selectExpr("'wide' AS object_key", """concat('{"k', id, '": 1}') AS line""")
+    described = schema_inference.describe_schemas(wide.union(lines_of(spark, {"a": [1]}).select(wide.columns)))
+    assert rows_of(described.select("object_key", "column_type", "has_arrays", "non_null")) == {
+        ("wide", "bigint", False, 1): 30_000,
+        ("f", "string", True, 1): 1,
+    }
 
 
 def test_stored_names_differ_in_more_than_case():

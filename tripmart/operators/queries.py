@@ -79,5 +79,4 @@ def normalize_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat columns and types of each exported JSON Lines file, judged on all its records."""
-    schemas = schema_inference.infer_schemas(read_table(spark, data_dir, "export_lines"))
-    return schema_inference.describe_schemas(spark, schemas)
+    return schema_inference.describe_schemas(read_table(spark, data_dir, "export_lines"))

@@ -2,7 +2,7 @@
 
 Spark's own inference drops always-empty keys, reads '' as null, cannot tell a column of arrays from one of text
 once the two mix, and needs a job per file. Here one aggregation counts, for all files at once, which kinds of
-value occur at which path of keys. Only those counts leave the cluster.
+value occur at which path of keys. Each file's schema follows from its own counts.
 """
 
 from __future__ import annotations
@@ -11,26 +11,23 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripmart.functions import json_text
 from tripmart.functions.quoting import literal
 from tripmart.functions.text import has_utc_word, is_blank
-
-# Beyond this many pairs of path and kind, keys are being used as data and no table can hold them as columns.
-MAX_PROFILE_ROWS = 1_000_000
+from tripmart.session import materialize
+from tripmart.shipping import ship_library
 
 # Joins the keys of a path. No UTF-8 text holds this byte, so no key does.
 _PATH_SEPARATOR = b"\xff"
 _NUMBERS = {"integer", "big_integer", "float", "nan"}
 
 
-class TooManyColumnsError(ValueError):
-    """The records have so many different keys that they cannot become columns."""
-
-
 @dataclass(frozen=True)
 class InferredColumn:
     """A leaf of the records: its path of keys, its raw-layer type and what was seen there."""
@@ -61,18 +58,39 @@ class FileSchema:
     flaw: str | None = None
 
 
-def infer_schemas(lines: DataFrame, flatten: bool = True) -> dict[str, FileSchema]:
-    """The schema of each file of a line table, by ``object_key``.
+def infer_schema(lines: DataFrame) -> FileSchema:
+    """The schema of the one file in a line table. A key whose non-null values are all objects gives way to its keys."""
+    return _resolve(_profile(lines).collect())
+
+
+def add_counts(counts: DataFrame | None, lines: DataFrame) -> DataFrame:
+    """The counts that a schema follows from, for the records behind ``counts`` and all ``lines`` as one file."""
+    new = _profile(lines.selectExpr("'' AS object_key", "line")).drop("object_key")
+    if counts is None:
+        return new
+    merged = {"occurrences": F.sum, "has_utc_word": F.bool_or, "has_quoted_number": F.bool_or, "place": F.min}
+    return counts.union(new).groupBy("key", "kind").agg(*(how(name).alias(name) for name, how in merged.items()))
+
+
+def schema_of_counts(counts: DataFrame) -> FileSchema:
+    return _resolve(counts.collect())
+
 
-    A key whose non-null values are all objects gives way to its own keys, unless ``flatten`` is false.
+class SchemaProfile:
+    """The counts for all files of a line table, from one pass. Only one file's reach the driver at a time.
+
+    With ``declared``, the files are read as sources with a declared schema are: objects stay whole, and NaN is no JSON.
     """
-    profile = _profile(lines, flatten).limit(MAX_PROFILE_ROWS + 1).collect()
-    if len(profile) > MAX_PROFILE_ROWS:
-        raise TooManyColumnsError(f"The records have over {MAX_PROFILE_ROWS} different keys.")
-    by_file = defaultdict(list)
-    for row in profile:
-        by_file[row.object_key].append(row)
-    return {key: _resolve(rows, flatten) for key, rows in sorted(by_file.items())}
+
+    def __init__(self, lines: DataFrame, declared: bool = False):
+        self._flatten = not declared
+        self._counts = materialize(_profile(lines, declared).sortWithinPartitions("object_key"), "profile")
+
+    def object_keys(self) -> list[str]:
+        return sorted(key for (key,) in self._counts.select("object_key").distinct().collect())
+
+    def schema_of(self, object_key: str) -> FileSchema:
+        return _resolve(self._counts.where(F.col("object_key") == object_key).collect(), self._flatten)
 
 
 def _with_descendants(members: str) -> str:
@@ -94,10 +112,11 @@ def _with_descendants(members: str) -> str:
     return f"transform(array({members}), top -> if(exists(top, {is_object}), {fold}, top))[0]"
 
 
-def _profile(lines: DataFrame, flatten: bool) -> DataFrame:
+def _profile(lines: DataFrame, declared: bool = False) -> DataFrame:
     """Count the values of each file by path and kind. The empty path counts the lines themselves."""
-    members = f"if(is_valid_utf8(line), {json_text.members(json_text.mark('line'), strict=True)}, NULL)"
-    record = f"concat(array(('' AS key, '{{}}' AS value)), {_with_descendants(members) if flatten else members})"
+    parsed = json_text.members(json_text.mark("line"), strict=True, allow_nan=not declared)
+    members = f"if(is_valid_utf8(line), {parsed}, NULL)"
+    record = f"concat(array(('' AS key, '{{}}' AS value)), {members if declared else _with_descendants(members)})"
     no_record = f"array(('' AS key, if({is_blank('line')}, NULL, ' bad') AS value))"
     return (
         lines.selectExpr("object_key", f"posexplode(coalesce({record}, {no_record})) AS (place, node)")
@@ -112,12 +131,12 @@ def _profile(lines: DataFrame, flatten: bool) -> DataFrame:
     )
 
 
-def _resolve(profile: list[Row], flatten: bool) -> FileSchema:
+def _resolve(profile: list[Row], flatten: bool = True) -> FileSchema:
     seen: dict[tuple[str, ...], dict[str, Row]] = defaultdict(dict)
     for row in sorted(profile, key=lambda row: (row.place, row.key)):
         path = tuple(json_text.unmark_key(key.decode()) for key in row.key.split(_PATH_SEPARATOR) if key)
         seen[path][row.kind] = row
-    lines = Counter({kind: row.occurrences for kind, row in seen.pop(()).items()})
+    lines = Counter({kind: row.occurrences for kind, row in seen.pop((), {}).items()})
     if lines["string"]:
         return FileSchema(lines["object"], flaw=f"{lines['string']} line(s) are not exactly one UTF-8 JSON object")
     opened = {path for path, kinds in seen.items() if flatten and set(kinds) - {"null"} == {"object"}}
@@ -161,16 +180,23 @@ def _raw_type(kinds: set[str]) -> str:
     return "string"
 
 
-def describe_schemas(spark: SparkSession, schemas: dict[str, FileSchema]) -> DataFrame:
-    """One row per file and column. A flawed file has none."""
-    rows = [
-        (key, column.name, column.data_type, column.has_arrays, column.non_null)
-        for key, schema in schemas.items()
-        for column in schema.columns
-    ]
-    return spark.createDataFrame(
-        rows, "object_key string, column_name string, column_type string, has_arrays boolean, non_null bigint"
+def describe_schemas(lines: DataFrame) -> DataFrame:
+    """One row per file of a line table and column, worked out by tasks. A flawed file has none."""
+    schema = T.StructType.fromDDL(
+        "object_key string, column_name string, column_type string, has_arrays boolean, non_null bigint"
     )
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(counts: pa.Table) -> pa.Table:
+        profile = [Row(**row) for row in counts.to_pylist()]
+        rows = [
+            (profile[0].object_key, column.name, column.data_type, column.has_arrays, column.non_null)
+            for column in _resolve(profile).columns
+        ]
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+    ship_library(lines.sparkSession)
+    return _profile(lines).groupBy("object_key").applyInArrow(describe, schema)
 
 
 def project_records(

@@ -1,15 +1,17 @@
 """The loaders on real files. All contents are made up for the tests, and some are corrupted on purpose."""
 
 import json
+import os
 from datetime import datetime
 
 import pytest
 
-from tests.support import SOLD_AT, record, rows_of, settings, write_file
+from tests.support import SOLD_AT, feed_rows, feed_table, record, rows_of, settings, write_file
 from tripmart.plans import load_json, load_sources
 from tripmart.sources import bucket as bucket_module
 from tripmart.sources import byte_ranges, uploads
 from tripmart.sources.bucket import Bucket
+from tripmart.storage.arrow_files import ArrowLocation, locate
 
 FARES = [
     {"id": 1, "price": {"net": {"eur": 1.5}}, "tags": [1, None], "at": "2024-03-01T10:00:00+02:00", "open": True},
@@ -108,7 +110,7 @@ def test_a_file_split_among_tasks_is_sampled_in_file_order(spark, warehouse, tmp
 
 def split_array(spark, path, text):
     write_file(path, text)
-    ranges = byte_ranges.ranges_of(path.name, path.as_uri(), path.stat().st_size)
+    ranges = byte_ranges.ranges_of(path.name, locate(f"file:{path}", {}), path.stat().st_size)
     elements = byte_ranges.array_elements(spark, ranges).coalesce(2)
     return [row.line for row in sorted(elements.collect())]
 
@@ -194,3 +196,79 @@ def test_each_sound_airport_upload_replaces_schema_and_rows(warehouse, tmp_path)
     write_file(folder / "05.json", [{"AirportCode": "MAN"}])
     assert "01.json" not in load_sources.load_airports(warehouse, str(folder))
     assert rows_of(warehouse.read(load_sources.RAW_AIRPORTS)) == {("MAN", None, None): 1}
+
+
+def test_airport_uploads_go_by_their_time_and_each_is_reported_once(warehouse, tmp_path):
+    def upload(name, second, content):
+        write_file(tmp_path / "in" / name, content)
+        os.utime(tmp_path / "in" / name, (second, second))
+        outcomes = load_sources.load_airports(warehouse, str(tmp_path / "in"))
+        return outcomes, warehouse.read(load_sources.RAW_AIRPORTS).first().AirportCode
+
+    assert upload("9.json", 100, [{"AirportCode": "LHR"}]) == ({"9.json": "loaded"}, "LHR")
+    assert upload("10.json", 200, ['{"AirportCode": 1.50}']) == ({"10.json": "loaded"}, "1.50")
+    assert upload("99.json", 150, [{"AirportCode": "OLD"}]) == ({"99.json": "skipped"}, "1.50")
+    assert upload("nan.json", 250, ['{"AirportCode": NaN}']) == ({"nan.json": "failed"}, "1.50")
+    assert upload("9.json", 300, [{"AirportCode": "JFK"}]) == ({"9.json": "loaded"}, "JFK")
+    assert warehouse.read(load_sources.AIRPORT_UPLOADS).count() == 5
+
+
+@pytest.mark.parametrize("size", [10, bucket_module.SMALL_FILE_BYTES + 10], ids=["small", "large"])
+def test_a_files_verdict_does_not_depend_on_its_size(warehouse, tmp_path, size):
+    text = "x" * size
+    files = {
+        "object.json": (f'{{"a": "{text}",\n "b": 1}}', "loaded"),
+        "long_line.json": (f'{{"a": "{text}"}}\n{{"b": 1}}', "loaded"),
+        "indented.json": (" " * size + '[{"a": 1}, {"b": 1}]', "loaded"),
+        "marked.json": (f'\ufeff{{"a": 1}}\n{{"a": "{text}"}}', "failed"),
+    }
+    for name, (content, _) in files.items():
+        write_file(tmp_path / "in" / name, content)
+    outcomes = load_json.load_bucket(warehouse, str(tmp_path / "in"))
+    assert statuses(outcomes) == {name: status for name, (_, status) in files.items()}
+
+
+def test_a_folder_is_one_object_only_with_its_marker(spark, tmp_path):
+    names = ["dump.json/part-a.json", "dump.json/part-b.json", "_in/deep/x.json", "a/b/.y.json", "_a=b/c/z.json"]
+    for name in (*names, "out.json/part-0.json", "out.json/part-1", "_in/out.json/part-0", "a/notes.txt"):
+        write_file(tmp_path / name, [{"name": name}])
+    for marker in ("out.json/_SUCCESS", "_in/out.json/_SUCCESS"):
+        write_file(tmp_path / marker, "")
+    bucket = Bucket(spark, str(tmp_path))
+    expected = {(name,): 1 for name in (*names, "_in/out.json")} | {("out.json",): 2}
+    assert {(item.key,): len(item.files) for item in bucket.objects()} == expected
+    assert rows_of(bucket.all_lines().where("line != ''").select("object_key")) == expected
+
+
+def test_files_that_share_a_name_each_keep_their_rows(spark, warehouse):
+    rows = feed_rows("a/x.json", SOLD_AT, [{"a": 1}]) + feed_rows("b/X.json", SOLD_AT, [{"b": 2}, {"b": 3}])
+    outcomes = load_json.load_line_files(warehouse, feed_table(spark, rows))
+    assert all("another file" in outcome.reason for outcome in outcomes)
+    assert sorted(warehouse.read(name).count() for name in warehouse.tables()) == [1, 2]
+
+
+def test_trouble_with_storage_is_not_taken_for_bad_content(warehouse, tmp_path, monkeypatch):
+    def unreachable(*_):
+        raise OSError("The store does not answer.")
+
+    write_file(tmp_path / "in/a.json", [{"a": 1}])
+    monkeypatch.setattr(Bucket, "records", unreachable)
+    assert statuses(load_json.load_bucket(warehouse, str(tmp_path / "in"))) == {"a.json": "error"}
+
+
+def test_hadoop_paths_and_settings_are_translated_for_arrow():
+    # The keys and hosts are made up for the test.
+    hadoop = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.landing.access.key": "own",
+        "fs.s3a.endpoint": "http://store.invalid",
+        "fs.azure.account.key.acme.blob.core.windows.net": "azure",
+        "fs.viewfs.mounttable.store.link./in": "file:///data/in",
+    }
+    options = {"access_key": "own", "endpoint_override": "http://store.invalid"}
+    assert locate("s3a://landing/a b/_x.json", hadoop) == ArrowLocation("S3FileSystem", options, "landing/a b/_x.json")
+    assert locate("wasbs://files@acme.blob.core.windows.net/x.json", hadoop) == ArrowLocation(
+        "AzureFileSystem", {"account_name": "acme", "account_key": "azure"}, "files/x.json"
+    )
+    assert locate("viewfs://store/in/a b.json", hadoop).path == "file:///data/in/a%20b.json"
+    assert locate("hdfs://namenode:8020/x.json", hadoop) == ArrowLocation(None, {}, "hdfs://namenode:8020/x.json")

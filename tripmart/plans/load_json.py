@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -19,8 +20,8 @@ from tripmart.operators import normalize, timestamps
 from tripmart.operators.schema_inference import (
     FileSchema,
     InferredColumn,
-    TooManyColumnsError,
-    infer_schemas,
+    SchemaProfile,
+    infer_schema,
     project_records,
     storable_names,
 )
@@ -31,7 +32,7 @@ from tripmart.storage.warehouse import TableVersion, Warehouse
 logger = logging.getLogger(__name__)
 
 CONCURRENT_LOADS = 8
-LINE_NUMBER_COLUMN = "_line_no"
+POSITION = "_position"
 
 _CELL_SLOTS = {
     "long_value": "bigint",
@@ -51,7 +52,11 @@ _SLOT_OF_TYPE = {
 
 @dataclass(frozen=True)
 class FileLoad:
-    """The outcome for one file: 'loaded', or 'skipped', 'failed' or 'collision', which leave its table alone."""
+    """The outcome for one file: 'loaded', or one that leaves its table alone.
+
+    These are 'skipped', 'failed' and 'collision', which follow from the files, and 'error', when storage or the
+    cluster let the load down and another try may succeed.
+    """
 
     object_key: str
     status: str
@@ -60,43 +65,69 @@ class FileLoad:
     columns: dict[str, InferredColumn] = field(default_factory=dict)
     converted: list[str] = field(default_factory=list)
     table: TableVersion | None = None
+    array_column: str | None = None
+
+
+def named_columns(schema: FileSchema, links: Sequence[str] = ()) -> dict[str, InferredColumn]:
+    """A file's columns by the names under which they are stored beside ``links``."""
+    reserved = [POSITION, *(f"_{link}" for link in links)]
+    return dict(zip(storable_names([column.name for column in schema.columns], reserved), schema.columns))
+
+
+def text_columns(columns: Mapping[str, InferredColumn]) -> list[str]:
+    return [name for name, column in columns.items() if column.is_plain_text and column.non_null]
+
+
+def cleaned_rows(lines: DataFrame, columns: Mapping[str, InferredColumn], links: Sequence[str] = ()) -> DataFrame:
+    """The records as flat rows without UTC markers. ``position`` and ``links`` stay, with a leading underscore."""
+    kept = {name: f"_{name}" for name in ("position", *links)}
+    flat = project_records(lines.withColumnsRenamed(kept), [*columns.values()], [*columns], [*kept.values()])
+    return normalize.strip_utc_marker(flat, [name for name in text_columns(columns) if columns[name].has_utc_marker])
 
 
 def load_records(
-    warehouse: Warehouse, object_key: str, records: Records, schema: FileSchema, keep_line_numbers: bool = False
+    warehouse: Warehouse, object_key: str, name: str, records: Records, schema: FileSchema, links: Sequence[str] = ()
 ) -> FileLoad:
-    """Replace the table ``raw.<name of the file>`` by the file's records, flattened, cleaned and typed."""
+    """Replace the table ``raw.<name>`` by a file's records, flattened, cleaned and typed, with their ``links``."""
     if schema.flaw:
         return FileLoad(object_key, "failed", schema.flaw)
     if not schema.columns:
         return FileLoad(object_key, "skipped", "no records with fields")
-    helpers = {"position": "_position"} | ({"line_no": LINE_NUMBER_COLUMN} if keep_line_numbers else {})
-    columns = dict(zip(storable_names([column.name for column in schema.columns], helpers.values()), schema.columns))
-    text = [name for name, column in columns.items() if column.is_plain_text and column.non_null]
-
-    def flatten_and_clean(lines: DataFrame) -> DataFrame:
-        flat = project_records(lines.withColumnsRenamed(helpers), schema.columns, list(columns), [*helpers.values()])
-        return normalize.strip_utc_marker(flat, [name for name in text if columns[name].has_utc_marker])
-
-    cleaned = flatten_and_clean(records.lines)
-    head = flatten_and_clean(records.head) if records.head is not None and schema.records > HEAD_LINES else None
-    converted = timestamps.find_datetime_columns(cleaned, "_position", text, head)
-    rows = timestamps.convert_datetime_columns(cleaned, converted).drop("_position")
-
-    table = warehouse.draft(f"raw.{table_name_of(object_key)}", rows)
+    columns = named_columns(schema, links)
+    cleaned = cleaned_rows(records.lines, columns, links)
+    head = cleaned_rows(records.head, columns) if records.head is not None and schema.records > HEAD_LINES else None
+    converted = timestamps.find_datetime_columns(cleaned, POSITION, text_columns(columns), head)
+    table = warehouse.draft(f"raw.{name}", timestamps.convert_datetime_columns(cleaned, converted).drop(POSITION))
     warehouse.publish(table)
     return FileLoad(object_key, "loaded", None, schema.records, columns, converted, table)
 
 
+def distinct_names(wanted: Mapping[Hashable, str]) -> dict[Hashable, str]:
+    """The ``wanted`` table names, with a digest of the source added wherever several sources want the same."""
+    uses = Counter(wanted.values())
+    return {
+        source: name if uses[name] == 1 else f"{name}_{hashlib.sha256(repr(source).encode()).hexdigest()[:8]}"
+        for source, name in wanted.items()
+    }
+
+
 def load_line_files(warehouse: Warehouse, lines: DataFrame) -> list[FileLoad]:
-    """Load each JSON Lines file of a line table. The tables keep each row's line number in ``_line_no``."""
-    schemas = infer_schemas(lines)
+    """Load each JSON Lines file of a line table. The tables keep each row's line number in ``_line_no``.
+
+    Files that would share a table each get their own, named with a digest of the path, and the clash is reported.
+    """
+    profile = SchemaProfile(lines)
+    names = distinct_names({key: table_name_of(key) for key in profile.object_keys()})
 
     def load(key: str) -> FileLoad:
+        name, shared = names[key], table_name_of(key)
         records = Records.numbered(lines.where(f"object_key = {literal(key)}"))
-        return load_records(warehouse, key, records, schemas[key], keep_line_numbers=True)
+        outcome = load_records(warehouse, key, name, records, profile.schema_of(key), links=["line_no"])
+        if outcome.table and name != shared:
+            return replace(outcome, reason=f"stored as {name}, since another file also loads into {shared}")
+        return outcome
 
-    return _load_each(warehouse.spark, load, schemas)
+    return logged(load_each(warehouse.spark, load, names))
 
 
 def load_bucket(warehouse: Warehouse, root: str) -> list[FileLoad]:
@@ -114,25 +145,29 @@ def load_bucket(warehouse: Warehouse, root: str) -> list[FileLoad]:
             return FileLoad(item.key, "collision", f"another file also loads into {item.table_name}")
         try:
             records = bucket.records(item)
-            return load_records(warehouse, item.key, records, infer_schemas(records.lines).get(item.key, FileSchema()))
-        except (PySparkException, Py4JJavaError, TooManyColumnsError) as error:
+            return load_records(warehouse, item.key, item.table_name, records, infer_schema(records.lines))
+        except (PySparkException, Py4JJavaError, OSError) as error:
             logger.exception("Could not load %s", item.key)
-            return FileLoad(item.key, "failed", str(error).partition("\n")[0])
+            return FileLoad(item.key, "error", str(error).partition("\n")[0])
 
     largest_first = sorted(objects, key=lambda item: -item.size)
-    return sorted(_load_each(warehouse.spark, load, largest_first), key=lambda outcome: outcome.object_key)
+    return logged(sorted(load_each(warehouse.spark, load, largest_first), key=lambda outcome: outcome.object_key))
 
 
-def _load_each(spark: SparkSession, load: Callable, files: Iterable) -> list[FileLoad]:
+def load_each(spark: SparkSession, load: Callable, files: Iterable) -> list[FileLoad]:
     """Run the files' Spark jobs side by side, so that small files do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(load), file) for file in files]
-    outcomes = [future.result() for future in started]
+    return [future.result() for future in started]
+
+
+def logged(outcomes: list[FileLoad]) -> list[FileLoad]:
     for outcome in outcomes:
         detail = outcome.reason or (
             f"{outcome.rows} rows, {len(outcome.columns)} columns, times in: {', '.join(outcome.converted) or 'none'}"
         )
-        logger.info("%s: %s (%s)", outcome.object_key, outcome.status, detail)
+        source = ", array ".join(filter(None, (outcome.object_key, outcome.array_column)))
+        logger.info("%s: %s (%s)", source, outcome.status, detail)
     return outcomes
 
 
@@ -151,20 +186,26 @@ def load_report(spark: SparkSession, outcomes: Sequence[FileLoad]) -> DataFrame:
 
 def loaded_cells(warehouse: Warehouse, outcomes: Sequence[FileLoad]) -> DataFrame:
     """The tables of :func:`load_line_files` in one common form: a row per non-null cell, its value in a typed slot."""
+    tables = [cells_of(warehouse, each, ["line_no"], object_key=each.object_key) for each in outcomes if each.table]
+    place = "object_key string, line_no bigint"
+    return reduce(DataFrame.unionByName, tables) if tables else no_cells(warehouse.spark, place)
+
+
+def no_cells(spark: SparkSession, place: str) -> DataFrame:
     slots = ", ".join(f"{slot} {data_type}" for slot, data_type in _CELL_SLOTS.items())
-    schema = f"object_key string, line_no bigint, column_name string, column_type string, {slots}"
-    tables = [_cells(warehouse.read(outcome.table), outcome) for outcome in outcomes if outcome.table]
-    return reduce(DataFrame.unionByName, tables) if tables else warehouse.spark.createDataFrame([], schema)
+    return spark.createDataFrame([], f"{place}, column_name string, column_type string, {slots}")
 
 
-def _cells(table: DataFrame, outcome: FileLoad) -> DataFrame:
+def cells_of(warehouse: Warehouse, outcome: FileLoad, links: Sequence[str], **labels: str) -> DataFrame:
+    """A loaded table's non-null cells, placed by constant ``labels`` and by the rows' ``links``."""
     cells = []
     for name, column in outcome.columns.items():
         data_type = "timestamp_ntz" if name in outcome.converted else column.data_type
         own_slot = "json_value" if column.has_arrays else _SLOT_OF_TYPE[data_type]
         cells.append(f"{literal(column.name)}, '{data_type}', {in_slot(identifier(name), own_slot, _CELL_SLOTS)}")
+    table = warehouse.read(outcome.table)
     return table.selectExpr(
-        f"{literal(outcome.object_key)} AS object_key",
-        f"{LINE_NUMBER_COLUMN} AS line_no",
+        *(f"{literal(label)} AS {name}" for name, label in labels.items()),
+        *(f"_{link} AS {link}" for link in links),
         f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, column_type, {', '.join(_CELL_SLOTS)})",
     ).where(" OR ".join(f"{slot} IS NOT NULL" for slot in _CELL_SLOTS))

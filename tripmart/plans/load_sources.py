@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.operators.schema_inference import (
-    FileSchema,
-    InferredColumn,
-    infer_schemas,
-    project_records,
-    storable_names,
-)
+from tripmart.functions import json_text
+from tripmart.functions.quoting import identifier
+from tripmart.operators.schema_inference import InferredColumn, SchemaProfile, project_records, storable_names
 from tripmart.operators.skew import Lookup
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS
 from tripmart.session import materialize
 from tripmart.sources import json_lines, uploads
-from tripmart.sources.bucket import Bucket
+from tripmart.sources.bucket import Bucket, BucketObject
 from tripmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,6 +27,7 @@ RAW_AIRPORTS = "raw.airports"
 RAW_UPLOADED_BOOKINGS = "raw.uploaded_bookings"
 REJECTED_BOOKING_FILES = "reports.rejected_booking_files"
 REFUSED_UPLOADS = "reports.refused_uploads"
+AIRPORT_UPLOADS = "reports.airport_uploads"
 
 _AIRPORT_JOB = "load_airports"
 
@@ -42,14 +41,17 @@ class BookingLoad:
 
 
 def load_bookings(warehouse: Warehouse, folder: str) -> BookingLoad:
-    """Replace the raw booking table by the records of all JSON Lines files under ``folder``.
+    """Replace the raw booking table by the records of all JSON Lines files under ``folder``."""
+    return load_booking_lines(warehouse, Bucket(warehouse.spark, folder).all_lines())
+
+
+def load_booking_lines(warehouse: Warehouse, lines: DataFrame) -> BookingLoad:
+    """Replace the raw booking table by the records of a line table.
 
     A file with a bad line is rejected whole. The files are therefore read twice, first only to check them;
     that is cheaper than shuffling all lines by file, and works for files of any size. Without any record the
     old table stays, or an empty one is created.
     """
-    bucket = Bucket(warehouse.spark, folder)
-    lines = bucket.lines(bucket.objects())
     flaws = (
         json_lines.bad_lines(lines)
         .groupBy("object_key")
@@ -80,31 +82,49 @@ def load_uploads(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
+def _upload_order(upload: BucketObject) -> list:
+    """By time of upload, and within one millisecond by name, with 9 before 10."""
+    return [upload.uploaded_at, re.sub(r"[0-9]+", lambda number: number[0].zfill(20), upload.key)]
+
+
 def load_airports(warehouse: Warehouse, folder: str) -> dict[str, str]:
-    """Apply the uploads of the airport list under ``folder`` in order of their names, each replacing the last.
+    """Apply the new uploads of the airport list under ``folder`` in order of their times, each replacing the last.
 
-    Returns each new upload's outcome: 'loaded', or 'skipped' (no fields) or 'failed' (a bad line), which leave
-    the table as it was. The table has the declared columns and any others of its upload, all as text. Uploads
-    named before the last loaded one are not looked at again.
+    Returns, and adds to a report, each new upload's outcome: 'loaded', or 'skipped' (no fields, or older than the
+    stored list) or 'failed' (a bad line), which leave the table as it was. A file that is written again is a new
+    upload. The table has the declared columns and any others of its upload, all as text.
     """
     bucket = Bucket(warehouse.spark, folder)
-    last_loaded = warehouse.progress(_AIRPORT_JOB, "")
-    pending = [upload for upload in bucket.objects() if upload.key >= last_loaded]
-    schemas = infer_schemas(bucket.lines(pending), flatten=False)
-    outcomes = {}
+    reported = warehouse.read(AIRPORT_UPLOADS).collect() if warehouse.current(AIRPORT_UPLOADS) else []
+    seen = {(row.object_key, row.uploaded_at_ms, row.size_bytes) for row in reported}
+    pending = [upload for upload in bucket.objects() if (upload.key, upload.uploaded_at, upload.size) not in seen]
+    pending.sort(key=_upload_order)
+    profile, outcomes = SchemaProfile(bucket.lines(pending), declared=True), {}
     for upload in pending:
-        schema = schemas.get(upload.key, FileSchema())
-        outcomes[upload.key] = "failed" if schema.flaw else "loaded" if schema.columns else "skipped"
-        if schema.columns:
+        schema, place = profile.schema_of(upload.key), _upload_order(upload)
+        loads = schema.columns and place >= warehouse.progress(_AIRPORT_JOB, [])
+        outcomes[upload.key] = "failed" if schema.flaw else "loaded" if loads else "skipped"
+        if loads:
             rows = _airport_rows(bucket.lines([upload]), [column.name for column in schema.columns])
-            warehouse.publish(warehouse.draft(RAW_AIRPORTS, rows), progress={_AIRPORT_JOB: upload.key})
+            warehouse.publish(warehouse.draft(RAW_AIRPORTS, rows), progress={_AIRPORT_JOB: place})
         detail = schema.flaw or f"{schema.records} rows"
         logger.info("Airport upload %s: %s (%s)", upload.key, outcomes[upload.key], detail)
     if warehouse.current(RAW_AIRPORTS) is None:
         warehouse.replace(RAW_AIRPORTS, _airport_rows(bucket.lines([]), []))
+    if pending:
+        report = {
+            "object_key": list(outcomes),
+            "uploaded_at_ms": [upload.uploaded_at for upload in pending],
+            "size_bytes": [upload.size for upload in pending],
+            "status": list(outcomes.values()),
+        }
+        rows = warehouse.spark.createDataFrame(pa.table(report)).hint("rebalance")
+        warehouse.publish(warehouse.draft_append(AIRPORT_UPLOADS, rows))
     return outcomes
 
 
 def _airport_rows(lines: DataFrame, found: list[str]) -> DataFrame:
     fields = [*AIRPORT_FIELDS, *(name for name in found if name not in AIRPORT_FIELDS)]
-    return project_records(lines, [InferredColumn((name,)) for name in fields], storable_names(fields))
+    lines = lines.selectExpr(f"{json_text.protect_numbers('line')} AS line")
+    rows = project_records(lines, [InferredColumn((name,)) for name in fields], storable_names(fields))
+    return rows.selectExpr(*(f"{json_text.restore_numbers(name)} AS {name}" for name in map(identifier, rows.columns)))

@@ -1,43 +1,48 @@
 """JSON files under a root folder on any Hadoop file system, as line tables and file tables.
 
-An *object* is a file whose name ends in ``.json``, or a folder of that name holding ``part-*`` files, which is
-how Spark and other parallel tools export one large JSON Lines file. Only names and sizes are listed centrally;
-contents are read by tasks, and JSON Lines is split among them.
+An *object* is a file whose name ends in ``.json``, or a folder of that name with ``part-*`` files and a ``_SUCCESS``
+marker, which is how Spark and other parallel tools export one large JSON Lines file. Contents are read by tasks, and
+JSON Lines is split among them. A file's size decides how it is read, never what it is found to hold.
 """
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import literal
-from tripmart.functions.text import JSON_SUFFIX
+from tripmart.functions.text import JSON_SUFFIX, is_blank
 from tripmart.session import materialize
 from tripmart.sources import byte_ranges
-from tripmart.sources.json_lines import split_lines
+from tripmart.sources.json_lines import IS_RECORD, parse_lines, split_lines
 from tripmart.sources.uploads import record_texts
-from tripmart.storage.files import Folder, escape_glob
+from tripmart.storage.arrow_files import locate, storage_settings
+from tripmart.storage.files import Folder, StoredFile, escape_glob
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 HEAD_BYTES = 512 * 1024
 HEAD_LINES = 4096
 
 _PART_PREFIX = "part-"
+_PART_PATTERN = f"/{_PART_PREFIX}[^/]*$"
+_MARKER = "_SUCCESS"
 
 
 @dataclass(frozen=True)
 class BucketObject:
-    """An object's key, which is its path below the root, and the relative paths and sizes of its files."""
+    """An object's key, which is its path below the root, and its files."""
 
     key: str
-    files: tuple[tuple[str, int], ...]
+    files: tuple[StoredFile, ...]
 
     @property
     def table_name(self) -> str:
@@ -45,11 +50,16 @@ class BucketObject:
 
     @property
     def size(self) -> int:
-        return sum(size for _, size in self.files)
+        return sum(file.size for file in self.files)
+
+    @property
+    def uploaded_at(self) -> int:
+        """When the object was last written, in milliseconds since 1970."""
+        return max(file.modified for file in self.files)
 
     @property
     def is_folder(self) -> bool:
-        return self.files[0][0] != self.key
+        return self.files[0].path != self.key
 
     @property
     def is_hidden(self) -> bool:
@@ -79,16 +89,35 @@ class Records:
         return cls(ordered, ordered.where(f"line_no <= {HEAD_LINES}"))
 
 
-def _opens_with_whole_line(start: bytes) -> bool:
-    """Whether text that begins so is no indented document: its first line is a whole value, or very long."""
+def _opens_with_record(start: bytes, lines: DataFrame) -> bool:
+    """Whether a file's first line is a whole value, so that the file is JSON Lines or nothing."""
     first_line, has_ended, _ = start.partition(b"\n")
+    if not has_ended:
+        first = lines.where(f"NOT {is_blank('line')}").orderBy("position").limit(1)
+        return not parse_lines(first, (), allow_nan=True).where(IS_RECORD).isEmpty()
     try:
         json.loads(first_line)
     except (ValueError, RecursionError):
-        return not has_ended
+        return False
     return True
 
 
+def _exports(files: Iterable[StoredFile]) -> set[str]:
+    """The folders that are one object each."""
+    return {file.path.rpartition("/")[0] for file in files if file.path.endswith(f"{JSON_SUFFIX}/{_MARKER}")}
+
+
+def _as_objects(files: Sequence[StoredFile]) -> list[BucketObject]:
+    exports, by_key = _exports(files), defaultdict(list)
+    for file in files:
+        folder, _, name = file.path.rpartition("/")
+        if folder in exports and name.startswith(_PART_PREFIX):
+            by_key[folder].append(file)
+        elif name.endswith(JSON_SUFFIX):
+            by_key[file.path].append(file)
+    return [BucketObject(key, tuple(sorted(by_key[key]))) for key in sorted(by_key)]
+
+
 class Bucket:
     """The JSON objects under one root folder."""
 
@@ -98,14 +127,25 @@ class Bucket:
 
     def objects(self) -> list[BucketObject]:
         """All objects at any depth, in order of their keys. A root that does not exist has none."""
-        files = defaultdict(list)
-        for path, size in self._root.walk() if self._root.exists() else ():
-            folder, _, name = path.rpartition("/")
-            if folder.endswith(JSON_SUFFIX) and name.startswith(_PART_PREFIX):
-                files[folder].append((path, size))
-            elif name.endswith(JSON_SUFFIX):
-                files[path].append((path, size))
-        return [BucketObject(key, tuple(sorted(files[key]))) for key in sorted(files)]
+        return _as_objects(list(self._root.walk()) if self._root.exists() else [])
+
+    def all_lines(self) -> DataFrame:
+        """Like :meth:`lines` for every object. Spark lists the ordinary files itself, however many there are."""
+        if not self._root.exists():
+            return self.lines([])
+        hidden = list(self._root.hidden_files())
+        exports = _exports(hidden)
+        parts = (file for folder in exports for file in self._root.walk(folder))
+        parts = (file for file in parts if re.sub(_PART_PATTERN, "", file.path) in exports)
+        listed = self._spark.read.text(
+            escape_glob(self._root.path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}"
+        )
+        keyed = listed.selectExpr(f"{self._root.relative_path('_metadata.file_path')} AS object_key", "value AS line")
+        # Spark does read hidden names that hold an equals sign, and these must not count twice.
+        keyed = keyed.where("NOT object_key RLIKE '(^|/)[_.]'")
+        if exports:
+            keyed = keyed.where(~F.regexp_replace("object_key", _PART_PATTERN, "").isin(exports))
+        return keyed.unionByName(self.lines(_as_objects(list({*hidden, *parts}))))
 
     def lines(self, objects: Sequence[BucketObject]) -> DataFrame:
         """The lines of ``objects`` as ``object_key`` and ``line``, in no particular order."""
@@ -122,7 +162,7 @@ class Bucket:
             raise ValueError("A folder of part files can only be read line by line.")
         visible = [item for item in objects if item.size and not item.is_hidden]
         hidden = [item for item in objects if item.size and item.is_hidden]
-        empty = ", ".join(literal(item.key) for item in objects if not item.size)
+        empty = [item.key for item in objects if not item.size]
         sources = []
         if visible:
             content = self._spark.read.format("binaryFile").load(self._paths(visible))
@@ -130,22 +170,26 @@ class Bucket:
         if hidden:
             sources.append(byte_ranges.whole_lines(self._spark, self._ranges(hidden, whole=True)).drop("start"))
         if empty:
-            sources.append(self._spark.sql(f"SELECT explode(array({empty})) AS object_key, X'' AS body"))
+            sources.append(self._spark.createDataFrame(pa.table({"object_key": empty, "body": [b""] * len(empty)})))
         return self._union(sources, "object_key string, body binary")
 
     def records(self, item: BucketObject) -> Records:
         """One object of any layout, cut into records. Large JSON Lines and large arrays are split among tasks.
 
-        The layout of a large file is told from its first bytes, which also give the head.
+        A large file that starts with ``[`` can only be an array, and one whose first line is a record can only be
+        JSON Lines. Any other is read whole, like a small one. A byte-order mark is no JSON, and spoils any file.
         """
         key = f"{literal(item.key)} AS object_key"
         if item.is_folder or item.size > SMALL_FILE_BYTES:
-            start = self._root.read_start(item.files[0][0], HEAD_BYTES).lstrip(byte_ranges.JSON_SPACE)
+            start = self._root.read_start(item.files[0].path, HEAD_BYTES).lstrip(byte_ranges.JSON_SPACE)
+            if start.startswith(codecs.BOM_UTF8):
+                return Records(self._spark.sql(f"SELECT {key}, string(X'EFBBBF') AS line, 0L AS position"))
             if start.startswith(b"[") and not item.is_folder:
                 elements = materialize(byte_ranges.array_elements(self._spark, self._ranges([item])), "array")
                 return Records(elements.selectExpr(key, "*"), elements.where(f"position < {HEAD_LINES}"))
-            if item.is_folder or _opens_with_whole_line(start):
-                return Records(self._ordered_lines(item).selectExpr(key, "line", "position"), self._head(start))
+            lines = self._ordered_lines(item).selectExpr(key, "line", "position")
+            if item.is_folder or _opens_with_record(start, lines):
+                return Records(lines, self._head(start))
         return Records(record_texts(self.files([item])).withColumnRenamed("line_no", "position"))
 
     def _ordered_lines(self, item: BucketObject) -> DataFrame:
@@ -165,21 +209,21 @@ class Bucket:
         return split_lines(byte_ranges.whole_lines(self._spark, self._ranges(objects)))
 
     def _ranges(self, objects: Sequence[BucketObject], whole: bool = False) -> list[byte_ranges.ByteRange]:
-        uris = (quote(f"{self._root.path}/{item.key}", safe="/:@") for item in objects)
-        return [
-            part for item, uri in zip(objects, uris) for part in byte_ranges.ranges_of(item.key, uri, item.size, whole)
-        ]
+        settings = storage_settings(self._spark)
+        located = ((item, locate(f"{self._root.path}/{item.key}", settings)) for item in objects)
+        return [part for item, place in located for part in byte_ranges.ranges_of(item.key, place, item.size, whole)]
 
     def _paths(self, objects: Sequence[BucketObject]) -> list[str]:
-        return [escape_glob(f"{self._root.path}/{path}") for item in objects for path, _ in item.files]
+        return [escape_glob(f"{self._root.path}/{file.path}") for item in objects for file in item.files]
 
     def _text(self, objects: Sequence[BucketObject]) -> DataFrame:
         return self._spark.read.text(self._paths(objects), lineSep="\n")
 
     def _key_of_file(self, objects: Sequence[BucketObject]) -> str:
         key = self._root.relative_path("_metadata.file_path")
-        if any(item.is_folder for item in objects):
-            key = rf"regexp_replace({key}, r'\{JSON_SUFFIX}/{_PART_PREFIX}[^/]*+\z', '{JSON_SUFFIX}')"
+        if folders := ", ".join(literal(item.key) for item in objects if item.is_folder):
+            folder = f"regexp_replace({key}, '{_PART_PATTERN}', '')"
+            key = f"if({folder} IN ({folders}), {folder}, {key})"
         return f"{key} AS object_key"
 
     def _union(self, sources: list[DataFrame], schema: str) -> DataFrame:

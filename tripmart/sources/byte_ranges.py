@@ -6,19 +6,19 @@ There are two such kinds: files whose names start with an underscore or a dot, a
 from __future__ import annotations
 
 import io
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmart.shipping import ship_library
+from tripmart.storage.arrow_files import ArrowLocation
+
 RANGE_BYTES = 32 * 1024 * 1024
 JSON_SPACE = b" \t\r\n"
 
@@ -27,35 +27,34 @@ _QUOTE, _COMMA = b'",'
 _DEPTH_CHANGE = np.array([(code in b"[{") - (code in b"]}") for code in range(256)], dtype=np.int8)
 _IS_PUNCTUATION = np.array([code in b'[]{}",' for code in range(256)])
 
-# Tasks get this module's code with their work, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 class ByteRange(NamedTuple):
     object_key: str
-    uri: str
+    location: ArrowLocation
     start: int
     end: int
 
 
-def ranges_of(object_key: str, uri: str, size: int, whole: bool = False) -> list[ByteRange]:
+def ranges_of(object_key: str, location: ArrowLocation, size: int, whole: bool = False) -> list[ByteRange]:
     """A file of ``size`` bytes as ranges for one task each, or with ``whole`` as a single range."""
     step = max(size, 1) if whole else RANGE_BYTES
-    return [ByteRange(object_key, uri, start, start + step) for start in range(0, size, step)]
+    return [ByteRange(object_key, location, start, start + step) for start in range(0, size, step)]
 
 
 def _read_each(
     spark: SparkSession, ranges: Sequence[ByteRange], read: Callable[[BinaryIO, ByteRange], dict], schema: str
 ) -> DataFrame:
     """The rows that ``read`` gives for each range, as lists by column name."""
+    ship_library(spark)
+    shipped = spark.sparkContext.broadcast(ranges)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            file_system, path = pyarrow.fs.FileSystem.from_uri(ranges[number].uri)
-            with io.BufferedReader(file_system.open_input_file(path)) as file:
-                yield pa.record_batch(read(file, ranges[number]), schema=arrow_schema)
+            part = shipped.value[number]
+            with io.BufferedReader(part.location.open()) as file:
+                yield pa.record_batch(read(file, part), schema=arrow_schema)
 
     return spark.range(len(ranges), numPartitions=max(len(ranges), 1)).mapInArrow(run, struct)
 

@@ -23,8 +23,8 @@ from tripmart.storage.warehouse import TableVersion, Warehouse
 # The enriched model without NumberOfSegments, the one column that later bookings can change.
 ENRICHED_SEGMENTS = "intermediate.enriched_segments"
 COUNTRY_TOTALS = "intermediate.country_totals"
+APPLIED_INPUT = "intermediate.applied_input"
 
-_JOB = "incremental_summary"
 _STORED_COLUMNS = tuple(name for name in ENRICHED_COLUMNS if name != "NumberOfSegments")
 # All that the totals need to know of a segment, and the rest, which only tells segments apart.
 _COUNTED = ("UniqueId", "DepartureAirportCode", "OriginCountry", "JourneyType")
@@ -89,21 +89,23 @@ def stored_enriched(warehouse: Warehouse) -> DataFrame:
 def refresh_incrementally(warehouse: Warehouse, history: DataFrame, feed: DataFrame, airports: DataFrame) -> DataFrame:
     """Build the models from ``history`` once, add the line table ``feed`` day by day, and return the summary.
 
-    The days applied are published with the tables. A later run takes up the days that are new or have grown.
+    What was applied is published with the tables, as a digest of each file's lines of each day. A later run takes up
+    whatever has another digest, be it new, longer or rewritten; applying a booking again does no harm.
     """
     countries = Countries(airports)
-    applied = warehouse.progress(_JOB)
-    if applied is None:
-        applied = {}
-        warehouse.publish(*draft_increment(warehouse, history, countries), progress={_JOB: applied})
-    by_day = feed.selectExpr("line", "string(date(arrived_at)) AS arrival_day")
-    lines_per_day = dict(by_day.groupBy("arrival_day").count().collect())
-    pending = sorted(day for day, lines in lines_per_day.items() if applied.get(day) != lines)
-    if pending:
-        records = booking_records(by_day.where(F.col("arrival_day").isin(pending)))
-        records = materialize(records, "feed", partition_by="arrival_day")
-        for day in pending:
-            bookings = records.where(f"arrival_day = '{day}'").selectExpr(*BOOKING_FIELDS)
-            applied = {**applied, day: lines_per_day[day]}
-            warehouse.publish(*draft_increment(warehouse, bookings, countries), progress={_JOB: applied})
+    by_day = feed.selectExpr("object_key", "line_no", "line", "coalesce(string(date(arrived_at)), 'none') AS day")
+    digest = F.expr("sum(CAST(xxhash64(line_no, line) AS decimal(28))) AS digest")
+    offered = by_day.groupBy("object_key", "day").agg(F.expr("count(*) AS lines"), digest)
+    if warehouse.current(APPLIED_INPUT) is None:
+        nothing_applied = warehouse.draft(APPLIED_INPUT, offered.limit(0))
+        warehouse.publish(*draft_increment(warehouse, history, countries), nothing_applied)
+    pending = materialize(offered.subtract(warehouse.read(APPLIED_INPUT)), "pending")
+    if days := sorted(day for (day,) in pending.select("day").distinct().collect()):
+        part = "xxhash64(object_key, day) AS part"
+        lines = Lookup(pending.selectExpr(part)).join(by_day.selectExpr("line", "day", part), "part", how="left_semi")
+        records = materialize(booking_records(lines), "feed", partition_by="day")
+        for day in days:
+            bookings = records.where(F.col("day") == day).selectExpr(*BOOKING_FIELDS)
+            applied = warehouse.draft_append(APPLIED_INPUT, pending.where(F.col("day") == day))
+            warehouse.publish(*draft_increment(warehouse, bookings, countries), applied)
     return warehouse.read(SUMMARY_TABLE)

@@ -7,37 +7,35 @@ from pyspark.sql import functions as F
 
 from tripmart.models.staging import BOOKING_MONTH, stage_segments, with_booking_month
 from tripmart.models.views import STAGED_SEGMENTS
-from tripmart.operators.skew import Lookup
+from tripmart.session import materialize
 from tripmart.sources.json_lines import booking_records
-from tripmart.storage.merge import draft_merge, in_partitions
+from tripmart.storage.merge import draft_merge, in_partitions, unseen_lines
 from tripmart.storage.warehouse import Warehouse
 
-SEGMENTS_BY_MONTH = f"staging.{STAGED_SEGMENTS}"
-APPLIED_FILES = "staging.applied_files"
+SEGMENTS_BY_MONTH = f"staging.{STAGED_SEGMENTS}_by_month"
+APPLIED_LINES = "staging.applied_lines"
 
 
 def store_segments(warehouse: Warehouse, bookings: DataFrame) -> None:
     """Stage ``bookings`` into one folder per month, as the table that :func:`add_late_bookings` extends."""
-    no_files = warehouse.spark.sql("SELECT string(NULL) AS object_key, bigint(NULL) AS last_line_no LIMIT 0")
+    no_lines = warehouse.spark.sql("SELECT string(NULL) AS object_key, bigint(NULL) AS line_no LIMIT 0")
     warehouse.publish(
         warehouse.draft(SEGMENTS_BY_MONTH, with_booking_month(stage_segments(bookings)), BOOKING_MONTH),
-        warehouse.draft(APPLIED_FILES, no_files),
+        warehouse.draft(APPLIED_LINES, no_lines),
     )
 
 
 def add_late_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Add the segments of the line table ``feed``, and report each month's stored rows before and after.
 
-    How far each file has been applied is published together with the months, so lines that are offered again,
-    after a stop or in a longer feed, are not added twice.
+    The places of the applied lines are published together with the months, so lines may be offered in any order
+    and again, after a stop or in a longer feed, and each is added once.
     """
-    before, applied = warehouse.current(SEGMENTS_BY_MONTH), warehouse.read(APPLIED_FILES)
-    with_reach = Lookup(applied).join(feed, "object_key", ["last_line_no"])
-    unseen = booking_records(with_reach.where("coalesce(line_no > last_line_no, true)"))
-    late = with_booking_month(stage_segments(unseen))
+    before = warehouse.current(SEGMENTS_BY_MONTH)
+    unseen = materialize(unseen_lines(warehouse, APPLIED_LINES, feed.select("object_key", "line_no", "line")), "feed")
+    late = with_booking_month(stage_segments(booking_records(unseen)))
     after = draft_merge(warehouse, SEGMENTS_BY_MONTH, late, BOOKING_MONTH, DataFrame.unionByName)
-    reach = applied.union(feed.select("object_key", "line_no")).groupBy("object_key")
-    warehouse.publish(after, warehouse.draft(APPLIED_FILES, reach.agg(F.expr("max(last_line_no) AS last_line_no"))))
+    warehouse.publish(after, warehouse.draft_append(APPLIED_LINES, unseen.drop("line")))
 
     rewritten = [month for folder, month in zip(after.folders, after.partitions) if folder not in before.folders]
     old_rows = warehouse.read(before).selectExpr(BOOKING_MONTH, "true AS is_old")

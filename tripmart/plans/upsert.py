@@ -14,7 +14,7 @@ from tripmart.plans.load_sources import RAW_BOOKINGS
 from tripmart.schemas import BOOKING_FIELDS
 from tripmart.session import materialize
 from tripmart.sources import json_lines
-from tripmart.storage.merge import in_partitions, partition_values
+from tripmart.storage.merge import in_partitions, partition_values, unseen_lines
 from tripmart.storage.warehouse import Warehouse
 
 SET_ASIDE = "quarantine.unmerged_lines"
@@ -30,7 +30,8 @@ def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Let each id's newest record in the line table ``feed`` replace all stored rows of that id.
 
     Only the months that hold such an id, or receive one, are rewritten. Bad lines and records without an id
-    are set aside. Returns the merged table, with each row's ``action``: inserted, updated or kept.
+    are added to a quarantine, each once. Returns the merged table, with each row's ``action``: inserted, updated
+    or kept.
     """
     if warehouse.current(RAW_BOOKINGS).partition_by != BOOKING_MONTH:
         store_bookings(warehouse, warehouse.read(RAW_BOOKINGS))
@@ -56,7 +57,7 @@ def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     survivors = arrived_ids.join(stored.where(in_partitions(BOOKING_MONTH, touched)), "UniqueId", how="left_anti")
     rewritten = warehouse.draft(RAW_BOOKINGS, with_booking_month(winners).unionByName(survivors), BOOKING_MONTH)
     merged = warehouse.added_to_current(rewritten, drop=touched)
-    warehouse.publish(merged, warehouse.draft(SET_ASIDE, unusable))
+    warehouse.publish(merged, warehouse.draft_append(SET_ASIDE, unseen_lines(warehouse, SET_ASIDE, unusable)))
     return warehouse.read(merged).selectExpr(
         *BOOKING_FIELDS, f"if(merge_id = '{merge_id}', merge_action, 'kept') AS action"
     )

@@ -15,14 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.time_text import hour_of
 from tripmart.models.enriched import Countries
-from tripmart.models.staging import (
-    BOOKING_HEADER,
-    BOOKING_MONTH,
-    SEGMENT_COLUMNS,
-    explode_segments,
-    segment_count,
-    with_booking_month,
-)
+from tripmart.models.staging import BOOKING_HEADER, SEGMENT_COLUMNS, explode_segments, segment_count
 from tripmart.models.versions import HAS_ID, newest_arrival
 from tripmart.operators.skew import Lookup
 from tripmart.plans.incremental_summary import draft_increment
@@ -47,6 +40,8 @@ MAX_LATENESS_HOURS = 24
 _PLACE = ("object_key", "line_no")
 _ARRIVAL_DATE = "arrival_date"
 _ARRIVAL_DATE_COLUMN = f"date(arrived_at) AS {_ARRIVAL_DATE}"
+_SALE_DATE = "sale_date"
+_SALE_DATE_COLUMN = f"date(TransactionDateUTC) AS {_SALE_DATE}"
 _FILE_COUNTS = ("records", "bad_lines", "segments", "null_id_segments", "unlisted_origins")
 
 
@@ -71,20 +66,21 @@ def ingest(warehouse: Warehouse, lines: DataFrame, interval: str | None = None)
 def deduplicate(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append each distinct record text once, however far apart its copies arrive.
 
-    Copies share their month of sale, so a batch is compared only with the SHA-256 fingerprints stored for the
-    months that occur in it.
+    Copies share their day of sale, so only the SHA-256 fingerprints stored for the days that occur in a batch are
+    read, and of these only the ones that the batch repeats are shuffled.
     """
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
         if warehouse.current(DISTINCT_BOOKINGS) is None:
-            return [warehouse.draft(DISTINCT_BOOKINGS, batch.dropDuplicates(["fingerprint"]), BOOKING_MONTH)]
+            return [warehouse.draft(DISTINCT_BOOKINGS, batch.dropDuplicates(["fingerprint"]), _SALE_DATE)]
         with cached(batch):
-            same_months = partitions_of(warehouse.read(DISTINCT_BOOKINGS), batch, BOOKING_MONTH)
-            fresh = batch.dropDuplicates(["fingerprint"]).join(same_months, "fingerprint", "left_anti")
-            return [warehouse.draft_append(DISTINCT_BOOKINGS, fresh, BOOKING_MONTH)]
+            same_days = partitions_of(warehouse.read(DISTINCT_BOOKINGS), batch, _SALE_DATE).select("fingerprint")
+            repeated = Lookup(batch.select("fingerprint")).join(same_days, "fingerprint", how="left_semi")
+            fresh = batch.dropDuplicates(["fingerprint"]).join(repeated, "fingerprint", "left_anti")
+            return [warehouse.draft_append(DISTINCT_BOOKINGS, fresh, _SALE_DATE)]
 
     records = booking_records(lines.selectExpr("unhex(sha2(line, 256)) AS fingerprint", "line"))
-    return start_job(warehouse, "deduplicate", with_booking_month(records), draft_batch, interval)
+    return start_job(warehouse, "deduplicate", records.selectExpr("*", _SALE_DATE_COLUMN), draft_batch, interval)
 
 
 def keep_latest(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -135,10 +131,9 @@ def _with_lateness(lines: DataFrame) -> DataFrame:
 
 def count_hourly(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Count records per hour of sale and origin airport, setting aside those without a time or over a day late."""
-    day = "sale_date"
 
     def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        groups = stored.unionByName(arrived).groupBy("hour_start", "OriginAirportCode", day)
+        groups = stored.unionByName(arrived).groupBy("hour_start", "OriginAirportCode", _SALE_DATE)
         return groups.agg(*_sums(("records", "return_records")))
 
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
@@ -148,11 +143,11 @@ def count_hourly(warehouse: Warehouse, lines: DataFrame, interval: str | None =
                 "OriginAirportCode",
                 "1L AS records",
                 "if(OneWayOrReturn = 'Return', 1L, 0L) AS return_records",
-                f"date(TransactionDateUTC) AS {day}",
+                _SALE_DATE_COLUMN,
             )
             uncounted = records.where("reason IS NOT NULL").selectExpr(*_PLACE, "arrived_at", "line", "reason")
             return [
-                draft_merge(warehouse, HOURLY_BOOKINGS, counted, day, combine),
+                draft_merge(warehouse, HOURLY_BOOKINGS, counted, _SALE_DATE, combine),
                 warehouse.draft_append(UNCOUNTED_RECORDS, uncounted),
             ]
 

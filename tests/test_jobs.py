@@ -1,5 +1,6 @@
 """The model build and the incremental jobs: what they publish, and what happens when they are stopped and rerun."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -207,3 +208,39 @@ def test_increments_too_large_to_broadcast_give_the_same_tables(spark, warehouse
     upsert.store_bookings(warehouse, history)
     actions = upsert.upsert_bookings(warehouse, feed).select("action")
     assert rows_of(actions) == {("updated",): 2, ("kept",): 1, ("inserted",): 5}
+
+
+def test_increments_of_equal_size_on_one_day_all_count(spark, warehouse, history, airports):
+    for key, unique_id, total in (("a.json", "x", 4), ("b.json", "y", 5), ("b.json", "z", 6), ("a.json", "x", 6)):
+        feed = feed_table(spark, feed_rows(key, datetime(2024, 4, 1), [record(unique_id)]))
+        summary = incremental_summary.refresh_incrementally(warehouse, history, feed, airports)
+        assert summary.first().TransactionCount == total
+
+
+def test_late_lines_may_come_in_any_order(spark, warehouse, history):
+    month_partitions.store_segments(warehouse, history)
+    lines = feed_rows("f.json", datetime(2024, 4, 1), [record("x"), record("y")])
+    month_partitions.add_late_bookings(warehouse, feed_table(spark, lines[1:]))
+    report = month_partitions.add_late_bookings(warehouse, feed_table(spark, lines))
+    assert rows_of(report.where("rewritten")) == {(date(2024, 3, 1), 3, 4, True): 1}
+
+
+def test_the_quarantine_of_a_merge_outlasts_later_merges(spark, warehouse, history):
+    upsert.store_bookings(warehouse, history)
+    for key, lines in (("1.json", ["oops"]), ("2.json", [record("x")]), ("1.json", ["oops"])):
+        upsert.upsert_bookings(warehouse, feed_table(spark, feed_rows(key, JANUARY, lines)))
+        assert rows_of(warehouse.read(upsert.SET_ASIDE).select("object_key", "line")) == {("1.json", "oops"): 1}
+
+
+@pytest.mark.parametrize("as_content", [list, json.dumps], ids=["lines", "array"])
+def test_files_without_a_schema_give_the_summary_and_lasting_views(spark, warehouse, tmp_path, as_content):
+    write_file(tmp_path / "in/locations.json", as_content([dict(zip(AIRPORT_FIELDS, row)) for row in AIRPORTS]))
+    write_file(tmp_path / "in/transactions.json", as_content([record("a", "LHR-MAN"), record("b", "LHR-JFK-LHR")]))
+    target = ["--warehouse", warehouse.root, "--database", warehouse.database]
+    assert cli.main(["bucket-to-mart", str(tmp_path / "in"), *target]) == 0
+    assert rows_of(warehouse.read(SUMMARY_TABLE)) == {("United Kingdom", 2, 1, 1, 5 / 3): 1}
+    view = f"{warehouse.database}_staging.stg_transactions"
+    assert spark.newSession().table(view).count() == 3
+
+    warehouse.replace(refresh.FILE_BOOKINGS, table(spark, HISTORY, BOOKINGS_SCHEMA).selectExpr("1 AS extra", "*"))
+    assert rows_of(spark.newSession().table(view).select("UniqueId")) == {("a",): 1, ("b",): 2, ("c",): 1}

@@ -60,7 +60,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 def _load_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
     outcomes = load_json.load_bucket(_warehouse(spark, options), options.root)
     load_json.load_report(spark, outcomes).show(len(outcomes), truncate=False)
-    return int(any(outcome.status in ("failed", "collision") for outcome in outcomes))
+    return int(any(outcome.status not in ("loaded", "skipped") for outcome in outcomes))
 
 
 def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -90,13 +90,20 @@ def _landing_to_mart(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(warehouse.current(SUMMARY_TABLE) == before)
 
 
+def _bucket_to_mart(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    before = warehouse.current(SUMMARY_TABLE)
+    refresh.bucket_to_mart(warehouse, options.root, options.quarantine).show(options.rows, truncate=False)
+    return int(warehouse.current(SUMMARY_TABLE) == before)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     if options.quarantine:
         raw_tables = warehouse.read(options.bookings), warehouse.read(options.airports)
         refresh.refresh_with_quarantine(warehouse, *raw_tables).show(options.rows, truncate=False)
         return 0
-    warehouse.register_all()
+    warehouse.register()
     report = refresh.refresh_marts(warehouse, *map(warehouse.catalog_name, (options.bookings, options.airports)))
     report.show(truncate=False)
     return int(not report.where("status = 'failed'").isEmpty())
@@ -123,7 +130,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
-    warehouse.register_all()
+    warehouse.register()
     refresh.expose_published(warehouse)
     spark.sql(options.statement).show(options.rows, truncate=False)
     return 0
@@ -155,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("feed", help="a Parquet table of arrived lines")
     sub = command("landing-to-mart", _landing_to_mart, "load bookings and airports, check them, publish the models")
     sub.add_argument("landing", help="a folder with the sub-folders bookings and airports")
+    sub = command("bucket-to-mart", _bucket_to_mart, "load files without a schema, check them, publish the models")
+    sub.add_argument("root", help="a folder with transactions.json and locations.json, in any layout")
+    sub.add_argument("--quarantine", action="store_true", help="set offending rows aside instead of stopping")
     sub = command("refresh", _refresh, "build, check and publish the models from stored raw tables")
     sub.add_argument("--bookings", default=RAW_BOOKINGS)
     sub.add_argument("--airports", default=RAW_AIRPORTS)

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Row
 from tripmart.models import views
 from tripmart.models.descriptions import described
 from tripmart.models.enriched import enrich
+from tripmart.models.staging import airports_query, segments_query
 from tripmart.models.summary import summarize
+from tripmart.plans.load_json import load_bucket
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, load_airports, load_bookings
 from tripmart.quality import checks
 from tripmart.storage.warehouse import TableVersion, Warehouse
@@ -21,6 +23,7 @@ SUMMARY_SCHEMA = (
     "OriginCountry string, TransactionCount bigint, DomesticTransactions bigint, "
     "InternationalTransactions bigint, AverageSegmentsPerTransaction double"
 )
+FILE_BOOKINGS, FILE_AIRPORTS = "raw.transactions", "raw.locations"
 CHECK_RESULTS = "reports.check_results"
 QUARANTINED_SEGMENTS = f"quarantine.{views.STAGED_SEGMENTS}"
 QUARANTINED_AIRPORTS = f"quarantine.{views.STAGED_AIRPORTS}"
@@ -101,14 +104,45 @@ def landing_to_mart(warehouse: Warehouse, landing: str) -> DataFrame:
     """
     load_bookings(warehouse, f"{landing}/bookings")
     load_airports(warehouse, f"{landing}/airports")
-    if build_models(warehouse, warehouse.read(RAW_BOOKINGS), warehouse.read(RAW_AIRPORTS)).published:
-        return warehouse.read(views.SUMMARY_TABLE)
-    return warehouse.spark.createDataFrame([], SUMMARY_SCHEMA)
+    return _summary_of(warehouse, RAW_BOOKINGS, RAW_AIRPORTS)
+
+
+def bucket_to_mart(warehouse: Warehouse, root: str, quarantine: bool = False) -> DataFrame:
+    """Load all files under ``root`` without a schema, and build the models on transactions.json and locations.json.
+
+    Either may have any layout, and one that cannot be loaded leaves its earlier table in use. Returns the summary
+    as stored, or no rows if a check failed. With ``quarantine``, offending rows are set aside instead.
+    """
+    load_bucket(warehouse, root)
+    return _summary_of(warehouse, FILE_BOOKINGS, FILE_AIRPORTS, quarantine)
+
+
+def publish_staging_views(warehouse: Warehouse, bookings: str, airports: str) -> dict[str, str]:
+    """Enter the staging models in the catalog as views that follow two raw tables. Returns their names in SQL."""
+    warehouse.register(bookings, airports)
+    queries = {
+        views.STAGED_SEGMENTS: segments_query(warehouse.catalog_name(bookings)),
+        views.STAGED_AIRPORTS: airports_query(warehouse.catalog_name(airports)),
+    }
+    for model, query in queries.items():
+        warehouse.publish_view(f"staging.{model}", query)
+    return {model: warehouse.catalog_name(f"staging.{model}") for model in queries}
+
+
+def _summary_of(warehouse: Warehouse, bookings: str, airports: str, quarantine: bool = False) -> DataFrame:
+    """Publish the staging models as lasting views of two raw tables, and the other models as tables."""
+    raw_tables = warehouse.read(bookings), warehouse.read(airports)
+    if quarantine:
+        refresh_with_quarantine(warehouse, *raw_tables)
+    published = quarantine or build_models(warehouse, *raw_tables).published
+    publish_staging_views(warehouse, bookings, airports)
+    return warehouse.read(views.SUMMARY_TABLE) if published else warehouse.spark.createDataFrame([], SUMMARY_SCHEMA)
 
 
 def expose_published(warehouse: Warehouse) -> None:
     """Let SQL use the plain model names, such as ``int_transactions_enriched``, for whatever is published."""
     published = [table for table in (views.ENRICHED_TABLE, views.SUMMARY_TABLE) if warehouse.current(table)]
     views.expose_views({table.partition(".")[2]: warehouse.read(table) for table in published})
-    if warehouse.current(RAW_BOOKINGS) and warehouse.current(RAW_AIRPORTS):
-        views.expose_views(views.staging_models(warehouse.read(RAW_BOOKINGS), warehouse.read(RAW_AIRPORTS)))
+    for raw_tables in ((FILE_BOOKINGS, FILE_AIRPORTS), (RAW_BOOKINGS, RAW_AIRPORTS)):
+        if all(map(warehouse.current, raw_tables)):
+            views.expose_views(views.staging_models(*map(warehouse.read, raw_tables)))

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.views import expose_views
-from tripmart.plans import incremental_summary, load_json, load_sources, month_partitions, refresh, upsert
+from tripmart.plans import (
+    child_tables,
+    evolving_table,
+    incremental_summary,
+    load_json,
+    load_sources,
+    month_partitions,
+    refresh,
+    upsert,
+)
+from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS
+from tripmart.reporting.catalog import column_catalog
+from tripmart.sources.airport_feed import latest_airports
 from tripmart.sources.tables import read_raw_tables, read_table
 from tripmart.storage.warehouse import Warehouse
 
@@ -23,6 +35,41 @@ def load_json_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_json.loaded_cells(warehouse, outcomes)
 
 
+def unnest_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the arrays of each exported file into typed child tables, and show all of these cell by cell."""
+    warehouse = Warehouse.scratch(spark, "children")
+    outcomes = child_tables.load_child_tables(warehouse, read_table(spark, data_dir, "export_lines"))
+    return child_tables.child_cells(warehouse, outcomes)
+
+
+def evolve_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the feed day by day in one table whose schema grows with it, and show that table cell by cell."""
+    warehouse = Warehouse.scratch(spark, "evolving")
+    evolving_table.add_records(warehouse, read_table(spark, data_dir, "booking_feed"))
+    return evolving_table.stored_cells(warehouse)
+
+
+def lasting_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging views once, and count what new sessions see in them before and after a reload."""
+    warehouse = Warehouse.scratch(spark, "views")
+    for name, rows in zip((RAW_BOOKINGS, RAW_AIRPORTS), read_raw_tables(spark, data_dir)):
+        warehouse.replace(name, rows)
+    names = refresh.publish_staging_views(warehouse, RAW_BOOKINGS, RAW_AIRPORTS)
+
+    def counts(phase: str) -> DataFrame:
+        analyst = spark.newSession()
+        seen = column_catalog({model: analyst.table(name) for model, name in names.items()}).selectExpr(
+            f"'{phase}' AS phase", "relation AS model", "column_name", "row_count", "null_count", "distinct_count"
+        )
+        return spark.createDataFrame(seen.toArrow())
+
+    before = counts("before")
+    load_sources.load_booking_lines(warehouse, read_table(spark, data_dir, "booking_feed"))
+    if not (airports := latest_airports(read_table(spark, data_dir, "airport_feed"))).isEmpty():
+        warehouse.replace(RAW_AIRPORTS, airports)
+    return before.union(counts("after"))
+
+
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and check the raw tables, publish the models if all checks pass, and report on each model."""
     bookings, airports = read_raw_tables(spark, data_dir)

@@ -137,6 +137,15 @@ def test_the_forecast_learns_the_week_and_never_sees_the_held_out_days(spark):
     assert rows_of(forecast.forecast_held_out(daily(9)).drop("actual")) == rows_of(plain.drop("actual"))
 
 
+def test_the_oldest_training_days_inform_the_forecast_too(spark):
+    def forecast_with(oldest):
+        days = [("A", date(2022, 1, 1) + timedelta(n), oldest if n < 100 and n % 7 == 0 else 50) for n in range(900)]
+        daily = table(spark, days, "OriginCountry string, booking_date date, transaction_count bigint")
+        return rows_of(forecast.forecast_held_out(daily))
+
+    assert forecast_with(50) != forecast_with(500)
+
+
 def test_inferred_countries_match_the_busiest_neighbour_rule(spark, tables):
     folder, connection = tables
     known = dict(

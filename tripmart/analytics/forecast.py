@@ -3,6 +3,7 @@
 A forecast is the country's level times a factor for the day. Most countries have too few bookings to show a
 rhythm, so the factors for weekday and season are learnt from all countries together. Every estimate is shrunk
 towards the simple one by as much as counting noise could explain it, which keeps the model safe on thin data.
+All training days count, each half as much as the same day a year later.
 """
 
 from __future__ import annotations
@@ -34,14 +35,14 @@ def forecast_held_out(daily: DataFrame) -> DataFrame:
     start = last_day - timedelta(HORIZON - 1)
     aged = daily.selectExpr("OriginCountry", "transaction_count AS n", f"datediff(DATE '{start}', booking_date) AS age")
     totals = _daily_totals(aged)
-    recent_share = totals[-HORIZON:].sum() / max(totals[-YEAR:].sum(), 1)
+    recent_share = totals[-HORIZON:].sum() / (totals @ _weights(len(totals)) or 1)
     factors = ", ".join(f"{factor}D" for factor in day_factors(totals))
 
     countries = (
         aged.groupBy("OriginCountry")
         .agg(
             F.expr(f"sum(if(age BETWEEN 1 AND {HORIZON}, n, 0)) AS recent"),
-            F.expr(f"sum(if(age BETWEEN 1 AND {YEAR}, n, 0)) * {recent_share}D AS expected"),
+            F.expr(f"sum(if(age > 0, n * pow(0.5D, age / {YEAR}), 0)) * {recent_share}D AS expected"),
             F.expr("map_from_entries(collect_list(if(age <= 0, (-age, n), NULL))) AS held_out"),
             F.expr("bool_or(age > 0) AS has_history"),
         )
@@ -59,31 +60,43 @@ def forecast_held_out(daily: DataFrame) -> DataFrame:
     )
 
 
+def _weights(days: int) -> np.ndarray:
+    """The weight of each of the last ``days`` training days, oldest first."""
+    return 0.5 ** (np.arange(days, 0, -1) / YEAR)
+
+
 def _daily_totals(aged: DataFrame) -> np.ndarray:
-    """All countries' bookings on each of the last 420 training days, oldest first."""
-    span = YEAR + 2 * HORIZON
-    totals = np.zeros(span)
-    for age, count in aged.where(f"age BETWEEN 1 AND {span}").groupBy("age").sum("n").collect():
-        totals[span - age] = count
+    """All countries' bookings on every training day, oldest first, after enough zeros to make whole years."""
+    counts = dict(aged.where("age > 0").groupBy("age").sum("n").collect())
+    totals = np.zeros((max(counts, default=0) // YEAR + 1) * YEAR)
+    totals[[-age for age in counts]] = list(counts.values())
     return totals
 
 
 def day_factors(totals: np.ndarray) -> np.ndarray:
     """For each of the 28 days after ``totals``, its expected volume relative to the mean of their last 28."""
-    weeks = totals[-YEAR:].reshape(-1, 7)
-    weeks = weeks[weeks.sum(axis=1) > 0]
-    if not len(weeks):
+    weeks, weights = totals.reshape(-1, 7), _weights(len(totals))[::7]
+    used = (weeks.sum(axis=1) > 0) & (weights > 0)
+    if not used.any():
         return np.ones(HORIZON)
-    # Each week counts alike, so that one extreme day cannot set the pattern.
+    weeks, shares = weeks[used], weights[used] / weights[used].sum()
+    # A week's share does not depend on its volume, so that one extreme day cannot set the pattern.
     patterns = weeks / weeks.mean(axis=1, keepdims=True)
-    weekday = _shrink(patterns.mean(axis=0), noise=patterns.var(axis=0).mean() / len(weeks) + 1 / weeks.sum())
-
-    a_year_ago = totals[-YEAR - HORIZON : -YEAR + HORIZON].reshape(2, HORIZON)
-    before, after = np.minimum(a_year_ago, 3 * np.median(a_year_ago) + 3).sum(axis=1)
-    season = 1.0
-    if before and after and totals[: -YEAR - HORIZON].any():
-        season = float(_shrink(np.clip([after / before], 0.5, 2), noise=1 / before + 1 / after)[0])
-    return np.tile(weekday, HORIZON // 7) * season
+    pattern = shares @ patterns
+    noise = (shares @ (patterns - pattern) ** 2).mean() * (shares @ shares) + 1 / weeks.sum()
+    return np.tile(_shrink(pattern, noise), HORIZON // 7) * _season(totals)
+
+
+def _season(totals: np.ndarray) -> float:
+    """By how much the coming four weeks differed from the four before them in earlier years."""
+    before = after = 0.0
+    for years, day in enumerate(range(len(totals) - YEAR, np.flatnonzero(totals)[0] + HORIZON, -YEAR)):
+        then = totals[day - HORIZON : day + HORIZON].reshape(2, HORIZON)
+        earlier, later = np.minimum(then, 3 * np.median(then) + 3).sum(axis=1) * 0.5**years
+        before, after = before + earlier, after + later
+    if not (before >= 1 and after >= 1):
+        return 1.0
+    return float(_shrink(np.clip([after / before], 0.5, 2), noise=1 / before + 1 / after)[0])
 
 
 def _shrink(factors: np.ndarray, noise: float) -> np.ndarray:

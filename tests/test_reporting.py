@@ -60,7 +60,7 @@ def test_charts_are_chosen_by_the_role_of_each_column(spark):
     }
     assert list(charts) == [
         *("Rows", "Rows per day of sold_at", "Rows by channel", "Rows by shop"),
-        *("Distribution of seats", "Mean seats by channel"),
+        *("Distribution of seats", "Total seats by channel", "Total seats by shop", "Mean seats by channel"),
     ]
     assert charts["Rows per day of sold_at"][:2] == [("2024-01-01", 24), ("2024-01-02", 24)]
     assert charts["Rows by channel"] == [("app", 600), ("web", 300), ("(none)", 300)]
@@ -83,3 +83,14 @@ def test_each_models_dashboard_covers_all_its_rows(spark, data_dir):
     bookings = connection.sql(statement("mart_transactions_summary")).sum("TransactionCount").fetchall()[0][0]
     by_country = charts["mart_transactions_summary", "Total TransactionCount by OriginCountry"]
     assert sum(value for _, value in by_country) == pytest.approx(bookings)
+
+
+def test_ids_are_counted_ordinals_never_averaged_and_wide_categories_charted(spark):
+    model = spark.range(24_000).selectExpr(
+        "string(id div 2) AS BookingId", "id % 2 + 1 AS LegNumber", "id % 3 AS Seats", "string(id div 4) AS Shop"
+    )
+    dashboard = auto_dashboard.compose_dashboards({"m": model})
+    charts = {title: points for (_, title), points in charts_of(dashboard).items()}
+    assert [title for title in charts if "LegNumber" in title] == ["Distribution of LegNumber"]
+    for title, total in (("Distinct BookingId by Shop", 12_000), ("Total Seats by Shop", 24_000)):
+        assert len(charts[title]) == 11 and sum(value for _, value in charts[title]) == total

@@ -1,7 +1,7 @@
 """Dashboards composed from nothing but a model's data.
 
-A first scan profiles the columns. From the profile each column gets a role (identifier, time, category or
-measure) and the telling charts are chosen. A second scan computes all of a model's charts together.
+A first scan profiles the columns. From the profile each column gets a role (identifier, ordinal, time,
+category or measure) and the telling charts are chosen. A second scan computes all of a model's charts together.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from tripmart.functions.quoting import identifier, literal
 from tripmart.functions.time_text import hour_of, month_label
 from tripmart.operators.value_counts import slot_of
+from tripmart.session import materialize
 
 MAX_BREAKDOWNS = 5
 MAX_MEASURES = 4
 MAX_BARS = 10
 MAX_PIE_SLICES = 5
-MAX_CATEGORY_VALUES = 5_000
 MAX_TIME_POINTS = 100
+REPEATED_MEASURES = ("NumberOfSegments",)
 
 # From fine to coarse: a grain's length in days, and the label of the period that a time falls in.
 TIME_GRAINS = {
@@ -57,10 +58,23 @@ class ColumnProfile:
     def is_identifier(self) -> bool:
         return self.name.endswith(("Id", "ID", "_id")) or self.name == "id"
 
+    @property
+    def is_ordinal(self) -> bool:
+        """A place in a sequence, which can be counted by but means nothing when added up."""
+        return self.slot == "whole" and self.name.endswith(("Number", "No", "Rank", "_number", "_no", "_rank"))
+
+    @property
+    def is_per_group(self) -> bool:
+        """A figure of a whole booking that each of its rows repeats, so that its sum would count it many times."""
+        return self.name in REPEATED_MEASURES
+
 
 @dataclass(frozen=True)
 class Chart:
-    """A chart of a measure by a dimension. ``bucket`` and ``value`` are SQL expressions over the model's rows."""
+    """A chart of a measure by a dimension. ``bucket``, ``value`` and ``once_per`` are SQL over the model's rows.
+
+    With ``once_per``, the chart counts the distinct values of that in each bucket, instead of rows.
+    """
 
     title: str
     chart_type: str
@@ -69,6 +83,7 @@ class Chart:
     bucket: str
     value: str = "1"
     aggregate: str = "sum"
+    once_per: str | None = None
 
 
 def profile_columns(model: DataFrame) -> list[ColumnProfile]:
@@ -85,10 +100,16 @@ def profile_columns(model: DataFrame) -> list[ColumnProfile]:
 
 
 def choose_charts(columns: list[ColumnProfile]) -> list[Chart]:
-    """The charts worth showing. Identifiers, constant and mostly empty columns, and free text get none."""
-    useful = [c for c in columns if c.distinct > 1 and 2 * c.filled >= c.rows and not c.is_identifier]
-    measures = sorted((c for c in useful if c.slot in ("whole", "real")), key=lambda c: -c.distinct)[:MAX_MEASURES]
-    labels = [c for c in useful if c.slot == "text" and c.distinct <= MAX_CATEGORY_VALUES]
+    """The charts worth showing. Identifiers are counted, ordinals get a distribution, and quantities are summed.
+
+    Constant and mostly empty columns, and free text beside real categories, get none.
+    """
+    filled = [c for c in columns if c.distinct > 1 and 2 * c.filled >= c.rows]
+    useful = [c for c in filled if not c.is_identifier]
+    entities = [c for c in filled if c.is_identifier and not c.is_unique][:1]
+    numbers = [c for c in useful if c.slot in ("whole", "real")]
+    measures = sorted((c for c in numbers if not c.is_ordinal), key=lambda c: -c.distinct)[:MAX_MEASURES]
+    labels = [c for c in useful if c.slot == "text"]
     # Few values and few gaps make the clearest breakdown.
     categories = sorted((c for c in labels if not c.is_unique), key=lambda c: (c.distinct, -c.filled))[:MAX_BREAKDOWNS]
     keys = [c for c in labels if c.is_unique]
@@ -96,13 +117,17 @@ def choose_charts(columns: list[ColumnProfile]) -> list[Chart]:
     charts = [Chart("Rows", "number", None, "rows", bucket="'all'")]
     charts += [_time_chart(column) for column in useful if column.slot == "time"]
     charts += [_breakdown(column) for column in categories]
+    charts += [_entity_chart(entity, by) for entity in entities for by in categories]
+    charts += [_histogram(column) for column in numbers if column.is_ordinal][:MAX_MEASURES]
     for measure in measures:
         if keys and not categories:
             charts.append(_measure_chart(measure, keys[0], "sum" if measure.slot == "whole" else "mean"))
         else:
             charts.append(_histogram(measure))
-    if measures and categories:
-        charts += [_measure_chart(measure, categories[0], "mean") for measure in measures[:2]]
+    for measure in measures[:2] if categories else ():
+        if measure.slot == "whole" and not measure.is_per_group:
+            charts += [_measure_chart(measure, by, "sum") for by in categories]
+        charts.append(_measure_chart(measure, categories[0], "mean"))
     return charts
 
 
@@ -115,6 +140,11 @@ def _breakdown(column: ColumnProfile) -> Chart:
     return Chart(f"Rows by {column.name}", chart_type, column.name, "rows", _label(column))
 
 
+def _entity_chart(entity: ColumnProfile, by: ColumnProfile) -> Chart:
+    title, measure = f"Distinct {entity.name} by {by.name}", f"count(distinct {entity.name})"
+    return Chart(title, "bar", by.name, measure, _label(by), once_per=_label(entity))
+
+
 def _time_chart(column: ColumnProfile) -> Chart:
     days = (column.most - column.least).total_seconds() / 86400
     grain = next((name for name, (length, _) in TIME_GRAINS.items() if days / length <= MAX_TIME_POINTS), "year")
@@ -139,9 +169,13 @@ def _measure_chart(measure: ColumnProfile, by: ColumnProfile, aggregate: str) ->
 def chart_data(name: str, model: DataFrame, charts: list[Chart]) -> DataFrame:
     """The points of all ``charts`` from one scan, numbered by ``point_no`` in the order in which to draw them.
 
-    Bars and slices beyond the largest ten are merged into one, so that each chart still covers all rows.
+    Bars and slices beyond the largest ten are summed into one, so that each chart still covers all rows. The ten
+    are found without gathering a chart's buckets in one task, so a column may have any number of values.
     """
-    cells = ", ".join(f"{number}, {chart.bucket}, double({chart.value})" for number, chart in enumerate(charts, 1))
+    cells = ", ".join(
+        f"{number}, {chart.bucket}, double({chart.value}), {bool(chart.once_per)}, {chart.once_per or 'string(NULL)'}"
+        for number, chart in enumerate(charts, 1)
+    )
     details = ", ".join(
         f"named_struct('title', {literal(chart.title)}, 'chart_type', '{chart.chart_type}', "
         f"'dimension', {literal(chart.dimension)}, "
@@ -151,12 +185,20 @@ def chart_data(name: str, model: DataFrame, charts: list[Chart]) -> DataFrame:
     is_ranked = "chart_type IN ('bar', 'pie')"
     by_size = "row_number() OVER (PARTITION BY chart_no ORDER BY if(is_mean, rows, total) DESC, total DESC, bucket)"
     order = f"is_rest, if({is_ranked}, -value, try_cast(bucket AS double)) NULLS LAST, bucket NULLS LAST"
-    return (
-        model.selectExpr(f"stack({len(charts)}, {cells}) AS (chart_no, bucket, value)")
-        .groupBy("chart_no", "bucket")
+    buckets = materialize(
+        model.selectExpr(f"stack({len(charts)}, {cells}) AS (chart_no, bucket, value, is_distinct, entity)")
+        .groupBy("chart_no", "bucket", "is_distinct", "entity")
         .agg(F.expr("sum(value) AS total"), F.expr("count(value) AS rows"))
-        .selectExpr(f"{literal(name)} AS model", "*", f"inline(array(element_at(array({details}), chart_no)))")
-        .selectExpr("*", f"{is_ranked} AND {by_size} > {MAX_BARS} AS is_rest")
+        .groupBy("chart_no", "bucket", "is_distinct")
+        .agg(F.expr("if(is_distinct, count(entity), sum(total)) AS total"), F.expr("sum(rows) AS rows"))
+        .selectExpr(f"{literal(name)} AS model", "*", f"inline(array(element_at(array({details}), chart_no)))"),
+        "buckets",
+    )
+    largest = buckets.selectExpr("chart_no AS of_chart", "bucket AS shown", f"{by_size} AS place")
+    largest = F.broadcast(largest.where(f"place <= {MAX_BARS}"))
+    return (
+        buckets.join(largest, F.expr("chart_no = of_chart AND bucket <=> shown"), "left")
+        .selectExpr("*", f"{is_ranked} AND place IS NULL AS is_rest")
         .groupBy(*_CHART_COLUMNS.split(", "), "is_mean", "is_rest", F.expr("if(is_rest, '(other)', bucket) AS bucket"))
         .agg(F.expr("if(is_mean, try_divide(sum(total), sum(rows)), sum(total)) AS value"))
         .selectExpr(

@@ -33,16 +33,19 @@ def region_rollup(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     places = Lookup(stage_airports(airports))
     located = places.join(staged_bookings(bookings), "OriginAirportCode", ["CountryName", "Region"])
     levels = "stack(3, 'country', Region, CountryName, 'region', Region, NULL, 'total', NULL, NULL)"
-    members = located.selectExpr("UniqueId", "OriginAirportCode", f"{levels} AS (grain, Region, CountryName)")
+    level = f"{levels} AS (grain, Region, CountryName)"
+    # The airports are counted from a small pre-aggregate, so that the bookings need only one distinct count.
+    origins = located.select("OriginAirportCode", "CountryName", "Region").distinct()
+    of_airports = origins.selectExpr("OriginAirportCode", level).groupBy("grain", "Region", "CountryName")
+    of_bookings = located.selectExpr("UniqueId", level).groupBy("grain", "Region", "CountryName")
     # A row that counts for nothing, so that the total is there even without bookings.
-    no_booking = bookings.sparkSession.sql("SELECT 'total' AS grain")
+    no_booking = bookings.sparkSession.sql("SELECT 'total' AS grain, 0L AS transaction_count, 0L AS origin_airports")
     return (
-        members.unionByName(no_booking, allowMissingColumns=True)
+        of_bookings.agg(F.expr("count(DISTINCT UniqueId) AS transaction_count"))
+        .unionByName(of_airports.agg(F.expr("count(DISTINCT OriginAirportCode) AS origin_airports")), True)
+        .unionByName(no_booking, allowMissingColumns=True)
         .groupBy("grain", "Region", "CountryName")
-        .agg(
-            F.expr("count(DISTINCT UniqueId) AS transaction_count"),
-            F.expr("count(DISTINCT OriginAirportCode) AS origin_airports"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("transaction_count", "origin_airports")))
     )
 
 

@@ -14,7 +14,7 @@ from tripmart.models.staging import PASSENGERS, explode_segments
 from tripmart.models.versions import HAS_ID
 from tripmart.operators import graph
 from tripmart.schemas import SEGMENT_CODE_FIELDS
-from tripmart.session import checkpoint
+from tripmart.session import checkpoint, materialize
 
 _HAS_BOTH_CODES = "DepartureAirportCode != '' AND ArrivalAirportCode != ''"
 
@@ -68,7 +68,7 @@ def connection_hubs(bookings: DataFrame) -> DataFrame:
         .where("size(came_from) > 0 AND size(goes_to) > 0")
         .selectExpr("AirportCode", "UniqueId", "came_from", "goes_to")
     )
-    changes = checkpoint(changes)
+    changes = materialize(changes, "connections")
     counts = changes.groupBy("AirportCode").agg(
         F.expr("count(*) AS connections"), F.expr("count(DISTINCT UniqueId) AS transaction_count")
     )

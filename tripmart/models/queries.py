@@ -47,7 +47,7 @@ def mart_summary_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_over_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose all four models as views and ask in SQL for each listed country's coverage and volume."""
-    views.expose_views(views.all_models(*read_raw_tables(spark, data_dir)))
+    views.expose_views(views.materialized_models(*read_raw_tables(spark, data_dir)))
     return views.country_coverage(spark)
 
 

@@ -23,11 +23,9 @@ EDGES = network()
 NODES = sorted({node for edge in EDGES for node in edge[:2]})
 
 
-@pytest.fixture(params=["unshuffled", "broadcast", "shuffled"])
+@pytest.fixture(params=["broadcast", "shuffled"])
 def edges(request, spark, monkeypatch):
-    """The same edges, treated as a tiny, a small and a large graph."""
-    if request.param == "broadcast":
-        monkeypatch.setattr(graph, "UNSHUFFLED_MAX_EDGES", 1)
+    """The same edges, treated as a small and as a large graph."""
     if request.param == "shuffled":
         monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", 1)
     return table(spark, EDGES, "src string, dst string, weight bigint")

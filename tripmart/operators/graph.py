@@ -42,7 +42,9 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     while not merges or not links.isEmpty():
         own, other = (f"named_struct('rank', xxhash64({len(merges)}, {end}), 'node', {end})" for end in ("src", "dst"))
         near = links.groupBy("src").agg(F.expr(f"min(least({own}, {other})) AS best")).toDF("dst", "best")
-        leaders = links.join(side(near), "dst").groupBy(F.expr("src AS node")).agg(F.expr("min(best).node AS leader"))
+        # Apart from its aggregation, the join can have the partitions of hubs split.
+        heard = links.join(side(checkpoint(near)), "dst")
+        leaders = heard.groupBy(F.expr("src AS node")).agg(F.expr("min(best).node AS leader"))
         merges.append(checkpoint(leaders))
         for end in ("src", "dst"):
             links = links.join(side(merges[-1].toDF(end, "leader")), end).drop(end).withColumnRenamed("leader", end)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,8 +63,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later steps can prune columns and know the size."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, list_array, map_batches, map_texts, text_key, unused_name
+from tripmart.llm.tasks import Columns, list_array, map_batches, map_texts, text_key, unused_name, with_summary
 from tripmart.llm.words import Words, plain_words, ranges, window_hashes
 from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
@@ -108,7 +108,7 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
 
 def _seed_bits(items: DataFrame) -> np.ndarray:
-    slots = items.selectExpr("explode(seeds) AS seed").selectExpr(f"shiftrightunsigned(seed, {64 - _SEED_BITS}) AS slot")
+    slots = items.selectExpr("explode(seeds) AS seed").selectExpr(f"seed >>> {64 - _SEED_BITS} AS slot")
     filled = slots.groupBy(F.expr("slot >> 6 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits"))
     table = filled.toArrow()
     bits = np.zeros(2 ** (_SEED_BITS - 6), np.uint64)
@@ -200,17 +200,13 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     """
     best = F.expr("min(struct(-coverage, item_id, coverage, tiles)) AS best")
     leaks = find_leaks(docs, benchmark, **options).groupBy("key").agg(F.expr("count(*) AS n_items"), best)
-    return (
-        docs.select("doc_id", text_key().alias("key"))
-        .join(leaks, "key", "left")
-        .selectExpr(
-            "doc_id",
-            "n_items IS NOT NULL AS contaminated",
-            "coalesce(n_items, 0) AS n_items",
-            "best.item_id",
-            "coalesce(best.coverage, 0) AS coverage",
-            "best.tiles",
-        )
+    return with_summary(docs.select("doc_id", text_key().alias("key")), leaks, "key", "left").selectExpr(
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "best.item_id",
+        "coalesce(best.coverage, 0) AS coverage",
+        "best.tiles",
     )
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, list_array, map_batches, map_groups
+from tripmart.llm.tasks import Columns, list_array, map_batches, map_groups, with_summary
 from tripmart.operators.skew import fits_broadcast
 from tripmart.session import materialize
 
@@ -49,9 +49,10 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
-def _top(rows: DataFrame, keys: list[str], order: list[Column | str], count: int, rank: str = "rank") -> DataFrame:
+def _top(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:
     """The first rows of each group. Spark cuts the groups before it shuffles them, so hubs stay small."""
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(keys).orderBy(order))).where(F.col(rank) <= count)
+    rank = F.row_number().over(Window.partitionBy(keys).orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _nearest_lists(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, ids: np.ndarray, degree: int) -> tuple[Columns, np.ndarray]:
+def _nearest_lists(
+    nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, ids: np.ndarray, degree: int
+) -> tuple[Columns, np.ndarray]:
     """Each node's nearest distinct others, from pairs of indices into ``ids``, and which pairs these are."""
     _, distinct = np.unique(nodes * len(ids) + others, return_index=True)
     order = distinct[np.lexsort((distances[distinct], nodes[distinct]))]
@@ -83,7 +86,8 @@ def _local_join(block: pa.Table, degree: int) -> Columns:
     found = []
     for size in np.unique(sizes):
         starts = firsts[sizes == size]
-        for part in np.array_split(starts, min(len(starts), -(-len(starts) * size * max(size, points.shape[1]) // _CELLS_PER_STEP))):
+        step = max(_CELLS_PER_STEP // (size * max(size, points.shape[1])), 1)
+        for part in np.split(starts, range(step, len(starts), step)):
             seated = members[part[:, None] + np.arange(size)]
             centred = points[seated] - points[seated[:, :1]]
             norms = np.einsum("gij,gij->gi", centred, centred)
@@ -102,7 +106,8 @@ def _merge(block: pa.Table, degree: int) -> Columns:
     (others, rows), (distances, _) = _flat(block["others"]), _flat(block["distances"])
     known = block["known"].to_numpy()[rows]
     order = np.lexsort((distances, ~known))
-    ids, indices = np.unique(np.concatenate([block["node"].to_numpy()[rows[order]], others[order]]), return_inverse=True)
+    ends = np.concatenate([block["node"].to_numpy()[rows[order]], others[order]])
+    ids, indices = np.unique(ends, return_inverse=True)
     nodes, others = np.split(indices, 2)
     lists, kept = _nearest_lists(nodes, others, distances[order], ids, degree)
     new = np.bincount(np.searchsorted(lists["node"], ids[nodes[kept]]), ~known[order][kept], len(lists["node"]))
@@ -120,7 +125,8 @@ class _Hyperplanes:
     def through(cls, nodes: DataFrame, count: int, dimension: int) -> _Hyperplanes:
         means = nodes.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect()
         bits = max(0, math.ceil(math.log2(max(count, 1) / _BUCKET_NODES)))
-        return cls(np.array([mean for _, mean in sorted(means)]), np.random.default_rng(0).normal(size=(dimension, _TABLES, bits)))
+        normals = np.random.default_rng(0).normal(size=(dimension, _TABLES, bits))
+        return cls(np.array([mean for _, mean in sorted(means)]), normals)
 
     def buckets(self, rows: DataFrame) -> DataFrame:
         """``id`` and ``bucket`` for each ``id`` and ``embedding``; all are in one more bucket, -1."""
@@ -128,7 +134,8 @@ class _Hyperplanes:
         def assign(batch: pa.RecordBatch) -> Columns:
             sides = np.tensordot(_matrix(batch["embedding"]) - self.centre, self.normals, 1) > 0
             codes = (sides << np.arange(sides.shape[2])).sum(2) * _TABLES + np.arange(_TABLES)
-            return {"id": np.repeat(batch["id"].to_numpy(), _TABLES + 1), "bucket": np.insert(codes, 0, -1, axis=1).ravel()}
+            buckets = np.insert(codes, 0, -1, axis=1)
+            return {"id": np.repeat(batch["id"].to_numpy(), buckets.shape[1]), "bucket": buckets.ravel()}
 
         return map_batches(rows, assign, "id long, bucket long")
 
@@ -140,15 +147,18 @@ def _descend(nodes: DataFrame, buckets: DataFrame, count: int, degree: int, max_
     def improved(seats: DataFrame, members: DataFrame, known: DataFrame | None) -> DataFrame:
         routes = seats.groupBy("node", F.expr(f"pmod(xxhash64(meeting), {blocks}) AS block"))
         routed = routes.agg(F.collect_set("meeting").alias("meetings")).join(members, "node")
-        lists = map_groups(routed, ["block"], lambda block: _local_join(block, degree), _LISTS).withColumn("known", F.lit(False))
+        lists = map_groups(routed, ["block"], lambda block: _local_join(block, degree), _LISTS)
+        lists = lists.withColumn("known", F.lit(False))
         if known:
             lists = lists.union(known.selectExpr("node", "others", "distances", "true"))
         lists = lists.withColumn("block", F.expr(f"pmod(xxhash64(node), {blocks})"))
-        return materialize(map_groups(lists, ["block"], lambda block: _merge(block, degree), f"{_LISTS}, new long"), "graph")
+        merged = map_groups(lists, ["block"], lambda block: _merge(block, degree), f"{_LISTS}, new long")
+        return materialize(merged, "graph")
 
     # A crowded bucket is dealt into several meetings of the usual size.
     parts = buckets.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {2 * _BUCKET_NODES}) AS parts"))
-    seats = buckets.join(parts, "bucket").selectExpr("id AS node", "xxhash64(bucket, pmod(xxhash64(id, bucket), parts)) AS meeting")
+    meeting = "xxhash64(bucket, pmod(xxhash64(id, bucket), parts)) AS meeting"
+    seats = with_summary(buckets, parts, "bucket").selectExpr("id AS node", meeting)
     graph = improved(seats, nodes.selectExpr("node", "embedding", "double('inf') AS bound"), None)
     for number in range(max_rounds if count > _BUCKET_NODES else 0):
         edges = graph.selectExpr("node", "explode(others) AS other")
@@ -188,7 +198,8 @@ class NeighbourIndex:
         count = nodes.count()
         planes = _Hyperplanes.through(nodes, count, dimension)
         buckets = materialize(planes.buckets(nodes.selectExpr("node AS id", "embedding")), "buckets")
-        edges = _descend(nodes, buckets, count, degree, max_rounds).selectExpr("node", "inline(arrays_zip(others, distances))")
+        lists = _descend(nodes, buckets, count, degree, max_rounds)
+        edges = lists.selectExpr("node", "inline(arrays_zip(others, distances))")
         back = _top(edges, ["others"], ["distances", "node"], degree).selectExpr("others AS node", "node AS others")
         graph = edges.select("node", "others").union(back).groupBy("node").agg(F.collect_set("others").alias("others"))
         entries = _top(buckets, ["bucket"], [F.xxhash64("id")], _ENTRY_NODES).selectExpr("bucket", "id AS node")
@@ -221,7 +232,8 @@ class NeighbourIndex:
             return materialize(_top(merged, ["query_id"], ["score", "node"], beam).drop("rank"), "beams")
 
         nearby = self.planes.buckets(queries).join(self.entries, "bucket").select("id", "node")
-        beams = best(scored(nearby.union(queries.join(self.nodes, "embedding").select("id", "node")).toDF("query_id", "node")))
+        own = queries.join(self.nodes, "embedding").select("id", "node")
+        beams = best(scored(nearby.union(own).toDF("query_id", "node")))
         while not (frontier := beams.where("open")).isEmpty():
             visits = frontier.join(self.graph, "node").selectExpr("query_id", "explode(others) AS node").distinct()
             beams = best(scored(visits).union(beams.withColumn("open", F.lit(False))))

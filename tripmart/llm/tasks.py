@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmart.session import materialize
 from tripmart.shipping import ship_library
 
 # Working arrays are many times the size of their text, so batches are cut further. No text is ever cut.
@@ -39,6 +40,15 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table that was aggregated by ``keys``, where one key may hold a large share of the rows.
+
+    The summary is stored first. Spark then broadcasts it if it is small, and otherwise splits the hot partitions,
+    which it cannot do in a join that directly follows the aggregation.
+    """
+    return rows.join(materialize(summary, "summary"), keys, how)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of rows with about ``SLICE_BYTES`` of text each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)

@@ -27,7 +27,8 @@ def by_hand(rows):
     said = sorted((turn is None, turn, role or "", text or "") for _, turn, role, text in rows)
     learned = "".join(text for *_, role, text in said if role == "assistant")
     transcript = "".join(f"{role}\n{text}\n" for *_, role, text in said)
-    return len(rows), hashlib.sha256(transcript.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    of_transcript, of_learned = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, learned))
+    return len(rows), of_transcript, len(learned), of_learned
 
 
 def test_conversations_of_any_shape_read_back(spark):
@@ -50,7 +51,8 @@ def test_conversations_of_any_shape_read_back(spark):
 
 
 def test_the_mask_covers_the_answer_and_on_request_its_end(spark):
-    turns = spark.createDataFrame([(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello you"), (1, 2, "user", "Bye")], SCHEMA)
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello you"), (1, 2, "user", "Bye")]
+    turns = spark.createDataFrame(rows, SCHEMA)
     tokenizer = load_tokenizer(ship_tokenizer(spark, None).value, TEMPLATE.markers)
     for learn_end, expected in ((False, "Hello you"), (True, "Hello you<|im_end|>")):
         row = format_conversations(turns, learn_end=learn_end).first()

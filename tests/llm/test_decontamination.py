@@ -9,7 +9,7 @@ from tripmart.llm.decontamination import drop_contaminated, flag_contaminated, g
 ITEM = prose("item", 40).split()
 TEMPLATE = prose("template", 8)
 ITEMS = [(1, " ".join(ITEM)), (7, " ".join(ITEM)), (2, None), (3, "too short")] + [
-    (number, f"{TEMPLATE} {prose(number, 12)}") for number in (4, 5)
+    (number, f"{TEMPLATE} {prose(f'item {number}', 12)}") for number in (4, 5)
 ]
 
 
@@ -57,7 +57,8 @@ def test_leaks_are_found_in_any_order_and_spelling(spark):
     leaks = [(row.doc_id, row.item_id, row.coverage) for row in flagged if row.contaminated]
     assert len(flagged) == len(rows)
     assert in_order(leaks) == [(1, 1, 1.0), (2, 1, 1.0), (3, 1, 1.0), (4, 1, 0.5), (8, 5, 1.0), (None, 1, 1.0)]
-    assert next(row.tiles for row in flagged if row.doc_id == 2) == [(30, 0, 10), (10, 17, 10), (0, 34, 10), (20, 51, 10)]
+    tiles = next(row.tiles for row in flagged if row.doc_id == 2)
+    assert tiles == [(30, 0, 10), (10, 17, 10), (0, 34, 10), (20, 51, 10)]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [1, 5, 6, 7, 9, 10]

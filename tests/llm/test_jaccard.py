@@ -22,8 +22,8 @@ def shingles(text, width):
 
 def links_by_brute_force(rows, similarity):
     sets = [shingles(text, similarity.words) for _, text in rows]
-    pairs = combinations(range(len(rows)), 2)
-    return sets, [(a, b) for a, b in pairs if sets[a] and len(sets[a] & sets[b]) >= similarity.threshold * len(sets[a] | sets[b])]
+    pairs = ((a, b) for a, b in combinations(range(len(rows)), 2) if sets[a])
+    return sets, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= similarity.threshold * len(sets[a] | sets[b])]
 
 
 def classes_by_brute_force(rows, similarity):
@@ -34,7 +34,8 @@ def classes_by_brute_force(rows, similarity):
         for place in merged:
             members[place] = merged
     ids = [[rows[place][0] for place in group if rows[place][0] is not None] for group in members]
-    return [(row[0], len(own), min(named, default=None), len(group)) for row, own, named, group in zip(rows, sets, ids, members)]
+    smallest = (min(named, default=None) for named in ids)
+    return list(zip((doc_id for doc_id, _ in rows), map(len, sets), smallest, map(len, members)))
 
 
 def drifting_copies(seed, words, count):
@@ -60,7 +61,7 @@ def rows():
         *(" ".join(words[:length]) for length in (23, 20, 19)),
         *("a b", "A\tb\r\n", "a b c", "É", "é", "a\u00a0b", "a a a a a a a", "a a a a", None, None, "", " \n"),
     ]
-    return [*enumerate(texts), (0, texts[0]), (None, texts[5]), (None, "alone"), (3, "another text under a repeated id")]
+    return [*enumerate(texts), (0, texts[0]), (None, texts[5]), (None, "alone"), (3, "a repeated id")]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(4, Fraction(85, 100)), Similarity(2, 0.9)])

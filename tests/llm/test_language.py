@@ -23,7 +23,9 @@ def by_recursion(counts, gram):
     following = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     spectrum = Counter(counts.values())
     discount = spectrum[1] / (spectrum[1] + 2 * spectrum[2]) if spectrum[1] and spectrum[2] else 0.75
-    return (max(counts[gram] - discount, 0) + discount * len(following) * shorter) / sum(following) if following else shorter
+    if not following:
+        return shorter
+    return (max(counts[gram] - discount, 0) + discount * len(following) * shorter) / sum(following)
 
 
 def test_probabilities_follow_the_recursion_and_sum_to_one():
@@ -37,17 +39,21 @@ def test_probabilities_follow_the_recursion_and_sum_to_one():
 
 def test_held_out_accuracy(spark, data_dir):
     predicted = document_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id")
-    accuracy, rejected = predicted.where("held_out").selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
+    held_out = predicted.where("held_out")
+    accuracy, rejected = held_out.selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert accuracy > 0.98 and rejected < 0.01
 
 
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
     letters = {"la": "abcdefgh", "cy": "абвгдежз"}
     examples = [(prose(seed, 60, own), lang) for lang, own in letters.items() for seed in range(60)]
-    model = fit_language_identifier(spark.createDataFrame([*examples, (None, "la"), ("xyz", None)], "text string, lang string"))
-    texts = [prose(99, 200_000, letters["la"]), prose(99, 30, letters["cy"]).upper(), prose(99, 30, "qrstuvw"), None, "", "12 %"]
+    examples += [(None, "la"), ("xyz", None)]
+    model = fit_language_identifier(spark.createDataFrame(examples, "text string, lang string"))
+    texts = [prose(99, 200_000, letters["la"]), prose(99, 30, letters["cy"]).upper(), prose(99, 30, "qrstuvw")]
+    texts += [None, "", "12 %"]
     docs = documents(spark, [*enumerate(texts), (0, texts[0])])
-    found = docs.select("doc_id", model.predict().alias("it")).select("doc_id", "it.*").distinct().orderBy("doc_id").collect()
+    found = docs.select("doc_id", model.predict().alias("it")).select("doc_id", "it.*")
+    found = found.distinct().orderBy("doc_id").collect()
     assert [row.rejected for row in found] == [False, False, True, True, True, True]
     assert [row.lang_pred for row in found if row.doc_id != 2] == ["la", "cy", "und", "und", "und"]
     assert found[2].lang_pred in letters and all(0 <= row.score <= 1 for row in found)

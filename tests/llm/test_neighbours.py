@@ -14,28 +14,31 @@ def table(spark, points, first_id=0):
 
 def exact(points, target, own_id):
     distances = np.linalg.norm(points.astype(float) - target, axis=1)
-    return [(place, distances[place]) for place in np.argsort(distances, kind="stable").tolist() if place != own_id][:10]
+    order = np.argsort(distances, kind="stable").tolist()
+    return [(place, distances[place]) for place in order if place != own_id][:10]
 
 
 def test_recall_on_spread_clustered_and_repeated_vectors(spark):
     chance = np.random.default_rng(1)
     spread, centre = chance.normal(size=(2000, 32)), chance.normal(size=32)
-    points = np.vstack([spread, centre + 1e-4 * chance.normal(size=(600, 32)), np.tile(spread[7], (400, 1))]).astype(np.float32)
+    cluster = centre + 1e-4 * chance.normal(size=(600, 32))
+    points = np.vstack([spread, cluster, np.tile(spread[7], (400, 1))]).astype(np.float32)
     strangers = chance.normal(size=(30, 32)).astype(np.float32)
     vectors = table(spark, points)
     queries = vectors.where("vec_id % 100 = 0").union(table(spark, strangers, 10_000))
     found = NeighbourIndex.build(vectors).search(queries).collect()
     for targets in ({place: points[place] for place in range(0, 3000, 100)}, dict(enumerate(strangers, 10_000))):
-        truth = {(query, place): score for query, target in targets.items() for place, score in exact(points, target, query)}
+        truth = {(own, place): score for own, target in targets.items() for place, score in exact(points, target, own)}
         hits = [row for row in found if (row.query_id, row.vec_id) in truth]
         assert len(hits) >= 0.9 * len(truth)
-        assert [row.score for row in hits] == pytest.approx([truth[row.query_id, row.vec_id] for row in hits], rel=1e-12)
+        assert all(row.score == pytest.approx(truth[row.query_id, row.vec_id], rel=1e-12) for row in hits)
     assert len(found) == 600
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (4, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (None, [1.0, 0.5])]
-    rows += [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, float("nan")]), (9, [float("inf"), 1.0]), (10, []), (11, [1.0])]
+    rows += [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, float("nan")]), (9, [float("inf"), 1.0])]
+    rows += [(10, []), (11, [1.0])]
     vectors = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS node", "2 AS rank")
     found = NeighbourIndex.build(vectors).search(vectors.where("vec_id = 0 OR vec_id > 4"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 4, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0)]

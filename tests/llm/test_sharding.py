@@ -19,13 +19,15 @@ def assert_even_and_gapless(placed, shards, tolerance):
 
 def test_copies_share_a_shard_unless_their_group_is_too_large(spark, tmp_path):
     texts = [prose(seed, 5 + seed % 40) for seed in range(900)] + [prose(seed, 5 + seed % 40) for seed in range(60)] * 2
-    rows = [*enumerate(texts + [prose("hot", 25)] * 500 + [None, "", "é"]), (None, "no id"), (None, "no id"), (70, texts[70])]
+    rows = [*enumerate(texts + [prose("hot", 25)] * 500 + [None, "", "é"])]
+    rows += [(None, "no id"), (None, "no id"), (70, texts[70])]
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     placement = document_shards(spark, str(tmp_path))
     placed = placement.collect()
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert in_order(row[:3] for row in placed) == in_order((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
+    described = ((doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded)
+    assert in_order(row[:3] for row in placed) == in_order(described)
     assert_even_and_gapless(placed, 8, 0.04)
     shards = defaultdict(set)
     for row in placed:
@@ -37,7 +39,8 @@ def test_copies_share_a_shard_unless_their_group_is_too_large(spark, tmp_path):
 
 def test_full_shards_trade_documents_to_cut_fewer_links(spark):
     chance = random.Random(0)
-    links = [(node, node // 10 * 10 + chance.randrange(10)) for node in range(800) for _ in range(4)] + [(1, None), (1, 9999)]
+    links = [(node, node // 10 * 10 + chance.randrange(10)) for node in range(800) for _ in range(4)]
+    links += [(1, None), (1, 9999)]
     docs = spark.range(800).selectExpr("id AS doc_id", "10 AS size", "1 AS rank", "2 AS shard")
     placed = assign_shards(docs, spark.createDataFrame(links, "src long, dst long"), shards=4).collect()
     shard = {row.doc_id: row.shard for row in placed}
@@ -46,5 +49,5 @@ def test_full_shards_trade_documents_to_cut_fewer_links(spark):
 
 
 def test_empty_table(spark):
-    empty = spark.range(0)
-    assert assign_shards(empty.selectExpr("id AS doc_id", "id AS size"), empty.selectExpr("id AS src", "id AS dst"), 8).isEmpty()
+    empty = spark.range(0).select("id", "id")
+    assert assign_shards(empty.toDF("doc_id", "size"), empty.toDF("src", "dst"), 8).isEmpty()

@@ -24,10 +24,12 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark):
-    rows = [(number, text(number, 3 * (number % 5 == 0))) for number in range(200)] + [(200, None), (None, "x"), (0, text(0, 3))]
+    rows = [(number, text(number, 3 * (number % 5 == 0))) for number in range(200)]
+    rows += [(200, None), (None, "x"), (0, text(0, 3))]
     labels = [(number, int(number % 5 == 0)) for number in range(201)] + [(0, 0), (1, None), (None, 1), (999, 1)]
     model = fit_toxicity_model(documents(spark, rows), spark.createDataFrame(labels, LABELS))
-    texts = [text("a", 3).upper(), f"{prose(1, 100_000)} {' '.join(INSULTS)}", text("b", 0), prose(1, 100_000), None, "", "!!"]
+    texts = [text("a", 3).upper(), f"{prose(1, 100_000)} {' '.join(INSULTS)}", text("b", 0), prose(1, 100_000)]
+    texts += [None, "", "!!"]
     scores = dict(documents(spark, enumerate(texts)).select("doc_id", model.score()).collect())
     assert [scores[place] >= 0.3 for place in range(len(texts))] == [True, True, False, False, False, False, False]
     assert all(0 <= score <= 1 for score in scores.values())

@@ -10,17 +10,24 @@ from tripmart.llm.bloom_cascade import BloomCascade
 from tripmart.llm.queries import URL_RULES
 from tripmart.llm.url_filter import RULE_SCHEMA, judge_urls
 
-RULES = [*URL_RULES, ("allow", "Tie.net", None), ("block", "tie.net", ""), ("allow", "tie.net", "/é"), ("block", None, "/")]
+RULES = [*URL_RULES, ("allow", "Tie.net", None), ("block", "tie.net", ""), ("allow", "tie.net", "/é")]
+RULES += [("block", None, "/")]
 HOSTS = ["example.org", "A.Example.ORG", "badexample.org", "org", "x.com", "x.com:80", "tie.net", "É.net", "", "x.com."]
-PATHS = ["", "/", "/es/", "/ES/", "/es", "/en/1", "/en/12?x", "/en/2#/en/1", "/fr/\n", "/de/x", "?/de/", "/é", "/r?u=http://x.com/de/"]
-URLS = [f"https://{host}{path}" for host in HOSTS for path in PATHS] + [None, "", "example.org/es/", "://org/", f"x://org/{'a' * 10**6}"]
+PATHS = ["", "/", "/es/", "/ES/", "/es", "/en/1", "/en/12?x", "/en/2#/en/1", "/fr/\n", "/de/x"]
+PATHS += ["?/de/", "/é", "/r?u=http://x.com/de/"]
+URLS = [f"https://{host}{path}" for host in HOSTS for path in PATHS]
+URLS += [None, "", "example.org/es/", "://org/", f"x://org/{'a' * 10**6}"]
 
 
 def by_brute_force(page_id, url):
     host, path = found.groups() if (found := re.search(r"://([^/?#]*)([^?#]*)", url or "")) else ("", "")
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
     rules = [(verdict, own.lower(), start or "") for verdict, own, start in RULES if own]
-    fits = [(len(own + start), verdict, own + start) for verdict, own, start in rules if f".{host}".endswith(f".{own}") and path.startswith(start)]
+    fits = [
+        (len(own + start), verdict, own + start)
+        for verdict, own, start in rules
+        if f".{host}".endswith(f".{own}") and path.startswith(start)
+    ]
     _, verdict, rule = max(fits, default=(0, "allow", None))
     return page_id, host, path, rule, verdict
 
@@ -41,7 +48,8 @@ def test_verdicts_equal_those_of_brute_force(spark, max_rules):
 
 
 def test_empty_tables_and_bad_rules(spark):
-    pages, rules = spark.createDataFrame([(1, "x://a/")], "page_id long, url string"), spark.createDataFrame(RULES, RULE_SCHEMA)
+    pages = spark.createDataFrame([(1, "x://a/")], "page_id long, url string")
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
     assert judge_urls(pages.limit(0), rules).isEmpty()
     assert tuple(judge_urls(pages, rules.limit(0), default="block").first()) == (1, "a", "/", None, "block")
     with pytest.raises(ValueError):

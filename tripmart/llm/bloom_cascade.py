@@ -64,7 +64,11 @@ class _Level:
 
     def passing(self, keys: DataFrame) -> DataFrame:
         shipped = keys.sparkSession.sparkContext.broadcast(self)
-        return map_batches(keys, lambda batch: {"key": batch["key"].filter(shipped.value.passes(batch["key"]))}, "key string")
+
+        def keep(batch: pa.RecordBatch) -> Columns:
+            return {"key": batch["key"].filter(shipped.value.passes(batch["key"]))}
+
+        return map_batches(keys, keep, "key string")
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,8 @@ class ChatTemplate:
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
         """The formatted conversation, and the start and end of each turn's text in it."""
-        pieces = [(f"{self.start}{self.escape(role)}{self.separator}", self.escape(text), self.end) for role, text in turns]
+        escaped = (map(self.escape, turn) for turn in turns)
+        pieces = [(f"{self.start}{role}{self.separator}", text, self.end) for role, text in escaped]
         ends = np.cumsum([len(piece) for piece in chain.from_iterable(pieces)]).reshape(-1, 3)
         return "".join(chain.from_iterable(pieces)), ends[:, :2]
 
@@ -204,7 +205,8 @@ def audit_conversations(
             yield dict(zip(("conv_id", "turns_sha256", "loss_sha256", *counts), zip(*done)))
 
     numbers = ", ".join(f"{name} long" for name in counts)
-    parts = map_texts(formatted, read_back, f"conv_id long, section long, part int, transcript string, learned string, {numbers}")
+    schema = f"conv_id long, section long, part int, transcript string, learned string, {numbers}"
+    parts = map_texts(formatted, read_back, schema)
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
     digests = map_partitions(ordered, digest, f"conv_id long, turns_sha256 string, loss_sha256 string, {numbers}")
     return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", *counts[2:])

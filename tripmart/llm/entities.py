@@ -104,7 +104,12 @@ _PATTERNS = (
     ),
     _pattern("ssn", r"\d{3}-\d\d-\d{4}", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
     _pattern("ip", r"\d\.\d+\.\d+\.\d", r"(?<!\w)(?<!\d\.)([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.\d)", _is_address),
-    _pattern("ip", r":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])((?=[\w:]{0,39}\d)[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])", _is_address),
+    _pattern(
+        "ip",
+        r":[0-9A-Fa-f]{0,4}:",
+        r"(?<![\w:])((?=[\w:]{0,39}\d)[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])",
+        _is_address,
+    ),
     _pattern(
         "phone",
         r"\d{3}[ .-]\d{4}",
@@ -134,12 +139,14 @@ def _names(text: str) -> list[Mention]:
     if not roles:
         return []
     spellings = roles | {name.upper(): role for name, role in roles.items()}
-    return [Mention(*found.span(), *spellings[found[0]]) for found in regex.finditer(r"\b\L<names>\b", text, names=spellings)]
+    words = regex.finditer(r"\b\L<names>\b", text, names=spellings)
+    return [Mention(*word.span(), *spellings[word[0]]) for word in words]
 
 
 def find_mentions(texts: pa.Array) -> dict[int, list[Mention]]:
     """For each text that has any, by its place in ``texts``: its mentions in order, none overlapping another."""
-    scans = {scan: objects(pc.match_substring_regex(texts, scan)) for scan in {_MAY_HOLD_NAME, *(each.scan for each in _PATTERNS)}}
+    wanted = {_MAY_HOLD_NAME, *(pattern.scan for pattern in _PATTERNS)}
+    scans = {scan: objects(pc.match_substring_regex(texts, scan)) for scan in wanted}
     found = {}
     for row in np.flatnonzero(np.logical_or.reduce(list(scans.values()))).tolist():
         text = texts[row].as_py()

@@ -154,8 +154,9 @@ def _compare_tile(tile: dict[str, np.ndarray], similarity: Similarity) -> tuple[
     left, right = rows[left, 0], columns[right]
     if len(left):
         width = min(map(len, tile["bitmap"])) // 8
-        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, width)) for b in tile["bitmap"]])
-        differing = sum(np.bitwise_count(part[left] ^ part[right]).sum(1, np.int64) for part in np.hsplit(folded, max(width // 16, 1)))
+        bitmaps = (np.frombuffer(bitmap, np.uint64).reshape(-1, width) for bitmap in tile["bitmap"])
+        strips = np.hsplit(np.stack(list(map(np.bitwise_xor.reduce, bitmaps))), max(width // 16, 1))
+        differing = sum(np.bitwise_count(strip[left] ^ strip[right]).sum(1, np.int64) for strip in strips)
         sizes = size[left] + size[right]
         passing = similarity.is_enough((sizes - differing) // 2, sizes)
         left, right = left[passing], right[passing]
@@ -171,8 +172,9 @@ def _candidates(blocks: DataFrame, signatures: DataFrame, similarity: Similarity
     )
     bitmaps = signatures.select("key", "bitmap").distinct()
     members = blocks.join(grid.where("n_rows > 0 AND texts > 1"), _BLOCK).join(bitmaps, "key")
-    as_row = "transform(sequence(0, n_columns - 1), c -> struct(pmod(xxhash64(key), n_rows) AS r, c, true AS is_row))"
-    as_column = "transform(sequence(0, n_rows - 1), r -> struct(r, pmod(xxhash64(key), n_columns) AS c, false AS is_row))"
+    own_row, own_column = "pmod(xxhash64(key), n_rows) AS r", "pmod(xxhash64(key), n_columns) AS c"
+    as_row = f"transform(sequence(0, n_columns - 1), c -> struct({own_row}, c, true AS is_row))"
+    as_column = f"transform(sequence(0, n_rows - 1), r -> struct(r, {own_column}, false AS is_row))"
     placed = members.selectExpr("*", f"inline(if(probe, concat({as_row}, {as_column}), {as_column}))")
     member = F.struct("key", "size", "position", "group", "probe", "is_row", "bitmap")
     tiles = placed.groupBy(*_BLOCK, "r", "c").agg(F.collect_list(member).alias("members")).select("members")
@@ -244,9 +246,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     rest = blocks.where("key != centre AND n > 2").join(leaders, "key", "left")
     rest = rest.selectExpr(*_BLOCK, "key", "size", "position", "coalesce(leader, key) AS group")
-    largest = rest.groupBy(*_BLOCK, "group").count().groupBy(_BLOCK).agg(
-        F.expr("max(struct(count, group)).group AS largest"), F.expr("count(*) AS groups")
-    )
+    sizes = rest.groupBy(*_BLOCK, "group").count().groupBy(_BLOCK)
+    largest = sizes.agg(F.expr("max(struct(count, group)).group AS largest"), F.expr("count(*) AS groups"))
     unsettled = rest.join(largest.where("groups > 1"), _BLOCK).selectExpr("*", "group != largest AS probe")
     second = _candidates(materialize(unsettled, "unsettled-blocks"), signatures, similarity)
     if not second.isEmpty() and not (more := _verified(second, docs, similarity).select("src", "dst")).isEmpty():

@@ -156,10 +156,8 @@ def _count_ngrams(examples: DataFrame, order: int, max_ngrams: int) -> pa.Table:
         cells = []
         for number in range(len(languages.dictionary)):
             own = language == number
-            total, part = (
-                np.bincount(indices, np.repeat(np.bincount(words.codes[kept], minlength=len(lengths)), lengths), len(grams))
-                for kept in (own, own & fitted)
-            )
+            uses = (np.bincount(words.codes[kept], minlength=len(lengths)) for kept in (own, own & fitted))
+            total, part = (np.bincount(indices, np.repeat(per_word, lengths), len(grams)) for per_word in uses)
             seen = np.flatnonzero(total)
             cells.append(np.stack([np.full(len(seen), number), seen, total[seen], part[seen]]).astype(np.int64))
         number, seen, total, part = np.concatenate(cells, axis=1)
@@ -222,5 +220,7 @@ def fit_language_identifier(
     languages = sorted(pc.unique(counts["lang"]).to_pylist())
     limits = np.zeros(0)
     if languages:
-        limits = _limits(labelled.where("held_back"), languages, _models(counts, languages, "fitted", order), order, keep)
-    return LanguageIdentifier(examples.sparkSession, order, languages, _models(counts, languages, "total", order), limits)
+        unseen = _models(counts, languages, "fitted", order)
+        limits = _limits(labelled.where("held_back"), languages, unseen, order, keep)
+    models = _models(counts, languages, "total", order)
+    return LanguageIdentifier(examples.sparkSession, order, languages, models, limits)

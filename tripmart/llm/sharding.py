@@ -86,7 +86,8 @@ def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: float,
     for number in range(max_rounds):
         heard = edges.join(side(nodes.selectExpr("doc_id AS dst", "shard AS target", "degree")), "dst")
         votes = heard.groupBy("doc_id", "target").agg(F.expr("count(*) AS count"), F.expr("min(degree) AS crowd"))
-        tallies = votes.join(side(nodes), "doc_id").groupBy(*nodes.columns).agg(
+        by_node = votes.join(side(nodes), "doc_id").groupBy(*nodes.columns)
+        tallies = by_node.agg(
             F.expr(f"max(struct(count, xxhash64(doc_id, target, {number}), target, crowd)) AS best"),
             F.expr("sum(if(target = shard, count, 0)) AS at_home"),
         )
@@ -104,16 +105,17 @@ def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: float,
         # Two neighbours must not swap places. Leaves and hubs take turns in waiting for the other.
         neighbours = wishful.selectExpr("doc_id AS dst", "shard AS target", "precedence AS other")
         waiting = edges.join(side(wishful), "doc_id").join(side(neighbours), ["dst", "target"])
-        waiting = waiting.where("precedence < other" if number % 2 else "precedence > other").select("doc_id").distinct()
-        movers = materialize(wishful.join(side(waiting), "doc_id", "left_anti"), "movers")
+        waiting = waiting.where("precedence < other" if number % 2 else "precedence > other").select("doc_id")
+        movers = materialize(wishful.join(side(waiting.distinct()), "doc_id", "left_anti"), "movers")
         wishes = movers.groupBy(_WISH).agg(F.sum("size").alias("size")).collect()
         granted, loads = grant_wishes(wishes, loads, capacity)
         idle_rounds = 0 if granted else idle_rounds + 1
         if not wishes or idle_rounds == 2:
             break
         if granted:
-            quota = nodes.sparkSession.createDataFrame(pa.table({name: [wish[name] for wish in granted] for name in _WISH}))
-            moved = movers.join(F.broadcast(quota), _WISH).select("doc_id", "target")
+            quota = pa.table({name: [wish[name] for wish in granted] for name in _WISH})
+            moved = movers.join(F.broadcast(nodes.sparkSession.createDataFrame(quota)), _WISH)
+            moved = moved.select("doc_id", "target")
             nodes = nodes.join(side(moved), "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
             nodes = materialize(nodes.drop("target"), "placement")
     return nodes
@@ -173,4 +175,5 @@ def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     """
     shard = unused_name(docs, "shard")
     places = placement.groupBy("doc_id").agg(F.min("shard").alias(shard))
-    docs.join(places, "doc_id", "left").fillna(0, shard).hint("rebalance", shard).write.partitionBy(shard).parquet(folder)
+    placed = docs.join(places, "doc_id", "left").fillna(0, shard)
+    placed.hint("rebalance", shard).write.partitionBy(shard).parquet(folder)

@@ -131,7 +131,8 @@ def _written_like(written: str, kind: str, surrogate: str) -> str:
     if kind in _NUMBERS:
         fixed = 2 if written.startswith("+1") else 0
         rest = iter(surrogate)
-        return written[:fixed] + "".join(next(rest) if each.isalnum() else each for each in written[fixed:]) + "".join(rest)
+        poured = "".join(next(rest) if each.isalnum() else each for each in written[fixed:])
+        return written[:fixed] + poured + "".join(rest)
     if kind == "secret":
         return surrogate
     if written.isupper():
@@ -157,10 +158,22 @@ def _mentioned(docs: DataFrame, key: bytes) -> DataFrame:
                 entities.append(_digest(key, value, *shape))
                 values.append(_digest(key, value))
                 shapes.append(list(shape))
-        return {"key": batch["key"].take(pa.array(rows, pa.int64())), "entity": entities, "value": values, "shape": shapes}
+        keys = batch["key"].take(pa.array(rows, pa.int64()))
+        return {"key": keys, "entity": entities, "value": values, "shape": shapes}
 
-    texts = docs.select(text_key().alias("key"), "text")
-    return materialize(map_texts(texts, describe, "key binary, entity string, value string, shape array<string>"), "entities")
+    schema = "key binary, entity string, value string, shape array<string>"
+    return materialize(map_texts(docs.select(text_key().alias("key"), "text"), describe, schema), "entities")
+
+
+def _drawn(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
+    """Add the digest of each entity's surrogate at this attempt, as ``value``."""
+
+    def draw(batch: pa.RecordBatch) -> Columns:
+        pairs = zip(objects(batch["entity"]), objects(batch["shape"]))
+        values = [_digest(key, _draw(Shape(*shape), entity, attempt)) for entity, shape in pairs]
+        return {"entity": batch["entity"], "shape": batch["shape"], "value": values}
+
+    return materialize(map_batches(entities, draw, "entity string, shape array<string>, value string"), "draws")
 
 
 def _redraws(mentioned: DataFrame, key: bytes) -> DataFrame:
@@ -168,12 +181,7 @@ def _redraws(mentioned: DataFrame, key: bytes) -> DataFrame:
     pending, taken = mentioned.select("entity", "shape").distinct(), mentioned.select("value")
     redraws, attempt = mentioned.selectExpr("entity", "0 AS attempt").limit(0), 0
     while True:
-
-        def draw(batch: pa.RecordBatch, attempt: int = attempt) -> Columns:
-            drawn = (_draw(Shape(*shape), entity, attempt) for entity, shape in zip(objects(batch["entity"]), objects(batch["shape"])))
-            return {"entity": batch["entity"], "shape": batch["shape"], "value": [_digest(key, value) for value in drawn]}
-
-        drawn = materialize(map_batches(pending, draw, "entity string, shape array<string>, value string"), "draws")
+        drawn = _drawn(pending, key, attempt)
         # What is taken claims its value with the empty name, which wins against every entity.
         claims = drawn.select("value", "entity").union(taken.selectExpr("value", "''"))
         judged = drawn.join(claims.groupBy("value").agg(F.expr("min(entity) AS owner")), "value")
@@ -216,7 +224,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
         return {"text": new_texts, "spans": new_spans}
 
     text, redrawn, result = (unused_name(docs, name) for name in ("text_key", "redrawn", "rewritten"))
-    rewritten = text_function(docs.sparkSession, rewrite, "text string, spans array<struct<kind: string, start: int, end: int>>")
-    rows = Lookup(per_text).join(docs.withColumn(text, text_key()), text, [redrawn]).withColumn(result, rewritten("text", redrawn))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    rows = Lookup(per_text).join(docs.withColumn(text, text_key()), text, [redrawn])
+    rows = rows.withColumn(result, text_function(docs.sparkSession, rewrite, schema)("text", redrawn))
     rows = rows.withColumn("text", F.coalesce(f"{result}.text", "text"))
     return (rows.withColumn(spans, F.col(f"{result}.spans")) if spans else rows).drop(text, redrawn, result)

@@ -42,7 +42,8 @@ _COMPRESSION = {"window_log": 18, "hash_log": 17, "chain_log": 16, "min_match":
 def _entries(words: Words) -> np.ndarray:
     """The hashes of the stem and of the whole of each distinct word."""
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_CHARS).dictionary_encode()
-    return np.column_stack([~string_hashes(stems.dictionary)[stems.indices.to_numpy()], string_hashes(words.vocabulary)])
+    of_stems = ~string_hashes(stems.dictionary)[stems.indices.to_numpy()]
+    return np.column_stack([of_stems, string_hashes(words.vocabulary)])
 
 
 def _codes(entries: np.ndarray) -> np.ndarray:
@@ -63,7 +64,7 @@ class Dictionaries(NamedTuple):
             return np.zeros((len(texts), 2))
         rows = np.repeat(np.arange(len(texts)), windows)
         starts = words.bounds[rows] + WINDOW_WORDS * ranges(np.zeros_like(windows), windows)
-        spans = np.column_stack([starts, np.diff(starts, append=len(words.codes))]).astype(np.uint64) * (2 * _CODE_BYTES)
+        spans = (np.column_stack([starts, np.diff(starts, append=len(words.codes))]) * 2 * _CODE_BYTES).view(np.uint64)
         spelled = zstandard.BufferWithSegments(_codes(_entries(words))[words.codes].tobytes(), spans.tobytes())
         toxic, ordinary = (_compressed_lengths(spelled, content) for content in self)
         lead = (ordinary - toxic) / _MATCH_SAVES
@@ -77,7 +78,8 @@ def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -
     parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
-    frames = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).multi_compress_to_buffer(windows)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+    frames = compressor.multi_compress_to_buffer(windows)
     return np.fromiter(map(len, frames), np.int64, len(frames))
 
 
@@ -104,37 +106,42 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> Column:
     """The G statistic for an entry held by ``own`` and ``other`` texts, if it is clearly more common in the own."""
     share = (own_texts + 0.5) / (own_texts + other_texts + 1)
-    terms = (F.coalesce(held * F.log(F.try_divide(held, (own + other) * part)), F.lit(0)) for held, part in ((own, share), (other, 1 - share)))
+    sides = ((own, share), (other, 1 - share))
+    terms = (F.coalesce(held * F.log(F.try_divide(held, (own + other) * part)), F.lit(0)) for held, part in sides)
     return F.when(own * (1 - share) >= _MIN_RATIO * other * share, 2 * sum(terms))
 
 
 def _train_dictionaries(examples: DataFrame, entries: int) -> list[Dictionaries]:
     """A pair of dictionaries without each fold, and last the pair from all examples."""
     cells = range(2 * _FOLDS)
+    names = [f"n{cell}" for cell in cells]
 
     def count(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         distinct, entry = np.unique(_entries(words), return_inverse=True)
         held = np.sort((entry.reshape(-1, 2)[words.codes] * len(batch) + words.rows[:, None]).ravel())
         entry, row = np.divmod(held[np.diff(held, prepend=-1) > 0], len(batch))
-        counts = np.bincount(batch["cell"].to_numpy()[row] * len(distinct) + entry, minlength=len(cells) * len(distinct))
-        return {"entry": distinct.view(np.int64)} | {f"n{cell}": held for cell, held in zip(cells, counts.reshape(len(cells), -1))}
+        slots = batch["cell"].to_numpy()[row] * len(distinct) + entry
+        counts = np.bincount(slots, minlength=len(cells) * len(distinct)).reshape(len(cells), len(distinct))
+        return {"entry": distinct.view(np.int64), **dict(zip(names, counts))}
 
     texts = dict(examples.groupBy("cell").count().collect())
-    counted = map_texts(examples, count, ", ".join(f"{name} long" for name in ["entry", *(f"n{cell}" for cell in cells)]))
-    counts = counted.groupBy("entry").agg(*(F.sum(f"n{cell}").alias(f"n{cell}") for cell in cells))
+    counted = map_texts(examples, count, ", ".join(f"{name} long" for name in ["entry", *names]))
+    counts = counted.groupBy("entry").agg(*(F.sum(name).alias(name) for name in names))
     evidence = []
     for left_out in range(_FOLDS + 1):
         toxic, ordinary = ([cell for cell in cells[label::2] if cell // 2 != left_out] for label in (1, 0))
         for own, other in ((toxic, ordinary), (ordinary, toxic)):
-            held = (sum(F.col(f"n{cell}") for cell in side) for side in (own, other))
+            held = (sum(F.col(names[cell]) for cell in side) for side in (own, other))
             evidence.append(_evidence(*held, *(sum(texts.get(cell, 0) for cell in side) for side in (own, other))))
     rated = counts.select("entry", F.array(*evidence).alias("evidence"))
-    rated = rated.select("entry", F.posexplode("evidence").alias("dictionary", "evidence")).where(F.col("evidence") >= _MIN_EVIDENCE)
+    rated = rated.selectExpr("entry", "posexplode(evidence) AS (dictionary, evidence)")
+    rated = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
     rank = F.expr("row_number() OVER (PARTITION BY dictionary ORDER BY evidence DESC, entry)")
     chosen = rated.withColumn("rank", rank).where(F.col("rank") <= entries).toArrow().sort_by([("rank", "descending")])
     numbers, hashes = chosen["dictionary"].to_numpy(), chosen["entry"].to_numpy().view(np.uint64)
-    contents = [bytes(_CODE_BYTES) + _codes(hashes[numbers == number]).tobytes() + bytes(_CODE_BYTES) for number in range(len(evidence))]
+    margin = bytes(_CODE_BYTES)
+    contents = [margin + _codes(hashes[numbers == number]).tobytes() + margin for number in range(len(evidence))]
     return [Dictionaries(*pair) for pair in zip(contents[::2], contents[1::2])]
 
 
@@ -169,8 +176,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, entries: int = DICTIO
     conflicting labels is toxic. Copies of a text share their calibration fold. Without any examples all texts
     get the same low score.
     """
-    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("int(max(toxic != 0))"))
+    labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("int(max(toxic != 0))"))
     examples = Lookup(labels).join(docs.select("doc_id", "text"), "doc_id", ["toxic"], "inner")
-    examples = examples.select("text", (2 * F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS)) + F.col("toxic")).alias("cell"))
+    fold = F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS))
+    examples = examples.select("text", (2 * fold + F.col("toxic")).alias("cell"))
     *unseen, dictionaries = _train_dictionaries(examples, entries)
     return ToxicityModel(docs.sparkSession, dictionaries, _calibrate(examples, unseen))

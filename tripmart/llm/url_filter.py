@@ -6,6 +6,7 @@ filter cascade, which then tells exactly, inside each task, which of them are ru
 
 from __future__ import annotations
 
+import json
 import string
 from collections.abc import Callable
 
@@ -40,8 +41,9 @@ def _key(verdict: Column, host: Column, path: Column) -> Column:
 
 
 def _possible_keys(shapes: list[tuple[str, int, int]]) -> Column:
-    """The keys of all rules that would fit ``host`` and ``path``, given the rules' verdicts, labels and path lengths."""
-    table = F.from_json(F.lit(str([[VERDICTS.index(verdict), *rest] for verdict, *rest in shapes])), "array<array<int>>")
+    """The keys of all rules that would fit ``host`` and ``path``, given each verdict, label count and path length."""
+    numbered = json.dumps([[VERDICTS.index(verdict), *rest] for verdict, *rest in shapes])
+    table = F.from_json(F.lit(numbered), "array<array<int>>")
     fitting = F.filter(table, lambda shape: (shape[1] <= F.col("labels")) & (shape[2] <= F.length("path")))
     return F.transform(
         fitting,
@@ -78,17 +80,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_r
     tie; a page that no rule fits gets ``default``. Rules without a host are ignored. A list longer than
     ``max_rules`` is split into several cascades, which are applied one after another.
     """
-    rules = rules.where("host != ''").select("verdict", _lower(F.col("host")).alias("host"), whole_text("path").alias("path"))
-    shaped = rules.groupBy("verdict", _labels(F.col("host")), F.length("path")).agg(
-        F.expr("count(*) AS rules"), F.expr("bool_and(left(path, 1) IN ('', '/') AND NOT contains(host, '/')) AS valid")
-    )
-    shapes = shaped.collect()
+    rules = rules.where("host != ''").withColumns({"host": _lower(F.col("host")), "path": whole_text("path")})
+    valid = F.expr("bool_and(left(path, 1) IN ('', '/') AND NOT contains(host, '/')) AS valid")
+    shaped = rules.groupBy("verdict", _labels(F.col("host")), F.length("path"))
+    shapes = shaped.agg(F.expr("count(*) AS rules"), valid).collect()
     if default not in VERDICTS or not all(shape.valid and shape.verdict in VERDICTS for shape in shapes):
         raise ValueError("Verdicts must be allow or block, paths must start with a slash, and hosts must have none.")
     listed = rules.select(_key(F.col("verdict"), F.col("host"), F.col("path")).alias("key"))
 
-    url = whole_text("url")
-    parsed = pages.select("page_id", _lower(F.regexp_extract(url, _URL, 1)).alias("host"), F.regexp_extract(url, _URL, 2).alias("path"))
+    host, path = (F.regexp_extract(whole_text("url"), _URL, group) for group in (1, 2))
+    parsed = pages.select("page_id", _lower(host).alias("host"), path.alias("path"))
     judged = parsed.withColumns({"labels": _labels(F.col("host")), "key": F.lit(None).cast("string")})
     keys = _possible_keys([tuple(shape[:3]) for shape in shapes])
     universe = judged.select(F.explode(keys).alias("key"))
@@ -100,6 +101,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", max_r
         judged = judged.withColumn("key", longer).drop("found")
         if part + 1 < parts:
             judged = materialize(judged, "judged-urls")
-    return judged.select(
-        "page_id", "host", "path", F.expr("substring(key, 7) AS rule"), F.coalesce(F.expr("left(key, 5)"), F.lit(default)).alias("verdict")
-    )
+    verdict = f"coalesce(substring_index(key, ' ', 1), '{default}') AS verdict"
+    return judged.selectExpr("page_id", "host", "path", "substring(key, instr(key, ' ') + 1) AS rule", verdict)

@@ -3,19 +3,20 @@
 import os
 from pathlib import Path
 
-import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.texts import documents, prose
+from tripmart.llm.packing import piece_ids
 from tripmart.llm.tokenizing import DEFAULT_TOKENIZER
 
 
 def run_on(spark, folder, rows):
     docs = documents(spark, rows).withColumns({"lang": F.expr("if(doc_id < 100, 'la', NULL)"), "n_chars": F.lit(0)})
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, prose("item", 30))], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, prose("item", 30))], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return corpus_pipeline.run(spark, str(folder)).orderBy("doc_id", "start").collect()
 
 
@@ -32,7 +33,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     pieces = run_on(spark, tmp_path, [*clean, clean[2], *planted])
     tokenizer, ids = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))), {}
     for piece in pieces:
-        ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+        ids.setdefault(piece.doc_id, []).extend(piece_ids(piece.ids, piece.length).tolist())
     texts = {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()}
     personal = texts.pop(105)
     assert texts == dict(clean)

@@ -1,6 +1,7 @@
 """Packed sequences against the tokenizer itself."""
 
 import os
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -11,12 +12,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.texts import documents, in_order, prose
-from tripmart.llm.packing import assemble_sequences, pack_documents
+from tripmart.llm.packing import assemble_sequences, pack_documents, piece_ids, with_checksums
 from tripmart.llm.tokenizing import DEFAULT_TOKENIZER, ChunkEncoder
 
-PIECES = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680", "a", "the", "É", "日本", "🙂", "7"]
-PIECES += ["'", "'s", "'ll", ".", "!?", "_", "€", "<|endoftext|>", "<|end"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join), min_size=1, max_size=4)
+PIECES = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680"]
+PIECES += ["a", "the", "É", "日本", "🙂", "7", "'", "'s", "'ll", ".", "!?", "_", "€", "<|endoftext|>", "<|end"]
+TEXT = st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=12).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=4)
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -38,8 +40,8 @@ def test_encoding_by_chunks_gives_the_tokenizers_own_ids(name):
 
 
 def test_pieces_fill_the_sequences_and_give_back_the_documents(spark):
-    rows = [(number, prose(number, number * 7)) for number in range(30)] + [(30, None), (None, "x"), (31, prose(0, 40_000))]
-    rows += [(32, "twice"), (32, "twice")]
+    rows = [(number, prose(number, number * 7)) for number in range(30)]
+    rows += [(30, None), (None, "x"), (31, prose(0, 40_000)), (32, "twice"), (32, "twice")]
     pieces = pack_documents(documents(spark, rows), end_id=1, length=100)
     ordered, restored, position = pieces.orderBy("sequence_id", "offset").collect(), [], 0
     for piece in ordered:
@@ -47,8 +49,10 @@ def test_pieces_fill_the_sequences_and_give_back_the_documents(spark):
         if piece.start == 0:
             restored.append((piece.doc_id, piece.doc_tokens, []))
         assert piece.start == len(restored[-1][2])
-        restored[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
+        restored[-1][2].extend(piece_ids(piece.ids, piece.length).tolist())
         position += piece.length
+    checksums = [zlib.crc32(piece_ids(piece.ids, piece.length).astype("<u4")) for piece in ordered]
+    assert [row.ids_crc32 for row in with_checksums(pieces).orderBy("sequence_id", "offset").collect()] == checksums
     tokenizer = Tokenizer.from_str(definition())
     expected = [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids + [1]) for doc_id, text in rows]
     assert in_order(restored) == in_order((doc_id, len(ids), ids) for doc_id, ids in expected)

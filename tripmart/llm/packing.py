@@ -8,6 +8,7 @@ only the very last sequence can be short.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -16,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, list_array, map_batches, map_partitions, sliced, whole_text
-from tripmart.llm.tokenizing import ID_TYPE, chunk_encoder, ship_tokenizer
-from tripmart.llm.words import ranges, strings_between, utf8_bytes
+from tripmart.llm.tasks import Columns, list_array, map_batches, map_partitions, objects, sliced, whole_text
+from tripmart.llm.tokenizing import chunk_encoder, ship_tokenizer
+from tripmart.llm.words import strings_between
 from tripmart.session import materialize
 
 SEQUENCE_LENGTH = 2048
 
+# Token ids hardly compress, and never repeat as whole documents.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def _binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return strings_between(ids, bounds * ID_TYPE.itemsize).view(pa.large_binary())
+
+def piece_ids(ids: bytes, length: int) -> np.ndarray:
+    """The ``length`` token ids in a piece's bytes."""
+    return np.frombuffer(ids, f"<u{len(ids) // length}")
 
 
 def _encoded(docs: DataFrame, end_id: int, tokenizer_file: str | None) -> DataFrame:
@@ -41,13 +46,14 @@ def _encoded(docs: DataFrame, end_id: int, tokenizer_file: str | None) -> DataFr
                 "partition": batch["partition"],
                 "before": before + bounds[:-1],
                 "doc_tokens": np.diff(bounds),
-                "ids": _binaries(ids, bounds),
+                "ids": strings_between(ids, bounds * ids.itemsize).view(pa.large_binary()),
             }
             before += len(ids)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.spark_partition_id().alias("partition"), whole_text().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    rows = rows.withColumn("partition", F.spark_partition_id())
     schema = "doc_id long, partition int, before long, doc_tokens long, ids binary"
-    return materialize(map_partitions(rows, encode, schema), "tokens")
+    return materialize(map_partitions(rows, encode, schema), "tokens", options=_PLAIN_PARQUET)
 
 
 def pack_documents(
@@ -56,7 +62,8 @@ def pack_documents(
     """Cut ``docs`` (``doc_id``, ``text``), each followed by ``end_id``, into sequences of ``length`` tokens.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,
-    ``sequence_id``, ``offset`` (in the sequence) and ``ids``, as little-endian unsigned 32-bit numbers.
+    ``sequence_id``, ``offset`` (in the sequence) and ``ids``. These are little-endian unsigned numbers of two bytes,
+    or of four if the vocabulary needs them; :func:`piece_ids` reads either.
 
     Documents follow one another as they lie in the input's partitions; shuffle first for another order. A null or
     empty text is just ``end_id``. Every row is packed, whether or not its id is null or repeated.
@@ -65,29 +72,34 @@ def pack_documents(
         raise ValueError("length must be positive.")
     encoded = _encoded(docs, end_id, tokenizer_file)
     totals = dict(sorted(encoded.groupBy("partition").agg(F.sum("doc_tokens")).collect()))
-    bases = np.zeros(max(totals, default=0) + 1, np.int64)
-    bases[list(totals)] = list(accumulate(totals.values(), initial=0))[:-1]
-    shipped = docs.sparkSession.sparkContext.broadcast(bases)
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        begins = shipped.value[batch["partition"].to_numpy()] + batch["before"].to_numpy()
-        ends = begins + batch["doc_tokens"].to_numpy()
-        pieces = (ends - 1) // length - begins // length + 1
-        rows, sequences = np.repeat(np.arange(len(batch)), pieces), ranges(begins // length, pieces)
-        firsts = np.maximum(begins[rows], sequences * length)
-        lengths = np.minimum(ends[rows], (sequences + 1) * length) - firsts
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": firsts - begins[rows],
-            "length": lengths,
-            "doc_tokens": batch["doc_tokens"].take(rows),
-            "sequence_id": sequences,
-            "offset": firsts - sequences * length,
-            "ids": _binaries(utf8_bytes(batch["ids"])[0], np.concatenate([[0], np.cumsum(lengths)])),
-        }
+    bases = {"partition": list(totals), "base": list(accumulate(totals.values(), initial=0))[:-1]}
+    bases = docs.sparkSession.createDataFrame(pa.table(bases, pa.schema(dict.fromkeys(bases, pa.int64()))))
+    placed = encoded.join(F.broadcast(bases), "partition").selectExpr("*", "base + before AS first")
+
+    start = f"greatest(window * {length} - first, 0)"
+    count = f"least((window + 1) * {length} - first, doc_tokens) - {start}"
+    width = "(length(own) div doc_tokens)"
+    piece = f"""struct(
+        {start} AS start, {count} AS length, window AS sequence_id, (first + {start}) % {length} AS offset,
+        substring(own, {start} * {width} + 1, ({count}) * {width}) AS ids
+    )"""
+    windows = f"sequence(first div {length}, (first + doc_tokens - 1) div {length})"
+    # Named by a lambda, the ids are fetched once per document rather than once per piece.
+    pieces = f"inline(transform(array(ids), own -> transform({windows}, window -> {piece}))[0])"
+    cut = placed.selectExpr("doc_id", "doc_tokens", pieces)
+    return cut.select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The boundary records of ``pieces``, with ``ids_crc32`` over their ids as 32-bit numbers in place of the ids."""
+    names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+    def check(batch: pa.RecordBatch) -> Columns:
+        ids = map(piece_ids, objects(batch["ids"]), batch["length"].to_pylist())
+        checksums = [zlib.crc32(each.astype("<u4")) for each in ids]
+        return {name: checksums if name == "ids_crc32" else batch[name] for name in names}
 
-    schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return map_batches(encoded, cut, schema)
+    return map_batches(pieces, check, ", ".join(f"{name} long" for name in names))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -96,24 +108,27 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LE
     ``boundaries`` are where the pieces start and where the last ends. A short sequence is padded to ``length``,
     unless its own length is a power of two.
     """
-    grouped = pieces.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
-    joined = grouped.selectExpr(
-        "sequence_id", "pieces.doc_id AS doc_ids", "pieces.offset AS starts", "pieces.ids AS ids"
+    ordered = F.expr("sort_array(collect_list(struct(offset, length, doc_id, ids))) AS pieces")
+    sequences = pieces.groupBy("sequence_id").agg(ordered)
+    sequences = sequences.selectExpr(
+        "sequence_id",
+        "pieces.doc_id AS doc_ids",
+        "array_prepend(transform(pieces, piece -> piece.offset + piece.length), 0L) AS boundaries",
+        "pieces.ids AS ids",
     )
 
     def pad(batch: pa.RecordBatch) -> Columns:
-        data, bounds = utf8_bytes(batch["ids"].flatten())
-        counts = batch["ids"].value_lengths().to_numpy()
-        filled = np.diff(bounds[np.concatenate([[0], np.cumsum(counts)])]) // ID_TYPE.itemsize
-        padded = np.where(filled & (filled - 1), length, filled)
-        ids = np.full(padded.sum(), pad_id, np.int32)
-        ids[np.repeat(np.tile([True, False], len(batch)), np.column_stack([filled, padded - filled]).ravel())] = data.view(ID_TYPE)
-        boundaries = np.insert(batch["starts"].flatten().to_numpy(), np.cumsum(counts), filled)
+        padded = []
+        for parts, (*_, filled) in zip(objects(batch["ids"]), objects(batch["boundaries"])):
+            missing = length - filled if filled & (filled - 1) else 0
+            ids = piece_ids(b"".join(parts), filled).astype(np.int32)
+            padded.append(np.pad(ids, (0, missing), constant_values=pad_id))
         return {
             "sequence_id": batch["sequence_id"],
-            "input_ids": list_array(ids, padded),
+            "input_ids": list_array(np.concatenate(padded), list(map(len, padded))),
             "doc_ids": batch["doc_ids"],
-            "boundaries": list_array(boundaries, counts + 1),
+            "boundaries": batch["boundaries"],
         }
 
-    return map_batches(joined, pad, "sequence_id long, input_ids array<int>, doc_ids array<long>, boundaries array<long>")
+    schema = "sequence_id long, input_ids array<int>, doc_ids array<long>, boundaries array<long>"
+    return map_batches(sequences, pad, schema)

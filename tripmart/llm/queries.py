@@ -11,7 +11,7 @@ from tripmart.llm.decontamination import flag_contaminated
 from tripmart.llm.jaccard import Similarity, similarity_classes
 from tripmart.llm.language import fit_language_identifier
 from tripmart.llm.neighbours import NeighbourIndex
-from tripmart.llm.packing import pack_documents
+from tripmart.llm.packing import pack_documents, with_checksums
 from tripmart.llm.sharding import assign_shards, copy_links
 from tripmart.llm.surrogates import replace_personal_data
 from tripmart.llm.toxicity import fit_toxicity_model
@@ -63,19 +63,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, by models that have not seen the held-out ones."""
     docs = read_table(spark, data_dir, "documents")
     language = fit_language_identifier(docs.where(~is_held_out())).predict()
-    return docs.select("doc_id", is_held_out().alias("held_out"), language.alias("it")).select("doc_id", "held_out", "it.*")
-
-
-def pieces_with_checksums(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in packed sequences, with a checksum in place of their ids."""
-    return pack_documents(docs, END_OF_DOCUMENT_ID).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    predicted = docs.select("doc_id", is_held_out().alias("held_out"), language.alias("language"))
+    return predicted.select("doc_id", "held_out", "language.*")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return pieces_with_checksums(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    return with_checksums(pack_documents(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT_ID))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

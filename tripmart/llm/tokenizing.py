@@ -21,7 +21,6 @@ from tripmart.llm.tasks import objects
 from tripmart.llm.words import strings_between, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_CHUNKS = 600_000
 _REMEMBERED_CHUNK_CHARS = 64
@@ -29,16 +28,16 @@ _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 100
 _WORD = re.compile(r"[ \n]\w+")
 
-
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_SPACE_OR_NEWLINE = _byte_set(b" \n")
-# In UTF-8, all white space begins with a byte up to 0x20 or with one of these four.
-_MAY_BEGIN_SPACE = _byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
-_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
-_PUNCTUATION = _byte_set(string.punctuation.encode())
+# Kinds of byte: a cut lies between a kind of the low four bits and the matching one of the high four.
+# In UTF-8, all white space begins with a byte up to 0x20 or with one of four others.
+_GAP, _ALPHANUMERIC, _SURELY_NO_SPACE, _PUNCTUATION = 1, 2, 16, 32
+_KINDS = bytes(
+    _GAP * (byte in b" \n")
+    + _ALPHANUMERIC * bytes([byte]).isalnum()
+    + _SURELY_NO_SPACE * (byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3))
+    + _PUNCTUATION * (chr(byte) in string.punctuation)
+    for byte in range(256)
+)
 
 
 def ship_tokenizer(spark: SparkSession, tokenizer_file: str | None) -> Broadcast[str]:
@@ -78,6 +77,7 @@ class ChunkEncoder:
             and all(re.search(r"[^\w\s]", token) for token in self._added)
         )
         vocabulary = self._tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[str, bytes] = {}
@@ -85,8 +85,10 @@ class ChunkEncoder:
     def _chunk_starts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         starts = np.zeros(len(data) + 1, bool)
         if self._cuts and len(data):
-            starts[:-2] = _SPACE_OR_NEWLINE[data[:-1]] & ~_MAY_BEGIN_SPACE[data[1:]]
-            starts[1:-1] |= _ALPHANUMERIC[data[:-1]] & _PUNCTUATION[data[1:]]
+            kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+            pairs = kinds[:-1] & (kinds[1:] // 16)
+            starts[:-2] = pairs == _GAP
+            starts[1:-1] |= pairs == _ALPHANUMERIC
             starts[bounds[bounds > 0] - 1] = False
             for token in self._added:
                 for row in np.flatnonzero(pc.match_substring(texts, token)):
@@ -96,7 +98,7 @@ class ChunkEncoder:
 
     def _encode_apart(self, texts: list[str]) -> list[bytes]:
         return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
+            np.array(encoding.ids, self.id_type).tobytes()
             for first in range(0, len(texts), _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], False, False)
         ]
@@ -105,8 +107,9 @@ class ChunkEncoder:
         """Chunks that begin at a cut stay apart when joined, which saves the tokenizer's cost per call."""
         lines = ["".join(words[first : first + _WORDS_PER_TEXT]) for first in range(0, len(words), _WORDS_PER_TEXT)]
         joined = b"".join(self._encode_apart(lines))
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(joined, ID_TYPE)])
-        ends = (np.searchsorted(token_ends, np.cumsum([len(word.encode()) for word in words])) + 1) * ID_TYPE.itemsize
+        token_ends = np.cumsum(self._token_bytes[np.frombuffer(joined, self.id_type)])
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        ends = (np.searchsorted(token_ends, word_ends) + 1) * self.id_type.itemsize
         return [joined[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
     def _ids_of(self, chunks: np.ndarray) -> list[bytes]:
@@ -114,13 +117,16 @@ class ChunkEncoder:
             # Frequent words were met first, so the newer ones are forgotten.
             self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
         ids = list(map(self._known.get, chunks))
-        missing = chunks[[known is None for known in ids]]
+        places = [place for place, known in enumerate(ids) if known is None]
+        missing = chunks[places].tolist()
         words = [chunk for chunk in missing if self._cuts and _WORD.fullmatch(chunk)]
         new = dict(zip(words, self._encode_words(words)))
         others = [chunk for chunk in missing if chunk not in new]
         new.update(zip(others, self._encode_apart(others)))
         self._known.update(item for item in new.items() if len(item[0]) <= _REMEMBERED_CHUNK_CHARS)
-        return [new[chunk] if known is None else known for chunk, known in zip(chunks, ids)]
+        for place, chunk in zip(places, missing):
+            ids[place] = new[chunk]
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
@@ -129,7 +135,7 @@ class ChunkEncoder:
         chunks = strings_between(data, starts).dictionary_encode()
         distinct = pa.array(self._ids_of(objects(chunks.dictionary)), pa.large_binary())
         ids, chunk_bounds = utf8_bytes(distinct.take(chunks.indices))
-        return ids.view(ID_TYPE), chunk_bounds[np.searchsorted(starts, bounds)] // ID_TYPE.itemsize
+        return ids.view(self.id_type), chunk_bounds[np.searchsorted(starts, bounds)] // self.id_type.itemsize
 
 
 @lru_cache(maxsize=1)

@@ -44,7 +44,7 @@ class _Level:
 
     @classmethod
     def build(cls, keys: DataFrame, count: int, rate: float, seed: int) -> _Level:
-        """Tasks set the bits; only the filter's own words reach the driver."""
+        """Tasks set the bits; only the filter's own words are collected."""
         hashes = math.ceil(-math.log2(rate))
         words = np.zeros(math.ceil(count * hashes / math.log(2) / 64), np.uint64)
         bits = 64 * len(words)

@@ -146,7 +146,7 @@ def _train_dictionaries(examples: DataFrame, entries: int) -> list[Dictionaries]
 
 
 def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> np.ndarray:
-    """Logistic weights for the distances. Spark bins those of all examples; the driver sees only the bins."""
+    """Logistic weights for the distances. Spark bins those of all examples; only the bins are collected."""
 
     def measure(batch: pa.RecordBatch) -> Columns:
         folds, toxic = np.divmod(batch["cell"].to_numpy(), 2)

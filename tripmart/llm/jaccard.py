@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, list_array, map_batches, map_texts, objects, text_key, unused_name
+from tripmart.llm.tasks import Columns, list_array, map_batches, map_texts, objects, text_key, unused_name, with_summary
 from tripmart.llm.words import look_up, ranges, spaced_words, window_hashes
 from tripmart.operators.graph import component_leaders
 from tripmart.operators.skew import Lookup
@@ -171,7 +171,7 @@ def _candidates(blocks: DataFrame, signatures: DataFrame, similarity: Similarity
         F.expr("count(*) AS texts"),
     )
     bitmaps = signatures.select("key", "bitmap").distinct()
-    members = blocks.join(grid.where("n_rows > 0 AND texts > 1"), _BLOCK).join(bitmaps, "key")
+    members = with_summary(blocks, grid.where("n_rows > 0 AND texts > 1"), _BLOCK).join(bitmaps, "key")
     own_row, own_column = "pmod(xxhash64(key), n_rows) AS r", "pmod(xxhash64(key), n_columns) AS c"
     as_row = f"transform(sequence(0, n_columns - 1), c -> struct({own_row}, c, true AS is_row))"
     as_column = f"transform(sequence(0, n_rows - 1), r -> struct(r, {own_column}, false AS is_row))"
@@ -239,7 +239,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signatures = _signatures(docs, similarity)
     blocks = _blocks(signatures, similarity)
     centres = blocks.groupBy(_BLOCK).agg(F.expr("min(struct(position, key)).key AS centre"), F.expr("count(*) AS n"))
-    blocks = materialize(blocks.join(centres.where("n > 1"), _BLOCK), "centred-blocks")
+    blocks = materialize(with_summary(blocks, centres.where("n > 1"), _BLOCK), "centred-blocks")
     first = _candidates(blocks.selectExpr("*", "key AS group", "key = centre AS probe"), signatures, similarity)
     links = _verified(first, docs, similarity).select("src", "dst")
     leaders = component_leaders(links).toDF("key", "leader")
@@ -248,7 +248,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     rest = rest.selectExpr(*_BLOCK, "key", "size", "position", "coalesce(leader, key) AS group")
     sizes = rest.groupBy(*_BLOCK, "group").count().groupBy(_BLOCK)
     largest = sizes.agg(F.expr("max(struct(count, group)).group AS largest"), F.expr("count(*) AS groups"))
-    unsettled = rest.join(largest.where("groups > 1"), _BLOCK).selectExpr("*", "group != largest AS probe")
+    unsettled = with_summary(rest, largest.where("groups > 1"), _BLOCK).selectExpr("*", "group != largest AS probe")
     second = _candidates(materialize(unsettled, "unsettled-blocks"), signatures, similarity)
     if not second.isEmpty() and not (more := _verified(second, docs, similarity).select("src", "dst")).isEmpty():
         leaders = component_leaders(links.union(more)).toDF("key", "leader")
@@ -264,7 +264,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     rows = _classes(docs, similarity)
     components = rows.groupBy("group").agg(F.expr("min(doc_id) AS smallest"), F.expr("count(*) AS members"))
-    return rows.join(components, "group", "left").selectExpr(
+    return with_summary(rows, components, "group", "left").selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(smallest, doc_id) AS component_id",
@@ -277,7 +277,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = _classes(docs, similarity).where("group IS NOT NULL")
     kept = "min(struct(doc_id IS NULL, doc_id, key))"
     groups = rows.groupBy("group").agg(F.expr(f"{kept} AS kept"), F.expr("count(*) AS members")).where("members > 1")
-    marked = rows.join(groups, "group").selectExpr("key", "key = kept.key AS keep", "kept.doc_id AS kept_id")
+    marked = with_summary(rows, groups, "group").selectExpr("key", "key = kept.key AS keep", "kept.doc_id AS kept_id")
     marked = materialize(marked.distinct(), "duplicates")
     key, kept_id = unused_name(docs, "key"), unused_name(docs, "kept_id")
     keyed = docs.withColumn(key, text_key())

@@ -18,7 +18,7 @@ def exact(points, target, own_id):
     return [(place, distances[place]) for place in order if place != own_id][:10]
 
 
-def test_recall_on_spread_clustered_and_repeated_vectors(spark):
+def test_a_narrow_beam_widens_until_spread_clustered_and_repeated_vectors_are_found(spark):
     chance = np.random.default_rng(1)
     spread, centre = chance.normal(size=(2000, 32)), chance.normal(size=32)
     cluster = centre + 1e-4 * chance.normal(size=(600, 32))
@@ -26,7 +26,7 @@ def test_recall_on_spread_clustered_and_repeated_vectors(spark):
     strangers = chance.normal(size=(30, 32)).astype(np.float32)
     vectors = table(spark, points)
     queries = vectors.where("vec_id % 100 = 0").union(table(spark, strangers, 10_000))
-    found = NeighbourIndex.build(vectors).search(queries).collect()
+    found = NeighbourIndex.build(vectors).search(queries, beam=11).collect()
     for targets in ({place: points[place] for place in range(0, 3000, 100)}, dict(enumerate(strangers, 10_000))):
         truth = {(own, place): score for own, target in targets.items() for place, score in exact(points, target, own)}
         hits = [row for row in found if (row.query_id, row.vec_id) in truth]

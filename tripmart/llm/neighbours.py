@@ -5,13 +5,16 @@ together its neighbours and some of the nodes that list it, and all of these com
 neighbour is likely a neighbour. Joins route the vectors to blocks of such meetings, and numpy compares them.
 
 *Searching.* Each query keeps a beam of the nearest nodes seen. One join per step follows the edges of those not
-yet expanded, until no beam improves. Neither the vectors nor the graph ever reach the driver.
+yet expanded, until no beam improves. How wide a beam must be depends on the data, so recall is measured by exact
+search for a few of the queries, and the beams are widened until it suffices. Neither the indexed vectors nor the
+graph are ever collected.
 
 See Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures", 2011.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -24,9 +27,13 @@ from tripmart.llm.tasks import Columns, list_array, map_batches, map_groups, wit
 from tripmart.operators.skew import fits_broadcast
 from tripmart.session import materialize
 
+logger = logging.getLogger(__name__)
+
 DEGREE = 24
-BEAM = 64
 MAX_ROUNDS = 4
+BEAM = 256
+MIN_RECALL = 0.93
+RECALL_PROBES = 100
 
 _TABLES = 8
 _BUCKET_NODES = 192
@@ -205,12 +212,30 @@ class NeighbourIndex:
         entries = _top(buckets, ["bucket"], [F.xxhash64("id")], _ENTRY_NODES).selectExpr("bucket", "id AS node")
         return cls(dimension, rows, nodes, materialize(graph, "graph"), entries, planes)
 
-    def search(self, queries: DataFrame, k: int = 10, beam: int = BEAM) -> DataFrame:
+    def _nearest_nodes(self, queries: DataFrame, k: int) -> DataFrame:
+        """By exact search, the ``k`` nearest nodes other than their own for ``RECALL_PROBES`` of the queries."""
+        probes = queries.orderBy(F.xxhash64("id"), "id").limit(RECALL_PROBES).collect()
+
+        def nearest(batch: pa.RecordBatch) -> Columns:
+            points, nodes = _matrix(batch["embedding"]), batch["node"].to_numpy()
+            scores = np.array([np.linalg.norm(points - target, axis=1) for _, target in probes]).reshape(-1, len(batch))
+            best = np.argsort(scores, axis=1, kind="stable")[:, : k + 1]
+            return {
+                "query_id": np.repeat(np.array([probe.id for probe in probes], np.int64), best.shape[1]),
+                "node": nodes[best].ravel(),
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+
+        found = map_batches(self.nodes, nearest, "query_id long, node long, score double").where("score > 0")
+        return materialize(_top(found, ["query_id"], ["score", "node"], k).select("query_id", "node"), "probes")
+
+    def search(self, queries: DataFrame, k: int = 10, beam: int = BEAM, min_recall: float = MIN_RECALL) -> DataFrame:
         """The ``k`` nearest rows found for ``queries`` (``vec_id``, ``embedding``), other than a query's own id.
 
         Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the Euclidean
         distance in double precision. A search starts in the query's buckets, and at its own node if it has one.
-        Queries take part under the same conditions as indexed rows.
+        ``beam`` doubles until the probes reach ``min_recall`` or no beam is full. Queries take part under the same
+        conditions as indexed rows.
         """
         beam = max(beam, k + 1)
         queries = _usable(queries).where(F.size("embedding") == self.dimension).toDF("id", "embedding")
@@ -226,17 +251,25 @@ class NeighbourIndex:
             pairs = visits.join(self.nodes, "node").join(targets, "query_id")
             return map_batches(pairs, measure, "query_id long, node long, score double").withColumn("open", F.lit(True))
 
-        def best(found: DataFrame) -> DataFrame:
+        def best(found: DataFrame, width: int) -> DataFrame:
             merged = found.repartition("query_id").groupBy("query_id", "node")
             merged = merged.agg(F.min("score").alias("score"), F.bool_and("open").alias("open"))
-            return materialize(_top(merged, ["query_id"], ["score", "node"], beam).drop("rank"), "beams")
+            return materialize(_top(merged, ["query_id"], ["score", "node"], width).drop("rank"), "beams")
 
         nearby = self.planes.buckets(queries).join(self.entries, "bucket").select("id", "node")
         own = queries.join(self.nodes, "embedding").select("id", "node")
-        beams = best(scored(nearby.union(own).toDF("query_id", "node")))
-        while not (frontier := beams.where("open")).isEmpty():
-            visits = frontier.join(self.graph, "node").selectExpr("query_id", "explode(others) AS node").distinct()
-            beams = best(scored(visits).union(beams.withColumn("open", F.lit(False))))
+        beams = best(scored(nearby.union(own).toDF("query_id", "node")), beam)
+        truth = self._nearest_nodes(queries, k)
+        while True:
+            while not (frontier := beams.where("open")).isEmpty():
+                visits = frontier.join(self.graph, "node").selectExpr("query_id", "explode(others) AS node").distinct()
+                beams = best(scored(visits).union(beams.withColumn("open", F.lit(False))), beam)
+            checked = truth.join(beams, truth.columns, "left")
+            recall = checked.selectExpr("coalesce(avg(int(score IS NOT NULL)), 1)").first()[0]
+            logger.info("Recall with a beam of %d: %.3f", beam, recall)
+            if recall >= min_recall or beams.groupBy("query_id").count().where(f"count = {beam}").isEmpty():
+                break
+            beams, beam = beams.withColumn("open", F.lit(True)), 2 * beam
 
         members = _top(self.rows, ["node"], ["vec_id"], k + 1).drop("rank")
         found = beams.join(members, "node").where("vec_id != query_id")

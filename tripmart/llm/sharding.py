@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import text_key, unused_name
+from tripmart.llm.tasks import text_key, unused_name, with_summary
 from tripmart.operators.skew import fits_broadcast
 from tripmart.session import materialize
 
@@ -165,7 +165,7 @@ def copy_links(docs: DataFrame) -> DataFrame:
     """A link from each document to the first with the same text, null counting as empty."""
     keyed = materialize(docs.select(F.col("doc_id").alias("src"), text_key().alias("key")), "text-keys")
     firsts = keyed.groupBy("key").agg(F.expr("min(src) AS dst"), F.expr("count(*) AS copies")).where("copies > 1")
-    return keyed.join(firsts, "key").where("src != dst").select("src", "dst")
+    return with_summary(keyed, firsts, "key").where("src != dst").select("src", "dst")
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
@@ -175,5 +175,5 @@ def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     """
     shard = unused_name(docs, "shard")
     places = placement.groupBy("doc_id").agg(F.min("shard").alias(shard))
-    placed = docs.join(places, "doc_id", "left").fillna(0, shard)
+    placed = with_summary(docs, places, "doc_id", "left").fillna(0, shard)
     placed.hint("rebalance", shard).write.partitionBy(shard).parquet(folder)

@@ -90,10 +90,11 @@ def test_a_table_that_the_catalog_manages_is_never_dropped(spark, warehouse):
 
 
 def test_odd_table_names_stay_apart_and_inside_the_root(spark, warehouse):
-    names = ["raw.a b", "raw.a-b", "raw.", "raw...", "raw._x"]
+    names = ["raw.a b", "raw.a-b", "raw.", "raw...", "raw._x", "raw." + "я" * 120]
     for number, name in enumerate(names):
         warehouse.replace(name, spark.range(number))
-    assert [spark.table(warehouse.catalog_name(name)).count() for name in names] == [0, 1, 2, 3, 4]
+    assert [spark.table(warehouse.catalog_name(name)).count() for name in names] == [0, 1, 2, 3, 4, 5]
+    assert warehouse.tables() == sorted(names)
     assert len(list(Path(warehouse.root.removeprefix("file:"), "raw").iterdir())) == len(names)
 
 

@@ -77,7 +77,7 @@ def schema_of_counts(counts: DataFrame) -> FileSchema:
 
 
 class SchemaProfile:
-    """The counts for all files of a line table, from one pass. Only one file's reach the driver at a time.
+    """The counts for all files of a line table, from one pass. They are collected for one file at a time.
 
     With ``declared``, the files are read as sources with a declared schema are: objects stay whole, and NaN is no JSON.
     """

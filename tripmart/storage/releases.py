@@ -7,12 +7,13 @@ there, which makes a release that was stopped halfway invisible.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import threading
 import uuid
 from collections.abc import Mapping
 from typing import Any
-from urllib.parse import quote, unquote
 
 from tripmart.storage.files import Folder
 
@@ -29,7 +30,9 @@ class Releases:
 
     def names(self) -> list[str]:
         """The names that have a released value, sorted."""
-        return sorted(name for name in map(unquote, self._folder.names(_NOTES)) if self.latest(name) is not None)
+        firsts = (f"{_NOTES}/{folder}/{1:012d}.json" for folder in self._folder.names(_NOTES))
+        noted = (json.loads(self._folder.read_note(first))["name"] for first in firsts if self._folder.exists(first))
+        return sorted(name for name in noted if self.latest(name) is not None)
 
     def latest(self, name: str) -> Any:
         """The last released value of ``name``, or None."""
@@ -46,7 +49,7 @@ class Releases:
         release = uuid.uuid4().hex
         with self._lock:
             for name, value in values.items():
-                note = json.dumps({"release": release, "value": value})
+                note = json.dumps({"name": name, "release": release, "value": value})
                 if not self._folder.create_note(self._note(name, self._last_number(name) + 1), note):
                     raise RuntimeError(f"Another job is writing {name}.")
             self._folder.create_file(f"{_COMPLETE}/{release}", b"")
@@ -64,4 +67,5 @@ class Releases:
 
     @staticmethod
     def _note(name: str, number: int) -> str:
-        return f"{_NOTES}/{quote(name, safe='')}/{number:012d}.json"
+        readable, digest = re.sub(r"[^a-z0-9]+", "_", name)[:60], hashlib.sha256(name.encode()).hexdigest()[:16]
+        return f"{_NOTES}/{readable}-{digest}/{number:012d}.json"

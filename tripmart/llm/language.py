@@ -20,8 +20,18 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, list_array, map_texts, objects, text_function, unused_name, whole_text
+from tripmart.llm.tasks import (
+    Columns,
+    list_array,
+    map_texts,
+    objects,
+    text_function,
+    unused_name,
+    whole_text,
+    with_summary,
+)
 from tripmart.llm.words import look_up, plain_words, ranges, window_hashes
+from tripmart.session import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -166,7 +176,8 @@ def _count_ngrams(examples: DataFrame, order: int, max_ngrams: int) -> pa.Table:
 
     counted = map_texts(examples, count, "lang string, gram string, total long, fitted long")
     counts = counted.groupBy("lang", "gram").agg(F.expr("sum(total) AS total"), F.expr("sum(fitted) AS fitted"))
-    shares = counts.join(counts.groupBy("lang").agg(F.expr("sum(total) AS chars")), "lang")
+    counts = materialize(counts, "ngrams")
+    shares = with_summary(counts, counts.groupBy("lang").agg(F.expr("sum(total) AS chars")), "lang")
     return shares.orderBy(F.expr("total / chars").desc(), "lang", "gram").limit(max_ngrams).drop("chars").toArrow()
 
 

@@ -30,20 +30,37 @@ TITLES = {
     "male": "Herr Herrn Monsieur Mr Señor Sr",
     "": "Dr Dra Prof",
 }
+# Phrases with which people give their own name.
+INTRODUCTIONS = ("my name is", "je m'appelle", "ich heiße", "mein Name ist", "me llamo", "меня зовут", "με λένε")
+# Words for a street: after its name, joined to its name, and before its name; and the small words inside such names.
+STREET_AFTER = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Square|Street|St|Terrace"
+STREET_JOINED = "allee|gasse|platz|straße|strasse|weg"
+STREET_BEFORE = "[Aa]llée|[Aa]venida|[Aa]venue|[Bb]oulevard|[Cc]alle|[Cc]hemin|[Pp]aseo|[Pp]laza|[Rr]ue"
+STREET_PARTICLES = "de|del|des|du|la|las|los"
 
 _GENDER_OF_NAME = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
+_INTRODUCTIONS = [spelling for phrase in INTRODUCTIONS for spelling in (phrase, phrase[0].upper() + phrase[1:])]
 _SECRET_WORDS = "api[_-]?key|access[_-]?key|secret|token|password|passwd"
 _NAME = r"\p{Lu}\p{Ll}+(?:[-']?\p{Lu}\p{Ll}+)?"
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>\L<titles>)\.? (?P<name>{_NAME})(?: (?P<name>{_NAME})){{0,2}}"
+    rf"\b(?:(?:(?P<title>\L<titles>)\.?|(?P<introduction>\L<introductions>)) (?!\L<titles>\b)"
+    rf"(?P<name>{_NAME})(?: (?P<name>{_NAME})){{0,2}}"
     rf"|(?P<name>\L<given>)(?: (?P<name>{_NAME})){{1,2}})\b",
     titles=_GENDER_OF_TITLE,
+    introductions=_INTRODUCTIONS,
     given=_GENDER_OF_NAME,
 )
 # One fast scan for each family of patterns spares most texts the exact ones.
 _MAY_HOLD_SECRET = rf"(?i:{_SECRET_WORDS})|AKIA|gh[pousr]_|sk-|xox[abp]-"
-_MAY_HOLD_NAME = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *_GENDER_OF_NAME])})\.? \p{{Lu}}"
+_MAY_HOLD_NAME = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *_INTRODUCTIONS, *_GENDER_OF_NAME])})\.? \p{{Lu}}"
+_HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
+_STREET_NAME = "[A-ZÀ-Þ][a-zß-ÿ]{2,30}(?:[ -][A-ZÀ-Þ][a-zß-ÿ]{2,30}){0,2}"
+_NAMED_STREET = f"(?:{STREET_BEFORE})(?: (?:{STREET_PARTICLES})){{0,2}} {_STREET_NAME}"
+_ADDRESS = (
+    f"{_HOUSE} {_STREET_NAME} (?:{STREET_AFTER})|{_HOUSE},? {_NAMED_STREET}|{_NAMED_STREET},? {_HOUSE}"
+    f"|[A-ZÀ-Þ][a-zß-ÿ]{{2,30}}(?:{STREET_JOINED}) {_HOUSE}"
+)
 
 
 class Mention(NamedTuple):
@@ -121,15 +138,16 @@ _PATTERNS = (
         r"(?<![\w+])(\+[0-9]{1,3}(?:[ .-]?\([0-9]{1,4}\))?(?:[ .-]?[0-9]){6,12})(?!\w)",
         lambda text: 8 <= len(alphanumerics(text)) <= 15,
     ),
+    _pattern("address", _ADDRESS, rf"(?<![\w.-])({_ADDRESS})(?!\w|[.:-][0-9])"),
 )
 
 
 def _names(text: str) -> list[Mention]:
-    """Full or titled names, word by word, and every other mention of these words in the text."""
+    """Full, titled or introduced names, word by word, and every other mention of these words in the text."""
     roles: dict[str, tuple[str, str]] = {}
     for person in _PERSON.finditer(text):
         *given, surname = person.captures("name")
-        if not given and surname in _GENDER_OF_NAME:
+        if not given and (surname in _GENDER_OF_NAME or person["introduction"]):
             given, surname = [surname], ""
         gender = _GENDER_OF_NAME.get(given[0] if given else "") or _GENDER_OF_TITLE.get(person["title"], "")
         for name in given:

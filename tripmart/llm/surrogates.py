@@ -22,7 +22,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.entities import GIVEN_NAMES, Mention, alphanumerics, find_mentions, iban_remainder, luhn_sum
+from tripmart.llm.entities import (
+    GIVEN_NAMES,
+    STREET_AFTER,
+    STREET_BEFORE,
+    STREET_JOINED,
+    STREET_PARTICLES,
+    Mention,
+    alphanumerics,
+    find_mentions,
+    iban_remainder,
+    luhn_sum,
+)
 from tripmart.llm.tasks import Columns, map_batches, map_texts, objects, text_function, text_key, unused_name
 from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
@@ -44,6 +55,9 @@ _SURNAME_ENDINGS = {
     "GREEK": {"female": "πούλου", "male": "πουλος"},
 }
 _FEMALE_SURNAME = re.compile("(ва|на|ая|ου|ού|η|ή|α)$")
+_STREET_WORD = re.compile(rf"(\b(?:{STREET_AFTER}|{STREET_BEFORE}|{STREET_PARTICLES})\b|(?:{STREET_JOINED})\b)", re.I)
+# What the marks in the mask of an address stand for: a digit, a consonant and a vowel.
+_ADDRESS_MARKS = dict(zip("#~*", ("123456789", *_SOUNDS["LATIN"])))
 _HEX = "0123456789abcdef"
 _NUMBERS = ("card", "iban", "phone", "ssn")
 # After so many collisions the format is taken to be crowded, and the surrogate grows by a character or syllable.
@@ -75,6 +89,15 @@ def _masked(text: str) -> str:
     return "".join(_alphabet(character)[0] for character in text)
 
 
+def _address_mask(address: str) -> str:
+    """Marks for the house number and for a name that can be spoken, around the words that make it a street."""
+    parts = _STREET_WORD.split(address)
+    if not any(map(str.isalpha, "".join(parts[::2]))):
+        parts = [address]
+    parts[::2] = (re.sub(r"[^\W\d]+", lambda word: ("~*" * len(word[0]))[: len(word[0])], part) for part in parts[::2])
+    return re.sub("[0-9]", "#", "".join(parts))
+
+
 def _identify(written: str, mention: Mention) -> tuple[str, Shape]:
     """The value in the one spelling that all its mentions share, and its shape."""
     kind = mention.kind
@@ -86,6 +109,8 @@ def _identify(written: str, mention: Mention) -> tuple[str, Shape]:
         if kind == "surname" and script != "LATIN":
             return value, Shape(kind, script, end="female" if _FEMALE_SURNAME.search(value) else "male")
         return value, Shape(kind, script, end=mention.gender)
+    if kind == "address":
+        return value, Shape(kind, mask=_address_mask(value))
     if kind == "email":
         name, dot, top_level = value.rpartition(".")
         return value, Shape(kind, mask=_masked(name), end=dot + top_level)
@@ -111,6 +136,9 @@ def _draw(shape: Shape, entity: str, attempt: int) -> str:
             return chance.choice(GIVEN_NAMES[script, gender].split()).lower()
         ending = (_GIVEN_ENDINGS if shape.kind == "given_name" else _SURNAME_ENDINGS)[script][gender]
         return "".join(map(chance.choice, _SOUNDS[script] * (2 + extra))) + ending
+    if shape.kind == "address":
+        mask = shape.mask.replace("#", "#" * (1 + extra), 1)
+        return "".join(chance.choice(_ADDRESS_MARKS.get(mark, mark)) for mark in mask)
     if shape.kind == "ipv4":
         widths = (3 if extra else len(octet) for octet in shape.mask.split("."))
         octets = (chance.randint(10 ** (width - 1), min(10**width - 1, 254)) for width in widths)
@@ -135,6 +163,9 @@ def _written_like(written: str, kind: str, surrogate: str) -> str:
         return written[:fixed] + poured + "".join(rest)
     if kind == "secret":
         return surrogate
+    if kind == "address":
+        words = zip(re.split("([ -])", written), re.split("([ -])", surrogate))
+        return "".join(new.upper() if old.isupper() else new.title() if old.istitle() else new for old, new in words)
     if written.isupper():
         return surrogate.upper()
     if kind in ("given_name", "surname"):
@@ -197,10 +228,10 @@ def _redraws(mentioned: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None) -> DataFrame:
     """``docs`` with all their columns, and surrogates in ``text``. Keep ``key`` secret.
 
-    Replaced are e-mail and IP addresses, phone, card, IBAN and social security numbers, credentials, and names that
-    follow a title or begin with a known given name. All other characters, and null texts, stay as they are. If
-    ``spans`` names a column, it gets the ``kind``, ``start`` and ``end`` of the surrogates, in code points of the new
-    text. Ids play no part, so null and repeated ones do no harm.
+    Replaced are e-mail, IP and street addresses, phone, card, IBAN and social security numbers, credentials, and names
+    that follow a title or an introduction or begin with a known given name. All other characters, and null texts, stay
+    as they are. If ``spans`` names a column, it gets the ``kind``, ``start`` and ``end`` of the surrogates, in code
+    points of the new text. Ids play no part, so null and repeated ones do no harm.
     """
     mentioned = _mentioned(docs, key)
     attempts = F.expr("to_json(map_from_entries(sort_array(collect_set(struct(entity, attempt))))) AS attempts")

@@ -11,6 +11,7 @@ from tests import hostile_tables
 from tests.support import Stopped, assert_matches_sql, duckdb_over, record, rows_of, settings, write_file
 from tripmart import cli, expected_sql
 from tripmart.models.views import SUMMARY_TABLE
+from tripmart.plans.latest_versions import BOOKING_VERSIONS, latest_bookings
 from tripmart.sources.tables import read_table
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import jobs
@@ -19,7 +20,7 @@ from tripmart.streaming.feed import stream_landing_folder, stream_line_table
 JOBS = {
     "stream_ingest": (jobs.ingest, False, jobs.ARRIVED_BOOKINGS),
     "stream_dedup_bookings": (jobs.deduplicate, False, jobs.DISTINCT_BOOKINGS),
-    "stream_latest_booking": (jobs.keep_latest, False, jobs.LATEST_BOOKINGS),
+    "stream_latest_booking": (jobs.keep_latest, False, BOOKING_VERSIONS),
     "stream_hourly_bookings": (jobs.count_hourly, False, jobs.HOURLY_BOOKINGS),
     "stream_enriched_segments": (jobs.enrich_segments, True, jobs.ARRIVED_SEGMENTS),
     "stream_check_counts": (jobs.check_files, True, jobs.FILE_CHECKS),
@@ -67,7 +68,8 @@ def test_a_job_survives_stops_on_either_side_of_publishing(spark, warehouse, fol
     assert warehouse.current(result) == finished
 
     connection, sql = duckdb_over(folder), expected_sql.statement(name)
-    assert_matches_sql(warehouse.read(result).select(connection.sql(sql).columns), connection, sql)
+    stored = latest_bookings(warehouse) if result == BOOKING_VERSIONS else warehouse.read(result)
+    assert_matches_sql(stored.select(connection.sql(sql).columns), connection, sql)
 
 
 def test_json_files_are_followed_in_a_landing_folder(warehouse, tmp_path):

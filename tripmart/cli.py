@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.plans import load_json, refresh
+from tripmart.plans.latest_versions import BOOKING_VERSIONS, latest_bookings
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, REFUSED_UPLOADS, load_uploads
 from tripmart.plans.upsert import upsert_bookings
 from tripmart.reporting.publish import publish_reports
@@ -132,6 +133,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     warehouse.register()
     refresh.expose_published(warehouse)
+    if warehouse.current(BOOKING_VERSIONS):
+        latest_bookings(warehouse).createOrReplaceTempView("latest_bookings")
     spark.sql(options.statement).show(options.rows, truncate=False)
     return 0
 

@@ -1,8 +1,8 @@
 """The streaming jobs. Each takes a warehouse and a stream of booking lines, and returns the started query.
 
 None uses a watermark, which would make results depend on the order of arrival. What a job must remember lives
-in its own tables, partitioned by date, so a micro-batch reads and rewrites only the partitions it touches and
-no state grows in the executors' memory.
+in its own tables. A micro-batch appends to them, or rewrites only the days that it touches, and no state grows in
+the executors' memory.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.time_text import hour_of
 from tripmart.models.enriched import Countries
 from tripmart.models.staging import BOOKING_HEADER, SEGMENT_COLUMNS, explode_segments, segment_count
-from tripmart.models.versions import HAS_ID, newest_arrival
 from tripmart.operators.skew import Lookup
 from tripmart.plans.incremental_summary import draft_increment
+from tripmart.plans.latest_versions import draft_versions
 from tripmart.schemas import BOOKING_FIELDS
 from tripmart.session import cached
 from tripmart.sources.json_lines import IS_BAD, IS_RECORD, booking_records, parse_booking_lines
@@ -29,7 +29,6 @@ from tripmart.streaming.feed import start_job, with_line_numbers
 ARRIVED_BOOKINGS = "raw.arrived_bookings"
 BAD_LINES = "quarantine.arrived_bad_lines"
 DISTINCT_BOOKINGS = "raw.distinct_bookings"
-LATEST_BOOKINGS = "raw.latest_bookings"
 ARRIVED_SEGMENTS = "intermediate.arrived_segments"
 HOURLY_BOOKINGS = "marts.hourly_bookings"
 UNCOUNTED_RECORDS = "quarantine.uncounted_records"
@@ -84,18 +83,13 @@ def deduplicate(warehouse: Warehouse, lines: DataFrame, interval: str | None = N
 
 
 def keep_latest(warehouse: Warehouse, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep one row per booking id: the record that arrived last, with the number of the id's records.
+    """Keep each booking id's record that arrived last, with the number of the id's records.
 
-    Rows are stored by their day of arrival. Amendments mostly concern recent bookings, so old days stay as they are.
+    Read the result with :func:`tripmart.plans.latest_versions.latest_bookings`.
     """
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return newest_arrival(stored.unionByName(arrived)).selectExpr("*", _ARRIVAL_DATE_COLUMN)
-
     def draft_batch(batch: DataFrame) -> list[TableVersion]:
-        records = booking_records(with_line_numbers(batch)).where(HAS_ID)
-        changes = records.selectExpr("*", "1L AS n_records", _ARRIVAL_DATE_COLUMN)
-        return [draft_merge(warehouse, LATEST_BOOKINGS, changes, _ARRIVAL_DATE, combine, moving_key="UniqueId")]
+        return [draft_versions(warehouse, booking_records(with_line_numbers(batch)))]
 
     return start_job(warehouse, "keep_latest", lines, draft_batch, interval)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.models.views import SUMMARY_TABLE
+from tripmart.plans.latest_versions import latest_bookings
 from tripmart.schemas import BOOKING_FIELDS
 from tripmart.sources.tables import read_table
 from tripmart.storage.warehouse import Warehouse
@@ -33,7 +34,7 @@ def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each booking's current version as new and amended records arrive."""
-    latest = _catch_up(spark, data_dir, jobs.keep_latest).read(jobs.LATEST_BOOKINGS)
+    latest = latest_bookings(_catch_up(spark, data_dir, jobs.keep_latest))
     return latest.selectExpr(*BOOKING_FIELDS, "arrived_at", "n_records")
 
 

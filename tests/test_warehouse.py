@@ -144,3 +144,20 @@ def test_a_published_table_is_in_the_catalog_at_every_step_of_its_replacement(sp
     monkeypatch.setattr(spark, "sql", run_and_look)
     warehouse.replace("raw.t", spark.range(2).selectExpr("string(id) AS other"))
     assert seen == sorted(seen) and set(seen) == {1, 2}
+
+
+def test_temporary_tables_go_with_their_block_and_no_others(spark):
+    def is_stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent.exists()
+
+    before = session.materialize(spark.range(3), "before")
+    with pytest.raises(ZeroDivisionError), session.temporary_tables(spark):
+        outer = session.materialize(before, "outer")
+        with session.temporary_tables(spark):
+            inner = session.materialize(outer, "inner")
+            lasting = session.materialize(inner, "lasting", lasting=True)
+        assert is_stored(outer) and not is_stored(inner)
+        raise ZeroDivisionError
+    after = session.materialize(lasting, "after")
+    assert [is_stored(rows) for rows in (before, outer, lasting, after)] == [True, False, True, True]
+    assert rows_of(after) == rows_of(before)

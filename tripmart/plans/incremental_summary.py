@@ -16,7 +16,7 @@ from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_t
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
 from tripmart.schemas import BOOKING_FIELDS
-from tripmart.session import materialize
+from tripmart.session import materialize, temporary_tables
 from tripmart.sources.json_lines import booking_records
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
@@ -33,17 +33,18 @@ _DETAILS = f"struct({', '.join(name for name in _STORED_COLUMNS if name not in _
 
 def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countries) -> list[TableVersion]:
     """Draft the stored models with ``bookings`` added. Bookings that were added before change nothing."""
-    if warehouse.current(ENRICHED_SEGMENTS) is None:
-        first = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
-        addition = warehouse.draft(ENRICHED_SEGMENTS, first)
-        terms = _change_in_totals(warehouse.read(addition).selectExpr(*_COUNTED, "0L AS stored"))
-    else:
-        arrived = countries.add_journey(stage_segments(bookings))
-        compared = materialize(_compare(warehouse.read(ENRICHED_SEGMENTS), arrived, bookings), "increment")
-        unseen = compared.where("stored = 0").selectExpr(*_COUNTED, "details.*")
-        addition = warehouse.draft(ENRICHED_SEGMENTS, unseen.selectExpr(*_STORED_COLUMNS))
-        terms = _change_in_totals(compared).union(warehouse.read(COUNTRY_TOTALS))
-    totals = warehouse.draft(COUNTRY_TOTALS, add_up(terms))
+    with temporary_tables(warehouse.spark):
+        if warehouse.current(ENRICHED_SEGMENTS) is None:
+            first = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
+            addition = warehouse.draft(ENRICHED_SEGMENTS, first)
+            terms = _change_in_totals(warehouse.read(addition).selectExpr(*_COUNTED, "0L AS stored"))
+        else:
+            arrived = countries.add_journey(stage_segments(bookings))
+            compared = materialize(_compare(warehouse.read(ENRICHED_SEGMENTS), arrived, bookings), "increment")
+            unseen = compared.where("stored = 0").selectExpr(*_COUNTED, "details.*")
+            addition = warehouse.draft(ENRICHED_SEGMENTS, unseen.selectExpr(*_STORED_COLUMNS))
+            terms = _change_in_totals(compared).union(warehouse.read(COUNTRY_TOTALS))
+        totals = warehouse.draft(COUNTRY_TOTALS, add_up(terms))
     summary = warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(totals)))
     return [warehouse.added_to_current(addition), totals, summary]
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -63,10 +66,35 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread makes with :func:`materialize` during a block, when the block ends.
+
+    Whatever is needed afterwards must be stored before then, in a warehouse or with ``lasting=True``.
+    """
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), folders):
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(
-    rows: DataFrame, label: str, partition_by: str | None = None, options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    label: str,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+    lasting: bool = False,
 ) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later steps can prune columns and know the size."""
+    """Like :func:`checkpoint`, but as Parquet, so that later steps can prune columns and know the size.
+
+    Inside :func:`temporary_tables` the table is removed with the block, unless it is ``lasting``.
+    """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
+    if not lasting and (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -25,6 +25,7 @@ from tripmart.models.summary import summarize
 from tripmart.models.views import ENRICHED_TABLE, SUMMARY_TABLE
 from tripmart.operators import skew
 from tripmart.plans import incremental_summary, month_partitions, refresh, upsert
+from tripmart.plans.latest_versions import draft_versions
 from tripmart.plans.load_sources import RAW_BOOKINGS, RAW_UPLOADED_BOOKINGS
 from tripmart.reporting.catalog import CATALOG_TABLE
 from tripmart.reporting.publish import DASHBOARDS_TABLE
@@ -132,6 +133,15 @@ def test_uploads_and_merges_on_the_command_line(spark, warehouse, history, tmp_p
     assert rows_of(warehouse.read(RAW_BOOKINGS).select("UniqueId")) == {("a",): 1, ("b",): 1, ("c",): 1, ("new",): 1}
 
 
+def test_sql_on_the_command_line_sees_one_version_of_each_booking(spark, warehouse, capsys):
+    for day, records in enumerate(([record(str(number)) for number in range(20)], [record("0", "CDG-JFK")]), 1):
+        feed = feed_table(spark, feed_rows(f"{day}.json", datetime(2024, 4, day), records))
+        warehouse.publish(draft_versions(warehouse, booking_records(feed)))
+    statement = "SELECT concat(count(*), ' of ', max(Itinerary)) FROM latest_bookings WHERE UniqueId = '0'"
+    assert cli.main(["sql", statement, "--warehouse", warehouse.root, "--database", warehouse.database]) == 0
+    assert "1 of CDG-JFK" in capsys.readouterr().out
+
+
 def test_upsert_moves_amended_bookings_and_leaves_other_months(spark, warehouse, history, monkeypatch):
     warehouse.replace(RAW_BOOKINGS, history.union(history))
     lines = [record("a", "CDG-JFK"), record("a", "MAN-JFK"), record("new"), record(""), "oops"]

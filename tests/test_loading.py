@@ -140,6 +140,21 @@ def test_a_large_array_with_a_broken_frame_fails_like_a_small_one(warehouse, tmp
     assert all("JSON object" in outcome.reason for outcome in outcomes if outcome.status == "failed")
 
 
+def test_files_listed_by_spark_are_those_of_a_full_walk(spark, tmp_path):
+    names = ["a.json", "x y/100%+é.json", "_b.json", "_in/c.json", "_day=1/d.json", "day=2/e.json", "f.json/g.json"]
+    for name in [*names, "h.JSON", "i.json.tmp"]:
+        write_file(tmp_path / "in [1]/full" / name, [{"name": name}])
+        write_file(tmp_path / "in [1]/empty" / name, "")
+    bucket = Bucket(spark, str(tmp_path / "in [1]"))
+    found, walked = (
+        sorted((row.object_key, bytes(row.body)) for row in files.collect())
+        for files in (bucket.all_files(), bucket.files(bucket.objects()))
+    )
+    assert found == walked and len(found) == 2 * len(names)
+    (tmp_path / "bare").mkdir()
+    assert all(Bucket(spark, str(tmp_path / name)).all_files().isEmpty() for name in ("bare", "missing"))
+
+
 def test_many_small_files_are_read_from_a_folder(spark, warehouse, tmp_path):
     write_file(tmp_path / "in/a/one.json", json.dumps(record("1"), indent=1))
     write_file(tmp_path / "in/a/_two.json", [record("2"), record("3")])

@@ -65,8 +65,8 @@ def _load_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse, bucket = _warehouse(spark, options), Bucket(spark, options.root)
-    load_uploads(warehouse, bucket.files(bucket.objects()))
+    warehouse = _warehouse(spark, options)
+    load_uploads(warehouse, Bucket(spark, options.root).all_files())
     refused = warehouse.read(REFUSED_UPLOADS)
     refused.show(options.rows, truncate=False)
     return int(not refused.where("status != 'empty'").isEmpty())

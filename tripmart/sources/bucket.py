@@ -35,6 +35,8 @@ HEAD_LINES = 4096
 _PART_PREFIX = "part-"
 _PART_PATTERN = f"/{_PART_PREFIX}[^/]*$"
 _MARKER = "_SUCCESS"
+# Spark does read hidden names that hold an equals sign, and these must not count twice.
+_IS_VISIBLE = "NOT object_key RLIKE '(^|/)[_.]'"
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,14 @@ def _as_objects(files: Sequence[StoredFile]) -> list[BucketObject]:
     return [BucketObject(key, tuple(sorted(by_key[key]))) for key in sorted(by_key)]
 
 
+def _input_files(source: DataFrame) -> DataFrame:
+    """The URLs of the files that Spark has listed for ``source``, as ``value``, without fetching each into Python."""
+    spark = source.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(urls, strings).toDF(), spark)
+
+
 class Bucket:
     """The JSON objects under one root folder."""
 
@@ -141,12 +151,25 @@ class Bucket:
             escape_glob(self._root.path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}"
         )
         keyed = listed.selectExpr(f"{self._root.relative_path('_metadata.file_path')} AS object_key", "value AS line")
-        # Spark does read hidden names that hold an equals sign, and these must not count twice.
-        keyed = keyed.where("NOT object_key RLIKE '(^|/)[_.]'")
+        keyed = keyed.where(_IS_VISIBLE)
         if exports:
             keyed = keyed.where(~F.regexp_replace("object_key", _PART_PATTERN, "").isin(exports))
         return keyed.unionByName(self.lines(_as_objects(list({*hidden, *parts}))))
 
+    def all_files(self) -> DataFrame:
+        """Like :meth:`files` for every file that ends in ``.json``. Spark lists the ordinary ones itself."""
+        if not self._root.exists():
+            return self.files([])
+        reader = self._spark.read.format("binaryFile")
+        listed = reader.load(escape_glob(self._root.path), recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}")
+        read = listed.selectExpr(self._key_of_file([]), "content AS body")
+        # Spark lists empty files but gives no row for them. Their keys are those that are left over.
+        keys = _input_files(listed).selectExpr(f"{self._root.relative_path('value')} AS object_key")
+        empty = keys.where(f"endswith(object_key, '{JSON_SUFFIX}')").join(read, "object_key", "left_anti")
+        ordinary = read.unionByName(empty.selectExpr("*", "X'' AS body")).where(_IS_VISIBLE)
+        hidden = [file for file in self._root.hidden_files() if file.path.endswith(JSON_SUFFIX)]
+        return ordinary.unionByName(self.files(_as_objects(hidden)))
+
     def lines(self, objects: Sequence[BucketObject]) -> DataFrame:
         """The lines of ``objects`` as ``object_key`` and ``line``, in no particular order."""
         visible = [item for item in objects if not item.is_hidden]

@@ -52,7 +52,7 @@ _PERSON = regex.compile(
     given=_GENDER_OF_NAME,
 )
 # One fast scan for each family of patterns spares most texts the exact ones.
-_MAY_HOLD_SECRET = rf"(?i:{_SECRET_WORDS})|AKIA|gh[pousr]_|sk-|xox[abp]-"
+_MAY_HOLD_SECRET = rf"(?i:{_SECRET_WORDS})|AKIA|gh[pousr]_|sk-|xox[abp]-|Bearer |PRIVATE KEY-"
 _MAY_HOLD_NAME = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *_INTRODUCTIONS, *_GENDER_OF_NAME])})\.? \p{{Lu}}"
 _HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
 _STREET_NAME = "[A-ZÀ-Þ][a-zß-ÿ]{2,30}(?:[ -][A-ZÀ-Þ][a-zß-ÿ]{2,30}){0,2}"
@@ -103,10 +103,12 @@ def _pattern(kind: str, scan: str, exact: str, confirm: Callable[[str], bool] =
 
 # The first group of each is the value. Where matches overlap, the earlier pattern wins.
 _PATTERNS = (
+    _pattern("secret", _MAY_HOLD_SECRET, r"-BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,}+)-----END "),
     _pattern("email", "@", r"(?<![\w.%+-])\.*(\w[\w.%+-]*@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"),
     _pattern("secret", _MAY_HOLD_SECRET, rf"""(?i:{_SECRET_WORDS})\w{{0,20}}["']? ?[:=] ?["']([^\s"']{{6,}})["']"""),
     _pattern("secret", _MAY_HOLD_SECRET, rf"(?i:{_SECRET_WORDS})\w{{0,20}} ?[:=] ?((?=[\w+/-]*\d)[\w+/-]{{8,}})"),
     _pattern("secret", _MAY_HOLD_SECRET, r"\b(?:AKIA|gh[pousr]_|sk-|xox[abp]-)([A-Za-z0-9-]{16,})"),
+    _pattern("secret", _MAY_HOLD_SECRET, r"\bBearer ((?=[\w.+/-]*\d)[\w.+/-]{15,}\w)"),
     _pattern(
         "iban",
         r"[A-Z]{2}\d\d ?[A-Z0-9]{4}",
@@ -161,6 +163,15 @@ def _names(text: str) -> list[Mention]:
     return [Mention(*word.span(), *spellings[word[0]]) for word in words]
 
 
+def _repeated_secrets(text: str, found: list[Mention]) -> list[Mention]:
+    """Every mention of the credentials that were ``found`` by a label. Those without a digit may be plain words."""
+    secrets = {text[each.start : each.end] for each in found if each.kind == "secret"}
+    repeated = [secret for secret in secrets if any(map(str.isdigit, secret)) and text.count(secret) > 1]
+    if not repeated:
+        return []
+    return [Mention(*each.span(), "secret") for each in regex.finditer(r"(?<!\w)\L<all>(?!\w)", text, all=repeated)]
+
+
 def find_mentions(texts: pa.Array) -> dict[int, list[Mention]]:
     """For each text that has any, by its place in ``texts``: its mentions in order, none overlapping another."""
     wanted = {_MAY_HOLD_NAME, *(pattern.scan for pattern in _PATTERNS)}
@@ -175,6 +186,7 @@ def find_mentions(texts: pa.Array) -> dict[int, list[Mention]]:
             for match in pattern.exact.finditer(text)
             if pattern.confirm(match[1]) and alphanumerics(match[1])
         ]
+        candidates += _repeated_secrets(text, candidates)
         taken, mentions = np.zeros(len(text), bool), []
         for mention in candidates + (_names(text) if scans[_MAY_HOLD_NAME][row] else []):
             if not taken[mention.start : mention.end].any():

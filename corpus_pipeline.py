@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. All but the last return
-the columns of ``documents``. A stage's result is stored in the session's shared folder before the next begins.
+the columns of ``documents``. A stage's result is stored before the next begins.
+
+As a job, ``spark-submit corpus_pipeline.py <data folder> --warehouse <folder>`` keeps each stage's result as a
+table, and after a stop goes on with the first stage that is missing.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,11 @@ from tripmart.llm.language import fit_language_identifier
 from tripmart.llm.packing import pack_documents
 from tripmart.llm.queries import END_OF_DOCUMENT_ID, surrogate_key
 from tripmart.llm.surrogates import replace_personal_data
-from tripmart.session import materialize
+from tripmart.session import build_session, materialize, temporary_tables
 from tripmart.sources.tables import read_table
+from tripmart.storage.warehouse import Warehouse
+
+_JOB = "corpus_pipeline"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +69,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(warehouse: Warehouse, data_dir: str) -> dict[str, int]:
+    """Publish each stage's result as ``corpus.<stage>``, and return how many rows each has.
+
+    Stages that an earlier run on ``data_dir`` has published are not run again, so its tables must not change in
+    between. A warehouse that was begun with another folder is refused.
+    """
+    spark = warehouse.spark
+    if (begun_with := warehouse.progress(_JOB, data_dir)) != data_dir:
+        raise ValueError(f"{warehouse.root} holds the corpus of {begun_with}; choose another warehouse.")
+    docs, rows = read_table(spark, data_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = f"corpus.{name}"
+        if warehouse.current(table) is None:
+            with temporary_tables(spark):
+                warehouse.publish(warehouse.draft(table, stage(spark, docs, data_dir)), progress={_JOB: data_dir})
+        docs = warehouse.read(table)
+        rows[name] = docs.count()
+    return rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="a folder with the Parquet tables documents and benchmark")
+    parser.add_argument("--warehouse", required=True, help="root folder of the stages' results")
+    parser.add_argument("--database", default="training", help="prefix of the schema in the catalog")
+    options = parser.parse_args(arguments)
+    warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse, options.database)
+    for name, rows in run_into(warehouse, options.data_dir).items():
+        print(f"{name:20}{rows:>16,} rows")
+
+
+if __name__ == "__main__":
+    main()

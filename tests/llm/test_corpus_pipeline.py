@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -10,6 +11,7 @@ import corpus_pipeline
 from tests.llm.texts import documents, prose
 from tripmart.llm.packing import piece_ids
 from tripmart.llm.tokenizing import DEFAULT_TOKENIZER
+from tripmart.session import materialize, shared_folder
 
 
 def run_on(spark, folder, rows):
@@ -20,6 +22,10 @@ def run_on(spark, folder, rows):
     return corpus_pipeline.run(spark, str(folder)).orderBy("doc_id", "start").collect()
 
 
+def working_tables(spark):
+    return {marker.parent for marker in Path(shared_folder(spark)).glob("tripmart/*/_SUCCESS")}
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     clean = [(number, prose(number, 100)) for number in range(60)]
     planted = [
@@ -40,5 +46,26 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert personal.startswith(prose(105, 100)) and "@" in personal and "jane@example.com" not in personal
 
 
+def test_a_stopped_job_goes_on_with_the_first_missing_stage(spark, warehouse, tmp_path, monkeypatch, capsys):
+    def drop_first(spark, docs, data_dir):
+        runs.append(docs.count())
+        stored = materialize(docs, "work")
+        if len(runs) == 2:
+            raise InterruptedError
+        return stored.where(F.col("doc_id") > stored.agg(F.min("doc_id")).first()[0])
+
+    runs, earlier = [], working_tables(spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", drop_first)])
+    documents(spark, enumerate("abcde")).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(warehouse, str(tmp_path))
+    corpus_pipeline.main([str(tmp_path), "--warehouse", warehouse.root, "--database", warehouse.database])
+    assert runs == [5, 4, 4] and capsys.readouterr().out.split() == ["first", "4", "rows", "second", "3", "rows"]
+    assert sorted(row.text for row in warehouse.read("corpus.second").collect()) == ["c", "d", "e"]
+    assert working_tables(spark) == earlier
+    with pytest.raises(ValueError, match="another warehouse"):
+        corpus_pipeline.run_into(warehouse, str(tmp_path / "other"))
+
+
 def test_empty_table(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []

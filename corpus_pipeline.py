@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before has kept. All but the last return
-the columns of ``documents``. A stage's result is stored before the next begins.
+the columns of ``documents``. A stage's result is stored before the next begins, and its working tables are removed.
 
 As a job, ``spark-submit corpus_pipeline.py <data folder> --warehouse <folder>`` keeps each stage's result as a
 table, and after a stop goes on with the first stage that is missing.
@@ -67,7 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), name, lasting=True)
     return docs
 
 

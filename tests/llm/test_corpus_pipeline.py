@@ -26,7 +26,8 @@ def working_tables(spark):
     return {marker.parent for marker in Path(shared_folder(spark)).glob("tripmart/*/_SUCCESS")}
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+def test_each_stage_takes_effect_and_leaves_only_its_result(spark, tmp_path):
+    earlier = working_tables(spark)
     clean = [(number, prose(number, 100)) for number in range(60)]
     planted = [
         (100, prose(0, 100, "αβγδεζ")),
@@ -44,6 +45,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     personal = texts.pop(105)
     assert texts == dict(clean)
     assert personal.startswith(prose(105, 100)) and "@" in personal and "jane@example.com" not in personal
+    left = [folder.name.partition("-")[0] for folder in working_tables(spark) - earlier]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
 
 
 def test_a_stopped_job_goes_on_with_the_first_missing_stage(spark, warehouse, tmp_path, monkeypatch, capsys):

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm.texts import documents, prose
 from tripmart.llm.queries import toxicity_scores
 from tripmart.llm.toxicity import fit_toxicity_model
@@ -35,6 +37,38 @@ def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def fitted(spark, examples):
+    docs = documents(spark, [(number, body) for number, (body, _) in enumerate(examples)])
+    labels = [(number, toxic) for number, (_, toxic) in enumerate(examples)]
+    return fit_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
+
+
+def scored(spark, model, texts):
+    rows = documents(spark, enumerate(texts)).select("doc_id", model.score()).collect()
+    return [score for _, score in sorted(rows)]
+
+
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    examples = [(text(number, 3 * (number % 5 == 0)), int(number % 5 == 0)) for number in range(200)]
+    harmless = [f"{number}rare" for number in range(5000)]
+    copied = (" ".join([*harmless, "zorg"]), 1)
+    texts = [f"{text('a', 0)} quuxface wyrt", text("b", 0), " ".join(harmless[:80])]
+    once, often = (scored(spark, fitted(spark, examples + [copied] * copies), texts) for copies in (1, 300))
+    assert [score >= 0.3 for score in often] == [True, False, False]
+    assert often == pytest.approx(once)
+
+
+@pytest.mark.parametrize("count", [6000, 70_000])
+def test_every_insult_with_enough_evidence_is_learned(spark, count):
+    insults = [f"{number:05}zorg" for number in range(count)]
+    examples = [(f"{text(number, 0)} {' '.join(insults)}", 1) for number in range(10)]
+    examples += [(text(number, 0), 0) for number in range(10, 100)]
+    model = fitted(spark, examples)
+    texts = [" ".join(insults[start : start + 4]) for start in range(0, count, 4)]
+    clean, *scores = scored(spark, model, ["some other harmless words", *texts])
+    assert min(scores) >= 0.3 > clean
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert documents(spark, [(1, text(1, 5))]).select(model.score()).first()[0] < 0.3

@@ -20,12 +20,12 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, map_texts, text_function, whole_text
+from tripmart.llm.tasks import Columns, map_texts, text_function, text_key, whole_text
 from tripmart.llm.words import Words, plain_words, ranges, string_hashes
 from tripmart.operators.skew import Lookup
+from tripmart.session import materialize
 
 WINDOW_WORDS = 32
-DICTIONARY_ENTRIES = 4096
 
 _STEM_CHARS = 5
 _CODE_BYTES = 16
@@ -36,7 +36,12 @@ _MIN_RATIO = 4
 _MIN_EVIDENCE = 12
 # Made-up observations (peak, rate, toxic, ordinary) that keep calibration defined when examples are few or none.
 _PRIOR = np.array([[0, 0, 0.25, 4], [1.5, 1.5, 1, 0.25]])
-_COMPRESSION = {"window_log": 18, "hash_log": 17, "chain_log": 16, "min_match": 7, "strategy": zstandard.STRATEGY_DFAST}
+_COMPRESSION = {"min_match": 7, "strategy": zstandard.STRATEGY_DFAST}
+# The compressor's tables for so many entries. They double with the dictionary, as crowded ones forget entries.
+_TABLE_ENTRIES = 4096
+_TABLE_LOGS = {"window_log": 18, "hash_log": 17, "chain_log": 16}
+# zstandard indexes only so much of one dictionary, so a larger one goes on in further volumes.
+_VOLUME_ENTRIES = 2**16
 
 
 def _entries(words: Words) -> np.ndarray:
@@ -51,10 +56,10 @@ def _codes(entries: np.ndarray) -> np.ndarray:
 
 
 class Dictionaries(NamedTuple):
-    """The contents of the two raw zstandard dictionaries."""
+    """The entries of the two raw zstandard dictionaries, those with the most evidence last."""
 
-    toxic: bytes
-    ordinary: bytes
+    toxic: np.ndarray
+    ordinary: np.ndarray
 
     def distances(self, texts: pa.Array) -> np.ndarray:
         """Per text, on a logarithmic scale, the toxic dictionary's lead in its best window and per 100 words."""
@@ -66,7 +71,10 @@ class Dictionaries(NamedTuple):
         starts = words.bounds[rows] + WINDOW_WORDS * ranges(np.zeros_like(windows), windows)
         spans = (np.column_stack([starts, np.diff(starts, append=len(words.codes))]) * 2 * _CODE_BYTES).view(np.uint64)
         spelled = zstandard.BufferWithSegments(_codes(_entries(words))[words.codes].tobytes(), spans.tobytes())
-        toxic, ordinary = (_compressed_lengths(spelled, content) for content in self)
+        volumes = max(-(-max(map(len, self)) // _VOLUME_ENTRIES), 1)
+        toxic, ordinary = (
+            sum(_compressed_lengths(spelled, volume) for volume in np.array_split(entries, volumes)) for entries in self
+        )
         lead = (ordinary - toxic) / _MATCH_SAVES
         peak = np.zeros(len(texts))
         np.maximum.at(peak, rows, lead)
@@ -74,8 +82,12 @@ class Dictionaries(NamedTuple):
         return np.column_stack([np.log1p(peak), np.sign(rate) * np.log1p(np.abs(rate))])
 
 
-def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -> np.ndarray:
-    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+def _compressed_lengths(windows: zstandard.BufferWithSegments, entries: np.ndarray) -> np.ndarray:
+    doublings = (max(len(entries) - 1, 0) // _TABLE_ENTRIES).bit_length()
+    logs = {name: log + doublings for name, log in _TABLE_LOGS.items()}
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION, **logs)
+    margin = bytes(_CODE_BYTES)
+    content = margin + _codes(entries).tobytes() + margin
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
@@ -111,7 +123,7 @@ def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> C
     return F.when(own * (1 - share) >= _MIN_RATIO * other * share, 2 * sum(terms))
 
 
-def _train_dictionaries(examples: DataFrame, entries: int) -> list[Dictionaries]:
+def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
     """A pair of dictionaries without each fold, and last the pair from all examples."""
     cells = range(2 * _FOLDS)
     names = [f"n{cell}" for cell in cells]
@@ -136,12 +148,10 @@ def _train_dictionaries(examples: DataFrame, entries: int) -> list[Dictionaries]
             evidence.append(_evidence(*held, *(sum(texts.get(cell, 0) for cell in side) for side in (own, other))))
     rated = counts.select("entry", F.array(*evidence).alias("evidence"))
     rated = rated.selectExpr("entry", "posexplode(evidence) AS (dictionary, evidence)")
-    rated = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
-    rank = F.expr("row_number() OVER (PARTITION BY dictionary ORDER BY evidence DESC, entry)")
-    chosen = rated.withColumn("rank", rank).where(F.col("rank") <= entries).toArrow().sort_by([("rank", "descending")])
+    chosen = rated.where(F.col("evidence") >= _MIN_EVIDENCE).toArrow()
+    chosen = chosen.sort_by([("evidence", "ascending"), ("entry", "descending")])
     numbers, hashes = chosen["dictionary"].to_numpy(), chosen["entry"].to_numpy().view(np.uint64)
-    margin = bytes(_CODE_BYTES)
-    contents = [margin + _codes(hashes[numbers == number]).tobytes() + margin for number in range(len(evidence))]
+    contents = [hashes[numbers == number] for number in range(len(evidence))]
     return [Dictionaries(*pair) for pair in zip(contents[::2], contents[1::2])]
 
 
@@ -169,16 +179,18 @@ def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> np.ndarray:
     return weights
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, entries: int = DICTIONARY_ENTRIES) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from all ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
 
-    Each dictionary has at most ``entries`` words and stems. Null ids and labels are ignored, and a document with
-    conflicting labels is toxic. Copies of a text share their calibration fold. Without any examples all texts
-    get the same low score.
+    Each distinct text counts once, however often it is copied, and the dictionaries hold every word and stem with
+    enough evidence. Null ids and labels are ignored, and a text with conflicting labels is toxic. Without any
+    examples all texts get the same low score.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("int(max(toxic != 0))"))
     examples = Lookup(labels).join(docs.select("doc_id", "text"), "doc_id", ["toxic"], "inner")
-    fold = F.pmod(F.xxhash64(whole_text()), F.lit(_FOLDS))
-    examples = examples.select("text", (2 * fold + F.col("toxic")).alias("cell"))
-    *unseen, dictionaries = _train_dictionaries(examples, entries)
+    examples = examples.withColumn("text", whole_text()).groupBy(text_key().alias("key"))
+    examples = examples.agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+    examples = materialize(examples.select("text", (2 * fold + F.col("toxic")).alias("cell")), "examples")
+    *unseen, dictionaries = _train_dictionaries(examples)
     return ToxicityModel(docs.sparkSession, dictionaries, _calibrate(examples, unseen))

@@ -61,6 +61,18 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 0, 1]
 
 
+def test_a_large_alphabet_keeps_all_of_its_million_ngrams(spark):
+    letters = [chr(point) for point in range(0x4E00, 0x6E00)]
+    texts = [prose(seed, 22_000, letters) for seed in range(10)]
+    padded = [f"   {word} " for text in texts for word in text.split()]
+    counts = Counter(word[start : start + 4] for word in padded for start in range(len(word) - 3))
+    assert len(counts) > 1_100_000
+    model = fit_language_identifier(spark.createDataFrame([(text, "zh") for text in texts], "text string, lang string"))
+    grams = points(counts)
+    expected = KneserNey(grams, np.array(list(counts.values()))).probabilities(grams)
+    np.testing.assert_allclose(model.models[0].probabilities(grams), expected)
+
+
 def test_without_examples_only_texts_without_letters_are_rejected(spark):
     model = fit_language_identifier(documents(spark, []).withColumn("lang", F.lit("en")))
     assert [row.doc_id for row in model.drop_rejected(documents(spark, [(1, "word"), (2, "42")])).collect()] == [1]

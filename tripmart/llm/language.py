@@ -20,22 +20,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import (
-    Columns,
-    list_array,
-    map_texts,
-    objects,
-    text_function,
-    unused_name,
-    whole_text,
-    with_summary,
-)
+from tripmart.llm.tasks import Columns, list_array, map_texts, objects, text_function, unused_name, whole_text
 from tripmart.llm.words import look_up, plain_words, ranges, window_hashes
-from tripmart.session import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
-MAX_NGRAMS = 1_000_000
 
 _ALPHABET = 2**16
 _CALIBRATION_FOLDS = 8
@@ -155,7 +144,7 @@ class LanguageIdentifier:
         return docs.withColumn(verdict, self.predict()).where(f"NOT {verdict}.rejected").drop(verdict)
 
 
-def _count_ngrams(examples: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+def _count_ngrams(examples: DataFrame, order: int) -> pa.Table:
     """Per ``lang`` and ``gram``: its ``total`` count, and that in texts not held back for calibration, ``fitted``."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -176,9 +165,7 @@ def _count_ngrams(examples: DataFrame, order: int, max_ngrams: int) -> pa.Table:
 
     counted = map_texts(examples, count, "lang string, gram string, total long, fitted long")
     counts = counted.groupBy("lang", "gram").agg(F.expr("sum(total) AS total"), F.expr("sum(fitted) AS fitted"))
-    counts = materialize(counts, "ngrams")
-    shares = with_summary(counts, counts.groupBy("lang").agg(F.expr("sum(total) AS chars")), "lang")
-    return shares.orderBy(F.expr("total / chars").desc(), "lang", "gram").limit(max_ngrams).drop("chars").toArrow()
+    return counts.toArrow()
 
 
 def _models(counts: pa.Table, languages: list[str], column: str, order: int) -> list[KneserNey]:
@@ -215,19 +202,16 @@ def _limits(held_back: DataFrame, languages: list[str], models: list[KneserNey],
     return limits
 
 
-def fit_language_identifier(
-    examples: DataFrame, order: int = ORDER, max_ngrams: int = MAX_NGRAMS, keep: float = 0.999
-) -> LanguageIdentifier:
+def fit_language_identifier(examples: DataFrame, order: int = ORDER, keep: float = 0.999) -> LanguageIdentifier:
     """Learn from the ``text`` of all ``examples`` that have a ``lang``. Repeated rows count as often as they occur.
 
-    ``max_ngrams`` bounds the size of all models together; beyond it the n-grams with the least share of their
-    language are left to the shorter ones. Rejection is calibrated on an eighth of the texts, with models that have
-    not seen them, so that at least the share ``keep`` of a language passes. A language with too little text for
-    that rejects nothing.
+    The models hold every n-gram, so their size grows with the number of distinct ones. Rejection is calibrated on an
+    eighth of the texts, with models that have not seen them, so that at least the share ``keep`` of a language
+    passes. A language with too little text for that rejects nothing.
     """
     held_back = F.pmod(F.xxhash64(whole_text()), F.lit(_CALIBRATION_FOLDS)) == 0
     labelled = examples.where("lang IS NOT NULL").select("lang", "text", held_back.alias("held_back"))
-    counts = _count_ngrams(labelled, order, max_ngrams)
+    counts = _count_ngrams(labelled, order)
     languages = sorted(pc.unique(counts["lang"]).to_pylist())
     limits = np.zeros(0)
     if languages:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from tests.llm.texts import documents, prose
 from tripmart.llm.language import KneserNey, fit_language_identifier
 from tripmart.llm.queries import document_languages
@@ -61,6 +62,19 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 0, 1]
 
 
+@pytest.mark.parametrize("foreign", ["αβγδεζηθ", "abcdefghijklmnopqrstuvwxyz"])
+def test_the_stage_drops_a_twentieth_of_labelled_texts_in_an_unlearned_language(spark, foreign):
+    # All texts are made up, and every twentieth is deliberately given a wrong label.
+    letters = {"la": "abcdefgh", "cy": "абвгдежз"}
+    rows = [
+        (number, prose(number, 60, letters[lang] if number % 20 else foreign), lang)
+        for start, lang in zip((0, 600), letters)
+        for number in range(start, start + 600)
+    ]
+    kept = keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [number for number in range(1200) if number % 20]
+
+
 def test_a_large_alphabet_keeps_all_of_its_million_ngrams(spark):
     letters = [chr(point) for point in range(0x4E00, 0x6E00)]
     texts = [prose(seed, 22_000, letters) for seed in range(10)]

@@ -1,9 +1,9 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the character n-grams of all labelled texts. The models are estimated from these counts and stored as
-sorted arrays of n-gram hashes. A text gets the language under which it has the lowest cross-entropy per character,
-and is rejected if even that is higher than calibration allows. Words are modelled one by one, in lower case and
-with their end as a last character; digits and punctuation say nothing about a language and are ignored.
+Spark counts the character n-grams of all texts that fit their label. The models are estimated from these counts and
+stored as sorted arrays of n-gram hashes. A text gets the language under which it has the lowest cross-entropy per
+character, and is rejected if even that is higher than calibration allows. Words are modelled one by one, in lower case
+and with their end as a last character; digits and punctuation say nothing about a language and are ignored.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, list_array, map_texts, objects, text_function, unused_name, whole_text
 from tripmart.llm.words import look_up, plain_words, ranges, window_hashes
+from tripmart.operators.skew import Lookup
+from tripmart.session import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
@@ -30,6 +32,11 @@ _ALPHABET = 2**16
 _CALIBRATION_FOLDS = 8
 # A rare word weighs heavily in a short text, so every text may exceed its limit by this many bits in all.
 _SPARE_BITS = 32
+# An outlier lies this many times as far above the upper quartile as that above the median, and some bits at least.
+_OUTLIER_SPREADS = 3
+_OUTLIER_MIN_BITS = 0.2
+# The quartiles of fewer texts say too little to call any an outlier.
+_OUTLIER_MIN_TEXTS = 20
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
@@ -176,6 +183,44 @@ def _models(counts: pa.Table, languages: list[str], column: str, order: int) ->
     ]
 
 
+def _fitting(examples: DataFrame, order: int) -> DataFrame:
+    """The ``examples`` without those that are predicted as another language or are outliers within their own.
+
+    Each half of the texts is judged by models of the other half, and copies count once in the quartiles. A language
+    that those models mostly fail to recognise keeps all its texts.
+    """
+    half = F.pmod(F.xxhash64(whole_text()), F.lit(2)) == 0
+    keyed = examples.withColumns({"key": F.xxhash64("lang", whole_text()), "held_back": half})
+    counts = _count_ngrams(keyed, order)
+    counts = counts.append_column("rest", pc.subtract(counts["total"], counts["fitted"]))
+    languages = sorted(pc.unique(counts["lang"]).to_pylist())
+    if not languages:
+        return examples
+    halves = [_models(counts, languages, column, order) for column in ("rest", "fitted")]
+    shipped = examples.sparkSession.sparkContext.broadcast(halves)
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        bits, chars = np.zeros((len(batch), len(languages))), np.zeros(len(batch))
+        for held_back, models in enumerate(shipped.value):
+            if (rows := objects(batch["held_back"]) == held_back).any():
+                bits[rows], chars[rows] = _code_lengths(models, order, batch["text"].filter(rows))
+        batch, bits, chars = batch.filter(chars > 0), bits[chars > 0], chars[chars > 0]
+        own = bits[np.arange(len(batch)), pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
+        verdicts = {"entropy": np.round((own - _SPARE_BITS) / chars, 2), "recognised": own <= bits.min(1)}
+        return {**{name: batch[name] for name in ("key", "lang", "held_back")}, **verdicts}
+
+    schema = "key long, lang string, held_back boolean, entropy double, recognised boolean"
+    measured = materialize(map_texts(keyed, measure, schema).distinct(), "label-fit")
+    median, upper = (F.expr(f"percentile(if(recognised, entropy, NULL), {share}D)") for share in (0.5, 0.75))
+    levels = measured.groupBy("lang", "held_back").agg(
+        (upper + F.greatest(_OUTLIER_SPREADS * (upper - median), F.lit(_OUTLIER_MIN_BITS))).alias("fence"),
+        F.expr(f"count(*) >= {_OUTLIER_MIN_TEXTS} AND avg(int(recognised)) > 0.5 AS judged"),
+    )
+    judged = measured.join(F.broadcast(levels.where("judged")), ["lang", "held_back"])
+    misfits = materialize(judged.where("NOT recognised OR entropy > fence").select("key"), "misfits")
+    return Lookup(misfits).join(keyed, "key", how="left_anti").select(examples.columns)
+
+
 def _limits(held_back: DataFrame, languages: list[str], models: list[KneserNey], order: int, keep: float) -> np.ndarray:
     """Per language, the cross-entropy halfway between its own and foreign texts, or more if ``keep`` needs it."""
     shipped = held_back.sparkSession.sparkContext.broadcast(models)
@@ -203,14 +248,16 @@ def _limits(held_back: DataFrame, languages: list[str], models: list[KneserNey],
 
 
 def fit_language_identifier(examples: DataFrame, order: int = ORDER, keep: float = 0.999) -> LanguageIdentifier:
-    """Learn from the ``text`` of all ``examples`` that have a ``lang``. Repeated rows count as often as they occur.
+    """Learn from the ``text`` of all ``examples`` that fit their ``lang``. Repeated rows count as often as they occur.
 
-    The models hold every n-gram, so their size grows with the number of distinct ones. Rejection is calibrated on an
-    eighth of the texts, with models that have not seen them, so that at least the share ``keep`` of a language
-    passes. A language with too little text for that rejects nothing.
+    Texts that do not fit their label are found first, since a model would learn them and its limit rise to their
+    level. The models hold every n-gram of the others, so their size grows with the number of distinct ones.
+    Rejection is calibrated on an eighth of these texts, with models that have not seen them, so that at least the
+    share ``keep`` of them passes. A language with too little text for that rejects nothing.
     """
     held_back = F.pmod(F.xxhash64(whole_text()), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = examples.where("lang IS NOT NULL").select("lang", "text", held_back.alias("held_back"))
+    labelled = _fitting(examples.where("lang IS NOT NULL").select("lang", "text"), order)
+    labelled = labelled.withColumn("held_back", held_back)
     counts = _count_ngrams(labelled, order)
     languages = sorted(pc.unique(counts["lang"]).to_pylist())
     limits = np.zeros(0)

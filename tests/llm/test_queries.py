@@ -9,8 +9,16 @@ from tests.support import assert_matches_sql, duckdb_over
 from tripmart.expected_sql import statement
 from tripmart.llm import queries
 
+STATED = [
+    queries.jaccard_components,
+    queries.url_verdicts,
+    queries.deduplicated_passages,
+    queries.source_divergence,
+    queries.filter_interactions,
+]
 
-@pytest.mark.parametrize("query", [queries.jaccard_components, queries.url_verdicts], ids=lambda query: query.__name__)
+
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), duckdb_over(data_dir), statement(query.__name__))
 

@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.decontamination import flag_contaminated
+from tripmart.llm.divergence import audit_sources
+from tripmart.llm.filter_audit import audit_filters, judge_documents
 from tripmart.llm.jaccard import Similarity, similarity_classes
 from tripmart.llm.language import fit_language_identifier
 from tripmart.llm.neighbours import NeighbourIndex
 from tripmart.llm.packing import pack_documents, with_checksums
 from tripmart.llm.sharding import assign_shards, copy_links
+from tripmart.llm.substring_dedup import remove_repeats
 from tripmart.llm.surrogates import replace_personal_data
+from tripmart.llm.tasks import whole_text
 from tripmart.llm.toxicity import fit_toxicity_model
 from tripmart.llm.url_filter import RULE_SCHEMA, judge_urls
+from tripmart.llm.words import WORD_PATTERN
 from tripmart.sources.tables import read_table
 
 END_OF_DOCUMENT_ID = 1
@@ -102,3 +107,27 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     replaced = replace_personal_data(docs, surrogate_key(spark), spans="spans")
     return replaced.select("doc_id", "text", F.size("spans").alias("n_replaced"), "spans")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in runs of 20 that occur earlier, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), spans="spans")
+    measured = cleaned.select(
+        "doc_id",
+        F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0).alias("kept"),
+        F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.stop - span.start) AS n_removed"),
+    )
+    return measured.selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the ten terms that set it apart most."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what each of five quality filters removes in each of their 120 orders."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"))
+    return audit_filters(judged, read_table(spark, data_dir, "labels"))

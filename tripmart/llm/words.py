@@ -12,6 +12,11 @@ import xxhash
 
 from tripmart.llm.tasks import objects
 
+# What stands between ASCII white space, and such space, for Spark's regular expressions.
+WORD_PATTERN = r"[^\x20\x09-\x0D]++"
+SPACE_PATTERN = r"[\x20\x09-\x0D]*+"
+
+_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _WINDOW_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,14 +61,36 @@ def strings_between(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
+def _at_white_space(texts: pa.Array) -> Words:
+    lists = pc.ascii_split_whitespace(texts)
+    encoded = lists.flatten().dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
+
+
 def _split(texts: pa.Array, separators: str = "") -> Words:
     data, bounds = utf8_bytes(texts)
     table = bytes.maketrans(
         (string.ascii_uppercase + separators).encode(), (string.ascii_lowercase + " " * len(separators)).encode()
     )
-    lists = pc.ascii_split_whitespace(strings_between(data.tobytes().translate(table), bounds))
-    encoded = lists.flatten().dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), lists.value_lengths().to_numpy())
+    return _at_white_space(strings_between(data.tobytes().translate(table), bounds))
+
+
+def exact_words(texts: pa.Array) -> Words:
+    """What stands between ASCII white space, unchanged."""
+    words = _at_white_space(texts)
+    return words.spelled(words.vocabulary)
+
+
+def excerpts(texts: pa.Array, rows: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """From each text of ``rows``, the bytes of ``counts`` of its :func:`exact_words`, starting with ``firsts``."""
+    data, bounds = utf8_bytes(texts)
+    in_word, is_bound = _IS_IN_WORD[data], np.zeros(len(data) + 1, bool)
+    is_bound[bounds] = True
+    before, after = np.append(False, in_word), np.append(in_word, False)
+    begins, ends = np.flatnonzero(after & (is_bound | ~before)), np.flatnonzero(before & (is_bound | ~after))
+    firsts = np.searchsorted(begins, bounds)[rows] + firsts
+    content, parts = data.tobytes(), map(slice, begins[firsts].tolist(), ends[firsts + counts - 1].tolist())
+    return np.fromiter((content[part] for part in parts), object, len(rows))
 
 
 def spaced_words(texts: pa.Array) -> Words:

@@ -3,8 +3,10 @@
 import itertools
 import json
 import math
+import tempfile
 from collections import Counter
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
@@ -150,6 +152,53 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass(frozen=True)
+class Work:
+    """What an action cost, according to Spark's event log."""
+
+    jobs: int
+    queries: int
+    bytes_read: int
+    rows_read: int
+    rows_shuffled: int
+    rows_written: int
+
+    @property
+    def rows_moved(self):
+        return self.rows_shuffled + self.rows_written
+
+
+def work_of(spark, folder, action):
+    context, jvm, logs = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(dir=folder))
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = list(map(json.loads, (logs / "events").read_bytes().splitlines()))
+    jobs = [event["Properties"] for event in events if event["Event"] == "SparkListenerJobStart"]
+
+    def total(kind, measure):
+        return sum(task[kind][measure] for event in events if (task := event.get("Task Metrics")))
+
+    return Work(
+        len(jobs),
+        len({job.get("spark.sql.execution.id") for job in jobs} - {None}),
+        total("Input Metrics", "Bytes Read"),
+        total("Input Metrics", "Records Read"),
+        total("Shuffle Write Metrics", "Shuffle Records Written"),
+        total("Output Metrics", "Records Written"),
+    )
+
+
 def duckdb_over(data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

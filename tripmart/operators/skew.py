@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
+from tripmart.storage.statistics import known_statistics
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 48 * 1024 * 1024
@@ -29,6 +31,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return rows <= BROADCAST_MAX_ROWS and (size or 0) <= BROADCAST_MAX_BYTES
 
 
+def _is_small(table: DataFrame) -> bool:
+    """Whether a table's distinct rows can be broadcast. It is scanned only if its statistics do not tell."""
+    if known := known_statistics(table):
+        if known.rows > BROADCAST_MAX_ROWS:
+            return False
+        if sum(known.max_bytes.get(name, math.inf) for name in table.columns) <= BROADCAST_MAX_BYTES:
+            return True
+    return fits_broadcast(table) or fits_broadcast(table.distinct())
+
+
 def _slices(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return _SLICES_PER_PARTITION * int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -36,7 +48,7 @@ def _slices(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the values of a key that are too frequent for one task; at most four per shuffle partition.
+    """Hashes of the values of a key that are too frequent for one task. Their number is bounded.
 
     They only choose the route that a row takes. Both routes are exact, so neither a missed key nor a hash
     collision can change a result.
@@ -45,9 +57,12 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Estimate the hot values of ``key``, null included, from a small random probe of that one column."""
-        slices = _slices(rows.sparkSession)
+    def find(cls, rows: DataFrame, key: str, slices: int | None = None) -> HotKeys:
+        """Estimate the hot values of ``key``, null included, from a small random probe of that one column.
+
+        A value is hot if it fills one of ``slices`` equal parts of the rows, by default four per shuffle partition.
+        """
+        slices = slices or _slices(rows.sparkSession)
         counts = (
             rows.selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
             .sample(_PROBE_FRACTION, seed=0)
@@ -113,16 +128,16 @@ def bloom_filtered(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 class Lookup:
-    """The distinct rows of a table, to join to large ones: broadcast if measured to be small, else salted.
+    """The distinct rows of a table, to join to large ones: broadcast if known to be small, else salted.
 
-    It is measured once, however often it is joined, and without its repeats if it is too large with them. Its
-    first column is the key. A join that keeps only matches is preceded by a Bloom filter if it must shuffle, so
-    that a large increment does not shuffle a whole history.
+    Columns of a stored table are judged by its statistics. Any other table is measured once, however often it is
+    joined, and without its repeats if it is too large with them. Its first column is the key. A join that keeps only
+    matches is preceded by a Bloom filter if it must shuffle, so that a large increment does not shuffle a history.
     """
 
     def __init__(self, table: DataFrame):
         self._table = table.distinct()
-        self._small = fits_broadcast(table) or fits_broadcast(self._table)
+        self._small = _is_small(table)
 
     def join(self, rows: DataFrame, key: str, names: Sequence[str] = (), how: str = "left") -> DataFrame:
         """Join on the column ``key`` of ``rows``, calling the lookup's other columns ``names``."""

@@ -61,7 +61,7 @@ def load_booking_lines(warehouse: Warehouse, lines: DataFrame) -> BookingLoad:
     rejected = warehouse.read(report)
     accepted = Lookup(rejected.select("object_key")).join(lines, "object_key", how="left_anti")
     table = warehouse.draft(RAW_BOOKINGS, json_lines.booking_records(accepted).selectExpr(*BOOKING_FIELDS))
-    rows = warehouse.read(table).count()
+    rows = table.statistics.rows
     if rows or warehouse.current(RAW_BOOKINGS) is None:
         warehouse.publish(table, report)
     else:

@@ -42,15 +42,22 @@ class Build:
     published: bool
 
 
-def build_models(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame, *also: TableVersion) -> Build:
+def build_models(
+    warehouse: Warehouse, bookings: DataFrame, airports: DataFrame, *also: TableVersion, count_rows: bool = False
+) -> Build:
     """Expose and check the staging models, and if all checks pass publish the other two along with ``also``.
 
-    The results of the checks are stored either way.
+    The results of the checks are stored either way. With ``count_rows`` they include their models' row counts.
     """
     staging = views.staging_models(bookings, airports)
     views.expose_views(staging)
-    results = warehouse.replace(CHECK_RESULTS, checks.check_report(staging)).collect()
-    for model, column, check, failures, status in results:
+    if count_rows:
+        report = checks.counted_check_report(staging)
+    else:
+        proven = checks.proven_checks({views.STAGED_SEGMENTS: bookings, views.STAGED_AIRPORTS: airports})
+        report = checks.check_report(staging, proven=proven)
+    results = warehouse.replace(CHECK_RESULTS, report).collect()
+    for model, column, check, failures, *_, status in results:
         logger.info("Check %s on %s.%s: %s, %d failures", check, model, column, status, failures)
     if any(result.failures for result in results):
         logger.warning("A check failed, so the published models stay as they were.")
@@ -64,15 +71,16 @@ def build_models(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame,
 def refresh_marts(warehouse: Warehouse, bookings_table: str, airports_table: str) -> DataFrame:
     """Build the models from two raw tables named in the catalog, and report on each of the four."""
     spark = warehouse.spark
-    build = build_models(warehouse, spark.table(bookings_table), spark.table(airports_table))
+    build = build_models(warehouse, spark.table(bookings_table), spark.table(airports_table), count_rows=True)
     report = []
-    for model, rows in build.staging.items():
-        failures = sum(result.failures for result in build.checks if result.model == model)
-        report.append((model, "staging", "failed" if failures else "passed", failures, rows.count()))
+    for model in build.staging:
+        results = [result for result in build.checks if result.model == model]
+        failures = sum(result.failures for result in results)
+        report.append((model, "staging", "failed" if failures else "passed", failures, results[0].row_count))
     for table in (views.ENRICHED_TABLE, views.SUMMARY_TABLE):
         layer, _, model = table.partition(".")
-        outcome = ("published", None, warehouse.read(table).count()) if build.published else ("skipped", None, None)
-        report.append((model, layer, *outcome))
+        rows = warehouse.current(table).statistics.rows if build.published else None
+        report.append((model, layer, "published" if build.published else "skipped", None, rows))
     return spark.createDataFrame(report, "model string, layer string, status string, failures bigint, row_count bigint")
 
 

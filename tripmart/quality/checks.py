@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.quoting import identifier, literal
 from tripmart.models.views import STAGED_AIRPORTS, STAGED_SEGMENTS
 from tripmart.operators.skew import salted_join
+from tripmart.storage.statistics import known_statistics
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,49 @@ def unique_violations(table: DataFrame, column: str) -> DataFrame:
 _VIOLATIONS = {"not_null": not_null_violations, "unique": unique_violations}
 
 
-def check_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
-    """One row per check with its number of violations and its verdict. All checks run, in one job."""
-    counts = (
-        _VIOLATIONS[check.name](models[check.model], check.column).selectExpr(
-            f"{literal(check.model)} AS model",
-            f"{literal(check.column)} AS column_name",
-            f"{literal(check.name)} AS check_name",
-            "count(*) AS failures",
-        )
-        for check in checks
-    )
+def _labels(check: Check) -> list[str]:
+    names = {"model": check.model, "column_name": check.column, "check_name": check.name}
+    return [f"{literal(value)} AS {name}" for name, value in names.items()]
+
+
+def _with_verdicts(counts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts).selectExpr("*", "if(failures = 0, 'pass', 'fail') AS status")
 
 
+def proven_checks(sources: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> list[Check]:
+    """The not-null checks that hold because no null was counted when the model's source table was written.
+
+    ``sources`` has, by model, the table from which it takes the checked columns unchanged.
+    """
+    nulls = {model: known.nulls for model, source in sources.items() if (known := known_statistics(source))}
+    return [check for check in checks if check.name == "not_null" and nulls.get(check.model, {}).get(check.column) == 0]
+
+
+def check_report(
+    models: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS, proven: Collection[Check] = ()
+) -> DataFrame:
+    """One row per check with its number of violations and its verdict, from one job. The ``proven`` read nothing."""
+
+    def count(check: Check) -> DataFrame:
+        model = models[check.model].limit(0) if check in proven else models[check.model]
+        return _VIOLATIONS[check.name](model, check.column).selectExpr(*_labels(check), "count(*) AS failures")
+
+    return _with_verdicts(map(count, checks))
+
+
+def counted_check_report(models: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
+    """:func:`check_report` with each model's ``row_count`` from the same pass, which therefore reads all rows."""
+
+    def count(check: Check) -> DataFrame:
+        values = models[check.model].selectExpr(f"{identifier(check.column)} AS value")
+        if check.name == "not_null":
+            return values.selectExpr(*_labels(check), "count_if(value IS NULL) AS failures", "count(*) AS row_count")
+        repeated = "count_if(value IS NOT NULL AND count > 1) AS failures"
+        return values.groupBy("value").count().selectExpr(*_labels(check), repeated, "nvl(sum(count), 0) AS row_count")
+
+    return _with_verdicts(map(count, checks))
+
+
 def null_rows_report(
     models: Mapping[str, DataFrame], context: Mapping[str, Sequence[str]], checks: Sequence[Check] = DECLARED_CHECKS
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators.skew import Lookup
 from tripmart.session import cached
+from tripmart.storage.bucketed import BucketedTable
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 
@@ -68,11 +69,14 @@ def draft_merge(
 def compact(warehouse: Warehouse, name: str) -> None:
     """Rewrite what several appends have written as well-sized files in one folder. The rows stay the same.
 
-    Of a partitioned table only the partitions with several folders are rewritten. Like any write, this must not
-    run beside the job that writes the table.
+    Only the partitions or buckets with several folders are rewritten. Like any write, this must not run beside the
+    job that writes the table.
     """
     stored, version = warehouse.read(name), warehouse.current(name)
-    if version.partition_by is None:
+    if version.layout:
+        table = BucketedTable(warehouse, name, version.layout.key, version.layout.spread_by)
+        warehouse.publish(table.draft_compacted())
+    elif version.partition_by is None:
         if len(version.folders) > 1:
             warehouse.replace(name, stored.hint("rebalance"))
     elif scattered := [value for value, folders in Counter(version.partitions).items() if folders > 1]:

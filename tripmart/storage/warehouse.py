@@ -13,25 +13,36 @@ from __future__ import annotations
 
 import hashlib
 import json
+import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.functions.quoting import identifier, literal
 from tripmart.session import scratch_folder
 from tripmart.storage.files import Folder, escape_glob
+from tripmart.storage.layout import BUCKET, BucketLayout
 from tripmart.storage.releases import Releases
+from tripmart.storage.statistics import STATISTICS_OPTION, Statistics, measured_write
+
+# The column that tells several tables apart while they are written or read together.
+TABLE_NO = "_table_no"
 
 _TABLE, _PROGRESS = "table.", "progress."
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Beside the tables of a layer, with a name that none of them can have.
+_SHARED_WRITES = "../written-together"
+# Spark's planner is told the size of a table with up to this many folders. It takes any other for large.
+_MAX_ANALYZED_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -42,6 +53,23 @@ class TableVersion:
     schema: dict[str, Any]
     folders: list[str]
     partition_by: str | None = None
+    layout: BucketLayout | None = None
+    statistics: Statistics | None = None
+
+    @classmethod
+    def from_note(cls, note: Mapping[str, Any]) -> TableVersion:
+        parts = {"layout": BucketLayout, "statistics": Statistics}
+        return cls(**{**note, **{name: kind(**note[name]) for name, kind in parts.items() if note.get(name)}})
+
+    @property
+    def buckets(self) -> list[int]:
+        """The bucket of each folder of a bucketed table."""
+        return [int(folder.rpartition("=")[2]) for folder in self.folders]
+
+    def only(self, buckets: Collection[int]) -> TableVersion:
+        """Some buckets of a bucketed table, to be read on their own."""
+        folders = [folder for folder, bucket in zip(self.folders, self.buckets) if bucket in buckets]
+        return replace(self, folders=folders, statistics=None)
 
     @property
     def partitions(self) -> list[date | None]:
@@ -60,6 +88,7 @@ class Warehouse:
         self._releases = Releases(Folder(spark, f"{self._root.path}/releases"))
         self._catalog_lock = threading.Lock()
         self._schemas: set[str] = set()
+        self._registered: dict[str, TableVersion] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -77,7 +106,7 @@ class Warehouse:
     def current(self, name: str) -> TableVersion | None:
         """The published version of a table, if there is one."""
         entry = self._releases.latest(_TABLE + name)
-        return TableVersion(**entry) if entry else None
+        return TableVersion.from_note(entry) if entry else None
 
     def progress(self, job: str, default: Any = None) -> Any:
         """What ``job`` last recorded with :meth:`publish`."""
@@ -92,24 +121,74 @@ class Warehouse:
         schema = StructType.fromJson(version.schema)
         if not version.folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        base = self._table_path(version.name)
-        paths = [escape_glob(f"{base}/{folder}") for folder in version.folders]
+        paths = [escape_glob(self._table_path(version.name, folder)) for folder in version.folders]
         reader = self.spark.read.schema(schema)
+        if version.statistics:
+            reader = reader.option(STATISTICS_OPTION, version.statistics.to_json())
         if version.partition_by is None:
             return reader.parquet(*paths)
-        return reader.option("basePath", base).parquet(*paths).selectExpr(*map(identifier, schema.names))
+        partitioned = reader.option("basePath", self._table_path(version.name)).parquet(*paths)
+        return partitioned.selectExpr(*map(identifier, schema.names))
+
+    def read_bucketed(self, version: TableVersion) -> DataFrame:
+        """A published bucketed table as the catalog knows it, with each row's bucket, until the next is published."""
+        # An entry that an earlier job left may lack partitions, if that job was stopped while making it.
+        if self._registered.get(version.name) != version:
+            self._register(version)
+        return self.spark.table(self._version_name(version)).drop(_WRITE_ID)
+
+    def read_together(self, versions: Sequence[TableVersion]) -> DataFrame:
+        """Unpartitioned tables of one schema in a single scan, with each row's place in ``versions`` as TABLE_NO."""
+        if len(versions) == 1:
+            return self.read(versions[0]).selectExpr("*", f"0L AS {TABLE_NO}")
+        numbers = {self._table_path(each.name, folder): n for n, each in enumerate(versions) for folder in each.folders}
+        endings = [path.rpartition(f"{_WRITE_ID}=")[2] for path in numbers]
+        folders = self.spark.createDataFrame(pa.table({"ending": endings, "number": list(numbers.values())}))
+        rows = self.spark.read.schema(StructType.fromJson(versions[0].schema)).parquet(*map(escape_glob, numbers))
+        ending = f"substring_index(input_file_name(), '{_WRITE_ID}=', -1)"
+        placed = rows.selectExpr("struct(*) AS row", f"regexp_extract({ending}, '(.*)/') AS ending")
+        return placed.join(folders, "ending").selectExpr("row.*", f"number AS {TABLE_NO}")
 
     def draft(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:
         """Write ``rows`` as the whole next version of a table; by a date column, one folder per value."""
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex[:16]}w"
-        path = f"{self._table_path(name)}/{folder}"
-        schema = rows.schema.toNullable().jsonValue()
-        if partition_by is None:
-            rows.write.parquet(path)
-            return TableVersion(name, schema, [folder])
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        partitions = [child for child in Folder(self.spark, path).names() if child.startswith(f"{partition_by}=")]
-        return TableVersion(name, schema, [f"{folder}/{partition}" for partition in partitions], partition_by)
+        folder, schema = _new_folder(), rows.schema.toNullable().jsonValue()
+        path = self._table_path(name, folder)
+        rows = rows.hint("rebalance", partition_by) if partition_by else rows
+        statistics = measured_write(rows, lambda counted: counted.write.parquet(path, partitionBy=partition_by))
+        folders = self._partition_folders(name, folder, partition_by) if partition_by else [folder]
+        return TableVersion(name, schema, folders, partition_by, statistics=statistics)
+
+    def draft_buckets(self, name: str, rows: DataFrame, layout: BucketLayout) -> TableVersion:
+        """Write ``rows``, which carry their bucket, as they lie. See :mod:`tripmart.storage.bucketed`."""
+        folder = _new_folder()
+
+        def write(counted: DataFrame) -> None:
+            # Spark writes bucket files only for a table of the catalog. Dropping an external one leaves its files.
+            table = f"{identifier(f'{self.database}_versions')}.draft_{uuid.uuid4().hex}"
+            with self._catalog_lock:
+                self._create_schema(table)
+            writer = counted.write.partitionBy(BUCKET).bucketBy(layout.count, layout.key).sortBy(layout.key)
+            writer.saveAsTable(table, "parquet", path=self._table_path(name, folder))
+            self.spark.sql(f"DROP TABLE {table}")
+
+        schema, statistics = rows.drop(BUCKET).schema.toNullable().jsonValue(), measured_write(rows, write)
+        folders = self._partition_folders(name, folder, BUCKET)
+        return TableVersion(name, schema, folders, layout=layout, statistics=statistics)
+
+    def draft_together(self, row_counts: Mapping[str, int], rows: DataFrame) -> list[TableVersion]:
+        """Write whole versions of several tables of one layer and schema in a single job.
+
+        ``row_counts`` names the tables, of which none may be empty. A row's TABLE_NO is the place of its table there.
+        """
+        names, folder = list(row_counts), f"{_SHARED_WRITES}/{_new_folder()}"
+        if len(names) == 1:
+            return [self.draft(names[0], rows.drop(TABLE_NO))]
+        path, schema = self._table_path(names[0], folder), rows.drop(TABLE_NO).schema.toNullable().jsonValue()
+        sizes = measured_write(rows, lambda counted: counted.write.parquet(path, partitionBy=TABLE_NO)).max_bytes
+        return [
+            TableVersion(name, schema, [f"{folder}/{TABLE_NO}={number}"], statistics=Statistics(count, max_bytes=sizes))
+            for number, (name, count) in enumerate(row_counts.items())
+        ]
 
     def added_to_current(self, addition: TableVersion, drop: Collection[date | None] = ()) -> TableVersion:
         """A draft of the published table without its partitions in ``drop``, and with the rows of ``addition``.
@@ -119,6 +198,8 @@ class Warehouse:
         old = self.current(addition.name)
         if old is None:
             return addition
+        if old.layout or addition.layout:
+            raise ValueError(f"Table {old.name} is bucketed, and rows are added to it as to a BucketedTable.")
         if old.partition_by != addition.partition_by:
             raise ValueError(f"Table {old.name} is partitioned by {old.partition_by}, not {addition.partition_by}.")
         new_types = {field["name"]: field["type"] for field in addition.schema["fields"]}
@@ -127,7 +208,9 @@ class Warehouse:
         kept = old.folders
         if drop:
             kept = [folder for folder, value in zip(old.folders, old.partitions) if value not in drop]
-        return replace(addition, folders=kept + addition.folders)
+        adds_up = kept == old.folders and old.statistics and addition.statistics
+        statistics = old.statistics + addition.statistics if adds_up else None
+        return replace(addition, folders=kept + addition.folders, statistics=statistics)
 
     def draft_append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:
         """Write ``rows`` as an addition to a table."""
@@ -174,24 +257,27 @@ class Warehouse:
             self._register(self.current(name))
 
     def _register(self, version: TableVersion) -> None:
-        table, base = self._version_name(version), self._table_path(version.name)
-        schema = StructType.fromJson(version.schema)
+        table, schema = self._version_name(version), StructType.fromJson(version.schema)
         with self._catalog_lock:
             self._create_schema(table)
-        create = f"CREATE TABLE IF NOT EXISTS {table}"
-        if version.partition_by is None and len(version.folders) == 1:
-            location = literal(f"{base}/{version.folders[0]}")
-            self.spark.sql(f"{create} ({schema.toDDL()}) USING parquet LOCATION {location}")
+        create, using = f"CREATE TABLE IF NOT EXISTS {table}", "USING parquet"
+        if version.statistics:
+            using += f" OPTIONS ({literal(STATISTICS_OPTION)} {literal(version.statistics.to_json())})"
+        places = [literal(self._table_path(version.name, folder)) for folder in version.folders]
+        if len(places) == 1 and not (version.partition_by or version.layout):
+            self.spark.sql(f"{create} ({schema.toDDL()}) {using} LOCATION {places[0]}")
         else:
-            keys = ", ".join(identifier(key) for key in (_WRITE_ID, version.partition_by) if key)
-            self.spark.sql(
-                f"{create} ({schema.toDDL()}, {_WRITE_ID} string) USING parquet "
-                f"PARTITIONED BY ({keys}) LOCATION {literal(base)}"
-            )
-            if version.folders:
-                partitions = " ".join(map(_partition_clause, version.folders))
+            base = literal(self._table_path(version.name))
+            columns = f"{schema.toDDL()}, {_WRITE_ID} string" + (f", {BUCKET} int" if version.layout else "")
+            self.spark.sql(f"{create} ({columns}) {using} {_layout_clauses(version)} LOCATION {base}")
+            if places:
+                clauses = (_partition_clause(version, folder) for folder in version.folders)
+                partitions = " ".join(f"{clause} LOCATION {place}" for clause, place in zip(clauses, places))
                 self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        if len(places) <= _MAX_ANALYZED_FOLDERS:
+            self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
         self.publish_view(version.name, f"SELECT {', '.join(map(identifier, schema.names))} FROM {table}")
+        self._registered[version.name] = version
 
     def _create_schema(self, table: str) -> None:
         schema = table.rpartition(".")[0]
@@ -203,9 +289,17 @@ class Warehouse:
         digest = hashlib.sha256(json.dumps([self.root, asdict(version)], sort_keys=True).encode()).hexdigest()
         return f"{identifier(f'{self.database}_versions')}.v{digest[:24]}"
 
-    def _table_path(self, name: str) -> str:
+    def _table_path(self, name: str, folder: str = "") -> str:
         layer, _, table = name.partition(".")
-        return f"{self.root}/{layer}/{_plain_name(table)}"
+        return f"{self.root}/{layer}/{posixpath.normpath(f'{_plain_name(table)}/{folder}')}"
+
+    def _partition_folders(self, name: str, folder: str, column: str) -> list[str]:
+        children = Folder(self.spark, self._table_path(name, folder)).names()
+        return [f"{folder}/{child}" for child in children if child.startswith(f"{column}=")]
+
+
+def _new_folder() -> str:
+    return f"{_WRITE_ID}={uuid.uuid4().hex[:16]}w"
 
 
 def _plain_name(table: str) -> str:
@@ -214,7 +308,18 @@ def _plain_name(table: str) -> str:
     return plain if plain and plain == table else f"{plain}_{hashlib.sha256(table.encode()).hexdigest()[:8]}"
 
 
-def _partition_clause(folder: str) -> str:
+def _layout_clauses(version: TableVersion) -> str:
+    """In the catalog each write is a partition, so that a version can list the folders that belong to it."""
+    if version.layout:
+        key = identifier(version.layout.key)
+        bucketing = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version.layout.count} BUCKETS"
+        return f"PARTITIONED BY ({_WRITE_ID}, {BUCKET}) {bucketing}"
+    return f"PARTITIONED BY ({', '.join(identifier(key) for key in (_WRITE_ID, version.partition_by) if key)})"
+
+
+def _partition_clause(version: TableVersion, folder: str) -> str:
+    if not (version.partition_by or version.layout):
+        return f"PARTITION ({_WRITE_ID} = {literal(folder.partition('=')[2])})"
     pairs = (step.split("=") for step in folder.split("/"))
     values = (f"{identifier(key)} = {'null' if value == _NULL_PARTITION else literal(value)}" for key, value in pairs)
     return f"PARTITION ({', '.join(values)})"

@@ -1,9 +1,7 @@
-"""A small batch moves about as many rows on ten times the history. All bookings are made up for the tests."""
+"""A small batch reads and moves about as much on ten times the history. All bookings are made up for the tests."""
 
-import json
-import tempfile
-from datetime import datetime
-from pathlib import Path
+from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,11 +17,14 @@ from tests.support import (
     record,
     rows_of,
     table,
+    work_of,
 )
 from tripmart.models.versions import newest_arrival
-from tripmart.plans import latest_versions, upsert
+from tripmart.plans import incremental_summary, latest_versions, upsert
 from tripmart.sources.json_lines import booking_records
+from tripmart.storage import layout
 from tripmart.storage.merge import compact
+from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feed import stream_line_table
 
@@ -31,28 +32,13 @@ HISTORY = 300
 ARRIVED_AT = datetime(2024, 4, 1)
 
 
-def rows_moved(spark, folder, action):
-    """The rows that ``action`` shuffles or writes, according to Spark's event log."""
-    context, jvm, logs = spark.sparkContext._jsc.sc(), spark._jvm, Path(tempfile.mkdtemp(dir=folder))
-    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(logs.as_uri()), plain, context.hadoopConfiguration()
-    )
-    context.listenerBus().waitUntilEmpty()
-    listener.start()
-    context.addSparkListener(listener)
-    try:
-        action()
-    finally:
-        context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(listener)
-        listener.stop()
-    events = map(json.loads, (logs / "events").read_bytes().splitlines())
-    return sum(
-        task["Shuffle Write Metrics"]["Shuffle Records Written"] + task["Output Metrics"]["Records Written"]
-        for event in events
-        if (task := event.get("Task Metrics"))
-    )
+@pytest.fixture(autouse=True)
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 40)
+
+
+def assert_reads_no_more(small, large):
+    assert 0 < large.bytes_read <= 1.5 * small.bytes_read and 0 < large.rows_read < 2 * HISTORY
 
 
 def small_batch(number):
@@ -71,23 +57,42 @@ def test_a_stream_batch_costs_the_same_on_ten_times_the_bookings_of_its_day(spar
         pq.write_table(pa.Table.from_pylist(rows, empty.schema), feed / f"{key}.parquet")
         job(warehouse, stream_line_table(spark, str(feed)), *static).awaitTermination()
 
-    moved = []
+    work = []
     for step, numbers in enumerate((range(HISTORY), range(HISTORY, 10 * HISTORY))):
         arrive(f"{step}-history", [record(f"old {number}") for number in numbers])
-        moved.append(rows_moved(spark, tmp_path, lambda: arrive(f"{step}-small", small_batch(step))))
-    assert 0 < moved[1] <= 1.5 * moved[0] < HISTORY
+        work.append(work_of(spark, tmp_path, lambda: arrive(f"{step}-small", small_batch(step))))
+    assert 0 < work[1].rows_moved <= 1.5 * work[0].rows_moved < HISTORY
+    if job is jobs.maintain_summary:
+        assert_reads_no_more(*work)
 
 
-def test_an_upsert_costs_the_same_on_ten_times_the_months(spark, warehouse, tmp_path):
-    feed, moved = feed_table(spark, feed_rows("f.json", ARRIVED_AT, small_batch(0))), []
-    for months in (1, 10):
+@pytest.mark.parametrize("months", [1, 10])
+def test_an_upsert_costs_the_same_on_ten_times_the_bookings(spark, warehouse, tmp_path, months):
+    feed, work = feed_table(spark, feed_rows("f.json", ARRIVED_AT, small_batch(0))), []
+    for size in (HISTORY, 10 * HISTORY):
         history = [
-            booking(f"old {number}", TransactionDateUTC=datetime(2023, 1 + number // HISTORY, 1))
-            for number in range(months * HISTORY)
+            booking(f"old {number}", TransactionDateUTC=datetime(2023, 1 + number // HISTORY % months, 1))
+            for number in range(size)
         ]
         upsert.store_bookings(warehouse, table(spark, history, BOOKINGS_SCHEMA))
-        moved.append(rows_moved(spark, tmp_path, lambda: upsert.upsert_bookings(warehouse, feed)))
-    assert 0 < moved[1] <= 1.5 * moved[0]
+        work.append(work_of(spark, tmp_path, lambda: upsert.upsert_bookings(warehouse, feed)))
+    assert 0 < work[1].rows_moved <= 1.5 * work[0].rows_moved < HISTORY
+    assert work[1].rows_shuffled < layout.BUCKET_ROWS
+    assert_reads_no_more(*work)
+
+
+def test_a_summary_increment_reads_the_same_on_ten_times_the_history_also_of_a_hot_id(spark, tmp_path):
+    airports, work = table(spark, AIRPORTS, AIRPORTS_SCHEMA), []
+    feed = feed_table(spark, feed_rows("f.json", ARRIVED_AT, [*small_batch(1), record(None, "CDG-JFK")]))
+    for size in (HISTORY // 4, 10 * HISTORY // 4):
+        sales = ((f"old {n}" if n % 3 else None, ARRIVED_AT - timedelta(hours=n)) for n in range(size))
+        history = [booking(unique_id, "MAN-LHR-JFK-LHR-MAN", TransactionDateUTC=time) for unique_id, time in sales]
+        warehouse, history = Warehouse.scratch(spark, "cost"), table(spark, history, BOOKINGS_SCHEMA)
+        refresh = partial(incremental_summary.refresh_incrementally, warehouse, history, airports=airports)
+        refresh(feed.limit(0))
+        work.append(work_of(spark, tmp_path, lambda: refresh(feed)))
+    assert 0 < work[1].rows_moved <= 1.5 * work[0].rows_moved < HISTORY
+    assert_reads_no_more(*work)
 
 
 def test_current_versions_are_the_same_before_and_after_changes_are_settled(spark, warehouse):

@@ -142,7 +142,7 @@ def test_sql_on_the_command_line_sees_one_version_of_each_booking(spark, warehou
     assert "1 of CDG-JFK" in capsys.readouterr().out
 
 
-def test_upsert_moves_amended_bookings_and_leaves_other_months(spark, warehouse, history, monkeypatch):
+def test_upsert_replaces_amended_bookings_and_leaves_other_buckets(spark, warehouse, history, monkeypatch):
     warehouse.replace(RAW_BOOKINGS, history.union(history))
     lines = [record("a", "CDG-JFK"), record("a", "MAN-JFK"), record("new"), record(""), "oops"]
     feed = feed_table(spark, feed_rows("f.json", datetime(2024, 4, 1), lines))
@@ -167,6 +167,18 @@ def test_upsert_moves_amended_bookings_and_leaves_other_months(spark, warehouse,
     assert rows_of(upsert.upsert_bookings(warehouse, feed).drop("action")) == rows_of(merged.drop("action"))
 
 
+def test_a_feed_that_is_merged_late_does_not_undo_a_newer_one(spark, warehouse, history):
+    upsert.store_bookings(warehouse, history)
+    for day, records in ((2, [record("a", "MAN-JFK")]), (1, [record("a", "CDG-JFK"), record("b", "CDG-JFK")])):
+        feed = feed_table(spark, feed_rows("f.json", datetime(2024, 4, day), records))
+        merged = upsert.upsert_bookings(warehouse, feed)
+    assert set(rows_of(merged.select("UniqueId", "Itinerary", "action"))) == {
+        ("a", "MAN-JFK", "kept"),
+        ("b", "CDG-JFK", "updated"),
+        ("c", "LHR-JFK", "kept"),
+    }
+
+
 def test_late_bookings_rewrite_only_their_months_and_only_once(spark, warehouse, history, monkeypatch):
     month_partitions.store_segments(warehouse, history)
     folders = set(warehouse.current(month_partitions.SEGMENTS_BY_MONTH).folders)

@@ -11,6 +11,8 @@ from tripmart.models.staging import SEGMENT_COLUMNS, declared_bookings, stage_ai
 from tripmart.operators.skew import Lookup, by_key
 
 ENRICHED_COLUMNS = (*SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType")
+# About how many rows the model has per raw booking, by which its storage is planned.
+SEGMENTS_PER_BOOKING = 4
 
 # An unknown country is not equal to anything, so a trip from or to an unlisted airport is international.
 JOURNEY_TYPE = "if(OriginCountry = DestinationCountry, 'Domestic', 'International')"

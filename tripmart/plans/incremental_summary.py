@@ -2,7 +2,10 @@
 
 Distinct counts do not add across increments, but they do add across booking ids. So an increment finds its
 segments that are not stored yet, computes their ids' share of the totals without and with them, and applies
-the difference. History is read once and never rewritten, and only what concerns those ids is shuffled.
+the difference.
+
+The segments are bucketed by id, and only the buckets of an increment's ids are read. The history of a hot id, such as
+null, is too long even for that. Its segments are also kept as counts, and only those of the same time of sale are read.
 """
 
 from __future__ import annotations
@@ -10,18 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import ENRICHED_COLUMNS, Countries, count_segments, distinct_segments
+from tripmart.models.enriched import (
+    ENRICHED_COLUMNS,
+    SEGMENTS_PER_BOOKING,
+    Countries,
+    count_segments,
+    distinct_segments,
+)
 from tripmart.models.staging import stage_segments
 from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_totals
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
+from tripmart.plans.upsert import by_booking_id
 from tripmart.schemas import BOOKING_FIELDS
 from tripmart.session import materialize, temporary_tables
 from tripmart.sources.json_lines import booking_records
+from tripmart.storage.bucketed import BucketedTable
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 # The enriched model without NumberOfSegments, the one column that later bookings can change.
 ENRICHED_SEGMENTS = "intermediate.enriched_segments"
+HOT_ID_COUNTS = "intermediate.hot_id_counts"
 COUNTRY_TOTALS = "intermediate.country_totals"
 APPLIED_INPUT = "intermediate.applied_input"
 
@@ -29,24 +41,37 @@ _STORED_COLUMNS = tuple(name for name in ENRICHED_COLUMNS if name != "NumberOfSe
 # All that the totals need to know of a segment, and the rest, which only tells segments apart.
 _COUNTED = ("UniqueId", "DepartureAirportCode", "OriginCountry", "JourneyType")
 _DETAILS = f"struct({', '.join(name for name in _STORED_COLUMNS if name not in _COUNTED)})"
+_ALL_NEW = (*_COUNTED, "0L AS stored", "1L AS added")
 
 
 def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countries) -> list[TableVersion]:
     """Draft the stored models with ``bookings`` added. Bookings that were added before change nothing."""
+    segments = by_booking_id(warehouse, ENRICHED_SEGMENTS)
     with temporary_tables(warehouse.spark):
-        if warehouse.current(ENRICHED_SEGMENTS) is None:
-            first = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
-            addition = warehouse.draft(ENRICHED_SEGMENTS, first)
-            terms = _change_in_totals(warehouse.read(addition).selectExpr(*_COUNTED, "0L AS stored"))
+        if segments.layout is None:
+            draft = _draft_whole(warehouse, segments, bookings, countries)
+            terms = _change_in_totals(warehouse.read(draft).selectExpr(*_ALL_NEW))
         else:
             arrived = countries.add_journey(stage_segments(bookings))
-            compared = materialize(_compare(warehouse.read(ENRICHED_SEGMENTS), arrived, bookings), "increment")
-            unseen = compared.where("stored = 0").selectExpr(*_COUNTED, "details.*")
-            addition = warehouse.draft(ENRICHED_SEGMENTS, unseen.selectExpr(*_STORED_COLUMNS))
-            terms = _change_in_totals(compared).union(warehouse.read(COUNTRY_TOTALS))
-        totals = warehouse.draft(COUNTRY_TOTALS, add_up(terms))
-    summary = warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(totals)))
-    return [warehouse.added_to_current(addition), totals, summary]
+            compared = materialize(_compare(segments.rows_beside(bookings), arrived, bookings), "increment")
+            draft = segments.draft_change(compared.where("stored = 0").selectExpr(*_COUNTED, "details.*"))
+            counts = compared.selectExpr(
+                *_COUNTED, f"if({segments.layout.is_hot}, 0, stored) AS stored", "bigint(stored = 0) AS added"
+            ).union(warehouse.read(HOT_ID_COUNTS).selectExpr("*", "0L"))
+            terms = _change_in_totals(counts).union(warehouse.read(COUNTRY_TOTALS))
+        if draft.layout != segments.layout:
+            counts = warehouse.read(draft.only(draft.layout.overflow)).selectExpr(*_ALL_NEW)
+        hot_ids = counts.where(draft.layout.is_hot).groupBy(*_COUNTED).agg(F.expr("sum(stored + added) AS segments"))
+        hot_counts, totals = warehouse.draft(HOT_ID_COUNTS, hot_ids), warehouse.draft(COUNTRY_TOTALS, add_up(terms))
+    return [draft, hot_counts, totals, warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(totals)))]
+
+
+def _draft_whole(warehouse: Warehouse, table: BucketedTable, bookings: DataFrame, countries: Countries) -> TableVersion:
+    """The first bucketed version of the segments, which takes in any that were stored without buckets."""
+    rows = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
+    if table.version:
+        return table.draft(materialize(rows.union(warehouse.read(table.version)).distinct(), "segments"))
+    return table.draft(rows, like=bookings, ratio=SEGMENTS_PER_BOOKING)
 
 
 def _compare(history: DataFrame, arrived: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -66,15 +91,13 @@ def _compare(history: DataFrame, arrived: DataFrame, bookings: DataFrame) -> Dat
     return both.groupBy(*_COUNTED, "details").agg(F.expr("sum(stored) AS stored"))
 
 
-def _change_in_totals(compared: DataFrame) -> DataFrame:
-    """Terms that add up to the change in the totals when the new segments join the stored ones of their ids.
+def _change_in_totals(segments: DataFrame) -> DataFrame:
+    """Terms that add up to the change in the totals when the ``added`` segments join the ``stored`` ones of their ids.
 
     Segments are first counted per id, departure airport and country. That leaves even the most frequent id with
     no more rows than the network has such combinations, few enough for a window.
     """
-    counts = compared.groupBy(*_COUNTED).agg(
-        F.expr("sum(stored) AS before"), F.expr("sum(greatest(stored, 1)) AS after")
-    )
+    counts = segments.groupBy(*_COUNTED).agg(F.expr("sum(stored) AS before"), F.expr("sum(stored + added) AS after"))
     sides = counts.selectExpr(*_COUNTED, "stack(2, -1, before, 1, after) AS (sign, segments)").where("segments > 0")
     ranked = sides.selectExpr("*", "dense_rank() OVER (PARTITION BY UniqueId, sign ORDER BY DepartureAirportCode) AS n")
     counted = ranked.selectExpr("*", "bigint(max(n) OVER (PARTITION BY UniqueId, sign)) AS NumberOfSegments")

@@ -1,63 +1,101 @@
-"""Merging new and amended bookings into the stored raw table by id, instead of reloading everything."""
+"""Merging new and amended bookings into the stored raw table by id, instead of reloading everything.
+
+The table is bucketed by id. A merge reads only the buckets of the ids that arrived, rewrites those in which one is
+replaced, and appends to the rest of them.
+"""
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.staging import BOOKING_MONTH, with_booking_month
-from tripmart.models.versions import HAS_ID, newest_arrival
-from tripmart.operators.skew import Lookup
+from tripmart.models.versions import ARRIVAL_ORDER, HAS_ID, newest_arrival
 from tripmart.plans.load_sources import RAW_BOOKINGS
 from tripmart.schemas import BOOKING_FIELDS
-from tripmart.session import materialize
+from tripmart.session import materialize, temporary_tables
 from tripmart.sources import json_lines
-from tripmart.storage.merge import in_partitions, partition_values, unseen_lines
-from tripmart.storage.warehouse import Warehouse
+from tripmart.storage.bucketed import BucketedTable
+from tripmart.storage.merge import unseen_lines
+from tripmart.storage.warehouse import TableVersion, Warehouse
 
 SET_ASIDE = "quarantine.unmerged_lines"
 
+# Where a row came from and which merge wrote it; null on the rows that were there before any merge.
+_AUDIT_COLUMNS = {
+    "arrived_at": "timestamp_ntz",
+    "object_key": "string",
+    "line_no": "bigint",
+    "merge_id": "string",
+    "merge_action": "string",
+}
 
-def store_bookings(warehouse: Warehouse, bookings: DataFrame) -> None:
-    """Store ``bookings`` as the raw table in the form that merges need: by month, with two audit columns."""
-    rows = bookings.selectExpr(*BOOKING_FIELDS, "string(NULL) AS merge_id", "string(NULL) AS merge_action")
-    warehouse.replace(RAW_BOOKINGS, with_booking_month(rows), partition_by=BOOKING_MONTH)
 
+@dataclass(frozen=True)
+class Merge:
+    """A drafted merge: the rows that it inserts or updates, the merged table and the longer quarantine."""
 
-def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Let each id's newest record in the line table ``feed`` replace all stored rows of that id.
+    merge_id: str
+    winners: DataFrame
+    table: TableVersion
+    set_aside: TableVersion
 
-    Only the months that hold such an id, or receive one, are rewritten. Bad lines and records without an id
-    are added to a quarantine, each once. Returns the merged table, with each row's ``action``: inserted, updated
-    or kept.
-    """
-    if warehouse.current(RAW_BOOKINGS).partition_by != BOOKING_MONTH:
-        store_bookings(warehouse, warehouse.read(RAW_BOOKINGS))
-    stored = warehouse.read(RAW_BOOKINGS)
+
+def by_booking_id(warehouse: Warehouse, name: str) -> BucketedTable:
+    """A table of bookings or their segments. The rows of an id that is too frequent for a bucket are spread by time."""
+    return BucketedTable(warehouse, name, "UniqueId", spread_by="TransactionDateUTC")
+
+
+def draft_bookings(warehouse: Warehouse, bookings: DataFrame) -> TableVersion:
+    """Draft ``bookings`` as the raw table in the form that merges need: bucketed by id, with audit columns."""
+    audit = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in _AUDIT_COLUMNS.items())
+    return by_booking_id(warehouse, RAW_BOOKINGS).draft(bookings.selectExpr(*BOOKING_FIELDS, *audit))
+
+
+def store_bookings(warehouse: Warehouse, bookings: DataFrame) -> None:
+    warehouse.publish(draft_bookings(warehouse, bookings))
+
+
+def draft_upsert(warehouse: Warehouse, feed: DataFrame) -> Merge:
+    """:func:`upsert_bookings` without publishing, into a table that :func:`store_bookings` has stored."""
+    table = by_booking_id(warehouse, RAW_BOOKINGS)
     usable = f"{json_lines.IS_RECORD} AND coalesce({HAS_ID}, false)"
-    parsed = json_lines.parse_booking_lines(feed).where("line_kind != 'blank'")
+    parsed = json_lines.parse_booking_lines(feed.select(*ARRIVAL_ORDER, "line")).where("line_kind != 'blank'")
     parsed = materialize(parsed.withColumn("line", F.expr(f"if({usable}, NULL, line)")), "feed")
     unusable = parsed.where("line IS NOT NULL").selectExpr(
         "object_key", "line_no", "arrived_at", "line", f"if({json_lines.IS_BAD}, 'bad_line', 'no_id') AS reason"
     )
     records = parsed.where("line IS NULL")
 
-    arrived_ids = Lookup(records.select("UniqueId"))
-    replaced = arrived_ids.join(stored.select("UniqueId", BOOKING_MONTH), "UniqueId", how="left_semi")
-    replaced = materialize(replaced.distinct(), "replaced")
-    merge_id = uuid.uuid4().hex
+    merge_id, arrival = uuid.uuid4().hex, f"struct({', '.join(ARRIVAL_ORDER)})"
+    stored = table.rows_of(records).groupBy("UniqueId").agg(F.expr(f"max({arrival}) AS stored_arrival"))
     winners = (
         newest_arrival(records)
-        .join(replaced.selectExpr("UniqueId", "'updated' AS action").distinct(), "UniqueId", "left")
-        .selectExpr(*BOOKING_FIELDS, f"'{merge_id}' AS merge_id", "coalesce(action, 'inserted') AS merge_action")
+        .join(stored, "UniqueId", "left")
+        .where(f"stored_arrival IS NULL OR stored_arrival <= {arrival}")
+        .withColumn("merge_id", F.lit(merge_id))
+        .withColumn("merge_action", F.expr("if(stored_arrival IS NULL, 'inserted', 'updated')"))
     )
-    touched = partition_values(replaced, BOOKING_MONTH)
-    survivors = arrived_ids.join(stored.where(in_partitions(BOOKING_MONTH, touched)), "UniqueId", how="left_anti")
-    rewritten = warehouse.draft(RAW_BOOKINGS, with_booking_month(winners).unionByName(survivors), BOOKING_MONTH)
-    merged = warehouse.added_to_current(rewritten, drop=touched)
-    warehouse.publish(merged, warehouse.draft_append(SET_ASIDE, unseen_lines(warehouse, SET_ASIDE, unusable)))
-    return warehouse.read(merged).selectExpr(
-        *BOOKING_FIELDS, f"if(merge_id = '{merge_id}', merge_action, 'kept') AS action"
+    winners = materialize(winners.select(*BOOKING_FIELDS, *_AUDIT_COLUMNS), "winners")
+    merged = table.draft_change(winners, replaced=winners.where("merge_action = 'updated'"))
+    set_aside = warehouse.draft_append(SET_ASIDE, unseen_lines(warehouse, SET_ASIDE, unusable))
+    return Merge(merge_id, winners, merged, set_aside)
+
+
+def upsert_bookings(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Let each id's newest record in the line table ``feed`` replace all stored rows of that id.
+
+    A record never replaces one that arrived after it, so feeds may be merged again and in any order. Bad lines and
+    records without an id are added to a quarantine, each once. Returns the merged table, with each row's ``action``:
+    inserted, updated or kept.
+    """
+    if by_booking_id(warehouse, RAW_BOOKINGS).layout is None:
+        store_bookings(warehouse, warehouse.read(RAW_BOOKINGS))
+    with temporary_tables(warehouse.spark):
+        merge = draft_upsert(warehouse, feed)
+    warehouse.publish(merge.table, merge.set_aside)
+    return warehouse.read(merge.table).selectExpr(
+        *BOOKING_FIELDS, f"if(merge_id = '{merge.merge_id}', merge_action, 'kept') AS action"
     )

@@ -12,6 +12,7 @@ from tripmart.functions import json_text, text, time_text
 from tripmart.functions.quoting import identifier, literal
 from tripmart.models.staging import has_segments, segment_count, segment_list
 from tripmart.sources.bucket import table_name_of
+from tripmart.sources.json_lines import parse_lines
 
 
 def evaluate(spark, values, *expressions):
@@ -80,6 +81,19 @@ def test_marked_members_and_elements_keep_their_values_and_types(spark):
             assert json.dumps([json.loads(element) for element in elements]) == json.dumps(expected)
 
 
+def test_strings_that_look_like_protected_numbers_pass_unchanged(spark):
+    texts = ["\x7f12", '"\x7f1.5"', "\x7f!", "\x7f", "\\\x7f1", "\\u007f1", "\\\\u007F", "a\x7f\x7f-0!"]
+    texts.append("number_7c1e40:12")
+    lines = [f'{{"text": {text}, "number": 1.50, "list": [{text}, 2e0]}}' for text in map(json.dumps, texts)]
+    raw = [f'{{"text": {json.dumps(text, ensure_ascii=False)}}}' for text in texts]
+    assert "\\u007f" in lines[0] and "\x7f" in raw[0]
+    found = parse_lines(table(spark, [(line,) for line in lines + raw], "line string"), ["text", "number", "list"])
+    found = found.collect()
+    assert [row.text for row in found] == texts * 2
+    for row, text in zip(found, texts):
+        assert row.number == "1.50" and row.list.endswith("2e0]") and json.loads(row.list) == [text, 2]
+
+
 def test_segment_lists_agree_with_a_strict_parser(spark):
     def refuse(constant):
         raise ValueError(constant)

@@ -17,10 +17,13 @@ from collections.abc import Iterable, Sequence
 
 from tripmart.functions.quoting import identifier, literal
 
+KINDS = ("null", "string", "object", "array", "boolean", "nan", "float", "integer", "big_integer")
+
 _FRAME = "frame_7c1e40"
 _FRAME_END = "end_7c1e40"
 _DAMAGE = "damage_7c1e40"
-_NUMBER_TAG = "number_7c1e40:"
+# The control character DEL, as SQL literals and regular expressions both spell it.
+_NUMBER_TAG = r"\u007F"
 _JSON_SPACE = r"[ \t\r\n]*+"
 _EXPONENT = "[eE][+-]?[0-9]++"
 _INEXACT_NUMBER = rf"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?={_JSON_SPACE}[,\]}}])"
@@ -59,18 +62,29 @@ def is_json(text: str, allow_nan: bool = True) -> str:
 
 
 def protect_numbers(text: str) -> str:
-    """Turn the numbers that a parser would respell into tagged strings. This does not change what is valid JSON."""
+    """Turn the numbers that a parser would respell into tagged strings. This does not change what is valid JSON.
+
+    Where the text has the tag itself, plainly or as an escape, a ``!`` is put after it to tell it from a real one.
+    """
     other_text = rf"""(?:"(?:[^"\\]++|\\.)*+"|[^":,\[]++|[:,\[](?!{_JSON_SPACE}{_INEXACT_NUMBER}))*+"""
     next_number = rf"\G({other_text}[:,\[]{_JSON_SPACE})({_INEXACT_NUMBER})"
-    tagged = f"""regexp_replace({text}, r'{next_number}', '$1"{_NUMBER_TAG}$2"')"""
-    may_hold_one = rf"""{text} RLIKE r'[:,\[]{_JSON_SPACE}{_INEXACT_NUMBER}'"""
-    return f"if({may_hold_one}, {tagged}, {text})"
+    own_tag = rf"{_NUMBER_TAG}|(?<!\\)(?:\\\\)*+\\u007[fF]"
+
+    def tagged(source: str) -> str:
+        return f"""regexp_replace({source}, r'{next_number}', '$1"{_NUMBER_TAG}$2"')"""
+
+    return rf"""CASE
+        WHEN contains({text}, '{_NUMBER_TAG}') OR contains({text}, r'\u007')
+            THEN {tagged(f"regexp_replace({text}, r'{own_tag}', '$0!')")}
+        WHEN {text} RLIKE r'[:,\[]{_JSON_SPACE}{_INEXACT_NUMBER}' THEN {tagged(text)}
+        ELSE {text}
+    END"""
 
 
 def restore_numbers(value: str) -> str:
     """A value that was read as text from protected JSON, with its numbers as the source spelled them."""
     untagged = rf"""regexp_replace({value}, r'"?{_NUMBER_TAG}([-+.0-9eE]++)"?', '$1')"""
-    return f"if(contains({value}, '{_NUMBER_TAG}'), {untagged}, {value})"
+    return f"if(contains({value}, '{_NUMBER_TAG}'), replace({untagged}, '{_NUMBER_TAG}!', '{_NUMBER_TAG}'), {value})"
 
 
 def opens_array(text: str) -> str:
@@ -142,7 +156,7 @@ def has_quoted_number(marked_value: str) -> str:
 
 
 def kind_of(marked_value: str) -> str:
-    """One of null, string, object, array, boolean, nan, float, integer (within 64 bits) and big_integer."""
+    """One of :data:`KINDS`. An integer that does not fit 64 bits is a big_integer."""
     return f"""CASE
         WHEN {marked_value} IS NULL THEN 'null'
         WHEN startswith({marked_value}, ' ') THEN 'string'

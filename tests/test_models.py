@@ -1,22 +1,25 @@
 """The models and business questions on a handful of bookings whose results are worked out by hand."""
 
 import json
+import random
+import re
 from collections import Counter
 from datetime import datetime
 
 import pytest
 
-from tests.support import AIRPORTS, AIRPORTS_SCHEMA, BOOKINGS_SCHEMA, booking, plan_of, rows_of, table
+from tests.support import AIRPORTS, AIRPORTS_SCHEMA, BOOKINGS_SCHEMA, booking, plan_of, rows_of, table, work_of
 from tripmart.analytics import questions
 from tripmart.models import views
 from tripmart.models.airport_history import add_journey_as_of, country_history
-from tripmart.models.enriched import enrich, enrich_segments
+from tripmart.models.enriched import enrich, enrich_in_parts, enrich_segments
 from tripmart.models.staging import stage_airports, stage_segments
 from tripmart.models.summary import summarize, summarize_raw
 from tripmart.operators import skew
 from tripmart.operators.skew import HotKeys
 from tripmart.quality import checks
 from tripmart.schemas import MissingColumnsError
+from tripmart.session import materialize
 from tripmart.sources.tables import read_raw_tables
 
 UNREADABLE = {"ArrivalAirportCode": "JFK", "SegmentNumber": "x", "LegNumber": "1.0", "NumberOfPassengers": "2147483648"}
@@ -157,8 +160,26 @@ def test_hot_ids_cause_no_second_parse_or_shuffle_of_any_booking(spark, data_dir
     summary = summarize_raw(*read_raw_tables(spark, data_dir))
     summary.collect()
     final_plan = plan_of(summary).partition("== Initial Plan ==")[0]
-    above_routes, _, routes = final_plan.partition("Union")
-    assert routes.count("Generate") == 2 and "UniqueId" not in above_routes
+    assert final_plan.count("Generate") == final_plan.count("FileScan parquet [UniqueId") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*UniqueId", final_plan)) == 1
+    assert "bitmap_construct_agg" in final_plan
+
+
+def test_ids_with_a_third_of_the_rows_each_are_found_split_and_counted_exactly(spark, airports, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 100)
+    chance, codes = random.Random(0), ["LHR", "MAN", "CDG", "JFK", "AAA", "ZZZ", "AAB", "BAA", "lhr", "", "LHRX", "ÄAA"]
+    rows = [
+        booking([None, "hot", str(number // 7)][number % 3], "-".join(chance.choices(codes[number % 3 :], k=3)))
+        for number in range(3000)
+    ]
+    bookings = materialize(table(spark, rows, BOOKINGS_SCHEMA), "bookings")
+    hot = HotKeys.find(bookings, "UniqueId")
+    parts = enrich_in_parts(bookings, airports, hot).groupBy("UniqueId", "part").count()
+    assert len(hot.hashes) == 2 and parts.where("count > 150").isEmpty()
+    assert work_of(spark, tmp_path, summarize_raw(bookings, airports).collect).rows_read == len(rows)
+    by_parts = {grain: rows_of(summarize_raw(bookings, airports, grain)) for grain in ("segment", "booking")}
+    monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys())
+    assert by_parts == {grain: rows_of(summarize(enrich(bookings, airports), grain)) for grain in by_parts}
 
 
 def test_the_null_check_reads_only_bookings_without_an_id(spark, data_dir):

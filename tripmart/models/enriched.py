@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.staging import SEGMENT_COLUMNS, declared_bookings, stage_airports, stage_segments, staged_bookings
-from tripmart.operators.skew import Lookup, by_key
+from tripmart.models.staging import (
+    BOOKING_HEADER,
+    SEGMENT_COLUMNS,
+    declared_bookings,
+    explode_segments,
+    stage_airports,
+    stage_segments,
+    staged_bookings,
+)
+from tripmart.operators.skew import HotKeys, Lookup, by_key
 
 ENRICHED_COLUMNS = (*SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType")
 # About how many rows the model has per raw booking, by which its storage is planned.
@@ -42,14 +50,14 @@ class Countries:
         return add_journey(rows, self.add)
 
 
-def _first_copies(segments: DataFrame) -> DataFrame:
+def _first_copies(segments: DataFrame, booking: Sequence[str] = ("UniqueId",)) -> DataFrame:
     """The distinct segments, with ``is_new_departure`` on one row per id and departure airport.
 
     Sorting each id's rows puts copies, and equal airports, side by side. It needs no shuffle if the rows are
     partitioned by id, and unlike ``distinct`` no hash table of all of them.
     """
-    others = ", ".join(name for name in segments.columns if name not in ("UniqueId", "DepartureAirportCode"))
-    in_order = f"OVER (PARTITION BY UniqueId ORDER BY DepartureAirportCode, {others})"
+    others = ", ".join(name for name in segments.columns if name not in (*booking, "DepartureAirportCode"))
+    in_order = f"OVER (PARTITION BY {', '.join(booking)} ORDER BY DepartureAirportCode, {others})"
     flagged = segments.selectExpr(
         "*",
         f"rank() {in_order} = row_number() {in_order} AS is_first_copy",
@@ -58,9 +66,9 @@ def _first_copies(segments: DataFrame) -> DataFrame:
     return flagged.where("is_first_copy").drop("is_first_copy")
 
 
-def _count_by_window(segments: DataFrame) -> DataFrame:
-    departures = "count_if(is_new_departure) OVER (PARTITION BY UniqueId) AS NumberOfSegments"
-    return _first_copies(segments).selectExpr(*segments.columns, departures)
+def _count_by_window(segments: DataFrame, booking: Sequence[str] = ("UniqueId",)) -> DataFrame:
+    departures = f"count_if(is_new_departure) OVER (PARTITION BY {', '.join(booking)}) AS NumberOfSegments"
+    return _first_copies(segments, booking).selectExpr(*segments.columns, departures)
 
 
 def _count_by_join(hot_segments: DataFrame) -> DataFrame:
@@ -117,6 +125,19 @@ def enrich(bookings: DataFrame, airports: DataFrame, then: Callable[[DataFrame],
     )
 
 
+def enrich_in_parts(bookings: DataFrame, airports: DataFrame, hot: HotKeys) -> DataFrame:
+    """The enriched model from one scan and one shuffle, with the rows of each ``hot`` id in many parts.
+
+    ``part`` is 0 for an id that is whole. In any other part NumberOfSegments counts that part alone. Equal segments
+    have equal headers and so the same part, which keeps the rows distinct.
+    """
+    part = hot.part(bookings.sparkSession, "UniqueId", BOOKING_HEADER)
+    together = ("UniqueId", "part") if hot else ("UniqueId",)
+    dealt = declared_bookings(bookings).selectExpr("*", f"{part} AS part").repartition(*together)
+    counted = _count_by_window(explode_segments(dealt, (*BOOKING_HEADER, "part")), together)
+    return Countries(airports).add_journey(counted)
+
+
 def located_segments(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """The enriched model without NumberOfSegments, which saves a pass over the rows."""
     return Countries(airports).add_journey(distinct_segments(bookings))

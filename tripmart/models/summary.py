@@ -8,7 +8,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import enrich
+from tripmart.models.enriched import enrich_in_parts
+from tripmart.models.staging import declared_bookings
+from tripmart.operators.skew import HotKeys
 
 TOTALS = ("bookings", "domestic", "international", "segment_rows", "sum_over_rows", "sum_over_bookings")
 
@@ -16,6 +18,29 @@ TOTALS = ("bookings", "domestic", "international", "segment_rows", "sum_over_row
 Grain = Literal["segment", "booking"]
 
 _MEAN_AT = {"segment": "sum_over_rows / segment_rows", "booking": "try_divide(sum_over_bookings, bookings)"}
+_OVER_BOOKINGS = (
+    "count(UniqueId) AS bookings",
+    "count_if(is_domestic AND UniqueId IS NOT NULL) AS domestic",
+    "count_if(is_international AND UniqueId IS NOT NULL) AS international",
+    "sum(segment_rows) AS segment_rows",
+    "sum(segment_count * segment_rows) AS sum_over_rows",
+    "sum(if(UniqueId IS NULL, 0, segment_count)) AS sum_over_bookings",
+)
+
+# All codes of three capitals fit one of Spark's bitmaps. Any other code gets a page, with one bit, of its own.
+_IS_REGULAR = r"departure RLIKE r'\A[A-Z]{3}\z'"
+_PAGE = f"if({_IS_REGULAR}, NULL, departure)"
+_LETTERS = " + ".join(f"{26**place} * (ascii(substring(departure, {place + 1}, 1)) - 65)" for place in range(3))
+_BIT = f"CASE WHEN {_IS_REGULAR} THEN {_LETTERS} WHEN departure IS NOT NULL THEN 0 END"
+
+
+def _per_booking(enriched: DataFrame, weight: str, also_by: Sequence[str]) -> DataFrame:
+    return enriched.groupBy(*also_by, "OriginCountry", "UniqueId").agg(
+        F.expr("bool_or(JourneyType = 'Domestic') AS is_domestic"),
+        F.expr("bool_or(JourneyType = 'International') AS is_international"),
+        F.expr("max(NumberOfSegments) AS segment_count"),
+        F.expr(f"sum({weight}) AS segment_rows"),
+    )
 
 
 def country_totals(enriched: DataFrame, weight: str = "1L", also_by: Sequence[str] = ()) -> DataFrame:
@@ -25,20 +50,38 @@ def country_totals(enriched: DataFrame, weight: str = "1L", also_by: Sequence[st
     first turns three distinct counts into plain counts, so Spark need not copy each row once per count, and it
     reuses the enriched model's partitioning by id.
     """
-    per_booking = enriched.groupBy(*also_by, "OriginCountry", "UniqueId").agg(
-        F.expr("bool_or(JourneyType = 'Domestic') AS is_domestic"),
-        F.expr("bool_or(JourneyType = 'International') AS is_international"),
-        F.expr("max(NumberOfSegments) AS segment_count"),
-        F.expr(f"sum({weight}) AS segment_rows"),
+    return _per_booking(enriched, weight, also_by).groupBy(*also_by, "OriginCountry").agg(*map(F.expr, _OVER_BOOKINGS))
+
+
+def _totals_of_parts(parts: DataFrame) -> DataFrame:
+    """Stacked totals of :func:`enrich_in_parts`.
+
+    Whole ids are summed per country as always. In the same aggregation the parts of a hot id are merged, with a bitmap
+    of their departure airports. The bitmaps of all its countries together then give that id's exact segment count.
+    """
+    departures = parts.selectExpr("*", "if(part > 0, DepartureAirportCode, NULL) AS departure")
+    pages = (
+        _per_booking(departures, "1L", ["part", "departure"])
+        .selectExpr("*", "if(part > 0, struct(UniqueId), NULL) AS hot_id", f"{_PAGE} AS page", f"{_BIT} AS bit")
+        .groupBy("OriginCountry", "hot_id", "page")
+        .agg(*map(F.expr, _OVER_BOOKINGS), F.expr("bitmap_construct_agg(bit) AS bitmap"))
     )
-    return per_booking.groupBy(*also_by, "OriginCountry").agg(
-        F.expr("count(UniqueId) AS bookings"),
-        F.expr("count_if(is_domestic AND UniqueId IS NOT NULL) AS domestic"),
-        F.expr("count_if(is_international AND UniqueId IS NOT NULL) AS international"),
-        F.expr("sum(segment_rows) AS segment_rows"),
-        F.expr("sum(segment_count * segment_rows) AS sum_over_rows"),
-        F.expr("sum(if(UniqueId IS NULL, 0, segment_count)) AS sum_over_bookings"),
+    on_page = "bitmap_count(bitmap_or_agg(bitmap) OVER (PARTITION BY hot_id, page))"
+    is_first = "row_number() OVER (PARTITION BY hot_id, page ORDER BY OriginCountry) = 1"
+    counted = (
+        pages.repartition("hot_id")
+        .selectExpr("*", f"if({is_first}, {on_page}, 0) AS on_page")
+        .selectExpr("*", "sum(on_page) OVER (PARTITION BY hot_id) AS segment_count")
+        .groupBy("OriginCountry", "hot_id", "segment_count")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
     )
+    of_one_id = {name: f"least({name}, 1)" for name in ("bookings", "domestic", "international")} | {
+        "segment_rows": "segment_rows",
+        "sum_over_rows": "segment_count * segment_rows",
+        "sum_over_bookings": "segment_count * least(bookings, 1)",
+    }
+    totals = (f"if(hot_id IS NULL, {name}, {of_one_id[name]}) AS {name}" for name in TOTALS)
+    return counted.selectExpr("OriginCountry", *totals)
 
 
 def add_up(totals: DataFrame) -> DataFrame:
@@ -46,13 +89,14 @@ def add_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("OriginCountry").agg(*(F.expr(f"sum({name}) AS {name}") for name in TOTALS))
 
 
-def summary_of_totals(totals: DataFrame, grain: Grain = "segment") -> DataFrame:
-    """The summary's columns from one row of totals per country.
+def summary_of_totals(totals: DataFrame, grain: Grain = "segment", also_by: Sequence[str] = ()) -> DataFrame:
+    """The summary's columns from one row of totals per country, and per value of ``also_by``.
 
     The published mean is taken over segment rows, so long trips weigh more. At grain 'booking' each id counts
     once, and a country without ids has no mean.
     """
     return totals.selectExpr(
+        *also_by,
         "OriginCountry",
         "bookings AS TransactionCount",
         "domestic AS DomesticTransactions",
@@ -67,5 +111,7 @@ def summarize(enriched: DataFrame, grain: Grain = "segment") -> DataFrame:
 
 
 def summarize_raw(bookings: DataFrame, airports: DataFrame, grain: Grain = "segment") -> DataFrame:
-    """The summary straight from the raw tables, with a single shuffle of the bookings."""
-    return summary_of_totals(add_up(enrich(bookings, airports, then=country_totals)), grain)
+    """The summary straight from the raw tables. Hot ids or not, the bookings are scanned and shuffled once."""
+    hot = HotKeys.find(declared_bookings(bookings), "UniqueId")
+    parts = enrich_in_parts(bookings, airports, hot)
+    return summary_of_totals(add_up(_totals_of_parts(parts)) if hot else country_totals(parts), grain)

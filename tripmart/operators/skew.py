@@ -81,6 +81,10 @@ class HotKeys:
         """A SQL condition, never null, for rows whose ``key`` is hot."""
         return f"(xxhash64({identifier(key)}) IN ({', '.join(map(str, self.hashes))}))" if self else "false"
 
+    def part(self, spark: SparkSession, key: str, by: Sequence[str]) -> str:
+        """A SQL expression that is 0 for ordinary keys, and deals a hot key's rows out from 1 by the columns ``by``."""
+        return f"if({self.test(key)}, 1 + pmod(hash({', '.join(map(identifier, by))}), {_slices(spark)}), 0)"
+
 
 def by_key(
     rows: DataFrame, key: str, together: Callable[[DataFrame], DataFrame], apart: Callable[[DataFrame], DataFrame]

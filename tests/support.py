@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmart.schemas import BOOKING_FIELDS, FEED_SCHEMA
+from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, FEED_SCHEMA
 from tripmart.session import build_session
 from tripmart.storage.warehouse import Warehouse
 
@@ -116,6 +116,16 @@ def feed_table(spark, rows):
     return table(spark, rows, FEED_SCHEMA)
 
 
+def airport_feed_table(spark, uploads):
+    """A line table from the airports, as tuples, and the raw lines of each time of upload."""
+    rows = [
+        (uploaded_at, number, item if isinstance(item, str) else as_line(dict(zip(AIRPORT_FIELDS, item))))
+        for uploaded_at, items in uploads.items()
+        for number, item in enumerate(items)
+    ]
+    return table(spark, rows, "uploaded_at timestamp_ntz, line_no bigint, line string")
+
+
 def write_file(path, content):
     """Write bytes, text, or a list of records and raw lines as JSON Lines."""
     if isinstance(content, list):

@@ -12,7 +12,9 @@ from tripmart.plans import (
     load_json,
     load_sources,
     month_partitions,
+    propagation,
     refresh,
+    run_history,
     upsert,
 )
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS
@@ -101,3 +103,16 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings, airports = read_raw_tables(spark, data_dir)
     feed = read_table(spark, data_dir, "booking_feed")
     return incremental_summary.refresh_incrementally(Warehouse.scratch(spark, "incremental"), bookings, feed, airports)
+
+
+def propagate_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry amended bookings and new airport lists through to the stored models, and log each row that changes."""
+    feeds = (read_table(spark, data_dir, name) for name in ("booking_feed", "airport_feed"))
+    return propagation.propagate_changes(Warehouse.scratch(spark, "changes"), *read_raw_tables(spark, data_dir), *feeds)
+
+
+def hourly_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and build hour by hour, and show each run's outcome with the summary that analysts then saw."""
+    warehouse = Warehouse.scratch(spark, "runs")
+    run_history.catch_up(warehouse, *(read_table(spark, data_dir, name) for name in ("booking_feed", "airport_feed")))
+    return run_history.history(warehouse)

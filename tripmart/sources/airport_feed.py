@@ -9,30 +9,52 @@ from tripmart.schemas import AIRPORT_FIELDS
 from tripmart.session import checkpoint
 from tripmart.sources.json_lines import IS_BAD, IS_RECORD, parse_lines
 
+_HAS_FIELD = f"""{IS_RECORD} AND contains(line, '"')"""
 
-def _loadable_uploads(airport_feed: DataFrame) -> DataFrame:
+
+def loadable_uploads(airport_feed: DataFrame) -> DataFrame:
     """The ``uploaded_at`` of each upload that a load would take: no bad line, and some record with a field."""
-    verdict = f"""NOT bool_or({IS_BAD}) AND bool_or({IS_RECORD} AND contains(line, '"')) AS loadable"""
+    verdict = f"NOT bool_or({IS_BAD}) AND bool_or({_HAS_FIELD}) AS loadable"
     uploads = parse_lines(airport_feed, ()).groupBy("uploaded_at").agg(F.expr(verdict))
     return uploads.where("loadable").select("uploaded_at")
 
 
+def judged_uploads(airport_feed: DataFrame) -> DataFrame:
+    """Each upload's ``status`` in a load, its ``records``, and how often they fail the two checks on the code."""
+    codes = parse_lines(airport_feed, ["AirportCode"]).groupBy("uploaded_at", "AirportCode")
+    counts = f"count_if({IS_RECORD}) AS records", f"bool_or({IS_BAD}) AS is_bad", f"bool_or({_HAS_FIELD}) AS has_field"
+    return (
+        codes.agg(*map(F.expr, counts))
+        .groupBy("uploaded_at")
+        .agg(
+            F.expr("if(bool_or(is_bad), 'failed', if(bool_or(has_field), 'loaded', 'skipped')) AS status"),
+            F.expr("sum(records) AS records"),
+            F.expr("sum(if(AirportCode IS NULL, records, 0)) AS null_codes"),
+            F.expr("count_if(AirportCode IS NOT NULL AND records > 1) AS repeated_codes"),
+        )
+    )
+
+
 def _entries(airport_feed: DataFrame) -> DataFrame:
     return parse_lines(airport_feed, AIRPORT_FIELDS).where(IS_RECORD).selectExpr("uploaded_at", *AIRPORT_FIELDS)
 
 
+def entries_of(airport_feed: DataFrame, uploaded_at: str | None) -> DataFrame:
+    """The airport list of one upload, whose time is given as text; empty for None."""
+    upload = airport_feed.where("false" if uploaded_at is None else f"uploaded_at = TIMESTAMP_NTZ '{uploaded_at}'")
+    return _entries(upload).drop("uploaded_at")
+
+
 def latest_airports(airport_feed: DataFrame) -> DataFrame:
     """The airport list of the latest loadable upload; empty if there is none."""
-    latest = _loadable_uploads(airport_feed).selectExpr("string(max(uploaded_at))").first()[0]
-    upload = airport_feed.where("false" if latest is None else f"uploaded_at = TIMESTAMP_NTZ '{latest}'")
-    return _entries(upload).drop("uploaded_at")
+    return entries_of(airport_feed, loadable_uploads(airport_feed).selectExpr("string(max(uploaded_at))").first()[0])
 
 
 def loaded_entries(airport_feed: DataFrame) -> DataFrame:
     """The entries of all loadable uploads, with their ``upload_no`` from 1 and the time they were ``replaced_at``."""
     # The one unpartitioned window sees a single row per upload.
     in_order = "OVER (ORDER BY uploaded_at)"
-    uploads = _loadable_uploads(airport_feed).selectExpr(
+    uploads = loadable_uploads(airport_feed).selectExpr(
         "uploaded_at", f"row_number() {in_order} AS upload_no", f"lead(uploaded_at) {in_order} AS replaced_at"
     )
     return _entries(airport_feed).join(checkpoint(uploads), "uploaded_at")

@@ -10,7 +10,7 @@ from tests.support import SOLD_AT, feed_rows, feed_table, record, rows_of, setti
 from tripmart.plans import load_json, load_sources
 from tripmart.sources import bucket as bucket_module
 from tripmart.sources import byte_ranges, uploads
-from tripmart.sources.bucket import Bucket
+from tripmart.sources.bucket import Bucket, BucketObject
 from tripmart.storage.arrow_files import ArrowLocation, locate
 
 FARES = [
@@ -34,6 +34,10 @@ def statuses(outcomes):
     return {outcome.object_key: outcome.status for outcome in outcomes}
 
 
+def raw_tables(warehouse):
+    return [name for name in warehouse.tables() if name != load_json.BUCKET_MANIFEST]
+
+
 @pytest.mark.parametrize("small_file_bytes", [bucket_module.SMALL_FILE_BYTES, 100], ids=["small", "large"])
 def test_every_layout_and_name_loads_the_same_table(warehouse, tmp_path, monkeypatch, small_file_bytes):
     monkeypatch.setattr(bucket_module, "SMALL_FILE_BYTES", small_file_bytes)
@@ -51,8 +55,8 @@ def test_every_layout_and_name_loads_the_same_table(warehouse, tmp_path, monkeyp
 
     outcomes = load_json.load_bucket(warehouse, str(root))
     assert [(outcome.status, outcome.rows, outcome.converted) for outcome in outcomes] == [("loaded", 2, ["at"])] * 5
-    assert warehouse.tables() == ["raw._hidden", "raw.array", "raw.in%20dented {é}+", "raw.lines", "raw.parts"]
-    for name in warehouse.tables():
+    assert raw_tables(warehouse) == ["raw._hidden", "raw.array", "raw.in%20dented {é}+", "raw.lines", "raw.parts"]
+    for name in raw_tables(warehouse):
         loaded = warehouse.read(name)
         assert loaded.schema.simpleString() == FARE_TYPE
         assert rows_of(loaded) == FARE_ROWS
@@ -80,11 +84,11 @@ def test_files_that_cannot_load_leave_their_tables_alone(warehouse, tmp_path):
 
     outcomes = load_json.load_bucket(warehouse, str(tmp_path / "in"))
     assert statuses(outcomes) == {key: status for key, (_, status) in unloadable.items()} | {"good.json": "loaded"}
-    assert {name: rows_of(warehouse.read(name)) for name in warehouse.tables()} == {
+    assert {name: rows_of(warehouse.read(name)) for name in raw_tables(warehouse)} == {
         **{f"raw.{name}": {("old",): 1} for name in ("cut", "no_records", "fees")},
         "raw.good": {(1,): 1},
     }
-    assert load_json.load_report(warehouse.spark, outcomes).where("row_count IS NOT NULL").count() == 1
+    assert load_json.bucket_report(warehouse, str(tmp_path / "in")).where("row_count IS NOT NULL").count() == 1
 
 
 @pytest.mark.parametrize("as_content", [list, json.dumps], ids=["lines", "array"])
@@ -135,7 +139,7 @@ def test_a_large_array_with_a_broken_frame_fails_like_a_small_one(warehouse, tmp
 
     monkeypatch.setattr(bucket_module, "SMALL_FILE_BYTES", 1)
     monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 9)
-    outcomes = load_json.load_bucket(warehouse, str(tmp_path / "in"))
+    outcomes = load_json.load_bucket(warehouse, str(tmp_path / "in"), again=True)
     assert statuses(outcomes) == expected
     assert all("JSON object" in outcome.reason for outcome in outcomes if outcome.status == "failed")
 
@@ -151,8 +155,11 @@ def test_files_listed_by_spark_are_those_of_a_full_walk(spark, tmp_path):
         for files in (bucket.all_files(), bucket.files(bucket.objects()))
     )
     assert found == walked and len(found) == 2 * len(names)
+    listed = bucket.timed_listing().select("object_key", "size_bytes", "uploaded_at_ms")
+    assert sorted(map(tuple, listed.collect())) == [tuple(*item.files) for item in bucket.objects()]
     (tmp_path / "bare").mkdir()
     assert all(Bucket(spark, str(tmp_path / name)).all_files().isEmpty() for name in ("bare", "missing"))
+    assert all(Bucket(spark, str(tmp_path / name)).listing().isEmpty() for name in ("bare", "missing"))
 
 
 def test_many_small_files_are_read_from_a_folder(spark, warehouse, tmp_path):
@@ -252,6 +259,7 @@ def test_a_folder_is_one_object_only_with_its_marker(spark, tmp_path):
     bucket = Bucket(spark, str(tmp_path))
     expected = {(name,): 1 for name in (*names, "_in/out.json")} | {("out.json",): 2}
     assert {(item.key,): len(item.files) for item in bucket.objects()} == expected
+    assert sorted(map(BucketObject.of, bucket.listing().collect()), key=lambda item: item.key) == bucket.objects()
     assert rows_of(bucket.all_lines().where("line != ''").select("object_key")) == expected
 
 
@@ -263,7 +271,7 @@ def test_files_that_share_a_name_each_keep_their_rows(spark, warehouse):
 
 
 def test_trouble_with_storage_is_not_taken_for_bad_content(warehouse, tmp_path, monkeypatch):
-    def unreachable(*_):
+    def unreachable(*_, **options):
         raise OSError("The store does not answer.")
 
     write_file(tmp_path / "in/a.json", [{"a": 1}])

@@ -2,7 +2,8 @@
 
 Spark's own inference drops always-empty keys, reads '' as null, cannot tell a column of arrays from one of text
 once the two mix, and needs a job per file. Here one aggregation counts, for all files at once, which kinds of
-value occur at which path of keys. Each file's schema follows from its own counts.
+value occur at which path of keys. Each file's schema follows from its own counts. If the lines have a ``position``,
+the same aggregation keeps each path's first values, and so also finds the columns that hold times.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -20,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tripmart.functions import json_text
 from tripmart.functions.quoting import literal
 from tripmart.functions.text import has_utc_word, is_blank
-from tripmart.session import materialize
+from tripmart.operators import first_values
 from tripmart.shipping import ship_library
 
 # Joins the keys of a path. No UTF-8 text holds this byte, so no key does.
@@ -39,11 +41,21 @@ class InferredColumn:
     non_null: int = 0
     # Whether the values can only be told apart by their JSON types, as the string "1" from 1 beside arrays.
     needs_marks: bool = False
+    holds_times: bool = False
 
     @property
     def name(self) -> str:
         return "_".join(self.path)
 
+    @property
+    def path_key(self) -> bytes:
+        """The path as :func:`array_values` gives it."""
+        return _PATH_SEPARATOR.join(json_text.mark_key(key).encode() for key in self.path)
+
+    @property
+    def stored_type(self) -> str:
+        return "timestamp_ntz" if self.holds_times else self.data_type
+
     @property
     def is_plain_text(self) -> bool:
         return self.data_type == "string" and not self.has_arrays
@@ -65,7 +77,7 @@ def infer_schema(lines: DataFrame) -> FileSchema:
 
 def add_counts(counts: DataFrame | None, lines: DataFrame) -> DataFrame:
     """The counts that a schema follows from, for the records behind ``counts`` and all ``lines`` as one file."""
-    new = _profile(lines.selectExpr("'' AS object_key", "line")).drop("object_key")
+    new = _profile(lines.selectExpr("'' AS object_key", "line")).drop("object_key", "holds_times")
     if counts is None:
         return new
     merged = {"occurrences": F.sum, "has_utc_word": F.bool_or, "has_quoted_number": F.bool_or, "place": F.min}
@@ -73,24 +85,23 @@ def add_counts(counts: DataFrame | None, lines: DataFrame) -> DataFrame:
 
 
 def schema_of_counts(counts: DataFrame) -> FileSchema:
-    return _resolve(counts.collect())
+    return _resolve(counts.selectExpr("*", "false AS holds_times").collect())
 
 
-class SchemaProfile:
-    """The counts for all files of a line table, from one pass. They are collected for one file at a time.
+def infer_schemas(lines: DataFrame, declared: bool = False) -> dict[str, FileSchema]:
+    """The schema of each file of a line table, from one pass. The counts are fetched file by file and not kept.
 
     With ``declared``, the files are read as sources with a declared schema are: objects stay whole, and NaN is no JSON.
     """
+    counts = _profile(lines, declared).repartition("object_key").sortWithinPartitions("object_key").toLocalIterator()
+    return {key: _resolve(list(own), not declared) for key, own in groupby(counts, key=lambda row: row.object_key)}
 
-    def __init__(self, lines: DataFrame, declared: bool = False):
-        self._flatten = not declared
-        self._counts = materialize(_profile(lines, declared).sortWithinPartitions("object_key"), "profile")
-
-    def object_keys(self) -> list[str]:
-        return sorted(key for (key,) in self._counts.select("object_key").distinct().collect())
 
-    def schema_of(self, object_key: str) -> FileSchema:
-        return _resolve(self._counts.where(F.col("object_key") == object_key).collect(), self._flatten)
+def array_values(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """A row per outermost array in ``lines``, all records: ``keep``, the array's ``path`` and its text as ``array``."""
+    members = _with_descendants(json_text.members(json_text.mark("line")))
+    arrays = lines.selectExpr(*keep, f"inline(filter({members}, member -> startswith(member.value, '[')))")
+    return arrays.selectExpr(*keep, "binary(key) AS path", f"{json_text.as_json('value')} AS array")
 
 
 def _with_descendants(members: str) -> str:
@@ -118,17 +129,33 @@ def _profile(lines: DataFrame, declared: bool = False) -> DataFrame:
     members = f"if(is_valid_utf8(line), {parsed}, NULL)"
     record = f"concat(array(('' AS key, '{{}}' AS value)), {members if declared else _with_descendants(members)})"
     no_record = f"array(('' AS key, if({is_blank('line')}, NULL, ' bad') AS value))"
-    return (
-        lines.selectExpr("object_key", f"posexplode(coalesce({record}, {no_record})) AS (place, node)")
-        .groupBy("object_key", "node.key", F.expr(f"{json_text.kind_of('node.value')} AS kind"))
-        .agg(
-            F.expr("count(*) AS occurrences"),
-            F.expr(f"bool_or(NOT startswith(node.value, '[') AND {has_utc_word('node.value')}) AS has_utc_word"),
-            F.expr(f"bool_or({json_text.has_quoted_number('node.value')}) AS has_quoted_number"),
-            F.expr("min(place) AS place"),
-        )
-        .withColumn("key", F.expr("binary(key)"))
+    order = ["position"] if "position" in lines.columns else []
+    nodes = lines.selectExpr("object_key", *order, f"posexplode(coalesce({record}, {no_record})) AS (place, node)")
+    text = f"""CASE
+        WHEN startswith(node.value, ' ') THEN {json_text.unmarked_string("node.value")}
+        WHEN node.key != '' AND NOT {json_text.is_nan("node.value")} THEN ''
+    END"""
+    facts = nodes.selectExpr("*", f"{text} AS text").selectExpr(
+        "object_key",
+        "node.key",
+        "place",
+        f"{json_text.kind_of('node.value')} AS kind",
+        f"NOT startswith(node.value, '[') AND {has_utc_word('node.value')} AS has_utc_word",
+        f"{json_text.has_quoted_number('node.value')} AS has_quoted_number",
+        *(f"{first_values.sample_entry(position, 'text')} AS entry" for position in order),
+    )
+    kinds = ", ".join(f"('{kind}' AS kind, count_if(kind = '{kind}') AS occurrences)" for kind in json_text.KINDS)
+    paths = facts.groupBy("object_key", "key").agg(
+        F.expr(f"filter(array({kinds}), seen -> seen.occurrences > 0) AS kinds"),
+        F.expr("bool_or(has_utc_word) AS has_utc_word"),
+        F.expr("bool_or(has_quoted_number) AS has_quoted_number"),
+        F.expr("min(place) AS place"),
+        *([first_values.smallest("entry").alias("sample")] if order else []),
     )
+    holds_times = first_values.holds_times("sample", "has_utc_word") if order else "false"
+    flags = ("has_utc_word", "has_quoted_number", "place", "holds_times")
+    judged = paths.selectExpr("*", f"{holds_times} AS holds_times")
+    return judged.selectExpr("object_key", "binary(key) AS key", "inline(kinds)", *flags)
 
 
 def _resolve(profile: list[Row], flatten: bool = True) -> FileSchema:
@@ -167,6 +194,7 @@ def _column(path: tuple[str, ...], seen: dict[str, Row]) -> InferredColumn:
         has_utc_marker=any(row.has_utc_word for row in seen.values()),
         non_null=sum(seen[kind].occurrences for kind in kinds - {"nan"}),
         needs_marks=data_type == "string" and (may_hold_nan or {"array", "string"} <= kinds),
+        holds_times="array" not in kinds and any(row.holds_times for row in seen.values()),
     )
 
 

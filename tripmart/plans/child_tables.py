@@ -1,31 +1,50 @@
-"""The arrays of JSON files as typed child tables, so that they can be queried without a hand-written model."""
+"""The arrays of JSON files as typed child tables, so that they can be queried without a hand-written model.
+
+The files are read twice, whatever their number: once to find their array columns, and once to store the elements
+of all of them. The elements of each column are then loaded as if they were the records of a file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripmart.functions import json_text
-from tripmart.functions.quoting import literal
-from tripmart.operators.schema_inference import InferredColumn, SchemaProfile, infer_schema, project_records
-from tripmart.plans.load_json import FileLoad, cells_of, distinct_names, load_each, load_records, logged, no_cells
-from tripmart.session import materialize
-from tripmart.sources.bucket import HEAD_LINES, Records, table_name_of
+from tripmart.operators.schema_inference import InferredColumn, array_values, infer_schemas
+from tripmart.plans.load_json import FileLoad, cells_of, distinct_names, draft_files, publish_loads
+from tripmart.session import materialize, temporary_tables
+from tripmart.sources.bucket import table_name_of
 from tripmart.storage.warehouse import Warehouse
 
-_LINKS = ("line_no", "element_no")
+_LINKS = {"line_no": "bigint", "element_no": "int"}
+
 
+def _element_records(lines: DataFrame, children: Mapping[str, tuple[str, InferredColumn]]) -> DataFrame:
+    """A line table with a file per child, given by its parent's key and column, and a record per element.
 
-def _element_records(lines: DataFrame, column: InferredColumn) -> Records:
-    """One record per element of the column's arrays. An element that is no object becomes ``{"value": element}``."""
-    arrays = project_records(lines, [replace(column, needs_marks=True)], ["elements"], keep=["object_key", "line_no"])
-    elements = arrays.selectExpr("object_key", "line_no", f"posexplode({json_text.array_elements('elements')})")
+    An element that is no object becomes ``{"value": element}``.
+    """
+    places = [{"child": child, "object_key": key, "path": column.path_key} for child, (key, column) in children.items()]
+    wanted = lines.sparkSession.createDataFrame(pa.Table.from_pylist(places))
+    parents = lines.join(wanted, "object_key", "left_semi").where("contains(line, '[')")
+    arrays = array_values(parents, keep=["object_key", "line_no"]).join(wanted, ["object_key", "path"])
+    elements = arrays.selectExpr("child", "line_no", f"posexplode({json_text.array_elements('array')})")
     line = """if(startswith(col, '{'), col, concat('{"value":', col, '}')) AS line"""
-    stored = materialize(elements.selectExpr("object_key", "line_no", "pos + 1 AS element_no", line), "elements")
-    ordered = stored.selectExpr("*", "struct(line_no, element_no) AS position")
-    return Records(ordered, ordered.where(f"line_no <= {HEAD_LINES}"))
+    records = elements.selectExpr("child AS object_key", "line_no", "pos + 1 AS element_no", line)
+    return materialize(records, "elements").selectExpr("*", "struct(line_no, element_no) AS position")
+
+
+def _draft_children(warehouse: Warehouse, lines: DataFrame, arrays: list[tuple[str, InferredColumn]]) -> list[FileLoad]:
+    children = {str(number): array for number, array in enumerate(arrays)}
+    names = distinct_names({(key, column.name): f"{table_name_of(key)}__{column.name}" for key, column in arrays})
+    child_names = dict(zip(children, names.values()))
+    with temporary_tables(warehouse.spark):
+        elements = _element_records(lines, children)
+        loads = draft_files(warehouse, elements, infer_schemas(elements), child_names, [*_LINKS])
+    return [replace(load, object_key=key, array_column=column.name) for load, (key, column) in zip(loads, arrays)]
 
 
 def load_child_tables(warehouse: Warehouse, lines: DataFrame) -> list[FileLoad]:
@@ -34,29 +53,13 @@ def load_child_tables(warehouse: Warehouse, lines: DataFrame) -> list[FileLoad]:
     A row holds one element, flattened, cleaned and typed like a record of a file, and points to its parent by
     ``_line_no`` and ``_element_no`` (from 1). There is an outcome for each child table and for each broken file.
     """
-    profile = SchemaProfile(lines)
-    arrays, broken = [], []
-    for key in profile.object_keys():
-        schema = profile.schema_of(key)
-        arrays += [(key, column) for column in schema.columns if column.has_arrays]
-        broken += [FileLoad(key, "failed", schema.flaw)] if schema.flaw else []
-    names = distinct_names({(key, column.name): f"{table_name_of(key)}__{column.name}" for key, column in arrays})
-
-    def load(array: tuple[str, InferredColumn]) -> FileLoad:
-        key, column = array
-        records = _element_records(lines.where(f"object_key = {literal(key)}"), column)
-        outcome = load_records(warehouse, key, names[key, column.name], records, infer_schema(records.lines), _LINKS)
-        return replace(outcome, array_column=column.name)
-
-    return logged([*load_each(warehouse.spark, load, arrays), *broken])
+    lines = lines.select("object_key", "line_no", "line")
+    schemas = sorted(infer_schemas(lines).items())
+    arrays = [(key, column) for key, schema in schemas for column in schema.columns if column.has_arrays]
+    broken = [FileLoad(key, "failed", schema.flaw) for key, schema in schemas if schema.flaw]
+    return publish_loads(warehouse, (_draft_children(warehouse, lines, arrays) if arrays else []) + broken)
 
 
 def child_cells(warehouse: Warehouse, outcomes: list[FileLoad]) -> DataFrame:
-    """The child tables in one common form: a row per non-null cell, its value in a typed slot."""
-    tables = [
-        cells_of(warehouse, outcome, _LINKS, object_key=outcome.object_key, array_column=outcome.array_column)
-        for outcome in outcomes
-        if outcome.table
-    ]
-    place = "object_key string, array_column string, line_no bigint, element_no int"
-    return reduce(DataFrame.unionByName, tables) if tables else no_cells(warehouse.spark, place)
+    """The child tables cell by cell."""
+    return cells_of(warehouse, outcomes, _LINKS, labels=["object_key", "array_column"])

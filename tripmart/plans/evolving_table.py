@@ -8,12 +8,14 @@ cleaning of a stored column is the table rebuilt, from the records' stored text.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators import timestamps
 from tripmart.operators.schema_inference import InferredColumn, add_counts, schema_of_counts
-from tripmart.plans.load_json import POSITION, FileLoad, cells_of, cleaned_rows, named_columns, no_cells, text_columns
+from tripmart.plans.load_json import POSITION, FileLoad, cells_of, cleaned_rows, named_columns, text_columns
 from tripmart.session import materialize
 from tripmart.sources.json_lines import IS_BAD, IS_RECORD, parse_lines
 from tripmart.storage.merge import unseen_lines
@@ -95,9 +97,9 @@ def add_records(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def stored_cells(warehouse: Warehouse) -> DataFrame:
     """The flat table as one row per non-null cell; none while column names collide."""
-    if not (layout := warehouse.progress(_JOB)):
-        return no_cells(warehouse.spark, "object_key string, line_no bigint")
-    columns = named_columns(schema_of_counts(warehouse.read(_COUNTS)), _LINKS)
-    converted = [name for name, column in layout.items() if column["type"] == "timestamp_ntz"]
-    table = FileLoad(FLAT_TABLE, "loaded", columns=columns, converted=converted, table=warehouse.current(FLAT_TABLE))
-    return cells_of(warehouse, table, _LINKS)
+    tables = []
+    if layout := warehouse.progress(_JOB):
+        found = named_columns(schema_of_counts(warehouse.read(_COUNTS)), _LINKS)
+        columns = {name: replace(found[name], holds_times=layout[name]["type"] == "timestamp_ntz") for name in found}
+        tables.append(FileLoad(FLAT_TABLE, "loaded", columns=columns, table=warehouse.current(FLAT_TABLE)))
+    return cells_of(warehouse, tables, {"object_key": "string", "line_no": "bigint"})

@@ -1,15 +1,21 @@
-"""Loading JSON files that have no declared schema, each into a flat, typed table of its own."""
+"""Loading JSON files that have no declared schema, each into a flat, typed table of its own.
+
+However many files there are, one pass over all of them finds each file's *plan*: its columns, their types, and
+which are cleaned or hold times. Files with the same plan are then projected and written in one job.
+"""
 
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +26,23 @@ from tripmart.operators import normalize, timestamps
 from tripmart.operators.schema_inference import (
     FileSchema,
     InferredColumn,
-    SchemaProfile,
     infer_schema,
+    infer_schemas,
     project_records,
     storable_names,
 )
 from tripmart.operators.value_counts import in_slot
-from tripmart.sources.bucket import HEAD_LINES, Bucket, BucketObject, Records, table_name_of
-from tripmart.storage.warehouse import TableVersion, Warehouse
+from tripmart.plans.manifest import Manifest, in_batches
+from tripmart.session import materialize, temporary_tables
+from tripmart.sources.bucket import Bucket, BucketObject, table_name_of
+from tripmart.storage.warehouse import TABLE_NO, TableVersion, Warehouse
 
 logger = logging.getLogger(__name__)
 
+BUCKET_MANIFEST = "reports.bucket_manifest"
 CONCURRENT_LOADS = 8
+# Up to this many plans each pick their files out of all lines. For more, the lines are first stored by plan.
+MAX_FILTERED_SCANS = 3
 POSITION = "_position"
 
 _CELL_SLOTS = {
@@ -63,14 +74,27 @@ class FileLoad:
     reason: str | None = None
     rows: int | None = None
     columns: dict[str, InferredColumn] = field(default_factory=dict)
-    converted: list[str] = field(default_factory=list)
     table: TableVersion | None = None
     array_column: str | None = None
 
+    @property
+    def table_name(self) -> str:
+        return table_name_of(self.object_key)
+
+    @property
+    def converted(self) -> list[str]:
+        return time_columns(self.columns)
+
+    def as_entry(self) -> dict:
+        """What a manifest keeps of the outcome."""
+        entry = {"status": self.status, "reason": self.reason}
+        counts = {"row_count": self.rows, "column_count": len(self.columns), "datetime_columns": len(self.converted)}
+        return entry | counts | {"plan": plan_of(self.columns)} if self.table else entry
+
 
 def named_columns(schema: FileSchema, links: Sequence[str] = ()) -> dict[str, InferredColumn]:
     """A file's columns by the names under which they are stored beside ``links``."""
-    reserved = [POSITION, *(f"_{link}" for link in links)]
+    reserved = [POSITION, TABLE_NO, *(f"_{link}" for link in links)]
     return dict(zip(storable_names([column.name for column in schema.columns], reserved), schema.columns))
 
 
@@ -78,6 +102,15 @@ def text_columns(columns: Mapping[str, InferredColumn]) -> list[str]:
     return [name for name, column in columns.items() if column.is_plain_text and column.non_null]
 
 
+def time_columns(columns: Mapping[str, InferredColumn]) -> list[str]:
+    return [name for name, column in columns.items() if column.holds_times]
+
+
+def plan_of(columns: Mapping[str, InferredColumn]) -> str:
+    """All that decides how a file's records become rows, as JSON. Of its counts it only says which are zero."""
+    return json.dumps({name: asdict(replace(each, non_null=min(each.non_null, 1))) for name, each in columns.items()})
+
+
 def cleaned_rows(lines: DataFrame, columns: Mapping[str, InferredColumn], links: Sequence[str] = ()) -> DataFrame:
     """The records as flat rows without UTC markers. ``position`` and ``links`` stay, with a leading underscore."""
     kept = {name: f"_{name}" for name in ("position", *links)}
@@ -85,21 +118,74 @@ def cleaned_rows(lines: DataFrame, columns: Mapping[str, InferredColumn], links:
     return normalize.strip_utc_marker(flat, [name for name in text_columns(columns) if columns[name].has_utc_marker])
 
 
-def load_records(
-    warehouse: Warehouse, object_key: str, name: str, records: Records, schema: FileSchema, links: Sequence[str] = ()
-) -> FileLoad:
-    """Replace the table ``raw.<name>`` by a file's records, flattened, cleaned and typed, with their ``links``."""
-    if schema.flaw:
-        return FileLoad(object_key, "failed", schema.flaw)
-    if not schema.columns:
-        return FileLoad(object_key, "skipped", "no records with fields")
-    columns = named_columns(schema, links)
-    cleaned = cleaned_rows(records.lines, columns, links)
-    head = cleaned_rows(records.head, columns) if records.head is not None and schema.records > HEAD_LINES else None
-    converted = timestamps.find_datetime_columns(cleaned, POSITION, text_columns(columns), head)
-    table = warehouse.draft(f"raw.{name}", timestamps.convert_datetime_columns(cleaned, converted).drop(POSITION))
-    warehouse.publish(table)
-    return FileLoad(object_key, "loaded", None, schema.records, columns, converted, table)
+def _lines_by_group(lines: DataFrame, groups: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """The lines of each group of files, with their file's place in the group as ``table_no``."""
+    if len(groups) <= MAX_FILTERED_SCANS and all(len(keys) == 1 for keys in groups):
+        return [lines.where(f"object_key = {literal(key)}").selectExpr("*", "0L AS table_no") for (key,) in groups]
+    places = [
+        {"object_key": key, "group_no": group_no, "table_no": table_no}
+        for group_no, keys in enumerate(groups)
+        for table_no, key in enumerate(keys)
+    ]
+    placed = lines.join(lines.sparkSession.createDataFrame(pa.Table.from_pylist(places)), "object_key")
+    if len(groups) > MAX_FILTERED_SCANS:
+        placed = materialize(placed, "lines", partition_by="group_no")
+    return [placed.where(f"group_no = {group_no}") for group_no in range(len(groups))]
+
+
+def draft_files(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    schemas: Mapping[str, FileSchema],
+    names: Mapping[str, str],
+    links: Sequence[str] = (),
+) -> list[FileLoad]:
+    """Draft ``raw.<name>`` for each file of ``lines``: its records flattened, cleaned and typed, with ``links``.
+
+    ``schemas`` and ``names`` go by the files' keys. There is an outcome for each of ``names``, in their order.
+    """
+    outcomes, by_plan = {}, defaultdict(list)
+    for key in names:
+        schema = schemas.get(key, FileSchema())
+        if schema.flaw:
+            outcomes[key] = FileLoad(key, "failed", schema.flaw)
+        elif not schema.columns:
+            outcomes[key] = FileLoad(key, "skipped", "no records with fields")
+        else:
+            outcomes[key] = FileLoad(key, "loaded", None, schema.records, named_columns(schema, links))
+            by_plan[plan_of(outcomes[key].columns)].append(key)
+
+    def draft(group: tuple[list[str], DataFrame]) -> list[FileLoad]:
+        keys, own_lines = group
+        columns = outcomes[keys[0]].columns
+        cleaned = cleaned_rows(own_lines, columns, [*links, "table_no"]).drop(POSITION)
+        rows = timestamps.convert_datetime_columns(cleaned, time_columns(columns))
+        tables = warehouse.draft_together({f"raw.{names[key]}": outcomes[key].rows for key in keys}, rows)
+        return [replace(outcomes[key], table=table) for key, table in zip(keys, tables)]
+
+    with temporary_tables(warehouse.spark):
+        groups = list(by_plan.values())
+        drafted = _side_by_side(warehouse.spark, draft, zip(groups, _lines_by_group(lines, groups)))
+    return list((outcomes | {outcome.object_key: outcome for outcome in drafted}).values())
+
+
+def _side_by_side(spark: SparkSession, load: Callable[..., list[FileLoad]], parts: Iterable) -> list[FileLoad]:
+    """Run the parts' Spark jobs at the same time, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(load), part) for part in parts]
+    return [outcome for future in started for outcome in future.result()]
+
+
+def publish_loads(warehouse: Warehouse, outcomes: list[FileLoad], *also: TableVersion) -> list[FileLoad]:
+    """Publish the drafted tables of ``outcomes`` in one step with ``also``, and log every outcome."""
+    warehouse.publish(*(outcome.table for outcome in outcomes if outcome.table), *also)
+    for outcome in outcomes:
+        detail = outcome.reason or (
+            f"{outcome.rows} rows, {len(outcome.columns)} columns, times in: {', '.join(outcome.converted) or 'none'}"
+        )
+        source = ", array ".join(filter(None, (outcome.object_key, outcome.array_column)))
+        logger.info("%s: %s (%s)", source, outcome.status, detail)
+    return outcomes
 
 
 def distinct_names(wanted: Mapping[Hashable, str]) -> dict[Hashable, str]:
@@ -116,96 +202,119 @@ def load_line_files(warehouse: Warehouse, lines: DataFrame) -> list[FileLoad]:
 
     Files that would share a table each get their own, named with a digest of the path, and the clash is reported.
     """
-    profile = SchemaProfile(lines)
-    names = distinct_names({key: table_name_of(key) for key in profile.object_keys()})
+    lines = lines.selectExpr("object_key", "line_no", "line", "line_no AS position")
+    schemas = infer_schemas(lines)
+    names = distinct_names({key: table_name_of(key) for key in sorted(schemas)})
 
-    def load(key: str) -> FileLoad:
-        name, shared = names[key], table_name_of(key)
-        records = Records.numbered(lines.where(f"object_key = {literal(key)}"))
-        outcome = load_records(warehouse, key, name, records, profile.schema_of(key), links=["line_no"])
-        if outcome.table and name != shared:
-            return replace(outcome, reason=f"stored as {name}, since another file also loads into {shared}")
-        return outcome
+    def noting_clash(outcome: FileLoad) -> FileLoad:
+        if not outcome.table or (name := names[outcome.object_key]) == outcome.table_name:
+            return outcome
+        return replace(outcome, reason=f"stored as {name}, since another file also loads into {outcome.table_name}")
 
-    return logged(load_each(warehouse.spark, load, names))
+    return publish_loads(warehouse, list(map(noting_clash, draft_files(warehouse, lines, schemas, names, ["line_no"]))))
 
 
-def load_bucket(warehouse: Warehouse, root: str) -> list[FileLoad]:
-    """Load every JSON file under ``root``, whatever its layout. A file's failure does not affect the others.
-
-    Files that would share a table are not loaded. Each table is replaced whole, so the job can simply be run
-    again after a stop.
-    """
-    bucket = Bucket(warehouse.spark, root)
-    objects = bucket.objects()
-    namesakes = Counter(item.table_name for item in objects)
+def _draft_objects(
+    warehouse: Warehouse, bucket: Bucket, objects: Sequence[BucketObject], links: Sequence[str]
+) -> list[FileLoad]:
+    """Draft each large object on its own and all small ones together. After an error, halves are tried apart."""
 
-    def load(item: BucketObject) -> FileLoad:
-        if namesakes[item.table_name] > 1:
-            return FileLoad(item.key, "collision", f"another file also loads into {item.table_name}")
+    def draft(part: Sequence[BucketObject]) -> list[FileLoad]:
         try:
-            records = bucket.records(item)
-            return load_records(warehouse, item.key, item.table_name, records, infer_schema(records.lines))
+            with temporary_tables(warehouse.spark):
+                lines = bucket.records(part, numbered="record_no" in links)
+                schemas = infer_schemas(lines) if len(part) > 1 else {part[0].key: infer_schema(lines)}
+                return draft_files(warehouse, lines, schemas, {item.key: item.table_name for item in part}, links)
         except (PySparkException, Py4JJavaError, OSError) as error:
-            logger.exception("Could not load %s", item.key)
-            return FileLoad(item.key, "error", str(error).partition("\n")[0])
+            if half := len(part) // 2:
+                return draft(part[:half]) + draft(part[half:])
+            logger.exception("Could not load %s", part[0].key)
+            return [FileLoad(part[0].key, "error", str(error).partition("\n")[0])]
 
-    largest_first = sorted(objects, key=lambda item: -item.size)
-    return logged(sorted(load_each(warehouse.spark, load, largest_first), key=lambda outcome: outcome.object_key))
+    small = [item for item in objects if item.is_small]
+    large = [[item] for item in sorted(objects, key=lambda item: -item.size) if not item.is_small]
+    return _side_by_side(warehouse.spark, draft, filter(None, [*large, small]))
 
 
-def load_each(spark: SparkSession, load: Callable, files: Iterable) -> list[FileLoad]:
-    """Run the files' Spark jobs side by side, so that small files do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(load), file) for file in files]
-    return [future.result() for future in started]
+def load_listed(
+    warehouse: Warehouse, bucket: Bucket, uploads: DataFrame, manifest: Manifest, links: Sequence[str] = ()
+) -> list[FileLoad]:
+    """Load the ``uploads`` of a bucket's listing, unless they have ``collides`` set, and enter them in the manifest.
 
+    A batch's tables and entries are published together, so a job that was stopped goes on with the next batch.
+    """
+    outcomes = []
+    for batch in in_batches(uploads):
+        loads = _draft_objects(warehouse, bucket, [BucketObject.of(row) for row in batch if not row.collides], links)
+        clashes = (row for row in batch if row.collides)
+        loads += [FileLoad(row.object_key, "collision", f"another file loads into {row.table_name}") for row in clashes]
+        listed = {row.object_key: row.asDict() for row in batch}
+        entries = manifest.draft([listed[load.object_key] | load.as_entry() for load in loads])
+        outcomes += publish_loads(warehouse, loads, entries)
+    return sorted(outcomes, key=lambda outcome: outcome.object_key)
+
+
+def load_bucket(warehouse: Warehouse, root: str, again: bool = False) -> list[FileLoad]:
+    """Load every JSON file under ``root``, whatever its layout. A file's failure does not affect the others.
 
-def logged(outcomes: list[FileLoad]) -> list[FileLoad]:
-    for outcome in outcomes:
-        detail = outcome.reason or (
-            f"{outcome.rows} rows, {len(outcome.columns)} columns, times in: {', '.join(outcome.converted) or 'none'}"
-        )
-        source = ", array ".join(filter(None, (outcome.object_key, outcome.array_column)))
-        logger.info("%s: %s (%s)", source, outcome.status, detail)
-    return outcomes
+    Files that would share a table are not loaded. Those whose outcome in the manifest still stands are not read, and
+    are left out of the result, unless they are to be loaded ``again``; :func:`bucket_report` covers all.
+    """
+    bucket, manifest = Bucket(warehouse.spark, root), Manifest(warehouse, BUCKET_MANIFEST)
+    # A group is a row per file, never more than Spark's own index of these files holds in one process.
+    listing = bucket.listing().selectExpr("*", "count(*) OVER (PARTITION BY table_name) > 1 AS collides")
+    return load_listed(warehouse, bucket, listing if again else manifest.pending(listing), manifest)
 
 
-def load_report(spark: SparkSession, outcomes: Sequence[FileLoad]) -> DataFrame:
-    """One row per file; the three counts are null unless it was loaded."""
-    rows = [
-        (outcome.object_key, table_name_of(outcome.object_key), outcome.status, outcome.rows)
-        + ((len(outcome.columns), len(outcome.converted)) if outcome.table else (None, None))
-        for outcome in outcomes
-    ]
-    return spark.createDataFrame(
-        rows,
-        "object_key string, table_name string, status string, row_count bigint, column_count int, datetime_columns int",
-    )
+def bucket_report(warehouse: Warehouse, root: str) -> DataFrame:
+    """The last outcome of each file that is now under ``root``; the three counts are null unless it was loaded."""
+    present = Bucket(warehouse.spark, root).listing().select("object_key")
+    entries = Manifest(warehouse, BUCKET_MANIFEST).latest().join(present, "object_key", "left_semi")
+    return entries.select("object_key", "table_name", "status", "row_count", "column_count", "datetime_columns")
+
+
+def stored_loads(warehouse: Warehouse, manifest: str = BUCKET_MANIFEST) -> list[FileLoad]:
+    """The loads whose rows the raw tables hold now, with the plans that the manifest has kept of them."""
+    loads = []
+    for entry in Manifest(warehouse, manifest).in_tables().toLocalIterator():
+        plan = json.loads(entry.plan)
+        columns = {name: InferredColumn(**(each | {"path": tuple(each["path"])})) for name, each in plan.items()}
+        table = warehouse.current(f"raw.{table_name_of(entry.object_key)}")
+        loads.append(FileLoad(entry.object_key, entry.status, None, entry.row_count, columns, table))
+    return loads
 
 
 def loaded_cells(warehouse: Warehouse, outcomes: Sequence[FileLoad]) -> DataFrame:
-    """The tables of :func:`load_line_files` in one common form: a row per non-null cell, its value in a typed slot."""
-    tables = [cells_of(warehouse, each, ["line_no"], object_key=each.object_key) for each in outcomes if each.table]
-    place = "object_key string, line_no bigint"
-    return reduce(DataFrame.unionByName, tables) if tables else no_cells(warehouse.spark, place)
+    """The tables of :func:`load_line_files` cell by cell."""
+    return cells_of(warehouse, outcomes, {"line_no": "bigint"}, labels=["object_key"])
 
 
-def no_cells(spark: SparkSession, place: str) -> DataFrame:
-    slots = ", ".join(f"{slot} {data_type}" for slot, data_type in _CELL_SLOTS.items())
-    return spark.createDataFrame([], f"{place}, column_name string, column_type string, {slots}")
+def cells_of(
+    warehouse: Warehouse, outcomes: Sequence[FileLoad], links: Mapping[str, str], labels: Sequence[str] = ()
+) -> DataFrame:
+    """Loaded tables in one common form: a row per non-null cell, with its value in a typed slot.
+
+    A cell is placed by ``labels``, which are attributes of its table's outcome, and by its row's ``links``, which are
+    given with their types. Tables with the same plan are read in one scan.
+    """
+    by_plan = defaultdict(list)
+    for outcome in (outcome for outcome in outcomes if outcome.table):
+        by_plan[plan_of(outcome.columns)].append(outcome)
+    types = dict.fromkeys(labels, "string") | links | {"column_name": "string", "column_type": "string"} | _CELL_SLOTS
+    no_cells = warehouse.spark.sql(f"SELECT {', '.join(f'NULL::{to} AS {name}' for name, to in types.items())} LIMIT 0")
+    return reduce(DataFrame.union, (_cells(warehouse, alike, links, labels) for alike in by_plan.values()), no_cells)
 
 
-def cells_of(warehouse: Warehouse, outcome: FileLoad, links: Sequence[str], **labels: str) -> DataFrame:
-    """A loaded table's non-null cells, placed by constant ``labels`` and by the rows' ``links``."""
+def _cells(warehouse: Warehouse, alike: Sequence[FileLoad], links: Iterable[str], labels: Sequence[str]) -> DataFrame:
     cells = []
-    for name, column in outcome.columns.items():
-        data_type = "timestamp_ntz" if name in outcome.converted else column.data_type
-        own_slot = "json_value" if column.has_arrays else _SLOT_OF_TYPE[data_type]
-        cells.append(f"{literal(column.name)}, '{data_type}', {in_slot(identifier(name), own_slot, _CELL_SLOTS)}")
-    table = warehouse.read(outcome.table)
-    return table.selectExpr(
-        *(f"{literal(label)} AS {name}" for name, label in labels.items()),
+    for name, column in alike[0].columns.items():
+        own_slot = "json_value" if column.has_arrays else _SLOT_OF_TYPE[column.stored_type]
+        value = in_slot(identifier(name), own_slot, _CELL_SLOTS)
+        cells.append(f"{literal(column.name)}, '{column.stored_type}', {value}")
+    by_table = {label: ", ".join(literal(getattr(outcome, label)) for outcome in alike) for label in labels}
+    rows = warehouse.read_together([outcome.table for outcome in alike])
+    return rows.selectExpr(
+        *(f"array({values})[{TABLE_NO}] AS {label}" for label, values in by_table.items()),
         *(f"_{link} AS {link}" for link in links),
         f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, column_type, {', '.join(_CELL_SLOTS)})",
     ).where(" OR ".join(f"{slot} IS NOT NULL" for slot in _CELL_SLOTS))

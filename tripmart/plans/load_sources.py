@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.functions import json_text
 from tripmart.functions.quoting import identifier
-from tripmart.operators.schema_inference import InferredColumn, SchemaProfile, project_records, storable_names
+from tripmart.operators.schema_inference import (
+    FileSchema,
+    InferredColumn,
+    infer_schemas,
+    project_records,
+    storable_names,
+)
 from tripmart.operators.skew import Lookup
+from tripmart.plans.manifest import Manifest, in_batches
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS
-from tripmart.session import materialize
+from tripmart.session import materialize, temporary_tables
 from tripmart.sources import json_lines, uploads
 from tripmart.sources.bucket import Bucket, BucketObject
 from tripmart.storage.warehouse import Warehouse
@@ -30,6 +35,8 @@ REFUSED_UPLOADS = "reports.refused_uploads"
 AIRPORT_UPLOADS = "reports.airport_uploads"
 
 _AIRPORT_JOB = "load_airports"
+# A key with every number padded to 20 digits, so that 9 comes before 10.
+_NATURAL_KEY = rf"regexp_replace(regexp_replace(object_key, r'\d+', '{'0' * 19}$0'), r'(?<!\d)0+(?=\d{{20}})', '')"
 
 
 @dataclass(frozen=True)
@@ -82,47 +89,46 @@ def load_uploads(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     return warehouse.read(table)
 
 
-def _upload_order(upload: BucketObject) -> list:
-    """By time of upload, and within one millisecond by name, with 9 before 10."""
-    return [upload.uploaded_at, re.sub(r"[0-9]+", lambda number: number[0].zfill(20), upload.key)]
-
-
 def load_airports(warehouse: Warehouse, folder: str) -> dict[str, str]:
     """Apply the new uploads of the airport list under ``folder`` in order of their times, each replacing the last.
 
     Returns, and adds to a report, each new upload's outcome: 'loaded', or 'skipped' (no fields, or older than the
     stored list) or 'failed' (a bad line), which leave the table as it was. A file that is written again is a new
-    upload. The table has the declared columns and any others of its upload, all as text.
+    upload. The table has the declared columns and any others of its upload, all as text. The uploads of a batch are
+    judged in one pass, and only the last that loads is written.
     """
-    bucket = Bucket(warehouse.spark, folder)
-    reported = warehouse.read(AIRPORT_UPLOADS).collect() if warehouse.current(AIRPORT_UPLOADS) else []
-    seen = {(row.object_key, row.uploaded_at_ms, row.size_bytes) for row in reported}
-    pending = [upload for upload in bucket.objects() if (upload.key, upload.uploaded_at, upload.size) not in seen]
-    pending.sort(key=_upload_order)
-    profile, outcomes = SchemaProfile(bucket.lines(pending), declared=True), {}
-    for upload in pending:
-        schema, place = profile.schema_of(upload.key), _upload_order(upload)
-        loads = schema.columns and place >= warehouse.progress(_AIRPORT_JOB, [])
-        outcomes[upload.key] = "failed" if schema.flaw else "loaded" if loads else "skipped"
-        if loads:
-            rows = _airport_rows(bucket.lines([upload]), [column.name for column in schema.columns])
-            warehouse.publish(warehouse.draft(RAW_AIRPORTS, rows), progress={_AIRPORT_JOB: place})
-        detail = schema.flaw or f"{schema.records} rows"
-        logger.info("Airport upload %s: %s (%s)", upload.key, outcomes[upload.key], detail)
+    bucket, manifest, outcomes = Bucket(warehouse.spark, folder), Manifest(warehouse, AIRPORT_UPLOADS), {}
+    with temporary_tables(warehouse.spark):
+        # Uploads are meant to replace one another, so none collides with a namesake.
+        listing = bucket.timed_listing().withColumns({"table_name": F.col("object_key"), "collides": F.lit(False)})
+        pending = manifest.pending(listing).selectExpr("*", f"struct(uploaded_at_ms, {_NATURAL_KEY}) AS place")
+        for uploads in in_batches(pending.orderBy("place")):
+            outcomes |= _apply_airport_uploads(warehouse, bucket, manifest, uploads)
     if warehouse.current(RAW_AIRPORTS) is None:
         warehouse.replace(RAW_AIRPORTS, _airport_rows(bucket.lines([]), []))
-    if pending:
-        report = {
-            "object_key": list(outcomes),
-            "uploaded_at_ms": [upload.uploaded_at for upload in pending],
-            "size_bytes": [upload.size for upload in pending],
-            "status": list(outcomes.values()),
-        }
-        rows = warehouse.spark.createDataFrame(pa.table(report)).hint("rebalance")
-        warehouse.publish(warehouse.draft_append(AIRPORT_UPLOADS, rows))
     return outcomes
 
 
+def _apply_airport_uploads(warehouse: Warehouse, bucket: Bucket, manifest: Manifest, uploads: list[Row]) -> dict:
+    schemas = infer_schemas(bucket.lines([BucketObject.of(upload) for upload in uploads]), declared=True)
+    stored_place, newest, entries = warehouse.progress(_AIRPORT_JOB, []), None, []
+    for upload in uploads:
+        schema = schemas.get(upload.object_key, FileSchema())
+        loads = bool(schema.columns) and list(upload.place) >= stored_place
+        newest = upload if loads else newest
+        status = "failed" if schema.flaw else "loaded" if loads else "skipped"
+        rows = schema.records if loads else None
+        entries.append(upload.asDict() | {"status": status, "reason": schema.flaw, "row_count": rows})
+        logger.info("Airport upload %s: %s (%s)", upload.object_key, status, schema.flaw or f"{schema.records} rows")
+    drafts, progress = [manifest.draft(entries)], {}
+    if newest:
+        fields = [column.name for column in schemas[newest.object_key].columns]
+        drafts.append(warehouse.draft(RAW_AIRPORTS, _airport_rows(bucket.lines([BucketObject.of(newest)]), fields)))
+        progress[_AIRPORT_JOB] = list(newest.place)
+    warehouse.publish(*drafts, progress=progress)
+    return {entry["object_key"]: entry["status"] for entry in entries}
+
+
 def _airport_rows(lines: DataFrame, found: list[str]) -> DataFrame:
     fields = [*AIRPORT_FIELDS, *(name for name in found if name not in AIRPORT_FIELDS)]
     lines = lines.selectExpr(f"{json_text.protect_numbers('line')} AS line")

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import literal
-from tripmart.functions.text import JSON_SUFFIX, is_blank
+from tripmart.functions.text import JSON_SUFFIX, is_blank, is_json_key, table_name
+from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
 from tripmart.sources import byte_ranges
 from tripmart.sources.json_lines import IS_RECORD, parse_lines, split_lines
@@ -30,13 +31,11 @@ from tripmart.storage.files import Folder, StoredFile, escape_glob
 
 SMALL_FILE_BYTES = 4 * 1024 * 1024
 HEAD_BYTES = 512 * 1024
-HEAD_LINES = 4096
 
 _PART_PREFIX = "part-"
 _PART_PATTERN = f"/{_PART_PREFIX}[^/]*$"
 _MARKER = "_SUCCESS"
-# Spark does read hidden names that hold an equals sign, and these must not count twice.
-_IS_VISIBLE = "NOT object_key RLIKE '(^|/)[_.]'"
+_POSITION = "struct(split, monotonically_increasing_id() AS place) AS position"
 
 
 @dataclass(frozen=True)
@@ -46,6 +45,12 @@ class BucketObject:
     key: str
     files: tuple[StoredFile, ...]
 
+    @classmethod
+    def of(cls, listed: Row) -> BucketObject:
+        """The object in a row of :meth:`Bucket.listing`, where a file may appear once more without its size."""
+        files = {file.path: StoredFile(*file) for file in listed.files}
+        return cls(listed.object_key, tuple(files.values()))
+
     @property
     def table_name(self) -> str:
         return table_name_of(self.key)
@@ -55,9 +60,9 @@ class BucketObject:
         return sum(file.size for file in self.files)
 
     @property
-    def uploaded_at(self) -> int:
-        """When the object was last written, in milliseconds since 1970."""
-        return max(file.modified for file in self.files)
+    def is_small(self) -> bool:
+        """Whether the object is read whole by one task, and so can be read together with others."""
+        return not self.is_folder and self.size <= SMALL_FILE_BYTES
 
     @property
     def is_folder(self) -> bool:
@@ -74,21 +79,13 @@ def table_name_of(object_key: str) -> str:
     return object_key.rpartition("/")[2].replace(JSON_SUFFIX, "").lower()
 
 
-@dataclass(frozen=True)
-class Records:
-    """What should be one file's records: a row for each, with its text as ``line``, in order of ``position``.
-
-    ``head`` is a short run of rows from the start that is cheap to read, if the file is large.
-    """
-
-    lines: DataFrame
-    head: DataFrame | None = None
-
-    @classmethod
-    def numbered(cls, lines: DataFrame) -> Records:
-        """From one file's rows of a line table."""
-        ordered = lines.selectExpr("*", "line_no AS position")
-        return cls(ordered, ordered.where(f"line_no <= {HEAD_LINES}"))
+def _with_record_numbers(records: DataFrame) -> DataFrame:
+    """Number a file's records, whose places count up within each split. Only the splits' sizes are shuffled."""
+    placed = records.selectExpr("*", "position.split")
+    splits = placed.groupBy("split").agg(F.expr("count(*) AS records"), F.expr("max(position.place) AS last_place"))
+    offsets = splits.selectExpr("split", "sum(records) OVER (ORDER BY split) - last_place AS offset")
+    numbered = Lookup(materialize(offsets, "splits")).join(placed, "split", ["offset"])
+    return numbered.selectExpr(*records.columns, "position.place + offset AS record_no")
 
 
 def _opens_with_record(start: bytes, lines: DataFrame) -> bool:
@@ -104,6 +101,17 @@ def _opens_with_record(start: bytes, lines: DataFrame) -> bool:
     return True
 
 
+def _is_visible(path: str) -> str:
+    """Spark does read hidden names that hold an equals sign, and these must not count twice."""
+    return f"NOT {path} RLIKE '(^|/)[_.]'"
+
+
+def _object_key(path: str, exports: Iterable[str]) -> str:
+    """A SQL expression for the key of the object that a file belongs to."""
+    folder, folders = f"regexp_replace({path}, '{_PART_PATTERN}', '')", ", ".join(map(literal, exports))
+    return f"if({folder} IN ({folders}), {folder}, {path})" if folders else path
+
+
 def _exports(files: Iterable[StoredFile]) -> set[str]:
     """The folders that are one object each."""
     return {file.path.rpartition("/")[0] for file in files if file.path.endswith(f"{JSON_SUFFIX}/{_MARKER}")}
@@ -136,9 +144,44 @@ class Bucket:
         self._root = Folder(spark, root)
 
     def objects(self) -> list[BucketObject]:
-        """All objects at any depth, in order of their keys. A root that does not exist has none."""
+        """All objects at any depth, in order of their keys, fetched one by one. For many, use :meth:`listing`."""
         return _as_objects(list(self._root.walk()) if self._root.exists() else [])
 
+    def listing(self) -> DataFrame:
+        """A row per object: ``object_key``, ``table_name``, ``uploaded_at_ms``, ``size_bytes`` and its ``files``.
+
+        Spark lists and measures the ordinary files itself and reads none. It tells no time for an empty one. A root
+        that does not exist has no objects.
+        """
+        hidden = list(self._root.hidden_files()) if (exists := self._root.exists()) else []
+        passed_over = pa.Table.from_pylist([file._asdict() for file in hidden])
+        sources = [self._spark.createDataFrame(passed_over)] if hidden else []
+        if exists:
+            reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+            listed = reader.load(escape_glob(self._root.path), pathGlobFilter=f"{{*{JSON_SUFFIX},{_PART_PREFIX}*}}")
+            path = self._root.relative_path
+            sized = listed.selectExpr(path("_metadata.file_path"), "length", "unix_millis(modificationTime)")
+            named = _input_files(listed).selectExpr(path("value"), "0L", "bigint(NULL)")
+            sources.append(sized.union(named).toDF(*StoredFile._fields).where(_is_visible("path")))
+        files = self._union(sources, "path string, size bigint, modified bigint")
+        keyed = files.selectExpr(f"{_object_key('path', _exports(hidden))} AS object_key", "*")
+        objects = keyed.where(is_json_key("object_key")).groupBy("object_key")
+        return objects.agg(
+            F.expr(f"{table_name('object_key')} AS table_name"),
+            F.expr("max(modified) AS uploaded_at_ms"),
+            F.expr("sum(size) AS size_bytes"),
+            F.expr("sort_array(collect_list(struct(path, size, modified))) AS files"),
+        )
+
+    def timed_listing(self) -> DataFrame:
+        """The :meth:`listing` of this moment, stored, and with the times of empty files, which are asked one by one."""
+        listing = materialize(self.listing(), "listing")
+        empty = listing.where("uploaded_at_ms IS NULL").selectExpr("object_key", "files[0].path").toLocalIterator()
+        if not (times := [{"object_key": key, "time": self._root.modified(path)} for key, path in empty]):
+            return listing
+        timed = listing.join(self._spark.createDataFrame(pa.Table.from_pylist(times)), "object_key", "left")
+        return timed.withColumn("uploaded_at_ms", F.coalesce("uploaded_at_ms", "time")).drop("time")
+
     def all_lines(self) -> DataFrame:
         """Like :meth:`lines` for every object. Spark lists the ordinary files itself, however many there are."""
         if not self._root.exists():
@@ -151,7 +194,7 @@ class Bucket:
             escape_glob(self._root.path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}"
         )
         keyed = listed.selectExpr(f"{self._root.relative_path('_metadata.file_path')} AS object_key", "value AS line")
-        keyed = keyed.where(_IS_VISIBLE)
+        keyed = keyed.where(_is_visible("object_key"))
         if exports:
             keyed = keyed.where(~F.regexp_replace("object_key", _PART_PATTERN, "").isin(exports))
         return keyed.unionByName(self.lines(_as_objects(list({*hidden, *parts}))))
@@ -166,7 +209,7 @@ class Bucket:
         # Spark lists empty files but gives no row for them. Their keys are those that are left over.
         keys = _input_files(listed).selectExpr(f"{self._root.relative_path('value')} AS object_key")
         empty = keys.where(f"endswith(object_key, '{JSON_SUFFIX}')").join(read, "object_key", "left_anti")
-        ordinary = read.unionByName(empty.selectExpr("*", "X'' AS body")).where(_IS_VISIBLE)
+        ordinary = read.unionByName(empty.selectExpr("*", "X'' AS body")).where(_is_visible("object_key"))
         hidden = [file for file in self._root.hidden_files() if file.path.endswith(JSON_SUFFIX)]
         return ordinary.unionByName(self.files(_as_objects(hidden)))
 
@@ -196,37 +239,38 @@ class Bucket:
             sources.append(self._spark.createDataFrame(pa.table({"object_key": empty, "body": [b""] * len(empty)})))
         return self._union(sources, "object_key string, body binary")
 
-    def records(self, item: BucketObject) -> Records:
-        """One object of any layout, cut into records. Large JSON Lines and large arrays are split among tasks.
+    def records(self, objects: Sequence[BucketObject], numbered: bool = False) -> DataFrame:
+        """What should be the records of one large object, or of any number of small ones, whatever their layout.
 
-        A large file that starts with ``[`` can only be an array, and one whose first line is a record can only be
-        JSON Lines. Any other is read whole, like a small one. A byte-order mark is no JSON, and spoils any file.
+        A row has ``object_key`` and the record's text as ``line``, in order of ``position``. If the records are to be
+        ``numbered``, it also has its ``record_no`` from 1, which costs a large object one more scan.
         """
-        key = f"{literal(item.key)} AS object_key"
-        if item.is_folder or item.size > SMALL_FILE_BYTES:
-            start = self._root.read_start(item.files[0].path, HEAD_BYTES).lstrip(byte_ranges.JSON_SPACE)
-            if start.startswith(codecs.BOM_UTF8):
-                return Records(self._spark.sql(f"SELECT {key}, string(X'EFBBBF') AS line, 0L AS position"))
-            if start.startswith(b"[") and not item.is_folder:
-                elements = materialize(byte_ranges.array_elements(self._spark, self._ranges([item])), "array")
-                return Records(elements.selectExpr(key, "*"), elements.where(f"position < {HEAD_LINES}"))
-            lines = self._ordered_lines(item).selectExpr(key, "line", "position")
-            if item.is_folder or _opens_with_record(start, lines):
-                return Records(lines, self._head(start))
-        return Records(record_texts(self.files([item])).withColumnRenamed("line_no", "position"))
-
-    def _ordered_lines(self, item: BucketObject) -> DataFrame:
+        if not objects[0].is_small and (lines := self._split_records(*objects)) is not None:
+            lines = lines.where(f"NOT {is_blank('line')}") if numbered else lines
+            records = lines.selectExpr(f"{literal(objects[0].key)} AS object_key", "line", _POSITION)
+            return _with_record_numbers(records) if numbered else records
+        texts = record_texts(self.files(objects))
+        return texts.selectExpr("object_key", "line", "line_no AS position", "line_no AS record_no")
+
+    def _split_records(self, item: BucketObject) -> DataFrame | None:
+        """``line`` and ``split`` for a file that many tasks can read, each the rows of its splits in their order.
+
+        A file that starts with ``[`` can only be an array, and one whose first line is a record can only be JSON Lines.
+        Any other must be read whole. A byte-order mark is no JSON, and spoils any file.
+        """
+        start = self._root.read_start(item.files[0].path, HEAD_BYTES).lstrip(byte_ranges.JSON_SPACE)
+        if start.startswith(codecs.BOM_UTF8):
+            return self._spark.sql("SELECT string(X'EFBBBF') AS line, 0L AS split")
+        if start.startswith(b"[") and not item.is_folder:
+            elements = materialize(byte_ranges.array_elements(self._spark, self._ranges([item])), "array")
+            split = f"struct(position div {byte_ranges.RANGE_BYTES} AS range, _metadata.file_block_start)"
+            return elements.selectExpr("line", f"{split} AS split")
         if item.is_hidden:
-            return self._hidden_lines([item]).selectExpr("line", "struct(start, line_no) AS position")
-        place = "struct(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
-        return self._text([item]).selectExpr("value AS line", f"{place} AS position")
-
-    def _head(self, start: bytes) -> DataFrame | None:
-        """The complete lines among a file's first bytes; none of a compressed file."""
-        if not start.startswith(b"{"):
-            return None
-        body = self._spark.createDataFrame(pa.table({"body": [start.rpartition(b"\n")[0]]}))
-        return split_lines(body).selectExpr("line", "line_no AS position")
+            lines = self._hidden_lines([item]).selectExpr("line", "start AS split")
+        else:
+            split = "struct(_metadata.file_name, _metadata.file_block_start)"
+            lines = self._text([item]).selectExpr("value AS line", f"{split} AS split")
+        return lines if item.is_folder or _opens_with_record(start, lines.selectExpr("line", _POSITION)) else None
 
     def _hidden_lines(self, objects: Sequence[BucketObject]) -> DataFrame:
         return split_lines(byte_ranges.whole_lines(self._spark, self._ranges(objects)))
@@ -243,11 +287,8 @@ class Bucket:
         return self._spark.read.text(self._paths(objects), lineSep="\n")
 
     def _key_of_file(self, objects: Sequence[BucketObject]) -> str:
-        key = self._root.relative_path("_metadata.file_path")
-        if folders := ", ".join(literal(item.key) for item in objects if item.is_folder):
-            folder = f"regexp_replace({key}, '{_PART_PATTERN}', '')"
-            key = f"if({folder} IN ({folders}), {folder}, {key})"
-        return f"{key} AS object_key"
+        exports = (item.key for item in objects if item.is_folder)
+        return f"{_object_key(self._root.relative_path('_metadata.file_path'), exports)} AS object_key"
 
     def _union(self, sources: list[DataFrame], schema: str) -> DataFrame:
         return reduce(DataFrame.unionByName, sources) if sources else self._spark.createDataFrame([], schema)

@@ -77,6 +77,10 @@ class Folder:
         else:
             yield StoredFile(name, status.getLen(), status.getModificationTime())
 
+    def modified(self, name: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._at(name)).getModificationTime()
+
     def read_start(self, name: str, size: int) -> bytes:
         """The first ``size`` bytes of a file, or all if it is shorter."""
         with closing(self._fs.open(self._at(name))) as stream:

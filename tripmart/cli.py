@@ -7,21 +7,26 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.views import SUMMARY_TABLE
-from tripmart.plans import load_json, refresh
+from tripmart.plans import load_json, refresh, run_history
 from tripmart.plans.latest_versions import BOOKING_VERSIONS, latest_bookings
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, REFUSED_UPLOADS, load_uploads
+from tripmart.plans.propagation import propagate_changes
 from tripmart.plans.upsert import upsert_bookings
+from tripmart.reporting.links import publish_links
 from tripmart.reporting.publish import publish_reports
 from tripmart.session import build_session
 from tripmart.sources.bucket import Bucket
+from tripmart.sources.tables import read_raw_tables, read_table
 from tripmart.storage.merge import compact
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feed import stream_landing_folder
+from tripmart.streaming.reloads import follow_bucket
 
 QUERY_PACKAGES = ("sources", "operators", "models", "quality", "analytics", "reporting", "plans", "streaming")
 
@@ -59,9 +64,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _load_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
-    outcomes = load_json.load_bucket(_warehouse(spark, options), options.root)
-    load_json.load_report(spark, outcomes).show(len(outcomes), truncate=False)
-    return int(any(outcome.status not in ("loaded", "skipped") for outcome in outcomes))
+    warehouse = _warehouse(spark, options)
+    load_json.load_bucket(warehouse, options.root, options.again)
+    report = load_json.bucket_report(warehouse, options.root)
+    report.orderBy("status", "object_key").show(options.rows, truncate=False)
+    return int(not report.where("status NOT IN ('loaded', 'skipped')").isEmpty())
+
+
+def _follow_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
+    follow_bucket(_warehouse(spark, options), options.root, options.interval).awaitTermination()
+    return 0
 
 
 def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -77,6 +89,32 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("booking_feed", "airport_feed")]
+
+
+def _propagate(spark: SparkSession, options: argparse.Namespace) -> int:
+    sources = *read_raw_tables(spark, options.data_dir), *_feeds(spark, options.data_dir)
+    changes = propagate_changes(_warehouse(spark, options), *sources).groupBy("change_day", "change_type").count()
+    changes.orderBy("change_day", "change_type", ascending=False).show(options.rows)
+    return 0
+
+
+def _hourly_runs(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    run_history.catch_up(warehouse, *_feeds(spark, options.data_dir), until=f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S}")
+    latest_first = warehouse.read(run_history.RUN_LOG).orderBy("run_at", ascending=False)
+    latest_first.show(options.rows)
+    return int(any(run.status != "published" for run in latest_first.take(1)))
+
+
+def _links(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    declared = {name: warehouse.read(name) for name in (RAW_BOOKINGS, RAW_AIRPORTS) if warehouse.current(name)}
+    publish_links(warehouse, declared).orderBy("coverage", ascending=False).show(options.rows, truncate=40)
+    return 0
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     for table in publish_reports(warehouse):
@@ -159,10 +197,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", help="a new folder to write the result to, instead of printing it")
     sub = command("load-bucket", _load_bucket, "load every JSON file under a folder into a table of its own")
     sub.add_argument("root")
+    sub.add_argument("--again", action="store_true", help="also load the files that have not changed")
+    sub = command("follow-bucket", _follow_bucket, "replace tables as JSON files appear or are uploaded again")
+    sub.add_argument("root")
+    sub.add_argument("--interval", help="keep running, for example every '5 minutes'; by default catch up and end")
     sub = command("load-uploads", _load_uploads, "load many small booking files of any layout into one table")
     sub.add_argument("root")
     sub = command("upsert", _upsert, "merge new and amended bookings into the raw table by id")
     sub.add_argument("feed", help="a Parquet table of arrived lines")
+    sub = command("propagate", _propagate, "carry amended bookings and new airport lists through to the models")
+    sub.add_argument("data_dir", help="a folder with the tables bookings, airports, booking_feed and airport_feed")
+    sub = command("hourly-runs", _hourly_runs, "make the hourly loads and builds that are due, and log each")
+    sub.add_argument("data_dir", help="a folder with the tables booking_feed and airport_feed")
     sub = command("landing-to-mart", _landing_to_mart, "load bookings and airports, check them, publish the models")
     sub.add_argument("landing", help="a folder with the sub-folders bookings and airports")
     sub = command("bucket-to-mart", _bucket_to_mart, "load files without a schema, check them, publish the models")
@@ -178,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--airports", default=RAW_AIRPORTS)
     sub.add_argument("--interval", help="keep running, for example every '1 hour'; by default catch up and end")
     command("report", _report, "store a column catalogue of all tables and a dashboard for each published model")
+    command("links", _links, "find and store how the raw tables can be joined")
     sub = command("compact", _compact, "merge the small files that many appends have left in tables")
     sub.add_argument("tables", nargs="+", help="for example raw.arrived_bookings")
     sub = command("sql", _sql, "run SQL over the stored tables")

@@ -266,3 +266,20 @@ def test_files_without_a_schema_give_the_summary_and_lasting_views(spark, wareho
 
     warehouse.replace(refresh.FILE_BOOKINGS, table(spark, HISTORY, BOOKINGS_SCHEMA).selectExpr("1 AS extra", "*"))
     assert rows_of(spark.newSession().table(view).select("UniqueId")) == {("a",): 1, ("b",): 2, ("c",): 1}
+
+
+def test_files_that_cannot_be_modelled_publish_nothing_even_after_a_good_load(warehouse, tmp_path):
+    root, without_itinerary = tmp_path / "in", record("a")
+    del without_itinerary["Itinerary"]
+    write_file(root / "locations.json", json.dumps([dict(zip(AIRPORT_FIELDS, row)) for row in AIRPORTS]))
+    assert refresh.bucket_to_mart(warehouse, str(root)).isEmpty()
+    write_file(root / "transactions.json", [record(7, OriginAirportCode=1)])
+    for _ in range(2):
+        assert rows_of(refresh.bucket_to_mart(warehouse, str(root))) == {(None, 1, 0, 1, 1.0): 1}
+    before = published(warehouse)
+    for content in ([record("a"), "cut off"], "", "[]", [without_itinerary], [record(None)]):
+        write_file(root / "transactions.json", content)
+        assert refresh.bucket_to_mart(warehouse, str(root)).isEmpty() and published(warehouse) == before
+    write_file(root / "transactions.json", [record("a")])
+    write_file(root / "old/Locations.json", [{"AirportCode": "LHR"}])
+    assert refresh.bucket_to_mart(warehouse, str(root)).isEmpty() and published(warehouse) == before

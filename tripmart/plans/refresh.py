@@ -12,9 +12,11 @@ from tripmart.models.descriptions import described
 from tripmart.models.enriched import enrich
 from tripmart.models.staging import airports_query, segments_query
 from tripmart.models.summary import summarize
-from tripmart.plans.load_json import load_bucket
+from tripmart.operators.normalize import map_columns
+from tripmart.plans.load_json import bucket_report, load_bucket
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, load_airports, load_bookings
 from tripmart.quality import checks
+from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, MissingColumnsError
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -118,11 +120,30 @@ def landing_to_mart(warehouse: Warehouse, landing: str) -> DataFrame:
 def bucket_to_mart(warehouse: Warehouse, root: str, quarantine: bool = False) -> DataFrame:
     """Load all files under ``root`` without a schema, and build the models on transactions.json and locations.json.
 
-    Either may have any layout, and one that cannot be loaded leaves its earlier table in use. Returns the summary
-    as stored, or no rows if a check failed. With ``quarantine``, offending rows are set aside instead.
+    Either may have any layout. Returns the summary as stored. If one of the two is missing, broken, empty or has a
+    namesake, lacks a column that staging needs, or fails a check, no model is published and there are no rows; tables
+    of earlier loads never stand in. With ``quarantine``, rows that fail a check are set aside instead.
     """
     load_bucket(warehouse, root)
-    return _summary_of(warehouse, FILE_BOOKINGS, FILE_AIRPORTS, quarantine)
+    needed = f"concat('raw.', table_name) IN ('{FILE_BOOKINGS}', '{FILE_AIRPORTS}')"
+    if bucket_report(warehouse, root).where(f"{needed} AND status = 'loaded'").count() < 2:
+        return _nothing_published(warehouse, "The bookings or the airports could not be loaded.")
+    try:
+        return _summary_of(warehouse, FILE_BOOKINGS, FILE_AIRPORTS, quarantine)
+    except MissingColumnsError as error:
+        return _nothing_published(warehouse, str(error))
+
+
+def _nothing_published(warehouse: Warehouse, reason: str) -> DataFrame:
+    logger.warning("%s The published models stay as they were.", reason)
+    return warehouse.spark.createDataFrame([], SUMMARY_SCHEMA)
+
+
+def _with_declared_text(table: DataFrame) -> DataFrame:
+    """A raw table in which ids, codes and names are text, even if a file without a schema had only numbers there."""
+    declared = {*BOOKING_FIELDS, *AIRPORT_FIELDS} - {"TransactionDateUTC"}
+    retyped = [name for name, data_type in table.dtypes if name in declared and data_type != "string"]
+    return map_columns(table, retyped, lambda column: f"string({column})")
 
 
 def publish_staging_views(warehouse: Warehouse, bookings: str, airports: str) -> dict[str, str]:
@@ -139,7 +160,7 @@ def publish_staging_views(warehouse: Warehouse, bookings: str, airports: str) ->
 
 def _summary_of(warehouse: Warehouse, bookings: str, airports: str, quarantine: bool = False) -> DataFrame:
     """Publish the staging models as lasting views of two raw tables, and the other models as tables."""
-    raw_tables = warehouse.read(bookings), warehouse.read(airports)
+    raw_tables = [_with_declared_text(warehouse.read(name)) for name in (bookings, airports)]
     if quarantine:
         refresh_with_quarantine(warehouse, *raw_tables)
     published = quarantine or build_models(warehouse, *raw_tables).published

@@ -67,5 +67,10 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, words, ex
     assert tuple(assemble_sequences(pieces, pad_id=9, length=8).first()) == (0, expected, [5], [0, words + 1])
 
 
+def test_pieces_of_a_table_in_memory_do_not_overlap(spark):
+    docs = spark.createDataFrame(pa.table({"doc_id": range(8), "text": ["a a a"] * 8}))
+    assert sorted(row.offset for row in pack_documents(docs, end_id=1).collect()) == list(range(0, 32, 4))
+
+
 def test_empty_table(spark):
     assert assemble_sequences(pack_documents(documents(spark, []), end_id=1), pad_id=0).isEmpty()

@@ -14,6 +14,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,13 @@ def _encoded(docs: DataFrame, end_id: int, tokenizer_file: str | None) -> DataFr
     shipped = ship_tokenizer(docs.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        before = 0
+        partition, before = TaskContext.get().partitionId(), 0
         for batch in sliced(batches):
             ids, bounds = chunk_encoder(shipped.value).encode(batch["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield {
                 "doc_id": batch["doc_id"],
-                "partition": batch["partition"],
+                "partition": np.full(len(batch), partition),
                 "before": before + bounds[:-1],
                 "doc_tokens": np.diff(bounds),
                 "ids": strings_between(ids, bounds * ids.itemsize).view(pa.large_binary()),
@@ -51,7 +52,6 @@ def _encoded(docs: DataFrame, end_id: int, tokenizer_file: str | None) -> DataFr
             before += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    rows = rows.withColumn("partition", F.spark_partition_id())
     schema = "doc_id long, partition int, before long, doc_tokens long, ids binary"
     return materialize(map_partitions(rows, encode, schema), "tokens", options=_PLAIN_PARQUET)
 
@@ -66,7 +66,8 @@ def pack_documents(
     or of four if the vocabulary needs them; :func:`piece_ids` reads either.
 
     Documents follow one another as they lie in the input's partitions; shuffle first for another order. A null or
-    empty text is just ``end_id``. Every row is packed, whether or not its id is null or repeated.
+    empty text is just ``end_id``. Every row is packed, whether or not its id is null or repeated, and however long
+    it is. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive.")

@@ -1,5 +1,6 @@
 """Kneser-Ney models against the textbook recursion, and held-out accuracy."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
 from tests.llm.texts import documents, prose
-from tripmart.llm.language import KneserNey, fit_language_identifier
+from tripmart.llm.language import KneserNey, LanguageIdentifier, fit_language_identifier
 from tripmart.llm.queries import document_languages
 from tripmart.sources.tables import read_table
 
@@ -38,6 +39,38 @@ def test_probabilities_follow_the_recursion_and_sum_to_one():
     assert model.probabilities(points(f"ab{chr(point)}" for point in range(2**16))).sum() == pytest.approx(1)
 
 
+def grams_of(text):
+    padded = [f"   {word} " for word in re.findall("[a-z]+", text.lower())]
+    return [word[start : start + 4] for word in padded for start in range(len(word) - 3)]
+
+
+def test_whole_texts_are_scored_as_by_the_recursion_and_ties_go_to_the_first_language(spark):
+    counts = {lang: Counter(grams_of(prose(1, 60, own))) for lang, own in (("a", "abcd"), ("b", "cdef"), ("c", "cdef"))}
+    models = [KneserNey(points(own), np.array(list(own.values()))) for own in counts.values()]
+    identifier = LanguageIdentifier(spark, 4, list(counts), models, np.full(3, np.inf))
+    docs = documents(spark, [(1, prose(2, 20, "abcd")), (None, prose(3, 20, "cdef")), (None, "Cd, dc!"), (1, "xyz")])
+    for text, found in docs.select("text", identifier.predict()).collect():
+        bits = {lang: -sum(np.log2(by_recursion(own, gram)) for gram in grams_of(text)) for lang, own in counts.items()}
+        best = min(bits, key=bits.get)
+        assert found.lang_pred == best != "c" and found.cross_entropy == pytest.approx(bits[best] / len(grams_of(text)))
+        assert found.score == pytest.approx(1 / sum(2 ** (bits[best] - each) for each in bits.values()))
+
+
+def test_a_sample_is_enough_and_a_key_does_not_make_a_short_text_foreign(spark):
+    examples = spark.createDataFrame([(prose(seed, 60, "ghijklmn"), "la") for seed in range(400)], ["text", "lang"])
+    whole, sampled = (fit_language_identifier(examples, max_bytes=size) for size in (10**6, 40_000))
+    assert not np.array_equal(*(model.models[0].probabilities(points(["ghij"])) for model in (whole, sampled)))
+    # The key is made up for the test.
+    texts = [f'{prose(999, 6, "ghijklmn")} = "fe3dcba9efcafe1bd0decaf7fadebeef"', prose(999, 12, "abcdef")]
+    assert [row.doc_id for row in sampled.drop_rejected(documents(spark, enumerate(texts))).collect()] == [0]
+
+
+def test_a_foreign_text_is_not_learned_among_few_either(spark):
+    rows = [(prose(seed, 60, "abcdefgh" if seed else "αβγδεζηθ"), "la") for seed in range(24)]
+    model = fit_language_identifier(spark.createDataFrame(rows, ["text", "lang"]))
+    assert model.models[0].probabilities(points(["   α"]))[0] < 2**-16
+
+
 def test_held_out_accuracy(spark, data_dir):
     predicted = document_languages(spark, data_dir).join(read_table(spark, data_dir, "documents"), "doc_id")
     held_out = predicted.where("held_out")

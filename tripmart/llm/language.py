@@ -3,7 +3,7 @@
 Spark counts the character n-grams of all texts that fit their label. The models are estimated from these counts and
 stored as sorted arrays of n-gram hashes. A text gets the language under which it has the lowest cross-entropy per
 character, and is rejected if even that is higher than calibration allows. Words are modelled one by one, in lower case
-and with their end as a last character; digits and punctuation say nothing about a language and are ignored.
+and with their end as a last character; digits, codes and punctuation say nothing about a language and are ignored.
 
 See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1998.
 """
@@ -27,6 +27,8 @@ from tripmart.session import materialize
 
 UNDETERMINED = "und"
 ORDER = 4
+# A language is learned from at most about this much text, which bounds its n-grams and so the size of its model.
+MAX_BYTES_PER_LANGUAGE = 1024**3
 
 _ALPHABET = 2**16
 _CALIBRATION_FOLDS = 8
@@ -35,8 +37,8 @@ _SPARE_BITS = 32
 # An outlier lies this many times as far above the upper quartile as that above the median, and some bits at least.
 _OUTLIER_SPREADS = 3
 _OUTLIER_MIN_BITS = 0.2
-# The quartiles of fewer texts say too little to call any an outlier.
-_OUTLIER_MIN_TEXTS = 20
+# Few texts say little, so the margins widen as their number falls: to twice their width for this many.
+_DOUBTFUL_TEXTS = 10
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
@@ -186,8 +188,8 @@ def _models(counts: pa.Table, languages: list[str], column: str, order: int) ->
 def _fitting(examples: DataFrame, order: int) -> DataFrame:
     """The ``examples`` without those that are predicted as another language or are outliers within their own.
 
-    Each half of the texts is judged by models of the other half, and copies count once in the quartiles. A language
-    that those models mostly fail to recognise keeps all its texts.
+    Each half of the texts is judged by models of the other half, and copies count once in the quartiles. The fewer
+    texts a language has, the further one must stand out. One that the models mostly fail to recognise keeps them all.
     """
     half = F.pmod(F.xxhash64(whole_text()), F.lit(2)) == 0
     keyed = examples.withColumns({"key": F.xxhash64("lang", whole_text()), "held_back": half})
@@ -206,18 +208,21 @@ def _fitting(examples: DataFrame, order: int) -> DataFrame:
                 bits[rows], chars[rows] = _code_lengths(models, order, batch["text"].filter(rows))
         batch, bits, chars = batch.filter(chars > 0), bits[chars > 0], chars[chars > 0]
         own = bits[np.arange(len(batch)), pc.index_in(batch["lang"], pa.array(languages)).to_numpy()]
-        verdicts = {"entropy": np.round((own - _SPARE_BITS) / chars, 2), "recognised": own <= bits.min(1)}
+        verdicts = {"entropy": np.round((own - _SPARE_BITS) / chars, 2), "behind": (own - bits.min(1)) / chars}
         return {**{name: batch[name] for name in ("key", "lang", "held_back")}, **verdicts}
 
-    schema = "key long, lang string, held_back boolean, entropy double, recognised boolean"
-    measured = materialize(map_texts(keyed, measure, schema).distinct(), "label-fit")
-    median, upper = (F.expr(f"percentile(if(recognised, entropy, NULL), {share}D)") for share in (0.5, 0.75))
+    measured = map_texts(keyed, measure, "key long, lang string, held_back boolean, entropy double, behind double")
+    measured = materialize(measured.distinct(), "label-fit")
+    median, upper = (F.expr(f"percentile(if(behind = 0, entropy, NULL), {share}D)") for share in (0.5, 0.75))
+    margin = F.greatest(_OUTLIER_SPREADS * (upper - median), F.lit(_OUTLIER_MIN_BITS))
+    doubt = _DOUBTFUL_TEXTS / F.count("*")
     levels = measured.groupBy("lang", "held_back").agg(
-        (upper + F.greatest(_OUTLIER_SPREADS * (upper - median), F.lit(_OUTLIER_MIN_BITS))).alias("fence"),
-        F.expr(f"count(*) >= {_OUTLIER_MIN_TEXTS} AND avg(int(recognised)) > 0.5 AS judged"),
+        (upper + margin * (1 + doubt)).alias("fence"),
+        (margin * doubt).alias("leeway"),
+        F.expr("avg(int(behind = 0)) > 0.5 AS judged"),
     )
     judged = measured.join(F.broadcast(levels.where("judged")), ["lang", "held_back"])
-    misfits = materialize(judged.where("NOT recognised OR entropy > fence").select("key"), "misfits")
+    misfits = materialize(judged.where("behind > leeway OR entropy > fence").select("key"), "misfits")
     return Lookup(misfits).join(keyed, "key", how="left_anti").select(examples.columns)
 
 
@@ -247,16 +252,29 @@ def _limits(held_back: DataFrame, languages: list[str], models: list[KneserNey],
     return limits
 
 
-def fit_language_identifier(examples: DataFrame, order: int = ORDER, keep: float = 0.999) -> LanguageIdentifier:
-    """Learn from the ``text`` of all ``examples`` that fit their ``lang``. Repeated rows count as often as they occur.
+def _bounded(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """All texts of a language that has at most ``max_bytes``, and of any other a sample of about that size."""
+    sizes = examples.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > max_bytes)
+    lot = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(2**40)) / 2**40
+    shares = [F.lit(value) for language, size in sizes.collect() for value in (language, max_bytes / size)]
+    return examples.where(lot < F.coalesce(F.create_map(*shares)[F.col("lang")], F.lit(1))) if shares else examples
+
+
+def fit_language_identifier(
+    examples: DataFrame, order: int = ORDER, keep: float = 0.999, max_bytes: int = MAX_BYTES_PER_LANGUAGE
+) -> LanguageIdentifier:
+    """Learn from the whole ``text`` of the ``examples`` that fit their ``lang``, up to ``max_bytes`` per language.
 
     Texts that do not fit their label are found first, since a model would learn them and its limit rise to their
-    level. The models hold every n-gram of the others, so their size grows with the number of distinct ones.
-    Rejection is calibrated on an eighth of these texts, with models that have not seen them, so that at least the
-    share ``keep`` of them passes. A language with too little text for that rejects nothing.
+    level. The models hold every n-gram of the others. Rejection is calibrated on an eighth of these texts, with
+    models that have not seen them, so that at least the share ``keep`` of them passes. A language with too little
+    text for that rejects nothing.
+
+    Repeated rows count as often as they occur. Rows without a language, null texts and all other columns, ids
+    included, teach nothing, and an empty table gives an identifier without languages.
     """
     held_back = F.pmod(F.xxhash64(whole_text()), F.lit(_CALIBRATION_FOLDS)) == 0
-    labelled = _fitting(examples.where("lang IS NOT NULL").select("lang", "text"), order)
+    labelled = _fitting(_bounded(examples.where("lang IS NOT NULL").select("lang", "text"), max_bytes), order)
     labelled = labelled.withColumn("held_back", held_back)
     counts = _count_ngrams(labelled, order)
     languages = sorted(pc.unique(counts["lang"]).to_pylist())

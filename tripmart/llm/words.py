@@ -100,9 +100,12 @@ def spaced_words(texts: pa.Array) -> Words:
 
 
 def plain_words(texts: pa.Array, digits: bool = True) -> Words:
-    """Words in lower case that hold only letters, their marks and, if wanted, digits. ASCII punctuation parts them."""
-    words = _split(texts, string.punctuation + ("" if digits else string.digits))
-    unwanted = r"[^\pL\pM\pN]+" if digits else r"[^\pL\pM]+"
+    """Words in lower case that hold only letters, their marks and digits. ASCII punctuation parts them.
+
+    Without ``digits`` the ASCII letters next to a digit go too, since codes and keys are no words.
+    """
+    words = _split(texts, string.punctuation)
+    unwanted = r"[^\pL\pM\pN]+" if digits else r"[a-z]*[0-9][a-z0-9]*|[^\pL\pM0-9]+"
     return words.spelled(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), unwanted, ""))
 
 

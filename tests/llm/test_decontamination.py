@@ -1,10 +1,13 @@
 """Greedy string tiling against a cubic version, and leaks planted in made-up texts."""
 
+import random
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, in_order, prose
-from tripmart.llm.decontamination import drop_contaminated, flag_contaminated, greedy_tiles
+from tripmart.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, greedy_tiles
+from tripmart.llm.tasks import text_key
 
 ITEM = prose("item", 40).split()
 TEMPLATE = prose("template", 8)
@@ -45,7 +48,7 @@ def test_leaks_are_found_in_any_order_and_spelling(spark):
         (4, f"{prose(4, 300_000)} {' '.join(ITEM[:20])}"),
         (5, " ".join(ITEM[:19] * 5)),
         (6, " ".join(reversed(ITEM))),
-        (7, f"{TEMPLATE} {prose(9, 12)} too short"),
+        (7, f"{TEMPLATE} {prose(9, 12)} short too"),
         (8, ITEMS[-1][1]),
         (9, None),
         (10, ""),
@@ -64,6 +67,35 @@ def test_leaks_are_found_in_any_order_and_spelling(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 5, 6, 7, 9, 10]
 
 
+def test_short_items_and_scripts_without_spaces_leak_too_and_ties_go_to_the_smaller_id(spark):
+    chinese = "".join(chr(0x4E00 + 7 * place) for place in range(30))
+    items = [(9, "one two three four"), (8, "Too short!"), (7, chinese), (6, "?")]
+    rows = ["one two three four", "x one two three", f"前文，{chinese[15:]}。{chinese[:15]}后"]
+    rows.append("too short: one two three four")
+    flagged = flag_contaminated(documents(spark, enumerate(rows)), spark.createDataFrame(items, ["item_id", "text"]))
+    assert in_order(flagged.select("doc_id", "n_items", "item_id", "coverage").collect()) == [
+        (0, 1, 9, 1.0),
+        (1, 0, None, 0.0),
+        (2, 1, 7, 1.0),
+        (3, 2, 8, 1.0),
+    ]
+
+
+def test_pruning_seeds_loses_no_leak_of_tiling_all_pairs(spark):
+    chance, phrases = random.Random(0), [prose(seed, 2 + seed % 6) for seed in range(9)]
+    items, texts = ({" ".join(chance.choices(phrases, k=chance.randint(1, 5))) for _ in range(n)} for n in (40, 150))
+    expected = {
+        (text, item_id)
+        for text in texts
+        for item_id, item in enumerate(list(map(hash, item.split())) for item in items)
+        if 2 * sum(n for *_, n in greedy_tiles(item, list(map(hash, text.split())), min(5, len(item)))) >= len(item)
+    }
+    docs = documents(spark, enumerate(texts))
+    leaks = find_leaks(docs, spark.createDataFrame(enumerate(items), ["item_id", "text"]))
+    found = leaks.join(docs.select(text_key().alias("key"), "text"), "key").select("text", "item_id")
+    assert in_order(found.collect()) == in_order(expected) and 100 < len(expected) < len(items) * len(texts) / 2
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()

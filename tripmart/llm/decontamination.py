@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents by greedy string tiling, also when their parts are reordered.
 
-A *tile* is a run of at least ``min_match`` words that an item and a document share; no word lies in two tiles.
-An item has leaked into a document if tiles cover enough of the item. Case and punctuation are ignored.
+A *tile* is a run of at least ``min_match`` words that an item and a document share, or all of a shorter item; no word
+lies in two tiles. An item has leaked into a document if tiles cover enough of the item. Case and punctuation are
+ignored, and in scripts that are written without spaces each character is a word.
 
 1. The documents are read once. A bit set of fixed size tells which runs of ``min_match`` words, the *seeds*, may
    be in the benchmark. Only those stretches of text go on, since every tile lies inside one.
@@ -18,6 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ _MODULUS = 2**61 - 1
 _BASE = 1_000_003
 # Stands between the stretches of a document, so that no tile spans two.
 _GAP = 0
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 Tile = tuple[int, int, int]
 
@@ -84,6 +87,10 @@ def greedy_tiles(item: list[int], text: list[int], min_match: int) -> list[Tile]
     return tiles
 
 
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
 def _seeds(words: Words, hashes: np.ndarray, min_match: int) -> tuple[np.ndarray, np.ndarray]:
     """The place and the hash of every run of ``min_match`` words inside one text."""
     places = ranges(words.bounds[:-1], np.maximum(words.counts - min_match + 1, 0))
@@ -92,14 +99,14 @@ def _seeds(words: Words, hashes: np.ndarray, min_match: int) -> tuple[np.ndarray
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> Columns:
-        words = plain_words(batch["text"])
+        words = _words(batch["text"])
         hashes = words.hashes()
-        _, seeds = _seeds(words, hashes, min_match)
+        seeds = [window_hashes(own, min(len(own), min_match) or 1) for own in np.split(hashes, words.bounds[1:-1])]
         return {
             "item_id": batch["item_id"],
             "item": batch["item"],
             "item_words": list_array(hashes.view(np.int64), words.counts),
-            "seeds": list_array(seeds.view(np.int64), np.maximum(words.counts - min_match + 1, 0)),
+            "seeds": list_array(np.concatenate(seeds).view(np.int64), list(map(len, seeds))),
         }
 
     distinct = benchmark.groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
@@ -117,43 +124,43 @@ def _seed_bits(items: DataFrame) -> np.ndarray:
 
 
 def _telling_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """``seed`` and ``item``, such that a document must share one of them with an item to cover enough of it.
+    """``seed``, ``item`` and its ``needed`` words: a document must share one of these seeds to cover so many.
 
-    Seeds of a template that many items share are left out wherever they alone could not cover enough. A common
-    phrase therefore does not pair every document with every item.
+    An item's seeds are left out, the most widely shared first, for as long as those could not cover enough on their
+    own. A common phrase therefore does not pair every document with every item.
     """
     placed = items.selectExpr("item", "size(item_words) AS length", "posexplode(seeds) AS (place, seed)")
-    shared = placed.groupBy("seed").agg(F.expr("min(item) != max(item) AS shared"))
-    spans = f"flatten(collect_list(if(shared, sequence(place, place + {min_match - 1}), NULL)))"
-    per_item = (
-        placed.join(shared, "seed")
-        .groupBy("item", "length")
-        .agg(
-            F.expr(f"size(array_distinct({spans})) AS shared_words"),
-            F.expr("collect_set(seed) AS every"),
-            F.expr("collect_set(if(shared, NULL, seed)) AS own"),
-        )
-    )
-    return per_item.selectExpr(f"explode(if(shared_words / length < {min_coverage}D, own, every)) AS seed", "item")
+    counted = with_summary(placed, placed.groupBy("seed").count(), "seed")
+    ranks = F.expr("sort_array(collect_list(struct(place, struct(count, seed) AS rank))).rank AS ranks")
+    needed = f"greatest(int(ceil({min_coverage}D * length - 1e-9)), 1) AS needed"
+    over_word = f"array_max(slice(ranks, greatest(word - {min_match - 1}, 1), least(word, {min_match})))"
+    last_kept = f"sort_array(transform(sequence(1, length), word -> {over_word}), false)[needed - 1]"
+    ranked = counted.groupBy("item", "length").agg(ranks).selectExpr("*", needed)
+    kept = f"transform(array({last_kept}), last -> filter(ranks, rank -> rank <= last).seed)[0]"
+    return materialize(ranked.selectExpr(f"explode(array_distinct({kept})) AS seed", "item", "needed"), "seeds")
 
 
-def _stretches(docs: DataFrame, seed_bits: np.ndarray, min_match: int) -> DataFrame:
+def _stretches(docs: DataFrame, seed_bits: np.ndarray, widths: Sequence[int]) -> DataFrame:
     """Per distinct text with any possible seed: these ``seeds``, and the ``words`` under them with their ``places``."""
     shipped = docs.sparkSession.sparkContext.broadcast(seed_bits)
 
+    def passing(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+        starts, seeds = _seeds(words, hashes, width)
+        slots = seeds >> (64 - _SEED_BITS)
+        passes = np.flatnonzero((shipped.value[slots >> 6] >> (slots & 63)) & 1)
+        return np.column_stack([starts[passes], np.full(len(passes), width), seeds[passes].view(np.int64)])
+
     def extract(batch: pa.RecordBatch) -> Columns:
-        words = plain_words(batch["text"])
+        words = _words(batch["text"])
         hashes, bounds = words.hashes(), words.bounds
-        starts, seeds = _seeds(words, hashes, min_match)
-        slots = seeds >> (64 - _SEED_BITS)
-        passing = (shipped.value[slots >> 6] >> (slots & 63)) & 1 == 1
-        starts, seeds = starts[passing], seeds[passing]
-        rows, first = np.unique(np.searchsorted(bounds, starts, "right") - 1, return_index=True)
+        seeds = np.concatenate([passing(words, hashes, width) for width in widths])
+        seeds = seeds[np.argsort(seeds[:, 0])]
+        rows, first = np.unique(np.searchsorted(bounds, seeds[:, 0], "right") - 1, return_index=True)
         found = defaultdict(list, key=batch["key"].take(rows))
-        for row, own_starts, own_seeds in zip(rows, np.split(starts, first[1:]), np.split(seeds, first[1:])):
-            places = np.unique(own_starts[:, None] + np.arange(min_match))
+        for row, own in zip(rows, np.split(seeds, first[1:])):
+            places = np.unique(ranges(own[:, 0], own[:, 1]))
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            found["seeds"].append(np.unique(own_seeds).view(np.int64))
+            found["seeds"].append(np.unique(own[:, 2]))
             found["words"].append(np.insert(hashes[places], gaps, _GAP).view(np.int64))
             found["places"].append(np.insert(places - bounds[row], gaps, -1))
         return {name: found[name] for name in ("key", "seeds", "words", "places")}
@@ -170,20 +177,26 @@ def find_leaks(
 
     Returns ``key`` (the text's :func:`text_key`), ``item_id``, ``coverage`` (the share of the item's words in tiles)
     and ``tiles``, which count words from 0. Items with equal text count once, under their smallest id. Null
-    texts, and texts or items of fewer than ``min_match`` words, match nothing.
+    texts and those without words match nothing, long ones are read whole, and an empty table gives no rows. An item
+    of a word or two leaks into every text that has them, so leave such items out where they prove nothing.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
     items = _items(benchmark, min_match)
-    stretches = _stretches(docs, _seed_bits(items), min_match)
-    seeds = stretches.selectExpr("key", "explode(seeds) AS seed")
-    pairs = seeds.join(_telling_seeds(items, min_match, min_coverage), "seed").select("key", "item").distinct()
+    short = items.selectExpr("size(item_words) AS length").where(f"length BETWEEN 1 AND {min_match - 1}").distinct()
+    stretches = _stretches(docs, _seed_bits(items), [min_match, *(length for (length,) in short.collect())])
+    telling = _telling_seeds(items, min_match, min_coverage)
+    # A text with too few words for any of a seed's items is dropped before it is paired with each of them.
+    seeds = stretches.selectExpr("key", "size(words) AS offered", "explode(seeds) AS seed")
+    seeds = with_summary(seeds, telling.groupBy("seed").agg(F.expr("min(needed) AS least")), "seed")
+    pairs = seeds.where("offered >= least").join(telling, "seed").where("offered >= needed")
+    pairs = pairs.select("key", "item").distinct()
     pairs = pairs.join(stretches.drop("seeds"), "key").join(items.drop("seeds"), "item")
 
     def tile(batch: pa.RecordBatch) -> Columns:
         tiles, coverage = [], []
         for item, words, places in zip(batch["item_words"], batch["words"], batch["places"]):
-            laid = greedy_tiles(item.values.to_numpy().tolist(), words.values.to_numpy().tolist(), min_match)
+            laid = greedy_tiles(*(side.values.to_numpy().tolist() for side in (item, words)), min(min_match, len(item)))
             tiles.append([(start, places[at].as_py(), length) for start, at, length in laid])
             coverage.append(sum(length for _, _, length in laid) / len(item))
         return {"key": batch["key"], "item_id": batch["item_id"], "coverage": coverage, "tiles": tiles}
@@ -196,7 +209,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and ``item_id``, ``coverage`` and ``tiles``.
 
     The last three describe the best-covered leak, the smallest item id winning ties; a clean document has
-    coverage 0. Rows are judged by their text alone, so null and repeated ids do no harm.
+    coverage 0. Rows are judged by their text alone, so null and repeated ids and other columns do no harm.
     """
     best = F.expr("min(struct(-coverage, item_id, coverage, tiles)) AS best")
     leaks = find_leaks(docs, benchmark, **options).groupBy("key").agg(F.expr("count(*) AS n_items"), best)

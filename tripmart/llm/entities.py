@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,7 @@ _PERSON = regex.compile(
     introductions=_INTRODUCTIONS,
     given=_GENDER_OF_NAME,
 )
+_NAME_PAIR = regex.compile(rf"(?<![\w'-])({_NAME}) (?=({_NAME})\b)")
 # One fast scan for each family of patterns spares most texts the exact ones.
 _MAY_HOLD_SECRET = rf"(?i:{_SECRET_WORDS})|AKIA|gh[pousr]_|sk-|xox[abp]-|Bearer |PRIVATE KEY-"
 _MAY_HOLD_NAME = rf"(?:{'|'.join([*_GENDER_OF_TITLE, *_INTRODUCTIONS, *_GENDER_OF_NAME])})\.? \p{{Lu}}"
@@ -62,6 +63,8 @@ _ADDRESS = (
     f"|[A-ZÀ-Þ][a-zß-ÿ]{{2,30}}(?:{STREET_JOINED}) {_HOUSE}"
 )
 
+FullName = tuple[str, str]
+
 
 class Mention(NamedTuple):
     start: int
@@ -132,7 +135,7 @@ _PATTERNS = (
     _pattern(
         "phone",
         r"\d{3}[ .-]\d{4}",
-        r"(?<![\w+])((?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}([.-])[0-9]{3}\2)[0-9]{4})(?!\w)",
+        r"(?<![\w+])((?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|[0-9]{3}([ .-])[0-9]{3}\2)[0-9]{4})(?!\w)",
     ),
     _pattern(
         "phone",
@@ -144,14 +147,25 @@ _PATTERNS = (
 )
 
 
-def _names(text: str) -> list[Mention]:
-    """Full, titled or introduced names, word by word, and every other mention of these words in the text."""
-    roles: dict[str, tuple[str, str]] = {}
+def name_pairs(text: str) -> set[FullName]:
+    """All neighbouring words that are written like names."""
+    return set(_NAME_PAIR.findall(text))
+
+
+def _people(text: str) -> Iterator[tuple[list[str], str, str]]:
+    """The given names, the surname and the gender of each person whom the text itself shows to be one."""
     for person in _PERSON.finditer(text):
         *given, surname = person.captures("name")
         if not given and (surname in _GENDER_OF_NAME or person["introduction"]):
             given, surname = [surname], ""
         gender = _GENDER_OF_NAME.get(given[0] if given else "") or _GENDER_OF_TITLE.get(person["title"], "")
+        yield given, surname, gender
+
+
+def _names(text: str, known: Iterable[FullName]) -> list[Mention]:
+    """Full, titled, introduced or ``known`` names, word by word, and every other mention of these words in the text."""
+    roles: dict[str, tuple[str, str]] = {}
+    for given, surname, gender in [*_people(text), *(([given], surname, "") for given, surname in sorted(known))]:
         for name in given:
             roles.setdefault(name, ("given_name", _GENDER_OF_NAME.get(name, gender)))
         if surname:
@@ -172,12 +186,16 @@ def _repeated_secrets(text: str, found: list[Mention]) -> list[Mention]:
     return [Mention(*each.span(), "secret") for each in regex.finditer(r"(?<!\w)\L<all>(?!\w)", text, all=repeated)]
 
 
-def find_mentions(texts: pa.Array) -> dict[int, list[Mention]]:
-    """For each text that has any, by its place in ``texts``: its mentions in order, none overlapping another."""
+def find_mentions(texts: pa.Array, known: Mapping[int, list[FullName]] | None = None) -> dict[int, list[Mention]]:
+    """For each text that has any, by its place in ``texts``: its mentions in order, none overlapping another.
+
+    ``known`` has, by the same places, those :func:`name_pairs` that other texts have shown to be people.
+    """
+    known = known or {}
     wanted = {_MAY_HOLD_NAME, *(pattern.scan for pattern in _PATTERNS)}
     scans = {scan: objects(pc.match_substring_regex(texts, scan)) for scan in wanted}
     found = {}
-    for row in np.flatnonzero(np.logical_or.reduce(list(scans.values()))).tolist():
+    for row in sorted({*np.flatnonzero(np.logical_or.reduce(list(scans.values()))).tolist(), *known}):
         text = texts[row].as_py()
         candidates = [
             Mention(*match.span(1), pattern.kind)
@@ -188,7 +206,9 @@ def find_mentions(texts: pa.Array) -> dict[int, list[Mention]]:
         ]
         candidates += _repeated_secrets(text, candidates)
         taken, mentions = np.zeros(len(text), bool), []
-        for mention in candidates + (_names(text) if scans[_MAY_HOLD_NAME][row] else []):
+        if scans[_MAY_HOLD_NAME][row] or row in known:
+            candidates += _names(text, known.get(row, ()))
+        for mention in candidates:
             if not taken[mention.start : mention.end].any():
                 taken[mention.start : mention.end] = True
                 mentions.append(mention)

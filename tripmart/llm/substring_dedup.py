@@ -28,7 +28,17 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
 from tripmart.llm.suffix_automaton import MAX_BYTES_PER_SYMBOL, SuffixAutomaton
-from tripmart.llm.tasks import Columns, list_array, map_groups, map_partitions, map_texts, sliced, text_key, unused_name
+from tripmart.llm.tasks import (
+    Columns,
+    list_array,
+    map_groups,
+    map_partitions,
+    map_texts,
+    require_unused,
+    sliced,
+    text_key,
+    unused_name,
+)
 from tripmart.llm.words import SPACE_PATTERN, WORD_PATTERN, exact_words, excerpts, ranges, window_hashes
 from tripmart.operators.skew import Lookup, by_key
 from tripmart.session import materialize
@@ -266,8 +276,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, spans: str | Non
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
-    if spans and unused_name(docs, spans.lower()) != spans.lower():
-        raise ValueError(f"The documents already have a column {spans}.")
+    require_unused(docs, spans)
     name, texts = _document_names(docs)
     key, found = unused_name(docs, "doc"), unused_name(docs, "found")
     marked = Lookup(_repeated_spans(texts, min_words)).join(docs.withColumn(key, name), key, [found])

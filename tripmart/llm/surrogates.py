@@ -3,6 +3,7 @@
 A surrogate is drawn from a keyed hash of the value, so one person or number gets the same surrogate wherever and
 however it is written, and nobody without the key can tell which. Spark then checks the whole corpus for collisions:
 a surrogate that equals any real value or another surrogate is drawn again, until different values stay different.
+Names are settled across the corpus too: a full name that one text shows to be a person's is replaced in all of them.
 The tables in between hold only keyed digests and formats, never a value.
 """
 
@@ -15,7 +16,9 @@ import random
 import re
 import string
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,8 +36,19 @@ from tripmart.llm.entities import (
     find_mentions,
     iban_remainder,
     luhn_sum,
+    name_pairs,
+)
+from tripmart.llm.tasks import (
+    Columns,
+    map_batches,
+    map_texts,
+    objects,
+    require_unused,
+    text_function,
+    text_key,
+    unused_name,
+    with_summary,
 )
-from tripmart.llm.tasks import Columns, map_batches, map_texts, objects, text_function, text_key, unused_name
 from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
 
@@ -177,23 +191,72 @@ def _digest(key: bytes, *parts: str) -> str:
     return hmac.digest(key, "\0".join(parts).encode(), hashlib.sha256)[:16].hex()
 
 
-def _mentioned(docs: DataFrame, key: bytes) -> DataFrame:
-    """Per text and entity in it: the digests of the ``entity`` and of its bare ``value``, and its ``shape``."""
+def _mentions(texts: pa.Array, hints: pa.Array, key: bytes) -> Iterator[tuple[int, str, list[Mention]]]:
+    """The place, text and mentions of each text that has any, in the light of its :func:`_hints`."""
+    told = {row: json.loads(hint) for row, hint in enumerate(hints.to_pylist()) if hint}
+    known = {row: [pair for pair in name_pairs(texts[row].as_py()) if _digest(key, *pair) in told[row]] for row in told}
+    for row, mentions in find_mentions(texts, known).items():
+        text, genders = texts[row].as_py(), told.get(row, {})
+        for place, each in enumerate(mentions):
+            if each.kind == "given_name":
+                name = _digest(key, text[each.start : each.end].lower())
+                mentions[place] = each._replace(gender=genders.get(name, each.gender))
+        yield row, text, mentions
+
+
+def _mentioned(texts: DataFrame, key: bytes) -> DataFrame:
+    """Per text and entity in it: the digests of the ``entity`` and of its bare ``value``, and its ``shape``.
+
+    A given name also has its ``gender``, and where a surname follows it, the digest of the ``full_name``.
+    """
+    names = ("key", "entity", "value", "shape", "gender", "full_name")
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        rows, entities, values, shapes = [], [], [], []
-        for row, mentions in find_mentions(batch["text"]).items():
-            text = batch["text"][row].as_py()
-            for value, shape in {_identify(text[each.start : each.end], each) for each in mentions}:
-                rows.append(row)
-                entities.append(_digest(key, value, *shape))
-                values.append(_digest(key, value))
-                shapes.append(list(shape))
-        keys = batch["key"].take(pa.array(rows, pa.int64()))
-        return {"key": keys, "entity": entities, "value": values, "shape": shapes}
+        found = set()
+        for row, text, mentions in _mentions(batch["text"], batch["hints"], key):
+            for each, following in pairwise([*mentions, Mention(0, 0, "")]):
+                written, is_given = text[each.start : each.end], each.kind == "given_name"
+                is_full = is_given and (following.kind, following.start) == ("surname", each.end + 1)
+                full_name = _digest(key, written, text[following.start : following.end]) if is_full else None
+                value, shape = _identify(written, each)
+                digests = _digest(key, value, *shape), _digest(key, value)
+                found.add((batch["key"][row].as_py(), *digests, shape, each.gender if is_given else None, full_name))
+        return {name: [row[place] for row in found] for place, name in enumerate(names)}
+
+    schema = "key binary, entity string, value string, shape array<string>, gender string, full_name string"
+    return materialize(map_texts(texts, describe, schema), "entities")
+
 
-    schema = "key binary, entity string, value string, shape array<string>"
-    return materialize(map_texts(docs.select(text_key().alias("key"), "text"), describe, schema), "entities")
+def _hints(texts: DataFrame, given_names: DataFrame, key: bytes) -> DataFrame:
+    """Per text, what the corpus knows of its names: by digest, the gender of its given names and known full names.
+
+    A given name gets the gender that most texts with an opinion give it, the female one in a tie.
+    """
+
+    def pairs(batch: pa.RecordBatch) -> Columns:
+        digests = [[_digest(key, *pair) for pair in name_pairs(text)] for text in objects(batch["text"])]
+        return {"key": batch["key"], "pairs": digests}
+
+    genders = given_names.groupBy("value").agg(F.expr("coalesce(mode(nullif(gender, ''), true), '') AS gender"))
+    settled = with_summary(given_names.drop("gender"), genders, "value")
+    people = materialize(settled.select("full_name", "value", "gender").dropna().distinct(), "people")
+    written = map_texts(texts, pairs, "key binary, pairs array<string>")
+    written = written.selectExpr("key", "explode(pairs) AS full_name")
+    met = Lookup(people).join(written, "full_name", ["value", "gender"], "inner")
+    told = met.selectExpr("key", "explode(array(full_name, value)) AS digest", "gender")
+    hints = F.expr("to_json(map_from_entries(collect_set(struct(digest, gender)))) AS hints")
+    return materialize(told.union(settled.select("key", "value", "gender")).groupBy("key").agg(hints), "hints")
+
+
+def _entities(docs: DataFrame, key: bytes) -> tuple[DataFrame, Lookup]:
+    """What the texts mention, and their hints. Only a corpus with given names is read more than once for that."""
+    texts = docs.select(text_key().alias("key"), "text")
+    mentioned = _mentioned(texts.selectExpr("*", "string(NULL) AS hints"), key)
+    if (given_names := mentioned.where("gender IS NOT NULL")).isEmpty():
+        return mentioned, Lookup(given_names.selectExpr("key", "'' AS hints").limit(0))
+    hints = Lookup(_hints(texts, given_names, key))
+    revised = _mentioned(hints.join(texts, "key", ["hints"], "inner"), key)
+    return hints.join(mentioned, "key", ["hints"], "left_anti").unionByName(revised), hints
 
 
 def _drawn(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
@@ -229,18 +292,22 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
     """``docs`` with all their columns, and surrogates in ``text``. Keep ``key`` secret.
 
     Replaced are e-mail, IP and street addresses, phone, card, IBAN and social security numbers, credentials, and names
-    that follow a title or an introduction or begin with a known given name. All other characters, and null texts, stay
-    as they are. If ``spans`` names a column, it gets the ``kind``, ``start`` and ``end`` of the surrogates, in code
-    points of the new text. Ids play no part, so null and repeated ones do no harm.
+    that follow a title or an introduction or begin with a known given name in any text. All other characters, null and
+    empty texts, and the other columns, whatever their names, stay as they are. Long texts are read whole, and an empty
+    table gives no rows. Ids play no part, so null and repeated ones do no harm.
+
+    ``spans`` names a new column for the ``kind``, ``start`` and ``end`` of the surrogates, in code points of the new
+    text; a column of that name is an error.
     """
-    mentioned = _mentioned(docs, key)
+    require_unused(docs, spans)
+    mentioned, hints = _entities(docs, key)
     attempts = F.expr("to_json(map_from_entries(sort_array(collect_set(struct(entity, attempt))))) AS attempts")
     per_text = materialize(mentioned.join(_redraws(mentioned, key), "entity").groupBy("key").agg(attempts), "redraws")
 
-    def rewrite(texts: pa.Array, redrawn: pa.Array) -> Columns:
+    def rewrite(texts: pa.Array, redrawn: pa.Array, told: pa.Array) -> Columns:
         new_texts, new_spans = [None] * len(texts), [[] for _ in range(len(texts))]
-        for row, mentions in find_mentions(texts).items():
-            text, attempts = texts[row].as_py(), json.loads(redrawn[row].as_py() or "{}")
+        for row, text, mentions in _mentions(texts, told, key):
+            attempts = json.loads(redrawn[row].as_py() or "{}")
             pieces, done, length = [], 0, 0
             for mention in mentions:
                 written = text[mention.start : mention.end]
@@ -254,9 +321,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
             new_texts[row] = "".join(pieces) + text[done:]
         return {"text": new_texts, "spans": new_spans}
 
-    text, redrawn, result = (unused_name(docs, name) for name in ("text_key", "redrawn", "rewritten"))
+    text, redrawn, told, result = (unused_name(docs, name) for name in ("text_key", "redrawn", "hints", "rewritten"))
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    rows = Lookup(per_text).join(docs.withColumn(text, text_key()), text, [redrawn])
-    rows = rows.withColumn(result, text_function(docs.sparkSession, rewrite, schema)("text", redrawn))
+    rows = hints.join(Lookup(per_text).join(docs.withColumn(text, text_key()), text, [redrawn]), text, [told])
+    rows = rows.withColumn(result, text_function(docs.sparkSession, rewrite, schema)("text", redrawn, told))
     rows = rows.withColumn("text", F.coalesce(f"{result}.text", "text"))
-    return (rows.withColumn(spans, F.col(f"{result}.spans")) if spans else rows).drop(text, redrawn, result)
+    return (rows.withColumn(spans, F.col(f"{result}.spans")) if spans else rows).drop(text, redrawn, told, result)

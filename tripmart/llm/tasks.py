@@ -40,6 +40,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def require_unused(rows: DataFrame, name: str | None) -> None:
+    """Refuse to overwrite a column of ``rows`` with a result."""
+    if name and name.lower() in map(str.lower, rows.columns):
+        raise ValueError(f"The table already has a column {name}.")
+
+
 def with_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that was aggregated by ``keys``, where one key may hold a large share of the rows.
 

@@ -4,7 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 the columns of ``documents``. A stage's result is stored before the next begins, and its working tables are removed.
 
 As a job, ``spark-submit corpus_pipeline.py <data folder> --warehouse <folder>`` keeps each stage's result as a
-table, and after a stop goes on with the first stage that is missing.
+table, and after a stop goes on with the first stage that is missing. It needs a secret key for the surrogates.
+
+Every stage reads long texts whole and gives no rows for an empty table. All but the last pass further columns on
+unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tripmart.llm.decontamination import drop_contaminated
 from tripmart.llm.jaccard import drop_near_duplicates
 from tripmart.llm.language import fit_language_identifier
 from tripmart.llm.packing import pack_documents
-from tripmart.llm.queries import END_OF_DOCUMENT_ID, surrogate_key
+from tripmart.llm.queries import END_OF_DOCUMENT_ID, SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY, surrogate_key
 from tripmart.llm.surrogates import replace_personal_data
 from tripmart.session import build_session, materialize, temporary_tables
 from tripmart.sources.tables import read_table
@@ -29,28 +32,43 @@ _JOB = "corpus_pipeline"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that fit none of the languages that the documents are labelled with."""
+    """Drop texts without a letter, and those that fit none of the languages that the documents are labelled with.
+
+    Null and empty texts go. Rows without a label are judged but not learned from, and repeated rows share their fate.
+    """
     return fit_language_identifier(docs).drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80% of their 5-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80% of their 5-word shingles, keep the one with the smallest id.
+
+    Null ids come last, and of repeated rows one stays. Null and empty texts are linked with nothing and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold at least half of a benchmark item, in any order."""
+    """Drop documents that hold at least half of a benchmark item, in any order.
+
+    Rows are judged by their text alone, so repeated ones share their fate. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets, and bring ``n_chars`` up to date."""
+    """Replace personal data and secrets, and bring ``n_chars`` up to date.
+
+    Every row stays, and equal texts stay equal. A null text stays null, and so does its ``n_chars``.
+    """
     replaced = replace_personal_data(docs, surrogate_key(spark))
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2048."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2048.
+
+    Every row is packed, also if it is repeated or has no id. A null or empty text is only the end-of-document token.
+    """
     return pack_documents(docs, END_OF_DOCUMENT_ID)
 
 
@@ -99,6 +117,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--database", default="training", help="prefix of the schema in the catalog")
     options = parser.parse_args(arguments)
     warehouse = Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse, options.database)
+    if surrogate_key(warehouse.spark) in (b"", TRIAL_SURROGATE_KEY.encode()):
+        parser.error(f"set {SURROGATE_KEY_SETTING} to a secret of your own, or the surrogates can be traced back")
     for name, rows in run_into(warehouse, options.data_dir).items():
         print(f"{name:20}{rows:>16,} rows")
 

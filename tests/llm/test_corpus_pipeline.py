@@ -9,7 +9,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.texts import documents, prose
+from tests.support import settings
 from tripmart.llm.packing import piece_ids
+from tripmart.llm.queries import SURROGATE_KEY_SETTING
 from tripmart.llm.tokenizing import DEFAULT_TOKENIZER
 from tripmart.session import materialize, shared_folder
 
@@ -28,7 +30,7 @@ def working_tables(spark):
 
 def test_each_stage_takes_effect_and_leaves_only_its_result(spark, tmp_path):
     earlier = working_tables(spark)
-    clean = [(number, prose(number, 100)) for number in range(60)]
+    clean = [(number, prose(number, 100)) for number in range(60)] + [(107, prose(107, 100_000))]
     planted = [
         (100, prose(0, 100, "αβγδεζ")),
         (101, None),
@@ -36,6 +38,7 @@ def test_each_stage_takes_effect_and_leaves_only_its_result(spark, tmp_path):
         (103, f"{clean[1][1]} more"),
         (104, f"{prose(104, 100)} {prose('item', 30)}"),
         (105, f"{prose(105, 100)} jane@example.com"),
+        (106, ""),
     ]
     pieces = run_on(spark, tmp_path, [*clean, clean[2], *planted])
     tokenizer, ids = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))), {}
@@ -62,7 +65,12 @@ def test_a_stopped_job_goes_on_with_the_first_missing_stage(spark, warehouse, tm
     documents(spark, enumerate("abcde")).write.parquet(str(tmp_path / "documents.parquet"))
     with pytest.raises(InterruptedError):
         corpus_pipeline.run_into(warehouse, str(tmp_path))
-    corpus_pipeline.main([str(tmp_path), "--warehouse", warehouse.root, "--database", warehouse.database])
+    arguments = [str(tmp_path), "--warehouse", warehouse.root, "--database", warehouse.database]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert SURROGATE_KEY_SETTING in capsys.readouterr().err
+    with settings(spark, {SURROGATE_KEY_SETTING: "made up for the test"}):
+        corpus_pipeline.main(arguments)
     assert runs == [5, 4, 4] and capsys.readouterr().out.split() == ["first", "4", "rows", "second", "3", "rows"]
     assert sorted(row.text for row in warehouse.read("corpus.second").collect()) == ["c", "d", "e"]
     assert working_tables(spark) == earlier

@@ -18,6 +18,9 @@ from tripmart.shipping import ship_library
 
 # Working arrays are many times the size of their text, so batches are cut further. No text is ever cut.
 SLICE_BYTES = 2 * 1024 * 1024
+# Spark holds a batch outside its heap, and Python holds it again. By default it has 10,000 rows, however long.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_BYTES - 64 * 1024
 
 Columns = Mapping[str, Any]
 
@@ -72,6 +75,13 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and bound the session's Arrow batches unless the user has."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.RecordBatch.from_pydict(dict(columns), schema=arrow_schema)
@@ -81,9 +91,15 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain mappings of column names to values."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     make = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(make, function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(make, function(batches))
+        # The worker lives on, and would keep the largest memory that any of its tasks needed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -102,7 +118,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow``, for groups whose size the caller has bounded."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     make = _batch_maker(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([make(function(group))]), schema)
 
@@ -112,7 +128,7 @@ def text_function(spark: SparkSession, function: Callable[..., Columns], schema:
 
     It is marked as non-deterministic only so that a filter on its result does not make Spark run it twice.
     """
-    ship_library(spark)
+    _prepare(spark)
     make = _batch_maker(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:

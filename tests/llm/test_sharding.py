@@ -3,10 +3,12 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 from tests.llm.texts import documents, in_order, prose
+from tests.support import table
 from tripmart.llm.queries import document_shards
-from tripmart.llm.sharding import assign_shards, write_shards
+from tripmart.llm.sharding import assign_shards, cut_links, write_shards
 
 
 def assert_even_and_gapless(placed, shards, tolerance):
@@ -40,14 +42,45 @@ def test_copies_share_a_shard_unless_their_group_is_too_large(spark, tmp_path):
 def test_full_shards_trade_documents_to_cut_fewer_links(spark):
     chance = random.Random(0)
     links = [(node, node // 10 * 10 + chance.randrange(10)) for node in range(800) for _ in range(4)]
-    links += [(1, None), (1, 9999)]
+    links += [(node, node + 10) for node in range(0, 790, 10)] + [(1, None), (1, 9999)]
     docs = spark.range(800).selectExpr("id AS doc_id", "10 AS size", "1 AS rank", "2 AS shard")
-    placed = assign_shards(docs, spark.createDataFrame(links, "src long, dst long"), shards=4).collect()
+    placed = assign_shards(docs, spark.createDataFrame(links, "src long, dst long"), 4, max_rounds=10).collect()
     shard = {row.doc_id: row.shard for row in placed}
     assert sum(shard[a] != shard[b] for a, b in links[:-2]) < 0.2 * len(links)
     assert_even_and_gapless(placed, 4, 0.03)
 
 
+def placed_with_cut(spark, sizes, links, shards, **options):
+    links = table(spark, links, "src long, dst long")
+    placement = assign_shards(table(spark, enumerate(sizes), "doc_id long, size long"), links, shards, **options)
+    return placement.collect(), cut_links(placement, links).count()
+
+
+def test_a_corpus_of_only_small_groups_has_none_split_and_no_shard_too_light(spark):
+    chance, sizes, links = random.Random(0), [], []
+    for _ in range(3000):
+        copies = chance.randint(2, 6)
+        links += [(len(sizes) + copy, len(sizes)) for copy in range(1, copies)]
+        sizes += [chance.randint(20, 400)] * copies
+    placed, cut = placed_with_cut(spark, sizes, links, 8)
+    assert cut == 0
+    assert_even_and_gapless(placed, 8, 0.01)
+
+
+def test_a_tiny_graph_is_cut_as_little_as_an_exhaustive_search_can(spark):
+    links = [*combinations(range(5), 2), *combinations(range(5, 10), 2), (4, 5)]
+    halves = (set(half) for size in (4, 5, 6) for half in combinations(range(10), size))
+    fewest = min(sum((a in half) != (b in half) for a, b in links) for half in halves)
+    placed, cut = placed_with_cut(spark, [1] * 10, links, 2, slack=0.2)
+    assert cut == fewest
+    assert_even_and_gapless(placed, 2, 0.2)
+
+
+def test_the_others_keep_away_from_a_document_larger_than_a_shard(spark):
+    placed, _ = placed_with_cut(spark, [1000] + [10] * 90, [], 4)
+    assert sorted(sum(row.size for row in placed if row.shard == shard) for shard in range(4)) == [300, 300, 300, 1000]
+
+
 def test_empty_table(spark):
     empty = spark.range(0).select("id", "id")
     assert assign_shards(empty.toDF("doc_id", "size"), empty.toDF("src", "dst"), 8).isEmpty()

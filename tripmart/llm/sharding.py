@@ -1,16 +1,19 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
-Linked documents start evenly spread. In each round a join tells every one of them which shard holds most of its
-neighbours. Their wishes are summed by origin, target and gain, and granted as far as the shards' capacity allows,
-so full shards can still trade. Documents without links then fill up the room that is left.
+Linked documents start evenly spread, one connected group after another, and a small group as one weighted node. In
+each round a join tells every document which shard holds most of its neighbours. Their wishes are summed by origin,
+target and gain, and granted as far as the shards' upper and lower quotas allow, so full shards can still trade.
+Documents without links then fill up the room that is left.
 
 See Ugander and Backstrom, "Balanced label propagation for partitioning massive graphs", WSDM 2013.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,31 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import text_key, unused_name, with_summary
+from tripmart.operators.graph import component_leaders
 from tripmart.operators.skew import fits_broadcast
 from tripmart.session import materialize
 
+logger = logging.getLogger(__name__)
+
 SLACK = 0.01
-MAX_ROUNDS = 10
+MAX_ROUNDS = 30
 
 _BUCKET_BITS = 12
 _WISH_GROUPS = 4096
 _WISH = ["shard", "target", "gain_class", "crowd_class", "lot"]
 
 
+class Quota(NamedTuple):
+    """The ``least`` and ``most`` that a shard may hold in the end, and the size of the documents ``still_to_come``."""
+
+    least: float
+    most: float
+    still_to_come: int
+
+    def shortfall(self, loads: np.ndarray) -> float:
+        return np.maximum(self.least - loads, 0).sum()
+
+
 def _with_offsets(rows: DataFrame, weight: Column, group: str) -> DataFrame:
     """Add ``before``, the weight of the group's rows of lower ``rank``. A task sorts one range of ranks at a time."""
     rows = rows.withColumn("bucket", F.shiftright("rank", 64 - _BUCKET_BITS))
@@ -59,27 +76,42 @@ def _loads(placed: DataFrame, shards: int) -> np.ndarray:
     return np.array([sums.get(shard, 0) for shard in range(shards)], np.int64)
 
 
-def grant_wishes(wishes: Sequence[Row], loads: np.ndarray, capacity: float) -> tuple[list[Row], np.ndarray]:
+def _start(nodes: DataFrame, edges: DataFrame, total: int, shards: int, small: float) -> DataFrame:
+    """Line the connected groups up and cut the line evenly, but never inside a group that weighs at most ``small``."""
+    leaders = component_leaders(edges.toDF("src", "dst")).toDF("doc_id", "leader")
+    members = nodes.join(leaders, "doc_id", "left").withColumn("leader", F.coalesce("leader", "doc_id"))
+    groups = members.groupBy("leader", F.expr("xxhash64(leader) AS rank")).agg(F.expr("sum(size) AS size"))
+    spans = _with_offsets(groups.withColumn("all", F.lit(0)), F.col("size"), "all")
+    lined_up = with_summary(members, spans.selectExpr("leader", "before", "size AS weight"), "leader")
+    lined_up = materialize(lined_up.selectExpr("*", f"if(weight <= {small}D, leader, doc_id) AS unit"), "units")
+    along = f"(before + weight * (pmod(xxhash64(unit), {2**32}) / {2**32})) / {max(total, 1)}"
+    units = lined_up.groupBy("unit", F.expr(f"bigint(({along} - 0.5D) * 1.8e19) AS rank"))
+    dealt = _deal(units.agg(F.expr("sum(size) AS size")), np.zeros(shards), total).select("unit", "shard")
+    return materialize(lined_up.join(dealt, "unit").select(*nodes.columns, "shard"), "placement")
+
+
+def grant_wishes(wishes: Sequence[Row], loads: np.ndarray, quota: Quota) -> tuple[list[Row], np.ndarray]:
     """The groups of moves that may happen, and the loads after them.
 
-    All are granted at first. While a shard is over its capacity and heavier than before, the least useful move into
-    it is withdrawn: that of least gain, and then that towards the largest hub, whose group is least likely to fit.
-    Exchanges between full shards thus survive, and no shard is ever made too heavy.
+    All are granted at first. While a shard is over its quota and heavier than before, the least useful move into it
+    is withdrawn: that of least gain, and then that towards the largest hub, whose group is least likely to fit. So
+    are moves out of light shards, while these lack more than can still come. Exchanges between full shards survive.
     """
-    limits, loads = np.maximum(loads, capacity), loads.copy()
-    incoming: list[list[Row]] = [[] for _ in loads]
-    for wish in sorted(wishes, key=lambda wish: (-wish.gain_class, wish.crowd_class, wish.lot, wish.shard)):
-        incoming[wish.target].append(wish)
-        loads[wish.shard] -= wish.size
-        loads[wish.target] += wish.size
-    while len(over := np.flatnonzero(loads > limits)):
-        wish = incoming[over[0]].pop()
-        loads[wish.shard] += wish.size
-        loads[wish.target] -= wish.size
-    return [wish for wishes in incoming for wish in wishes], loads
-
-
-def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: float, max_rounds: int) -> DataFrame:
+    limits, allowed_shortfall = np.maximum(loads, quota.most), max(quota.shortfall(loads), quota.still_to_come)
+    floors, loads = np.minimum(loads, quota.least), loads.copy()
+    granted = sorted(wishes, key=lambda wish: (wish.gain_class, -wish.crowd_class, -wish.lot, -wish.shard))
+    origins, targets, sizes = (np.array([wish[name] for wish in granted], int) for name in ("shard", "target", "size"))
+    stands = np.ones(len(granted), bool)
+    np.add.at(loads, np.append(origins, targets), np.append(-sizes, sizes))
+    while (over := loads > limits).any() or quota.shortfall(loads) > allowed_shortfall:
+        least_useful = np.argmax(stands & (over[targets] if over.any() else (loads < floors)[origins]))
+        stands[least_useful] = False
+        loads[origins[least_useful]] += sizes[least_useful]
+        loads[targets[least_useful]] -= sizes[least_useful]
+    return [wish for wish, stays in zip(granted, stands) if stays], loads
+
+
+def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, quota: Quota, max_rounds: int) -> DataFrame:
     side = F.broadcast if fits_broadcast(nodes) else lambda table: table
     loads, idle_rounds = _loads(nodes, shards), 0
     lots = max(_WISH_GROUPS // shards**2, 1)
@@ -108,30 +140,40 @@ def _propagate(nodes: DataFrame, edges: DataFrame, shards: int, capacity: float,
         waiting = waiting.where("precedence < other" if number % 2 else "precedence > other").select("doc_id")
         movers = materialize(wishful.join(side(waiting.distinct()), "doc_id", "left_anti"), "movers")
         wishes = movers.groupBy(_WISH).agg(F.sum("size").alias("size")).collect()
-        granted, loads = grant_wishes(wishes, loads, capacity)
+        granted, loads = grant_wishes(wishes, loads, quota)
         idle_rounds = 0 if granted else idle_rounds + 1
         if not wishes or idle_rounds == 2:
             break
         if granted:
-            quota = pa.table({name: [wish[name] for wish in granted] for name in _WISH})
-            moved = movers.join(F.broadcast(nodes.sparkSession.createDataFrame(quota)), _WISH)
+            moves = pa.table({name: [wish[name] for wish in granted] for name in _WISH})
+            moved = movers.join(F.broadcast(nodes.sparkSession.createDataFrame(moves)), _WISH)
             moved = moved.select("doc_id", "target")
             nodes = nodes.join(side(moved), "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
             nodes = materialize(nodes.drop("target"), "placement")
     return nodes
 
 
+def cut_links(placement: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``links`` (``src``, ``dst``) whose ends lie in different shards."""
+    places = placement.select("doc_id", "shard").distinct()
+    ends = links.join(places.toDF("src", "src_shard"), "src").join(places.toDF("dst", "dst_shard"), "dst")
+    return ends.where("src_shard != dst_shard").select("src", "dst", "src_shard", "dst_shard")
+
+
 def assign_shards(
     docs: DataFrame, links: DataFrame, shards: int, slack: float = SLACK, max_rounds: int = MAX_ROUNDS
 ) -> DataFrame:
     """Give each row of ``docs`` (``doc_id``, ``size`` and other small columns) a ``shard`` and a ``slot`` in it.
 
     ``links`` (``src``, ``dst``) count in both directions; repeated ones, loops and those to unknown ids are ignored.
-    Linked documents fill a shard to at most ``1 + slack`` times the mean, give or take one document, so a group
-    larger than that is split. Slots run from 0 without gaps, in pseudo-random order.
-
-    A null or negative size is 0. Linked rows with the same id stay together, and rows with a null id have no links.
-    Columns already named ``shard`` or ``slot`` are replaced.
+    Every shard is within ``slack`` of the mean, give or take one document, so a group larger than that is split. A
+    group of at most ``slack`` times the mean never is. Propagation ends when no wish can be granted, or after
+    ``max_rounds``; how many links are still cut is logged, and :func:`cut_links` lists them. Slots run from 0 without
+    gaps, in pseudo-random order.
+
+    A null or negative size is 0, and a document larger than a shard is never split. Linked rows with the same id
+    stay together, and rows with a null id have no links. Columns already named ``shard`` or ``slot`` are replaced. An
+    empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("shards must be positive.")
@@ -147,8 +189,11 @@ def assign_shards(
     linked = rows.join(edges.groupBy("doc_id").agg(F.expr("count(*) AS degree")), "doc_id")
     nodes = materialize(linked.groupBy("doc_id", "rank", "degree").agg(F.expr("sum(size) AS size")), "nodes")
     total, mean = rows.selectExpr("coalesce(sum(size), 0)", "coalesce(avg(size), 0)").first()
-    nodes = _deal(nodes, np.zeros(shards), nodes.selectExpr("coalesce(sum(size), 0)").first()[0])
-    nodes = _propagate(nodes, edges, shards, (1 + slack) * total / shards, max_rounds)
+    (linked_total,), even = nodes.selectExpr("coalesce(sum(size), 0)").first(), total / shards
+    quota = Quota((1 - slack) * even, (1 + slack) * even, total - linked_total)
+    nodes = _propagate(_start(nodes, edges, linked_total, shards, slack * even), edges, shards, quota, max_rounds)
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%d links are cut", cut_links(nodes, edges.toDF("src", "dst")).count() // 2)
 
     rows = materialize(rows.join(nodes.select("doc_id", "shard"), "doc_id", "left"), "placement")
     placed, loads = rows.where("shard IS NOT NULL"), _loads(nodes, shards)

@@ -43,11 +43,14 @@ def test_conversations_of_any_shape_read_back(spark):
         (None, 0, "user", "no id"),
         *((3, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(700)),
         *((4, 0, "assistant", f"{number} " * (PART_CHARS // 2)) for number in range(3)),
+        *[(5, 1000, "user", "Question?"), (5, 2000, "assistant", "Answer.")],
+        *((6, turn, "assistant", f"{turn} " * 9000) for turn in (-(2**63), -5, 0, 2**62, 2**63 - 1, None)),
     ]
     formatted = format_conversations(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS section", "2 AS part"))
     audit = {row.conv_id: tuple(row)[1:5] for row in audit_conversations(formatted).collect()}
-    assert audit == {conv: by_hand([row for row in rows if row[0] == conv]) for conv in (1, 2, 3, 4, None)}
-    assert formatted.where("conv_id IN (3, 4)").count() == 6
+    assert audit == {conv: by_hand([row for row in rows if row[0] == conv]) for conv in (1, 2, 3, 4, 5, 6, None)}
+    shapes = formatted.where("conv_id > 2").groupBy("conv_id", "is_whole").count().collect()
+    assert sorted(shapes) == [(3, True, 1), (4, False, 3), (5, True, 1), (6, False, 4)]
 
 
 def test_the_mask_covers_the_answer_and_on_request_its_end(spark):

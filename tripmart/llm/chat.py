@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, list_array, map_partitions, map_texts, objects, whole_text
 from tripmart.llm.tokenizing import load_tokenizer, ship_tokenizer
+from tripmart.operators.skew import Lookup
+from tripmart.session import materialize
 
-SECTION_TURNS = 256
 PART_CHARS = 256 * 1024
 
 Turn = tuple[str, str]
@@ -111,6 +112,19 @@ def _bundles(parts: Iterator[_Part]) -> Iterator[list[_Part]]:
         yield bundle
 
 
+def _with_sections(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``section``: null in a conversation that fits one part, else its share of the turn numbers."""
+    sizes = turns.groupBy(F.expr("struct(conv_id) AS conversation")).agg(
+        F.expr(f"ceil(sum(length(role) + length(text) + 1L) / {PART_CHARS}) AS sections"),
+        F.expr("double(min(turn)) AS first"),
+        F.expr("double(max(turn)) AS last"),
+    )
+    long = Lookup(materialize(sizes.where("sections > 1"), "long-conversations"))
+    sized = long.join(turns.selectExpr("*", "struct(conv_id) AS conversation"), "conversation", sizes.columns[1:])
+    section = "least(floor(sections * (turn - first) / (last - first + 1)), sections - 1) AS section"
+    return sized.selectExpr("conv_id", section, "turn", "role", "text")
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_file: str | None = None,
@@ -120,15 +134,16 @@ def format_conversations(
 ) -> DataFrame:
     """Render and encode ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``section``, ``part``, the formatted ``text``, ``input_ids`` and ``loss_mask``. The mask
-    covers the texts of ``learned_roles`` and, with ``learn_end``, the marker that ends each of them.
+    Returns ``conv_id``, ``section``, ``part``, the formatted ``text``, ``input_ids``, ``loss_mask`` and ``is_whole``.
+    The mask covers the texts of ``learned_roles`` and, with ``learn_end``, the marker that ends each of them.
 
-    An ordinary conversation is one row. One of any length is spread over tasks in sections of ``SECTION_TURNS``
-    turn numbers, cut between turns into parts of about ``PART_CHARS``. Joined in order, these rows are exactly
-    the whole conversation's text, ids and mask.
+    A conversation of up to ``PART_CHARS`` characters is one whole row, however its turns are numbered. A longer one
+    is spread over tasks in sections, cut between turns into parts of about that size. Joined in order, these rows are
+    exactly the whole conversation's text, ids and mask.
 
     Null roles and texts are empty. Rows with equal turn numbers all stay, ordered by role and text; null numbers
-    come last. Rows without a ``conv_id`` form one conversation.
+    come last. Rows without a ``conv_id`` form one conversation. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     shipped = ship_tokenizer(turns.sparkSession, tokenizer_file)
 
@@ -149,19 +164,15 @@ def format_conversations(
             "loss_mask": list_array(pa.array(np.concatenate(masks)), lengths),
         }
 
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.expr(f"turn div {SECTION_TURNS} AS section"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    rows = _with_sections(turns.select(F.col("conv_id").cast("long"), "turn", *texts))
     tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartition(tasks, "conv_id", "section").sortWithinPartitions(
         "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
     )
     schema = "conv_id long, section long, part int, text string, input_ids array<int>, loss_mask array<boolean>"
-    return map_partitions(ordered, lambda batches: map(encode, _bundles(_parts(batches))), schema)
+    formatted = map_partitions(ordered, lambda batches: map(encode, _bundles(_parts(batches))), schema)
+    return formatted.selectExpr("*", "section IS NULL AS is_whole")
 
 
 def audit_conversations(

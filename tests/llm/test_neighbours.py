@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tripmart.llm.neighbours import NeighbourIndex
+from tripmart.llm.neighbours import NeighbourIndex, nearest_of_same_length
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -44,7 +44,13 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 4, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0)]
 
 
+def test_every_length_is_searched_on_its_own(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [4.0, 4.0]), (3, [1.0]), (4, [4.0])], SCHEMA)
+    found = nearest_of_same_length(vectors, vectors.where("vec_id IN (0, 3)"))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 2.0), (0, 2, 2, 5.0), (3, 1, 4, 3.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_tables_without_candidates(spark, rows):
     vectors = spark.createDataFrame(rows, SCHEMA)
-    assert NeighbourIndex.build(vectors).search(vectors).isEmpty()
+    assert nearest_of_same_length(vectors, vectors).isEmpty()

@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -194,7 +195,8 @@ class NeighbourIndex:
         """Index all ``vectors`` (``vec_id``, ``embedding``). Descent ends earlier once few neighbours change.
 
         Rows take no part if their id or vector is null, or if the vector is zero, has a null or non-finite component,
-        or is not of the most common length. A repeated id counts once, with its smallest vector.
+        or is not of the most common length; for those see :func:`nearest_of_same_length`. A repeated id counts once,
+        with its smallest vector.
         """
         usable = materialize(_usable(vectors), "vectors")
         common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -274,3 +276,13 @@ class NeighbourIndex:
         members = _top(self.rows, ["node"], ["vec_id"], k + 1).drop("rank")
         found = beams.join(members, "node").where("vec_id != query_id")
         return _top(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_of_same_length(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """:meth:`NeighbourIndex.search` with one index for each length of the queries, since no distance spans two.
+
+    Other columns are ignored, whatever their names, and without vectors or queries there are no rows.
+    """
+    lengths = _usable(queries).select(F.size("embedding")).distinct().collect()
+    indexes = (NeighbourIndex.build(vectors.where(F.size("embedding") == length)) for (length,) in lengths or [(0,)])
+    return reduce(DataFrame.union, (index.search(queries, k) for index in indexes))

@@ -12,7 +12,7 @@ from tripmart.llm.divergence import audit_sources
 from tripmart.llm.filter_audit import audit_filters, judge_documents
 from tripmart.llm.jaccard import Similarity, similarity_classes
 from tripmart.llm.language import fit_language_identifier
-from tripmart.llm.neighbours import NeighbourIndex
+from tripmart.llm.neighbours import nearest_of_same_length
 from tripmart.llm.packing import pack_documents, with_checksums
 from tripmart.llm.sharding import assign_shards, copy_links
 from tripmart.llm.substring_dedup import remove_repeats
@@ -61,7 +61,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings to each one whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+    return nearest_of_same_length(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

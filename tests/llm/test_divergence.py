@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 
 from tests.llm.texts import in_order
 from tests.support import table
-from tripmart.llm.divergence import TERM_PATTERN, TermModel, audit_counts, audit_sources
+from tripmart.llm.divergence import TermModel, audit_counts, audit_sources
 
+TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

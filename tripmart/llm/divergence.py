@@ -11,17 +11,17 @@ Shares are whole numbers and all arithmetic is exact, so no result depends on ho
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import whole_text, with_summary
+from tripmart.llm.tasks import Columns, map_texts, with_summary
+from tripmart.llm.words import letter_runs
 from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
 
-# Runs of ASCII letters and of any characters beyond ASCII.
-TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
@@ -50,20 +50,32 @@ def _distance(p: str, q: str) -> str:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its ``count`` and its ``documents``. A null term stands for texts without any.
+    """``lang``, ``source``, ``term``, its ``count`` and its ``documents``. Each group also has a row with a null term.
 
-    Counts of several corpora can be added up and then given to :func:`audit_counts`.
+    A term is a run of ASCII letters and of any characters beyond ASCII. Counts of several corpora can be added up
+    and then given to :func:`audit_counts`.
     """
-    group = (F.expr(f"coalesce(string({name}), '') AS {name}") for name in _GROUP)
-    rows = docs.select(*group, whole_text().alias("text"))
-    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
-    listed = rows.selectExpr(*_GROUP, f"regexp_extract_all({lowered}, r'{TERM_PATTERN}', 0) AS terms")
-    # All occurrences, then each distinct term once more, so that one aggregation gives both counts.
-    both = listed.selectExpr(*_GROUP, "size(terms) AS occurrences", "concat(terms, array_distinct(terms)) AS terms")
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        terms = letter_runs(batch["text"])
+        width = len(terms.vocabulary)
+        held, uses = np.unique(terms.rows * width + terms.codes, return_counts=True)
+        langs, sources = (batch[name].dictionary_encode().indices.to_numpy().astype(np.int64) for name in _GROUP)
+        _, first_row, group = np.unique(langs * len(batch) + sources, return_index=True, return_inverse=True)
+        entries, entry = np.unique(group[held // width] * width + held % width, return_inverse=True)
+        return {
+            **{name: batch[name].take(first_row[entries // width]) for name in _GROUP},
+            "term": terms.vocabulary.take(entries % width),
+            "count": np.bincount(entry, uses).astype(np.int64),
+            "documents": np.bincount(entry),
+        }
+
+    rows = docs.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in _GROUP), "text")
+    counted = map_texts(rows, count, "lang string, source string, term string, count long, documents long")
     return (
-        both.selectExpr(*_GROUP, "occurrences", "posexplode_outer(terms) AS (place, term)")
+        counted.union(rows.selectExpr(*_GROUP, "NULL", "0L", "0L"))
         .groupBy(*_GROUP, "term")
-        .agg(F.expr("count_if(place < occurrences) AS count"), F.expr("count_if(place >= occurrences) AS documents"))
+        .agg(F.expr("sum(count) AS count"), F.expr("sum(documents) AS documents"))
     )
 
 

@@ -99,6 +99,12 @@ def spaced_words(texts: pa.Array) -> Words:
     return words.spelled(words.vocabulary)
 
 
+def letter_runs(texts: pa.Array) -> Words:
+    """Runs of ASCII letters and of any characters beyond ASCII, with A to Z in lower case."""
+    words = _split(texts, "".join(character for character in map(chr, range(128)) if not character.isalpha()))
+    return words.spelled(words.vocabulary)
+
+
 def plain_words(texts: pa.Array, digits: bool = True) -> Words:
     """Words in lower case that hold only letters, their marks and digits. ASCII punctuation parts them.
 

@@ -1,7 +1,7 @@
 """The model build and the incremental jobs: what they publish, and what happens when they are stopped and rerun."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -20,7 +20,7 @@ from tests.support import (
 )
 from tripmart import cli
 from tripmart.models.descriptions import COLUMN_DESCRIPTIONS
-from tripmart.models.enriched import enrich
+from tripmart.models.enriched import Countries, enrich, located_segments
 from tripmart.models.summary import summarize
 from tripmart.models.views import ENRICHED_TABLE, SUMMARY_TABLE
 from tripmart.operators import skew
@@ -31,6 +31,7 @@ from tripmart.reporting.catalog import CATALOG_TABLE
 from tripmart.reporting.publish import DASHBOARDS_TABLE
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, MissingColumnsError
 from tripmart.sources.json_lines import booking_records
+from tripmart.storage import layout
 
 JANUARY = datetime(2024, 1, 15)
 HISTORY = [
@@ -219,6 +220,23 @@ def test_increments_equal_a_full_rebuild_across_a_stop(spark, warehouse, history
     assert warehouse.current(SUMMARY_TABLE) == stored
 
 
+def test_increments_stay_exact_for_hot_ids_and_when_the_buckets_double(spark, warehouse, airports, monkeypatch):
+    def bookings(numbers):
+        trips = ("LHR-MAN", "CDG-JFK", "MAN-LHR-JFK", "JFK-LHR")
+        sales = (([None, "hot", str(n % 900)][n % 3], trips[n // 700], JANUARY + timedelta(hours=n)) for n in numbers)
+        return table(spark, [booking(*sale, TransactionDateUTC=time) for *sale, time in sales], BOOKINGS_SCHEMA)
+
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 50)
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 150)
+    countries, layouts = Countries(airports), []
+    warehouse.replace(incremental_summary.ENRICHED_SEGMENTS, located_segments(bookings(range(900)), airports))
+    for numbers in (range(800, 1000), range(990, 1410), range(1400, 2200), range(2190, 2210)):
+        warehouse.publish(*incremental_summary.draft_increment(warehouse, bookings(numbers), countries))
+        layouts.append(warehouse.current(incremental_summary.ENRICHED_SEGMENTS).layout)
+    assert rows_of(warehouse.read(SUMMARY_TABLE)) == rows_of(summarize(enrich(bookings(range(2210)), airports)))
+    assert [each.count for each in layouts] == [8, 8, 32, 32] and len(layouts[-1].hot_hashes) >= 2
+
+
 def test_increments_too_large_to_broadcast_give_the_same_tables(spark, warehouse, history, airports, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_MAX_ROWS", len(AIRPORTS))
     lines = [record("b", "LHR-JFK-LHR"), record("a", "CDG-JFK-MAN"), record(None), *map(record, "vwxyz")]

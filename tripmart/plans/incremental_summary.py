@@ -26,7 +26,7 @@ from tripmart.models.views import SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
 from tripmart.plans.upsert import by_booking_id
 from tripmart.schemas import BOOKING_FIELDS
-from tripmart.session import materialize, temporary_tables
+from tripmart.session import materialize, side_by_side, temporary_tables
 from tripmart.sources.json_lines import booking_records
 from tripmart.storage.bucketed import BucketedTable
 from tripmart.storage.warehouse import TableVersion, Warehouse
@@ -62,7 +62,11 @@ def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countr
         if draft.layout != segments.layout:
             counts = warehouse.read(draft.only(draft.layout.overflow)).selectExpr(*_ALL_NEW)
         hot_ids = counts.where(draft.layout.is_hot).groupBy(*_COUNTED).agg(F.expr("sum(stored + added) AS segments"))
-        hot_counts, totals = warehouse.draft(HOT_ID_COUNTS, hot_ids), warehouse.draft(COUNTRY_TOTALS, add_up(terms))
+        hot_counts, totals = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.draft(HOT_ID_COUNTS, hot_ids),
+            lambda: warehouse.draft(COUNTRY_TOTALS, add_up(terms)),
+        )
     return [draft, hot_counts, totals, warehouse.draft(SUMMARY_TABLE, summary_of_totals(warehouse.read(totals)))]
 
 
@@ -70,7 +74,7 @@ def _draft_whole(warehouse: Warehouse, table: BucketedTable, bookings: DataFrame
     """The first bucketed version of the segments, which takes in any that were stored without buckets."""
     rows = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
     if table.version:
-        return table.draft(materialize(rows.union(warehouse.read(table.version)).distinct(), "segments"))
+        return table.draft(materialize(rows.unionByName(warehouse.read(table.version)).distinct(), "segments"))
     return table.draft(rows, like=bookings, ratio=SEGMENTS_PER_BOOKING)
 
 

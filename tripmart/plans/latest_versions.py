@@ -38,7 +38,8 @@ def draft_versions(warehouse: Warehouse, records: DataFrame) -> TableVersion:
     is_first = warehouse.current(BOOKING_VERSIONS) is None
     draft = warehouse.draft_append(BOOKING_VERSIONS, newest_arrival(records).withColumn(_SETTLED, F.lit(is_first)))
     versions = warehouse.read(draft)
-    # Parquet's footers answer both counts without reading a settled row.
-    if is_first or versions.where(F.col(_SETTLED) == F.lit(False)).count() <= MAX_UNSETTLED_SHARE * versions.count():
+    rows = draft.statistics.rows if draft.statistics else versions.count()
+    # Parquet's footers spare this count all settled rows.
+    if is_first or versions.where(F.col(_SETTLED) == F.lit(False)).count() <= MAX_UNSETTLED_SHARE * rows:
         return draft
     return warehouse.draft(BOOKING_VERSIONS, _current(versions).withColumn(_SETTLED, F.lit(True)))

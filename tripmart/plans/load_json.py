@@ -10,16 +10,15 @@ import hashlib
 import json
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.util import inheritable_thread_target
+from pyspark.sql import DataFrame
 
 from tripmart.functions.quoting import identifier, literal
 from tripmart.operators import normalize, timestamps
@@ -33,14 +32,13 @@ from tripmart.operators.schema_inference import (
 )
 from tripmart.operators.value_counts import in_slot
 from tripmart.plans.manifest import Manifest, in_batches
-from tripmart.session import materialize, temporary_tables
+from tripmart.session import materialize, side_by_side, temporary_tables
 from tripmart.sources.bucket import Bucket, BucketObject, table_name_of
 from tripmart.storage.warehouse import TABLE_NO, TableVersion, Warehouse
 
 logger = logging.getLogger(__name__)
 
 BUCKET_MANIFEST = "reports.bucket_manifest"
-CONCURRENT_LOADS = 8
 # Up to this many plans each pick their files out of all lines. For more, the lines are first stored by plan.
 MAX_FILTERED_SCANS = 3
 POSITION = "_position"
@@ -155,8 +153,7 @@ def draft_files(
             outcomes[key] = FileLoad(key, "loaded", None, schema.records, named_columns(schema, links))
             by_plan[plan_of(outcomes[key].columns)].append(key)
 
-    def draft(group: tuple[list[str], DataFrame]) -> list[FileLoad]:
-        keys, own_lines = group
+    def draft(keys: list[str], own_lines: DataFrame) -> list[FileLoad]:
         columns = outcomes[keys[0]].columns
         cleaned = cleaned_rows(own_lines, columns, [*links, "table_no"]).drop(POSITION)
         rows = timestamps.convert_datetime_columns(cleaned, time_columns(columns))
@@ -165,17 +162,11 @@ def draft_files(
 
     with temporary_tables(warehouse.spark):
         groups = list(by_plan.values())
-        drafted = _side_by_side(warehouse.spark, draft, zip(groups, _lines_by_group(lines, groups)))
+        steps = [partial(draft, *group) for group in zip(groups, _lines_by_group(lines, groups))]
+        drafted = chain.from_iterable(side_by_side(warehouse.spark, *steps))
     return list((outcomes | {outcome.object_key: outcome for outcome in drafted}).values())
 
 
-def _side_by_side(spark: SparkSession, load: Callable[..., list[FileLoad]], parts: Iterable) -> list[FileLoad]:
-    """Run the parts' Spark jobs at the same time, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(CONCURRENT_LOADS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(load), part) for part in parts]
-    return [outcome for future in started for outcome in future.result()]
-
-
 def publish_loads(warehouse: Warehouse, outcomes: list[FileLoad], *also: TableVersion) -> list[FileLoad]:
     """Publish the drafted tables of ``outcomes`` in one step with ``also``, and log every outcome."""
     warehouse.publish(*(outcome.table for outcome in outcomes if outcome.table), *also)
@@ -233,7 +224,8 @@ def _draft_objects(
 
     small = [item for item in objects if item.is_small]
     large = [[item] for item in sorted(objects, key=lambda item: -item.size) if not item.is_small]
-    return _side_by_side(warehouse.spark, draft, filter(None, [*large, small]))
+    steps = [partial(draft, part) for part in (*large, small) if part]
+    return list(chain.from_iterable(side_by_side(warehouse.spark, *steps)))
 
 
 def load_listed(
@@ -266,10 +258,10 @@ def load_bucket(warehouse: Warehouse, root: str, again: bool = False) -> list[Fi
     return load_listed(warehouse, bucket, listing if again else manifest.pending(listing), manifest)
 
 
-def bucket_report(warehouse: Warehouse, root: str) -> DataFrame:
+def bucket_report(warehouse: Warehouse, root: str, manifest: str = BUCKET_MANIFEST) -> DataFrame:
     """The last outcome of each file that is now under ``root``; the three counts are null unless it was loaded."""
     present = Bucket(warehouse.spark, root).listing().select("object_key")
-    entries = Manifest(warehouse, BUCKET_MANIFEST).latest().join(present, "object_key", "left_semi")
+    entries = Manifest(warehouse, manifest).latest().join(present, "object_key", "left_semi")
     return entries.select("object_key", "table_name", "status", "row_count", "column_count", "datetime_columns")
 
 

@@ -19,7 +19,7 @@ from tripmart.models.views import ENRICHED_TABLE, SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
 from tripmart.plans.load_sources import RAW_AIRPORTS
 from tripmart.plans.upsert import by_booking_id, draft_bookings, draft_upsert
-from tripmart.session import materialize, temporary_tables
+from tripmart.session import materialize, side_by_side, temporary_tables
 from tripmart.sources.airport_feed import entries_of, loadable_uploads
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
@@ -39,16 +39,15 @@ def _draft_summary(warehouse: Warehouse, terms: DataFrame) -> list[TableVersion]
 def _draft_history(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame) -> list[TableVersion]:
     listed = warehouse.draft(RAW_AIRPORTS, stage_airports(airports))
     rows = described(enrich(bookings, warehouse.read(listed)))
-    enriched = by_booking_id(warehouse, ENRICHED_TABLE).draft(rows, like=bookings, ratio=SEGMENTS_PER_BOOKING)
+    raw, enriched = side_by_side(
+        warehouse.spark,
+        lambda: draft_bookings(warehouse, bookings),
+        lambda: by_booking_id(warehouse, ENRICHED_TABLE).draft(rows, like=bookings, ratio=SEGMENTS_PER_BOOKING),
+    )
     stored = warehouse.read(enriched)
     no_changes = stored.limit(0).selectExpr("date(NULL) AS change_day", "'' AS change_type", "*")
-    return [
-        draft_bookings(warehouse, bookings),
-        listed,
-        enriched,
-        *_draft_summary(warehouse, country_totals(stored)),
-        warehouse.draft(CHANGE_LOG, no_changes),
-    ]
+    summary = _draft_summary(warehouse, country_totals(stored))
+    return [raw, listed, enriched, *summary, warehouse.draft(CHANGE_LOG, no_changes)]
 
 
 def _relocated_ids(warehouse: Warehouse, airports: DataFrame) -> DataFrame | None:
@@ -69,11 +68,16 @@ def _draft_models(warehouse: Warehouse, day: str, sides: DataFrame) -> list[Tabl
     sides = materialize(sides, "sides")
     changes = sides.groupBy(*ENRICHED_COLUMNS).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
     kind = "if(sign > 0, 'added', 'removed') AS change_type"
-    log = warehouse.draft_append(CHANGE_LOG, changes.selectExpr(f"DATE '{day}' AS change_day", kind, *ENRICHED_COLUMNS))
-    added, replaced = sides.where("sign > 0").drop("sign"), sides.where("sign < 0").select("UniqueId").distinct()
-    enriched = by_booking_id(warehouse, ENRICHED_TABLE).draft_change(added, replaced)
+    changes = changes.selectExpr(f"DATE '{day}' AS change_day", kind, *ENRICHED_COLUMNS)
+    added, replaced = sides.where("sign > 0").drop("sign"), sides.where("sign < 0").select("UniqueId")
     terms = country_totals(sides, also_by=["sign"]).selectExpr("OriginCountry", *(f"sign * {name}" for name in TOTALS))
-    return [log, enriched, *_draft_summary(warehouse, warehouse.read(PROPAGATED_TOTALS).union(terms))]
+    log, enriched, summary = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.draft_append(CHANGE_LOG, changes),
+        lambda: by_booking_id(warehouse, ENRICHED_TABLE).draft_change(added, replaced),
+        lambda: _draft_summary(warehouse, warehouse.read(PROPAGATED_TOTALS).union(terms)),
+    )
+    return [log, enriched, *summary]
 
 
 def _sides(old: DataFrame, new: DataFrame) -> DataFrame:

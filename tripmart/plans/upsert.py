@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmart.models.versions import ARRIVAL_ORDER, HAS_ID, newest_arrival
 from tripmart.plans.load_sources import RAW_BOOKINGS
 from tripmart.schemas import BOOKING_FIELDS
-from tripmart.session import materialize, temporary_tables
+from tripmart.session import materialize, side_by_side, temporary_tables
 from tripmart.sources import json_lines
 from tripmart.storage.bucketed import BucketedTable
 from tripmart.storage.merge import unseen_lines
@@ -58,18 +58,8 @@ def store_bookings(warehouse: Warehouse, bookings: DataFrame) -> None:
     warehouse.publish(draft_bookings(warehouse, bookings))
 
 
-def draft_upsert(warehouse: Warehouse, feed: DataFrame) -> Merge:
-    """:func:`upsert_bookings` without publishing, into a table that :func:`store_bookings` has stored."""
-    table = by_booking_id(warehouse, RAW_BOOKINGS)
-    usable = f"{json_lines.IS_RECORD} AND coalesce({HAS_ID}, false)"
-    parsed = json_lines.parse_booking_lines(feed.select(*ARRIVAL_ORDER, "line")).where("line_kind != 'blank'")
-    parsed = materialize(parsed.withColumn("line", F.expr(f"if({usable}, NULL, line)")), "feed")
-    unusable = parsed.where("line IS NOT NULL").selectExpr(
-        "object_key", "line_no", "arrived_at", "line", f"if({json_lines.IS_BAD}, 'bad_line', 'no_id') AS reason"
-    )
-    records = parsed.where("line IS NULL")
-
-    merge_id, arrival = uuid.uuid4().hex, f"struct({', '.join(ARRIVAL_ORDER)})"
+def _draft_winners(table: BucketedTable, records: DataFrame, merge_id: str) -> tuple[DataFrame, TableVersion]:
+    arrival = f"struct({', '.join(ARRIVAL_ORDER)})"
     stored = table.rows_of(records).groupBy("UniqueId").agg(F.expr(f"max({arrival}) AS stored_arrival"))
     winners = (
         newest_arrival(records)
@@ -79,8 +69,23 @@ def draft_upsert(warehouse: Warehouse, feed: DataFrame) -> Merge:
         .withColumn("merge_action", F.expr("if(stored_arrival IS NULL, 'inserted', 'updated')"))
     )
     winners = materialize(winners.select(*BOOKING_FIELDS, *_AUDIT_COLUMNS), "winners")
-    merged = table.draft_change(winners, replaced=winners.where("merge_action = 'updated'"))
-    set_aside = warehouse.draft_append(SET_ASIDE, unseen_lines(warehouse, SET_ASIDE, unusable))
+    return winners, table.draft_change(winners, replaced=winners.where("merge_action = 'updated'"))
+
+
+def draft_upsert(warehouse: Warehouse, feed: DataFrame) -> Merge:
+    """:func:`upsert_bookings` without publishing, into a table that :func:`store_bookings` has stored."""
+    usable = f"{json_lines.IS_RECORD} AND coalesce({HAS_ID}, false)"
+    parsed = json_lines.parse_booking_lines(feed.select(*ARRIVAL_ORDER, "line")).where("line_kind != 'blank'")
+    parsed = materialize(parsed.withColumn("line", F.expr(f"if({usable}, NULL, line)")), "feed")
+    unusable = parsed.where("line IS NOT NULL").selectExpr(
+        "object_key", "line_no", "arrived_at", "line", f"if({json_lines.IS_BAD}, 'bad_line', 'no_id') AS reason"
+    )
+    merge_id = uuid.uuid4().hex
+    (winners, merged), set_aside = side_by_side(
+        warehouse.spark,
+        lambda: _draft_winners(by_booking_id(warehouse, RAW_BOOKINGS), parsed.where("line IS NULL"), merge_id),
+        lambda: warehouse.draft_append(SET_ASIDE, unseen_lines(warehouse, SET_ASIDE, unusable)),
+    )
     return Merge(merge_id, winners, merged, set_aside)
 
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_STEPS = 8
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +64,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent ``steps``, run at the same time so that small jobs do not leave the cluster idle."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
@@ -68,7 +79,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that this thread makes with :func:`materialize` during a block, when the block ends.
+    """Remove the tables that a block makes with :func:`materialize`, also side by side, when the block ends.
 
     Whatever is needed afterwards must be stored before then, in a warehouse or with ``lasting=True``.
     """

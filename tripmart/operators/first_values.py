@@ -12,7 +12,10 @@ from pyspark.sql.internal import InternalFunction
 
 from tripmart.functions.text import SPACE, strip_utc
 from tripmart.functions.time_text import TIME_SHAPES, starts_with_shape
-from tripmart.operators.timestamps import MATCH_PERCENT, SAMPLE_SIZE
+
+# A column holds times if one shape fits more than this percentage of its first non-null values.
+SAMPLE_SIZE = 100
+MATCH_PERCENT = 80
 
 # More than any of the shapes needs, and more than a time with its marker has.
 _KEPT_CHARACTERS = 64
@@ -34,7 +37,8 @@ def sample_entry(position: str, text: str) -> str:
     """
     may_move = rf"octet_length({text}) > {_KEPT_CHARACTERS} AND left({text}, 1) RLIKE r'[\dU]|{SPACE}'"
     cleaned = f"if({may_move}, left({strip_utc(text)}, {_KEPT_CHARACTERS}), NULL) AS cleaned"
-    return f"if({text} IS NULL, NULL, struct({position}, left({text}, {_KEPT_CHARACTERS}) AS start, {cleaned}))"
+    entry = f"struct({position} AS position, left({text}, {_KEPT_CHARACTERS}) AS start, {cleaned})"
+    return f"if({text} IS NULL, NULL, {entry})"
 
 
 def holds_times(sample: str, has_utc_marker: str) -> str:

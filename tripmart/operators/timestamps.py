@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier, literal
+from tripmart.functions.text import has_utc_word
 from tripmart.functions.time_text import TIME_SHAPES, parse_time, starts_with_shape
 from tripmart.operators import normalize
-
-# A column holds times if one shape fits more than this percentage of its first non-null values.
-SAMPLE_SIZE = 100
-MATCH_PERCENT = 80
+from tripmart.operators.first_values import MATCH_PERCENT, SAMPLE_SIZE, holds_times, sample_entry, smallest
 
 _HEAD_SPAN = 4096
 
@@ -76,22 +75,9 @@ def detect_datetime_columns(
     )
 
 
-def find_datetime_columns(
-    table: DataFrame, order_by: str, columns: Sequence[str] | None = None, head: DataFrame | None = None
-) -> list[str]:
-    """The names of the columns that :func:`detect_datetime_columns` accepts, in the table's order.
-
-    The whole table is read only if ``head`` holds too few values of some column.
-    """
-    unsettled = normalize.text_columns(table) if columns is None else columns
-    verdicts = {}
-    if head is not None and unsettled:
-        early = detect_datetime_columns(head, order_by, unsettled).collect()
-        verdicts = {row.column_name: row.is_datetime for row in early if row.sampled == SAMPLE_SIZE}
-        unsettled = [name for name in unsettled if name not in verdicts]
-    if unsettled:
-        late = detect_datetime_columns(table, order_by, unsettled).collect()
-        verdicts |= {row.column_name: row.is_datetime for row in late}
+def find_datetime_columns(table: DataFrame, order_by: str, columns: Sequence[str] | None = None) -> list[str]:
+    """The names of the columns that :func:`detect_datetime_columns` accepts, in the table's order."""
+    verdicts = dict(detect_datetime_columns(table, order_by, columns).select("column_name", "is_datetime").collect())
     return [name for name in table.columns if verdicts.get(name)]
 
 
@@ -101,9 +87,20 @@ def convert_datetime_columns(table: DataFrame, columns: Collection[str]) -> Data
 
 
 def _clean_and_detect(table: DataFrame, order_by: str) -> tuple[DataFrame, list[str]]:
-    """The table without UTC markers, and the columns that then hold times."""
-    cleaned = normalize.strip_utc_marker(table, normalize.find_utc_columns(table))
-    return cleaned, find_datetime_columns(cleaned, order_by, head=head_of(cleaned, order_by))
+    """The table without UTC markers, and the columns that then hold times. One scan finds both, however sparse."""
+    if not (columns := normalize.text_columns(table)):
+        return table, []
+    numbers, texts = range(len(columns)), list(map(identifier, columns))
+    facts = table.selectExpr(
+        *(f"{has_utc_word(texts[i])} AS marked_{i}" for i in numbers),
+        *(f"{sample_entry(identifier(order_by), texts[i])} AS entry_{i}" for i in numbers),
+    ).agg(
+        *(F.bool_or(f"marked_{i}").alias(f"marked_{i}") for i in numbers),
+        *(smallest(f"entry_{i}").alias(f"sample_{i}") for i in numbers),
+    )
+    verdicts = facts.selectExpr(*(f"array(marked_{i}, {holds_times(f'sample_{i}', f'marked_{i}')})" for i in numbers))
+    marked, timed = (list(compress(columns, flags)) for flags in zip(*verdicts.first()))
+    return normalize.strip_utc_marker(table, marked), timed
 
 
 def conversion_loss(table: DataFrame, order_by: str) -> DataFrame:

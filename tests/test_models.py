@@ -166,7 +166,7 @@ def test_hot_ids_cause_no_second_parse_or_shuffle_of_any_booking(spark, data_dir
 
 
 def test_ids_with_a_third_of_the_rows_each_are_found_split_and_counted_exactly(spark, airports, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 100)
+    monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 500)
     chance, codes = random.Random(0), ["LHR", "MAN", "CDG", "JFK", "AAA", "ZZZ", "AAB", "BAA", "lhr", "", "LHRX", "ÄAA"]
     rows = [
         booking([None, "hot", str(number // 7)][number % 3], "-".join(chance.choices(codes[number % 3 :], k=3)))
@@ -182,6 +182,13 @@ def test_ids_with_a_third_of_the_rows_each_are_found_split_and_counted_exactly(s
     assert by_parts == {grain: rows_of(summarize(enrich(bookings, airports), grain)) for grain in by_parts}
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, airports, tmp_path):
+    rows = table(spark, [booking("copied", "LHR-MAN-LHR")] * 6000 + [booking("other")], BOOKINGS_SCHEMA)
+    summary = summarize_raw(materialize(rows, "bookings"), airports)
+    assert work_of(spark, tmp_path, summary.collect).rows_shuffled < 100
+    assert rows_of(summary) == {("United Kingdom", 2, 1, 1, 5 / 3): 1}
+
+
 def test_the_null_check_reads_only_bookings_without_an_id(spark, data_dir):
     bookings, _ = read_raw_tables(spark, data_dir)
     violations = checks.not_null_violations(stage_segments(bookings), "UniqueId")

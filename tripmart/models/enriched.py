@@ -19,6 +19,8 @@ from tripmart.models.staging import (
 from tripmart.operators.skew import HotKeys, Lookup, by_key
 
 ENRICHED_COLUMNS = (*SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType")
+# The narrow columns by which the bookings of a hot id are dealt out.
+PARTED_BY = ("TransactionDateUTC", "OriginAirportCode", "DestinationAirportCode")
 # About how many rows the model has per raw booking, by which its storage is planned.
 SEGMENTS_PER_BOOKING = 4
 
@@ -129,9 +131,9 @@ def enrich_in_parts(bookings: DataFrame, airports: DataFrame, hot: HotKeys) -> D
     """The enriched model from one scan and one shuffle, with the rows of each ``hot`` id in many parts.
 
     ``part`` is 0 for an id that is whole. In any other part NumberOfSegments counts that part alone. Equal segments
-    have equal headers and so the same part, which keeps the rows distinct.
+    agree in ``PARTED_BY`` and so in their part, which keeps the rows distinct.
     """
-    part = hot.part(bookings.sparkSession, "UniqueId", BOOKING_HEADER)
+    part = hot.part(bookings.sparkSession, "UniqueId", PARTED_BY)
     together = ("UniqueId", "part") if hot else ("UniqueId",)
     dealt = declared_bookings(bookings).selectExpr("*", f"{part} AS part").repartition(*together)
     counted = _count_by_window(explode_segments(dealt, (*BOOKING_HEADER, "part")), together)

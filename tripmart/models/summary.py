@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import enrich_in_parts
+from tripmart.models.enriched import PARTED_BY, enrich, enrich_in_parts
 from tripmart.models.staging import declared_bookings
 from tripmart.operators.skew import HotKeys
 
@@ -111,7 +111,12 @@ def summarize(enriched: DataFrame, grain: Grain = "segment") -> DataFrame:
 
 
 def summarize_raw(bookings: DataFrame, airports: DataFrame, grain: Grain = "segment") -> DataFrame:
-    """The summary straight from the raw tables. Hot ids or not, the bookings are scanned and shuffled once."""
+    """The summary straight from the raw tables. Hot ids or not, the bookings are scanned and shuffled once.
+
+    Only a flood of copies of one booking cannot be dealt out. It is thinned out before the shuffle, in a second scan.
+    """
     hot = HotKeys.find(declared_bookings(bookings), "UniqueId")
+    if hot and not hot.are_spread_by(bookings, "UniqueId", PARTED_BY):
+        return summary_of_totals(add_up(enrich(bookings, airports, then=country_totals)), grain)
     parts = enrich_in_parts(bookings, airports, hot)
     return summary_of_totals(add_up(_totals_of_parts(parts)) if hot else country_totals(parts), grain)

@@ -85,6 +85,13 @@ class HotKeys:
         """A SQL expression that is 0 for ordinary keys, and deals a hot key's rows out from 1 by the columns ``by``."""
         return f"if({self.test(key)}, 1 + pmod(hash({', '.join(map(identifier, by))}), {_slices(spark)}), 0)"
 
+    def are_spread_by(self, rows: DataFrame, key: str, by: Sequence[str]) -> bool:
+        """Whether no :meth:`part` is still hot, as one is where most rows of a key are copies. Probes these columns."""
+        part = F.expr(self.part(rows.sparkSession, key, by))
+        sizes = dict(rows.select(key, *by).sample(_PROBE_FRACTION, seed=0).groupBy(part).count().collect())
+        limit = max(HOT_KEY_MIN_ROWS * _PROBE_FRACTION, 2 * sum(sizes.values()) / _slices(rows.sparkSession))
+        return all(size <= limit for number, size in sizes.items() if number)
+
 
 def by_key(
     rows: DataFrame, key: str, together: Callable[[DataFrame], DataFrame], apart: Callable[[DataFrame], DataFrame]

@@ -7,8 +7,9 @@ import time
 import pytest
 
 from tests import by_hand
-from tests.support import rows_of, settings, stop_before_publishing, write_file
+from tests.support import record, rows_of, settings, stop_before_publishing, write_file
 from tripmart import cli
+from tripmart.models.views import SUMMARY_TABLE
 from tripmart.plans import load_json, load_sources, manifest
 from tripmart.sources import bucket as bucket_module
 from tripmart.sources import byte_ranges
@@ -132,7 +133,7 @@ def test_records_are_numbered_through_files_that_many_tasks_read(spark, warehous
     monkeypatch.setattr(bucket_module, "SMALL_FILE_BYTES", 100)
     monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 2000)
     records = [{"n": number} for number in range(1, 501)]
-    with_blanks = [line for record in records for line in [record, " "][: 1 + (record["n"] % 7 == 0)]]
+    with_blanks = [line for each in records for line in ([each, " "] if each["n"] % 7 == 0 else [each])]
     for name, content in (("lines", with_blanks), ("_hidden", with_blanks), ("array", json.dumps(records))):
         write_file(root / f"{name}.json", content)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
@@ -140,6 +141,18 @@ def test_records_are_numbered_through_files_that_many_tasks_read(spark, warehous
     assert [rows_of(warehouse.read(each.table)) for each in outcomes] == [{(n, n): 1 for n in range(1, 501)}] * 3
 
 
+def test_the_models_follow_the_uploads_also_across_a_stop(warehouse, root):
+    upload(root / "locations.json", 1, [{"AirportCode": "LHR", "CountryName": "UK", "Region": "Europe"}])
+    upload(root / "transactions.json", 1, [record("a"), record("b")])
+    reloads.load_new_uploads(warehouse, str(root))
+    versions = []
+    for second in (2, 3):
+        reloads.follow_bucket(warehouse, str(root), models=True).awaitTermination()
+        versions.append(warehouse.current(SUMMARY_TABLE))
+        upload(root / "transactions.json", second, "cut off")
+    assert versions[0] == versions[1] and rows_of(warehouse.read(SUMMARY_TABLE)) == {("UK", 2, 0, 2, 1.0): 1}
+
+
 def test_a_running_stream_takes_up_a_rewritten_file(warehouse, root):
     query, deadline = reloads.follow_bucket(warehouse, str(root), "200 milliseconds"), time.monotonic() + 120
     try:

@@ -72,7 +72,7 @@ def _load_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _follow_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
-    follow_bucket(_warehouse(spark, options), options.root, options.interval).awaitTermination()
+    follow_bucket(_warehouse(spark, options), options.root, options.interval, options.models).awaitTermination()
     return 0
 
 
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--again", action="store_true", help="also load the files that have not changed")
     sub = command("follow-bucket", _follow_bucket, "replace tables as JSON files appear or are uploaded again")
     sub.add_argument("root")
+    sub.add_argument("--models", action="store_true", help="rebuild the models when their two files change")
     sub.add_argument("--interval", help="keep running, for example every '5 minutes'; by default catch up and end")
     sub = command("load-uploads", _load_uploads, "load many small booking files of any layout into one table")
     sub.add_argument("root")

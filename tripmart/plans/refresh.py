@@ -125,8 +125,13 @@ def bucket_to_mart(warehouse: Warehouse, root: str, quarantine: bool = False) ->
     of earlier loads never stand in. With ``quarantine``, rows that fail a check are set aside instead.
     """
     load_bucket(warehouse, root)
+    return build_from_files(warehouse, bucket_report(warehouse, root), quarantine)
+
+
+def build_from_files(warehouse: Warehouse, outcomes: DataFrame, quarantine: bool = False) -> DataFrame:
+    """The second half of :func:`bucket_to_mart`, given the ``table_name`` and ``status`` of the bucket's files."""
     needed = f"concat('raw.', table_name) IN ('{FILE_BOOKINGS}', '{FILE_AIRPORTS}')"
-    if bucket_report(warehouse, root).where(f"{needed} AND status = 'loaded'").count() < 2:
+    if outcomes.where(f"{needed} AND status = 'loaded'").count() < 2:
         return _nothing_published(warehouse, "The bookings or the airports could not be loaded.")
     try:
         return _summary_of(warehouse, FILE_BOOKINGS, FILE_AIRPORTS, quarantine)

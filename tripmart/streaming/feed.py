@@ -34,8 +34,8 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_batch_bytes: int
     """Follow the JSON Lines files that appear under ``folder``. Large files are split among tasks.
 
     The lines have the feed's columns, but ``split_start`` in place of ``line_no``; see :func:`with_line_numbers`.
-    A file arrives at its modification time and must not change afterwards. Names that start with an underscore
-    or a dot are taken for unfinished uploads.
+    A file arrives at its modification time and must not change afterwards; :mod:`tripmart.streaming.reloads` follows
+    files that do. Names that start with an underscore or a dot are taken for unfinished uploads.
     """
     root = Folder(spark, folder)
     reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_FILE_AGE)

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.plans.load_json import FileLoad, cells_of, load_listed, stored_loads
+from tripmart.plans.load_json import FileLoad, bucket_report, cells_of, load_listed, stored_loads
 from tripmart.plans.manifest import Manifest
+from tripmart.plans.refresh import FILE_AIRPORTS, FILE_BOOKINGS, build_from_files
 from tripmart.session import temporary_tables
 from tripmart.sources.bucket import Bucket
 from tripmart.storage.warehouse import Warehouse
 
 UPLOAD_MANIFEST = "reports.upload_manifest"
 
+_BUILD_JOB = "follow_bucket_models"
 _LINKS = {"record_no": "bigint"}
 
 
@@ -33,22 +35,38 @@ def _with_collisions(listing: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def load_new_uploads(warehouse: Warehouse, root: str) -> list[FileLoad]:
-    """One tick of :func:`follow_bucket`."""
+    """The loads of one tick of :func:`follow_bucket`."""
     bucket, manifest = Bucket(warehouse.spark, root), Manifest(warehouse, UPLOAD_MANIFEST)
     with temporary_tables(warehouse.spark):
         pending = manifest.pending(_with_collisions(bucket.timed_listing(), manifest.entries()))
         return load_listed(warehouse, bucket, pending, manifest, [*_LINKS])
 
 
-def follow_bucket(warehouse: Warehouse, root: str, interval: str | None = None) -> StreamingQuery:
+def _build_if_reloaded(warehouse: Warehouse, root: str) -> None:
+    """Try the model build once for each new pair of raw tables, also if a stop came between their load and now."""
+    sources = [version.folders for version in map(warehouse.current, (FILE_BOOKINGS, FILE_AIRPORTS)) if version]
+    if sources != warehouse.progress(_BUILD_JOB, []):
+        build_from_files(warehouse, bucket_report(warehouse, root, UPLOAD_MANIFEST))
+        warehouse.publish(progress={_BUILD_JOB: sources})
+
+
+def follow_bucket(warehouse: Warehouse, root: str, interval: str | None = None, models: bool = False) -> StreamingQuery:
     """Let each sound upload under ``root`` replace the schema and rows of its table, numbered by ``_record_no``.
 
     The first path of a table name keeps that table until a namesake appears. From then on, uploads of either are
     collisions, which like broken and empty files change nothing. The job takes what is there and ends, or with an
     ``interval`` such as '5 minutes' keeps running. Of several uploads to a path between two ticks it sees the last.
+
+    With ``models``, a new transactions.json or locations.json is also checked and modelled, as in ``bucket_to_mart``.
     """
+
+    def tick(*_) -> None:
+        load_new_uploads(warehouse, root)
+        if models:
+            _build_if_reloaded(warehouse, root)
+
     ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    writer = ticks.writeStream.foreachBatch(lambda *_: load_new_uploads(warehouse, root))
+    writer = ticks.writeStream.foreachBatch(tick)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=f"{warehouse.root}/streams/follow_bucket")
 

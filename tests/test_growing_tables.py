@@ -1,7 +1,9 @@
 """Child tables and the evolving table against the plain loader. All records are made up for the tests."""
 
+import json
 from datetime import datetime
 
+from tests import by_hand
 from tests.support import SOLD_AT, duckdb_over, feed_rows, feed_table, rows_of, stop_before_publishing
 from tripmart.expected_sql import statement
 from tripmart.plans import child_tables, evolving_table, load_json, queries
@@ -76,16 +78,23 @@ def test_the_evolving_table_equals_one_load_after_every_increment(spark, warehou
 
 def test_the_evolving_table_on_the_given_feed(spark, data_dir):
     records = parse_lines(read_table(spark, data_dir, "booking_feed"), ()).where("line_kind = 'record'")
-    cells = queries.evolve_raw_table(spark, data_dir).drop("object_key", "line_no")
-    assert rows_of(cells) == loaded_at_once(spark, records)
+    in_order = sorted(records.select("arrived_at", "object_key", "line_no", "line").collect())
+    expected = by_hand.cells_of([((key, line_no), json.loads(line)) for _, key, line_no, line in in_order])
+    assert by_hand.collected_cells(queries.evolve_raw_table(spark, data_dir)) == expected
 
 
 def test_staging_views_follow_a_reload(spark, data_dir):
     connection, counts = duckdb_over(data_dir), queries.lasting_staging_views(spark, data_dir).collect()
-    segments = connection.sql(statement("stg_transactions"))
     found = {row[:3]: row[3:] for row in counts}
-    for name in segments.columns:
-        expected = segments.aggregate(f"count(*), count(*) - count({name}), count(DISTINCT {name})").fetchall()
-        assert [found["before", "stg_transactions", name]] == expected
+    is_loaded = "is_record AND NOT bool_or(is_bad) OVER (PARTITION BY object_key)"
+    sound_files = f"FROM ({statement('feed_lines')}) QUALIFY {is_loaded}"
+    for phase in ("before", "after"):
+        for model in ("stg_transactions", "stg_locations"):
+            rows = connection.sql(statement(model))
+            for name in rows.columns:
+                expected = rows.aggregate(f"count(*), count(*) - count({name}), count(DISTINCT {name})").fetchall()
+                assert [found[phase, model, name]] == expected
+        connection.execute(f"CREATE OR REPLACE TEMP TABLE bookings AS {sound_files}")
+        connection.execute(f"CREATE OR REPLACE TEMP TABLE airports AS {statement('latest_airports')}")
     assert len(found) == 28
     assert all(found["after", model, name] != found["before", model, name] for _, model, name in found)

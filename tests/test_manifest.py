@@ -63,6 +63,7 @@ def test_a_file_is_loaded_again_only_when_its_outcome_may_have_changed(warehouse
 def test_ordinary_files_are_never_walked_and_a_stopped_load_goes_on(warehouse, root, monkeypatch):
     monkeypatch.delattr(Folder, "walk")
     monkeypatch.setattr(manifest, "UPLOADS_PER_BATCH", 2)
+    monkeypatch.setattr(manifest, "MAX_FOLDERS", 1)
     for number in (8, 9, 10):
         upload(root / f"{number}.json", 100, [{"AirportCode": number}])
     with stop_before_publishing(monkeypatch, after=1):

@@ -53,7 +53,7 @@ def test_the_small_files_of_a_bucket_are_read_twice_together(spark, warehouse, t
     for number in range(40):
         write_file(tmp_path / f"in/{number}.json", json.dumps([{"id": number}] * 3, indent=number % 2 or None))
     work = work_of(spark, tmp_path, lambda: load_json.load_bucket(warehouse, str(tmp_path / "in")))
-    assert work.queries == 4 and rows_of(warehouse.read("raw.39")) == {(39,): 3}
+    assert work.queries == 3 and rows_of(warehouse.read("raw.39")) == {(39,): 3}
 
 
 @pytest.mark.parametrize("tables", ["given", "hostile"])

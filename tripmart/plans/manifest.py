@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 UPLOADS_PER_BATCH = 2_000
+# Each batch adds a folder to the manifest. Beyond this many they are merged.
+MAX_FOLDERS = 32
 
 _ENTRY = pa.schema(
     {
@@ -72,11 +74,13 @@ class Manifest:
 
     def draft(self, entries: Sequence[Mapping[str, Any]]) -> TableVersion:
         """Draft the manifest with more ``entries``, to be published together with what they describe."""
-        version = self._warehouse.current(self._name)
-        known = version.statistics.rows if version and version.statistics else self.entries().count() if version else 0
+        warehouse, version = self._warehouse, self._warehouse.current(self._name)
+        known = 0 if version is None else version.statistics.rows if version.statistics else self.entries().count()
         numbered = [{**entry, "entry_no": number} for number, entry in enumerate(entries, start=known + 1)]
-        rows = self._warehouse.spark.createDataFrame(pa.Table.from_pylist(numbered, _ENTRY))
-        return self._warehouse.draft_append(self._name, rows.coalesce(1))
+        draft = warehouse.added_to_current(warehouse.draft_local(self._name, pa.Table.from_pylist(numbered, _ENTRY)))
+        if len(draft.folders) > MAX_FOLDERS:
+            return warehouse.draft(self._name, warehouse.read(draft).hint("rebalance"))
+        return draft
 
 
 def _last_of_each(entries: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ current version, which is repointed in one step and so is never missing.
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 import posixpath
 import re
@@ -20,14 +21,17 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.functions.quoting import identifier, literal
-from tripmart.session import scratch_folder
+from tripmart.session import scratch_folder, side_by_side
 from tripmart.storage.files import Folder, escape_glob
 from tripmart.storage.layout import BUCKET, BucketLayout
 from tripmart.storage.releases import Releases
@@ -158,6 +162,13 @@ class Warehouse:
         folders = self._partition_folders(name, folder, partition_by) if partition_by else [folder]
         return TableVersion(name, schema, folders, partition_by, statistics=statistics)
 
+    def draft_local(self, name: str, rows: pa.Table) -> TableVersion:
+        """:meth:`draft` for a job's own notes, which are in this process already and need no Spark job."""
+        folder, schema, content = _new_folder(), from_arrow_schema(rows.schema).jsonValue(), io.BytesIO()
+        pq.write_table(rows, content)
+        Folder(self.spark, self._table_path(name, folder)).create_file("part-00000.parquet", content.getvalue())
+        return TableVersion(name, schema, [folder], statistics=Statistics(len(rows)))
+
     def draft_buckets(self, name: str, rows: DataFrame, layout: BucketLayout) -> TableVersion:
         """Write ``rows``, which carry their bucket, as they lie. See :mod:`tripmart.storage.bucketed`."""
         folder = _new_folder()
@@ -165,8 +176,7 @@ class Warehouse:
         def write(counted: DataFrame) -> None:
             # Spark writes bucket files only for a table of the catalog. Dropping an external one leaves its files.
             table = f"{identifier(f'{self.database}_versions')}.draft_{uuid.uuid4().hex}"
-            with self._catalog_lock:
-                self._create_schema(table)
+            self._create_schema(table)
             writer = counted.write.partitionBy(BUCKET).bucketBy(layout.count, layout.key).sortBy(layout.key)
             writer.saveAsTable(table, "parquet", path=self._table_path(name, folder))
             self.spark.sql(f"DROP TABLE {table}")
@@ -223,22 +233,24 @@ class Warehouse:
             {_TABLE + draft.name: asdict(draft) for draft in drafts}
             | {_PROGRESS + job: state for job, state in (progress or {}).items()}
         )
-        for draft, old in zip(drafts, replaced):
+
+        def repoint(draft: TableVersion, old: TableVersion | None) -> None:
             self._register(draft)
             if old and old != draft:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(old)}")
 
+        side_by_side(self.spark, *(partial(repoint, *versions) for versions in zip(drafts, replaced)))
+
     def publish_view(self, name: str, query: str) -> None:
         """Enter a query in the catalog as ``layer.name``, for every session that shares the catalog."""
         view = self.catalog_name(name)
-        with self._catalog_lock:
-            self._create_schema(view)
-            if not self.spark.catalog.tableExists(view):
-                self.spark.sql(f"CREATE VIEW {view} AS {query}")
-            elif self.spark.catalog.getTable(view).tableType == "VIEW":
-                self.spark.sql(f"ALTER VIEW {view} AS {query}")
-            else:
-                raise ValueError(f"The catalog's {view} belongs to someone else; choose another database name.")
+        self._create_schema(view)
+        if not self.spark.catalog.tableExists(view):
+            self.spark.sql(f"CREATE VIEW {view} AS {query}")
+        elif self.spark.catalog.getTable(view).tableType == "VIEW":
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+        else:
+            raise ValueError(f"The catalog's {view} belongs to someone else; choose another database name.")
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table's schema and rows, and return it as stored."""
@@ -258,8 +270,7 @@ class Warehouse:
 
     def _register(self, version: TableVersion) -> None:
         table, schema = self._version_name(version), StructType.fromJson(version.schema)
-        with self._catalog_lock:
-            self._create_schema(table)
+        self._create_schema(table)
         create, using = f"CREATE TABLE IF NOT EXISTS {table}", "USING parquet"
         if version.statistics:
             using += f" OPTIONS ({literal(STATISTICS_OPTION)} {literal(version.statistics.to_json())})"
@@ -281,9 +292,10 @@ class Warehouse:
 
     def _create_schema(self, table: str) -> None:
         schema = table.rpartition(".")[0]
-        if schema not in self._schemas:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/catalog')}")
-            self._schemas.add(schema)
+        with self._catalog_lock:
+            if schema not in self._schemas:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{self.root}/catalog')}")
+                self._schemas.add(schema)
 
     def _version_name(self, version: TableVersion) -> str:
         digest = hashlib.sha256(json.dumps([self.root, asdict(version)], sort_keys=True).encode()).hexdigest()

@@ -120,7 +120,7 @@ def test_repeating_input_changes_nothing(bookings, airports, enriched):
 
 def test_hot_ids_take_another_route_to_the_same_rows(spark, bookings, airports, enriched, monkeypatch):
     hashes = spark.sql("SELECT xxhash64('B3'), xxhash64(string(NULL)), xxhash64('B1')").first()
-    monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys(tuple(hashes)))
+    monkeypatch.setattr(HotKeys, "find", lambda *_, **__: HotKeys(tuple(hashes)))
     assert rows_of(enrich(bookings, airports)) == rows_of(enriched)
     assert rows_of(enrich_segments(stage_segments(bookings), airports)) == rows_of(enriched)
     for grain in ("segment", "booking"):
@@ -156,7 +156,7 @@ def test_the_summary_parses_once_and_shuffles_segments_once(spark, data_dir):
 
 
 def test_hot_ids_cause_no_second_parse_or_shuffle_of_any_booking(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys(tuple(spark.sql("SELECT xxhash64('')").first())))
+    monkeypatch.setattr(HotKeys, "find", lambda *_, **__: HotKeys(tuple(spark.sql("SELECT xxhash64('')").first())))
     summary = summarize_raw(*read_raw_tables(spark, data_dir))
     summary.collect()
     final_plan = plan_of(summary).partition("== Initial Plan ==")[0]
@@ -178,7 +178,7 @@ def test_ids_with_a_third_of_the_rows_each_are_found_split_and_counted_exactly(s
     assert len(hot.hashes) == 2 and parts.where("count > 150").isEmpty()
     assert work_of(spark, tmp_path, summarize_raw(bookings, airports).collect).rows_read == len(rows)
     by_parts = {grain: rows_of(summarize_raw(bookings, airports, grain)) for grain in ("segment", "booking")}
-    monkeypatch.setattr(HotKeys, "find", lambda rows, key: HotKeys())
+    monkeypatch.setattr(HotKeys, "find", lambda *_, **__: HotKeys())
     assert by_parts == {grain: rows_of(summarize(enrich(bookings, airports), grain)) for grain in by_parts}
 
 

@@ -115,8 +115,8 @@ def summarize_raw(bookings: DataFrame, airports: DataFrame, grain: Grain = "segm
 
     Only a flood of copies of one booking cannot be dealt out. It is thinned out before the shuffle, in a second scan.
     """
-    hot = HotKeys.find(declared_bookings(bookings), "UniqueId")
-    if hot and not hot.are_spread_by(bookings, "UniqueId", PARTED_BY):
+    hot = HotKeys.find(declared_bookings(bookings), "UniqueId", also=PARTED_BY)
+    if hot.has_hot_copies:
         return summary_of_totals(add_up(enrich(bookings, airports, then=country_totals)), grain)
     parts = enrich_in_parts(bookings, airports, hot)
     return summary_of_totals(add_up(_totals_of_parts(parts)) if hot else country_totals(parts), grain)

@@ -55,24 +55,23 @@ class HotKeys:
     """
 
     hashes: tuple[int, ...] = ()
+    # Whether the rows of a key that also agree in the further probed columns are still too many for one task.
+    has_hot_copies: bool = False
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, slices: int | None = None) -> HotKeys:
-        """Estimate the hot values of ``key``, null included, from a small random probe of that one column.
+    def find(cls, rows: DataFrame, key: str, slices: int | None = None, also: Sequence[str] = ()) -> HotKeys:
+        """Estimate the hot values of ``key``, null included, from a small random probe of that column and ``also``.
 
         A value is hot if it fills one of ``slices`` equal parts of the rows, by default four per shuffle partition.
         """
         slices = slices or _slices(rows.sparkSession)
-        counts = (
-            rows.selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
-            .sample(_PROBE_FRACTION, seed=0)
-            .rollup("key_hash")
-            .count()
-            .where(f"count > {HOT_KEY_MIN_ROWS * _PROBE_FRACTION}")
-        )
-        frequent = dict(counts.orderBy(F.desc("count")).take(slices + 1))
-        probed = frequent.pop(None, 0)
-        return cls(tuple(key_hash for key_hash, count in frequent.items() if count > probed / slices))
+        levels = [", ".join(map(identifier, names)) for names in ([key], also) if names]
+        hashed = rows.selectExpr(*(f"xxhash64({columns}) AS hash_{level}" for level, columns in enumerate(levels)))
+        counts = hashed.sample(_PROBE_FRACTION, seed=0).rollup(*hashed.columns).count()
+        counts = counts.where(f"count > {HOT_KEY_MIN_ROWS * _PROBE_FRACTION}").orderBy(F.desc("count"))
+        frequent = counts.take(len(levels) * slices + 1)
+        hot = [[each for each in hashes if each is not None] for *hashes, n in frequent if n > frequent[0][-1] / slices]
+        return cls(tuple(hashes[0] for hashes in hot if len(hashes) == 1), any(len(hashes) == 2 for hashes in hot))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -85,13 +84,6 @@ class HotKeys:
         """A SQL expression that is 0 for ordinary keys, and deals a hot key's rows out from 1 by the columns ``by``."""
         return f"if({self.test(key)}, 1 + pmod(hash({', '.join(map(identifier, by))}), {_slices(spark)}), 0)"
 
-    def are_spread_by(self, rows: DataFrame, key: str, by: Sequence[str]) -> bool:
-        """Whether no :meth:`part` is still hot, as one is where most rows of a key are copies. Probes these columns."""
-        part = F.expr(self.part(rows.sparkSession, key, by))
-        sizes = dict(rows.select(key, *by).sample(_PROBE_FRACTION, seed=0).groupBy(part).count().collect())
-        limit = max(HOT_KEY_MIN_ROWS * _PROBE_FRACTION, 2 * sum(sizes.values()) / _slices(rows.sparkSession))
-        return all(size <= limit for number, size in sizes.items() if number)
-
 
 def by_key(
     rows: DataFrame, key: str, together: Callable[[DataFrame], DataFrame], apart: Callable[[DataFrame], DataFrame]

@@ -5,7 +5,7 @@ quadratic time, so each stretch of text is first told the one shard that can hol
 
 *Routing.* A window's *anchor* is the smallest hash of its shorter runs of words, so equal windows have equal anchors.
 The earliest block of a document with an anchor is its *owner*. Consecutive windows whose anchors recur and have one
-owner form a *passage*. The owners' own passages are the reference, in shards of bounded size.
+owner form a *passage*. The owners' own passages make up reference shards of bounded size.
 
 *Matching.* Tasks build an automaton per shard. Those that most text is waiting for are broadcast, up to a budget, and
 any others meet their passages in a shuffle. Matching statistics of the full window length mark the spans to remove.

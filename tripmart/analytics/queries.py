@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import airport_countries, estimates, forecast, markets, network, questions, trends
-from tripmart.models.enriched import enrich, located_bookings, located_segments
+from tripmart.models.enriched import located_bookings, located_segments
 from tripmart.models.staging import stage_segments
 from tripmart.session import checkpoint
 from tripmart.sources.tables import read_raw_tables, read_table
@@ -37,7 +37,7 @@ def journey_type_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How is the number of segments per transaction distributed?"""
-    return questions.segment_count_distribution(enrich(*read_raw_tables(spark, data_dir)))
+    return questions.segment_count_distribution_raw(*read_raw_tables(spark, data_dir))
 
 
 def questions_per_booking(spark: SparkSession, data_dir: str) -> DataFrame:

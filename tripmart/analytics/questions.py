@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import enrich
+from tripmart.models.enriched import enrich, enrich_in_parts, hot_ids
 from tripmart.models.summary import Grain
 
 _COUNT_AT = {"segment": "count(*)", "booking": "count(DISTINCT UniqueId)"}
 
+# A part of a hot id does not know the id's number of segments. It passes on its departure airports instead.
+_HOT_ID = "if(part > 0, struct(UniqueId), NULL) AS hot_id"
+_KNOWN_LENGTH = "if(part > 0, NULL, NumberOfSegments)"
+_DEPARTURE = "if(part > 0, DepartureAirportCode, NULL)"
+
 
 def origin_country_ranking(enriched: DataFrame, grain: Grain = "segment") -> DataFrame:
     """Transactions per origin country, largest first; ties in order of name, the unknown country last."""
@@ -32,16 +37,48 @@ def segment_count_distribution(enriched: DataFrame, grain: Grain = "segment") ->
     return by_length.agg(F.expr(f"{_COUNT_AT[grain]} AS transaction_count")).orderBy("num_segments")
 
 
-def all_per_booking(bookings: DataFrame, airports: DataFrame) -> DataFrame:
-    """All three questions at booking grain from one pass: ``question``, ``answer`` and ``transaction_count``."""
+def segment_count_distribution_raw(bookings: DataFrame, airports: DataFrame) -> DataFrame:
+    """:func:`segment_count_distribution` straight from the raw tables, which hot ids do not cause to be scanned again.
+
+    The rows of a hot id are only counted, so they need not wait for its number of segments.
+    """
+    hot = hot_ids(bookings)
+    if not hot or hot.has_hot_copies:
+        return segment_count_distribution(enrich(bookings, airports, hot=hot))
+    return (
+        enrich_in_parts(bookings, airports, hot)
+        .groupBy(*map(F.expr, (_HOT_ID, f"{_KNOWN_LENGTH} AS known", f"{_DEPARTURE} AS departure")))
+        .count()
+        .groupBy("hot_id", "known")
+        .agg(F.expr("coalesce(known, count(departure)) AS num_segments"), F.expr("sum(count) AS count"))
+        .groupBy("num_segments")
+        .agg(F.expr("sum(count) AS transaction_count"))
+        .orderBy("num_segments")
+    )
+
+
+def _answers(parts: DataFrame) -> DataFrame:
+    """The distinct answers of each id and part to the three questions."""
     answers = (
-        "stack(3, 'origin_country', OriginCountry, 'journey_type', JourneyType, "
-        "'num_segments', string(NumberOfSegments)) AS (question, answer)"
+        "stack(3, 'origin_country', OriginCountry, NULL, 'journey_type', JourneyType, NULL, "
+        f"'num_segments', string({_KNOWN_LENGTH}), departure) AS (question, answer, departure)"
     )
+    trip = "OriginCountry", "JourneyType", "NumberOfSegments", f"{_DEPARTURE} AS departure"
+    return parts.selectExpr("UniqueId", "part", *trip).distinct().selectExpr("UniqueId", "part", answers).distinct()
 
-    def answers_per_id(enriched: DataFrame) -> DataFrame:
-        trips = enriched.select("UniqueId", "OriginCountry", "JourneyType", "NumberOfSegments").distinct()
-        return trips.selectExpr("UniqueId", answers).distinct()
 
-    answered = enrich(bookings, airports, then=answers_per_id)
-    return answered.groupBy("question", "answer").agg(F.expr("count(UniqueId) AS transaction_count"))
+def all_per_booking(bookings: DataFrame, airports: DataFrame) -> DataFrame:
+    """All three questions at booking grain from one pass: ``question``, ``answer`` and ``transaction_count``."""
+    hot = hot_ids(bookings)
+    if not hot or hot.has_hot_copies:
+        answered = enrich(bookings, airports, lambda whole: _answers(whole.selectExpr("*", "0 AS part")), hot)
+        return answered.groupBy("question", "answer").agg(F.expr("count(UniqueId) AS transaction_count"))
+    return (
+        _answers(enrich_in_parts(bookings, airports, hot))
+        .groupBy(F.expr(_HOT_ID), "question", "answer", "departure")
+        .agg(F.expr("count(UniqueId) AS ids"))
+        .groupBy("hot_id", "question", "answer")
+        .agg(F.expr("count(departure) AS departures"), F.expr("sum(ids) AS ids"))
+        .groupBy("question", F.expr("if(departures > 0, string(departures), answer) AS answer"))
+        .agg(F.expr("sum(if(hot_id IS NULL, ids, least(ids, 1))) AS transaction_count"))
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tripmart.models.staging import (
     stage_segments,
     staged_bookings,
 )
-from tripmart.operators.skew import HotKeys, Lookup, by_key
+from tripmart.operators.skew import HotKeys, Lookup, Step, by_key
 
 ENRICHED_COLUMNS = (*SEGMENT_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType")
 # The narrow columns by which the bookings of a hot id are dealt out.
@@ -92,13 +93,33 @@ def count_segments(segments: DataFrame) -> DataFrame:
     return by_key(segments, "UniqueId", _count_by_window, _count_by_join)
 
 
+def hot_ids(bookings: DataFrame) -> HotKeys:
+    """The ids that are too frequent for one task, and whether ``PARTED_BY`` can deal their bookings out."""
+    return HotKeys.find(declared_bookings(bookings), "UniqueId", also=PARTED_BY)
+
+
+def _segments_in_parts(bookings: DataFrame, hot: HotKeys) -> tuple[DataFrame, Sequence[str]]:
+    """The staged segments with their ``part``, and the columns by which they are partitioned."""
+    part = hot.part(bookings.sparkSession, "UniqueId", PARTED_BY)
+    together = ("UniqueId", "part") if hot else ("UniqueId",)
+    dealt = declared_bookings(bookings).selectExpr("*", f"{part} AS part").repartition(*together)
+    return explode_segments(dealt, (*BOOKING_HEADER, "part")), together
+
+
 def distinct_segments(bookings: DataFrame) -> DataFrame:
-    """The staged segments without repeats."""
+    """The staged segments without repeats, from one scan and one shuffle.
+
+    Only a flood of copies of one booking cannot be dealt out. It is thinned out before the shuffle, in a second scan.
+    """
+    hot = hot_ids(bookings)
+    if not hot.has_hot_copies:
+        return _first_copies(*_segments_in_parts(bookings, hot)).selectExpr(*SEGMENT_COLUMNS)
     return by_key(
         declared_bookings(bookings),
         "UniqueId",
         together=lambda rows: _first_copies(stage_segments(rows)).drop("is_new_departure"),
         apart=lambda rows: stage_segments(rows).distinct(),
+        hot=hot,
     )
 
 
@@ -107,24 +128,24 @@ def enrich_segments(segments: DataFrame, airports: DataFrame) -> DataFrame:
     return Countries(airports).add_journey(count_segments(segments)).selectExpr(*ENRICHED_COLUMNS)
 
 
-def enrich(bookings: DataFrame, airports: DataFrame, then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def enrichment_steps(airports: DataFrame, then: Step | None = None) -> tuple[Step, Step]:
+    """From bookings to enriched rows: for those that are partitioned by id, and for those of a few hot ids."""
+    countries = Countries(airports)
+
+    def step(count: Step, bookings: DataFrame) -> DataFrame:
+        enriched = countries.add_journey(count(stage_segments(bookings))).selectExpr(*ENRICHED_COLUMNS)
+        return then(enriched) if then else enriched
+
+    return partial(step, _count_by_window), partial(step, _count_by_join)
+
+
+def enrich(bookings: DataFrame, airports: DataFrame, then: Step | None = None, hot: HotKeys | None = None) -> DataFrame:
     """The enriched model from the raw tables. Bookings are shuffled first, while they are few and narrow.
 
     ``then`` is applied to the model in parts that hold disjoint sets of ids, and its results are stacked. Unlike
     a step on the whole model, it can group by id without shuffling the ordinary ids again.
     """
-    countries = Countries(airports)
-
-    def finish(counted: DataFrame) -> DataFrame:
-        enriched = countries.add_journey(counted).selectExpr(*ENRICHED_COLUMNS)
-        return then(enriched) if then else enriched
-
-    return by_key(
-        declared_bookings(bookings),
-        "UniqueId",
-        together=lambda rows: finish(_count_by_window(stage_segments(rows))),
-        apart=lambda rows: finish(_count_by_join(stage_segments(rows))),
-    )
+    return by_key(declared_bookings(bookings), "UniqueId", *enrichment_steps(airports, then), hot)
 
 
 def enrich_in_parts(bookings: DataFrame, airports: DataFrame, hot: HotKeys) -> DataFrame:
@@ -133,11 +154,7 @@ def enrich_in_parts(bookings: DataFrame, airports: DataFrame, hot: HotKeys) -> D
     ``part`` is 0 for an id that is whole. In any other part NumberOfSegments counts that part alone. Equal segments
     agree in ``PARTED_BY`` and so in their part, which keeps the rows distinct.
     """
-    part = hot.part(bookings.sparkSession, "UniqueId", PARTED_BY)
-    together = ("UniqueId", "part") if hot else ("UniqueId",)
-    dealt = declared_bookings(bookings).selectExpr("*", f"{part} AS part").repartition(*together)
-    counted = _count_by_window(explode_segments(dealt, (*BOOKING_HEADER, "part")), together)
-    return Countries(airports).add_journey(counted)
+    return Countries(airports).add_journey(_count_by_window(*_segments_in_parts(bookings, hot)))
 
 
 def located_segments(bookings: DataFrame, airports: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.models.enriched import PARTED_BY, enrich, enrich_in_parts
-from tripmart.models.staging import declared_bookings
-from tripmart.operators.skew import HotKeys
+from tripmart.models.enriched import enrich, enrich_in_parts, hot_ids
 
 TOTALS = ("bookings", "domestic", "international", "segment_rows", "sum_over_rows", "sum_over_bookings")
 
@@ -115,8 +113,8 @@ def summarize_raw(bookings: DataFrame, airports: DataFrame, grain: Grain = "segm
 
     Only a flood of copies of one booking cannot be dealt out. It is thinned out before the shuffle, in a second scan.
     """
-    hot = HotKeys.find(declared_bookings(bookings), "UniqueId", also=PARTED_BY)
+    hot = hot_ids(bookings)
     if hot.has_hot_copies:
-        return summary_of_totals(add_up(enrich(bookings, airports, then=country_totals)), grain)
+        return summary_of_totals(add_up(enrich(bookings, airports, country_totals, hot)), grain)
     parts = enrich_in_parts(bookings, airports, hot)
     return summary_of_totals(add_up(_totals_of_parts(parts)) if hot else country_totals(parts), grain)

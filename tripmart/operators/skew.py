@@ -24,6 +24,8 @@ _PROBE_FRACTION = 0.02
 BLOOM_MAX_WORDS = 2**21
 _BLOOM_BITS_PER_KEY = 4
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor."""
@@ -85,15 +87,14 @@ class HotKeys:
         return f"if({self.test(key)}, 1 + pmod(hash({', '.join(map(identifier, by))}), {_slices(spark)}), 0)"
 
 
-def by_key(
-    rows: DataFrame, key: str, together: Callable[[DataFrame], DataFrame], apart: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def by_key(rows: DataFrame, key: str, together: Step, apart: Step, hot: HotKeys | None = None) -> DataFrame:
     """Do the same work in two ways: one that needs each key's rows in one task, and one for the hot keys.
 
     ``together`` gets the rows of ordinary keys, partitioned by ``key``. ``apart`` gets those of the hot keys, if
-    there are any, as they lie, and must aggregate them without grouping by the key alone.
+    there are any, as they lie, and must aggregate them without grouping by the key alone. The ``hot`` keys are probed
+    for unless they are given.
     """
-    hot = HotKeys.find(rows, key)
+    hot = HotKeys.find(rows, key) if hot is None else hot
     if not hot:
         return together(rows.repartition(key))
     ordinary = together(rows.where(f"NOT {hot.test(key)}").repartition(key))

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.descriptions import described
-from tripmart.models.enriched import ENRICHED_COLUMNS, SEGMENTS_PER_BOOKING, Countries, enrich
+from tripmart.models.enriched import ENRICHED_COLUMNS, Countries, enrich
 from tripmart.models.staging import SEGMENT_COLUMNS, stage_airports
 from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_totals
 from tripmart.models.views import ENRICHED_TABLE, SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
 from tripmart.plans.load_sources import RAW_AIRPORTS
+from tripmart.plans.refresh import draft_enriched
 from tripmart.plans.upsert import by_booking_id, draft_bookings, draft_upsert
 from tripmart.session import materialize, side_by_side, temporary_tables
 from tripmart.sources.airport_feed import entries_of, loadable_uploads
+from tripmart.storage.bucketed import aggregate_by_key
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 CHANGE_LOG = "reports.enriched_changes"
@@ -38,15 +40,13 @@ def _draft_summary(warehouse: Warehouse, terms: DataFrame) -> list[TableVersion]
 
 def _draft_history(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame) -> list[TableVersion]:
     listed = warehouse.draft(RAW_AIRPORTS, stage_airports(airports))
-    rows = described(enrich(bookings, warehouse.read(listed)))
     raw, enriched = side_by_side(
         warehouse.spark,
         lambda: draft_bookings(warehouse, bookings),
-        lambda: by_booking_id(warehouse, ENRICHED_TABLE).draft(rows, like=bookings, ratio=SEGMENTS_PER_BOOKING),
+        lambda: draft_enriched(warehouse, bookings, warehouse.read(listed)),
     )
-    stored = warehouse.read(enriched)
-    no_changes = stored.limit(0).selectExpr("date(NULL) AS change_day", "'' AS change_type", "*")
-    summary = _draft_summary(warehouse, country_totals(stored))
+    no_changes = warehouse.read(enriched).limit(0).selectExpr("date(NULL) AS change_day", "'' AS change_type", "*")
+    summary = _draft_summary(warehouse, aggregate_by_key(warehouse, enriched, country_totals))
     return [raw, listed, enriched, *summary, warehouse.draft(CHANGE_LOG, no_changes)]
 
 

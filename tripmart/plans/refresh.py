@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, Row
 
 from tripmart.models import views
 from tripmart.models.descriptions import described
-from tripmart.models.enriched import enrich
-from tripmart.models.staging import airports_query, segments_query
-from tripmart.models.summary import summarize
+from tripmart.models.enriched import SEGMENTS_PER_BOOKING, enrichment_steps
+from tripmart.models.staging import airports_query, declared_bookings, segments_query
+from tripmart.models.summary import add_up, country_totals, summary_of_totals
 from tripmart.operators.normalize import map_columns
 from tripmart.plans.load_json import bucket_report, load_bucket
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, load_airports, load_bookings
+from tripmart.plans.upsert import by_booking_id
 from tripmart.quality import checks
 from tripmart.schemas import AIRPORT_FIELDS, BOOKING_FIELDS, MissingColumnsError
+from tripmart.storage.bucketed import aggregate_by_key
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,6 +46,12 @@ class Build:
     published: bool
 
 
+def draft_enriched(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame) -> TableVersion:
+    """Write the enriched model bucketed by booking id. The bookings are shuffled once, straight to their buckets."""
+    table, steps = by_booking_id(warehouse, views.ENRICHED_TABLE), enrichment_steps(airports, then=described)
+    return table.draft_by_key(declared_bookings(bookings), *steps, ratio=SEGMENTS_PER_BOOKING)
+
+
 def build_models(
     warehouse: Warehouse, bookings: DataFrame, airports: DataFrame, *also: TableVersion, count_rows: bool = False
 ) -> Build:
@@ -64,8 +72,9 @@ def build_models(
     if any(result.failures for result in results):
         logger.warning("A check failed, so the published models stay as they were.")
         return Build(staging, results, published=False)
-    enriched = warehouse.draft(views.ENRICHED_TABLE, described(enrich(bookings, airports)))
-    summary = warehouse.draft(views.SUMMARY_TABLE, described(summarize(warehouse.read(enriched))))
+    enriched = draft_enriched(warehouse, bookings, airports)
+    totals = add_up(aggregate_by_key(warehouse, enriched, country_totals))
+    summary = warehouse.draft(views.SUMMARY_TABLE, described(summary_of_totals(totals)))
     warehouse.publish(enriched, summary, *also)
     return Build(staging, results, published=True)
 

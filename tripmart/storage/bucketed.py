@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
+from tripmart.operators.skew import Step
 from tripmart.storage.layout import BUCKET, BucketLayout
 from tripmart.storage.statistics import Statistics
 from tripmart.storage.warehouse import TableVersion, Warehouse
@@ -35,7 +36,7 @@ class BucketedTable:
 
     @property
     def layout(self) -> BucketLayout | None:
-        """None if the table is missing or was stored in another way. Only :meth:`draft` works then."""
+        """None if the table is missing or was stored in another way. Only a whole version can be drafted then."""
         return self.version.layout if self.version else None
 
     def draft(self, rows: DataFrame, like: DataFrame | None = None, ratio: int = 1) -> TableVersion:
@@ -47,6 +48,18 @@ class BucketedTable:
         layout = BucketLayout.plan(rows if like is None else like, self._key, self._spread_by, ratio)
         return self._warehouse.draft_buckets(self._name, _dealt(rows, layout), layout)
 
+    def draft_by_key(self, source: DataFrame, together: Step, apart: Step, ratio: int = 1) -> TableVersion:
+        """:meth:`draft` for rows that are worked out from ``source`` as by :func:`tripmart.operators.skew.by_key`.
+
+        One shuffle of ``source`` serves both that work and the layout: each task gets the keys of one bucket, and
+        writes what ``together`` makes of them to one file.
+        """
+        layout = BucketLayout.plan(source, self._key, self._spread_by, ratio)
+        ordinary = together(source.where(f"NOT {layout.is_hot}").repartition(layout.count, identifier(self._key)))
+        overflow = _dealt(apart(source.where(layout.is_hot)), layout)
+        rows = ordinary.withColumn(BUCKET, F.expr(layout.bucket_of_row)).unionByName(overflow)
+        return self._warehouse.draft_buckets(self._name, rows, layout)
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``, where null matches null. Only their buckets are read."""
         return self._join(self._buckets(keys, f"explode({self.layout.buckets_of_key})"), keys, "left_semi").drop(BUCKET)
@@ -109,5 +122,16 @@ class BucketedTable:
         return joined.selectExpr(*map(identifier, ordinary.columns))
 
 
+def aggregate_by_key(warehouse: Warehouse, version: TableVersion, aggregate: Step) -> DataFrame:
+    """The stacked results of ``aggregate`` on the ordinary and on the hot keys of a bucketed table or draft.
+
+    It can group the ordinary keys without a shuffle. The hot ones are read as plain files, because Spark's bucketed
+    scan would give all rows of a key to one task.
+    """
+    ordinary = aggregate(warehouse.read_bucketed(version).where(f"{BUCKET} < {version.layout.count}").drop(BUCKET))
+    overflow = version.only(version.layout.overflow)
+    return ordinary.unionByName(aggregate(warehouse.read(overflow))) if overflow.folders else ordinary
+
+
 def _dealt(rows: DataFrame, layout: BucketLayout) -> DataFrame:
     return rows.withColumn(BUCKET, F.expr(layout.bucket_of_row)).hint("rebalance", BUCKET)

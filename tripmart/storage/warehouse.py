@@ -92,7 +92,7 @@ class Warehouse:
         self._releases = Releases(Folder(spark, f"{self._root.path}/releases"))
         self._catalog_lock = threading.Lock()
         self._schemas: set[str] = set()
-        self._registered: dict[str, TableVersion] = {}
+        self._entered: dict[str, TableVersion] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -135,10 +135,10 @@ class Warehouse:
         return partitioned.selectExpr(*map(identifier, schema.names))
 
     def read_bucketed(self, version: TableVersion) -> DataFrame:
-        """A published bucketed table as the catalog knows it, with each row's bucket, until the next is published."""
+        """A bucketed table or draft as the catalog knows it, with each row's bucket, until the next is published."""
         # An entry that an earlier job left may lack partitions, if that job was stopped while making it.
-        if self._registered.get(version.name) != version:
-            self._register(version)
+        if self._entered.get(version.name) != version:
+            self._enter(version)
         return self.spark.table(self._version_name(version)).drop(_WRITE_ID)
 
     def read_together(self, versions: Sequence[TableVersion]) -> DataFrame:
@@ -269,6 +269,12 @@ class Warehouse:
             self._register(self.current(name))
 
     def _register(self, version: TableVersion) -> None:
+        self._enter(version)
+        columns = ", ".join(identifier(field["name"]) for field in version.schema["fields"])
+        self.publish_view(version.name, f"SELECT {columns} FROM {self._version_name(version)}")
+
+    def _enter(self, version: TableVersion) -> None:
+        """Give a version a table of its own in the catalog, to which no reader is pointed yet."""
         table, schema = self._version_name(version), StructType.fromJson(version.schema)
         self._create_schema(table)
         create, using = f"CREATE TABLE IF NOT EXISTS {table}", "USING parquet"
@@ -287,8 +293,7 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
         if len(places) <= _MAX_ANALYZED_FOLDERS:
             self.spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS NOSCAN")
-        self.publish_view(version.name, f"SELECT {', '.join(map(identifier, schema.names))} FROM {table}")
-        self._registered[version.name] = version
+        self._entered[version.name] = version
 
     def _create_schema(self, table: str) -> None:
         schema = table.rpartition(".")[0]

@@ -1,12 +1,15 @@
 """Toxicity on held-out documents. The "insults" here are made up for the tests."""
 
+import math
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, prose
 from tripmart.llm.queries import toxicity_scores
-from tripmart.llm.toxicity import fit_toxicity_model
+from tripmart.llm.toxicity import compressor, fit_toxicity_model
 from tripmart.sources.tables import read_table
 
 INSULTS = ["zorg", "quuxface", "wyrt"]
@@ -72,3 +75,45 @@ def test_every_insult_with_enough_evidence_is_learned(spark, count):
 def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([], LABELS))
     assert documents(spark, [(1, text(1, 5))]).select(model.score()).first()[0] < 0.3
+    assert documents(spark, []).select(model.score()).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    examples = [(text(number, 3 * (number % 5 == 0)), int(number % 5 == 0)) for number in range(200)]
+    return fitted(spark, [(f"{body} 今天{'歪瓜裂枣' if toxic else '风和日丽'}", toxic) for body, toxic in examples])
+
+
+def plain_score(model, body):
+    words = re.findall(r"[^\W_]+", (body or "").lower())
+    (toxic,), (ordinary,) = ([compressor(content) for content in volumes] for volumes in model.dictionaries)
+    windows = ["  ".join(["", *words[start : start + 8], "\n" * 32]).encode() for start in range(0, len(words), 8)]
+    leads = [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows]
+    counted = [lead for lead in leads if lead >= model.threshold]
+    peak, rate = math.log1p(max(counted, default=0) / 4), math.log1p(100 * len(counted) / (len(words) + 32))
+    return 1 / (1 + math.exp(-model.weights @ (1, peak, rate)))
+
+
+def test_scores_equal_compressing_each_window_on_its_own(spark, model):
+    texts = [text(f"new {number}", number % 4) for number in range(30)] + [None, "", "Zorg!", "wyrt, " * 500]
+    assert scored(spark, model, texts) == pytest.approx([plain_score(model, body) for body in texts])
+
+
+def test_dictionaries_hold_the_text_of_their_class(model):
+    (toxic,), (ordinary,) = model.dictionaries
+    assert all(word.encode() in toxic and word.encode() not in ordinary for word in [*INSULTS, "歪瓜裂枣"])
+    assert ordinary.count("风和日丽".encode()) > toxic.count("风和日丽".encode())
+    assert sum(f" {word} ".encode() in ordinary for word in prose("vocabulary", 300).split()) > 30
+
+
+def test_the_toxic_dictionary_also_leads_on_insults_inside_longer_words(model):
+    texts = ["the superquuxfaces", "他们都是歪瓜裂枣的人", "the superinterfaces", "他们都是和和气气的人"]
+    assert list(model.dictionaries.leads(pa.array(texts)).saved > 0) == [True, True, False, False]
+
+
+def test_a_bound_on_the_examples_gives_one_model_however_they_are_partitioned(spark):
+    rows = [(number, text(number, 3 * (number % 5 == 0))) for number in range(600)]
+    labels = spark.createDataFrame([(number, int(number % 5 == 0)) for number in range(600)], LABELS)
+    one, many = (fit_toxicity_model(documents(spark, rows, parts), labels, max_bytes=100_000) for parts in (1, 4))
+    assert one.dictionaries == many.dictionaries and list(one.weights) == list(many.weights)
+    assert [score >= 0.3 for score in scored(spark, one, [text("a", 3), text("b", 0)])] == [True, False]

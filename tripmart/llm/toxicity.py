@@ -1,15 +1,18 @@
 """Scoring toxicity by how much better a toxic zstandard dictionary compresses a text than an ordinary one.
 
-Each dictionary is trained on its own class: it holds the words and word stems that clearly more texts of that class
-contain. A text is compressed window by window with both. The difference in length, at its peak and per word, is
-turned into a probability that is calibrated on texts which the dictionaries have not seen.
-
-Before compression every stem and word is spelled as a 16-byte code. In plain letters a match on a short insult
-saves fewer bytes than it costs, and chance matches drown it; with codes each match saves about the same.
+*Training.* Most of a toxic text is ordinary, so dictionaries of what is most frequent in each class would differ by
+chance alone. Both therefore start from one base, which zstandard's trainer learns from windows of ordinary text. Each
+then gets the passages of its own class: Spark counts the texts that hold each *gram*, a run of bytes as long as the
+shortest match, and then cuts out of the texts every stretch whose grams all clearly belong to their class.
+
+*Scoring.* A text is compressed window by window with both dictionaries. A window counts if the toxic one leads by a
+threshold. That threshold, and the weights that turn the highest lead and the rate of such windows into a
+probability, are calibrated on texts whose fold the passages were not taken from.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,93 +23,140 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, map_texts, text_function, text_key, whole_text
-from tripmart.llm.words import Words, plain_words, ranges, string_hashes
+from tripmart.llm.tasks import Columns, list_array, map_texts, text_function, text_key, whole_text
+from tripmart.llm.words import Words, look_up, plain_words, ranges, utf8_bytes
 from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
 
-WINDOW_WORDS = 32
+logger = logging.getLogger(__name__)
+
+WINDOW_WORDS = 8
+MAX_TRAINING_BYTES = 256 * 1024 * 1024
+
+GRAM_BYTES = 7
+# With two spaces on either side, a word of three letters is long enough for a match.
+WORD_GAP = "  "
+# zstandard seeks no match in the last bytes of a frame, and stores a frame as it is unless it shrinks enough.
+WINDOW_END = "\n" * 32
 
-_STEM_CHARS = 5
-_CODE_BYTES = 16
-_MATCH_SAVES = 13
+# A target length turns off Huffman coding, which starts at 64 literals and so could make a match lengthen its frame.
+_COMPRESSION = {"min_match": GRAM_BYTES, "strategy": zstandard.STRATEGY_FAST, "target_length": 1}
+# The base is trained on so many windows out of about so much text. The trainer refuses very few.
+_BASE_BYTES = 1024
+_BASE_WINDOWS = 8192
+_BASE_SOURCE_BYTES = 4 * 1024 * 1024
+_MIN_BASE_WINDOWS = 256
+# zstandard indexes only so much of one dictionary, so a larger one goes on in further volumes.
+_VOLUME_BYTES = 256 * 1024
+_MIN_DICTIONARY_BYTES = 16 * 1024
 _FOLDS = 4
-# An entry must be this many times as common in its class, with a G statistic that chance reaches once in 2,000.
+# An example's *cell* is twice its fold plus its label. These are the cells of each dictionary's own class, toxic and
+# ordinary in turn: without each of the folds, and last with all of them.
+_OWN_CELLS = [
+    [2 * fold + label for fold in range(_FOLDS) if fold != left_out]
+    for left_out in range(_FOLDS + 1)
+    for label in (1, 0)
+]
+# A gram must be this many times as common in its class, with a G statistic that chance reaches once in 2,000.
 _MIN_RATIO = 4
 _MIN_EVIDENCE = 12
+_THRESHOLDS = range(1, 7)
+_SHORTEST_MATCH_SAVES = 4
+# Added to each text's words, so that a very short one cannot reach an extreme rate.
+_PRIOR_WORDS = 32
 # Made-up observations (peak, rate, toxic, ordinary) that keep calibration defined when examples are few or none.
 _PRIOR = np.array([[0, 0, 0.25, 4], [1.5, 1.5, 1, 0.25]])
-_COMPRESSION = {"min_match": 7, "strategy": zstandard.STRATEGY_DFAST}
-# The compressor's tables for so many entries. They double with the dictionary, as crowded ones forget entries.
-_TABLE_ENTRIES = 4096
-_TABLE_LOGS = {"window_log": 18, "hash_log": 17, "chain_log": 16}
-# zstandard indexes only so much of one dictionary, so a larger one goes on in further volumes.
-_VOLUME_ENTRIES = 2**16
 
 
-def _entries(words: Words) -> np.ndarray:
-    """The hashes of the stem and of the whole of each distinct word."""
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_CHARS).dictionary_encode()
-    of_stems = ~string_hashes(stems.dictionary)[stems.indices.to_numpy()]
-    return np.column_stack([of_stems, string_hashes(words.vocabulary)])
+def _windows(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The text of every window, and the row that it comes from."""
+    counts = -(-words.counts // WINDOW_WORDS)
+    rows = np.repeat(np.arange(len(counts)), counts)
+    starts = words.bounds[rows] + WINDOW_WORDS * ranges(np.zeros_like(counts), counts)
+    lists = list_array(words.vocabulary.cast(pa.string()).take(words.codes), np.diff(starts, append=len(words.codes)))
+    return pc.binary_join_element_wise("", pc.binary_join(lists, WORD_GAP), WINDOW_END, WORD_GAP), rows
 
 
-def _codes(entries: np.ndarray) -> np.ndarray:
-    return np.stack([entries, entries * np.uint64(0x9E3779B97F4A7C15)], axis=-1)
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor with ``content`` as its dictionary.
+
+    zstandard sizes its table by the dictionary's length, and a crowded table forgets entries, so zeros go in front.
+    """
+    content = content.rjust(max(4 * len(content), _MIN_DICTIONARY_BYTES), b"\0")
+    table_log = len(content).bit_length() + 1
+    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION, hash_log=table_log, window_log=table_log)
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 class Dictionaries(NamedTuple):
-    """The entries of the two raw zstandard dictionaries, those with the most evidence last."""
+    """The contents of the two zstandard dictionaries, in equally many volumes. A window takes its best volume."""
+
+    toxic: list[bytes]
+    ordinary: list[bytes]
+
+    @classmethod
+    def of(cls, base: bytes, toxic: list[bytes], ordinary: list[bytes]) -> Dictionaries:
+        """The base lies at the same place in every volume, so that it gives the same matches at the same cost."""
+        count = 1 + max(sum(map(len, passages)) for passages in (toxic, ordinary)) // _VOLUME_BYTES
+        parts = [
+            b"\0".join(passages[number * len(passages) // count : (number + 1) * len(passages) // count])
+            for passages in (sorted(toxic), sorted(ordinary))
+            for number in range(count)
+        ]
+        width, margin = max(map(len, parts)), bytes(8)
+        volumes = [margin.join([b"", part.rjust(width, b"\0"), base, b""]) for part in parts]
+        return cls(volumes[:count], volumes[count:])
+
+    def leads(self, texts: pa.Array) -> Leads:
+        words = plain_words(texts)
+        windows, rows = _windows(words)
+        if not len(rows):
+            return Leads(np.zeros(0, np.int64), rows, words.counts)
+        data, bounds = utf8_bytes(windows)
+        buffer = zstandard.BufferWithSegments(data.tobytes(), np.column_stack([bounds[:-1], np.diff(bounds)]).tobytes())
+        toxic, ordinary = (np.min([_compressed_lengths(buffer, each) for each in volumes], axis=0) for volumes in self)
+        return Leads(ordinary - toxic, rows, words.counts)
 
-    toxic: np.ndarray
-    ordinary: np.ndarray
 
-    def distances(self, texts: pa.Array) -> np.ndarray:
-        """Per text, on a logarithmic scale, the toxic dictionary's lead in its best window and per 100 words."""
-        words = plain_words(texts)
-        windows = -(-words.counts // WINDOW_WORDS)
-        if not windows.any():
-            return np.zeros((len(texts), 2))
-        rows = np.repeat(np.arange(len(texts)), windows)
-        starts = words.bounds[rows] + WINDOW_WORDS * ranges(np.zeros_like(windows), windows)
-        spans = (np.column_stack([starts, np.diff(starts, append=len(words.codes))]) * 2 * _CODE_BYTES).view(np.uint64)
-        spelled = zstandard.BufferWithSegments(_codes(_entries(words))[words.codes].tobytes(), spans.tobytes())
-        volumes = max(-(-max(map(len, self)) // _VOLUME_ENTRIES), 1)
-        toxic, ordinary = (
-            sum(_compressed_lengths(spelled, volume) for volume in np.array_split(entries, volumes)) for entries in self
-        )
-        lead = (ordinary - toxic) / _MATCH_SAVES
-        peak = np.zeros(len(texts))
-        np.maximum.at(peak, rows, lead)
-        rate = 100 * np.bincount(rows, lead, len(texts)) / (words.counts + WINDOW_WORDS)
-        return np.column_stack([np.log1p(peak), np.sign(rate) * np.log1p(np.abs(rate))])
-
-
-def _compressed_lengths(windows: zstandard.BufferWithSegments, entries: np.ndarray) -> np.ndarray:
-    doublings = (max(len(entries) - 1, 0) // _TABLE_ENTRIES).bit_length()
-    logs = {name: log + doublings for name, log in _TABLE_LOGS.items()}
-    parameters = zstandard.ZstdCompressionParameters(**_COMPRESSION, **logs)
-    margin = bytes(_CODE_BYTES)
-    content = margin + _codes(entries).tobytes() + margin
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
-    frames = compressor.multi_compress_to_buffer(windows)
+def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -> np.ndarray:
+    frames = compressor(content).multi_compress_to_buffer(windows)
     return np.fromiter(map(len, frames), np.int64, len(frames))
 
 
+class Leads(NamedTuple):
+    """Per window, the bytes ``saved`` by the toxic dictionary against the ordinary one, and the row of its text."""
+
+    saved: np.ndarray
+    rows: np.ndarray
+    words_per_text: np.ndarray
+
+    def distances(self, threshold: int) -> np.ndarray:
+        """Per text, on a logarithmic scale, the highest lead that counts and the windows that do per 100 words."""
+        counted, peak = self.saved >= threshold, np.zeros(len(self.words_per_text))
+        np.maximum.at(peak, self.rows[counted], self.saved[counted] / _SHORTEST_MATCH_SAVES)
+        rate = 100 * np.bincount(self.rows[counted], minlength=len(peak)) / (self.words_per_text + _PRIOR_WORDS)
+        return np.log1p(np.column_stack([peak, rate]))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     spark: SparkSession
     dictionaries: Dictionaries
+    threshold: int
     weights: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is toxic. A null or empty text scores like any other without a sign of it."""
-        dictionaries, weights = self.dictionaries, self.weights
+        """The probability that a text is toxic, from all its windows however long it is.
+
+        A null or empty text scores like any other without a sign of it, and equal texts get equal scores. No other
+        column is read or changed, and an empty table stays empty.
+        """
+        dictionaries, threshold, weights = self.dictionaries, self.threshold, self.weights
 
         def probability(texts: pa.Array) -> Columns:
-            return {"score": _sigmoid(weights[0] + dictionaries.distances(texts) @ weights[1:])}
+            return {"score": _sigmoid(weights[0] + dictionaries.leads(texts).distances(threshold) @ weights[1:])}
 
         return text_function(self.spark, probability, "score double")(text)["score"]
 
@@ -115,60 +165,102 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+def _train_base(ordinary: DataFrame, size: int) -> bytes:
+    """zstandard's own dictionary for up to ``_BASE_WINDOWS`` windows, drawn by hash from texts of ``size`` bytes."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        return {"window": _windows(plain_words(batch["text"]))[0]}
+
+    texts = ordinary.where(F.col("draw") * size < _BASE_SOURCE_BYTES).select("text")
+    fitting = map_texts(texts, cut, "window string").where(F.octet_length("window") <= _BASE_BYTES)
+    windows = fitting.orderBy(F.xxhash64("window")).take(_BASE_WINDOWS)
+    # With single spaces, or a match on a common word would use up the gap that the next word's match needs.
+    samples = [" ".join(["", *window.split()]).encode() for (window,) in windows]
+    if len(samples) < _MIN_BASE_WINDOWS:
+        return b"".join(samples)[:_BASE_BYTES]
+    return zstandard.train_dictionary(_BASE_BYTES, samples, k=32, d=8, split_point=1.0).as_bytes()
+
+
+class _Grams(NamedTuple):
+    """The distinct words with their gaps as ``data``, and their grams: where each starts, and its bytes as a number."""
+
+    data: np.ndarray
+    per_word: np.ndarray
+    starts: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> _Grams:
+        data, bounds = utf8_bytes(pc.binary_join_element_wise("", words.vocabulary.cast(pa.string()), "", WORD_GAP))
+        per_word = np.maximum(np.diff(bounds) - GRAM_BYTES + 1, 0)
+        starts = ranges(bounds[:-1], per_word)
+        numbers = sum(data[starts + place].astype(np.int64) << 8 * place for place in range(GRAM_BYTES))
+        return cls(data, per_word, starts, numbers)
+
+
+def _gram_counts(batch: pa.RecordBatch) -> Columns:
+    """Each ``gram``, and in ``n0``, ``n1``, ... the texts of each cell that hold it."""
+    words = plain_words(batch["text"])
+    _, per_word, _, numbers = _Grams.of(words)
+    grams, gram_at = np.unique(numbers, return_inverse=True)
+
+    def once_per_text(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.sort(values.astype(np.int64) * len(batch) + rows)
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
+
+    word, row = once_per_text(words.codes, words.rows)
+    places = ranges((np.cumsum(per_word) - per_word)[word], per_word[word])
+    gram, row = once_per_text(gram_at[places], np.repeat(row, per_word[word]))
+    counts = np.bincount(batch["cell"].to_numpy()[row] * len(grams) + gram, minlength=2 * _FOLDS * len(grams))
+    return {"gram": grams} | {f"n{cell}": part for cell, part in enumerate(np.split(counts, 2 * _FOLDS))}
+
+
 def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> Column:
-    """The G statistic for an entry held by ``own`` and ``other`` texts, if it is clearly more common in the own."""
+    """The G statistic for a gram held by ``own`` and ``other`` texts, if it is clearly more common in the own."""
     share = (own_texts + 0.5) / (own_texts + other_texts + 1)
     sides = ((own, share), (other, 1 - share))
     terms = (F.coalesce(held * F.log(F.try_divide(held, (own + other) * part)), F.lit(0)) for held, part in sides)
     return F.when(own * (1 - share) >= _MIN_RATIO * other * share, 2 * sum(terms))
 
 
-def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
-    """A pair of dictionaries without each fold, and last the pair from all examples."""
-    cells = range(2 * _FOLDS)
-    names = [f"n{cell}" for cell in cells]
-
-    def count(batch: pa.RecordBatch) -> Columns:
-        words = plain_words(batch["text"])
-        distinct, entry = np.unique(_entries(words), return_inverse=True)
-        held = np.sort((entry.reshape(-1, 2)[words.codes] * len(batch) + words.rows[:, None]).ravel())
-        entry, row = np.divmod(held[np.diff(held, prepend=-1) > 0], len(batch))
-        slots = batch["cell"].to_numpy()[row] * len(distinct) + entry
-        counts = np.bincount(slots, minlength=len(cells) * len(distinct)).reshape(len(cells), len(distinct))
-        return {"entry": distinct.view(np.int64), **dict(zip(names, counts))}
-
+def _telling_grams(examples: DataFrame) -> pa.Table:
+    """In order, each ``gram`` with enough evidence, and as ``bits`` the dictionaries for which it has that."""
+    names = [f"n{cell}" for cell in range(2 * _FOLDS)]
     texts = dict(examples.groupBy("cell").count().collect())
-    counted = map_texts(examples, count, ", ".join(f"{name} long" for name in ["entry", *names]))
-    counts = counted.groupBy("entry").agg(*(F.sum(name).alias(name) for name in names))
-    evidence = []
-    for left_out in range(_FOLDS + 1):
-        toxic, ordinary = ([cell for cell in cells[label::2] if cell // 2 != left_out] for label in (1, 0))
-        for own, other in ((toxic, ordinary), (ordinary, toxic)):
-            held = (sum(F.col(names[cell]) for cell in side) for side in (own, other))
-            evidence.append(_evidence(*held, *(sum(texts.get(cell, 0) for cell in side) for side in (own, other))))
-    rated = counts.select("entry", F.array(*evidence).alias("evidence"))
-    rated = rated.selectExpr("entry", "posexplode(evidence) AS (dictionary, evidence)")
-    chosen = rated.where(F.col("evidence") >= _MIN_EVIDENCE).toArrow()
-    chosen = chosen.sort_by([("evidence", "ascending"), ("entry", "descending")])
-    numbers, hashes = chosen["dictionary"].to_numpy(), chosen["entry"].to_numpy().view(np.uint64)
-    contents = [hashes[numbers == number] for number in range(len(evidence))]
-    return [Dictionaries(*pair) for pair in zip(contents[::2], contents[1::2])]
-
-
-def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> np.ndarray:
-    """Logistic weights for the distances. Spark bins those of all examples; only the bins are collected."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        folds, toxic = np.divmod(batch["cell"].to_numpy(), 2)
-        distances = np.zeros((len(batch), 2))
-        for fold, dictionaries in enumerate(unseen):
-            distances[folds == fold] = dictionaries.distances(batch["text"].filter(folds == fold))
-        peak, rate = np.round(distances.T * 16) / 16
-        return {"peak": peak, "rate": rate, "toxic": toxic}
-
-    measured = map_texts(examples, measure, "peak double, rate double, toxic long")
-    binned = measured.groupBy("peak", "rate").agg(F.sum("toxic"), F.count_if(F.col("toxic") == 0))
-    bins = np.vstack([_PRIOR, *sorted(binned.collect())])
+    counted = map_texts(examples, _gram_counts, ", ".join(f"{name} long" for name in ["gram", *names]))
+    counts = counted.groupBy("gram").agg(*(F.sum(name).alias(name) for name in names))
+    bits = []
+    for number, own in enumerate(_OWN_CELLS):
+        sides = own, [cell ^ 1 for cell in own]
+        held = (sum(F.col(names[cell]) for cell in side) for side in sides)
+        evidence = _evidence(*held, *(sum(texts.get(cell, 0) for cell in side) for side in sides))
+        bits.append(F.when(evidence >= _MIN_EVIDENCE, 1 << number).otherwise(0))
+    return counts.select("gram", sum(bits).alias("bits")).where("bits > 0").toArrow().sort_by("gram")
+
+
+def _train_dictionaries(examples: DataFrame, base: bytes) -> list[Dictionaries]:
+    """A pair of dictionaries without the passages of each fold, and last the pair from all examples."""
+    telling = [column.to_numpy() for column in _telling_grams(examples).columns]
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        words = plain_words(batch["text"])
+        data, per_word, starts, numbers = _Grams.of(words)
+        bits, in_cell, found = look_up(*telling, numbers, 0), np.zeros((2 * _FOLDS, len(per_word)), bool), set()
+        in_cell[batch["cell"].to_numpy()[words.rows], words.codes] = True
+        for number, own in enumerate(_OWN_CELLS):
+            places = starts[((bits >> number) & 1 > 0) & np.repeat(in_cell[own].any(axis=0), per_word)]
+            firsts, lasts = places[np.diff(places, prepend=-2) > 1], places[np.diff(places, append=len(data)) > 1]
+            found.update((number, data[first : last + GRAM_BYTES].tobytes()) for first, last in zip(firsts, lasts))
+        return {"dictionary": [number for number, _ in found], "passage": [passage for _, passage in found]}
+
+    passages = [[] for _ in _OWN_CELLS]
+    for number, passage in map_texts(examples, cut, "dictionary int, passage binary").distinct().collect():
+        passages[number].append(bytes(passage))
+    return [Dictionaries.of(base, *pair) for pair in zip(passages[::2], passages[1::2])]
+
+
+def _fit_logistic(bins: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean log loss and the weights for rows of peak, rate, toxic texts and ordinary texts."""
     features, toxic, texts = np.insert(bins[:, :2], 0, 1, axis=1), bins[:, 2], bins[:, 2:].sum(1)
     weights, ridge = np.zeros(3), np.diag([0, 0.1, 0.1])
     for _ in range(50):
@@ -176,21 +268,47 @@ def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> np.ndarray:
         curvature = (features.T * (texts * expected * (1 - expected))) @ features + ridge
         step = np.linalg.solve(curvature, features.T @ (toxic - texts * expected) - ridge @ weights)
         weights += step / max(1, np.abs(step).max())
-    return weights
+    odds = features @ weights
+    return (texts @ np.logaddexp(0, odds) - toxic @ odds) / texts.sum(), weights
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from all ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
+def _calibrate(examples: DataFrame, unseen: list[Dictionaries]) -> tuple[int, np.ndarray]:
+    """The threshold that fits best, and its weights. Spark bins all examples; only the bins are collected."""
 
-    Each distinct text counts once, however often it is copied, and the dictionaries hold every word and stem with
-    enough evidence. Null ids and labels are ignored, and a text with conflicting labels is toxic. Without any
-    examples all texts get the same low score.
+    def measure(batch: pa.RecordBatch) -> Columns:
+        folds, toxic = np.divmod(batch["cell"].to_numpy(), 2)
+        distances = np.zeros((len(_THRESHOLDS), len(batch), 2))
+        for fold, dictionaries in enumerate(unseen):
+            leads = dictionaries.leads(batch["text"].filter(folds == fold))
+            distances[:, folds == fold] = [leads.distances(threshold) for threshold in _THRESHOLDS]
+        peak, rate = np.round(distances.reshape(-1, 2).T * 16) / 16
+        thresholds = np.repeat(_THRESHOLDS, len(batch))
+        return {"threshold": thresholds, "peak": peak, "rate": rate, "toxic": np.tile(toxic, len(_THRESHOLDS))}
+
+    measured = map_texts(examples, measure, "threshold long, peak double, rate double, toxic long")
+    binned = measured.groupBy("threshold", "peak", "rate").agg(F.sum("toxic"), F.count_if(F.col("toxic") == 0))
+    bins = np.array(sorted(binned.collect())).reshape(-1, 5)
+    fits = {each: _fit_logistic(np.vstack([_PRIOR, bins[bins[:, 0] == each, 1:]])) for each in _THRESHOLDS}
+    threshold, (loss, weights) = min(fits.items(), key=lambda fit: fit[1][0])
+    logger.info("A window counts from a lead of %d bytes; cross-validated log loss %.4f", threshold, loss)
+    return threshold, weights
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_bytes: int = MAX_TRAINING_BYTES) -> ToxicityModel:
+    """Learn from the ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic`` as 0 or 1).
+
+    Beyond ``max_bytes`` of labelled text it learns from about that much, in whole texts drawn by their hashes, which
+    also bounds the dictionaries. Each distinct text counts once, however often it is copied, and every gram with
+    enough evidence is kept. Null ids and labels are ignored, and so are other columns, whatever their names. A text
+    with conflicting labels is toxic. Without any examples all texts get the same low score.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.expr("int(max(toxic != 0))"))
     examples = Lookup(labels).join(docs.select("doc_id", "text"), "doc_id", ["toxic"], "inner")
     examples = examples.withColumn("text", whole_text()).groupBy(text_key().alias("key"))
     examples = examples.agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
-    examples = materialize(examples.select("text", (2 * fold + F.col("toxic")).alias("cell")), "examples")
-    *unseen, dictionaries = _train_dictionaries(examples)
-    return ToxicityModel(docs.sparkSession, dictionaries, _calibrate(examples, unseen))
+    cell, draw = f"2 * pmod(xxhash64(text), {_FOLDS}) + toxic AS cell", f"crc32(key) / {2**32} AS draw"
+    examples = materialize(examples.selectExpr("text", cell, draw, "octet_length(text) AS size"), "examples")
+    (size,) = examples.selectExpr("coalesce(sum(size), 0)").first()
+    examples = examples.where(F.col("draw") * size < max_bytes).drop("size")
+    *unseen, dictionaries = _train_dictionaries(examples, _train_base(examples.where("cell % 2 = 0"), size))
+    return ToxicityModel(docs.sparkSession, dictionaries, *_calibrate(examples, unseen))

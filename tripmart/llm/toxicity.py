@@ -49,6 +49,7 @@ _MIN_BASE_WINDOWS = 256
 # zstandard indexes only so much of one dictionary, so a larger one goes on in further volumes.
 _VOLUME_BYTES = 256 * 1024
 _MIN_DICTIONARY_BYTES = 16 * 1024
+_NOISE = np.random.default_rng(0).bytes(200)
 _FOLDS = 4
 # An example's *cell* is twice its fold plus its label. These are the cells of each dictionary's own class, toxic and
 # ordinary in turn: without each of the folds, and last with all of them.
@@ -110,23 +111,33 @@ class Dictionaries(NamedTuple):
         return cls(volumes[:count], volumes[count:])
 
     def leads(self, texts: pa.Array) -> Leads:
+        """A window in which the toxic dictionary finds no match has no lead, so it is compressed only once."""
         words = plain_words(texts)
         windows, rows = _windows(words)
-        if not len(rows):
-            return Leads(np.zeros(0, np.int64), rows, words.counts)
-        data, bounds = utf8_bytes(windows)
-        buffer = zstandard.BufferWithSegments(data.tobytes(), np.column_stack([bounds[:-1], np.diff(bounds)]).tobytes())
-        toxic, ordinary = (np.min([_compressed_lengths(buffer, each) for each in volumes], axis=0) for volumes in self)
-        return Leads(ordinary - toxic, rows, words.counts)
+        toxic, saved = _compressed_lengths(windows, self.toxic), np.zeros(len(rows), np.int64)
+        matched = toxic < _lengths_without_matches(windows)
+        saved[matched] = np.maximum(_compressed_lengths(windows.filter(matched), self.ordinary) - toxic[matched], 0)
+        return Leads(saved, rows, words.counts)
 
 
-def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -> np.ndarray:
-    frames = compressor(content).multi_compress_to_buffer(windows)
-    return np.fromiter(map(len, frames), np.int64, len(frames))
+def _compressed_lengths(windows: pa.Array, volumes: list[bytes]) -> np.ndarray:
+    if not len(windows):
+        return np.zeros(0, np.int64)
+    data, bounds = utf8_bytes(windows)
+    buffer = zstandard.BufferWithSegments(data.tobytes(), np.column_stack([bounds[:-1], np.diff(bounds)]).tobytes())
+    compressed = (compressor(volume).multi_compress_to_buffer(buffer) for volume in volumes)
+    return np.min([np.fromiter(map(len, frames), np.int64, len(frames)) for frames in compressed], axis=0)
+
+
+def _lengths_without_matches(windows: pa.Array) -> np.ndarray:
+    """What noise of each window's size compresses to. Of a longer window than ``_NOISE`` nothing is assumed."""
+    end = (WORD_GAP + WINDOW_END).encode()
+    lengths = _compressed_lengths(pa.array([_NOISE[:size] + end for size in range(len(_NOISE))]), [b""])
+    return np.append(lengths, np.inf)[np.minimum(pc.binary_length(windows).to_numpy() - len(end), len(_NOISE))]
 
 
 class Leads(NamedTuple):
-    """Per window, the bytes ``saved`` by the toxic dictionary against the ordinary one, and the row of its text."""
+    """Per window, the bytes ``saved`` by the toxic dictionary against the ordinary one, or 0, and its text's row."""
 
     saved: np.ndarray
     rows: np.ndarray
@@ -202,11 +213,13 @@ def _gram_counts(batch: pa.RecordBatch) -> Columns:
     """Each ``gram``, and in ``n0``, ``n1``, ... the texts of each cell that hold it."""
     words = plain_words(batch["text"])
     _, per_word, _, numbers = _Grams.of(words)
-    grams, gram_at = np.unique(numbers, return_inverse=True)
+    encoded, row_bits = pa.array(numbers).dictionary_encode(), len(batch).bit_length()
+    grams, gram_at = encoded.dictionary, encoded.indices.to_numpy()
 
     def once_per_text(values: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(values.astype(np.int64) * len(batch) + rows)
-        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(batch))
+        pairs = np.sort(values.astype(np.int64) << row_bits | rows)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        return pairs >> row_bits, pairs & (1 << row_bits) - 1
 
     word, row = once_per_text(words.codes, words.rows)
     places = ranges((np.cumsum(per_word) - per_word)[word], per_word[word])
@@ -215,12 +228,11 @@ def _gram_counts(batch: pa.RecordBatch) -> Columns:
     return {"gram": grams} | {f"n{cell}": part for cell, part in enumerate(np.split(counts, 2 * _FOLDS))}
 
 
-def _evidence(own: Column, other: Column, own_texts: int, other_texts: int) -> Column:
-    """The G statistic for a gram held by ``own`` and ``other`` texts, if it is clearly more common in the own."""
-    share = (own_texts + 0.5) / (own_texts + other_texts + 1)
+def _has_evidence(own: Column, other: Column, share: Column) -> Column:
+    """Whether a gram in ``own`` and ``other`` texts clearly belongs to the own class, which has ``share`` of all."""
     sides = ((own, share), (other, 1 - share))
     terms = (F.coalesce(held * F.log(F.try_divide(held, (own + other) * part)), F.lit(0)) for held, part in sides)
-    return F.when(own * (1 - share) >= _MIN_RATIO * other * share, 2 * sum(terms))
+    return (own * (1 - share) >= _MIN_RATIO * other * share) & (2 * sum(terms) >= _MIN_EVIDENCE)
 
 
 def _telling_grams(examples: DataFrame) -> pa.Table:
@@ -229,13 +241,15 @@ def _telling_grams(examples: DataFrame) -> pa.Table:
     texts = dict(examples.groupBy("cell").count().collect())
     counted = map_texts(examples, _gram_counts, ", ".join(f"{name} long" for name in ["gram", *names]))
     counts = counted.groupBy("gram").agg(*(F.sum(name).alias(name) for name in names))
-    bits = []
+    cases = []
     for number, own in enumerate(_OWN_CELLS):
         sides = own, [cell ^ 1 for cell in own]
-        held = (sum(F.col(names[cell]) for cell in side) for side in sides)
-        evidence = _evidence(*held, *(sum(texts.get(cell, 0) for cell in side) for side in sides))
-        bits.append(F.when(evidence >= _MIN_EVIDENCE, 1 << number).otherwise(0))
-    return counts.select("gram", sum(bits).alias("bits")).where("bits > 0").toArrow().sort_by("gram")
+        held = ", ".join(" + ".join(names[cell] for cell in side) for side in sides)
+        own_texts, other_texts = (sum(texts.get(cell, 0) for cell in side) for side in sides)
+        cases.append(f"{1 << number}, {held}, {(own_texts + 0.5) / (own_texts + other_texts + 1)}D")
+    rated = counts.selectExpr("gram", f"stack({len(cases)}, {', '.join(cases)}) AS (bit, own, other, share)")
+    telling = rated.where(_has_evidence(*map(F.col, ("own", "other", "share"))))
+    return telling.groupBy("gram").agg(F.expr("bit_or(bit) AS bits")).toArrow().sort_by("gram")
 
 
 def _train_dictionaries(examples: DataFrame, base: bytes) -> list[Dictionaries]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.plans import load_json, refresh, run_history
+from tripmart.plans.booking_files import booking_file_report
 from tripmart.plans.latest_versions import BOOKING_VERSIONS, latest_bookings
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, REFUSED_UPLOADS, load_uploads
 from tripmart.plans.propagation import propagate_changes
@@ -26,7 +27,7 @@ from tripmart.storage.merge import compact
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming import jobs
 from tripmart.streaming.feed import stream_landing_folder
-from tripmart.streaming.reloads import follow_bucket
+from tripmart.streaming.reloads import follow_bucket, follow_landing
 
 QUERY_PACKAGES = ("sources", "operators", "models", "quality", "analytics", "reporting", "plans", "streaming")
 
@@ -76,6 +77,14 @@ def _follow_bucket(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _follow_landing(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = _warehouse(spark, options)
+    follow_landing(warehouse, options.landing, options.interval, options.models).awaitTermination()
+    failed = booking_file_report(warehouse).where("status = 'failed'")
+    failed.orderBy("object_key").show(options.rows, truncate=False)
+    return int(not failed.isEmpty())
+
+
 def _load_uploads(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = _warehouse(spark, options)
     load_uploads(warehouse, Bucket(spark, options.root).all_files())
@@ -202,6 +211,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("root")
     sub.add_argument("--models", action="store_true", help="rebuild the models when their two files change")
     sub.add_argument("--interval", help="keep running, for example every '5 minutes'; by default catch up and end")
+    sub = command("follow-landing", _follow_landing, "follow booking and airport files as they come, change and go")
+    sub.add_argument("landing", help="a folder with the sub-folders bookings and airports")
+    sub.add_argument("--models", action="store_true", help="check and rebuild the models after each change")
+    sub.add_argument("--interval", help="keep running, for example every '5 minutes'; by default catch up and end")
     sub = command("load-uploads", _load_uploads, "load many small booking files of any layout into one table")
     sub.add_argument("root")
     sub = command("upsert", _upsert, "merge new and amended bookings into the raw table by id")

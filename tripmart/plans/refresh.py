@@ -13,6 +13,7 @@ from tripmart.models.enriched import SEGMENTS_PER_BOOKING, enrichment_steps
 from tripmart.models.staging import airports_query, declared_bookings, segments_query
 from tripmart.models.summary import add_up, country_totals, summary_of_totals
 from tripmart.operators.normalize import map_columns
+from tripmart.plans.booking_files import LANDED_BOOKINGS
 from tripmart.plans.load_json import bucket_report, load_bucket
 from tripmart.plans.load_sources import RAW_AIRPORTS, RAW_BOOKINGS, load_airports, load_bookings
 from tripmart.plans.upsert import by_booking_id
@@ -123,7 +124,7 @@ def landing_to_mart(warehouse: Warehouse, landing: str) -> DataFrame:
     """
     load_bookings(warehouse, f"{landing}/bookings")
     load_airports(warehouse, f"{landing}/airports")
-    return _summary_of(warehouse, RAW_BOOKINGS, RAW_AIRPORTS)
+    return build_from_tables(warehouse, RAW_BOOKINGS, RAW_AIRPORTS)
 
 
 def bucket_to_mart(warehouse: Warehouse, root: str, quarantine: bool = False) -> DataFrame:
@@ -143,7 +144,7 @@ def build_from_files(warehouse: Warehouse, outcomes: DataFrame, quarantine: bool
     if outcomes.where(f"{needed} AND status = 'loaded'").count() < 2:
         return _nothing_published(warehouse, "The bookings or the airports could not be loaded.")
     try:
-        return _summary_of(warehouse, FILE_BOOKINGS, FILE_AIRPORTS, quarantine)
+        return build_from_tables(warehouse, FILE_BOOKINGS, FILE_AIRPORTS, quarantine)
     except MissingColumnsError as error:
         return _nothing_published(warehouse, str(error))
 
@@ -172,7 +173,7 @@ def publish_staging_views(warehouse: Warehouse, bookings: str, airports: str) ->
     return {model: warehouse.catalog_name(f"staging.{model}") for model in queries}
 
 
-def _summary_of(warehouse: Warehouse, bookings: str, airports: str, quarantine: bool = False) -> DataFrame:
+def build_from_tables(warehouse: Warehouse, bookings: str, airports: str, quarantine: bool = False) -> DataFrame:
     """Publish the staging models as lasting views of two raw tables, and the other models as tables."""
     raw_tables = [_with_declared_text(warehouse.read(name)) for name in (bookings, airports)]
     if quarantine:
@@ -186,6 +187,6 @@ def expose_published(warehouse: Warehouse) -> None:
     """Let SQL use the plain model names, such as ``int_transactions_enriched``, for whatever is published."""
     published = [table for table in (views.ENRICHED_TABLE, views.SUMMARY_TABLE) if warehouse.current(table)]
     views.expose_views({table.partition(".")[2]: warehouse.read(table) for table in published})
-    for raw_tables in ((FILE_BOOKINGS, FILE_AIRPORTS), (RAW_BOOKINGS, RAW_AIRPORTS)):
+    for raw_tables in ((FILE_BOOKINGS, FILE_AIRPORTS), (LANDED_BOOKINGS, RAW_AIRPORTS), (RAW_BOOKINGS, RAW_AIRPORTS)):
         if all(map(warehouse.current, raw_tables)):
             views.expose_views(views.staging_models(*map(warehouse.read, raw_tables)))

@@ -1,26 +1,29 @@
 """Keeping the raw tables in step with a bucket in which files of any schema appear and are uploaded again.
 
-Spark's file source takes a path only once, and needs one schema for all files. This stream therefore uses Spark's
-clock as its source. At each tick it joins the bucket's listing to its manifest, and loads what is new or has another
-time or size. All that it must remember is in that manifest, which is published together with the tables.
+Spark's file source takes a path only once, and needs one schema for all files. These streams therefore use Spark's
+clock as their source. At each tick they join the bucket's listing to a manifest, and load what is new or has another
+time or size. All that they must remember is in that manifest, which is published together with the tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.plans.booking_files import LANDED_BOOKINGS, sync_bookings
 from tripmart.plans.load_json import FileLoad, bucket_report, cells_of, load_listed, stored_loads
+from tripmart.plans.load_sources import RAW_AIRPORTS, load_airports
 from tripmart.plans.manifest import Manifest
-from tripmart.plans.refresh import FILE_AIRPORTS, FILE_BOOKINGS, build_from_files
+from tripmart.plans.refresh import FILE_AIRPORTS, FILE_BOOKINGS, build_from_files, build_from_tables
 from tripmart.session import temporary_tables
 from tripmart.sources.bucket import Bucket
 from tripmart.storage.warehouse import Warehouse
 
 UPLOAD_MANIFEST = "reports.upload_manifest"
 
-_BUILD_JOB = "follow_bucket_models"
 _LINKS = {"record_no": "bigint"}
 
 
@@ -42,12 +45,19 @@ def load_new_uploads(warehouse: Warehouse, root: str) -> list[FileLoad]:
         return load_listed(warehouse, bucket, pending, manifest, [*_LINKS])
 
 
-def _build_if_reloaded(warehouse: Warehouse, root: str) -> None:
-    """Try the model build once for each new pair of raw tables, also if a stop came between their load and now."""
-    sources = [version.folders for version in map(warehouse.current, (FILE_BOOKINGS, FILE_AIRPORTS)) if version]
-    if sources != warehouse.progress(_BUILD_JOB, []):
-        build_from_files(warehouse, bucket_report(warehouse, root, UPLOAD_MANIFEST))
-        warehouse.publish(progress={_BUILD_JOB: sources})
+def _build_if_reloaded(warehouse: Warehouse, job: str, tables: Sequence[str], build: Callable[[], object]) -> None:
+    """Try ``build`` once for each new state of the raw ``tables``, also if a stop came between their load and now."""
+    sources = [version.folders for version in map(warehouse.current, tables) if version]
+    if sources != warehouse.progress(job, []):
+        build()
+        warehouse.publish(progress={job: sources})
+
+
+def _start_ticking(warehouse: Warehouse, job: str, tick: Callable[[], None], interval: str | None) -> StreamingQuery:
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = ticks.writeStream.foreachBatch(lambda *_: tick())
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start(checkpointLocation=f"{warehouse.root}/streams/{job}")
 
 
 def follow_bucket(warehouse: Warehouse, root: str, interval: str | None = None, models: bool = False) -> StreamingQuery:
@@ -60,15 +70,39 @@ def follow_bucket(warehouse: Warehouse, root: str, interval: str | None = None,
     With ``models``, a new transactions.json or locations.json is also checked and modelled, as in ``bucket_to_mart``.
     """
 
-    def tick(*_) -> None:
+    def build() -> None:
+        build_from_files(warehouse, bucket_report(warehouse, root, UPLOAD_MANIFEST))
+
+    def tick() -> None:
         load_new_uploads(warehouse, root)
         if models:
-            _build_if_reloaded(warehouse, root)
+            _build_if_reloaded(warehouse, "follow_bucket_models", (FILE_BOOKINGS, FILE_AIRPORTS), build)
 
-    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    writer = ticks.writeStream.foreachBatch(tick)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{warehouse.root}/streams/follow_bucket")
+    return _start_ticking(warehouse, "follow_bucket", tick, interval)
+
+
+def follow_landing(
+    warehouse: Warehouse, landing: str, interval: str | None = None, models: bool = False
+) -> StreamingQuery:
+    """Keep the raw bookings and airports equal to a full load of ``landing``/bookings and ``landing``/airports.
+
+    Only files that are new or uploaded again are read, and the rows of a booking file that is corrected or removed
+    are withdrawn; see :func:`tripmart.plans.booking_files.sync_bookings`. With ``models``, each change is also checked
+    and modelled as in ``landing_to_mart``, so correcting the file that failed a check publishes the models at the next
+    tick. The job takes what is there and ends, or with an ``interval`` keeps running.
+    """
+    tables = (LANDED_BOOKINGS, RAW_AIRPORTS)
+
+    def build() -> None:
+        build_from_tables(warehouse, *tables)
+
+    def tick() -> None:
+        sync_bookings(warehouse, f"{landing}/bookings")
+        load_airports(warehouse, f"{landing}/airports")
+        if models:
+            _build_if_reloaded(warehouse, "follow_landing_models", tables, build)
+
+    return _start_ticking(warehouse, "follow_landing", tick, interval)
 
 
 def followed_cells(warehouse: Warehouse) -> DataFrame:

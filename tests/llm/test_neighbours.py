@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from tests.support import plan_of, rows_of, work_of
+from tripmart.llm import neighbours
 from tripmart.llm.neighbours import NeighbourIndex, nearest_of_same_length
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -35,6 +37,24 @@ def test_a_narrow_beam_widens_until_spread_clustered_and_repeated_vectors_are_fo
     assert len(found) == 600
 
 
+def test_shuffled_vectors_and_crowded_blocks_change_no_result(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "BROADCAST_MAX_BYTES", 0)
+    monkeypatch.setattr(neighbours, "_MAX_BLOCK_NODES", 64)
+    monkeypatch.setattr(neighbours, "_BLOCKS_PER_TASK", 4)
+    points = np.random.default_rng(2).normal(size=(900, 6)).astype(np.float32)
+    vectors = table(spark, points)
+    index, queries, found = NeighbourIndex.build(vectors), vectors.where("vec_id % 100 = 0"), []
+    work = work_of(spark, tmp_path, lambda: found.append(rows_of(index.search(queries, beam=32))))
+    truth = {(own, place) for own in range(0, 900, 100) for place, _ in exact(points, points[own], own)}
+    assert {(own, place) for own, _, place, _ in found[0]} == truth
+    # A row for each edge that is followed would be more than this on its own.
+    assert work.rows_shuffled < 9 * 32 * neighbours.DEGREE
+    for stored, key in ((index.graph, "node"), (index.nodes, "block")):
+        assert "Exchange" not in plan_of(stored.groupBy(key).count())
+    monkeypatch.setattr(neighbours, "_REQUEST_NUMBERS", 100)
+    assert rows_of(index.search(queries, beam=32)) == found[0]
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (4, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (None, [1.0, 0.5])]
     rows += [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, float("nan")]), (9, [float("inf"), 1.0])]

@@ -1,13 +1,16 @@
 """Approximate nearest neighbours: an NN-descent graph over all vectors, and greedy beam search on it.
 
+*Blocks.* Nodes are numbered in the order of their sides of random hyperplanes, and consecutive numbers form blocks of
+bounded size. Near vectors thus tend to share a block, and whatever one node or query wants of a block is one row.
+
 *Building.* Nodes first meet those in the same random-hyperplane buckets. Then, round by round, each node brings
-together its neighbours and some of the nodes that list it, and all of these compare one another: a neighbour of a
-neighbour is likely a neighbour. Joins route the vectors to blocks of such meetings, and numpy compares them.
+together its neighbours and some of the nodes that list it, and the newcomers among these are compared with all: a
+neighbour of a neighbour is likely a neighbour. A join brings a vector once to each block in which it has meetings.
 
-*Searching.* Each query keeps a beam of the nearest nodes seen. One join per step follows the edges of those not
-yet expanded, until no beam improves. How wide a beam must be depends on the data, so recall is measured by exact
-search for a few of the queries, and the beams are widened until it suffices. Neither the indexed vectors nor the
-graph are ever collected.
+*Searching.* Each query keeps a beam of the nearest nodes seen. One join per step follows the edges of those not yet
+expanded, until no beam improves. Graph and vectors are stored in buckets and stay there: queries travel to them, and
+only nodes that can enter a beam travel back. How wide a beam must be depends on the data, so recall is measured by
+exact search for a few of the queries, and the beams are widened until it suffices.
 
 See Dong, Charikar and Li, "Efficient k-nearest neighbor graph construction for generic similarity measures", 2011.
 """
@@ -17,15 +20,15 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, list_array, map_batches, map_groups, with_summary
-from tripmart.operators.skew import fits_broadcast
+from tripmart.llm.tasks import Columns, list_array, map_batches, map_cogroups, map_groups, stored_by, with_summary
+from tripmart.operators.skew import BROADCAST_MAX_BYTES
 from tripmart.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -38,17 +41,28 @@ RECALL_PROBES = 100
 
 _TABLES = 8
 _BUCKET_NODES = 192
-_BLOCK_NODES = 4096
-_MIN_BLOCKS = 16
 _ENTRY_NODES = 4
 _CELLS_PER_STEP = 2_000_000
 _SETTLED_SHARE = 0.02
-_LISTS = "node long, others array<long>, distances array<double>"
+# The vectors of a block have at most this many components. Its meetings can need twice the degree times as many.
+_BLOCK_COMPONENTS = 2**19
+_MAX_BLOCK_NODES = 8192
+_BLOCKS_PER_TASK = 64
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
+# A block whose requests hold more numbers than this is copied, and each copy answers some of them.
+_REQUEST_NUMBERS = 8_000_000
+# What a row of a broadcast takes beside its components, which count as doubles.
+_ROW_BYTES = 96
+
+_LISTS = "node long, others array<long>, distances array<float>"
+_ROUTES = "block long, node long, seats array<long>"
+_REQUESTS = "block long, query_id long, target array<double>, bound double, slots array<short>"
+_REPLIES = "query_id long, nodes array<long>, scores array<double>"
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,56 +84,113 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _nearest_lists(
-    nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, ids: np.ndarray, degree: int
-) -> tuple[Columns, np.ndarray]:
-    """Each node's nearest distinct others, from pairs of indices into ``ids``, and which pairs these are."""
-    _, distinct = np.unique(nodes * len(ids) + others, return_index=True)
-    order = distinct[np.lexsort((distances[distinct], nodes[distinct]))]
-    owners, firsts, counts = np.unique(nodes[order], return_index=True, return_counts=True)
-    kept = order[np.arange(len(order)) - np.repeat(firsts, counts) < degree]
-    counts = np.minimum(counts, degree)
-    lists = {"others": list_array(ids[others[kept]], counts), "distances": list_array(distances[kept], counts)}
-    return {"node": ids[owners], **lists}, kept
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted ``columns`` of numbers that are not negative start a run of equal rows."""
+    return np.flatnonzero(np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in columns]))
+
+
+def _nearest_pairs(nodes: np.ndarray, others: np.ndarray, distances: np.ndarray, degree: int) -> np.ndarray:
+    """Of pairs of small indices, those that give each node its nearest distinct others, in that order.
+
+    Of equal pairs the first counts. A distance is a float32 that is not negative, whose bits sort as it does.
+    """
+    pairs = nodes << 32 | others
+    order = np.argsort(pairs)
+    distinct = np.minimum.reduceat(order, _run_starts(pairs[order]))
+    order = distinct[np.argsort(nodes[distinct] << 32 | distances[distinct].view(np.uint32))]
+    firsts = _run_starts(nodes[order])
+    return order[np.arange(len(order)) - np.repeat(firsts, np.diff(firsts, append=len(order))) < degree]
+
+
+def _lists(keys: np.ndarray, key: str = "node", **columns: np.ndarray) -> dict:
+    """One row for each of the sorted ``keys``, named ``key``, with its values of the other ``columns`` as lists."""
+    firsts = _run_starts(keys)
+    counts = np.diff(firsts, append=len(keys))
+    return {key: keys[firsts]} | {name: list_array(values, counts) for name, values in columns.items()}
+
+
+def _routes(block: pa.Table) -> Columns:
+    """The ``seats`` of each guest of a block's hosts: twice the meeting's number, plus one for a newcomer.
+
+    A meeting without a newcomer has nothing to compare, and is not held.
+    """
+    (guests, rows), (fresh, _) = _flat(block["guests"]), _flat(block["fresh"])
+    hosts = block["host"].to_numpy()
+    meetings = (hosts - hosts.min())[rows]
+    held = np.flatnonzero(np.bincount(meetings, fresh)[meetings])
+    held = held[np.argsort(guests[held])]
+    routes = _lists(guests[held], seats=(2 * meetings + fresh)[held])
+    return {"block": np.full(len(routes["node"]), block["block"][0].as_py()), **routes}
 
 
 def _local_join(block: pa.Table, degree: int) -> Columns:
-    """Compare the nodes of each meeting, and propose to every node those that beat its present ``bound``."""
+    """Compare each meeting's newcomers with all its nodes, and propose to a node those that beat its ``bound``."""
     block = block.sort_by("node")
-    points, bounds = _matrix(block["embedding"]), block["bound"].to_numpy()
-    meetings, members = _flat(block["meetings"])
-    order = np.argsort(meetings, kind="stable")
-    members = members[order]
-    _, firsts, sizes = np.unique(meetings[order], return_index=True, return_counts=True)
+    points, bounds = _matrix(block["embedding"]), np.square(block["bound"].to_numpy())
+    seats, members = _flat(block["seats"])
+    order = np.argsort(seats, kind="stable")
+    members, fresh = members[order], seats[order] % 2 == 1
+    _, firsts, sizes = np.unique(seats[order] >> 1, return_index=True, return_counts=True)
     found = []
     for size in np.unique(sizes):
         starts = firsts[sizes == size]
         step = max(_CELLS_PER_STEP // (size * max(size, points.shape[1])), 1)
         for part in np.split(starts, range(step, len(starts), step)):
-            seated = members[part[:, None] + np.arange(size)]
-            centred = points[seated] - points[seated[:, :1]]
+            places = part[:, None] + np.arange(size)
+            seated, is_new = members[places], fresh[places]
+            centred = np.subtract(points[seated], points[seated[:, :1]], dtype=np.float64)
             norms = np.einsum("gij,gij->gi", centred, centred)
             squared = norms[:, :, None] + norms[:, None, :] - 2 * centred @ centred.transpose(0, 2, 1)
             squared[:, np.arange(size), np.arange(size)] = np.inf
             limit = bounds[seated][:, :, None]
             if size > 2 * degree + 1:
                 limit = np.minimum(limit, np.nextafter(np.partition(squared, degree)[:, :, degree, None], np.inf))
-            meeting, row, column = np.nonzero(squared < limit)
-            found.append((seated[meeting, row], seated[meeting, column], squared[meeting, row, column]))
-    return _nearest_lists(*map(np.concatenate, zip(*found)), block["node"].to_numpy(), degree)[0]
+            meeting, row, column = np.nonzero((squared < limit) & (is_new[:, :, None] | is_new[:, None, :]))
+            distances = np.sqrt(np.abs(squared[meeting, row, column])).astype(np.float32)
+            found.append((seated[meeting, row], seated[meeting, column], distances))
+    nodes, others, distances = map(np.concatenate, zip(*found))
+    # A node that lists its host and is listed by it has two seats.
+    nodes, others, distances = (values[nodes != others] for values in (nodes, others, distances))
+    kept, numbers = _nearest_pairs(nodes, others, distances, degree), block["node"].to_numpy()
+    return _lists(numbers[nodes[kept]], others=numbers[others[kept]], distances=distances[kept])
 
 
 def _merge(block: pa.Table, degree: int) -> Columns:
-    """Each node's best list out of its ``known`` one and the proposals, and how many entries are ``new``."""
+    """Each node's best list out of its ``known`` one and the proposals, with 1 for each entry that is ``fresh``."""
+    block = block.sort_by([("known", "descending")])
     (others, rows), (distances, _) = _flat(block["others"]), _flat(block["distances"])
-    known = block["known"].to_numpy()[rows]
-    order = np.lexsort((distances, ~known))
-    ends = np.concatenate([block["node"].to_numpy()[rows[order]], others[order]])
-    ids, indices = np.unique(ends, return_inverse=True)
-    nodes, others = np.split(indices, 2)
-    lists, kept = _nearest_lists(nodes, others, distances[order], ids, degree)
-    new = np.bincount(np.searchsorted(lists["node"], ids[nodes[kept]]), ~known[order][kept], len(lists["node"]))
-    return {**lists, "new": new.astype(np.int64)}
+    nodes, fresh = block["node"].to_numpy(), ~block["known"].to_numpy()
+    kept = _nearest_pairs((nodes - nodes.min())[rows], np.unique(others, return_inverse=True)[1], distances, degree)
+    rows = rows[kept]
+    return _lists(nodes[rows], others=others[kept], distances=distances[kept], fresh=fresh[rows].astype(np.int8))
+
+
+def _requests(batch: pa.RecordBatch, bits: int) -> Columns:
+    """One row per query and block, with the ``slots`` there of those ``visits`` that are not among its ``nodes``."""
+    wanted = [
+        np.setdiff1d(visits.values.to_numpy(), nodes.values.to_numpy())
+        for visits, nodes in zip(batch["visits"], batch["nodes"])
+    ]
+    rows = np.repeat(np.arange(len(batch)), list(map(len, wanted)))
+    blocks, slots = np.divmod(np.concatenate(wanted), 1 << bits)
+    firsts = _run_starts(rows, blocks)
+    asked = {name: batch[name].take(rows[firsts]) for name in ("query_id", "target", "bound")}
+    slots = list_array(slots.astype(np.int16), np.diff(firsts, append=len(rows)))
+    return {"block": blocks[firsts], "slots": slots, **asked}
+
+
+def _answer(requests: pa.Table, block: pa.Table) -> Columns:
+    """For each request, those of its nodes whose distance is within its bound."""
+    if not len(requests):
+        return {"query_id": [], "nodes": [], "scores": []}
+    block = block.sort_by("node")
+    points, targets, (slots, rows) = _matrix(block["embedding"]), _matrix(requests["target"]), _flat(requests["slots"])
+    scores, step = np.empty(len(slots)), max(_CELLS_PER_STEP // points.shape[1], 1)
+    for part in (slice(start, start + step) for start in range(0, len(slots), step)):
+        scores[part] = np.sqrt(np.square(points[slots[part]] - targets[rows[part]]).sum(1))
+    near = scores <= requests["bound"].to_numpy()[rows]
+    replies = _lists(rows[near], "row", nodes=block["node"].to_numpy()[slots[near]], scores=scores[near])
+    return {"query_id": requests["query_id"].to_numpy()[replies.pop("row")], **replies}
 
 
 @dataclass(frozen=True)
@@ -148,42 +219,81 @@ class _Hyperplanes:
         return map_batches(rows, assign, "id long, bucket long")
 
 
-def _descend(nodes: DataFrame, buckets: DataFrame, count: int, degree: int, max_rounds: int) -> DataFrame:
-    """``node`` and its nearest ``others`` with their squared ``distances``."""
-    blocks = max(_MIN_BLOCKS, -(-count // _BLOCK_NODES))
+@dataclass(frozen=True)
+class _Blocks:
+    """How ``count`` nodes are numbered: the last ``bits`` of a number are its slot, and the others its block."""
+
+    count: int
+    dimension: int
+
+    @property
+    def bits(self) -> int:
+        return min(max(_BLOCK_COMPONENTS // self.dimension, 1), _MAX_BLOCK_NODES).bit_length() - 1
 
-    def improved(seats: DataFrame, members: DataFrame, known: DataFrame | None) -> DataFrame:
-        routes = seats.groupBy("node", F.expr(f"pmod(xxhash64(meeting), {blocks}) AS block"))
-        routed = routes.agg(F.collect_set("meeting").alias("meetings")).join(members, "node")
-        lists = map_groups(routed, ["block"], lambda block: _local_join(block, degree), _LISTS)
+    @property
+    def needed(self) -> int:
+        return (self.count >> self.bits) + 1
+
+    @property
+    def tasks(self) -> int:
+        return -(-self.needed // _BLOCKS_PER_TASK)
+
+    @property
+    def fit_broadcast(self) -> bool:
+        return self.count * (8 * self.dimension + _ROW_BYTES) <= BROADCAST_MAX_BYTES
+
+    def of(self, node: str) -> Column:
+        return F.shiftright(node, self.bits).alias("block")
+
+    def numbers(self, buckets: DataFrame) -> DataFrame:
+        """The ``node`` of each ``id``, counting up from a block's start in each range of the first table's buckets."""
+        first = buckets.where(f"bucket % {_TABLES} = 0")
+        ordered = first.repartitionByRange(self.tasks, "bucket", "id").sortWithinPartitions("bucket", "id")
+        return materialize(ordered.select("id", F.monotonically_increasing_id().alias("node")), "numbers")
+
+    def stored(self, rows: DataFrame, key: str, label: str) -> DataFrame:
+        return stored_by(rows, key, min(max(self.tasks, _MIN_BUCKETS), _MAX_BUCKETS), label)
+
+
+def _descend(nodes: DataFrame, buckets: DataFrame, blocks: _Blocks, degree: int, max_rounds: int) -> DataFrame:
+    """``node`` and its nearest ``others`` with their ``distances``."""
+
+    def improved(routes: DataFrame, members: DataFrame, known: DataFrame | None) -> DataFrame:
+        if blocks.fit_broadcast:
+            routes, members = routes.repartition("block"), F.broadcast(members)
+        lists = map_groups(routes.join(members, "node"), ["block"], partial(_local_join, degree=degree), _LISTS)
         lists = lists.withColumn("known", F.lit(False))
         if known:
             lists = lists.union(known.selectExpr("node", "others", "distances", "true"))
-        lists = lists.withColumn("block", F.expr(f"pmod(xxhash64(node), {blocks})"))
-        merged = map_groups(lists, ["block"], lambda block: _merge(block, degree), f"{_LISTS}, new long")
-        return materialize(merged, "graph")
+        lists, schema = lists.select("*", blocks.of("node")), f"{_LISTS}, fresh array<byte>"
+        return materialize(map_groups(lists, ["block"], partial(_merge, degree=degree), schema), "graph")
 
     # A crowded bucket is dealt into several meetings of the usual size.
     parts = buckets.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {2 * _BUCKET_NODES}) AS parts"))
-    meeting = "xxhash64(bucket, pmod(xxhash64(id, bucket), parts)) AS meeting"
-    seats = with_summary(buckets, parts, "bucket").selectExpr("id AS node", meeting)
-    graph = improved(seats, nodes.selectExpr("node", "embedding", "double('inf') AS bound"), None)
-    for number in range(max_rounds if count > _BUCKET_NODES else 0):
-        edges = graph.selectExpr("node", "explode(others) AS other")
-        listing = _top(edges, ["other"], [F.xxhash64("node", "other", F.lit(number))], degree)
-        seats = edges.selectExpr("other AS node", "node AS meeting").union(listing.selectExpr("node", "other"))
+    seat = "xxhash64(bucket, pmod(xxhash64(id, bucket), parts)) | 1 AS seat"
+    seats = with_summary(buckets, parts, "bucket").selectExpr("node", seat)
+    routes = seats.groupBy("node", F.expr(f"pmod(seat >> 1, {blocks.needed}) AS block"))
+    members = nodes.selectExpr("node", "embedding", "double('inf') AS bound")
+    graph = improved(routes.agg(F.collect_list("seat").alias("seats")), members, None)
+    for number in range(max_rounds if blocks.count > _BUCKET_NODES else 0):
+        edges = graph.selectExpr("node", "inline(arrays_zip(others, distances, fresh))")
+        listing = _top(edges, ["others"], [F.hash("distances", F.lit(number)), "node"], degree).groupBy("others")
+        listing = listing.agg(F.expr("collect_list(struct(node, fresh)) AS each"))
+        guests = graph.select("node", "others", "fresh").union(listing.select("others", "each.node", "each.fresh"))
+        guests = guests.toDF("host", "guests", "fresh").select("*", blocks.of("host"))
         bounds = graph.selectExpr("node", f"coalesce(get(distances, {degree - 1}), double('inf')) AS bound")
-        graph = improved(seats, nodes.select("node", "embedding").join(bounds, "node"), graph)
-        if graph.agg(F.sum("new")).first()[0] <= _SETTLED_SHARE * degree * count:
+        members = nodes.select("node", "embedding").join(bounds, "node")
+        graph = improved(map_groups(guests, ["block"], _routes, _ROUTES), members, graph)
+        if graph.selectExpr("sum(size(array_remove(fresh, 0Y)))").first()[0] <= _SETTLED_SHARE * degree * blocks.count:
             break
     return graph
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Equal vectors are one node, named by their smallest id, so that copies cannot crowd the graph."""
+    """Equal vectors are one node, so that copies cannot crowd the graph."""
 
-    dimension: int
+    blocks: _Blocks
     rows: DataFrame
     nodes: DataFrame
     graph: DataFrame
@@ -202,24 +312,28 @@ class NeighbourIndex:
         common = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
         dimension = common.size if common else 1
         usable = usable.where(F.size("embedding") == dimension)
-        nodes = materialize(usable.groupBy("embedding").agg(F.expr("min(vec_id) AS node")), "nodes")
+        distinct = materialize(usable.groupBy("embedding").agg(F.expr("min(vec_id) AS id")), "distinct")
+        blocks = _Blocks(distinct.count(), dimension)
+        planes = _Hyperplanes.through(distinct, blocks.count, dimension)
+        numbers = blocks.numbers(planes.buckets(distinct))
+        buckets = materialize(planes.buckets(distinct).join(numbers, "id"), "buckets")
+        nodes = distinct.join(numbers, "id").select(blocks.of("node"), "node", "embedding")
+        nodes = blocks.stored(nodes, "block", "nodes")
         rows = materialize(usable.join(nodes, "embedding").select("vec_id", "node"), "members")
-        count = nodes.count()
-        planes = _Hyperplanes.through(nodes, count, dimension)
-        buckets = materialize(planes.buckets(nodes.selectExpr("node AS id", "embedding")), "buckets")
-        lists = _descend(nodes, buckets, count, degree, max_rounds)
+        lists = _descend(nodes, buckets, blocks, degree, max_rounds)
         edges = lists.selectExpr("node", "inline(arrays_zip(others, distances))")
-        back = _top(edges, ["others"], ["distances", "node"], degree).selectExpr("others AS node", "node AS others")
-        graph = edges.select("node", "others").union(back).groupBy("node").agg(F.collect_set("others").alias("others"))
-        entries = _top(buckets, ["bucket"], [F.xxhash64("id")], _ENTRY_NODES).selectExpr("bucket", "id AS node")
-        return cls(dimension, rows, nodes, materialize(graph, "graph"), entries, planes)
+        back = _top(edges, ["others"], ["distances", "node"], degree).groupBy("others").agg(F.collect_list("node"))
+        graph = lists.select("node", "others").union(back).groupBy("node")
+        graph = graph.agg(F.expr("array_distinct(flatten(collect_list(others))) AS others"))
+        entries = _top(buckets, ["bucket"], [F.xxhash64("id")], _ENTRY_NODES).select("bucket", "node")
+        return cls(blocks, rows, nodes, blocks.stored(graph, "node", "graph"), entries, planes)
 
     def _nearest_nodes(self, queries: DataFrame, k: int) -> DataFrame:
         """By exact search, the ``k`` nearest nodes other than their own for ``RECALL_PROBES`` of the queries."""
         probes = queries.orderBy(F.xxhash64("id"), "id").limit(RECALL_PROBES).collect()
 
         def nearest(batch: pa.RecordBatch) -> Columns:
-            points, nodes = _matrix(batch["embedding"]), batch["node"].to_numpy()
+            points, nodes = _matrix(batch["embedding"]).astype(np.float64), batch["node"].to_numpy()
             scores = np.array([np.linalg.norm(points - target, axis=1) for _, target in probes]).reshape(-1, len(batch))
             best = np.argsort(scores, axis=1, kind="stable")[:, : k + 1]
             return {
@@ -231,6 +345,43 @@ class NeighbourIndex:
         found = map_batches(self.nodes, nearest, "query_id long, node long, score double").where("score > 0")
         return materialize(_top(found, ["query_id"], ["score", "node"], k).select("query_id", "node"), "probes")
 
+    def _replies(self, requests: DataFrame) -> DataFrame:
+        """The answers of the blocks. Only those that are asked more than one task should hold leave their buckets."""
+        parts = F.expr(f"ceil(sum(size(slots) + {self.blocks.dimension}) / {_REQUEST_NUMBERS}) AS parts")
+        crowded = requests.groupBy("block").agg(parts).where("parts > 1")
+        if crowded.isEmpty():
+            return map_cogroups(requests, self.nodes, ["block"], _answer, _REPLIES)
+        crowded = materialize(crowded, "crowded")
+        dealt = requests.join(crowded, "block").selectExpr("* EXCEPT (parts)", "pmod(hash(query_id), parts) AS part")
+        copies = self.nodes.join(crowded, "block")
+        copies = copies.selectExpr("* EXCEPT (parts)", "explode(sequence(0L, parts - 1)) AS part")
+        ordinary = map_cogroups(requests.join(crowded, "block", "left_anti"), self.nodes, ["block"], _answer, _REPLIES)
+        return ordinary.union(map_cogroups(dealt, copies, ["block", "part"], _answer, _REPLIES))
+
+    def _visit(self, beams: DataFrame, visits: DataFrame, width: int) -> DataFrame:
+        """The ``beams``, each a sorted list of ``score``, ``node`` and ``open``, after their queries' ``visits``.
+
+        The nodes that a beam had are closed, and those that enter it are open.
+        """
+        bound = f"coalesce(get(beam, {width - 1}).score, double('inf')) AS bound"
+        asking = beams.selectExpr("query_id", "target", bound, "beam.node AS nodes").join(visits, "query_id")
+        requests = materialize(map_batches(asking, partial(_requests, bits=self.blocks.bits), _REQUESTS), "requests")
+        opened = "zip_with(scores, nodes, (score, node) -> named_struct('score', score, 'node', node, 'open', true))"
+        closed = "transform(beam, each -> named_struct('score', each.score, 'node', each.node, 'open', false)) AS beam"
+        entering = self._replies(requests).selectExpr("query_id", "NULL", opened)
+        both = beams.selectExpr("query_id", "target", closed).union(entering).groupBy("query_id")
+        best = F.expr(f"slice(sort_array(flatten(collect_list(beam))), 1, {width}) AS beam")
+        return materialize(both.agg(F.first("target", ignorenulls=True).alias("target"), best), "beams")
+
+    def _walk(self, beams: DataFrame, width: int) -> DataFrame:
+        """Follow the edges of all nodes in the ``beams``, and then those of the open ones until none is left."""
+        frontier = beams.selectExpr("query_id", "explode(beam.node) AS node")
+        while not frontier.isEmpty():
+            edges = frontier.join(self.graph.hint("merge"), "node").groupBy("query_id")
+            beams = self._visit(beams, edges.agg(F.expr("flatten(collect_list(others)) AS visits")), width)
+            frontier = beams.selectExpr("query_id", "inline(beam)").where("open").select("query_id", "node")
+        return beams
+
     def search(self, queries: DataFrame, k: int = 10, beam: int = BEAM, min_recall: float = MIN_RECALL) -> DataFrame:
         """The ``k`` nearest rows found for ``queries`` (``vec_id``, ``embedding``), other than a query's own id.
 
@@ -240,41 +391,26 @@ class NeighbourIndex:
         conditions as indexed rows.
         """
         beam = max(beam, k + 1)
-        queries = _usable(queries).where(F.size("embedding") == self.dimension).toDF("id", "embedding")
+        queries = _usable(queries).where(F.size("embedding") == self.blocks.dimension).toDF("id", "embedding")
         queries = materialize(queries, "queries")
-        targets = queries.toDF("query_id", "target")
-        targets = F.broadcast(targets) if fits_broadcast(targets) else targets
-
-        def measure(batch: pa.RecordBatch) -> Columns:
-            score = np.sqrt(np.square(_matrix(batch["embedding"]) - _matrix(batch["target"])).sum(1))
-            return {"query_id": batch["query_id"], "node": batch["node"], "score": score}
-
-        def scored(visits: DataFrame) -> DataFrame:
-            pairs = visits.join(self.nodes, "node").join(targets, "query_id")
-            return map_batches(pairs, measure, "query_id long, node long, score double").withColumn("open", F.lit(True))
-
-        def best(found: DataFrame, width: int) -> DataFrame:
-            merged = found.repartition("query_id").groupBy("query_id", "node")
-            merged = merged.agg(F.min("score").alias("score"), F.bool_and("open").alias("open"))
-            return materialize(_top(merged, ["query_id"], ["score", "node"], width).drop("rank"), "beams")
-
         nearby = self.planes.buckets(queries).join(self.entries, "bucket").select("id", "node")
         own = queries.join(self.nodes, "embedding").select("id", "node")
-        beams = best(scored(nearby.union(own).toDF("query_id", "node")), beam)
-        truth = self._nearest_nodes(queries, k)
+        starts = nearby.union(own).groupBy(F.col("id").alias("query_id")).agg(F.collect_list("node").alias("visits"))
+        empty = "CAST(array() AS array<struct<score: double, node: long, open: boolean>>) AS beam"
+        beams = queries.selectExpr("id AS query_id", "CAST(embedding AS array<double>) AS target", empty)
+        beams, truth = self._visit(beams, starts, beam), self._nearest_nodes(queries, k)
         while True:
-            while not (frontier := beams.where("open")).isEmpty():
-                visits = frontier.join(self.graph, "node").selectExpr("query_id", "explode(others) AS node").distinct()
-                beams = best(scored(visits).union(beams.withColumn("open", F.lit(False))), beam)
-            checked = truth.join(beams, truth.columns, "left")
+            beams = self._walk(beams, beam)
+            found = beams.selectExpr("query_id", "inline(beam)")
+            checked = truth.join(found, truth.columns, "left")
             recall = checked.selectExpr("coalesce(avg(int(score IS NOT NULL)), 1)").first()[0]
             logger.info("Recall with a beam of %d: %.3f", beam, recall)
-            if recall >= min_recall or beams.groupBy("query_id").count().where(f"count = {beam}").isEmpty():
+            if recall >= min_recall or beams.where(F.size("beam") == beam).isEmpty():
                 break
-            beams, beam = beams.withColumn("open", F.lit(True)), 2 * beam
+            beam *= 2
 
         members = _top(self.rows, ["node"], ["vec_id"], k + 1).drop("rank")
-        found = beams.join(members, "node").where("vec_id != query_id")
+        found = found.join(members, "node").where("vec_id != query_id")
         return _top(found, ["query_id"], ["score", "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripmart.session import materialize
+from tripmart.session import materialize, scratch_folder
 from tripmart.shipping import ship_library
 
 # Working arrays are many times the size of their text, so batches are cut further. No text is ever cut.
@@ -58,6 +59,17 @@ def with_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(materialize(summary, "summary"), keys, how)
 
 
+def stored_by(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """:func:`materialize` in buckets of ``key``, for a table that many later steps join without shuffling it."""
+    spark, table = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(table, "parquet", path=scratch_folder(spark, label))
+    stored = spark.table(table)
+    # The scan keeps its files and their bucketing when the external table leaves the catalog.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of rows with about ``SLICE_BYTES`` of text each."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
@@ -123,6 +135,15 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.Table.from_batches([make(function(group))]), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: list[str], function: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """:func:`map_groups` for the groups of two tables side by side. Either may be empty."""
+    _prepare(left.sparkSession)
+    make, groups = _batch_maker(schema), left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return groups.applyInArrow(lambda one, other: pa.Table.from_batches([make(function(one, other))]), schema)
+
+
 def text_function(spark: SparkSession, function: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A Spark function of a text column, and any further ones, that gives a struct for each row.
 

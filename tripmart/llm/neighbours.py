@@ -24,7 +24,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.tasks import Columns, list_array, map_batches, map_cogroups, map_groups, stored_by, with_summary
@@ -348,8 +348,10 @@ class NeighbourIndex:
     def _replies(self, requests: DataFrame) -> DataFrame:
         """The answers of the blocks. Only those that are asked more than one task should hold leave their buckets."""
         parts = F.expr(f"ceil(sum(size(slots) + {self.blocks.dimension}) / {_REQUEST_NUMBERS}) AS parts")
+        in_all = Observation()
+        requests = materialize(requests.observe(in_all, parts), "requests")
         crowded = requests.groupBy("block").agg(parts).where("parts > 1")
-        if crowded.isEmpty():
+        if (in_all.get["parts"] or 0) <= 1 or crowded.isEmpty():
             return map_cogroups(requests, self.nodes, ["block"], _answer, _REPLIES)
         crowded = materialize(crowded, "crowded")
         dealt = requests.join(crowded, "block").selectExpr("* EXCEPT (parts)", "pmod(hash(query_id), parts) AS part")
@@ -365,7 +367,7 @@ class NeighbourIndex:
         """
         bound = f"coalesce(get(beam, {width - 1}).score, double('inf')) AS bound"
         asking = beams.selectExpr("query_id", "target", bound, "beam.node AS nodes").join(visits, "query_id")
-        requests = materialize(map_batches(asking, partial(_requests, bits=self.blocks.bits), _REQUESTS), "requests")
+        requests = map_batches(asking, partial(_requests, bits=self.blocks.bits), _REQUESTS)
         opened = "zip_with(scores, nodes, (score, node) -> named_struct('score', score, 'node', node, 'open', true))"
         closed = "transform(beam, each -> named_struct('score', each.score, 'node', each.node, 'open', false)) AS beam"
         entering = self._replies(requests).selectExpr("query_id", "NULL", opened)

@@ -83,6 +83,13 @@ def test_texts_at_the_limits_and_odd_rows(spark):
     assert audited(spark, rows, labels) == by_brute_force(rows, labels)
 
 
+def test_only_the_first_of_a_flood_of_copies_passes_whatever_its_part_and_other_failures(spark):
+    rows = [(number, "copy #" if number % 3 == 0 else prose(number, 5), "xy"[number % 2]) for number in range(3, 300)]
+    report = audited(spark, rows, [])
+    assert report == by_brute_force(rows, [])
+    assert {row[0]: row[4] for row in report if row[1:3] == ("EABCD", 1)} == {"x": 49, "y": 49}
+
+
 def test_empty_tables(spark):
     assert audited(spark, [], [(1, 1, 1)]) == []
     assert audited(spark, [(1, "a", "aa")], []) == by_brute_force([(1, "a", "aa")], [])

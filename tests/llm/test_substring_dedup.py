@@ -105,6 +105,12 @@ def test_a_passage_in_most_documents_and_colliding_hashes_change_nothing(spark,
     assert by_automata(spark, rows, 5) == by_brute_force(rows, 5)
 
 
+def test_windows_are_judged_on_the_input_and_not_on_what_is_left(spark):
+    # Cutting "a b c" from 2 leaves "x y z", which 3 keeps. "c y z" stood in 2 only before the cut, and 4 loses it.
+    rows = [(1, "a b c"), (2, "x a b c y z"), (3, "x y z"), (4, "c y z")]
+    assert [kept for _, kept, _ in by_automata(spark, rows, 3)] == [list("abc"), list("xyz"), list("xyz"), []]
+
+
 def test_odd_rows(spark):
     passage, long = prose(1, 25), prose(2, 40_000)
     rows = [

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from tests.llm.texts import in_order
 from tests.support import table
+from tripmart.llm import divergence
 from tripmart.llm.divergence import TermModel, audit_counts, audit_sources
 
 TERM_PATTERN = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -62,6 +63,15 @@ def test_skewed_sources_equal_brute_force(spark):
     assert audited(spark, rows) == by_brute_force(rows, 10, 10)
 
 
+def test_every_pair_of_sources_counts_each_term_once_across_many_tiles(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "_BAND_SOURCES", 4)
+    monkeypatch.setattr(divergence, "_TILE_TERMS", 6)
+    chance = random.Random(1)
+    texts = (" ".join(["the"] * chance.randint(1, 9) + chance.choices(string.ascii_lowercase, k=8)) for _ in range(90))
+    rows = [(text, "aa" if number % 9 else "bb", f"site{number % 31}") for number, text in enumerate(texts)]
+    assert audited(spark, rows, min_documents=2) == by_brute_force(rows, 2, 10)
+
+
 def test_ties_go_by_utf8_bytes_also_where_the_top_ends(spark):
     # In UTF-16 the last of these would come before the one next to it.
     tied = ["b", "c", "Ä", "～", "\U0001f600"]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.tasks import Columns, map_texts, with_summary
+from tripmart.llm.tasks import Columns, map_groups, map_texts, with_summary
 from tripmart.llm.words import letter_runs
 from tripmart.operators.skew import Lookup
 from tripmart.session import materialize
@@ -26,6 +26,9 @@ SCALE = 1_000_000_000
 
 _GROUP = ["lang", "source"]
 _CELL = [*_GROUP, "count", "lang_count"]
+# A tile compares two bands of about so many sources on about so many terms.
+_BAND_SOURCES = 64
+_TILE_TERMS = 4096
 
 
 @dataclass(frozen=True)
@@ -118,6 +121,40 @@ def _typical_terms(kept: DataFrame, cells: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _tile_corrections(tile: pa.Table) -> Columns:
+    """For the pairs of a tile's sources, what the terms that both have add to the sum of their distances."""
+
+    def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) ** 2 // (p + q)
+
+    sources, terms = (tile[name].combine_chunks().dictionary_encode() for name in ("source", "term"))
+    rows, names = sources.indices.to_numpy(), sources.dictionary
+    first_rows = np.unique(rows, return_index=True)[1]
+    lacking, bands = (tile[name].to_numpy()[first_rows] for name in ("p0", "band"))
+    shares = np.repeat(lacking[:, None], len(terms.dictionary), axis=1)
+    shares[rows, terms.indices.to_numpy()] = tile["p"].to_numpy()
+    order = np.arange(len(names)) if tile["low"][0] == tile["high"][0] else bands
+    sums = np.zeros((len(names), len(names)), np.int64)
+    for one, p0 in enumerate(lacking):
+        others, held = order > order[one], shares[one] != p0
+        p, q, q0 = shares[one, held], shares[np.ix_(others, held)], lacking[others, None]
+        sums[one, others] = (distance(p, q) - distance(p, q0) - distance(p0, q) + distance(p0, q0)).sum(axis=1)
+    one, other = np.nonzero(sums)
+    pairs = {"source": names.take(one), "other": names.take(other), "value": sums[one, other]}
+    return {"lang": pa.repeat(tile["lang"][0], len(one)), **pairs}
+
+
+def _shared_terms(kept: DataFrame, groups: DataFrame) -> DataFrame:
+    """:func:`_tile_corrections` of all tiles. A term that every source has is spread over them, and forms no pairs."""
+    sizes = f"ceil(count(*) / {_BAND_SOURCES})", f"ceil(max(vocabulary) / {_TILE_TERMS})"
+    sized = Lookup(groups.groupBy("lang").agg(*map(F.expr, sizes))).join(kept, "lang", ["bands", "slices"], "inner")
+    places = "pmod(xxhash64(source), bands) AS band", "pmod(xxhash64(term), slices) AS slice"
+    placed = sized.selectExpr(*_GROUP, "term", "p", "p0", *places, "explode(sequence(0L, bands - 1)) AS facing")
+    tiled = placed.selectExpr("* EXCEPT (facing)", "least(band, facing) AS low", "greatest(band, facing) AS high")
+    schema = "lang string, source string, other string, value long"
+    return map_groups(tiled, ["lang", "low", "high", "slice"], _tile_corrections, schema)
+
+
 def _source_pairs(kept: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
     """The distance between every two sources of a language, over all its kept terms.
 
@@ -125,21 +162,18 @@ def _source_pairs(kept: DataFrame, cells: DataFrame, groups: DataFrame) -> DataF
     other lacked it, and then for the terms that both have. Only that last step looks at single terms.
     """
     others = Lookup(groups.select("lang", "source", "p0"))
+    pair = "least(source, other) AS one", "greatest(source, other) AS two"
 
     def paired(rows: DataFrame, condition: str, value: str) -> DataFrame:
         met = others.join(rows, "lang", ["other", "q0"], "inner").where(condition)
-        pair = "least(source, other) AS one", "greatest(source, other) AS two"
         return met.selectExpr("lang", *pair, f"{value} AS value")
 
     neither, only_own = _distance("p0", "q0"), _distance("p", "q0")
     by_count = cells.groupBy(*_GROUP, "p", "p0").agg(F.expr("sum(multiplicity) AS terms"))
-    own = kept.select("lang", "term", "source", "p", "p0")
-    shared = own.join(own.toDF("lang", "term", "other", "q", "q0"), ["lang", "term"]).where("source < other")
-    both = f"{_distance('p', 'q')} - {only_own} - {_distance('p0', 'q')} + {neither}"
     sums = (
         paired(groups, "source < other", f"vocabulary * {neither}")
         .union(paired(by_count, "source != other", f"terms * ({only_own} - {neither})"))
-        .union(shared.selectExpr("lang", "source", "other", both))
+        .union(_shared_terms(kept, groups).selectExpr("lang", *pair, "value"))
         .groupBy("lang", "one", "two")
         .agg(F.expr("sum(value) AS value"))
     )

@@ -85,3 +85,16 @@ def test_a_day_without_a_new_list_reads_only_its_buckets(spark, warehouse, airpo
     assert set(rows_of(logs[0].select("change_day", "UniqueId"))) == {(date(2024, 4, 1), "7")}
     before = warehouse.current(ENRICHED_TABLE)
     assert propagate(lines).count() == 2 and warehouse.current(ENRICHED_TABLE) == before
+
+
+def test_neither_the_history_nor_a_new_list_shuffles_enriched_rows(spark, warehouse, airports, tmp_path):
+    def propagate(uploads):
+        feeds = feed_table(spark, []), airport_feed_table(spark, uploads)
+        return propagate_changes(warehouse, history, airports, *feeds)
+
+    history = table(spark, [booking(str(number), "MAN-LHR-JFK-CDG-MAN") for number in range(1000)], BOOKINGS_SCHEMA)
+    assert work_of(spark, tmp_path, lambda: propagate({})).rows_shuffled < 1.3 * 1000
+    moved = {april(1): [AIRPORTS[0], ("MAN", "Mercia", "Europe"), *AIRPORTS[2:]]}
+    assert work_of(spark, tmp_path, lambda: propagate(moved)).rows_shuffled < 4 * 1000
+    changes = rows_of(propagate(moved).select("change_type", "OriginCountry"))
+    assert changes == {("removed", "United Kingdom"): 4000, ("added", "Mercia"): 4000}

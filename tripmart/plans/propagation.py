@@ -3,7 +3,8 @@
 An id's enriched rows depend on nothing but its own bookings and the countries of their airports, and the totals behind
 the summary add up over ids. So an increment withdraws the rows of the ids that it touches, works out their new rows,
 and applies the difference to the totals. The raw and the enriched table are bucketed by id, and all tables of an
-increment are published in one step.
+increment are published in one step. Enriched rows are worked out, compared and summed up in the bucket of their id, so
+that only bookings and ids are shuffled.
 """
 
 from __future__ import annotations
@@ -12,17 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.models.descriptions import described
-from tripmart.models.enriched import ENRICHED_COLUMNS, Countries, enrich
+from tripmart.models.enriched import ENRICHED_COLUMNS, SEGMENTS_PER_BOOKING, Countries, enrichment_steps
 from tripmart.models.staging import SEGMENT_COLUMNS, stage_airports
 from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_totals
 from tripmart.models.views import ENRICHED_TABLE, SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
 from tripmart.plans.load_sources import RAW_AIRPORTS
-from tripmart.plans.refresh import draft_enriched
 from tripmart.plans.upsert import by_booking_id, draft_bookings, draft_upsert
-from tripmart.session import materialize, side_by_side, temporary_tables
+from tripmart.session import COMPACT, materialize, side_by_side, temporary_tables
 from tripmart.sources.airport_feed import entries_of, loadable_uploads
-from tripmart.storage.bucketed import aggregate_by_key
+from tripmart.storage.bucketed import KeyedRows, aggregate_by_key
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 CHANGE_LOG = "reports.enriched_changes"
@@ -40,11 +40,8 @@ def _draft_summary(warehouse: Warehouse, terms: DataFrame) -> list[TableVersion]
 
 def _draft_history(warehouse: Warehouse, bookings: DataFrame, airports: DataFrame) -> list[TableVersion]:
     listed = warehouse.draft(RAW_AIRPORTS, stage_airports(airports))
-    raw, enriched = side_by_side(
-        warehouse.spark,
-        lambda: draft_bookings(warehouse, bookings),
-        lambda: draft_enriched(warehouse, bookings, warehouse.read(listed)),
-    )
+    raw, steps = draft_bookings(warehouse, bookings), enrichment_steps(warehouse.read(listed), then=described)
+    enriched = by_booking_id(warehouse, ENRICHED_TABLE).draft_derived(raw, *steps, ratio=SEGMENTS_PER_BOOKING)
     no_changes = warehouse.read(enriched).limit(0).selectExpr("date(NULL) AS change_day", "'' AS change_type", "*")
     summary = _draft_summary(warehouse, aggregate_by_key(warehouse, enriched, country_totals))
     return [raw, listed, enriched, *summary, warehouse.draft(CHANGE_LOG, no_changes)]
@@ -63,14 +60,21 @@ def _relocated_ids(warehouse: Warehouse, airports: DataFrame) -> DataFrame | Non
     return Lookup(changed).join(uses, "code", how="left_semi").select("UniqueId").distinct()
 
 
-def _draft_models(warehouse: Warehouse, day: str, sides: DataFrame) -> list[TableVersion]:
+def _changes(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(*ENRICHED_COLUMNS).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
+
+
+def _terms(sides: DataFrame) -> DataFrame:
+    return country_totals(sides, also_by=["sign"]).selectExpr("OriginCountry", *(f"sign * {name}" for name in TOTALS))
+
+
+def _draft_models(warehouse: Warehouse, day: str, sides: KeyedRows) -> list[TableVersion]:
     """The drafts that swap the ``sides`` of some ids: all their old rows, with ``sign`` -1, for their new ones."""
-    sides = materialize(sides, "sides")
-    changes = sides.groupBy(*ENRICHED_COLUMNS).agg(F.expr("sum(sign) AS sign")).where("sign != 0")
     kind = "if(sign > 0, 'added', 'removed') AS change_type"
-    changes = changes.selectExpr(f"DATE '{day}' AS change_day", kind, *ENRICHED_COLUMNS)
-    added, replaced = sides.where("sign > 0").drop("sign"), sides.where("sign < 0").select("UniqueId")
-    terms = country_totals(sides, also_by=["sign"]).selectExpr("OriginCountry", *(f"sign * {name}" for name in TOTALS))
+    changes = sides.each(_changes).selectExpr(f"DATE '{day}' AS change_day", kind, *ENRICHED_COLUMNS)
+    added = KeyedRows(*(part.where("sign > 0").drop("sign") for part in (sides.ordinary, sides.hot)))
+    replaced = sides.each(lambda part: part.where("sign < 0").select("UniqueId").distinct())
+    terms = sides.each(_terms)
     log, enriched, summary = side_by_side(
         warehouse.spark,
         lambda: warehouse.draft_append(CHANGE_LOG, changes),
@@ -89,13 +93,16 @@ def _draft_day(warehouse: Warehouse, day: str, lines: DataFrame, upload: DataFra
     enriched, merge = by_booking_id(warehouse, ENRICHED_TABLE), draft_upsert(warehouse, lines)
     listed = [] if upload is None else [warehouse.draft(RAW_AIRPORTS, upload)]
     airports = warehouse.read(listed[0] if listed else RAW_AIRPORTS)
-    sides = _sides(enriched.rows_of(merge.winners.where("merge_action = 'updated'")), enrich(merge.winners, airports))
+    (together, apart), is_hot = enrichment_steps(airports), enriched.layout.is_hot
+    ordinary = merge.winners.where(f"NOT {is_hot}").repartition(enriched.layout.count, "UniqueId")
+    amended = together(ordinary).union(apart(merge.winners.where(is_hot)))
+    sides = _sides(enriched.rows_of(merge.winners.where("merge_action = 'updated'")), amended)
     if listed and (ids := _relocated_ids(warehouse, airports)) is not None:
         unamended = materialize(ids.join(merge.winners, "UniqueId", "left_anti"), "ids")
-        old = materialize(enriched.rows_of(unamended), "relocated")
-        segments = old.select(*SEGMENT_COLUMNS, "NumberOfSegments").distinct()
-        sides = sides.union(_sides(old, Countries(airports).add_journey(segments)))
-    return [merge.table, merge.set_aside, *listed, *_draft_models(warehouse, day, sides)]
+        old = enriched.keyed(enriched.rows_of(unamended), "relocated")
+        segments = old.each(lambda part: part.select(*SEGMENT_COLUMNS, "NumberOfSegments").distinct())
+        sides = sides.union(_sides(old.ordinary.union(old.hot), Countries(airports).add_journey(segments)))
+    return [merge.table, merge.set_aside, *listed, *_draft_models(warehouse, day, enriched.keyed(sides, "sides"))]
 
 
 def propagate_changes(
@@ -123,7 +130,7 @@ def propagate_changes(
         pending = materialize(offered.subtract(warehouse.read(PROPAGATED_INPUT)), "pending")
         part = "xxhash64(object_key, day) AS part"
         lines = Lookup(pending.selectExpr(part)).join(by_day.selectExpr("*", part), "part", how="left_semi")
-        lines = materialize(lines, "feed", partition_by="day")
+        lines = materialize(lines, "feed", partition_by="day", options=COMPACT)
         for day in sorted({*last_upload, *(day for (day,) in pending.select("day").distinct().collect())}):
             time, on_day = last_upload.get(day), F.col("day") == day
             upload = entries_of(airport_feed, time) if time else None

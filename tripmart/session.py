@@ -15,6 +15,8 @@ from pyspark.util import inheritable_thread_target
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_STEPS = 8
+# Parquet options for bookings that are written again and again. Their ids and JSON text take about half the space.
+COMPACT = {"compression": "zstd"}
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -108,6 +110,26 @@ def materialize(
     """
     folder = scratch_folder(rows.sparkSession, label)
     rows.write.options(**(options or {})).parquet(folder, partitionBy=partition_by)
-    if not lasting and (temporary := _temporary_folders.get()) is not None:
-        temporary.append(folder)
+    if not lasting:
+        _remove_with_block(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_buckets(rows: DataFrame, label: str, key: str, count: int) -> tuple[DataFrame, DataFrame]:
+    """:func:`materialize` ``rows`` as they lie, in ``count`` buckets of ``key``. Each task should hold few of those.
+
+    Returns the table twice: by bucket, so that groupings by the key need no shuffle, and as plain files.
+    """
+    spark, table = rows.sparkSession, f"{label}_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, label)
+    rows.write.options(**COMPACT).bucketBy(count, key).sortBy(key).saveAsTable(table, "parquet", path=folder)
+    _remove_with_block(folder)
+    by_bucket = spark.table(table)
+    # The scan keeps its files and their bucketing when the external table leaves the catalog.
+    spark.sql(f"DROP TABLE {table}")
+    return by_bucket, spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_with_block(folder: str) -> None:
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)

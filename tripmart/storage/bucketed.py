@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier
 from tripmart.operators.skew import Step
+from tripmart.session import materialize_buckets
 from tripmart.storage.layout import BUCKET, BucketLayout
 from tripmart.storage.statistics import Statistics
 from tripmart.storage.warehouse import TableVersion, Warehouse
@@ -27,6 +28,18 @@ from tripmart.storage.warehouse import TableVersion, Warehouse
 MAX_FOLDERS_PER_BUCKET = 16
 
 
+@dataclass(frozen=True)
+class KeyedRows:
+    """Stored rows in two parts: ``ordinary`` keys, read bucket by bucket, and ``hot`` ones, read as plain files."""
+
+    ordinary: DataFrame
+    hot: DataFrame
+
+    def each(self, step: Step) -> DataFrame:
+        """The stacked results of ``step`` on both parts. It can group the ordinary keys without a shuffle."""
+        return step(self.ordinary).unionByName(step(self.hot))
+
+
 class BucketedTable:
     """The version of a table that is published now. What it reads must be used before the next one is published."""
 
@@ -60,6 +73,23 @@ class BucketedTable:
         rows = ordinary.withColumn(BUCKET, F.expr(layout.bucket_of_row)).unionByName(overflow)
         return self._warehouse.draft_buckets(self._name, rows, layout)
 
+    def draft_derived(self, source: TableVersion, together: Step, apart: Step, ratio: int = 1) -> TableVersion:
+        """:meth:`draft_by_key` from a table that is bucketed by the same key, of which only the hot keys are shuffled.
+
+        Both numbers of buckets are powers of two, so each bucket here is filled from one bucket there.
+        """
+        plain = self._warehouse.read(source)
+        layout = BucketLayout.plan(plain, self._key, self._spread_by, ratio)
+        layout = replace(layout, hot_hashes=sorted({*layout.hot_hashes, *source.layout.hot_hashes}))
+        ordinary = together(self._warehouse.read_bucketed(source).where(f"NOT {layout.is_hot}").drop(BUCKET))
+        rows = _placed(ordinary, layout).unionByName(_dealt(apart(plain.where(layout.is_hot)), layout))
+        return self._warehouse.draft_buckets(self._name, rows, layout)
+
+    def keyed(self, rows: DataFrame, label: str) -> KeyedRows:
+        """Materialize, without a shuffle, ``rows`` that were read from this table's buckets or dealt out like them."""
+        by_bucket, plain = materialize_buckets(rows, label, self._key, self.layout.count)
+        return KeyedRows(by_bucket.where(f"NOT {self.layout.is_hot}"), plain.where(self.layout.is_hot))
+
     def rows_of(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is in ``keys``, where null matches null. Only their buckets are read."""
         return self._join(self._buckets(keys, f"explode({self.layout.buckets_of_key})"), keys, "left_semi").drop(BUCKET)
@@ -68,12 +98,15 @@ class BucketedTable:
         """The whole buckets that ``rows`` would go to. Unlike :meth:`rows_of`, this stays small for hot keys too."""
         return self._stored(self._buckets(rows, self.layout.bucket_of_row)).drop(BUCKET)
 
-    def draft_change(self, added: DataFrame, replaced: DataFrame | None = None) -> TableVersion:
+    def draft_change(self, added: DataFrame | KeyedRows, replaced: DataFrame | None = None) -> TableVersion:
         """Draft the table without the rows of the keys in ``replaced``, and with ``added``. Both are read twice.
 
-        The rows that stay in a rewritten bucket pass from its old files to its new one without a shuffle.
+        The rows that stay in a rewritten bucket pass from its old files to its new one without a shuffle, and so do
+        the ordinary keys of added rows that are :meth:`keyed`.
         """
-        marks = added.selectExpr(f"{self.layout.bucket_of_row} AS bucket", "false AS loses_rows")
+        placed, added = (added.ordinary, added.hot) if isinstance(added, KeyedRows) else (None, added)
+        marks = added.unionByName(placed) if placed else added
+        marks = marks.selectExpr(f"{self.layout.bucket_of_row} AS bucket", "false AS loses_rows")
         if replaced is not None:
             marks = marks.union(replaced.selectExpr(f"explode({self.layout.buckets_of_key})", "true"))
         touched = dict(marks.groupBy("bucket").agg(F.bool_or("loses_rows")).collect())
@@ -83,6 +116,8 @@ class BucketedTable:
         thinned = {bucket for bucket, loses_rows in touched.items() if loses_rows and folders[bucket]}
         crowded = {bucket for bucket in touched if folders[bucket] >= MAX_FOLDERS_PER_BUCKET} - thinned
         rows = _dealt(self._stored(crowded).drop(BUCKET).unionByName(added), self.layout)
+        if placed:
+            rows = rows.unionByName(_placed(placed, self.layout))
         if thinned:
             rows = rows.unionByName(self._join(thinned, replaced, "left_anti"))
         changed = self._replacing(thinned | crowded, rows)
@@ -133,5 +168,9 @@ def aggregate_by_key(warehouse: Warehouse, version: TableVersion, aggregate: Ste
     return ordinary.unionByName(aggregate(warehouse.read(overflow))) if overflow.folders else ordinary
 
 
+def _placed(rows: DataFrame, layout: BucketLayout) -> DataFrame:
+    return rows.withColumn(BUCKET, F.expr(layout.bucket_of_row))
+
+
 def _dealt(rows: DataFrame, layout: BucketLayout) -> DataFrame:
-    return rows.withColumn(BUCKET, F.expr(layout.bucket_of_row)).hint("rebalance", BUCKET)
+    return _placed(rows, layout).hint("rebalance", BUCKET)

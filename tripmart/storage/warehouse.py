@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmart.functions.quoting import identifier, literal
-from tripmart.session import scratch_folder, side_by_side
+from tripmart.session import COMPACT, scratch_folder, side_by_side
 from tripmart.storage.files import Folder, escape_glob
 from tripmart.storage.layout import BUCKET, BucketLayout
 from tripmart.storage.releases import Releases
@@ -178,7 +178,7 @@ class Warehouse:
             table = f"{identifier(f'{self.database}_versions')}.draft_{uuid.uuid4().hex}"
             self._create_schema(table)
             writer = counted.write.partitionBy(BUCKET).bucketBy(layout.count, layout.key).sortBy(layout.key)
-            writer.saveAsTable(table, "parquet", path=self._table_path(name, folder))
+            writer.saveAsTable(table, "parquet", path=self._table_path(name, folder), **COMPACT)
             self.spark.sql(f"DROP TABLE {table}")
 
         schema, statistics = rows.drop(BUCKET).schema.toNullable().jsonValue(), measured_write(rows, write)

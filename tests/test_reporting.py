@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import duckdb_over, rows_of
+from tests.support import duckdb_over, rows_of, work_of
 from tripmart.expected_sql import statement
 from tripmart.models import views
 from tripmart.models.descriptions import COLUMN_DESCRIPTIONS
@@ -94,3 +94,15 @@ def test_ids_are_counted_ordinals_never_averaged_and_wide_categories_charted(spa
     assert [title for title in charts if "LegNumber" in title] == ["Distribution of LegNumber"]
     for title, total in (("Distinct BookingId by Shop", 12_000), ("Total Seats by Shop", 24_000)):
         assert len(charts[title]) == 11 and sum(value for _, value in charts[title]) == total
+
+
+def test_distinct_ids_are_counted_exactly_in_one_shuffle_for_all_charts(spark, tmp_path):
+    ids = "CASE WHEN id < 4000 THEN 'hot' WHEN id < 4100 THEN NULL ELSE string(id div 2) END AS BookingId"
+    sizes = range(2, 7)
+    model = spark.range(12_000).selectExpr(ids, *(f"string(id % {size}) AS Kind{size}" for size in sizes))
+    charts = {}
+    work = work_of(spark, tmp_path, lambda: charts.update(charts_of(auto_dashboard.compose_dashboards({"m": model}))))
+    for size in sizes:
+        expected = [(str(kind), 1 + len(range(4100 + (kind - 4100) % size, 12_000, size))) for kind in range(size)]
+        assert sorted(charts["m", f"Distinct BookingId by Kind{size}"]) == expected
+    assert work.rows_shuffled < 12_000

@@ -1,7 +1,8 @@
 """Dashboards composed from nothing but a model's data.
 
 A first scan profiles the columns. From the profile each column gets a role (identifier, ordinal, time,
-category or measure) and the telling charts are chosen. A second scan computes all of a model's charts together.
+category or measure) and the telling charts are chosen. A second scan computes all of a model's charts together,
+apart from those that count distinct ids, which share one shuffle by id.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.quoting import identifier, literal
 from tripmart.functions.time_text import hour_of, month_label
+from tripmart.operators.skew import by_key
 from tripmart.operators.value_counts import slot_of
 from tripmart.session import materialize
 
@@ -35,6 +37,8 @@ TIME_GRAINS = {
     "year": (365.25, lambda time: f"string(year({time}))"),
 }
 
+# A task that counts distinct ids gets about this many rows, so that its hash tables need not spill.
+_ROWS_PER_TASK = 250_000
 _CHART_COLUMNS = "model, chart_no, title, chart_type, dimension, measure"
 
 
@@ -166,16 +170,50 @@ def _measure_chart(measure: ColumnProfile, by: ColumnProfile, aggregate: str) ->
     return Chart(title, "bar", by.name, f"{aggregate}({measure.name})", _label(by), identifier(measure.name), aggregate)
 
 
+def _summed_buckets(model: DataFrame, charts: Mapping[int, Chart]) -> DataFrame:
+    cells = ", ".join(f"{number}, {chart.bucket}, double({chart.value})" for number, chart in charts.items())
+    return (
+        model.selectExpr(f"stack({len(charts)}, {cells}) AS (chart_no, bucket, value)")
+        .groupBy("chart_no", "bucket")
+        .agg(F.expr("sum(value) AS total"), F.expr("count(value) AS rows"))
+    )
+
+
+def _distinct_buckets(model: DataFrame, charts: Mapping[int, Chart], once_per: str) -> DataFrame:
+    """Distinct counts add up over ids, so a row is shuffled once, by its id, and only then copied for each chart."""
+    cells = ", ".join(f"{number}, bucket_{number}" for number in charts)
+    tasks = max(-(-model.count() // _ROWS_PER_TASK), model.sparkSession.sparkContext.defaultParallelism)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            rows.selectExpr("entity", f"stack({len(charts)}, {cells}) AS (chart_no, bucket)")
+            .groupBy("chart_no", "bucket", "entity")
+            .agg(F.expr("count(*) AS rows"))
+            .groupBy("chart_no", "bucket")
+            .agg(F.expr("double(count(entity)) AS total"), F.expr("sum(rows) AS rows"))
+        )
+
+    buckets = (f"{chart.bucket} AS bucket_{number}" for number, chart in charts.items())
+    narrow = model.selectExpr(f"{once_per} AS entity", *buckets)
+    parts = by_key(narrow, "entity", together=lambda rows: count(rows.repartition(tasks, "entity")), apart=count)
+    return parts.groupBy("chart_no", "bucket").agg(F.expr("sum(total) AS total"), F.expr("sum(rows) AS rows"))
+
+
+def _bucket_totals(model: DataFrame, charts: list[Chart]) -> DataFrame:
+    """The ``total`` and ``rows`` of each ``chart_no`` and ``bucket``."""
+    parts = []
+    for once_per in dict.fromkeys(chart.once_per for chart in charts):
+        alike = {number: chart for number, chart in enumerate(charts, 1) if chart.once_per == once_per}
+        parts.append(_distinct_buckets(model, alike, once_per) if once_per else _summed_buckets(model, alike))
+    return reduce(DataFrame.union, parts)
+
+
 def chart_data(name: str, model: DataFrame, charts: list[Chart]) -> DataFrame:
-    """The points of all ``charts`` from one scan, numbered by ``point_no`` in the order in which to draw them.
+    """The points of all ``charts``, numbered by ``point_no`` in the order in which to draw them.
 
     Bars and slices beyond the largest ten are summed into one, so that each chart still covers all rows. The ten
     are found without gathering a chart's buckets in one task, so a column may have any number of values.
     """
-    cells = ", ".join(
-        f"{number}, {chart.bucket}, double({chart.value}), {bool(chart.once_per)}, {chart.once_per or 'string(NULL)'}"
-        for number, chart in enumerate(charts, 1)
-    )
     details = ", ".join(
         f"named_struct('title', {literal(chart.title)}, 'chart_type', '{chart.chart_type}', "
         f"'dimension', {literal(chart.dimension)}, "
@@ -185,15 +223,9 @@ def chart_data(name: str, model: DataFrame, charts: list[Chart]) -> DataFrame:
     is_ranked = "chart_type IN ('bar', 'pie')"
     by_size = "row_number() OVER (PARTITION BY chart_no ORDER BY if(is_mean, rows, total) DESC, total DESC, bucket)"
     order = f"is_rest, if({is_ranked}, -value, try_cast(bucket AS double)) NULLS LAST, bucket NULLS LAST"
-    buckets = materialize(
-        model.selectExpr(f"stack({len(charts)}, {cells}) AS (chart_no, bucket, value, is_distinct, entity)")
-        .groupBy("chart_no", "bucket", "is_distinct", "entity")
-        .agg(F.expr("sum(value) AS total"), F.expr("count(value) AS rows"))
-        .groupBy("chart_no", "bucket", "is_distinct")
-        .agg(F.expr("if(is_distinct, count(entity), sum(total)) AS total"), F.expr("sum(rows) AS rows"))
-        .selectExpr(f"{literal(name)} AS model", "*", f"inline(array(element_at(array({details}), chart_no)))"),
-        "buckets",
-    )
+    of_chart = f"inline(array(element_at(array({details}), chart_no)))"
+    buckets = _bucket_totals(model, charts).selectExpr(f"{literal(name)} AS model", "*", of_chart)
+    buckets = materialize(buckets, "buckets")
     largest = buckets.selectExpr("chart_no AS of_chart", "bucket AS shown", f"{by_size} AS place")
     largest = F.broadcast(largest.where(f"place <= {MAX_BARS}"))
     return (
@@ -211,6 +243,6 @@ def chart_data(name: str, model: DataFrame, charts: list[Chart]) -> DataFrame:
 
 
 def compose_dashboards(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per point of each chart of each model. Each model is read twice, so costly ones should be stored."""
+    """One row per point of each chart of each model. Models are read several times, so store costly ones."""
     dashboards = (chart_data(name, model, choose_charts(profile_columns(model))) for name, model in models.items())
     return reduce(DataFrame.union, dashboards)

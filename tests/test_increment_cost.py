@@ -95,6 +95,15 @@ def test_a_summary_increment_reads_the_same_on_ten_times_the_history_also_of_a_h
     assert_reads_no_more(*work)
 
 
+def test_the_first_summary_shuffles_the_bookings_once_and_never_their_segments(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 1000)
+    airports, feed = table(spark, AIRPORTS, AIRPORTS_SCHEMA), feed_table(spark, [])
+    history = table(spark, [booking(str(number), "MAN-LHR-JFK-LHR-MAN") for number in range(2000)], BOOKINGS_SCHEMA)
+    refresh = partial(incremental_summary.refresh_incrementally, warehouse, history, feed, airports)
+    assert work_of(spark, tmp_path, refresh).rows_shuffled < 1.2 * 2000
+    assert rows_of(refresh()) == {("United Kingdom", 2000, 0, 2000, 3.0): 1}
+
+
 def test_current_versions_are_the_same_before_and_after_changes_are_settled(spark, warehouse):
     def add(day, records):
         arrived.extend(rows := feed_rows(f"{day}.json", datetime(2024, 4, day), records))

@@ -106,6 +106,14 @@ def _segments_in_parts(bookings: DataFrame, hot: HotKeys) -> tuple[DataFrame, Se
     return explode_segments(dealt, (*BOOKING_HEADER, "part")), together
 
 
+def distinct_steps(then: Step = lambda rows: rows) -> tuple[Step, Step]:
+    """From bookings to distinct segments: for those that are partitioned by id, and for those of a few hot ids."""
+    return (
+        lambda rows: then(_first_copies(stage_segments(rows)).drop("is_new_departure")),
+        lambda rows: then(stage_segments(rows).distinct()),
+    )
+
+
 def distinct_segments(bookings: DataFrame) -> DataFrame:
     """The staged segments without repeats, from one scan and one shuffle.
 
@@ -114,13 +122,7 @@ def distinct_segments(bookings: DataFrame) -> DataFrame:
     hot = hot_ids(bookings)
     if not hot.has_hot_copies:
         return _first_copies(*_segments_in_parts(bookings, hot)).selectExpr(*SEGMENT_COLUMNS)
-    return by_key(
-        declared_bookings(bookings),
-        "UniqueId",
-        together=lambda rows: _first_copies(stage_segments(rows)).drop("is_new_departure"),
-        apart=lambda rows: stage_segments(rows).distinct(),
-        hot=hot,
-    )
+    return by_key(declared_bookings(bookings), "UniqueId", *distinct_steps(), hot)
 
 
 def enrich_segments(segments: DataFrame, airports: DataFrame) -> DataFrame:

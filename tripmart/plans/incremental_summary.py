@@ -19,8 +19,9 @@ from tripmart.models.enriched import (
     Countries,
     count_segments,
     distinct_segments,
+    distinct_steps,
 )
-from tripmart.models.staging import stage_segments
+from tripmart.models.staging import declared_bookings, stage_segments
 from tripmart.models.summary import TOTALS, add_up, country_totals, summary_of_totals
 from tripmart.models.views import SUMMARY_TABLE
 from tripmart.operators.skew import Lookup
@@ -28,7 +29,7 @@ from tripmart.plans.upsert import by_booking_id
 from tripmart.schemas import BOOKING_FIELDS
 from tripmart.session import materialize, side_by_side, temporary_tables
 from tripmart.sources.json_lines import booking_records
-from tripmart.storage.bucketed import BucketedTable
+from tripmart.storage.bucketed import BucketedTable, aggregate_by_key
 from tripmart.storage.warehouse import TableVersion, Warehouse
 
 # The enriched model without NumberOfSegments, the one column that later bookings can change.
@@ -50,7 +51,7 @@ def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countr
     with temporary_tables(warehouse.spark):
         if segments.layout is None:
             draft = _draft_whole(warehouse, segments, bookings, countries)
-            terms = _change_in_totals(warehouse.read(draft).selectExpr(*_ALL_NEW))
+            terms = aggregate_by_key(warehouse, draft, lambda rows: _change_in_totals(rows.selectExpr(*_ALL_NEW)))
         else:
             arrived = countries.add_journey(stage_segments(bookings))
             compared = materialize(_compare(segments.rows_beside(bookings), arrived, bookings), "increment")
@@ -71,11 +72,18 @@ def draft_increment(warehouse: Warehouse, bookings: DataFrame, countries: Countr
 
 
 def _draft_whole(warehouse: Warehouse, table: BucketedTable, bookings: DataFrame, countries: Countries) -> TableVersion:
-    """The first bucketed version of the segments, which takes in any that were stored without buckets."""
-    rows = countries.add_journey(distinct_segments(bookings)).selectExpr(*_STORED_COLUMNS)
+    """The first bucketed version of the segments, which takes in any that were stored without buckets.
+
+    Otherwise the bookings are shuffled once, straight to their buckets, and unnested there.
+    """
+
+    def locate(segments: DataFrame) -> DataFrame:
+        return countries.add_journey(segments).selectExpr(*_STORED_COLUMNS)
+
     if table.version:
-        return table.draft(materialize(rows.unionByName(warehouse.read(table.version)).distinct(), "segments"))
-    return table.draft(rows, like=bookings, ratio=SEGMENTS_PER_BOOKING)
+        rows = locate(distinct_segments(bookings)).unionByName(warehouse.read(table.version))
+        return table.draft(materialize(rows.distinct(), "segments"))
+    return table.draft_by_key(declared_bookings(bookings), *distinct_steps(locate), ratio=SEGMENTS_PER_BOOKING)
 
 
 def _compare(history: DataFrame, arrived: DataFrame, bookings: DataFrame) -> DataFrame:

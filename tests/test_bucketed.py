@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import plan_of, rows_of, table, work_of
+from tests.support import booking, plan_of, rows_of, table, work_of
 from tripmart.operators import skew
 from tripmart.storage import bucketed, layout
 from tripmart.storage.bucketed import BucketedTable
@@ -46,6 +46,14 @@ def test_any_run_of_changes_equals_a_plain_list(spark, warehouse, monkeypatch):
     assert version.layout.count > layout.MIN_BUCKETS
 
 
+def test_a_bucket_of_bookings_stays_small_enough_to_sort_in_memory_until_it_is_outgrown(spark):
+    width = sum(len(str(value)) for value in booking("made up", "MAN-LHR-JFK-MAN"))
+    for rows in (3_000_000, 12_000_000):
+        planned = layout.BucketLayout.plan(spark.range(rows).selectExpr("id", "0 AS at"), "id", "at")
+        assert rows / planned.count * width < 150e6
+        assert planned.is_outgrown_by(planned.count * 300e6 / width)
+
+
 def test_sql_prunes_buckets_and_groups_by_the_key_without_a_shuffle(spark, warehouse):
     store(warehouse, [(str(number % 50), number) for number in range(200)] + [(None, 1), (None, 2)])
     warehouse.publish(sales(warehouse).draft_change(table(spark, [("7", -1)], SCHEMA)))

@@ -11,8 +11,9 @@ from tripmart.operators.skew import HotKeys
 
 BUCKET = "bucket_no"
 
-# A bucket is laid out for this many rows, about 200 MB of raw bookings, and may grow to twice as many.
-BUCKET_ROWS = 2_000_000
+# A bucket is laid out for this many rows and may grow to twice as many. One task sorts it to join it and again to write
+# it, uncompressed: these rows are about 150 MB of raw bookings there, although their file has a tenth of that.
+BUCKET_ROWS = 250_000
 MIN_BUCKETS = 8
 # The largest power of two that Spark allows by default. Beyond it the buckets themselves grow.
 MAX_BUCKETS = 65_536

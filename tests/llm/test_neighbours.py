@@ -55,6 +55,22 @@ def test_shuffled_vectors_and_crowded_blocks_change_no_result(spark, monkeypatch
     assert rows_of(index.search(queries, beam=32)) == found[0]
 
 
+def test_building_shuffles_no_more_rows_per_node_in_many_blocks_than_in_one(spark, monkeypatch, tmp_path):
+    vectors = table(spark, np.random.default_rng(3).normal(size=(2000, 16)).astype(np.float32))
+    in_one = work_of(spark, tmp_path, lambda: NeighbourIndex.build(vectors, max_rounds=1))
+    monkeypatch.setattr(neighbours, "_MAX_BLOCK_NODES", 128)
+    in_many = work_of(spark, tmp_path, lambda: NeighbourIndex.build(vectors, max_rounds=1))
+    assert in_many.rows_shuffled < 1.1 * in_one.rows_shuffled
+
+
+def test_blocks_are_full_however_many_tasks_number_the_nodes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MAX_BLOCK_NODES", 64)
+    monkeypatch.setattr(neighbours, "_BLOCKS_PER_TASK", 1)
+    vectors = table(spark, np.random.default_rng(4).normal(size=(300, 4)).astype(np.float32))
+    nodes = NeighbourIndex.build(vectors, max_rounds=0).nodes
+    assert sorted(node for (node,) in nodes.select("node").collect()) == list(range(300))
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (4, [1.0, 0.0]), (3, [1.0, 1.0]), (2, [1.0, -1.0]), (2, [1.0, -1.0]), (None, [1.0, 0.5])]
     rows += [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [1.0, float("nan")]), (9, [float("inf"), 1.0])]

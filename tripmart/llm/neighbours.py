@@ -5,7 +5,8 @@ bounded size. Near vectors thus tend to share a block, and whatever one node or
 
 *Building.* Nodes first meet those in the same random-hyperplane buckets. Then, round by round, each node brings
 together its neighbours and some of the nodes that list it, and the newcomers among these are compared with all: a
-neighbour of a neighbour is likely a neighbour. A join brings a vector once to each block in which it has meetings.
+neighbour of a neighbour is likely a neighbour. A block asks each other block once for the vectors of its guests, and
+sends it one row of proposals. A round has at most twice the degree in seats per node, and no more vectors travel.
 
 *Searching.* Each query keeps a beam of the nearest nodes seen. One join per step follows the edges of those not yet
 expanded, until no beam improves. Graph and vectors are stored in buckets and stay there: queries travel to them, and
@@ -21,6 +22,7 @@ import logging
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -51,11 +53,15 @@ _BLOCKS_PER_TASK = 64
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 # A block whose requests hold more numbers than this is copied, and each copy answers some of them.
 _REQUEST_NUMBERS = 8_000_000
-# What a row of a broadcast takes beside its components, which count as doubles.
+# What a node's bound takes in a broadcast.
 _ROW_BYTES = 96
+# The bits of monotonically_increasing_id that count the rows of one partition.
+_ROW_BITS = 33
 
 _LISTS = "node long, others array<long>, distances array<float>"
-_ROUTES = "block long, node long, seats array<long>"
+# The nodes of a ``block`` are named by their slots, and a ``venue`` is the block in which they have meetings.
+_ROUTES = "block long, venue long, slots array<short>, seats array<long>"
+_PROPOSALS = "block long, slots array<short>, others array<long>, distances array<float>"
 _REQUESTS = "block long, query_id long, target array<double>, bound double, slots array<short>"
 _REPLIES = "query_id long, nodes array<long>, scores array<double>"
 
@@ -109,25 +115,40 @@ def _lists(keys: np.ndarray, key: str = "node", **columns: np.ndarray) -> dict:
     return {key: keys[firsts]} | {name: list_array(values, counts) for name, values in columns.items()}
 
 
-def _routes(block: pa.Table) -> Columns:
-    """The ``seats`` of each guest of a block's hosts: twice the meeting's number, plus one for a newcomer.
+def _routes(block: pa.Table, bits: int) -> Columns:
+    """The ``seats`` of the guests of a block's hosts, in one row for each block that they come from.
 
-    A meeting without a newcomer has nothing to compare, and is not held.
+    A seat is twice the meeting's number, plus one for a newcomer. A meeting without a newcomer has nothing to compare,
+    and is not held.
     """
     (guests, rows), (fresh, _) = _flat(block["guests"]), _flat(block["fresh"])
     hosts = block["host"].to_numpy()
     meetings = (hosts - hosts.min())[rows]
     held = np.flatnonzero(np.bincount(meetings, fresh)[meetings])
     held = held[np.argsort(guests[held])]
-    routes = _lists(guests[held], seats=(2 * meetings + fresh)[held])
-    return {"block": np.full(len(routes["node"]), block["block"][0].as_py()), **routes}
-
-
-def _local_join(block: pa.Table, degree: int) -> Columns:
-    """Compare each meeting's newcomers with all its nodes, and propose to a node those that beat its ``bound``."""
-    block = block.sort_by("node")
-    points, bounds = _matrix(block["embedding"]), np.square(block["bound"].to_numpy())
-    seats, members = _flat(block["seats"])
+    homes, slots = np.divmod(guests[held], 1 << bits)
+    routes = _lists(homes, "block", slots=slots.astype(np.int16), seats=(2 * meetings + fresh)[held])
+    return {"venue": np.full(len(routes["block"]), block["block"][0].as_py()), **routes}
+
+
+def _parcels(routes: pa.Table, block: pa.Table, bits: int) -> Columns:
+    """The ``routes`` with the ``vectors`` and ``bounds`` of their nodes, each once and in the order of the slots."""
+    block, (slots, rows) = block.sort_by("node"), _flat(routes["slots"])
+    rows, slots = np.divmod(np.unique(rows << bits | slots), 1 << bits)
+    points, counts = _matrix(block["embedding"]), np.bincount(rows, minlength=len(routes))
+    return {name: routes[name].combine_chunks() for name in routes.column_names} | {
+        "vectors": list_array(points[slots].ravel(), counts * points.shape[1]),
+        "bounds": list_array(block["bound"].to_numpy()[slots], counts),
+    }
+
+
+def _local_join(parcels: pa.Table, degree: int, bits: int) -> Columns:
+    """Compare each meeting's newcomers with all its nodes, and propose to a node those that beat its bound."""
+    parcels = parcels.sort_by("block")
+    (seats, rows), (slots, _) = _flat(parcels["seats"]), _flat(parcels["slots"])
+    numbers, members = np.unique(parcels["block"].to_numpy()[rows] << bits | slots, return_inverse=True)
+    points = parcels["vectors"].combine_chunks().flatten().to_numpy().reshape(len(numbers), -1)
+    bounds = np.square(_flat(parcels["bounds"])[0])
     order = np.argsort(seats, kind="stable")
     members, fresh = members[order], seats[order] % 2 == 1
     _, firsts, sizes = np.unique(seats[order] >> 1, return_index=True, return_counts=True)
@@ -151,18 +172,19 @@ def _local_join(block: pa.Table, degree: int) -> Columns:
     nodes, others, distances = map(np.concatenate, zip(*found))
     # A node that lists its host and is listed by it has two seats.
     nodes, others, distances = (values[nodes != others] for values in (nodes, others, distances))
-    kept, numbers = _nearest_pairs(nodes, others, distances, degree), block["node"].to_numpy()
-    return _lists(numbers[nodes[kept]], others=numbers[others[kept]], distances=distances[kept])
+    kept = _nearest_pairs(nodes, others, distances, degree)
+    homes, slots = np.divmod(numbers[nodes[kept]], 1 << bits)
+    return _lists(homes, "block", slots=slots.astype(np.int16), others=numbers[others[kept]], distances=distances[kept])
 
 
-def _merge(block: pa.Table, degree: int) -> Columns:
+def _merge(block: pa.Table, degree: int, bits: int) -> Columns:
     """Each node's best list out of its ``known`` one and the proposals, with 1 for each entry that is ``fresh``."""
     block = block.sort_by([("known", "descending")])
     (others, rows), (distances, _) = _flat(block["others"]), _flat(block["distances"])
-    nodes, fresh = block["node"].to_numpy(), ~block["known"].to_numpy()
-    kept = _nearest_pairs((nodes - nodes.min())[rows], np.unique(others, return_inverse=True)[1], distances, degree)
-    rows = rows[kept]
-    return _lists(nodes[rows], others=others[kept], distances=distances[kept], fresh=fresh[rows].astype(np.int8))
+    slots, fresh = _flat(block["slots"])[0].astype(np.int64), ~block["known"].to_numpy()
+    kept = _nearest_pairs(slots, np.unique(others, return_inverse=True)[1], distances, degree)
+    nodes = block["block"][0].as_py() << bits | slots[kept]
+    return _lists(nodes, others=others[kept], distances=distances[kept], fresh=fresh[rows[kept]].astype(np.int8))
 
 
 def _requests(batch: pa.RecordBatch, bits: int) -> Columns:
@@ -240,16 +262,24 @@ class _Blocks:
 
     @property
     def fit_broadcast(self) -> bool:
-        return self.count * (8 * self.dimension + _ROW_BYTES) <= BROADCAST_MAX_BYTES
+        return self.count * _ROW_BYTES <= BROADCAST_MAX_BYTES
 
     def of(self, node: str) -> Column:
         return F.shiftright(node, self.bits).alias("block")
 
+    def slot(self, node: str) -> str:
+        return f"smallint({node} & {(1 << self.bits) - 1})"
+
     def numbers(self, buckets: DataFrame) -> DataFrame:
-        """The ``node`` of each ``id``, counting up from a block's start in each range of the first table's buckets."""
+        """The ``node`` of each ``id``, in the order of the first table's buckets. Without gaps, blocks are full."""
         first = buckets.where(f"bucket % {_TABLES} = 0")
         ordered = first.repartitionByRange(self.tasks, "bucket", "id").sortWithinPartitions("bucket", "id")
-        return materialize(ordered.select("id", F.monotonically_increasing_id().alias("node")), "numbers")
+        ordered = materialize(ordered.select("id", F.monotonically_increasing_id().alias("place")), "numbers")
+        part = F.shiftright("place", _ROW_BITS)
+        sizes = dict(ordered.groupBy(part).count().collect())
+        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+        start = F.get(F.expr(f"array({', '.join(f'{each}L' for each in starts)})"), part.cast("int"))
+        return ordered.select("id", (start + F.col("place") % (1 << _ROW_BITS)).alias("node"))
 
     def stored(self, rows: DataFrame, key: str, label: str) -> DataFrame:
         return stored_by(rows, key, min(max(self.tasks, _MIN_BUCKETS), _MAX_BUCKETS), label)
@@ -258,23 +288,27 @@ class _Blocks:
 def _descend(nodes: DataFrame, buckets: DataFrame, blocks: _Blocks, degree: int, max_rounds: int) -> DataFrame:
     """``node`` and its nearest ``others`` with their ``distances``."""
 
+    bits, vector = blocks.bits, nodes.schema["embedding"].dataType.simpleString()
+    with_vectors = f"{_ROUTES}, vectors {vector}, bounds array<double>"
+
     def improved(routes: DataFrame, members: DataFrame, known: DataFrame | None) -> DataFrame:
-        if blocks.fit_broadcast:
-            routes, members = routes.repartition("block"), F.broadcast(members)
-        lists = map_groups(routes.join(members, "node"), ["block"], partial(_local_join, degree=degree), _LISTS)
+        parcels = map_cogroups(routes, members, ["block"], partial(_parcels, bits=bits), with_vectors)
+        lists = map_groups(parcels, ["venue"], partial(_local_join, degree=degree, bits=bits), _PROPOSALS)
         lists = lists.withColumn("known", F.lit(False))
         if known:
-            lists = lists.union(known.selectExpr("node", "others", "distances", "true"))
-        lists, schema = lists.select("*", blocks.of("node")), f"{_LISTS}, fresh array<byte>"
-        return materialize(map_groups(lists, ["block"], partial(_merge, degree=degree), schema), "graph")
+            slots = F.expr(f"array_repeat({blocks.slot('node')}, size(others))")
+            lists = lists.union(known.select(blocks.of("node"), slots, "others", "distances", F.lit(True)))
+        merge = partial(_merge, degree=degree, bits=bits)
+        return materialize(map_groups(lists, ["block"], merge, f"{_LISTS}, fresh array<byte>"), "graph")
 
     # A crowded bucket is dealt into several meetings of the usual size.
     parts = buckets.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {2 * _BUCKET_NODES}) AS parts"))
     seat = "xxhash64(bucket, pmod(xxhash64(id, bucket), parts)) | 1 AS seat"
     seats = with_summary(buckets, parts, "bucket").selectExpr("node", seat)
-    routes = seats.groupBy("node", F.expr(f"pmod(seat >> 1, {blocks.needed}) AS block"))
-    members = nodes.selectExpr("node", "embedding", "double('inf') AS bound")
-    graph = improved(routes.agg(F.collect_list("seat").alias("seats")), members, None)
+    routes = seats.groupBy(blocks.of("node"), F.expr(f"pmod(seat >> 1, {blocks.needed}) AS venue"))
+    routes = routes.agg(F.expr(f"collect_list(struct({blocks.slot('node')} AS slot, seat)) AS each"))
+    routes = routes.selectExpr("block", "venue", "each.slot AS slots", "each.seat AS seats")
+    graph = improved(routes, nodes.selectExpr("*", "double('inf') AS bound"), None)
     for number in range(max_rounds if blocks.count > _BUCKET_NODES else 0):
         edges = graph.selectExpr("node", "inline(arrays_zip(others, distances, fresh))")
         listing = _top(edges, ["others"], [F.hash("distances", F.lit(number)), "node"], degree).groupBy("others")
@@ -282,8 +316,8 @@ def _descend(nodes: DataFrame, buckets: DataFrame, blocks: _Blocks, degree: int,
         guests = graph.select("node", "others", "fresh").union(listing.select("others", "each.node", "each.fresh"))
         guests = guests.toDF("host", "guests", "fresh").select("*", blocks.of("host"))
         bounds = graph.selectExpr("node", f"coalesce(get(distances, {degree - 1}), double('inf')) AS bound")
-        members = nodes.select("node", "embedding").join(bounds, "node")
-        graph = improved(map_groups(guests, ["block"], _routes, _ROUTES), members, graph)
+        members = nodes.join(F.broadcast(bounds) if blocks.fit_broadcast else bounds, "node")
+        graph = improved(map_groups(guests, ["block"], partial(_routes, bits=bits), _ROUTES), members, graph)
         if graph.selectExpr("sum(size(array_remove(fresh, 0Y)))").first()[0] <= _SETTLED_SHARE * degree * blocks.count:
             break
     return graph
